@@ -1,0 +1,105 @@
+"""A keyed Parquet table that is updated by adding one folder of changed rows at a time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillmark.sources.files import Folder
+from tillmark.sources.warehouse import COMPRESSION
+
+# Every so many versions the whole table is written, which bounds the folders a read must merge.
+SNAPSHOT_EVERY = 16
+
+_VERSION, _LIVE = "_version", "_live"
+
+
+class VersionedTable:
+    """Upserts and withdrawals on plain Parquet.
+
+    Versions count from 0. Each holds the new rows of the keys it touches, and a key's latest
+    version replaces all its earlier rows. Only completely written versions are read, so a stopped
+    write leaves the previous table intact, and writing a version again is harmless. There must be
+    one writer at a time. A writer that never repeats a key declares ``insert_only``, which spares
+    readers the merging of versions.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str], insert_only: bool = False):
+        self.folder = folder
+        self.key = list(key)
+        self.insert_only = insert_only
+        self._schema: StructType | None = None
+
+    def latest_version(self) -> int | None:
+        """The last complete version; ``None`` while the table has none."""
+        for name in reversed(self.folder.children()):
+            if name.isdigit() and (self.folder / name).is_complete():
+                return int(name)
+        return None
+
+    def next_version(self) -> int:
+        """The version that the next write should get."""
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
+    def upsert(self, version: int, rows: DataFrame, keep: Column | None = None) -> None:
+        """Insert or replace the keys of ``rows``. Those that fail ``keep`` are withdrawn."""
+        self._write(version, rows.withColumn(_LIVE, F.lit(True) if keep is None else keep))
+
+    def replace_keys(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that is stored for ``keys``. A key without rows is withdrawn."""
+        withdrawn = keys.select(*self.key).distinct().withColumn(_LIVE, F.lit(False))
+        live = rows.withColumn(_LIVE, F.lit(True))
+        self._write(version, live.unionByName(withdrawn, allowMissingColumns=True))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the latest."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no complete table at {self.folder.path}")
+        return self._current(self._history(version), version).drop(_VERSION, _LIVE)
+
+    def lookup(self, keys: DataFrame, version: int) -> DataFrame:
+        """The rows, as of a version, that match ``keys`` on its columns (all or part of the key).
+
+        Files outside the span of the first key column are skipped by their statistics, and only
+        matching rows are merged across versions.
+        """
+        history, lead = self._history(version), self.key[0]
+        if lead in keys.columns:
+            low, high = keys.agg(F.min(lead), F.max(lead)).first()
+            history = history.where(F.col(lead).between(low, high))
+        matching = history.join(keys.distinct(), keys.columns, "left_semi").select(*history.columns)
+        return self._current(matching, version).drop(_VERSION, _LIVE)
+
+    def touched_keys(self, version: int) -> DataFrame:
+        """The keys that one version wrote or withdrew, possibly repeated."""
+        return self._scan([version]).where(F.col(_VERSION) == version).select(*self.key)
+
+    def _write(self, version: int, changes: DataFrame) -> None:
+        changes = changes.withColumn(_VERSION, F.lit(version).cast("long"))
+        if version > 0 and version % SNAPSHOT_EVERY == 0:
+            carried = self._current(self._history(version - 1), version - 1).orderBy(*self.key)
+            changes = changes.unionByName(carried)
+        changes.write.parquet(self._path(version), "overwrite", compression=COMPRESSION)
+        self._schema = changes.schema
+
+    def _current(self, history: DataFrame, version: int) -> DataFrame:
+        if version == 0 or self.insert_only:
+            return history.where(_LIVE)
+        newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
+        is_current = F.col(_LIVE) & (F.col(_VERSION) == newest)
+        return history.withColumn(_LIVE, is_current).where(_LIVE)
+
+    def _history(self, version: int) -> DataFrame:
+        return self._scan(range(version - version % SNAPSHOT_EVERY, version + 1))
+
+    def _scan(self, versions: Sequence[int]) -> DataFrame:
+        spark, paths = self.folder.spark, [self._path(version) for version in versions]
+        if self._schema is None:
+            self._schema = spark.read.parquet(paths[-1]).schema
+        return spark.read.schema(self._schema).parquet(*paths)
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder.path}/{version:010d}"
