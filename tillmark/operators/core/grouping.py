@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,17 +38,38 @@ def apply_per_group(
 
     The result has the ``by`` columns and, from what ``solve`` returns, those of the DDL ``added``.
     """
-    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(added)])
+    schema = _result_schema(rows, by, added)
 
     def solve_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return solve(group).assign(**dict(zip(by, key)))[schema.names]
 
-    return spread_groups(rows, by).groupBy(*by).applyInPandas(solve_group, schema)
+    return _spread_groups(rows, by).applyInPandas(solve_group, schema)
 
 
-def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partition by key over all shuffle partitions.
+def apply_per_group_with(
+    rows: DataFrame,
+    context: DataFrame,
+    by: Sequence[str],
+    solve: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    added: str,
+) -> DataFrame:
+    """Like ``apply_per_group``, but ``solve`` also gets the group's rows of ``context``, if any."""
+    schema = _result_schema(rows, by, added)
 
-    For rows that are few but costly to process, which Spark would otherwise pack into one task.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    def solve_group(key: tuple, group: pd.DataFrame, beside: pd.DataFrame) -> pd.DataFrame:
+        if group.empty:
+            return pd.DataFrame()
+        return solve(group, beside).assign(**dict(zip(by, key)))[schema.names]
+
+    groups = _spread_groups(rows, by).cogroup(_spread_groups(context.toDF(*context.columns), by))
+    return groups.applyInPandas(solve_group, schema)
+
+
+def _result_schema(rows: DataFrame, by: Sequence[str], added: str) -> StructType:
+    return StructType([*rows.select(*by).schema, *StructType.fromDDL(added)])
+
+
+def _spread_groups(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Use all shuffle partitions: these rows are few but costly, and Spark packs tasks by bytes."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *by).groupBy(*by)

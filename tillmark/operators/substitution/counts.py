@@ -16,6 +16,7 @@ from tillmark.operators.core.cooccurrence import co_occurrences
 from tillmark.operators.purchases.calendar import slice_grid
 from tillmark.operators.purchases.repertoires import repertoires
 from tillmark.sources.schemas import require_columns
+from tillmark.sources.scratch import materialize
 
 SUBSTITUTION_INPUT = (*SLICE, BRAND, HOUSEHOLD, BASKET)
 
@@ -61,6 +62,16 @@ def pair_counts(purchases: DataFrame, by: Sequence[str] = SLICE) -> DataFrame:
     return _total(partial_counts, by, "hshd_xy", "hshd_same")
 
 
+def pair_and_buyer_counts(
+    purchases: DataFrame, by: Sequence[str] = SLICE
+) -> tuple[DataFrame, DataFrame]:
+    """``pair_counts`` and ``buyer_counts`` from one checkpoint, so that they share one pass."""
+    pairs, buyers = pair_counts(purchases, by), buyer_counts(purchases, by)
+    both = materialize(pairs.unionByName(buyers, allowMissingColumns=True))
+    is_pair = F.isnull(BRAND)
+    return both.where(is_pair).select(pairs.columns), both.where(~is_pair).select(buyers.columns)
+
+
 def cross_purchase_pairs(purchases: DataFrame) -> DataFrame:
     """Per ordered pair of brands, the households that bought both."""
     return both_directions(_total(_bought_both(purchases, SLICE), SLICE, "hshd_xy"))

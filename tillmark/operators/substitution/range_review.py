@@ -1,19 +1,22 @@
 """What substitution means for the range: who would miss a brand, and which brands can go."""
 
+import math
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, BRAND_PAIR, BRAND_QUARTER, CATEGORY, HOUSEHOLD, SLICE, STORE
+from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, HOUSEHOLD, SLICE, STORE
 from tillmark.functions.aggregates import sorted_set, sum_where
 from tillmark.functions.numeric import money, or_zero
-from tillmark.operators.core.grouping import apply_per_group
+from tillmark.operators.core.grouping import apply_per_group_with
 from tillmark.operators.substitution.scores import PAIR_KEY
 from tillmark.sources.scratch import materialize
 
-# A task plans about this many stores of a slice at once.
-STORES_PER_BLOCK = 256
+# A slice's stores are planned in blocks of about this many store-brand rows.
+ROWS_PER_BLOCK = 20_000
 
 
 def delisting_impact(summary: DataFrame, scores: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def optimize_assortment(
     scores: DataFrame,
     drop_share: float = 0.2,
     transfer_rate: float = 0.8,
-    stores_per_block: int = STORES_PER_BLOCK,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """For every store and slice, the ``drop_share`` of its brands whose removal loses least spend.
 
@@ -89,60 +92,55 @@ def optimize_assortment(
         .groupBy(*SLICE, STORE, BRAND)
         .agg(or_zero(F.sum("spend")).cast("double").alias("brand_spend"))
     )
-    blocks = shelves.groupBy(*SLICE).agg(
-        F.ceil(F.count_distinct(STORE) / stores_per_block).alias("blocks")
+    blocks = shelves.groupBy(*SLICE).agg(F.ceil(F.count("*") / rows_per_block).alias("blocks"))
+    stores = shelves.join(blocks, list(SLICE)).select(
+        *shelves.columns, F.pmod(F.xxhash64(STORE), "blocks").alias("block")
     )
     transfers = scores.join(blocks, list(SLICE)).select(
         *PAIR_KEY,
+        (transfer_rate * F.col("chi_sq_pct")).alias("share"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        (transfer_rate * F.col("chi_sq_pct")).alias("transfer"),
-        F.lit(0).alias(STORE),
     )
-    stores = shelves.join(blocks, list(SLICE))
-    stores = stores.withColumn("block", F.pmod(F.xxhash64(STORE), "blocks"))
     added = (
         "store_id bigint, brand string, brand_spend double, "
         "drop_order int, lost_spend double, gained_spend double"
     )
-    rows = stores.unionByName(transfers, allowMissingColumns=True)
-    plans = apply_per_group(rows, [*SLICE, "block"], lambda block: _plan(block, drop_share), added)
-    return plans.drop("block")
-
-
-def _plan(block: pd.DataFrame, drop_share: float) -> pd.DataFrame:
-    """Plan one block, whose rows are its stores' shelves and the slice's transfer shares."""
-    shelves, links = block[block[BRAND].notna()], block[block[BRAND].isna()]
-    store, stores = pd.factorize(shelves[STORE])
-    brand, brands = pd.factorize(shelves[BRAND], sort=True)
-    links = links[links["brand_x"].isin(brands) & links["brand_y"].isin(brands)]
-    transfer = np.zeros((len(brands), len(brands)))
-    transfer[tuple(brands.get_indexer(links[side]) for side in BRAND_PAIR)] = links["transfer"]
-    spend = np.zeros((len(stores), len(brands)))
-    spend[store, brand] = shelves["brand_spend"]
-    stocked = np.zeros(spend.shape, dtype=bool)
-    stocked[store, brand] = True
-
-    order = _drop_order(spend, stocked, transfer, drop_share)
-    kept, removed = stocked & (order == 0), spend * (order > 0)
-    return shelves.assign(
-        drop_order=np.where(order > 0, order, np.nan)[store, brand],
-        lost_spend=(removed * (1 - kept @ transfer.T))[store, brand],
-        gained_spend=(kept * (removed @ transfer))[store, brand],
-    )
-
-
-def _drop_order(
-    spend: np.ndarray, stocked: np.ndarray, transfer: np.ndarray, drop_share: float
-) -> np.ndarray:
-    """Per store (row) and brand (column), the step at which it is dropped; 0 if it stays."""
-    quota = np.floor(stocked.sum(1) * drop_share + 1e-9).astype(int)
-    order = np.zeros(spend.shape, dtype=int)
-    retained, received = stocked @ transfer.T, np.zeros_like(spend)
-    for step in range(1, quota.max(initial=0) + 1):
-        added_loss = np.where(stocked & (order == 0), spend * (1 - retained) + received, np.inf)
-        store = np.flatnonzero(quota >= step)
-        brand = added_loss[store].round(6).argmin(1)
-        order[store, brand] = step
-        retained[store] -= transfer[:, brand].T
-        received[store] += spend[store, brand, None] * transfer[brand]
-    return order
+    plan = partial(_plan_stores, drop_share=drop_share)
+    return apply_per_group_with(stores, transfers, [*SLICE, "block"], plan, added).drop("block")
+
+
+def _plan_stores(shelves: pd.DataFrame, transfers: pd.DataFrame, drop_share: float) -> pd.DataFrame:
+    """Plan each store of a block, using the transfers between the brands that it sells."""
+    shelves = shelves.sort_values([STORE, BRAND])
+    names = pd.concat([shelves[BRAND], transfers["brand_x"], transfers["brand_y"]])
+    codes, brands = pd.factorize(names)
+    sold, ends = codes[: len(shelves)], codes[len(shelves) :].reshape(2, -1)
+    spend, share = shelves["brand_spend"].to_numpy(), transfers["share"].to_numpy()
+    plans = np.empty((3, len(shelves)))
+    for rows in shelves.groupby(STORE).indices.values():
+        place = np.full(len(brands), -1)
+        place[sold[rows]] = np.arange(len(rows))
+        source, target = place[ends]
+        usable = (source >= 0) & (target >= 0)
+        drops = math.floor(round(len(rows) * drop_share, 9))
+        plans[:, rows] = _plan_shelf(spend[rows], source[usable], target[usable], share[usable], drops)
+    return shelves.assign(drop_order=plans[0], lost_spend=plans[1], gained_spend=plans[2])
+
+
+def _plan_shelf(
+    spend: np.ndarray, source: np.ndarray, target: np.ndarray, share: np.ndarray, drops: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per brand of one shelf: the step at which it goes (NaN if never), its loss and its gain."""
+    moving = spend[source] * share
+    added_loss = spend - np.bincount(source, moving, len(spend))
+    order = np.full(len(spend), np.nan)
+    for step in range(1, drops + 1):
+        brand = added_loss.round(6).argmin()
+        order[brand], added_loss[brand] = step, np.inf
+        # What would have moved between this brand and another is now lost if that one goes too.
+        added_loss[target[source == brand]] += moving[source == brand]
+        added_loss[source[target == brand]] += moving[target == brand]
+    stays = np.isnan(order)
+    moved = moving * (~stays[source] & stays[target])
+    lost = np.where(stays, 0, spend - np.bincount(source, moved, len(spend)))
+    return order, lost, np.bincount(target, moved, len(spend))

@@ -5,15 +5,17 @@ Uncertainty for Massive Data Streams" (2012). The purchases are counted once; a
 weighted sum of bucket counts, so its cost does not depend on the number of households.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, BRAND_PAIR, HOUSEHOLD, SLICE
-from tillmark.functions.numeric import SCORE_DECIMALS
-from tillmark.operators.core.grouping import apply_per_group
-from tillmark.operators.substitution.counts import both_directions, buyer_counts, pair_counts
+from tillmark.functions.numeric import SCORE_DECIMALS, or_zero, ratio
+from tillmark.operators.core.grouping import apply_per_group, apply_per_group_with
+from tillmark.operators.substitution.counts import both_directions, pair_and_buyer_counts
 from tillmark.operators.substitution.network import number_brands
 from tillmark.sources.scratch import materialize
 
@@ -22,6 +24,7 @@ BUCKETS = 100
 PAIRS_PER_SHARD = 20_000
 
 _SHARD = (*SLICE, "shard")
+_BUYER_COUNTS = ("bucket", "hshd_n", "hshd_cat")
 
 
 def share_intervals(
@@ -45,18 +48,15 @@ def share_intervals(
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
     pairs, buyers = _bucket_counts(purchases, seed, pairs_per_shard)
-    rates = _separate_basket_rates(pairs, weights).join(
-        buyers.select(*_SHARD).distinct(), list(SLICE)
-    )
-    rows = _with_shard(both_directions(pairs))
-    for side_table in (buyers, rates):
-        rows = rows.unionByName(side_table, allowMissingColumns=True)
-    added = (
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    brands = buyers.join(_separate_basket_rates(pairs, weights), list(SLICE))
+    intervals = apply_per_group_with(
+        _with_shard(both_directions(pairs)),
+        brands.withColumn("shard", every_shard),
+        _SHARD,
+        partial(_intervals, weights=weights, min_xy=min_xy, tails=tails),
         "brand_x string, brand_y string, hshd_xy bigint, chi_sq_pct double, "
-        "pct_low double, pct_high double, selection_rate double"
-    )
-    intervals = apply_per_group(
-        rows, _SHARD, lambda shard: _intervals(shard, weights, min_xy, tails), added
+        "pct_low double, pct_high double, selection_rate double",
     )
     return intervals.drop("shard").withColumn("is_stable", F.col("pct_low") > 0)
 
@@ -64,21 +64,17 @@ def share_intervals(
 def _bucket_counts(
     purchases: DataFrame, seed: int, pairs_per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Pair counts per bucket, and buyer counts per bucket repeated for each shard of the slice."""
+    """A row per pair and bucket, and one per brand; both with their slice's number of shards."""
     by = (*SLICE, "bucket")
     bucketed = purchases.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), HOUSEHOLD), BUCKETS))
-    counts = materialize(
-        pair_counts(bucketed, by).unionByName(buyer_counts(bucketed, by), allowMissingColumns=True)
-    )
-    buyers = counts.where(F.isnotnull(BRAND)).select(*by, BRAND, "hshd_n", "hshd_cat")
-    pairs = counts.where(F.isnull(BRAND)).select(*by, *BRAND_PAIR, "hshd_xy", "hshd_same")
-    shard_count = F.ceil(F.pow(F.count_distinct(BRAND), 2) / pairs_per_shard)
-    shards = materialize(buyers.groupBy(*SLICE).agg(shard_count.alias("shards")))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return (
-        pairs.join(shards, list(SLICE)),
-        buyers.join(shards, list(SLICE)).withColumn("shard", every_shard),
+    pairs, buyers = pair_and_buyer_counts(bucketed, by)
+    brands = materialize(
+        buyers.groupBy(*SLICE, BRAND)
+        .agg(F.collect_list(F.struct(*_BUYER_COUNTS)).alias("counts"))
+        .select(*SLICE, BRAND, *(f"counts.{name}" for name in _BUYER_COUNTS))
     )
+    shards = brands.groupBy(*SLICE).agg(F.ceil(F.count("*") ** 2 / pairs_per_shard).alias("shards"))
+    return pairs.join(shards, list(SLICE)), brands.join(shards, list(SLICE))
 
 
 def _with_shard(pairs: DataFrame) -> DataFrame:
@@ -94,26 +90,27 @@ def _separate_basket_rates(pairs: DataFrame, weights: np.ndarray) -> DataFrame:
         return pd.DataFrame({"resample": np.arange(weights.shape[1]), **sums})
 
     added = "resample int, rates double, pairs bigint"
+    in_order = F.sort_array(F.collect_list(F.struct("resample", "rate")))
     return (
         apply_per_group(_with_shard(pairs), _SHARD, partial_sums, added)
         .groupBy(*SLICE, "resample")
-        .agg(F.try_divide(F.sum("rates"), F.sum("pairs")).alias("diff_rate"))
+        .agg(or_zero(ratio(F.sum("rates"), F.sum("pairs"))).alias("rate"))
+        .groupBy(*SLICE)
+        .agg(in_order["rate"].alias("diff_rates"))
     )
 
 
 def _intervals(
-    shard: pd.DataFrame, weights: np.ndarray, min_xy: int, tails: list[float]
+    counts: pd.DataFrame, brands: pd.DataFrame, weights: np.ndarray, min_xy: int, tails: list[float]
 ) -> pd.DataFrame:
-    """Score one shard, whose rows are pair counts, buyer counts and the slice's rates."""
-    pairs, both, apart = _resampled_pairs(shard[shard["brand_x"].notna()], weights, min_xy)
-    buyers = shard[shard[BRAND].notna()]
-    brand, brands = pd.factorize(buyers[BRAND])
-    brand_buyers = _by_bucket(buyers, brand, "hshd_n") @ weights
-    slice_buyers = _by_bucket(buyers, brand, "hshd_cat").max(0) @ weights
-    rates = shard[shard["resample"].notna()].sort_values("resample")["diff_rate"].fillna(0)
-
-    x, y = (brands.get_indexer(pairs[side]) for side in BRAND_PAIR)
-    expected = _divide(brand_buyers[x] * brand_buyers[y], slice_buyers) * rates.to_numpy()
+    """Score the pairs of one shard in every resample, given all the ``brands`` of its slice."""
+    pairs, both, apart = _resampled_pairs(counts, weights, min_xy)
+    buyers = brands.explode(list(_BUYER_COUNTS))
+    brand_buyers = _by_bucket(buyers, buyers.index.to_numpy(), "hshd_n") @ weights
+    slice_buyers = _by_bucket(buyers, buyers.index.to_numpy(), "hshd_cat").max(0) @ weights
+
+    x, y = (pd.Index(brands[BRAND]).get_indexer(pairs[side]) for side in BRAND_PAIR)
+    expected = _divide(brand_buyers[x] * brand_buyers[y], slice_buyers) * brands["diff_rates"][0]
     selected = _divide(apart, expected).round(SCORE_DECIMALS) > 1
     chi_sq = selected * _divide((apart - expected) ** 2, expected)
     totals = np.zeros_like(brand_buyers)

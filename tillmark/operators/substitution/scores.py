@@ -11,8 +11,7 @@ from tillmark.columns import BRAND, BRAND_PAIR, SLICE
 from tillmark.functions.numeric import at_decimals, or_zero, ratio
 from tillmark.operators.core.ordering import top_rows
 from tillmark.operators.purchases.calendar import empty_slices, within_grid
-from tillmark.operators.substitution.counts import both_directions, buyer_counts, pair_counts
-from tillmark.sources.scratch import materialize
+from tillmark.operators.substitution.counts import both_directions, pair_and_buyer_counts
 
 PAIR_KEY = (*SLICE, *BRAND_PAIR)
 SCORE_MEASURES = (
@@ -34,23 +33,19 @@ def pair_expectations(purchases: DataFrame, min_xy: int = 1) -> DataFrame:
     the slice's mean share of buyers who keep a pair in separate baskets or put it in one.
     ``partial`` is the observed over the expected separate-basket count.
     """
-    supported = pair_counts(purchases).where(F.col("hshd_xy") >= min_xy)
-    # One checkpoint holds both kinds of count, so that they share their pass over the purchases.
-    counts = materialize(supported.unionByName(buyer_counts(purchases), allowMissingColumns=True))
-    brands = counts.where(F.isnotnull(BRAND))
-    pairs = counts.where(F.isnull(BRAND)).select(*PAIR_KEY, "hshd_xy", "hshd_same")
+    pairs, buyers = pair_and_buyer_counts(purchases)
+    pairs = pairs.where(F.col("hshd_xy") >= min_xy)
     pairs = pairs.withColumn("hshd_diff", F.col("hshd_xy") - F.col("hshd_same"))
-    slices = counts.groupBy(*SLICE).agg(
-        F.max("hshd_cat").alias("hshd_cat"),
-        F.avg(ratio(F.col("hshd_xy") - F.col("hshd_same"), "hshd_xy")).alias("diff_rate"),
+    rates = pairs.groupBy(*SLICE).agg(
+        F.avg(ratio("hshd_diff", "hshd_xy")).alias("diff_rate"),
         F.avg(ratio("hshd_same", "hshd_xy")).alias("same_rate"),
     )
-    for side in ("x", "y"):
-        buyers = brands.select(*SLICE, BRAND, "hshd_n").toDF(*SLICE, f"brand_{side}", f"hshd_{side}")
-        pairs = pairs.join(buyers, [*SLICE, f"brand_{side}"])
+    x_buyers = buyers.withColumnsRenamed({BRAND: "brand_x", "hshd_n": "hshd_x"})
+    y_buyers = buyers.withColumnsRenamed({BRAND: "brand_y", "hshd_n": "hshd_y"}).drop("hshd_cat")
+    pairs = pairs.join(x_buyers, [*SLICE, "brand_x"]).join(y_buyers, [*SLICE, "brand_y"])
     e_xy = F.col("hshd_x").cast("double") * F.col("hshd_y") / F.col("hshd_cat")
     e_diff = e_xy * F.col("diff_rate")
-    expected = pairs.join(slices, list(SLICE)).select(
+    expected = pairs.join(rates, list(SLICE)).select(
         *PAIR_KEY,
         *("hshd_x", "hshd_y", "hshd_cat", "hshd_xy", "hshd_same", "hshd_diff"),
         e_xy.alias("e_xy"),
