@@ -12,20 +12,18 @@ _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _FOLDER_SAFE = r"\A[0-9A-Za-z-]{1,64}\z"
 
 
-def _csv_record(width: int) -> str:
-    return r"\A" + ",".join([_CSV_FIELD] * width) + r"\z"
-
-
-def is_csv_record(line: Column | str, width: int) -> Column:
-    """Whether the line is exactly ``width`` well-formed, comma-separated fields."""
-    return as_column(line).rlike(_csv_record(width))
-
-
-def csv_field(line: Column | str, width: int, number: int) -> Column:
-    """Field ``number`` (from 1) of a well-formed line, unquoted; null if it is empty."""
-    raw = F.regexp_extract(line, _csv_record(width), number)
-    unquoted = F.replace(F.regexp_replace(raw, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.nullif(unquoted, F.lit(""))
+def csv_fields(line: Column | str, width: int) -> Column:
+    """The still quoted fields of a line; null unless it has exactly ``width`` well-formed ones."""
+    column = as_column(line)
+    record = r"\A" + ",".join([_CSV_FIELD] * width) + r"\z"
+    fields = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(_CSV_FIELD + ","))
+    return F.when(column.rlike(record), fields)
+
+
+def unquote(field: Column) -> Column:
+    """The value of a well-formed CSV field; null if it is empty."""
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def is_plain_number(text: Column | str) -> Column:

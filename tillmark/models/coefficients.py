@@ -1,6 +1,7 @@
 """One ridge regression per category, showing which pre-period traits go with growth there."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import CATEGORY, MODEL_INPUTS
+from tillmark.functions.aggregates import spread
+from tillmark.functions.numeric import or_zero, ratio
+from tillmark.operators.core.grouping import apply_per_group
 from tillmark.operators.growth.ranking import GROWTH
 
 
@@ -23,36 +27,27 @@ def category_coefficients(
     depends on the rows only through their covariances, which Spark aggregates, so a category of any
     size comes down to one small linear system.
     """
-
-    @F.pandas_udf("array<double>")
-    def solve(covariances: pd.Series, varies: pd.Series) -> pd.Series:
-        return pd.Series([_ridge(*category, penalty) for category in zip(covariances, varies)])
-
-    columns = [*features, label]
-    upper_triangle = [f"covar_pop({a}, {b})" for i, a in enumerate(columns) for b in columns[i:]]
-    varying = [f"min({name}) < max({name})" for name in features]
+    named_values = ", ".join(f"{i}, '{name}', double({name})" for i, name in enumerate(features))
+    stacked = f"stack({len(features)}, {named_values}) AS (place, feature, value)"
     moments = (
         brands.dropna(subset=[CATEGORY])
-        .groupBy(CATEGORY)
+        .selectExpr(CATEGORY, *features, label, stacked)
+        .groupBy(CATEGORY, "place", "feature")
         .agg(
             F.count("*").alias("training_rows"),
-            F.expr(f"array({', '.join(upper_triangle)})").alias("covariances"),
-            F.expr(f"array({', '.join(varying)})").alias("varies"),
+            or_zero(ratio(F.lit(1), spread("value"))).alias("scale"),
+            F.array(*(F.covar_pop("value", name) for name in features)).alias("with_features"),
+            F.covar_pop("value", label).alias("with_label"),
         )
     )
-    named = F.map_from_arrays(F.lit(list(features)), solve("covariances", "varies"))
-    return moments.select(
-        CATEGORY, F.explode(named).alias("feature", "coefficient"), "training_rows"
-    )
+    added = "feature string, coefficient double, training_rows bigint"
+    return apply_per_group(moments, [CATEGORY], partial(_ridge, penalty=penalty), added)
 
 
-def _ridge(upper_triangle: np.ndarray, varies: np.ndarray, penalty: float) -> np.ndarray:
-    """Solve the normal equations from the covariances of the features and, last, the label."""
-    size = len(varies) + 1
-    rows, columns = np.triu_indices(size)
-    covariance = np.empty((size, size))
-    covariance[rows, columns] = covariance[columns, rows] = upper_triangle
-    spread = np.sqrt(np.diag(covariance)[:-1])
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies & (spread > 0))
-    correlations = covariance[:-1, :-1] * np.outer(scale, scale)
-    return np.linalg.solve(correlations + penalty * np.eye(size - 1), covariance[:-1, -1] * scale)
+def _ridge(moments: pd.DataFrame, penalty: float) -> pd.DataFrame:
+    """Solve the normal equations from one row of covariances per feature."""
+    moments = moments.sort_values("place")
+    scale = moments["scale"].to_numpy()
+    correlations = np.stack(moments["with_features"]) * np.outer(scale, scale)
+    system = correlations + penalty * np.eye(len(scale))
+    return moments.assign(coefficient=np.linalg.solve(system, moments["with_label"] * scale))

@@ -3,7 +3,7 @@
 Every model is a pipeline that starts from raw feature columns, so a saved one needs no other code.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +15,7 @@ from tillmark.columns import BRAND, CATEGORY, MODEL_INPUTS, ROW_ID
 from tillmark.operators.core.grouping import with_aggregates
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.ranking import global_rank, winner_cutoff
+from tillmark.sources.scratch import materialize
 
 GROUP_INPUTS = (CATEGORY, "department")
 # Categories and departments are hashed, which fixes the model's size and admits unseen ones.
@@ -46,7 +47,7 @@ TERMS_BY_INPUT = {name: _terms(name) for name in MODEL_INPUTS}
 TERMS = {term: sql for terms in TERMS_BY_INPUT.values() for term, sql in terms.items()}
 
 
-def input_preparation() -> list:
+def input_preparation() -> list[Transformer]:
     """The stages that turn feature columns into ``features``. They learn nothing from the data."""
     columns = ", ".join(f"{sql} AS {term}" for term, sql in TERMS.items())
     return [
@@ -58,18 +59,20 @@ def input_preparation() -> list:
 
 def fit_growth_model(scored: DataFrame) -> PipelineModel | None:
     """A ridge regression for ``actual_score``; ``None`` if there is nothing to learn from."""
-    if scored.isEmpty():
+    training = _training_rows(scored, "actual_score")
+    if training.isEmpty():
         return None
-    regression = LinearRegression(labelCol="actual_score", regParam=RIDGE_PENALTY, solver="normal")
-    return _fit(regression, scored)
+    regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+    return Pipeline(stages=[*input_preparation(), regression]).fit(training)
 
 
 def fit_winner_classifier(ranking: DataFrame) -> PipelineModel | None:
     """A logistic regression for ``actual_winner``; ``None`` unless both outcomes occur."""
-    if not has_both_labels(ranking, "actual_winner"):
+    training = _training_rows(ranking, "actual_winner")
+    if not has_both_labels(training, "label"):
         return None
-    regression = LogisticRegression(labelCol="actual_winner", regParam=RIDGE_PENALTY, tol=1e-4)
-    return _fit(regression, ranking)
+    regression = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4)
+    return Pipeline(stages=[*input_preparation(), regression]).fit(training)
 
 
 def has_both_labels(rows: DataFrame, label: str) -> bool:
@@ -122,8 +125,9 @@ def prediction_reasons(
     )
 
 
-def _fit(estimator: Estimator, rows: DataFrame) -> PipelineModel:
-    return Pipeline(stages=[*input_preparation(), estimator]).fit(rows)
+def _training_rows(brands: DataFrame, label: str) -> DataFrame:
+    """The inputs and the label, and nothing that could leak an outcome."""
+    return materialize(brands.select(*GROUP_INPUTS, *MODEL_INPUTS, F.col(label).alias("label")))
 
 
 def _prediction_parts(brands: DataFrame, model: PipelineModel | None) -> DataFrame:

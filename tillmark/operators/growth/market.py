@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND
 from tillmark.functions.numeric import finite, or_zero
-from tillmark.functions.text import csv_field, is_csv_record, is_plain_number
+from tillmark.functions.text import csv_fields, is_plain_number, unquote
 from tillmark.sources.schemas import require_columns
 
 MARKET_SALES = "total_us_sales"
@@ -27,10 +27,9 @@ def parse_market_feed(feed: DataFrame) -> DataFrame:
     Every line is judged on its own, so an unclosed quote cannot swallow the lines after it. Spark's
     CSV reader is too forgiving for this: it accepts stray quotes and amounts such as ``1e9``.
     """
-    width = len(FEED_FIELDS)
-    fields = {name: csv_field("raw_line", width, i) for i, name in enumerate(FEED_FIELDS, 1)}
+    fields = {name: unquote(F.col("fields")[index]) for index, name in enumerate(FEED_FIELDS)}
     status = (
-        F.when(~is_csv_record("raw_line", width), "malformed")
+        F.when(F.isnull("fields"), "malformed")
         .when(F.isnull(BRAND), "no_brand")
         .when(~is_plain_number(MARKET_SALES), "bad_amount")
         .otherwise(GOOD_LINE)
@@ -38,8 +37,10 @@ def parse_market_feed(feed: DataFrame) -> DataFrame:
     is_good = F.col("status") == GOOD_LINE
     return (
         feed.where(F.col("line_no") != 1)
+        .withColumn("fields", csv_fields("raw_line", len(FEED_FIELDS)))
         .withColumns(fields)
         .withColumn("status", status)
         .withColumns({name: F.when(is_good, F.col(name)) for name in FEED_FIELDS})
         .withColumn(MARKET_SALES, F.col(MARKET_SALES).try_cast("double"))
+        .drop("fields")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import MODEL, ROW_ID
 from tillmark.functions.aggregates import correlation
 from tillmark.functions.numeric import ratio
-from tillmark.operators.core.grouping import attach, with_aggregates
+from tillmark.operators.core.grouping import attach
 from tillmark.operators.core.ordering import with_position
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.ranking import GAIN, GROWTH, QUINTILES, TIE_BREAK
@@ -159,28 +159,33 @@ def cutoff_sweep(scored: DataFrame) -> DataFrame:
 
 
 def model_comparison(ranking: DataFrame, current: DataFrame) -> DataFrame:
-    """Per model: winners among its picks, area under the ROC curve, and correlation.
-
-    The area follows from the winners' rank sum, with tied predictions sharing their mean rank, so
-    no winner is ever paired with a non-winner.
-    """
+    """Per model: the winners among its picks, area under the ROC curve, and correlation."""
     actual = ranking.select(*TIE_BREAK, "actual_score", "actual_winner", "cutoff")
     matched = actual.join(current.select(MODEL, ROW_ID, "prediction"), ROW_ID)
     ranked = with_position(matched, [F.desc("prediction"), *TIE_BREAK], by=[MODEL])
-    shared_rank = (F.min("position") + F.max("position")) / 2
-    ranked = with_aggregates(ranked, [MODEL, "prediction"], shared_rank=shared_rank)
-
-    is_pick, is_winner = F.col("position") <= F.col("cutoff"), F.col("actual_winner") == 1
-    hits, winners = F.count_if(is_pick & is_winner), F.count_if(is_winner).cast("double")
-    rows_beaten = F.sum(F.when(is_winner, F.col("group_size") - F.col("shared_rank")))
-    others_beaten = rows_beaten - winners * (winners - 1) / 2
-    return ranked.groupBy(MODEL).agg(
+    is_pick = F.col("position") <= F.col("cutoff")
+    hits = F.count_if(is_pick & (F.col("actual_winner") == 1))
+    picks = ranked.groupBy(MODEL).agg(
         F.count("*").alias("scored_brands"),
         hits.alias("tp"),
         ratio(hits, F.count_if(is_pick)).alias("precision_rate"),
-        ratio(others_beaten, winners * F.count_if(~is_winner)).alias("auc"),
         correlation("prediction", "actual_score").alias("correlation"),
     )
+    return picks.join(_roc_area(ranked), MODEL).select(
+        MODEL, "scored_brands", "tp", "precision_rate", "auc", "correlation"
+    )
+
+
+def _roc_area(ranked: DataFrame) -> DataFrame:
+    """The area from the winners' rank sum, ties sharing their mean rank; no rows are paired."""
+    levels = ranked.groupBy(MODEL, "prediction").agg(
+        F.count("*").alias("rows"),
+        F.sum("actual_winner").cast("double").alias("winners"),
+        (F.max("group_size") - F.avg("position")).alias("rows_below"),
+    )
+    winners, rows = F.sum("winners"), F.sum("rows")
+    others_below = F.sum(F.col("winners") * F.col("rows_below")) - winners * (winners - 1) / 2
+    return levels.groupBy(MODEL).agg(ratio(others_below, winners * (rows - winners)).alias("auc"))
 
 
 def _is_class(name: str) -> Column:

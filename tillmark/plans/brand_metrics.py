@@ -19,12 +19,13 @@ from tillmark.plans.penetration import EXPOSURE_TABLE
 from tillmark.plans.repeat import REPEAT_RATE_TABLE
 from tillmark.plans.substitution import SCORES_TABLE
 from tillmark.sources.readers import input_fingerprint
-from tillmark.sources.scratch import ScratchFolder
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
 _INPUT_TABLES = ("purchase_lines", "brand_universe", "category_universe")
 
 
+@scratch_scope()
 def brand_metrics_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -43,17 +44,16 @@ def brand_metrics_run(
     def stage(table: str, build: Callable[[], DataFrame]) -> DataFrame:
         return warehouse.replace_once(table, stamp, build)
 
-    with ScratchFolder(spark) as scratch:
-        purchases = cache(lambda: scratch.hold(netted))
+    purchases = cache(lambda: materialize(netted))
 
-        def score_pairs() -> DataFrame:
-            scored = substitution_scores(in_universe(purchases(), universe), grid=grid)
-            return with_empty_slices(scratch.hold(scored), grid)
+    def score_pairs() -> DataFrame:
+        scored = substitution_scores(in_universe(purchases(), universe), grid=grid)
+        return with_empty_slices(materialize(scored), grid)
 
-        scorecard = stage(SCORECARD_TABLE, lambda: indexed_scorecard(lines))
-        rates = stage(REPEAT_RATE_TABLE, lambda: repeat_rate(purchases()).orderBy(*BRAND_QUARTER))
-        exposed = stage(EXPOSURE_TABLE, lambda: exposure(purchases(), grid))
-        pairs = stage(SCORES_TABLE, score_pairs)
+    scorecard = stage(SCORECARD_TABLE, lambda: indexed_scorecard(lines))
+    rates = stage(REPEAT_RATE_TABLE, lambda: repeat_rate(purchases()).orderBy(*BRAND_QUARTER))
+    exposed = stage(EXPOSURE_TABLE, lambda: exposure(purchases(), grid))
+    pairs = stage(SCORES_TABLE, score_pairs)
     return stage("brand_metrics", lambda: _merge(rates, scorecard, exposed, pairs))
 
 

@@ -14,7 +14,7 @@ from tillmark.operators.purchases import baskets, penetration
 from tillmark.operators.purchases.loyalty import loyalty_scorecard
 from tillmark.operators.purchases.repeat import repeat_rate
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
 BACKTEST_TABLE = "growth_backtest"
@@ -23,6 +23,7 @@ _ACTUAL_RANKS = ("actual_rank", "actual_quintile", "actual_category_rank")
 _PREDICTED_RANKS = ("pred_rank", "pred_quintile", "pred_category_rank")
 
 
+@scratch_scope()
 def growth_backtest_job(
     spark: SparkSession,
     input_dir: str,

@@ -7,6 +7,7 @@ from tillmark.columns import QUARTER
 from tillmark.operators.growth.market import FEED_FIELDS, GOOD_LINE, parse_market_feed
 from tillmark.operators.purchases.baskets import ACCEPTED, line_totals, with_line_status
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -36,6 +37,7 @@ def purchase_lines_load(
     return line_totals(stored, QUARTER, "status")
 
 
+@scratch_scope()
 def market_feed_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -43,7 +45,7 @@ def market_feed_load(
 
     Replaces ``market_sales`` and ``quarantined_market_lines``, and returns every line's status.
     """
-    parsed = parse_market_feed(Inputs(spark, input_dir).table("market_feed"))
+    parsed = materialize(parse_market_feed(Inputs(spark, input_dir).table("market_feed")))
     warehouse = Warehouse(spark, output_dir, prefix)
     is_good = F.col("status") == GOOD_LINE
     good = warehouse.replace("market_sales", parsed.where(is_good).select("line_id", *FEED_FIELDS))

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.purchases import penetration, repeat
 from tillmark.operators.purchases.calendar import empty_slices
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import ScratchFolder, materialize
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
 EXPOSURE_TABLE = "exposed_households"
 
 
+@scratch_scope()
 def exposed_households_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -21,9 +22,8 @@ def exposed_households_job(
     inputs = Inputs(spark, input_dir)
     purchases, grid = inputs.baskets().select(*penetration.EXPOSURE_COLUMNS), inputs.grid()
     warehouse = Warehouse(spark, output_dir, prefix)
-    with ScratchFolder(spark) as scratch:
-        counts = penetration.exposure(scratch.hold(purchases), grid)
-        exposed = warehouse.replace(EXPOSURE_TABLE, counts)
+    counts = penetration.exposure(materialize(purchases), grid)
+    exposed = warehouse.replace(EXPOSURE_TABLE, counts)
     warehouse.report_gaps("exposure_empty_slices", empty_slices(grid, exposed))
     return exposed
 

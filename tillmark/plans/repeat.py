@@ -10,7 +10,7 @@ from tillmark.operators.purchases import baskets, dynamics, penetration, repeat
 from tillmark.operators.purchases.calendar import with_fiscal_year
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.database import Database
-from tillmark.sources.scratch import ScratchFolder
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.deliveries import REPEAT_RATE_KEY, refresh_repeat_rates
@@ -27,6 +27,7 @@ _SELECT_TOTALS = """
 """
 
 
+@scratch_scope()
 def repeat_rate_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -40,14 +41,14 @@ def repeat_rate_job(
     purchases = warehouse.replace(BASKET_TABLE, netted)
     warehouse.replace("brand_store_weeks", penetration.brand_store_weeks(purchases))
     warehouse.replace("household_store_weeks", penetration.household_store_weeks(purchases))
-    with ScratchFolder(spark) as scratch:
-        activity = scratch.hold(repeat.brand_activity(purchases))
-        warehouse.replace(BRAND_TOTALS_TABLE, activity.select(*BRAND_QUARTER, *repeat.TOTALS))
-        warehouse.replace("visit_counts", activity.select(*BRAND_QUARTER, *repeat.VISIT_COUNTS))
-        rates = repeat.rate_from_counts(activity).orderBy(*BRAND_QUARTER)
-        return warehouse.replace(REPEAT_RATE_TABLE, rates)
+    activity = materialize(repeat.brand_activity(purchases))
+    warehouse.replace(BRAND_TOTALS_TABLE, activity.select(*BRAND_QUARTER, *repeat.TOTALS))
+    warehouse.replace("visit_counts", activity.select(*BRAND_QUARTER, *repeat.VISIT_COUNTS))
+    rates = repeat.rate_from_counts(activity).orderBy(*BRAND_QUARTER)
+    return warehouse.replace(REPEAT_RATE_TABLE, rates)
 
 
+@scratch_scope()
 def late_lines_refresh(
     spark: SparkSession,
     input_dir: str,

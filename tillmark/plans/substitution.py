@@ -6,7 +6,7 @@ from tillmark.operators.purchases.calendar import empty_slices, within_grid
 from tillmark.operators.substitution import counts, network, positioning, resampling, scores
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.repeat import BASKET_TABLE
-from tillmark.sources.scratch import ScratchFolder
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
 SCORES_TABLE = "substitution_scores"
@@ -28,6 +28,7 @@ def substitution_input_job(
     return staged
 
 
+@scratch_scope()
 def substitution_scores_job(
     spark: SparkSession,
     input_dir: str,
@@ -44,10 +45,9 @@ def substitution_scores_job(
     inputs = Inputs(spark, input_dir)
     purchases, grid = inputs.purchases_in_scope(), inputs.grid()
     warehouse = Warehouse(spark, output_dir, prefix)
-    with ScratchFolder(spark) as scratch:
-        scored = scratch.hold(scores.substitution_scores(purchases, min_xy, grid))
-        warehouse.report_gaps("substitution_empty_slices", empty_slices(grid, scored))
-        return warehouse.replace(SCORES_TABLE, scores.with_empty_slices(scored, grid))
+    scored = materialize(scores.substitution_scores(purchases, min_xy, grid))
+    warehouse.report_gaps("substitution_empty_slices", empty_slices(grid, scored))
+    return warehouse.replace(SCORES_TABLE, scores.with_empty_slices(scored, grid))
 
 
 def slice_grid_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

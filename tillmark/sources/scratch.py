@@ -1,7 +1,9 @@
-"""Intermediate data on shared storage, where it survives the loss of any executor."""
+"""Intermediate tables on shared storage, where they survive the loss of any executor."""
 
 import tempfile
-from types import TracebackType
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,26 @@ from tillmark.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class _ScratchFolder(Folder):
+    """A new, uniquely named folder: the only kind that this library ever removes."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+
+# The scratch folders made so far, by shared folder: outside any scope, and in the current one.
+_unscoped: dict[str, _ScratchFolder] = {}
+_scoped: ContextVar[dict[str, _ScratchFolder]] = ContextVar("scratch_folders")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints then use too.
 
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
@@ -28,30 +48,32 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the frame now and cut its lineage with a reliable checkpoint."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-class ScratchFolder(Folder):
-    """A new folder for the large intermediate tables of one run, removed when the run ends."""
+    """Compute the frame now, as a Parquet table in the shared folder, and cut its lineage.
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark).path}/scratch-{uuid4().hex}")
+    Readers of such a table prune its columns, and Spark knows its true size: it broadcasts the
+    table in a join only if that size is under its threshold, and shuffles otherwise. The table
+    lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    spark, folders = df.sparkSession, _scoped.get(_unscoped)
+    shared = shared_folder(spark)
+    if shared.path not in folders:
+        folders[shared.path] = _ScratchFolder(shared)
+    path = f"{folders[shared.path].path}/{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-    def __enter__(self) -> "ScratchFolder":
-        return self
 
-    def __exit__(
-        self,
-        kind: type[BaseException] | None,
-        error: BaseException | None,
-        traceback: TracebackType | None,
-    ) -> None:
-        self._system.delete(self._path, True)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that a block or decorated function materializes, once it ends.
 
-    def hold(self, df: DataFrame) -> DataFrame:
-        """Write the frame as Parquet and read it back, so that each reader prunes its columns."""
-        path = f"{self.path}/{uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+    Only for work whose result is read back from a published table.
+    """
+    folders: dict[str, _ScratchFolder] = {}
+    token = _scoped.set(folders)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for folder in folders.values():
+            folder.remove()

@@ -66,12 +66,14 @@ class VersionedTable:
         Files outside the span of the first key column are skipped by their statistics, and only
         matching rows are merged across versions.
         """
-        history, lead = self._history(version), self.key[0]
-        if lead in keys.columns:
-            low, high = keys.agg(F.min(lead), F.max(lead)).first()
-            history = history.where(F.col(lead).between(low, high))
-        matching = history.join(keys.distinct(), keys.columns, "left_semi").select(*history.columns)
-        return self._current(matching, version).drop(_VERSION, _LIVE)
+        return self._current(self._matching(keys, version), version).drop(_VERSION, _LIVE)
+
+    def before_and_after(self, keys: DataFrame, version: int, sign: str) -> DataFrame:
+        """``lookup`` just before a version (``sign`` -1) and at it (``sign`` 1), in one pass."""
+        was_current = self._is_current(F.when(F.col(_VERSION) < version, F.col(_VERSION)))
+        signs = F.array(F.when(was_current, -1), F.when(self._is_current(F.col(_VERSION)), 1))
+        signed = self._matching(keys, version).withColumn(sign, signs)
+        return signed.withColumn(sign, F.explode(sign)).dropna(subset=[sign]).drop(_VERSION, _LIVE)
 
     def touched_keys(self, version: int) -> DataFrame:
         """The keys that one version wrote or withdrew, possibly repeated."""
@@ -85,12 +87,22 @@ class VersionedTable:
         changes.write.parquet(self._path(version), "overwrite", compression=COMPRESSION)
         self._schema = changes.schema
 
+    def _matching(self, keys: DataFrame, version: int) -> DataFrame:
+        history, lead = self._history(version), self.key[0]
+        if lead in keys.columns:
+            low, high = keys.agg(F.min(lead), F.max(lead)).first()
+            history = history.where(F.col(lead).between(low, high))
+        return history.join(keys.distinct(), keys.columns, "left_semi").select(*history.columns)
+
     def _current(self, history: DataFrame, version: int) -> DataFrame:
-        if version == 0 or self.insert_only:
-            return history.where(_LIVE)
-        newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
-        is_current = F.col(_LIVE) & (F.col(_VERSION) == newest)
-        return history.withColumn(_LIVE, is_current).where(_LIVE)
+        if version > 0:
+            history = history.withColumn(_LIVE, self._is_current(F.col(_VERSION)))
+        return history.where(_LIVE)
+
+    def _is_current(self, version: Column) -> Column:
+        """Whether a row is live and has its key's greatest ``version``; a null one never has."""
+        newest = version if self.insert_only else F.max(version).over(Window.partitionBy(*self.key))
+        return F.col(_LIVE) & (version == newest)
 
     def _history(self, version: int) -> DataFrame:
         return self._scan(range(version - version % SNAPSHOT_EVERY, version + 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.sources.files import Folder
+from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.versioned import VersionedTable
 
 _SIGN = "sign"
@@ -43,7 +44,7 @@ class LiveTable(ABC):
         return (
             self.track(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(scratch_scope()(self.apply))
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -76,9 +77,7 @@ def revised_counts(
     if version == 0:
         return count(facts.read(0), by)
     touched = facts.touched_keys(version).select(*unit)
-    before = facts.lookup(touched, version - 1).withColumn(_SIGN, F.lit(-1))
-    after = facts.lookup(touched, version).withColumn(_SIGN, F.lit(1))
-    counted = count(after.unionByName(before), [*by, _SIGN])
+    counted = count(facts.before_and_after(touched, version, _SIGN), [*by, _SIGN])
     stored = totals.lookup(touched.select(*by), version - 1)
 
     measures = [name for name in stored.columns if name not in totals.key]
