@@ -39,6 +39,12 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def roc_area(score: pd.Series, label: pd.Series) -> float:
+    """The chance that a row labeled 1 outscores one labeled 0, ties counting half."""
+    positives = label.sum()
+    return (score.rank()[label == 1].mean() - (positives + 1) / 2) / (len(label) - positives)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows; doubles may differ in their last digits."""
     left, right = _ordered(actual), _ordered(expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import CATEGORY, MODEL_INPUTS
 from tillmark.functions.aggregates import spread
 from tillmark.functions.numeric import or_zero, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.grouping import apply_per_group
 from tillmark.operators.growth.ranking import GROWTH
 
@@ -30,7 +31,7 @@ def category_coefficients(
     named_values = ", ".join(f"{i}, '{name}', double({name})" for i, name in enumerate(features))
     stacked = f"stack({len(features)}, {named_values}) AS (place, feature, value)"
     moments = (
-        brands.dropna(subset=[CATEGORY])
+        brands.where(filled(CATEGORY))
         .selectExpr(CATEGORY, *features, label, stacked)
         .groupBy(CATEGORY, "place", "feature")
         .agg(

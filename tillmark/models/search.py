@@ -108,7 +108,8 @@ def _fit_all(
             for subset, rows in subsets.items()
         }
     return {
-        subset: {name: fit.result() for name, fit in fits.items()} for subset, fits in running.items()
+        subset: {name: fit.result() for name, fit in fits.items()}
+        for subset, fits in running.items()
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import MODEL_INPUTS, ROW_ID
 from tillmark.functions.aggregates import sum_where
 from tillmark.functions.numeric import edges_below, finite, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.ordering import with_position
 
 BINS = 10
@@ -57,7 +58,7 @@ def _values(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _decile_edges(values: DataFrame) -> DataFrame:
-    ranked = with_position(values.dropna(subset=["value"]), ["value", ROW_ID], by=["feature"])
+    ranked = with_position(values.where(filled("value")), ["value", ROW_ID], by=["feature"])
     edges = [
         f"max(IF(position = ({k} * group_size + {BINS - 1}) DIV {BINS}, value, NULL)) AS {name}"
         for k, name in enumerate(_EDGES, 1)
@@ -66,4 +67,5 @@ def _decile_edges(values: DataFrame) -> DataFrame:
 
 
 def _share(rows: str) -> Column:
-    return F.greatest(ratio(rows, F.sum(rows).over(Window.partitionBy("feature"))), F.lit(MIN_SHARE))
+    cohort_rows = F.sum(rows).over(Window.partitionBy("feature"))
+    return F.greatest(ratio(rows, cohort_rows), F.lit(MIN_SHARE))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import ITEM, QUANTITY, SPEND, STORE, WEEK
 from tillmark.functions.aggregates import sum_where
 from tillmark.functions.numeric import money, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.purchases.calendar import comparison_weeks
 from tillmark.sources.schemas import require_columns
 from tillmark.sources.scratch import materialize
@@ -57,7 +58,7 @@ def same_store_growth(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     same, new, lost = sold_before & sold_after, ~sold_before, ~sold_after
     return (
         _compared_lines(lines, calendar)
-        .dropna(subset=[STORE])
+        .where(filled(STORE))
         .groupBy(*ITEM, STORE)
         .agg(
             sum_where(~F.col("is_target"), SPEND).alias("before"),
@@ -80,4 +81,4 @@ def same_store_growth(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _compared_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     require_columns(lines, SALES_COLUMNS, "purchase lines")
-    return lines.dropna(subset=list(ITEM)).join(comparison_weeks(calendar), WEEK)
+    return lines.where(filled(*ITEM)).join(comparison_weeks(calendar), WEEK)

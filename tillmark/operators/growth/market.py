@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND
 from tillmark.functions.numeric import finite, or_zero
+from tillmark.functions.predicates import filled
 from tillmark.functions.text import csv_fields, is_plain_number, unquote
 from tillmark.sources.schemas import require_columns
 
@@ -18,7 +19,7 @@ def market_totals(market_sales: DataFrame) -> DataFrame:
     """Sales per brand over all channels; 0 for a brand without a usable amount."""
     require_columns(market_sales, MARKET_COLUMNS, "market sales")
     total = or_zero(F.sum(finite(MARKET_SALES)))
-    return market_sales.dropna(subset=[BRAND]).groupBy(BRAND).agg(total.alias(MARKET_SALES))
+    return market_sales.where(filled(BRAND)).groupBy(BRAND).agg(total.alias(MARKET_SALES))
 
 
 def parse_market_feed(feed: DataFrame) -> DataFrame:

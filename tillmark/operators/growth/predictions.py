@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from tillmark.columns import BRAND, CATEGORY, MODEL, MODEL_INPUTS, ROW_ID
 from tillmark.functions.numeric import finite, or_zero
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.ordering import top_rows
 from tillmark.sources.schemas import require_columns
 
@@ -63,7 +64,7 @@ def attach_predictions(
     """The rows that have a finite prediction, which is added as ``predicted_score``."""
     require_columns(predictions, (*keys, "prediction"), "predictions")
     scores = predictions.select(*keys, finite("prediction").alias("predicted_score"))
-    return df.join(scores.dropna(subset=["predicted_score"]), list(keys))
+    return df.join(scores.where(filled("predicted_score")), list(keys))
 
 
 def current_predictions(runs: DataFrame, keys: Sequence[str] = (MODEL, ROW_ID)) -> DataFrame:

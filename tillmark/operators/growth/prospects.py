@@ -19,14 +19,15 @@ def growth_shortlist(
     ``on_shelf`` has one row per item, with its buyers, repeat rate and penetration. A brand with
     several feature rows is represented by its best.
     """
-    best_first = F.struct(-F.col("predicted_score"), ROW_ID)
+    best_row = F.min_by(ROW_ID, F.struct(-F.col("predicted_score"), ROW_ID))
     candidates = (
         attach_predictions(eligible, predictions)
         .groupBy(*ITEM)
-        .agg(F.min_by(ROW_ID, best_first).alias(ROW_ID), F.max("predicted_score").alias("prediction"))
+        .agg(best_row.alias(ROW_ID), F.max("predicted_score").alias("prediction"))
         .join(on_shelf, list(ITEM))
     )
-    listed = top_rows(candidates, count, [F.desc("prediction"), BRAND], [CATEGORY], "shortlist_rank")
+    best_first = [F.desc("prediction"), BRAND]
+    listed = top_rows(candidates, count, best_first, [CATEGORY], "shortlist_rank")
     figures = ("prediction", "brand_hhs", REPEAT_RATE, "penetration")
     return listed.select(CATEGORY, "shortlist_rank", BRAND, ROW_ID, *figures)
 

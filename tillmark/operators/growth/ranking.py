@@ -7,12 +7,13 @@ scored as if it were the whole table.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, CATEGORY, OUTCOMES, ROW_ID
 from tillmark.functions.aggregates import spread
 from tillmark.functions.numeric import at_decimals, edges_below, flag, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.grouping import with_aggregates
 from tillmark.operators.core.ordering import with_dense_rank, with_position
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
@@ -36,7 +37,7 @@ def with_gain(features: DataFrame) -> DataFrame:
 
 
 def standardize(df: DataFrame, z_scores: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """Add population z-scores, given as ``{new column: measure}``. A constant measure gives null."""
+    """Add population z-scores, given as ``{new column: measure}``; null for a constant."""
     moments = {f"_mean_{name}": F.avg(measure) for name, measure in z_scores.items()}
     moments |= {f"_spread_{name}": spread(measure) for name, measure in z_scores.items()}
     scaled = {
@@ -63,7 +64,7 @@ def composite_score(
     blend = first_weight * first + second_weight * second
     return (
         standardize(df, {"_first": first_measure, "_second": second_measure}, by)
-        .dropna(subset=["_first", "_second"])
+        .where(filled("_first", "_second"))
         .withColumn(name, F.when(at_decimals(second) == 0, first).otherwise(blend))
         .drop("_first", "_second")
     )

@@ -20,6 +20,7 @@ from tillmark.columns import (
 from tillmark.functions.aggregates import sum_where
 from tillmark.functions.instants import utc_week_start
 from tillmark.functions.numeric import money, or_zero
+from tillmark.functions.predicates import filled
 from tillmark.sources.schemas import require_columns
 
 PURCHASE_KEY = (HOUSEHOLD, BASKET, STORE, WEEK, QUARTER, CATEGORY, BRAND, CONVERTED_HOUSEHOLD)
@@ -39,7 +40,7 @@ _STATUS_IF_MISSING = {
 
 def usable_lines(lines: DataFrame, period: str | None = QUARTER) -> DataFrame:
     """The lines that name their household, basket, category, brand and, if given, period."""
-    return lines.dropna(subset=[HOUSEHOLD, BASKET, *ITEM, *([period] if period else [])])
+    return lines.where(filled(HOUSEHOLD, BASKET, *ITEM, *([period] if period else [])))
 
 
 def with_line_status(lines: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def weekly_sales(lines: DataFrame) -> DataFrame:
     """Lines, spend, units and returns per item and till week. Also works on a stream."""
     quantity = F.col(QUANTITY)
     return (
-        lines.dropna(subset=[TILL_TIME, *ITEM])
+        lines.where(filled(TILL_TIME, *ITEM))
         .groupBy(utc_week_start(TILL_TIME).alias("week_start"), *ITEM)
         .agg(
             F.count("*").alias("line_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, HOUSEHOLD, ITEM, QUARTER, SLICE
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import or_zero, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.purchases.calendar import QUARTER_NO, numbered_quarters, with_quarter_no
 from tillmark.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def favorite_switching(ranked: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         with_quarter_no(favorites, calendar)
         .withColumn("from_brand", F.when(follows_directly, F.lag("to_brand").over(history)))
-        .dropna(subset=["from_brand"])
+        .where(filled("from_brand"))
         .groupBy(*SLICE, "from_brand", "to_brand")
         .agg(F.count("*").alias("households"))
         .withColumn("switch_share", ratio("households", moves_from_brand))

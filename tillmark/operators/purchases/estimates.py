@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import BRAND_QUARTER, HOUSEHOLD, ITEM, QUARTER, STORE_WEEK, WEEK
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import money, or_zero, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.cooccurrence import co_occurrences
 from tillmark.operators.core.ordering import with_sorted_id
 from tillmark.operators.purchases.calendar import trailing_windows
@@ -31,7 +32,7 @@ _SKETCHES_PER_MERGE = 1000
 
 def estimate_exposed_households(baskets: DataFrame) -> DataFrame:
     """Per brand and quarter, about how many households shopped a store-week in which it sold."""
-    located = baskets.dropna(subset=list(STORE_WEEK))
+    located = baskets.where(filled(*STORE_WEEK))
     shoppers = located.groupBy(*STORE_WEEK).agg(
         F.hll_sketch_agg(HOUSEHOLD, HLL_PRECISION).alias("shoppers")
     )
@@ -49,7 +50,7 @@ def estimate_exposed_households(baskets: DataFrame) -> DataFrame:
 def weekly_buyer_sketches(baskets: DataFrame) -> DataFrame:
     """Units and a sketch of the ``buyers`` per item and week; any span of weeks merges from it."""
     return (
-        baskets.dropna(subset=[WEEK])
+        baskets.where(filled(WEEK))
         .groupBy(*ITEM, WEEK)
         .agg(
             F.sum("units").alias("units"),
@@ -102,7 +103,7 @@ def heavy_households(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
     merged = f"approx_top_k_combine(sketch, {_TRACKED_HOUSEHOLDS})"
     leaders = f"approx_top_k_estimate(sketch, {int(2 / min_share)})"
     return (
-        lines.dropna(subset=[HOUSEHOLD, QUARTER])
+        lines.where(filled(HOUSEHOLD, QUARTER))
         .withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy(QUARTER, "task_group")
         .agg(F.count("*").alias("lines"), F.expr(sketch).alias("sketch"))

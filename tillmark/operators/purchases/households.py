@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.columns import CONVERTED_HOUSEHOLD, HOUSEHOLD, QUARTER
 from tillmark.functions.numeric import or_zero
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.components import connected_components
 from tillmark.operators.core.ordering import with_position
 from tillmark.sources.scratch import materialize
@@ -44,7 +45,7 @@ def draw_panel(lines: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     the order nor the partitioning of the lines.
     """
     households = (
-        lines.dropna(subset=[HOUSEHOLD])
+        lines.where(filled(HOUSEHOLD))
         .groupBy(HOUSEHOLD)
         .agg(F.size(F.collect_set(QUARTER)).alias("stratum"), F.count("*").alias("line_count"))
     )

@@ -15,6 +15,7 @@ from tillmark.columns import (
     WEEK,
 )
 from tillmark.functions.numeric import money, or_zero, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.purchases.calendar import within_grid
 from tillmark.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def exposed_households(
     bits are summed over households. A visit then costs one row per 512 items of the assortment,
     however busy its store is.
     """
-    on_sale = within_grid(brand_weeks.dropna(subset=list(STORE_WEEK)), grid)
+    on_sale = within_grid(brand_weeks.where(filled(*STORE_WEEK)), grid)
     slots = materialize(_item_slots(on_sale))
     seen = (
         household_weeks.join(_shelves(on_sale, slots), list(STORE_WEEK))
@@ -97,7 +98,7 @@ def buyer_rollup(baskets: DataFrame) -> DataFrame:
 def weighted_distribution(baskets: DataFrame) -> DataFrame:
     """Per brand and quarter: its stores, rate of sale, and the turnover of its store-weeks."""
     totals = (
-        baskets.dropna(subset=list(STORE_WEEK))
+        baskets.where(filled(*STORE_WEEK))
         .groupBy(*BRAND_QUARTER, WEEK, STORE)
         .agg(or_zero(F.sum("spend")).alias("spend"), F.sum("units").alias("units"))
         .withColumn("turnover", F.sum("spend").over(Window.partitionBy(*STORE_WEEK)))

@@ -9,6 +9,7 @@ from tillmark.columns import BASKET, BRAND_QUARTER, HOUSEHOLD, ITEM, TILL_TIME
 from tillmark.functions.aggregates import interpolated_percentile
 from tillmark.functions.instants import MICROS_PER_DAY, utc_day
 from tillmark.functions.numeric import money, ratio
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.ordering import with_position
 from tillmark.operators.purchases.calendar import QUARTER_NO, with_quarter_no
 
@@ -139,5 +140,5 @@ def _visit_gaps(visits: DataFrame) -> DataFrame:
             }
         )
         .select(*buyer, BASKET, ((F.col("time") - previous) / MICROS_PER_DAY).alias("days"))
-        .dropna(subset=["days"])
+        .where(filled("days"))
     )

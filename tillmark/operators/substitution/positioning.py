@@ -30,10 +30,11 @@ def positioning_map(scores: DataFrame, landmarks: int = 64) -> DataFrame:
     links = materialize(_pooled_links(scores))
     brands = links.groupBy(CATEGORY, "brand_y").agg(F.sum("chi_sq").alias("chi_sq"))
     central = top_rows(brands, landmarks, [F.desc("chi_sq"), "brand_y"], [CATEGORY], "landmark")
+    to_self = brands.selectExpr(CATEGORY, "brand_y AS brand_x", "brand_y", "0D AS path_dist")
     to_landmarks = (
         path_distances(links, "length", [CATEGORY])
         .select(CATEGORY, *BRAND_PAIR, "path_dist")
-        .unionByName(brands.selectExpr(CATEGORY, "brand_y AS brand_x", "brand_y", "0D AS path_dist"))
+        .unionByName(to_self)
         .join(central.drop("chi_sq"), [CATEGORY, "brand_y"], "left")
         .where(F.isnotnull("landmark") | (F.col("brand_x") == F.col("brand_y")))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, HOUSEHOLD, SLICE, STORE
 from tillmark.functions.aggregates import sorted_set, sum_where
 from tillmark.functions.numeric import money, or_zero
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.grouping import apply_per_group_with
 from tillmark.operators.substitution.scores import PAIR_KEY
 from tillmark.sources.scratch import materialize
@@ -88,7 +89,7 @@ def optimize_assortment(
     if not (0 <= drop_share <= 1 and 0 <= transfer_rate <= 1):
         raise ValueError("drop_share and transfer_rate must lie between 0 and 1")
     shelves = materialize(
-        baskets.dropna(subset=[STORE])
+        baskets.where(filled(STORE))
         .groupBy(*SLICE, STORE, BRAND)
         .agg(or_zero(F.sum("spend")).cast("double").alias("brand_spend"))
     )
@@ -123,7 +124,9 @@ def _plan_stores(shelves: pd.DataFrame, transfers: pd.DataFrame, drop_share: flo
         source, target = place[ends]
         usable = (source >= 0) & (target >= 0)
         drops = math.floor(round(len(rows) * drop_share, 9))
-        plans[:, rows] = _plan_shelf(spend[rows], source[usable], target[usable], share[usable], drops)
+        plans[:, rows] = _plan_shelf(
+            spend[rows], source[usable], target[usable], share[usable], drops
+        )
     return shelves.assign(drop_order=plans[0], lost_spend=plans[1], gained_spend=plans[2])
 
 

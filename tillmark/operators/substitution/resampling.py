@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, BRAND_PAIR, HOUSEHOLD, SLICE
@@ -42,9 +42,8 @@ def share_intervals(
     interval excludes 0. Shared buyers are tested against ``min_xy`` before resampling, because a
     household that is drawn twice is still one household.
     """
-    draws = np.random.default_rng(seed).multinomial(BUCKETS, [1 / BUCKETS] * BUCKETS, resamples)
     # Column 0 weighs every bucket once and so gives the observed scores.
-    weights = np.column_stack([np.ones(BUCKETS), draws.T])
+    weights = np.column_stack([np.ones(BUCKETS), bucket_draws(resamples, seed).T])
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
     pairs, buyers = _bucket_counts(purchases, seed, pairs_per_shard)
@@ -61,12 +60,22 @@ def share_intervals(
     return intervals.drop("shard").withColumn("is_stable", F.col("pct_low") > 0)
 
 
+def household_bucket(seed: int) -> Column:
+    """The bucket that holds all of a household's purchases."""
+    return F.pmod(F.xxhash64(F.lit(seed), HOUSEHOLD), BUCKETS)
+
+
+def bucket_draws(resamples: int, seed: int) -> np.ndarray:
+    """How often each resample (row) draws each bucket (column)."""
+    return np.random.default_rng(seed).multinomial(BUCKETS, [1 / BUCKETS] * BUCKETS, resamples)
+
+
 def _bucket_counts(
     purchases: DataFrame, seed: int, pairs_per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
     """A row per pair and bucket, and one per brand; both with their slice's number of shards."""
     by = (*SLICE, "bucket")
-    bucketed = purchases.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), HOUSEHOLD), BUCKETS))
+    bucketed = purchases.withColumn("bucket", household_bucket(seed))
     pairs, buyers = pair_and_buyer_counts(bucketed, by)
     brands = materialize(
         buyers.groupBy(*SLICE, BRAND)

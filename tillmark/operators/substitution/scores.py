@@ -121,9 +121,8 @@ def top_substitutes(scores: DataFrame, count: int = 3) -> DataFrame:
     brand = [*SLICE, "brand_x"]
     closest = top_rows(scores, count, [strength().desc(), "brand_y"], brand, "substitute_rank")
     running = F.sum("chi_sq_pct").over(Window.partitionBy(*brand).orderBy("substitute_rank"))
-    return closest.select(
-        *brand, "substitute_rank", "brand_y", "chi_sq", "chi_sq_pct", running.alias("cumulative_pct")
-    )
+    listed = closest.select(*brand, "substitute_rank", "brand_y", "chi_sq", "chi_sq_pct")
+    return listed.withColumn("cumulative_pct", running)
 
 
 def _chi_square(observed: str, expected: str, tolerance: float = 0.0) -> Column:

@@ -57,7 +57,9 @@ def brand_metrics_run(
     return stage("brand_metrics", lambda: _merge(rates, scorecard, exposed, pairs))
 
 
-def _merge(rates: DataFrame, scorecard: DataFrame, exposed: DataFrame, pairs: DataFrame) -> DataFrame:
+def _merge(
+    rates: DataFrame, scorecard: DataFrame, exposed: DataFrame, pairs: DataFrame
+) -> DataFrame:
     substitutes = pairs.groupBy(*SLICE, F.col("brand_x").alias(BRAND)).count()
     return (
         adjusted_penetration(rates, exposed, how="left")

@@ -48,7 +48,9 @@ def growth_backtest_job(
     )
 
 
-def market_totals(spark: SparkSession, input_dir: str, *, market_csv: str | None = None) -> DataFrame:
+def market_totals(
+    spark: SparkSession, input_dir: str, *, market_csv: str | None = None
+) -> DataFrame:
     """Whole-market sales per brand."""
     return Inputs(spark, input_dir, market_csv=market_csv).market_totals()
 

@@ -40,7 +40,8 @@ def household_store_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def adjusted_penetration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each brand's buyers over the households that shopped where and when it sold."""
-    purchases = materialize(Inputs(spark, input_dir).baskets().select(*penetration.EXPOSURE_COLUMNS))
+    baskets = Inputs(spark, input_dir).baskets()
+    purchases = materialize(baskets.select(*penetration.EXPOSURE_COLUMNS))
     return penetration.adjusted_penetration(
         repeat.brand_buyers(purchases), penetration.exposure(purchases)
     )

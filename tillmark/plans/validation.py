@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import MODEL_INPUTS, ROW_ID
+from tillmark.functions.predicates import filled
 from tillmark.operators.growth import drift, ranking, validation
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.predictions import current_predictions
@@ -85,7 +86,7 @@ def department_backtest(
     """The backtest run within every department, comparing how well the model finds winners."""
     inputs, by = Inputs(spark, input_dir, rules), ["department"]
     predictions = inputs.table("brand_predictions")
-    actual = ranking.growth_ranking(inputs.eligible().dropna(subset=by), rules, by)
+    actual = ranking.growth_ranking(inputs.eligible().where(filled(*by)), rules, by)
     return validation.group_performance(ranking.backtest(actual, predictions, by), by)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmark.functions.predicates import filled
 from tillmark.sources.files import Folder
 from tillmark.sources.warehouse import COMPRESSION
 
@@ -73,7 +74,7 @@ class VersionedTable:
         was_current = self._is_current(F.when(F.col(_VERSION) < version, F.col(_VERSION)))
         signs = F.array(F.when(was_current, -1), F.when(self._is_current(F.col(_VERSION)), 1))
         signed = self._matching(keys, version).withColumn(sign, signs)
-        return signed.withColumn(sign, F.explode(sign)).dropna(subset=[sign]).drop(_VERSION, _LIVE)
+        return signed.withColumn(sign, F.explode(sign)).where(filled(sign)).drop(_VERSION, _LIVE)
 
     def touched_keys(self, version: int) -> DataFrame:
         """The keys that one version wrote or withdrew, possibly repeated."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillmark.columns import BRAND, CATEGORY, MODEL, ROW_ID
+from tillmark.functions.predicates import filled
 from tillmark.operators.growth.predictions import current_predictions, prediction_leaders
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import materialize
@@ -27,7 +28,7 @@ class LiveLeaders(LiveTable):
         self.candidates = VersionedTable(folder / "candidates", _CANDIDATE)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        brands = self.eligible.dropna(subset=[CATEGORY]).select(ROW_ID, CATEGORY, BRAND)
+        brands = self.eligible.where(filled(CATEGORY)).select(ROW_ID, CATEGORY, BRAND)
         return current_predictions(stream.join(materialize(brands), ROW_ID), _CANDIDATE)
 
     def apply(self, updates: DataFrame, version: int) -> None:

@@ -17,12 +17,12 @@ from tillmark.columns import (
     QUANTITY,
     QUARTER,
     SLICE,
-    SPEND,
     STORE,
     STORE_WEEK,
     TILL_TIME,
     WEEK,
 )
+from tillmark.functions.predicates import filled
 from tillmark.operators.core.ordering import top_rows
 from tillmark.operators.purchases import loyalty
 from tillmark.operators.purchases.baskets import (
@@ -105,7 +105,7 @@ class LiveExposure(LiveTable):
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        sales = usable_lines(stream).dropna(subset=list(STORE_WEEK)).where(F.col(QUANTITY) > 0)
+        sales = usable_lines(stream).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
         sighted = (CATEGORY, BRAND, HOUSEHOLD)
         both = F.expr(f"stack(2, {CATEGORY}, {BRAND}, NULL, NULL, NULL, {HOUSEHOLD})")
         return sales.select(*STORE_WEEK, both.alias(*sighted)).distinct()
