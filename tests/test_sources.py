@@ -1,5 +1,6 @@
 """Readers, the warehouse, scratch space and versioned tables."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -55,6 +56,11 @@ def test_a_table_name_cannot_leave_the_output_folder(spark, output_dir, name):
         Warehouse(spark, output_dir).replace(name, spark.range(1))
 
 
+def test_a_relative_output_folder_is_taken_from_the_working_folder(spark, tmp_path):
+    Warehouse(spark, os.path.relpath(tmp_path / "my output")).replace("ids", spark.range(2))
+    assert spark.read.parquet(f"{tmp_path}/my output/ids").count() == 2
+
+
 def test_a_half_written_table_is_refused(spark, output_dir):
     Path(output_dir, "rates").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):

@@ -134,3 +134,11 @@ def test_a_table_of_many_files_is_followed_where_it_lies(spark, tmp_path, output
         assert rows(weekly, "line_count") == [(arrivals.stop,)]
     stored = Folder(spark, output_dir) / "live_weekly_sales"
     assert "feed" not in stored.children() and len((stored / "table").children()) == 4
+
+
+def test_a_replayed_table_that_was_rewritten_is_refused(spark, tmp_path, output_dir):
+    input_dir = write_tables(tmp_path, purchase_lines=[line(1, 1, "A")])
+    streams.stream_weekly_brand_sales(spark, input_dir, output_dir)
+    write_tables(tmp_path, purchase_lines=[line(1, 1, "B")])
+    with pytest.raises(RuntimeError, match="changed since its replay began"):
+        streams.stream_weekly_brand_sales(spark, input_dir, output_dir)

@@ -1,5 +1,8 @@
 """``DataFrame -> DataFrame`` operators. Each covers all categories and periods in one plan.
 
-Most are lazy. Those that need an intermediate result more than once checkpoint it on shared storage
-and therefore start Spark jobs when they are called.
+Most are lazy. Those that need an intermediate result more than once write it to shared storage, and
+therefore start Spark jobs when they are called.
+
+Windows and set-building aggregates list the household or basket first among their keys. Spark sorts
+by a prefix of the first key, and an id settles most comparisons where a category settles few.
 """

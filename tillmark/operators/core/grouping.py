@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmark.sources.scratch import materialize
+
 
 def attach(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``values``, which has one row per ``by`` group. Null is a group too.
@@ -25,10 +27,11 @@ def attach(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFr
 def with_aggregates(rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's ``by`` group, or over all rows.
 
-    Unlike a window, this never brings a group's rows together in one task.
+    Unlike a window, this never brings a group's rows together in one task. Per-group values are
+    stored first, so that Spark sees how small they are and need not shuffle ``rows`` to join them.
     """
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return attach(rows, rows.groupBy(*by).agg(*named), by)
+    values = rows.groupBy(*by).agg(*(column.alias(name) for name, column in aggregates.items()))
+    return attach(rows, materialize(values) if by else values, by)
 
 
 def apply_per_group(

@@ -23,7 +23,7 @@ def with_position(
     ``row_number`` would sort each group in a single task. Here all rows are sorted into ranges
     across the cluster, and a row's position is its place in its range plus the rows that its group
     has in earlier ranges. ``order`` should end in a unique column, which lets a run of equal values
-    span ranges. The sorted rows are checkpointed, so a retried task cannot renumber them.
+    span ranges. The sorted rows are stored, so a retried task cannot renumber them.
     """
     ranged = materialize(
         df.orderBy(*by, *order).withColumns(
@@ -35,7 +35,7 @@ def with_position(
         )
     )
     group = Window.partitionBy(_EVERYTHING, *by)
-    offsets = (
+    offsets = materialize(
         ranged.groupBy(_EVERYTHING, _RANGE, *by)
         .agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
         .select(
@@ -45,9 +45,6 @@ def with_position(
             F.sum("_rows").over(group).alias(size),
         )
     )
-    if not by:
-        # One row per shuffle partition.
-        offsets = F.broadcast(offsets)
     numbered = (F.col(_SEQUENCE) + F.col("_offset")).alias(position)
     return attach(ranged, offsets, [_RANGE, *by]).select(*df.columns, numbered, size)
 

@@ -72,11 +72,11 @@ def current_predictions(runs: DataFrame, keys: Sequence[str] = (MODEL, ROW_ID))
 
     Neither order nor repeats matter, so this also merges results and works on a stream.
     """
-    latest = F.max(F.struct("scored_ts", "prediction"))
     return (
         runs.where(F.isnotnull(finite("prediction")))
-        .groupBy(*keys)
-        .agg(latest["prediction"].alias("prediction"), latest["scored_ts"].alias("scored_ts"))
+        .groupBy(*reversed(keys))
+        .agg(F.max(F.struct("scored_ts", "prediction")).alias("latest"))
+        .select(*keys, "latest.prediction", "latest.scored_ts")
     )
 
 

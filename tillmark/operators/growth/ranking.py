@@ -72,7 +72,8 @@ def composite_score(
 
 def global_rank(df: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the position by descending score, and ``ranked_rows``, the number of positions."""
-    return with_position(df, [at_decimals(score).desc(), *TIE_BREAK], by, name, "ranked_rows")
+    order = [at_decimals(score).desc(), *TIE_BREAK]
+    return with_position(df.drop("ranked_rows"), order, by, name, "ranked_rows")
 
 
 def quantile_bucket(
@@ -119,25 +120,36 @@ def growth_scores(eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return composite_score(materialize(with_gain(eligible)), by=by)
 
 
-def growth_ranking(
+def actual_winners(
     eligible: DataFrame, rules: GrowthRules = DEFAULT_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the actual growth score with its rank, quintile, cutoff and winner flag."""
+    """Add the actual growth score with its rank, cutoff and winner flag."""
     ranked = global_rank(growth_scores(eligible, by), "actual_score", "actual_rank", by)
-    ranked = quantile_bucket(ranked, "actual_score", "actual_rank", "actual_quintile", by=by)
-    flagged = flag_winners(winner_cutoff(ranked, rules), "actual_rank", "actual_winner")
-    return flagged.drop("ranked_rows")
+    return flag_winners(winner_cutoff(ranked, rules), "actual_rank", "actual_winner")
 
 
-def backtest(ranking: DataFrame, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ranked rows that have a prediction, with its rank, quintile and winner flag.
+def predicted_winners(
+    ranking: DataFrame, predictions: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ranked rows that have a prediction, with its rank and winner flag.
 
     The model may pick as many winners as the actual ranking has.
     """
     predicted = attach_predictions(ranking, predictions)
     ranked = global_rank(predicted, "predicted_score", "pred_rank", by)
-    ranked = quantile_bucket(ranked, "predicted_score", "pred_rank", "pred_quintile", by=by)
-    return flag_winners(ranked, "pred_rank", "predicted_winner").drop("ranked_rows")
+    return flag_winners(ranked, "pred_rank", "predicted_winner")
+
+
+def growth_ranking(eligible: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
+    """``actual_winners`` over all brands, with their quintiles."""
+    ranked = actual_winners(eligible, rules)
+    return quantile_bucket(ranked, "actual_score", "actual_rank", "actual_quintile")
+
+
+def backtest(ranking: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``predicted_winners`` over all brands, with their quintiles."""
+    ranked = predicted_winners(ranking, predictions)
+    return quantile_bucket(ranked, "predicted_score", "pred_rank", "pred_quintile")
 
 
 def backtest_with_category_ranks(ranking: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -151,7 +163,7 @@ def reweighted_ranking(
 ) -> DataFrame:
     """Add a ranking by another composite score; ``rank_shift`` is how far each row rises in it."""
     scored = composite_score(ranking, "weighted_score", measures, weights)
-    ranked = global_rank(scored, "weighted_score", "weighted_rank").drop("ranked_rows")
+    ranked = global_rank(scored, "weighted_score", "weighted_rank")
     flagged = flag_winners(ranked, "weighted_rank", "weighted_winner")
     return flagged.withColumn("rank_shift", F.col("actual_rank") - F.col("weighted_rank"))
 

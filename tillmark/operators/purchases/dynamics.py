@@ -14,7 +14,7 @@ from tillmark.functions.predicates import filled
 from tillmark.operators.purchases.calendar import QUARTER_NO, numbered_quarters, with_quarter_no
 from tillmark.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_PLAN = 8
 
 
 def buyer_flow(baskets: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def buyer_flow(baskets: DataFrame, calendar: DataFrame) -> DataFrame:
         "lapsed_hhs": ~buys_now,
         "switched_hhs": ~buys_now & F.array_contains("category_quarters", quarter),
     }
-    shopper = Window.partitionBy(CATEGORY, HOUSEHOLD)
+    shopper = Window.partitionBy(HOUSEHOLD, CATEGORY)
     with_following = F.array_union("quarters", F.transform("quarters", lambda number: number + 1))
     return (
         _buying_quarters(baskets, calendar)
@@ -74,11 +74,11 @@ def favorite_switching(ranked: DataFrame, calendar: DataFrame) -> DataFrame:
 
     Of tied favorites the least brand counts. Keeping a brand is a move too.
     """
-    history = Window.partitionBy(CATEGORY, HOUSEHOLD).orderBy(QUARTER_NO)
+    history = Window.partitionBy(HOUSEHOLD, CATEGORY).orderBy(QUARTER_NO)
     follows_directly = F.lag(QUARTER_NO).over(history) == F.col(QUARTER_NO) - 1
     favorites = (
         ranked.where(F.col("product_rank") == 1)
-        .groupBy(*SLICE, HOUSEHOLD)
+        .groupBy(HOUSEHOLD, *SLICE)
         .agg(F.min(BRAND).alias("to_brand"))
     )
     moves_from_brand = F.sum("households").over(Window.partitionBy(*SLICE, "from_brand"))
@@ -104,7 +104,7 @@ def share_projection(switching: DataFrame, steps: int = 8) -> DataFrame:
     )
     shares = start.withColumnRenamed("start_share", "projected_share")
     for step in range(steps):
-        if step > 0 and step % _STEPS_PER_CHECKPOINT == 0:
+        if step > 0 and step % _STEPS_PER_PLAN == 0:
             shares = materialize(shares)
         shares = (
             shares.withColumnRenamed(BRAND, "from_brand")
@@ -116,7 +116,7 @@ def share_projection(switching: DataFrame, steps: int = 8) -> DataFrame:
 
 
 def _buying_quarters(baskets: DataFrame, calendar: DataFrame) -> DataFrame:
-    buyers = with_quarter_no(baskets, calendar).groupBy(*ITEM, HOUSEHOLD)
+    buyers = with_quarter_no(baskets, calendar).groupBy(HOUSEHOLD, *ITEM)
     return buyers.agg(sorted_set(QUARTER_NO).alias("quarters"))
 
 

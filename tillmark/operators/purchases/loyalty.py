@@ -46,9 +46,9 @@ def household_brand_summary(
         .agg(F.count_distinct(BASKET).alias("hh_comm_visits"))
         .where(F.col("hh_comm_visits") >= min_category_visits)
     )
-    return brands.join(category_visits, household).select(
-        *household, BRAND, "hh_comm_visits", *(f"hh_upc_{measure}" for measure in _MEASURES)
-    )
+    measures = ["hh_comm_visits", *(f"hh_upc_{measure}" for measure in _MEASURES)]
+    summary = brands.join(category_visits, household)
+    return summary.select(*_market_key(period), HOUSEHOLD, BRAND, *measures)
 
 
 def returning_buyers(lines: DataFrame, period: str | None = QUARTER) -> DataFrame:
@@ -154,7 +154,7 @@ def _brand_key(period: str | None) -> list[str]:
 
 
 def _household_key(period: str | None) -> list[str]:
-    return [*_market_key(period), HOUSEHOLD]
+    return [HOUSEHOLD, *_market_key(period)]
 
 
 def _household_window(period: str | None) -> WindowSpec:

@@ -125,7 +125,7 @@ def _visit_gaps(visits: DataFrame) -> DataFrame:
     A shared card's history is never sorted in one task. Visits find their predecessor within their
     own day; only the first of each day, one row per day, goes on to look at the day before.
     """
-    buyer = (*ITEM, HOUSEHOLD)
+    buyer = (HOUSEHOLD, *ITEM)
     same_day = Window.partitionBy(*buyer, "day").orderBy("time")
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unless_first = F.when(F.isnotnull("earlier_today"), F.col("day"))

@@ -19,7 +19,7 @@ ITEM_PAIR = ("category_a", "brand_a", "category_b", "brand_b")
 
 def repertoires(purchases: DataFrame, by: Sequence[str] = SLICE) -> DataFrame:
     """One row per slice and household with its sorted ``brands``, at most the category's range."""
-    return purchases.groupBy(*by, HOUSEHOLD).agg(sorted_set(BRAND).alias("brands"))
+    return purchases.groupBy(HOUSEHOLD, *by).agg(sorted_set(BRAND).alias("brands"))
 
 
 def assortment_reach(purchases: DataFrame, picks: int = 10) -> DataFrame:
@@ -95,7 +95,7 @@ def cross_category_complements(baskets: DataFrame, min_baskets: int = 2) -> Data
     numbers = with_sorted_id(common, ITEM, "item")
     contents = materialize(
         sold.join(numbers, list(ITEM), "left")
-        .groupBy(HOUSEHOLD, BASKET)
+        .groupBy(BASKET, HOUSEHOLD)
         .agg(sorted_set("item").alias("items"))
         .select("items")
     )

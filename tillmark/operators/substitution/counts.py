@@ -21,19 +21,18 @@ from tillmark.sources.scratch import materialize
 SUBSTITUTION_INPUT = (*SLICE, BRAND, HOUSEHOLD, BASKET)
 
 
-def in_universe(baskets: DataFrame, brand_universe: DataFrame) -> DataFrame:
-    """The household, basket and brand of each purchase of a brand in scope, possibly repeated.
-
-    The counts below ignore repeats, so they can start from here and save a shuffle.
-    """
+def in_universe(rows: DataFrame, brand_universe: DataFrame) -> DataFrame:
+    """The lines or purchases of brands that are in scope in their slice."""
     require_columns(brand_universe, BRAND_QUARTER, "brand universe")
-    in_scope = baskets.join(brand_universe, list(BRAND_QUARTER), "left_semi")
-    return in_scope.select(*SUBSTITUTION_INPUT)
+    return rows.join(brand_universe, list(BRAND_QUARTER), "left_semi")
 
 
 def universe_purchases(baskets: DataFrame, brand_universe: DataFrame) -> DataFrame:
-    """One row per household, basket and brand in scope."""
-    return in_universe(baskets, brand_universe).distinct()
+    """One row per household, basket and brand in scope.
+
+    The counts below ignore repeated rows, so they can also start from ``in_universe``.
+    """
+    return in_universe(baskets, brand_universe).select(*SUBSTITUTION_INPUT).distinct()
 
 
 def buyer_counts(purchases: DataFrame, by: Sequence[str] = SLICE) -> DataFrame:
@@ -65,7 +64,7 @@ def pair_counts(purchases: DataFrame, by: Sequence[str] = SLICE) -> DataFrame:
 def pair_and_buyer_counts(
     purchases: DataFrame, by: Sequence[str] = SLICE
 ) -> tuple[DataFrame, DataFrame]:
-    """``pair_counts`` and ``buyer_counts`` from one checkpoint, so that they share one pass."""
+    """``pair_counts`` and ``buyer_counts`` from one stored table, so that they share a pass."""
     pairs, buyers = pair_counts(purchases, by), buyer_counts(purchases, by)
     both = materialize(pairs.unionByName(buyers, allowMissingColumns=True))
     is_pair = F.isnull(BRAND)
@@ -123,7 +122,7 @@ def _bought_both(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _bought_together(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
-    contents = purchases.groupBy(*by, HOUSEHOLD, BASKET).agg(sorted_set(BRAND).alias("brands"))
+    contents = purchases.groupBy(BASKET, HOUSEHOLD, *by).agg(sorted_set(BRAND).alias("brands"))
     pairs = co_occurrences(contents, "brands", [*by, HOUSEHOLD], BRAND_PAIR).drop("sets").distinct()
     return pairs.select(*by, *BRAND_PAIR, F.lit(1).alias("hshd_same"))
 

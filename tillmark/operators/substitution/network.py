@@ -23,7 +23,7 @@ MAX_BRANDS_PER_TASK = 1000
 DAMPING = 0.85
 
 _CENTRALITY_TOLERANCE = 1e-13
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_PLAN = 4
 
 
 def substitution_groups(closest: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def _iterate_centrality(edges: DataFrame, damping: float) -> DataFrame:
     ranks = edges.groupBy(*brand).agg((1 / F.max("brands")).alias("centrality"))
     while True:
         previous = ranks.withColumnRenamed("centrality", "previous")
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_PLAN):
             inflows = edges.join(ranks, brand).groupBy(*SLICE, "brand_y")
             ranks = inflows.agg(updated).withColumnRenamed("brand_y", "brand_x")
         ranks = materialize(ranks)

@@ -27,7 +27,7 @@ def delisting_impact(summary: DataFrame, scores: DataFrame) -> DataFrame:
     the brand's substitutes, and uncertain otherwise. Households with the same brands are summed
     before the join, so a leading brand brings its repertoires to it and not its buyers.
     """
-    household_brands = F.collect_list(BRAND).over(Window.partitionBy(*SLICE, HOUSEHOLD))
+    household_brands = F.collect_list(BRAND).over(Window.partitionBy(HOUSEHOLD, *SLICE))
     substitutes = scores.groupBy(*SLICE, F.col("brand_x").alias(BRAND)).agg(
         sorted_set("brand_y").alias("substitutes")
     )

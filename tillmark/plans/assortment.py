@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import ITEM
 from tillmark.operators.purchases import repertoires
+from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import within_grid
 from tillmark.operators.purchases.loyalty import returning_buyers
 from tillmark.operators.substitution import range_review
+from tillmark.operators.substitution.counts import in_universe
+from tillmark.operators.substitution.scores import substitution_scores
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.scratch import materialize
 
 
 def delisting_impact(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,10 +33,10 @@ def assortment_optimization(
 ) -> DataFrame:
     """The brands each store can drop with the least loss once buyers move to substitutes."""
     inputs = Inputs(spark, input_dir)
-    purchases = within_grid(inputs.baskets(), inputs.grid())
-    return range_review.optimize_assortment(
-        purchases, inputs.substitutes(), drop_share, transfer_rate
-    )
+    lines = within_grid(inputs.lines(PURCHASE_COLUMNS), inputs.grid())
+    universe, purchases = inputs.table("brand_universe"), materialize(basket_rollup(lines))
+    scores = substitution_scores(in_universe(purchases, universe))
+    return range_review.optimize_assortment(purchases, scores, drop_share, transfer_rate)
 
 
 def assortment_reach(spark: SparkSession, input_dir: str, *, picks: int = 10) -> DataFrame:

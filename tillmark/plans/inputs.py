@@ -15,7 +15,7 @@ from tillmark.operators.growth.eligibility import (
 from tillmark.operators.growth.market import MARKET_COLUMNS, market_totals
 from tillmark.operators.growth.ranking import growth_ranking
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
-from tillmark.operators.purchases.calendar import slice_grid
+from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
 from tillmark.operators.substitution.counts import in_universe
 from tillmark.operators.substitution.scores import substitution_scores
@@ -55,13 +55,14 @@ class Inputs:
         """The purchases: lines netted per basket and brand."""
         return basket_rollup(self.lines(PURCHASE_COLUMNS))
 
-    def purchases_in_scope(self) -> DataFrame:
-        """The purchases of brands that are in scope for substitution."""
-        return in_universe(self.baskets(), self.table("brand_universe"))
+    def purchases_in_scope(self, grid: DataFrame | None = None) -> DataFrame:
+        """The purchases of brands in scope for substitution. Other lines are never shuffled."""
+        scope = within_grid(self.table("brand_universe"), grid)
+        return basket_rollup(in_universe(self.lines(PURCHASE_COLUMNS), scope))
 
-    def substitutes(self) -> DataFrame:
+    def substitutes(self, min_xy: int = 1) -> DataFrame:
         """The scored substitute pairs of the requested category-quarters."""
-        return substitution_scores(self.purchases_in_scope(), grid=self.grid())
+        return substitution_scores(self.purchases_in_scope(self.grid()), min_xy)
 
     def market_totals(self) -> DataFrame:
         """Whole-market sales per brand."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators.purchases.calendar import empty_slices, within_grid
+from tillmark.operators.purchases.calendar import empty_slices
 from tillmark.operators.substitution import counts, network, positioning, resampling, scores
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.repeat import BASKET_TABLE
@@ -43,9 +43,8 @@ def substitution_scores_job(
     ``substitution_scores`` and is listed in ``substitution_empty_slices``.
     """
     inputs = Inputs(spark, input_dir)
-    purchases, grid = inputs.purchases_in_scope(), inputs.grid()
+    grid, scored = inputs.grid(), materialize(inputs.substitutes(min_xy))
     warehouse = Warehouse(spark, output_dir, prefix)
-    scored = materialize(scores.substitution_scores(purchases, min_xy, grid))
     warehouse.report_gaps("substitution_empty_slices", empty_slices(grid, scored))
     return warehouse.replace(SCORES_TABLE, scores.with_empty_slices(scored, grid))
 
@@ -123,7 +122,7 @@ def substitution_confidence_intervals(
 ) -> DataFrame:
     """Bootstrap intervals on the substitution shares, showing which pairs are stable."""
     inputs = Inputs(spark, input_dir)
-    purchases = within_grid(inputs.purchases_in_scope(), inputs.grid())
+    purchases = inputs.purchases_in_scope(inputs.grid())
     return resampling.share_intervals(
         purchases, resamples=resamples, confidence=confidence, seed=seed
     )

@@ -86,8 +86,8 @@ def department_backtest(
     """The backtest run within every department, comparing how well the model finds winners."""
     inputs, by = Inputs(spark, input_dir, rules), ["department"]
     predictions = inputs.table("brand_predictions")
-    actual = ranking.growth_ranking(inputs.eligible().where(filled(*by)), rules, by)
-    return validation.group_performance(ranking.backtest(actual, predictions, by), by)
+    actual = ranking.actual_winners(inputs.eligible().where(filled(*by)), rules, by)
+    return validation.group_performance(ranking.predicted_winners(actual, predictions, by), by)
 
 
 def model_comparison(

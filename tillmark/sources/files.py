@@ -4,13 +4,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on shared storage, reached through the session's Hadoop configuration."""
+    """A path on shared storage, reached through the session's Hadoop configuration.
+
+    ``path`` is made absolute, since the catalog would resolve a relative one against its own root.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

@@ -102,7 +102,9 @@ class VersionedTable:
 
     def _is_current(self, version: Column) -> Column:
         """Whether a row is live and has its key's greatest ``version``; a null one never has."""
-        newest = version if self.insert_only else F.max(version).over(Window.partitionBy(*self.key))
+        # The hash adds nothing to the key, but sorts much faster than its leading text.
+        same_key = Window.partitionBy(F.xxhash64(*self.key), *self.key)
+        newest = version if self.insert_only else F.max(version).over(same_key)
         return F.col(_LIVE) & (version == newest)
 
     def _history(self, version: int) -> DataFrame:

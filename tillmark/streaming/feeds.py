@@ -5,9 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources.files import Folder
-from tillmark.sources.readers import read_table, table_path
+from tillmark.sources.readers import input_fingerprint, read_table, table_path
 from tillmark.sources.schemas import declared_schema
 
+_FILES_PER_STAGED_BATCH = 4
+
 
 def follow_folder(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -24,13 +26,21 @@ def replay_table(input_dir: str, table: str, staging: Folder, batches: int) -> D
 
     A table of many files is followed where it lies, and a later run picks up files added to it.
     Spark never divides a file between batches, so a table of too few files is first copied to
-    ``staging`` in smaller ones; a restart goes on with that copy.
+    ``staging`` in smaller ones. A restart goes on with that copy, and refuses a changed table.
     """
     spark, path = staging.spark, table_path(input_dir, table)
     rows = read_table(spark, input_dir, table)
-    if not staging.is_complete() and len(rows.inputFiles()) < batches:
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path, "overwrite")
-    if staging.is_complete():
-        path, rows = staging.path, spark.read.schema(rows.schema).parquet(staging.path)
+    if staging.exists() or len(rows.inputFiles()) < batches:
+        stamp = input_fingerprint(spark, input_dir, [table])
+        if staging.children() not in ([], [stamp]):
+            raise RuntimeError(f"{table} changed since its replay began; use a new output folder")
+        path = _copy_once(rows, staging / stamp, batches * _FILES_PER_STAGED_BATCH)
+        rows = spark.read.schema(rows.schema).parquet(path)
     return follow_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def _copy_once(rows: DataFrame, copy: Folder, files: int) -> str:
+    if not copy.is_complete():
+        rows_per_file = math.ceil(rows.count() / files)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.path, "overwrite")
+    return copy.path
