@@ -114,7 +114,8 @@ def test_the_search_ranks_families_and_saves_a_blend_of_the_best(spark, cohorts_
     board = frame(modeling.growth_model_search(spark, cohorts_dir, output_dir))
     board = board.sort_values("model_rank").set_index("model_name")
     assert board["cv_rmse"].is_monotonic_increasing and (board["later_correlation"] > 0.6).all()
-    assert board.drop("blend")["in_blend"].tolist() == [True, True, False, False]
+    assert len(board) == 5 and board["blend_weight"].sum() == pytest.approx(1)
+    assert board.loc["blend", "cv_rmse"] == pytest.approx(board["cv_rmse"].min())
 
     blend = PipelineModel.load(f"{output_dir}/blended_model")
     predicted = predict_scores(Inputs(spark, cohorts_dir).eligible(), blend)

@@ -75,9 +75,7 @@ def test_the_scorecard_replaces_the_named_table(spark, messy_dir, tmp_path, outp
     assert {file.parent.name for file in data_files(output_dir)} == {"shelf_loyalty"}
 
 
-def test_the_repeat_job_publishes_its_tables_and_staging_drops_the_baskets(
-    spark, messy_dir, output_dir
-):
+def test_the_repeat_job_publishes_compressed_tables_with_statistics(spark, messy_dir, output_dir):
     repeat.repeat_rate_job(spark, messy_dir, output_dir, prefix="q_")
     published = {
         "q_baskets": "basket_rollup",
@@ -97,9 +95,20 @@ def test_the_repeat_job_publishes_its_tables_and_staging_drops_the_baskets(
     keys = [row[:3] for file in files for row in spark.read.parquet(str(file)).collect()]
     assert keys == sorted(keys)
 
-    substitution.substitution_input_job(spark, messy_dir, output_dir, prefix="q_")
-    assert not spark.catalog.tableExists("q_baskets")
-    assert spark.catalog.tableExists("q_substitution_input")
+
+def test_later_jobs_start_from_staged_tables_and_drop_the_baskets(
+    spark, messy_dir, tmp_path, output_dir
+):
+    repeat.repeat_rate_job(spark, messy_dir, output_dir, prefix="s_")
+    without_lines = write_tables(tmp_path, **messy_tables() | {"purchase_lines": []})
+    for job in (
+        penetration.exposed_households_job,
+        substitution.substitution_input_job,
+        substitution.substitution_scores_job,
+    ):
+        result = job(spark, without_lines, output_dir, prefix="s_", staged=True)
+        assert_same(result, sql_result(messy_dir, job.__name__))
+    assert not spark.catalog.tableExists("s_baskets")
     assert not Inputs(spark, messy_dir).lines().isEmpty()
 
 
@@ -199,9 +208,9 @@ def test_reports_read_the_stored_backtest_under_its_rules(spark, messy_dir, tmp_
     assert spark.table("growth_backtest").agg(F.min("numstores")).first()[0] > 40
 
     validation.confusion_report_job(spark, messy_dir, output_dir)
-    stored = f"{output_dir}/growth_backtest"
-    validation.confusion_report_job(spark, messy_dir, output_dir, backtest=stored)
-    [report] = data_files(f"{output_dir}/confusion_report")
+    stored, path = f"{output_dir}/growth_backtest", f"{output_dir}/confusion_report"
+    validation.confusion_report_job(spark, messy_dir, path=path, backtest=stored)
+    [report] = data_files(path)
     header, first, *rest = report.read_text().splitlines()
     assert header == "classification,value,total,percentage" and len(rest) == 13
     assert first == f"TP,{scored.count()},{scored.count()},1.0"

@@ -13,7 +13,7 @@ from tillmark.sources.files import Folder
 from tillmark.sources.readers import read_csv, read_query
 from tillmark.sources.schemas import SchemaError, conform, declared_schema
 from tillmark.sources.scratch import materialize, scratch_scope, shared_folder
-from tillmark.sources.warehouse import Warehouse
+from tillmark.sources.warehouse import Warehouse, write_csv_report
 
 MONEY_AND_UNITS = declared_schema("purchase_lines", ["net_spend_amt", "item_qty"])
 
@@ -67,6 +67,13 @@ def test_a_half_written_table_is_refused(spark, output_dir):
         Warehouse(spark, output_dir).read("rates")
 
 
+def test_a_report_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        write_csv_report(spark.range(1), Folder(spark, tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_scope_removes_only_its_own_tables(spark):
     def stored_tables():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*/*"))

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -20,11 +21,13 @@ from tillmark.sources.scratch import materialize
 LABEL = "actual_score"
 BLEND = "blend"
 LEADERBOARD_SCHEMA = (
-    "model_rank int, model_name string, in_blend boolean, cv_rmse double, cv_correlation double, "
-    "later_rmse double, later_correlation double"
+    "model_rank int, model_name string, blend_weight double, cv_rmse double, "
+    "cv_correlation double, later_rmse double, later_correlation double"
 )
 
+_ALL_FOLDS = -1
 _CONCURRENT_FITS = 8
+_BLEND_PICKS = 20
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,9 @@ def search_models(
     later: DataFrame,
     families: Mapping[str, Estimator] | None = None,
     folds: int = 3,
-    blend_size: int = 2,
     seed: int = 0,
 ) -> SearchResult:
-    """Rank model families by cross-validated error on ``earlier``, and average the best.
+    """Rank model families by cross-validated error on ``earlier``, and blend the best.
 
     Both cohorts carry ``actual_score``. All rows of a brand share a fold, so a repeated row cannot
     leak its label. ``later`` takes no part in any choice; it only gives the ``later_*`` figures,
@@ -77,26 +79,25 @@ def search_models(
         return SearchResult(spark.createDataFrame([], LEADERBOARD_SCHEMA), None)
 
     subsets = {held_out: training.where(F.col("fold") != held_out) for held_out in filled_folds}
-    fitted = _fit_all(estimators, {**subsets, None: training})
+    fitted = _fit_all(estimators, {**subsets, _ALL_FOLDS: training})
     held_out = materialize(_held_out_predictions(training, {n: fitted[n] for n in filled_folds}))
-    by_error = _errors(held_out, estimators, "cv").orderBy("cv_rmse", MODEL)
-    best = [row[MODEL] for row in by_error.take(blend_size)]
-    mean = f"({' + '.join(best)}) / {len(best)}"
+    weights = _blend_weights(held_out, list(estimators))
+    mixture = " + ".join(f"{weight}D * {name}" for name, weight in weights.items() if weight)
 
     def judged(predictions: DataFrame, prefix: str) -> DataFrame:
-        return _errors(predictions.withColumn(BLEND, F.expr(mean)), [*estimators, BLEND], prefix)
+        return _errors(predictions.withColumn(BLEND, F.expr(mixture)), [*estimators, BLEND], prefix)
 
-    refitted = fitted[None]
+    refitted = fitted[_ALL_FOLDS]
     later_predictions = PipelineModel([*preparation, *refitted.values()]).transform(later)
     errors = judged(held_out, "cv").join(judged(later_predictions, "later"), MODEL, "left")
-    average = SQLTransformer(statement=f"SELECT *, {mean} AS prediction FROM __THIS__")
-    blend = PipelineModel([*preparation, *(refitted[name] for name in best), average])
-    return SearchResult(_leaderboard(errors, best), blend)
+    members = [model for name, model in refitted.items() if weights[name]]
+    mix = SQLTransformer(statement=f"SELECT *, {mixture} AS prediction FROM __THIS__")
+    return SearchResult(_leaderboard(errors, weights), PipelineModel([*preparation, *members, mix]))
 
 
 def _fit_all(
-    estimators: Mapping[str, Estimator], subsets: Mapping[int | None, DataFrame]
-) -> dict[int | None, dict[str, Transformer]]:
+    estimators: Mapping[str, Estimator], subsets: Mapping[int, DataFrame]
+) -> dict[int, dict[str, Transformer]]:
     """Every estimator fitted to every subset. Fits overlap, as each is a chain of short jobs."""
     spark = next(iter(subsets.values())).sparkSession
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
@@ -137,14 +138,34 @@ def _errors(predictions: DataFrame, models: Iterable[str], prefix: str) -> DataF
     )
 
 
-def _leaderboard(errors: DataFrame, blended: list[str]) -> DataFrame:
+def _blend_weights(held_out: DataFrame, models: list[str]) -> dict[str, float]:
+    """Pick models one at a time, with repeats, as in Caruana et al., "Ensemble Selection" (2004).
+
+    A mixture's error follows from the mean products of its members' errors, so one aggregate is
+    enough. The best mixture on the way is kept, and it is never worse than the best single model.
+    """
+    products = [f"avg(({a} - {LABEL}) * ({b} - {LABEL}))" for a in models for b in models]
+    moments = np.reshape(held_out.selectExpr(*products).first(), (len(models), -1))
+
+    def error(picks: np.ndarray) -> float:
+        return picks @ moments @ picks / picks.sum() ** 2
+
+    mixtures = [np.zeros(len(models))]
+    for _ in range(_BLEND_PICKS):
+        mixtures.append(min(mixtures[-1] + np.eye(len(models)), key=error))
+    best = min(mixtures[1:], key=error)
+    return dict(zip(models, (best / best.sum()).tolist()))
+
+
+def _leaderboard(errors: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Number the rows of ``errors``, one per model, by cross-validated error."""
     figures = ("cv_rmse", MODEL, "cv_correlation", "later_rmse", "later_correlation")
     ordered = errors.agg(F.sort_array(F.collect_list(F.struct(*figures))).alias("models"))
     numbered = ordered.select(F.posexplode("models")).select("pos", "col.*")
+    weight_of = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     return numbered.select(
         (F.col("pos") + 1).alias("model_rank"),
         MODEL,
-        F.col(MODEL).isin(blended).alias("in_blend"),
+        F.try_element_at(weight_of, MODEL).alias("blend_weight"),
         *(name for name in figures if name != MODEL),
     )

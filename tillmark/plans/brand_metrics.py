@@ -13,11 +13,8 @@ from tillmark.operators.purchases.penetration import adjusted_penetration, expos
 from tillmark.operators.purchases.repeat import REPEAT_RATE, repeat_rate
 from tillmark.operators.substitution.counts import in_universe
 from tillmark.operators.substitution.scores import substitution_scores, with_empty_slices
+from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.plans.loyalty import SCORECARD_TABLE
-from tillmark.plans.penetration import EXPOSURE_TABLE
-from tillmark.plans.repeat import REPEAT_RATE_TABLE
-from tillmark.plans.substitution import SCORES_TABLE
 from tillmark.sources.readers import input_fingerprint
 from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
@@ -44,16 +41,19 @@ def brand_metrics_run(
     def stage(table: str, build: Callable[[], DataFrame]) -> DataFrame:
         return warehouse.replace_once(table, stamp, build)
 
-    purchases = cache(lambda: materialize(netted))
+    @cache
+    def purchases() -> DataFrame:
+        """Netted once, and only if a stage that needs them has to run."""
+        return materialize(netted)
 
     def score_pairs() -> DataFrame:
         scored = substitution_scores(in_universe(purchases(), universe), grid=grid)
         return with_empty_slices(materialize(scored), grid)
 
-    scorecard = stage(SCORECARD_TABLE, lambda: indexed_scorecard(lines))
-    rates = stage(REPEAT_RATE_TABLE, lambda: repeat_rate(purchases()).orderBy(*BRAND_QUARTER))
-    exposed = stage(EXPOSURE_TABLE, lambda: exposure(purchases(), grid))
-    pairs = stage(SCORES_TABLE, score_pairs)
+    scorecard = stage(tables.LOYALTY_SCORECARD, lambda: indexed_scorecard(lines))
+    rates = stage(tables.REPEAT_RATE, lambda: repeat_rate(purchases()).orderBy(*BRAND_QUARTER))
+    exposed = stage(tables.EXPOSED_HOUSEHOLDS, lambda: exposure(purchases(), grid))
+    pairs = stage(tables.SUBSTITUTION_SCORES, score_pairs)
     return stage("brand_metrics", lambda: _merge(rates, scorecard, exposed, pairs))
 
 

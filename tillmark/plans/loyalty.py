@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import BRAND, HOUSEHOLD, ITEM, SLICE
 from tillmark.operators.purchases import dynamics, loyalty
+from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.warehouse import Warehouse
 
-SCORECARD_TABLE = "loyalty_scorecard"
-
 
 def loyalty_scorecard_job(
     spark: SparkSession,
@@ -16,7 +15,7 @@ def loyalty_scorecard_job(
     output_dir: str | None = None,
     *,
     prefix: str = "",
-    table: str = SCORECARD_TABLE,
+    table: str = tables.LOYALTY_SCORECARD,
 ) -> DataFrame:
     """Publish each brand's quarterly loyalty metrics, indexed to its category's average."""
     scorecard = loyalty.indexed_scorecard(Inputs(spark, input_dir).loyalty_lines())

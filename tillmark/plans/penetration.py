@@ -4,26 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.purchases import penetration, repeat
 from tillmark.operators.purchases.calendar import empty_slices
+from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
-EXPOSURE_TABLE = "exposed_households"
-
 
 @scratch_scope()
 def exposed_households_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    staged: bool = False,
 ) -> DataFrame:
     """Publish the households that shopped where and when each brand sold, for requested slices.
 
     Replaces ``exposed_households``, and lists the slices without rows in ``exposure_empty_slices``.
+    With ``staged`` it starts from the store-week tables of ``repeat_rate_job``, not from the lines.
     """
-    inputs = Inputs(spark, input_dir)
-    purchases, grid = inputs.baskets().select(*penetration.EXPOSURE_COLUMNS), inputs.grid()
-    warehouse = Warehouse(spark, output_dir, prefix)
-    counts = penetration.exposure(materialize(purchases), grid)
-    exposed = warehouse.replace(EXPOSURE_TABLE, counts)
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    grid = inputs.grid()
+    if staged:
+        weeks = map(warehouse.read, (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS))
+        counts = penetration.exposed_households(*weeks, grid)
+    else:
+        purchases = materialize(inputs.baskets().select(*penetration.EXPOSURE_COLUMNS))
+        counts = penetration.exposure(purchases, grid)
+    exposed = warehouse.replace(tables.EXPOSED_HOUSEHOLDS, counts)
     warehouse.report_gaps("exposure_empty_slices", empty_slices(grid, exposed))
     return exposed
 

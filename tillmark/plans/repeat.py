@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.columns import BRAND_QUARTER, ITEM, LOAD_TIME, YEAR
 from tillmark.operators.purchases import baskets, dynamics, penetration, repeat
 from tillmark.operators.purchases.calendar import with_fiscal_year
+from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.database import Database
 from tillmark.sources.scratch import materialize, scratch_scope
@@ -15,9 +16,6 @@ from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.deliveries import REPEAT_RATE_KEY, refresh_repeat_rates
 
-BASKET_TABLE = "baskets"
-REPEAT_RATE_TABLE = "repeat_rate"
-BRAND_TOTALS_TABLE = "brand_totals"
 LAST_FULL_LOAD = datetime(2023, 10, 29, tzinfo=timezone.utc)
 
 _SELECT_TOTALS = """
@@ -38,14 +36,14 @@ def repeat_rate_job(
     """
     netted = Inputs(spark, input_dir).baskets()
     warehouse = Warehouse(spark, output_dir, prefix)
-    purchases = warehouse.replace(BASKET_TABLE, netted)
-    warehouse.replace("brand_store_weeks", penetration.brand_store_weeks(purchases))
-    warehouse.replace("household_store_weeks", penetration.household_store_weeks(purchases))
+    purchases = warehouse.replace(tables.BASKETS, netted)
+    warehouse.replace(tables.BRAND_STORE_WEEKS, penetration.brand_store_weeks(purchases))
+    warehouse.replace(tables.HOUSEHOLD_STORE_WEEKS, penetration.household_store_weeks(purchases))
     activity = materialize(repeat.brand_activity(purchases))
-    warehouse.replace(BRAND_TOTALS_TABLE, activity.select(*BRAND_QUARTER, *repeat.TOTALS))
+    warehouse.replace(tables.BRAND_TOTALS, activity.select(*BRAND_QUARTER, *repeat.TOTALS))
     warehouse.replace("visit_counts", activity.select(*BRAND_QUARTER, *repeat.VISIT_COUNTS))
     rates = repeat.rate_from_counts(activity).orderBy(*BRAND_QUARTER)
-    return warehouse.replace(REPEAT_RATE_TABLE, rates)
+    return warehouse.replace(tables.REPEAT_RATE, rates)
 
 
 @scratch_scope()
@@ -90,9 +88,9 @@ def brand_totals_export(
     """
     totals = repeat.brand_totals(Inputs(spark, input_dir).baskets())
     if database is None:
-        stored = Warehouse(spark, output_dir, prefix).replace(BRAND_TOTALS_TABLE, totals)
+        stored = Warehouse(spark, output_dir, prefix).replace(tables.BRAND_TOTALS, totals)
     else:
-        stored = database.replace(prefix + BRAND_TOTALS_TABLE, totals)
+        stored = database.replace(prefix + tables.BRAND_TOTALS, totals)
     return spark.sql(_SELECT_TOTALS, {"category": category, "quarter": quarter}, totals=stored)
 
 

@@ -1,31 +1,36 @@
 """Substitution: staging and scoring jobs, and reports on the pairs and the network they form."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.operators.purchases.calendar import empty_slices
+from tillmark.columns import SLICE
+from tillmark.operators.purchases.calendar import within_grid
 from tillmark.operators.substitution import counts, network, positioning, resampling, scores
+from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.plans.repeat import BASKET_TABLE
 from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
-SCORES_TABLE = "substitution_scores"
-
 
 def substitution_input_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    staged: bool = False,
 ) -> DataFrame:
     """Stage the distinct household, basket and brand rows of the brands in scope.
 
-    Replaces ``substitution_input`` and then drops the repeat-rate job's ``baskets`` table, which no
-    later job needs.
+    Replaces ``substitution_input`` and then drops the ``baskets`` table of ``repeat_rate_job``,
+    which no later job needs. With ``staged`` it starts from that table, not from the lines.
     """
-    inputs = Inputs(spark, input_dir)
-    purchases = counts.universe_purchases(inputs.baskets(), inputs.table("brand_universe"))
-    warehouse = Warehouse(spark, output_dir, prefix)
-    staged = warehouse.replace("substitution_input", purchases)
-    warehouse.drop(BASKET_TABLE)
-    return staged
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    baskets = warehouse.read(tables.BASKETS) if staged else inputs.baskets()
+    purchases = counts.universe_purchases(baskets, inputs.table("brand_universe"))
+    stored = warehouse.replace(tables.SUBSTITUTION_INPUT, purchases)
+    warehouse.drop(tables.BASKETS)
+    return stored
 
 
 @scratch_scope()
@@ -36,17 +41,25 @@ def substitution_scores_job(
     *,
     prefix: str = "",
     min_xy: int = 1,
+    staged: bool = False,
 ) -> DataFrame:
     """Publish which brands households switch between, for all requested slices.
 
     A pair needs more than ``min_xy`` shared buyers. A slice without pairs gets one blank row in
-    ``substitution_scores`` and is listed in ``substitution_empty_slices``.
+    ``substitution_scores`` and is listed in ``substitution_empty_slices``. With ``staged`` it
+    starts from the table of ``substitution_input_job``, not from the lines.
     """
-    inputs = Inputs(spark, input_dir)
-    grid, scored = inputs.grid(), materialize(inputs.substitutes(min_xy))
-    warehouse = Warehouse(spark, output_dir, prefix)
-    warehouse.report_gaps("substitution_empty_slices", empty_slices(grid, scored))
-    return warehouse.replace(SCORES_TABLE, scores.with_empty_slices(scored, grid))
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    grid = inputs.grid()
+    if staged:
+        purchases = within_grid(warehouse.read(tables.SUBSTITUTION_INPUT), grid)
+    else:
+        purchases = inputs.purchases_in_scope(grid)
+    scored = materialize(scores.substitution_scores(purchases, min_xy))
+    stored = warehouse.replace(tables.SUBSTITUTION_SCORES, scores.with_empty_slices(scored, grid))
+    gaps = stored.where(F.isnull("brand_x")).select(*SLICE)
+    warehouse.report_gaps("substitution_empty_slices", gaps)
+    return stored
 
 
 def slice_grid_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

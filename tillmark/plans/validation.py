@@ -26,15 +26,17 @@ def confusion_report_job(
     output_dir: str | None = None,
     *,
     prefix: str = "",
-    name: str = "confusion_report",
+    path: str | None = None,
     backtest: str | None = None,
 ) -> DataFrame:
     """Save the backtest's confusion report as CSV: cells, class rates, precision and accuracy.
 
-    The report is written to the folder ``<output_dir>/<prefix><name>``, replacing an earlier one.
+    It replaces any earlier report in the folder ``path``, by default ``confusion_report`` in the
+    output folder.
     """
     report = validation.confusion_report(_scored(spark, input_dir, backtest))
-    return write_csv_report(report, Warehouse(spark, output_dir, prefix).folder(name).path)
+    default_folder = Warehouse(spark, output_dir, prefix).folder("confusion_report")
+    return write_csv_report(report, Folder(spark, path) if path else default_folder)
 
 
 def score_correlations(

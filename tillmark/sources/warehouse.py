@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
+_REPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 class Warehouse:
@@ -112,8 +113,13 @@ def read_published(folder: Folder) -> DataFrame:
     return folder.spark.read.parquet(folder.path)
 
 
-def write_csv_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace a report of a fixed few rows as one headed CSV file, and return it as stored."""
+def write_csv_report(report: DataFrame, folder: Folder) -> DataFrame:
+    """Replace a report of a fixed few rows as one headed CSV file, and return it as stored.
+
+    A folder that holds anything but an earlier report is refused, since Spark would empty it.
+    """
+    if not all(map(_REPORT_FILE.fullmatch, folder.children())):
+        raise FileExistsError(f"{folder.path} holds files that are not a report")
     options = {"header": True, "escape": '"'}
-    report.repartition(1).write.options(**options).csv(path, mode="overwrite")
-    return report.sparkSession.read.options(**options).csv(path, report.schema)
+    report.repartition(1).write.options(**options).csv(folder.path, mode="overwrite")
+    return folder.spark.read.options(**options).csv(folder.path, report.schema)
