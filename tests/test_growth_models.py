@@ -10,6 +10,7 @@ from tests.samples import cohort, feature, table, write_tables
 from tillmark.columns import MODEL_INPUTS
 from tillmark.operators.growth.predictions import predict_scores
 from tillmark.plans import modeling
+from tillmark.plans.growth import growth_backtest_job
 from tillmark.plans.inputs import Inputs
 
 INPUTS = list(MODEL_INPUTS)
@@ -110,6 +111,13 @@ def test_reasons_add_up_to_the_saved_models_predictions(spark, cohorts_dir, outp
     np.testing.assert_allclose(explained, scores[explained.index] - scores.mean(), atol=1e-9)
 
 
+def test_a_saved_model_can_be_backtested(spark, cohorts_dir, output_dir):
+    scored = modeling.growth_model_out_of_time(spark, cohorts_dir, output_dir)
+    backtest = growth_backtest_job(spark, cohorts_dir, model_path=f"{output_dir}/growth_model")
+    assert_same(backtest.select(scored.columns), scored)
+    assert frame(backtest).query("predicted_winner == 1")["actual_winner"].mean() > 0.7
+
+
 def test_the_search_ranks_families_and_saves_a_blend_of_the_best(spark, cohorts_dir, output_dir):
     board = frame(modeling.growth_model_search(spark, cohorts_dir, output_dir))
     board = board.sort_values("model_rank").set_index("model_name")

@@ -61,6 +61,12 @@ def test_loaded_and_quarantined_lines_are_the_input_after_a_rerun(spark, messy_d
     assert "fis_quarter_id_folder=2023Q1" in warehouse.folder("accepted_lines").children()
 
 
+def test_a_load_that_loses_lines_fails(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(Warehouse, "replace", lambda self, name, df, **options: df.distinct())
+    with pytest.raises(loading.ReconciliationError, match="delivered .* but stored"):
+        loading.purchase_lines_load(spark, messy_dir)
+
+
 def test_bad_feed_lines_are_quarantined_with_their_origin(spark, messy_dir, output_dir):
     loading.market_feed_load(spark, messy_dir, output_dir)
     quarantine = Warehouse(spark, output_dir).read("quarantined_market_lines")

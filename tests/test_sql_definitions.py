@@ -1,5 +1,7 @@
 """Every plan that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same, sql_result
@@ -7,25 +9,37 @@ from tillmark.plans.catalog import all_plans
 from tillmark.plans.sql import has_definition
 
 PLANS = all_plans()
+MAIN_JOBS = [
+    "loyalty_scorecard_job",
+    "repeat_rate_job",
+    "exposed_households_job",
+    "substitution_scores_job",
+    "growth_backtest_job",
+]
+CASES = [(name, "messy") for name in PLANS if has_definition(name)]
+CASES += [(name, "sf0.01") for name in MAIN_JOBS]
+
+
+@pytest.fixture(scope="module")
+def input_dirs(messy_dir, sample_dir) -> dict[str, str]:
+    return {"messy": messy_dir, "sf0.01": sample_dir("sf0.01")}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, input_dirs):
+    """The selected cases, started side by side: on small data a plan mostly waits for Spark."""
+
+    def run(name, tables):
+        return PLANS[name](spark, input_dirs[tables]).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", filter(has_definition, PLANS))
-def test_on_odd_rows(spark, messy_dir, name):
-    expected = sql_result(messy_dir, name)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_the_plan_returns_what_its_sql_does(runs, input_dirs, name, tables):
+    expected = sql_result(input_dirs[tables], name)
     assert expected.num_rows > 0
-    assert_same(PLANS[name](spark, messy_dir), expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "loyalty_scorecard_job",
-        "repeat_rate_job",
-        "exposed_households_job",
-        "substitution_scores_job",
-        "growth_backtest_job",
-    ],
-)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    input_dir = sample_dir("sf0.01")
-    assert_same(PLANS[name](spark, input_dir), sql_result(input_dir, name))
+    assert_same(runs[name, tables].result(), expected)

@@ -79,11 +79,13 @@ def basket_rollup(lines: DataFrame) -> DataFrame:
 def latest_quarter(lines: DataFrame) -> Column:
     """The greatest quarter with a purchase, as a literal; null if there is none.
 
-    The last quarter with a sale nearly always has one, and then only that quarter is netted.
+    The last basket with a sale nearly always is one, and then no other basket has to be netted.
     """
     sales = usable_lines(lines).where(F.col(QUANTITY) > 0)
-    latest = sales.agg(F.max(QUARTER)).first()[0]
-    if basket_rollup(lines.where(F.col(QUARTER) == F.lit(latest))).isEmpty():
+    last_baskets = sales.groupBy(QUARTER).agg(F.max(BASKET))
+    latest, basket = last_baskets.orderBy(F.desc(QUARTER)).first() or (None, None)
+    last_basket = lines.where((F.col(QUARTER) == latest) & (F.col(BASKET) == basket))
+    if basket_rollup(last_basket).isEmpty():
         latest = basket_rollup(lines).agg(F.max(QUARTER)).first()[0]
     return F.lit(latest)
 

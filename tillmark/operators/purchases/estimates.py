@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND_QUARTER, HOUSEHOLD, ITEM, QUARTER, STORE_WEEK, WEEK
+from tillmark.columns import BRAND_QUARTER, HOUSEHOLD, ITEM, QUARTER, STORE, STORE_WEEK, WEEK
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import money, or_zero, ratio
 from tillmark.functions.predicates import filled
 from tillmark.operators.core.cooccurrence import co_occurrences
 from tillmark.operators.core.ordering import with_sorted_id
 from tillmark.operators.purchases.calendar import trailing_windows
-from tillmark.operators.purchases.penetration import brand_store_weeks
 from tillmark.operators.purchases.repertoires import ITEM_PAIR, describe_item_pairs
 from tillmark.sources.scratch import materialize
 
@@ -31,14 +30,19 @@ _SKETCHES_PER_MERGE = 1000
 
 
 def estimate_exposed_households(baskets: DataFrame) -> DataFrame:
-    """Per brand and quarter, about how many households shopped a store-week in which it sold."""
+    """Per brand and quarter, about how many households shopped a store-week in which it sold.
+
+    Brands meet the sketches store by store, so a store's weeks are merged before any shuffle.
+    """
     located = baskets.where(filled(*STORE_WEEK))
-    shoppers = located.groupBy(*STORE_WEEK).agg(
+    shoppers = located.groupBy(STORE, QUARTER, WEEK).agg(
         F.hll_sketch_agg(HOUSEHOLD, HLL_PRECISION).alias("shoppers")
     )
     return (
-        brand_store_weeks(located)
-        .join(shoppers, list(STORE_WEEK))
+        located.groupBy(STORE, *BRAND_QUARTER)
+        .agg(sorted_set(WEEK).alias("weeks"))
+        .join(shoppers, [STORE, QUARTER])
+        .where(F.array_contains("weeks", F.col(WEEK)))
         .groupBy(*BRAND_QUARTER)
         .agg(
             F.count("*").alias("store_weeks"),

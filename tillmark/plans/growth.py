@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tillmark.columns import ITEM, MODEL_INPUTS, OUTCOMES, QUARTER, ROW_ID
 from tillmark.operators.growth import eligibility, like_for_like, prospects, ranking
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.market import MARKET_SALES
+from tillmark.operators.growth.predictions import predict_scores
 from tillmark.operators.growth.ranking import GAIN, GROWTH
 from tillmark.operators.purchases import baskets, penetration
 from tillmark.operators.purchases.loyalty import loyalty_scorecard
@@ -17,8 +19,6 @@ from tillmark.plans.inputs import Inputs
 from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
 
-BACKTEST_TABLE = "growth_backtest"
-
 _ACTUAL_RANKS = ("actual_rank", "actual_quintile", "actual_category_rank")
 _PREDICTED_RANKS = ("pred_rank", "pred_quintile", "pred_category_rank")
 
@@ -32,16 +32,21 @@ def growth_backtest_job(
     prefix: str = "",
     rules: GrowthRules = DEFAULT_RULES,
     market_csv: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Rank small brands by actual and by predicted growth, and flag the winners of each.
 
     Replaces ``growth_backtest``, which also keeps the brands' features; every validation report
-    takes its path as ``backtest``. ``market_csv`` stands in for the market sales table.
+    takes its path as ``backtest``. ``market_csv`` stands in for the market sales table, and the
+    saved pipeline at ``model_path`` for the table of predictions.
     """
     inputs = Inputs(spark, input_dir, rules, market_csv)
-    predictions = inputs.table("brand_predictions")
+    if model_path is None:
+        predictions = inputs.table("brand_predictions")
+    else:
+        predictions = predict_scores(inputs.eligible(), PipelineModel.load(model_path))
     scored = ranking.backtest_with_category_ranks(inputs.ranking(), predictions)
-    stored = Warehouse(spark, output_dir, prefix).replace(BACKTEST_TABLE, scored)
+    stored = Warehouse(spark, output_dir, prefix).replace("growth_backtest", scored)
     return stored.select(
         *(ROW_ID, *ITEM, GAIN, "actual_score", "predicted_score", "cutoff"),
         *(*_ACTUAL_RANKS, "actual_winner", *_PREDICTED_RANKS, "predicted_winner"),

@@ -31,10 +31,9 @@ def purchase_lines_load(
     )
     quarantined = warehouse.replace("quarantined_lines", lines.where(~is_usable))
     stored = accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantined)
-    delivered, kept = line_totals(lines).first(), line_totals(stored).first()
-    if delivered != kept:
-        raise ReconciliationError(f"delivered {delivered.asDict()}, but stored {kept.asDict()}")
-    return line_totals(stored, QUARTER, "status")
+    totals = materialize(line_totals(stored, QUARTER, "status"))
+    _reconcile(lines, totals)
+    return totals
 
 
 @scratch_scope()
@@ -52,3 +51,11 @@ def market_feed_load(
     bad = warehouse.replace("quarantined_market_lines", parsed.where(~is_good).drop(*FEED_FIELDS))
     stored = good.withColumn("status", F.lit(GOOD_LINE)).unionByName(bad, allowMissingColumns=True)
     return stored.select("line_id", "status", *FEED_FIELDS)
+
+
+def _reconcile(lines: DataFrame, stored_totals: DataFrame) -> None:
+    delivered = line_totals(lines).fillna(0).first().asDict()
+    sums = [F.sum(figure).alias(figure) for figure in delivered]
+    stored = stored_totals.agg(*sums).fillna(0).first().asDict()
+    if stored != delivered:
+        raise ReconciliationError(f"delivered {delivered}, but stored {stored}")

@@ -102,8 +102,9 @@ class VersionedTable:
 
     def _is_current(self, version: Column) -> Column:
         """Whether a row is live and has its key's greatest ``version``; a null one never has."""
-        # The hash adds nothing to the key, but sorts much faster than its leading text.
-        same_key = Window.partitionBy(F.xxhash64(*self.key), *self.key)
+        # The hash sorts faster than the key's leading text. The struct makes Spark spread the rows
+        # by their whole key, where a lookup by part of it may have gathered a hot group.
+        same_key = Window.partitionBy(F.xxhash64(*self.key), F.struct(*self.key))
         newest = version if self.insert_only else F.max(version).over(same_key)
         return F.col(_LIVE) & (version == newest)
 
