@@ -20,7 +20,7 @@ QUARTERS = ["2022Q3", "2022Q4", "2023Q1", "2023Q2", "2024Q3", "2024Q4"]
 MISBOOKED_QUARTERS = [*QUARTERS, "", "1999/1"]
 CATEGORIES = ["soda", "KIDS' CEREAL", "soda ", ""]
 BRANDS = ["A", "a", "B", "C, Ltd.", 'D "Gold"', "", "Caf\xe9", "Café", "～", "\U0001f34e"]
-BRANDS += ["L" * 1200, "E", "F", "G"]
+BRANDS += ["L" * 1200, "A\0", "F", "G"]
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 

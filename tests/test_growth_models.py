@@ -1,4 +1,4 @@
-"""Growth models, judged on brands that they were not trained on."""
+"""Growth models, measured on brands that they were not trained on."""
 
 import numpy as np
 import pandas as pd

@@ -70,7 +70,9 @@ def test_households_lie_nearest_their_own_segment(spark, messy_dir, output_dir):
     assert (nearest == found["segment"]).mean() >= 0.98
 
 
-@pytest.mark.parametrize(("buyers", "segments"), [((), []), (("A A", "B B", "A B"), [0, 0, 1])])
+@pytest.mark.parametrize(
+    ("buyers", "segments"), [([], []), (["A A"], [0]), (["A A", "B B", "A B"], [0, 0, 1])]
+)
 def test_few_households_get_few_segments(spark, tmp_path, buyers, segments):
     input_dir = write_tables(tmp_path, purchase_lines=shopping(*buyers))
     found = rows(households.household_loyalty_segments(spark, input_dir), "hshd_id", "segment")

@@ -84,12 +84,12 @@ def search_models(
     weights = _blend_weights(held_out, list(estimators))
     mixture = " + ".join(f"{weight}D * {name}" for name, weight in weights.items() if weight)
 
-    def judged(predictions: DataFrame, prefix: str) -> DataFrame:
+    def measured(predictions: DataFrame, prefix: str) -> DataFrame:
         return _errors(predictions.withColumn(BLEND, F.expr(mixture)), [*estimators, BLEND], prefix)
 
     refitted = fitted[_ALL_FOLDS]
     later_predictions = PipelineModel([*preparation, *refitted.values()]).transform(later)
-    errors = judged(held_out, "cv").join(judged(later_predictions, "later"), MODEL, "left")
+    errors = measured(held_out, "cv").join(measured(later_predictions, "later"), MODEL, "left")
     members = [model for name, model in refitted.items() if weights[name]]
     mix = SQLTransformer(statement=f"SELECT *, {mixture} AS prediction FROM __THIS__")
     return SearchResult(_leaderboard(errors, weights), PipelineModel([*preparation, *members, mix]))

@@ -54,8 +54,10 @@ def segment_centers(segmented: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """Fit again from another start whenever a segment that could be filled ends up empty."""
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, maxIter=200, solver="row")
     for attempt in range(_MAX_RESTARTS):
-        model = KMeans(k=segments, seed=seed + attempt, maxIter=200, tol=1e-4).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == segments or filled == points.select(*TRAITS).distinct().count():
             break

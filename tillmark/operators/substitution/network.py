@@ -82,10 +82,20 @@ def substitution_tree(scores: DataFrame, max_brands: int = MAX_BRANDS_PER_TASK)
     return apply_per_group(needed, SLICE, _merges, added)
 
 
-def number_brands(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A network's brands in code point order, and each edge's two ends as indexes into them."""
-    codes, brands = pd.factorize(pd.concat([edges["brand_x"], edges["brand_y"]]), sort=True)
-    return brands.to_numpy(), codes[: len(edges)], codes[len(edges) :]
+def number_names(*columns: pd.Series) -> tuple[np.ndarray, ...]:
+    """The distinct names in code point order, followed by each column as indexes into them.
+
+    ``pd.factorize`` would not do: it ignores whatever follows a NUL character.
+    """
+    names = sorted(set().union(*columns))
+    index = {name: number for number, name in enumerate(names)}
+    numbered = (np.fromiter(map(index.get, column), "int64") for column in columns)
+    return np.array(names, dtype=object), *numbered
+
+
+def number_brands(edges: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """A network's brands, and each edge's two ends as indexes into them."""
+    return number_names(edges["brand_x"], edges["brand_y"])
 
 
 def _by_size(
@@ -168,11 +178,11 @@ def _relax_paths(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _merges(links: pd.DataFrame) -> pd.DataFrame:
     """The links that join two clusters when all are taken in order of strength."""
-    links = links.sort_values(["strength", *BRAND_PAIR], ascending=[False, True, True])
     brands, source, target = number_brands(links)
     cluster = np.arange(len(brands))
     rows, sizes = [], []
-    for row, (x, y) in enumerate(zip(source, target)):
+    order = np.lexsort((target, source, -links["strength"]))
+    for row, x, y in zip(order, source[order], target[order]):
         if cluster[x] != cluster[y]:
             merged = (cluster == cluster[x]) | (cluster == cluster[y])
             cluster[merged] = cluster[x]

@@ -13,6 +13,7 @@ from tillmark.functions.aggregates import sorted_set, sum_where
 from tillmark.functions.numeric import money, or_zero
 from tillmark.functions.predicates import filled
 from tillmark.operators.core.grouping import apply_per_group_with
+from tillmark.operators.substitution.network import number_names
 from tillmark.operators.substitution.scores import PAIR_KEY
 from tillmark.sources.scratch import materialize
 
@@ -112,16 +113,15 @@ def optimize_assortment(
 
 def _plan_stores(shelves: pd.DataFrame, transfers: pd.DataFrame, drop_share: float) -> pd.DataFrame:
     """Plan each store of a block, using the transfers between the brands that it sells."""
-    shelves = shelves.sort_values([STORE, BRAND])
-    names = pd.concat([shelves[BRAND], transfers["brand_x"], transfers["brand_y"]])
-    codes, brands = pd.factorize(names)
-    sold, ends = codes[: len(shelves)], codes[len(shelves) :].reshape(2, -1)
+    brands, sold, *ends = number_names(shelves[BRAND], transfers["brand_x"], transfers["brand_y"])
+    # In brand order, so that ties do not depend on the order of the rows.
+    shelves, sold = shelves.iloc[sold.argsort()], np.sort(sold)
     spend, share = shelves["brand_spend"].to_numpy(), transfers["share"].to_numpy()
     plans = np.empty((3, len(shelves)))
     for rows in shelves.groupby(STORE).indices.values():
         place = np.full(len(brands), -1)
         place[sold[rows]] = np.arange(len(rows))
-        source, target = place[ends]
+        source, target = (place[end] for end in ends)
         usable = (source >= 0) & (target >= 0)
         drops = math.floor(round(len(rows) * drop_share, 9))
         plans[:, rows] = _plan_shelf(

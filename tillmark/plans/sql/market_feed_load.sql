@@ -13,7 +13,7 @@ WITH matched AS (
            [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
             FOR f IN raw_fields] AS fields
     FROM matched
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'malformed'
                    WHEN fields[1] IS NULL THEN 'no_brand'
                    WHEN NOT regexp_full_match(fields[3], '-?[0-9]+(\.[0-9]+)?') THEN 'bad_amount'
@@ -24,4 +24,4 @@ SELECT line_id, status,
        CASE WHEN status = 'ok' THEN fields[1] END AS brand,
        CASE WHEN status = 'ok' THEN fields[2] END AS channel,
        CASE WHEN status = 'ok' THEN TRY_CAST(fields[3] AS DOUBLE) END AS total_us_sales
-FROM judged
+FROM checked
