@@ -25,12 +25,12 @@ def sql_result(input_dir: str, name: str) -> pa.Table:
 
 def sql_frame(input_dir: str, name: str) -> pd.DataFrame:
     """``sql_result`` as a pandas frame."""
-    return sql_result(input_dir, name).to_pandas()
+    return _to_pandas(sql_result(input_dir, name))
 
 
 def frame(df: DataFrame) -> pd.DataFrame:
     """A Spark result as a pandas frame."""
-    return df.toArrow().to_pandas()
+    return _to_pandas(df.toArrow())
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
@@ -58,6 +58,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             assert ours.equals(theirs.cast(ours.type)), name
 
 
+def _to_pandas(table: pa.Table) -> pd.DataFrame:
+    """Text stays in Arrow, because pandas would group its own strings only up to a NUL."""
+    return table.to_pandas(types_mapper={pa.string(): pd.StringDtype("pyarrow")}.get)
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 

@@ -5,11 +5,13 @@ import math
 import pandas as pd
 import pytest
 
-from tests.comparison import frame, rows
-from tests.samples import feature, table
+from tests.comparison import assert_same, frame, rows, sql_result
+from tests.samples import feature, messy_lines, table, write_tables
+from tillmark.columns import ITEM
 from tillmark.operators.growth import ranking, validation
 from tillmark.operators.growth.eligibility import GrowthRules, eligible_brands
 from tillmark.operators.growth.market import market_totals
+from tillmark.plans.growth import shopper_growth_features
 from tillmark.sources.scratch import materialize
 
 # Target sales, growth rate and prediction. The fourth brand's growth is exactly the mean.
@@ -131,3 +133,18 @@ def test_buckets_equal_value_based_quantile_cuts_at_every_size(spark, buckets):
     for _, group in found.groupby("department"):
         expected = buckets - pd.qcut(group["target_sales"], buckets, labels=False)
         assert group["bucket"].tolist() == expected.tolist()
+
+
+def test_shopper_features_are_the_metrics_of_the_first_year_alone(spark, messy_dir, tmp_path):
+    first_year = [row for row in messy_lines() if row["fis_week_id"] in range(4)]
+    one_period = [row | {"fis_quarter_id": "all"} for row in first_year]
+    alone = write_tables(tmp_path, purchase_lines=one_period)
+    metrics = {
+        "repeat_rate_job": ["brand_hhs", "brand_repeatrate_adj"],
+        "adjusted_penetration": ["penetration"],
+        "loyalty_whole_history": ["exclusive_share", "fav_share_ratio", "sor_revenue", "sor_units"],
+    }
+    expected = sql_result(messy_dir, "same_weeks_growth")
+    for name, columns in metrics.items():
+        expected = expected.join(sql_result(alone, name).select([*ITEM, *columns]), ITEM)
+    assert_same(shopper_growth_features(spark, messy_dir), expected)

@@ -57,8 +57,17 @@ def test_a_table_name_cannot_leave_the_output_folder(spark, output_dir, name):
 
 
 def test_a_relative_output_folder_is_taken_from_the_working_folder(spark, tmp_path):
-    Warehouse(spark, os.path.relpath(tmp_path / "my output")).replace("ids", spark.range(2))
-    assert spark.read.parquet(f"{tmp_path}/my output/ids").count() == 2
+    Warehouse(spark, os.path.relpath(tmp_path / "out")).replace("ids", spark.range(2))
+    assert spark.read.parquet(f"{tmp_path}/out/ids").count() == 2
+
+
+def test_only_a_warehouses_own_table_is_dropped(spark, tmp_path):
+    own, other = (Warehouse(spark, tmp_path / name) for name in ("my output", "elsewhere"))
+    own.replace("namesake", spark.range(2))
+    other.drop("namesake")
+    assert spark.catalog.tableExists("namesake")
+    own.drop("namesake")
+    assert not spark.catalog.tableExists("namesake")
 
 
 def test_a_half_written_table_is_refused(spark, output_dir):
@@ -107,6 +116,8 @@ def test_versions_upsert_and_withdraw_across_snapshots(spark, tmp_path, monkeypa
             for key in changes.keys() & state
         )
     assert dict(rows(stored.read(1))) == {1: 1, 3: 3}
+    with pytest.raises(ValueError, match="already past version 0"):
+        stored.upsert(0, stored.read())
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):

@@ -25,7 +25,7 @@ def market_totals(market_sales: DataFrame) -> DataFrame:
 def parse_market_feed(feed: DataFrame) -> DataFrame:
     """The feed without its header lines, with a ``status`` and the typed fields of good lines.
 
-    Every line is checked on its own, so an unclosed quote cannot swallow the lines after it. Spark's
+    Every line is checked on its own, so an unclosed quote cannot swallow later lines. Spark's
     CSV reader is too forgiving for this: it accepts stray quotes and amounts such as ``1e9``.
     """
     fields = {name: unquote(F.col("fields")[index]) for index, name in enumerate(FEED_FIELDS)}

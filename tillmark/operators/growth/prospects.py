@@ -3,21 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, CATEGORY, ITEM, ROW_ID
+from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, ITEM, QUARTER, ROW_ID, WEEK
 from tillmark.operators.core.ordering import top_rows
 from tillmark.operators.growth.predictions import attach_predictions
-from tillmark.operators.purchases.repeat import REPEAT_RATE
+from tillmark.operators.purchases.baskets import basket_rollup
+from tillmark.operators.purchases.calendar import comparison_weeks
+from tillmark.operators.purchases.loyalty import loyalty_scorecard
+from tillmark.operators.purchases.penetration import adjusted_penetration, exposure
+from tillmark.operators.purchases.repeat import REPEAT_RATE, repeat_rate
+from tillmark.sources.scratch import materialize
 
+_BUYER_FIGURES = ("brand_hhs", REPEAT_RATE, "penetration")
 _LOYALTY_METRICS = ("exclusive_share", "fav_share_ratio", "sor_revenue", "sor_units")
 
 
+def buyer_figures(purchases: DataFrame) -> DataFrame:
+    """Buyers, repeat rate and adjusted penetration per brand and quarter, from stored purchases."""
+    figures = adjusted_penetration(repeat_rate(purchases), exposure(purchases), how="left")
+    return figures.select(*BRAND_QUARTER, *_BUYER_FIGURES)
+
+
 def growth_shortlist(
     eligible: DataFrame, predictions: DataFrame, on_shelf: DataFrame, count: int = 5
 ) -> DataFrame:
     """Each category's eligible brands with the highest predictions, among those ``on_shelf``.
 
-    ``on_shelf`` has one row per item, with its buyers, repeat rate and penetration. A brand with
-    several feature rows is represented by its best.
+    ``on_shelf`` holds the ``buyer_figures`` of one quarter. A brand with several feature rows is
+    represented by its best.
     """
     best_row = F.min_by(ROW_ID, F.struct(-F.col("predicted_score"), ROW_ID))
     candidates = (
@@ -28,8 +40,7 @@ def growth_shortlist(
     )
     best_first = [F.desc("prediction"), BRAND]
     listed = top_rows(candidates, count, best_first, [CATEGORY], "shortlist_rank")
-    figures = ("prediction", "brand_hhs", REPEAT_RATE, "penetration")
-    return listed.select(CATEGORY, "shortlist_rank", BRAND, ROW_ID, *figures)
+    return listed.select(CATEGORY, "shortlist_rank", BRAND, ROW_ID, "prediction", *_BUYER_FIGURES)
 
 
 def loyalty_by_quintile(ranking: DataFrame, loyalty: DataFrame) -> DataFrame:
@@ -43,3 +54,19 @@ def loyalty_by_quintile(ranking: DataFrame, loyalty: DataFrame) -> DataFrame:
             *(F.avg(metric).alias(f"avg_{metric}") for metric in _LOYALTY_METRICS),
         )
     )
+
+
+def shopper_traits(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per item: buyers, repeat rate, penetration and loyalty, with the pre-period as one period.
+
+    No later line is read, so these can be model inputs.
+    """
+    weeks = comparison_weeks(calendar).where(~F.col("is_target"))
+    earlier = lines.join(weeks, WEEK, "left_semi").withColumn(QUARTER, F.lit("pre-period"))
+    purchases = materialize(basket_rollup(earlier))
+    loyalty = loyalty_scorecard(earlier, period=None)
+    return (
+        buyer_figures(purchases)
+        .join(loyalty, list(ITEM), "left")
+        .select(*ITEM, *_BUYER_FIGURES, *_LOYALTY_METRICS)
+    )

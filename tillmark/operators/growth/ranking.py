@@ -24,6 +24,7 @@ from tillmark.sources.scratch import materialize
 GAIN = "target_sales_diff"
 GROWTH = "target_cagr_sales"
 TIE_BREAK = (CATEGORY, BRAND, ROW_ID)
+RANKED_COLUMNS = (*TIE_BREAK, "preperiod_sales", *OUTCOMES)
 QUINTILES = 5
 
 # Estimated thresholds are off by at most one in this many positions.
@@ -32,7 +33,7 @@ _THRESHOLD_ACCURACY = 10_000
 
 def with_gain(features: DataFrame) -> DataFrame:
     """Add the sales gain from the pre-period to the target period."""
-    require_columns(features, (*TIE_BREAK, "preperiod_sales", *OUTCOMES), "brand features")
+    require_columns(features, RANKED_COLUMNS, "brand features")
     return features.withColumn(GAIN, F.col("target_sales") - F.col("preperiod_sales"))
 
 

@@ -78,16 +78,22 @@ def adjusted_penetration(totals: DataFrame, exposed: DataFrame, how: str = "inne
 def buyer_rollup(baskets: DataFrame) -> DataFrame:
     """Buyers, spend, units and plain penetration per brand, category and chain.
 
-    Each level is given per quarter and over all time; null in a key means "all".
+    Each level is given per quarter and over all time; null in a key means "all". A household's
+    rows, at most one per item and quarter, are brought together first. Its distinct count at all
+    six levels is then local, where grouping sets would shuffle six copies.
     """
     levels = [
-        [*product, *period] for product in (ITEM, [CATEGORY], []) for period in ([QUARTER], [])
+        F.struct(*(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in BRAND_QUARTER))
+        for product in (ITEM, [CATEGORY], [])
+        for kept in ([*product, QUARTER], product)
     ]
     sums = [money(F.sum("spend")).alias("spend"), F.sum("units").alias("units")]
     totals = (
         baskets.groupBy(*BRAND_QUARTER, HOUSEHOLD)
         .agg(*sums)
-        .groupingSets(levels, *BRAND_QUARTER)
+        .repartition(HOUSEHOLD)
+        .select(HOUSEHOLD, "spend", "units", F.inline(F.array(*levels)))
+        .groupBy(*BRAND_QUARTER)
         .agg(F.count_distinct(HOUSEHOLD).alias("households"), *sums)
     )
     # No level of a period has more buyers than the whole chain.
@@ -101,7 +107,9 @@ def weighted_distribution(baskets: DataFrame) -> DataFrame:
         baskets.where(filled(*STORE_WEEK))
         .groupBy(*BRAND_QUARTER, WEEK, STORE)
         .agg(or_zero(F.sum("spend")).alias("spend"), F.sum("units").alias("units"))
-        .withColumn("turnover", F.sum("spend").over(Window.partitionBy(*STORE_WEEK)))
+        # One shuffle serves both the window and the distinct count of stores.
+        .repartition(STORE, QUARTER)
+        .withColumn("turnover", F.sum("spend").over(Window.partitionBy(STORE, WEEK, QUARTER)))
         .groupBy(*BRAND_QUARTER)
         .agg(
             F.count_distinct(STORE).alias("numstores"),

@@ -12,9 +12,8 @@ from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.market import MARKET_SALES
 from tillmark.operators.growth.predictions import predict_scores
 from tillmark.operators.growth.ranking import GAIN, GROWTH
-from tillmark.operators.purchases import baskets, penetration
+from tillmark.operators.purchases import baskets
 from tillmark.operators.purchases.loyalty import loyalty_scorecard
-from tillmark.operators.purchases.repeat import repeat_rate
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.warehouse import Warehouse
@@ -36,7 +35,7 @@ def growth_backtest_job(
 ) -> DataFrame:
     """Rank small brands by actual and by predicted growth, and flag the winners of each.
 
-    Replaces ``growth_backtest``, which also keeps the brands' features; every validation report
+    Replaces ``growth_backtest``, which also keeps the brands' sales; every validation report
     takes its path as ``backtest``. ``market_csv`` stands in for the market sales table, and the
     saved pipeline at ``model_path`` for the table of predictions.
     """
@@ -110,7 +109,7 @@ def sales_weighted_ranking(
     weights: Sequence[float] = (0.7, 0.3),
 ) -> DataFrame:
     """The brands ranked by a score that favors size over growth, and how far each moves."""
-    actual = Inputs(spark, input_dir, rules).ranking()
+    actual = Inputs(spark, input_dir, rules).ranking(also=measures)
     return ranking.reweighted_ranking(actual, measures, weights).select(
         ROW_ID, "weighted_score", "weighted_rank", "weighted_winner", "rank_shift"
     )
@@ -132,10 +131,7 @@ def growth_shortlist(
     eligible, predictions = inputs.eligible(), inputs.table("brand_predictions")
     lines = inputs.lines(baskets.PURCHASE_COLUMNS)
     latest = lines.where(F.col(QUARTER) == baskets.latest_quarter(lines))
-    purchases = materialize(baskets.basket_rollup(latest))
-    on_shelf = penetration.adjusted_penetration(
-        repeat_rate(purchases), penetration.exposure(purchases), how="left"
-    )
+    on_shelf = prospects.buyer_figures(materialize(baskets.basket_rollup(latest)))
     return prospects.growth_shortlist(eligible, predictions, on_shelf, count)
 
 
@@ -158,6 +154,21 @@ def same_weeks_growth(
     return Warehouse(spark, output_dir, prefix).replace("same_weeks_features", features)
 
 
+@scratch_scope()
+def shopper_growth_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+) -> DataFrame:
+    """Publish ``shopper_features``: same-weeks growth beside pre-period loyalty and penetration.
+
+    This is the table on which to learn whether shopper behavior foretells a brand's growth.
+    """
+    inputs = Inputs(spark, input_dir)
+    lines, calendar = inputs.lines(baskets.PURCHASE_COLUMNS), inputs.calendar()
+    growth = like_for_like.same_weeks_growth(lines, calendar)
+    features = growth.join(prospects.shopper_traits(lines, calendar), list(ITEM), "left")
+    return Warehouse(spark, output_dir, prefix).replace("shopper_features", features)
+
+
 def same_store_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each brand's sales change, split into same-store growth and stores gained or lost."""
     inputs = Inputs(spark, input_dir)

@@ -13,7 +13,7 @@ from tillmark.operators.growth.eligibility import (
     eligible_brands,
 )
 from tillmark.operators.growth.market import MARKET_COLUMNS, market_totals
-from tillmark.operators.growth.ranking import growth_ranking
+from tillmark.operators.growth.ranking import RANKED_COLUMNS, growth_ranking
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
@@ -74,9 +74,13 @@ class Inputs:
         """The brands that compete on growth."""
         return eligible_brands(self.table("brand_features"), self.market_totals(), self.rules)
 
-    def ranking(self) -> DataFrame:
-        """The eligible brands ranked by actual growth."""
-        return growth_ranking(self.eligible(), self.rules)
+    def ranking(self, also: Iterable[str] = ()) -> DataFrame:
+        """The eligible brands ranked by actual growth.
+
+        Only the features that reports use, and those named in ``also``, go through the sort.
+        """
+        columns = dict.fromkeys([*RANKED_COLUMNS, "numstores", *also])
+        return growth_ranking(self.eligible().select(*columns), self.rules)
 
     def training_brands(self) -> DataFrame:
         """The earlier cohort's brands to learn from. The market data does not cover them."""

@@ -88,7 +88,8 @@ def department_backtest(
     """The backtest run within every department, comparing how well the model finds winners."""
     inputs, by = Inputs(spark, input_dir, rules), ["department"]
     predictions = inputs.table("brand_predictions")
-    actual = ranking.actual_winners(inputs.eligible().where(filled(*by)), rules, by)
+    brands = inputs.eligible().where(filled(*by)).select(*by, *ranking.RANKED_COLUMNS)
+    actual = ranking.actual_winners(brands, rules, by)
     return validation.group_performance(ranking.predicted_winners(actual, predictions, by), by)
 
 

@@ -21,7 +21,7 @@ class VersionedTable:
 
     Versions count from 0. Each holds the new rows of the keys it touches, and a key's latest
     version replaces all its earlier rows. Only completely written versions are read, so a stopped
-    write leaves the previous table intact, and writing a version again is harmless. There must be
+    write leaves the previous table intact, and the last version can be written again. There must be
     one writer at a time. A writer that never repeats a key declares ``insert_only``, which spares
     readers the merging of versions.
     """
@@ -81,11 +81,13 @@ class VersionedTable:
         return self._scan([version]).where(F.col(_VERSION) == version).select(*self.key)
 
     def _write(self, version: int, changes: DataFrame) -> None:
+        if self._folder_of(version + 1).exists():
+            raise ValueError(f"{self.folder.path} is already past version {version}")
         changes = changes.withColumn(_VERSION, F.lit(version).cast("long"))
         if version > 0 and version % SNAPSHOT_EVERY == 0:
             carried = self._current(self._history(version - 1), version - 1).orderBy(*self.key)
             changes = changes.unionByName(carried)
-        changes.write.parquet(self._path(version), "overwrite", compression=COMPRESSION)
+        changes.write.parquet(self._folder_of(version).path, "overwrite", compression=COMPRESSION)
         self._schema = changes.schema
 
     def _matching(self, keys: DataFrame, version: int) -> DataFrame:
@@ -112,10 +114,10 @@ class VersionedTable:
         return self._scan(range(version - version % SNAPSHOT_EVERY, version + 1))
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        spark, paths = self.folder.spark, [self._path(version) for version in versions]
+        spark, paths = self.folder.spark, [self._folder_of(version).path for version in versions]
         if self._schema is None:
             self._schema = spark.read.parquet(paths[-1]).schema
         return spark.read.schema(self._schema).parquet(*paths)
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder.path}/{version:010d}"
+    def _folder_of(self, version: int) -> Folder:
+        return self.folder / f"{version:010d}"

@@ -1,5 +1,6 @@
 """Where jobs publish: compressed Parquet tables that are registered in the session's catalog."""
 
+import json
 import logging
 import re
 from collections.abc import Callable
@@ -75,11 +76,11 @@ class Warehouse:
             stored = self.replace(name, build())
             marker.touch()
             return stored
-        table = self.table_name(name)
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, self.folder(name).path, "parquet")
+        if not self._is_registered(name):
+            self._run("DROP TABLE IF EXISTS IDENTIFIER(:table)", name)
+            self.spark.catalog.createTable(self.table_name(name), self.folder(name).path, "parquet")
             self.gather_statistics(name)
-        logger.info("table %s is up to date", table)
+        logger.info("table %s is up to date", self.table_name(name))
         return self.read(name)
 
     def report_gaps(self, name: str, gaps: DataFrame) -> None:
@@ -97,13 +98,24 @@ class Warehouse:
     def gather_statistics(self, name: str, for_columns: bool = False) -> None:
         """Record the table's size and row count for the optimizer, and optionally its columns'."""
         scope = " FOR ALL COLUMNS" if for_columns else ""
-        statement = f"ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS{scope}"
-        self.spark.sql(statement, args={"name": self.table_name(name)})
+        self._run(f"ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS{scope}", name)
 
     def drop(self, name: str) -> None:
-        """Drop a table from the catalog if it is there. Its files are left to storage retention."""
-        statement = "DROP TABLE IF EXISTS IDENTIFIER(:name)"
-        self.spark.sql(statement, args={"name": self.table_name(name)})
+        """Drop a table of this folder from the catalog, if it is there.
+
+        Its files are left to storage retention, and a namesake stored elsewhere is left alone.
+        """
+        if self._is_registered(name):
+            self._run("DROP TABLE IDENTIFIER(:table)", name)
+
+    def _is_registered(self, name: str) -> bool:
+        if not self.spark.catalog.tableExists(self.table_name(name)):
+            return False
+        details = self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", name).first()[0]
+        return json.loads(details).get("location") == self.folder(name).path
+
+    def _run(self, statement: str, name: str) -> DataFrame:
+        return self.spark.sql(statement, args={"table": self.table_name(name)})
 
 
 def read_published(folder: Folder) -> DataFrame:
