@@ -118,13 +118,20 @@ def test_offers_are_ten_untried_items_and_ignore_the_last_quarter(
     pd.testing.assert_frame_equal(other, offers, atol=1e-5)
 
 
-def test_offers_follow_similar_households_across_item_blocks(spark):
+def test_offers_follow_similar_households_across_models_and_item_blocks(spark):
     dice = random.Random(6)
     tastes = ["ABCDEF", "UVWXYZ"]
-    lines = [line(n, n, brand) for n in range(120) for brand in dice.sample(tastes[n % 2], 4)]
-    offers = recommend_brands(table(spark, "purchase_lines", lines), count=2, items_per_block=5)
+    lines = [line(n, n, brand) for n in range(240) for brand in dice.sample(tastes[n % 2], 4)]
+    purchases = table(spark, "purchase_lines", lines)
+    offers = recommend_brands(purchases, count=2, households_per_model=120, items_per_block=5)
     offers = rows(offers, "hshd_id", "brand")
-    assert len(offers) == 240 and all(brand in tastes[n % 2] for n, brand in offers)
+    assert len(offers) == 480 and all(brand in tastes[n % 2] for n, brand in offers)
+
+
+def test_items_that_only_another_models_households_bought_are_still_offered(spark):
+    purchases = table(spark, "purchase_lines", shopping("A", "BC"))
+    offers = recommend_brands(purchases, households_per_model=1)
+    assert rows(offers, "hshd_id", "brand") == [(1, "B"), (1, "C"), (2, "A")]
 
 
 def test_offers_beat_the_most_popular_items(spark, sample_dir):

@@ -114,6 +114,9 @@ def test_later_jobs_start_from_staged_tables_and_drop_the_baskets(
     ):
         result = job(spark, without_lines, output_dir, prefix="s_", staged=True)
         assert_same(result, sql_result(messy_dir, job.__name__))
+    scores_path = f"{output_dir}/s_substitution_scores"
+    closest = substitution.top_substitutes(spark, without_lines, scores_path=scores_path)
+    assert_same(closest, sql_result(messy_dir, "top_substitutes"))
     assert not spark.catalog.tableExists("s_baskets")
     assert not Inputs(spark, messy_dir).lines().isEmpty()
 
@@ -215,7 +218,7 @@ def test_reports_read_the_stored_backtest_under_its_rules(spark, messy_dir, tmp_
 
     validation.confusion_report_job(spark, messy_dir, output_dir)
     stored, path = f"{output_dir}/growth_backtest", f"{output_dir}/confusion_report"
-    validation.confusion_report_job(spark, messy_dir, path=path, backtest=stored)
+    validation.confusion_report_job(spark, messy_dir, path=path, backtest_path=stored)
     [report] = data_files(path)
     header, first, *rest = report.read_text().splitlines()
     assert header == "classification,value,total,percentage" and len(rest) == 13

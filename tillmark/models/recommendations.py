@@ -1,34 +1,41 @@
 """Untried brands for each household, learned from what similar households buy."""
 
-from collections.abc import Iterator
-from functools import reduce
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import HOUSEHOLD, ITEM
 from tillmark.operators.core.ordering import top_rows, with_position
 from tillmark.sources.scratch import materialize
 
-# Item factors are broadcast in blocks of at most this many, about 25 MB each.
+# Factorization brings all buyers of an item to one task, about 200 MB for this many households.
+HOUSEHOLDS_PER_MODEL = 2_000_000
+# Item factors are broadcast in blocks of at most this many, about 20 MB each.
 ITEMS_PER_BLOCK = 100_000
 
 _FACTORS = 24
-_PURCHASES_PER_ALS_BLOCK = 2_000_000
+_PURCHASES_PER_TASK = 2_000_000
 # A task scores this many household-item cells at a time.
 _CELLS_PER_STEP = 4_000_000
 
 
 def recommend_brands(
-    baskets: DataFrame, count: int = 10, seed: int = 0, items_per_block: int = ITEMS_PER_BLOCK
+    baskets: DataFrame,
+    count: int = 10,
+    seed: int = 0,
+    households_per_model: int = HOUSEHOLDS_PER_MODEL,
+    items_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
     """Each household's ``count`` best-scoring items among all that it has not bought.
 
     Scores come from implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008), in which
-    more purchases mean more confidence.
+    more purchases mean more confidence. Very many households are divided at random among several
+    models, which splits a best seller's buyers; each is scored by the model that learned from it.
     """
     bought = materialize(
         baskets.groupBy(HOUSEHOLD, *ITEM).agg(F.log1p(F.count("*")).alias("rating"))
@@ -37,38 +44,50 @@ def recommend_brands(
     ratings = materialize(
         bought.join(households, HOUSEHOLD).join(items, list(ITEM)).select("user", "item", "rating")
     )
-    item_count = items.count()
-    if item_count == 0:
-        offers = ratings.withColumnRenamed("rating", "score")
-    else:
-        model = _factorize(ratings, seed)
-        blocks = [
-            _best_of_block(model, ratings, range(start, start + items_per_block), count)
-            for start in range(0, item_count, items_per_block)
-        ]
-        offers = reduce(DataFrame.unionByName, blocks)
+    item_blocks = _even_ranges(items.count(), items_per_block)
+    offers = ratings.withColumnRenamed("rating", "score").where(F.lit(False))
+    for users in _even_ranges(households.count(), households_per_model):
+        own = ratings.where(_within("user", users))
+        model = _factorize(own, seed)
+        for block in item_blocks:
+            offers = offers.unionByName(_best_of_block(model, own, block, count))
     best = top_rows(offers, count, [F.desc("score"), "item"], ["user"], "offer_rank")
     named = best.join(households, "user").join(items, "item")
     return named.select(HOUSEHOLD, "offer_rank", *ITEM, "score")
 
 
-def _numbered(bought: DataFrame, key: list[str] | tuple[str, ...], name: str) -> DataFrame:
-    """The distinct keys numbered from 0 without gaps, as factorization needs them."""
-    positions = with_position(bought.select(*key).distinct(), key)
+def _numbered(bought: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """The distinct keys in a fixed random order, numbered from 0 as factorization needs them."""
+    positions = with_position(bought.select(*key).distinct(), [F.xxhash64(*key), *key])
     return positions.select(*key, (F.col("position") - 1).cast("int").alias(name))
 
 
+def _even_ranges(total: int, at_most: int) -> list[range]:
+    parts = math.ceil(total / at_most)
+    return [range(part * total // parts, (part + 1) * total // parts) for part in range(parts)]
+
+
+def _within(number: str, span: range) -> Column:
+    return F.col(number).between(span.start, span.stop - 1)
+
+
 def _factorize(ratings: DataFrame, seed: int) -> ALSModel:
-    blocks = 8 + ratings.count() // _PURCHASES_PER_ALS_BLOCK
+    blocks = 8 + ratings.count() // _PURCHASES_PER_TASK
     als = ALS(implicitPrefs=True, rank=_FACTORS, regParam=0.3, alpha=3.0, maxIter=6, seed=seed)
     return als.setNumBlocks(blocks).fit(ratings)
 
 
+def _item_factors(model: ALSModel, block: range) -> np.ndarray:
+    """A row per item of the block; zeros for items that none of the model's households bought."""
+    factors = np.zeros((len(block), _FACTORS))
+    for item, learned in model.itemFactors.where(_within("id", block)).collect():
+        factors[item - block.start] = learned
+    return factors
+
+
 def _best_of_block(model: ALSModel, ratings: DataFrame, block: range, count: int) -> DataFrame:
     """Each household's best unbought items of one block; only these leave the task."""
-    block_factors = model.itemFactors.where(F.col("id").between(block.start, block.stop - 1))
-    by_item = block_factors.toArrow().sort_by("id")["features"].to_numpy()
-    item_factors = ratings.sparkSession.sparkContext.broadcast(np.stack(by_item).astype("float64"))
+    item_factors = ratings.sparkSession.sparkContext.broadcast(_item_factors(model, block))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = max(1, _CELLS_PER_STEP // len(item_factors.value))
@@ -78,7 +97,7 @@ def _best_of_block(model: ALSModel, ratings: DataFrame, block: range, count: int
                 yield best.assign(item=best["item"] + block.start)
 
     known = (
-        ratings.where(F.col("item").between(block.start, block.stop - 1))
+        ratings.where(_within("item", block))
         .groupBy("user")
         .agg(F.collect_list(F.col("item") - block.start).alias("bought"))
     )

@@ -2,7 +2,7 @@
 
 The input folder holds one Parquet file or folder per table, named ``<table>.parquet``. Jobs also
 take ``output_dir`` and a table name ``prefix`` and publish there; without ``output_dir`` they
-publish to a new folder under ``spark.checkpoint.dir``. Reports write nothing.
+publish to a new folder under ``spark.checkpoint.dir``. Reports publish nothing.
 
 ``sql/`` restates every exactly defined result in plain SQL, as a readable definition and a test.
 """

@@ -1,4 +1,8 @@
-"""Range reviews: which brands to keep, drop or promote together."""
+"""Range reviews: which brands to keep, drop or promote together.
+
+Reports that take ``scores_path`` read the table that ``substitution_scores_job`` stored there.
+Without it they score the lines themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +18,22 @@ from tillmark.plans.inputs import Inputs
 from tillmark.sources.scratch import materialize
 
 
-def delisting_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def delisting_impact(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Each brand's spend by whether its buyers buy a substitute, another brand or nothing else."""
     inputs = Inputs(spark, input_dir)
     summary = returning_buyers(inputs.loyalty_lines())
-    return range_review.delisting_impact(summary, inputs.substitutes())
+    return range_review.delisting_impact(summary, inputs.substitutes(scores_path))
 
 
-def private_label_pressure(spark: SparkSession, input_dir: str) -> DataFrame:
+def private_label_pressure(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """How much of each manufacturer brand's substitution goes to the retailer's own brands."""
     inputs = Inputs(spark, input_dir)
     labels = inputs.table("brand_features", [*ITEM, "is_private_label"])
-    return range_review.private_label_pressure(inputs.substitutes(), labels)
+    return range_review.private_label_pressure(inputs.substitutes(scores_path), labels)
 
 
 def assortment_optimization(

@@ -36,7 +36,7 @@ def growth_backtest_job(
     """Rank small brands by actual and by predicted growth, and flag the winners of each.
 
     Replaces ``growth_backtest``, which also keeps the brands' sales; every validation report
-    takes its path as ``backtest``. ``market_csv`` stands in for the market sales table, and the
+    takes it as ``backtest_path``. ``market_csv`` stands in for the market sales table, and the
     saved pipeline at ``model_path`` for the table of predictions.
     """
     inputs = Inputs(spark, input_dir, rules, market_csv)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import QUARTER
+from tillmark.functions.predicates import filled
 from tillmark.operators.growth.eligibility import (
     DEFAULT_RULES,
     GrowthRules,
@@ -19,7 +20,9 @@ from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
 from tillmark.operators.substitution.counts import in_universe
 from tillmark.operators.substitution.scores import substitution_scores
+from tillmark.sources.files import Folder
 from tillmark.sources.readers import read_csv, read_table
+from tillmark.sources.warehouse import read_published
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,11 @@ class Inputs:
         scope = within_grid(self.table("brand_universe"), grid)
         return basket_rollup(in_universe(self.lines(PURCHASE_COLUMNS), scope))
 
-    def substitutes(self, min_xy: int = 1) -> DataFrame:
-        """The scored substitute pairs of the requested category-quarters."""
-        return substitution_scores(self.purchases_in_scope(self.grid()), min_xy)
+    def substitutes(self, scores_path: str | None = None) -> DataFrame:
+        """The scored substitute pairs of the requested slices, read from a path if given one."""
+        if scores_path is not None:
+            return read_published(Folder(self.spark, scores_path)).where(filled("brand_x"))
+        return substitution_scores(self.purchases_in_scope(self.grid()))
 
     def market_totals(self) -> DataFrame:
         """Whole-market sales per brand."""

@@ -1,4 +1,8 @@
-"""Substitution: staging and scoring jobs, and reports on the pairs and the network they form."""
+"""Substitution: staging and scoring jobs, and reports on the pairs and the network they form.
+
+Reports that take ``scores_path`` read the table that ``substitution_scores_job`` stored there.
+Without it they score the lines themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,34 +99,46 @@ def complement_scores(spark: SparkSession, input_dir: str, *, min_xy: int = 1) -
     return scores.complement_scores(pair_expectations(spark, input_dir, min_xy=min_xy), min_xy)
 
 
-def top_substitutes(spark: SparkSession, input_dir: str, *, count: int = 3) -> DataFrame:
+def top_substitutes(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None, count: int = 3
+) -> DataFrame:
     """Each brand's closest substitutes per slice."""
-    return scores.top_substitutes(Inputs(spark, input_dir).substitutes(), count)
+    return scores.top_substitutes(Inputs(spark, input_dir).substitutes(scores_path), count)
 
 
-def substitution_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def substitution_groups(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Each slice divided into groups of brands that are one another's closest substitutes."""
-    return network.substitution_groups(top_substitutes(spark, input_dir))
+    return network.substitution_groups(top_substitutes(spark, input_dir, scores_path=scores_path))
 
 
-def substitution_centrality(spark: SparkSession, input_dir: str) -> DataFrame:
+def substitution_centrality(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """The brands on which switching converges in each slice."""
-    return network.substitution_centrality(Inputs(spark, input_dir).substitutes())
+    return network.substitution_centrality(Inputs(spark, input_dir).substitutes(scores_path))
 
 
-def substitution_path_distances(spark: SparkSession, input_dir: str) -> DataFrame:
+def substitution_path_distances(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """The brand distance matrix of each slice, completed through chains of substitutes."""
-    return network.path_distances(Inputs(spark, input_dir).substitutes())
+    return network.path_distances(Inputs(spark, input_dir).substitutes(scores_path))
 
 
-def substitution_tree(spark: SparkSession, input_dir: str) -> DataFrame:
+def substitution_tree(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Each slice's shopper decision tree: its brands joined in order of substitution strength."""
-    return network.substitution_tree(Inputs(spark, input_dir).substitutes())
+    return network.substitution_tree(Inputs(spark, input_dir).substitutes(scores_path))
 
 
-def brand_positioning_map(spark: SparkSession, input_dir: str) -> DataFrame:
+def brand_positioning_map(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Each category's brands on a two-dimensional map, close substitutes lying together."""
-    return positioning.positioning_map(Inputs(spark, input_dir).substitutes())
+    return positioning.positioning_map(Inputs(spark, input_dir).substitutes(scores_path))
 
 
 def substitution_confidence_intervals(

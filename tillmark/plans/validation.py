@@ -1,6 +1,6 @@
 """Validation: how well a growth model's picks turned out.
 
-Reports that take ``backtest`` read the table that ``growth_backtest_job`` stored at that path.
+Reports that take ``backtest_path`` read the table that ``growth_backtest_job`` stored there.
 Without it they run the backtest themselves, under the default rules.
 """
 
@@ -27,52 +27,52 @@ def confusion_report_job(
     *,
     prefix: str = "",
     path: str | None = None,
-    backtest: str | None = None,
+    backtest_path: str | None = None,
 ) -> DataFrame:
     """Save the backtest's confusion report as CSV: cells, class rates, precision and accuracy.
 
     It replaces any earlier report in the folder ``path``, by default ``confusion_report`` in the
     output folder.
     """
-    report = validation.confusion_report(_scored(spark, input_dir, backtest))
+    report = validation.confusion_report(_scored(spark, input_dir, backtest_path))
     default_folder = Warehouse(spark, output_dir, prefix).folder("confusion_report")
     return write_csv_report(report, Folder(spark, path) if path else default_folder)
 
 
 def score_correlations(
-    spark: SparkSession, input_dir: str, *, backtest: str | None = None
+    spark: SparkSession, input_dir: str, *, backtest_path: str | None = None
 ) -> DataFrame:
     """The predicted score, rank and category rank correlated with the actual ones."""
-    scored = _scored(spark, input_dir, backtest, ranking.backtest_with_category_ranks)
+    scored = _scored(spark, input_dir, backtest_path, ranking.backtest_with_category_ranks)
     return validation.score_correlations(scored)
 
 
 def quintile_crosstab(
-    spark: SparkSession, input_dir: str, *, backtest: str | None = None
+    spark: SparkSession, input_dir: str, *, backtest_path: str | None = None
 ) -> DataFrame:
     """How the actual growth quintiles are spread within each predicted quintile."""
-    return validation.quintile_crosstab(_scored(spark, input_dir, backtest))
+    return validation.quintile_crosstab(_scored(spark, input_dir, backtest_path))
 
 
 def quintile_profile(
-    spark: SparkSession, input_dir: str, *, backtest: str | None = None
+    spark: SparkSession, input_dir: str, *, backtest_path: str | None = None
 ) -> DataFrame:
     """Mean actual growth of the brands in each predicted quintile."""
-    return validation.quintile_profile(_scored(spark, input_dir, backtest))
+    return validation.quintile_profile(_scored(spark, input_dir, backtest_path))
 
 
 def misclassification_profile(
-    spark: SparkSession, input_dir: str, *, backtest: str | None = None
+    spark: SparkSession, input_dir: str, *, backtest_path: str | None = None
 ) -> DataFrame:
     """A profile of the brands that the model got right and wrong."""
-    return validation.misclassification_profile(_scored(spark, input_dir, backtest))
+    return validation.misclassification_profile(_scored(spark, input_dir, backtest_path))
 
 
 def winner_cutoff_sweep(
-    spark: SparkSession, input_dir: str, *, backtest: str | None = None
+    spark: SparkSession, input_dir: str, *, backtest_path: str | None = None
 ) -> DataFrame:
     """Precision, recall and lift as the share of brands that the model picks grows."""
-    return validation.cutoff_sweep(_scored(spark, input_dir, backtest))
+    return validation.cutoff_sweep(_scored(spark, input_dir, backtest_path))
 
 
 def winner_profile(
@@ -113,11 +113,11 @@ def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def _scored(
     spark: SparkSession,
     input_dir: str,
-    stored: str | None,
+    backtest_path: str | None,
     run_backtest: Callable[[DataFrame, DataFrame], DataFrame] = ranking.backtest,
 ) -> DataFrame:
-    if stored is not None:
-        return read_published(Folder(spark, stored))
+    if backtest_path is not None:
+        return read_published(Folder(spark, backtest_path))
     inputs = Inputs(spark, input_dir)
     predictions = inputs.table("brand_predictions")
     return run_backtest(inputs.ranking(), predictions)
