@@ -1,8 +1,8 @@
 """Connected components of a graph of any size, diameter or degree.
 
-Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Between them each task collapses the edges it happens to hold, which
-saves most of the passes.
+Each pass points every node's neighbors at the least node that it knows, first the greater
+neighbors and then the lesser ones, until every component is a star. Between passes each task
+collapses the edges it happens to hold, which saves most of them.
 """
 
 from collections.abc import Iterator

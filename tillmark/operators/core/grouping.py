@@ -24,6 +24,26 @@ def attach(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFr
     return rows.join(keyed, same_group, "left").select(*rows.columns, *added)
 
 
+def attach_spread(
+    rows: DataFrame, values: DataFrame, by: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """Like ``attach``, for when one group may hold a large part of ``rows``.
+
+    Rows are salted by their ``spread`` columns. Each salt of a group fetches the group's values
+    once and hands them to its own rows, so no task receives a whole group and small groups cost
+    no copies. ``rows`` is read twice, the second time without its other columns.
+    """
+    salts = shuffle_partitions(rows)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    fetched = attach(salted.select(*by, "_salt").distinct(), values, by)
+    return attach(salted, fetched, [*by, "_salt"]).drop("_salt")
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_aggregates(rows: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's ``by`` group, or over all rows.
 
@@ -74,5 +94,4 @@ def _result_schema(rows: DataFrame, by: Sequence[str], added: str) -> StructType
 
 def _spread_groups(rows: DataFrame, by: Sequence[str]) -> GroupedData:
     """Use all shuffle partitions: these rows are few but costly, and Spark packs tasks by bytes."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *by).groupBy(*by)
+    return rows.repartition(shuffle_partitions(rows), *by).groupBy(*by)

@@ -1,9 +1,10 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,39 +27,68 @@ class _ScratchFolder(Folder):
         self._system.delete(self._path, True)
 
 
-# The scratch folders made so far, by shared folder: outside any scope, and in the current one.
-_unscoped: dict[str, _ScratchFolder] = {}
-_scoped: ContextVar[dict[str, _ScratchFolder]] = ContextVar("scratch_folders")
+@dataclass
+class _Scope:
+    """The scratch folders made so far, by the folder they lie in, and a job's output folder."""
+
+    folders: dict[str, _ScratchFolder] = field(default_factory=dict)
+    output: Folder | None = None
+    lock: Lock = field(default_factory=Lock)
+
+
+_application = _Scope()
+_scope: ContextVar[_Scope] = ContextVar("scratch_scope", default=_application)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints then use too.
+    """The folder for intermediate data, which all executors share.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    It is the one named by ``spark.checkpoint.dir``. Where that is unset, it is the running job's
+    output folder, or else the session's warehouse, unless that is one machine's disk in a cluster.
     """
     context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if path is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tillmark-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
+    if path := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return Folder(spark, path)
+    if output := _scope.get().output:
+        return output
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.path.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return warehouse
+
+
+def offer_for_scratch(output: Folder) -> None:
+    """Let the enclosing ``scratch_scope`` use a job's output folder if the session names none."""
+    if (scope := _scope.get()) is not _application:
+        scope.output = output
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder.
+
+    What is written there lasts until the enclosing ``scratch_scope`` ends, or else as long as the
+    application.
+    """
+    scope, shared = _scope.get(), shared_folder(spark)
+    with scope.lock:
+        if shared.path not in scope.folders:
+            scope.folders[shared.path] = _ScratchFolder(shared)
+    return f"{scope.folders[shared.path].path}/{uuid4().hex}"
+
+
+def trial_folder(spark: SparkSession) -> Folder:
+    """A new folder for outputs that nobody named a place for. It goes when the application ends."""
+    return _ScratchFolder(shared_folder(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the frame now, as a Parquet table in the shared folder, and cut its lineage.
+    """Compute the frame now, as a Parquet table at a ``scratch_path``, and cut its lineage.
 
     Readers of such a table prune its columns, and Spark knows its true size: it broadcasts the
-    table in a join only if that size is under its threshold, and shuffles otherwise. The table
-    lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    table in a join only if that size is under its threshold, and shuffles otherwise.
     """
-    spark, folders = df.sparkSession, _scoped.get(_unscoped)
-    shared = shared_folder(spark)
-    if shared.path not in folders:
-        folders[shared.path] = _ScratchFolder(shared)
-    path = f"{folders[shared.path].path}/{uuid4().hex}"
+    spark = df.sparkSession
+    path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -67,13 +97,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove all that a block or decorated function materializes, once it ends.
 
-    Only for work whose result is read back from a published table.
+    Only for work whose result is stored outside the scope, such as in a published table.
     """
-    folders: dict[str, _ScratchFolder] = {}
-    token = _scoped.set(folders)
+    scope = _Scope(output=_scope.get().output)
+    token = _scope.set(scope)
     try:
         yield
     finally:
-        _scoped.reset(token)
-        for folder in folders.values():
+        _scope.reset(token)
+        for folder in scope.folders.values():
             folder.remove()
