@@ -6,18 +6,27 @@ Bulky outputs such as token ids are reported by their checksums.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.llm.embedding_dedup import embedding_groups
 from tillmark.llm.mixing import plan_mix
 from tillmark.llm.packing import pack_pieces, token_pieces
+from tillmark.llm.page_differencing import extract_main_text
 from tillmark.llm.quality import assess_quality
 from tillmark.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tillmark.llm.simhash import simhash_groups
 from tillmark.llm.token_files import read_token_files, write_token_files
 from tillmark.llm.tokenizing import tokenizer_file
+from tillmark.llm.toxicity import fit_toxicity, score_toxicity
 from tillmark.sources.readers import table_path
 from tillmark.sources.scratch import scratch_path
 
 SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
+FOLDS = 5
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, input_dir, "pages"))
 
 
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -57,6 +66,19 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of the ``held_out`` fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    documents = _documents(spark, input_dir)
+    model = fit_toxicity(documents, _table(spark, input_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     return simhash_groups(_documents(spark, input_dir), shingle_words=3, max_distance=3)
@@ -75,8 +97,17 @@ def exported_tokens(
     return _ids_as_checksum(read_token_files(spark, folder))
 
 
+def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's links at cosine 0.98 or more within its label, and its group."""
+    return embedding_groups(_table(spark, input_dir, "embeddings"), min_cosine=0.98)
+
+
+def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(input_dir, name))
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(input_dir, "documents"))
+    return _table(spark, input_dir, "documents")
 
 
 def _ids_as_checksum(rows: DataFrame) -> DataFrame:
