@@ -39,10 +39,10 @@ class NetworkSettings:
     embedding_size: int = 8
     hidden_size: int = 16
     min_texts: int = 3
-    steps: int = 240
+    steps: int = 160
     texts_per_step: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.05
     unexplained_share: float = 0.05
     seed: int = 0
 
