@@ -23,13 +23,15 @@ from tillmark.llm.word_inputs import (
 
 _WINDOWS_PER_PASS = 384
 _MAX_COUNT_PER_TEXT = 3
+_FRAGMENTS_PER_STEP = 4
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """Sizes and training effort.
 
-    Inputs seen in under ``min_texts`` texts are unknown. The loss allows for an
+    Inputs seen in under ``min_texts`` texts are unknown, and a ``word_dropout`` share of the steps
+    hides the words so that their characters must do. The loss allows for an
     ``unexplained_share`` of toxic labels that nothing in the text accounts for, so that the network
     does not memorize harmless words to fit them.
     """
@@ -43,6 +45,7 @@ class NetworkSettings:
     texts_per_step: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.05
+    word_dropout: float = 0.3
     unexplained_share: float = 0.05
     seed: int = 0
 
@@ -118,7 +121,7 @@ def train_model(
     model = _initial_model(words, usable, is_toxic, settings, random)
     classes = [usable[is_toxic[usable] == label] for label in (False, True)]
     if all(map(len, classes)):
-        trainer = _Trainer(model, words)
+        trainer = _Trainer(model, words, random)
         for step in range(settings.steps):
             drawn = np.concatenate([random.choice(c, settings.texts_per_step // 2) for c in classes])
             trainer.step(drawn, is_toxic[drawn], 1 - step / settings.steps)
@@ -129,38 +132,54 @@ def train_model(
 
 
 class _Trainer:
-    def __init__(self, model: ToxicityModel, words: Words):
-        self._model, self._words, self._settings = model, words, model.settings
+    def __init__(self, model: ToxicityModel, words: Words, random: np.random.Generator):
+        self._model, self._words, self._random = model, words, random
+        self._settings = model.settings
         self._spellings = model.spell(words.distinct)
         self._optimizer = Adam(model.weights)
 
     def step(self, texts: np.ndarray, is_toxic: np.ndarray, pace: float) -> None:
         """One gradient step on the logistic loss of the texts' highest windows."""
-        model, width, size = self._model, self._settings.window_words, self._settings.embedding_size
-        sizes = np.diff(self._words.offsets)[texts]
-        all_codes = self._words.codes[ranges(self._words.offsets[texts], sizes)]
-        used, codes = np.unique(all_codes, return_inverse=True)
-        words = Words(self._words.distinct.take(used), codes, offsets_of(sizes))
-        spellings = self._spellings.take(used)
+        model, settings = self._model, self._settings
+        words, spellings = self._batch(texts)
         vectors = model.embed(spellings)
-        windows, firsts = overlapping_windows(words.offsets, width, self._settings.stride)
+        windows, firsts = overlapping_windows(words.offsets, settings.window_words, settings.stride)
         by_score = np.lexsort((-model.window_logits(vectors, words, windows), windows.text))
+        codes = windows.take(by_score[firsts[:-1]]).codes(words, settings.window_words)
 
-        codes = windows.take(by_score[firsts[:-1]]).codes(words, width)
-        forward = Pass(model.weights, vectors[codes].mT, codes >= 0, for_training=True)
-        chance, noise = sigmoid(forward.logits), self._settings.unexplained_share
+        fragments, in_fragment = self._fragments(codes[:, ~is_toxic][:, :_FRAGMENTS_PER_STEP])
+        is_word, codes = np.hstack([codes >= 0, in_fragment]), np.hstack([codes, fragments])
+        is_toxic = np.pad(is_toxic, (0, fragments.shape[1]))
+        forward = Pass(model.weights, vectors[codes].mT, is_word, for_training=True)
+        chance, noise = sigmoid(forward.logits), settings.unexplained_share
         explained = np.where(is_toxic, (1 - noise) * chance / (noise + (1 - noise) * chance), 1)
         gradients, d_inputs = forward.gradients(explained * (chance - is_toxic) / len(texts))
-        self._optimizer.step(gradients, pace * self._settings.learning_rate)
+        self._optimizer.step(gradients, pace * settings.learning_rate)
+        seen, moves = codes[codes >= 0], -pace * settings.embedding_rate * d_inputs.mT[codes >= 0]
+        self._move_embeddings(spellings.take(seen), vectors[seen], moves)
 
-        seen, d_seen = codes[codes >= 0], d_inputs.mT[codes >= 0]
-        d_seen *= -pace * self._settings.embedding_rate
-        d_seen[:, size:] *= 1 - vectors[seen, size:] ** 2
-        spelled = spellings.take(seen)
+    def _batch(self, texts: np.ndarray) -> tuple[Words, _Spellings]:
+        sizes = np.diff(self._words.offsets)[texts]
+        all_codes = self._words.codes[ranges(self._words.offsets[texts], sizes)]
+        used, codes = np.unique(all_codes, return_inverse=True)
+        spellings = self._spellings.take(used)
+        if self._random.random() < self._settings.word_dropout:
+            spellings.word_rows[:] = 0
+        return Words(self._words.distinct.take(used), codes, offsets_of(sizes)), spellings
+
+    def _fragments(self, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Clean windows cut short, half of them made of unknown words: neither is any evidence."""
+        width, count = clean.shape
+        is_word = (np.arange(width)[:, None] < width ** self._random.random(count) - 1) & (clean >= 0)
+        return np.where(is_word & (np.arange(count) % 2 == 0), clean, -1), is_word
+
+    def _move_embeddings(self, spellings: _Spellings, vectors: np.ndarray, moves: np.ndarray) -> None:
+        model, size = self._model, self._settings.embedding_size
+        gram_moves = moves[:, size:] * (1 - vectors[:, size:] ** 2)
         for feature in range(size):
-            np.add.at(model.word_table[feature], spelled.word_rows, d_seen[:, feature])
-            per_gram = np.repeat(d_seen[:, size + feature], np.diff(spelled.gram_offsets))
-            np.add.at(model.gram_table[feature], spelled.gram_rows, per_gram)
+            np.add.at(model.word_table[feature], spellings.word_rows, moves[:, feature])
+            per_gram = np.repeat(gram_moves[:, feature], np.diff(spellings.gram_offsets))
+            np.add.at(model.gram_table[feature], spellings.gram_rows, per_gram)
         model.word_table[:, 0] = model.gram_table[:, 0] = 0
 
 
