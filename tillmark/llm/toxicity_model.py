@@ -43,9 +43,9 @@ class NetworkSettings:
     min_texts: int = 3
     steps: int = 160
     texts_per_step: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
     embedding_rate: float = 0.05
-    word_dropout: float = 0.3
+    word_dropout: float = 0.1
     unexplained_share: float = 0.05
     seed: int = 0
 
@@ -201,7 +201,11 @@ def _initial_model(
     settings: NetworkSettings,
     random: np.random.Generator,
 ) -> ToxicityModel:
-    """Embeddings start near zero, but for one feature: how clearly an input goes with toxicity."""
+    """Embeddings start near zero, but for one feature: how clearly an input goes with toxicity.
+
+    One unit per direction starts out reading that feature and drawing attention to it, so that the
+    first steps already learn from the right windows.
+    """
     grams, counts = character_grams(words.distinct)
     grams, starts = pa.array(grams).dictionary_encode(), offsets_of(counts)
     gram_codes = grams.indices.to_numpy()
@@ -212,7 +216,12 @@ def _initial_model(
         gram_tally.add(gram_codes[ranges(starts[codes], counts[codes])], is_toxic[text])
     known_words, word_table = word_tally.embeddings(settings, random)
     known_grams, gram_table = gram_tally.embeddings(settings, random)
+    # It takes several telling n-grams to say as much as one telling word.
+    gram_table /= 5
     weights = initial_weights(2 * settings.embedding_size, settings.hidden_size, random)
+    hidden = settings.hidden_size
+    weights["input"][:, -hidden, :: settings.embedding_size] = 1
+    weights["attention"][::hidden] = weights["output"][::hidden] = 4
     return ToxicityModel(settings, known_words, known_grams, word_table, gram_table, weights)
 
 
