@@ -59,6 +59,11 @@ def feature(row_id: int, **values: object) -> dict:
     } | values
 
 
+def records(name: str, *values: tuple) -> list[dict]:
+    """Rows of an input table, given by their leading values."""
+    return [dict(zip(TABLES[name].names, row)) for row in values]
+
+
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
     """Records in an input table's declared schema; absent values are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(TABLES[name]))
@@ -175,9 +180,6 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     def score() -> float | None:
         return dice.choice(NOT_NUMBERS) if dice.random() < 0.08 else round(dice.gauss(0, 1), 1)
 
-    def records(name: str, *values: tuple) -> list[dict]:
-        return [dict(zip(TABLES[name].names, row)) for row in values]
-
     amounts = [5e6, 2e7, -1.5, *NOT_NUMBERS]
     market = [(row["brand"], "club", dice.choice(amounts)) for row in features]
     market = market[12:] + [("b1", None, 1e8), ("b2", None, 1e8 + 0.01), (" B4 ", "mass", 5.0)]

@@ -52,7 +52,7 @@ def test_positions_without_groups_run_over_all_rows(spark):
 def test_dense_ranks_equal_the_window_function(spark):
     values = skewed_values(spark)
     rank = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("value"))).cast("long")
-    actual = with_dense_rank(values, F.col("value"), ["key"], "rank")
+    actual = with_dense_rank(values, F.col("value"), ["key"], "rank", unique=["id"])
     assert_same(actual, values.withColumn("rank", rank))
 
 

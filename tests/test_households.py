@@ -118,19 +118,20 @@ def test_offers_are_ten_untried_items_and_ignore_the_last_quarter(
     pd.testing.assert_frame_equal(other, offers, atol=1e-5)
 
 
-def test_offers_follow_similar_households_across_models_and_item_blocks(spark):
+def test_offers_follow_similar_households_however_the_scoring_is_blocked(spark):
     dice = random.Random(6)
     tastes = ["ABCDEF", "UVWXYZ"]
     lines = [line(n, n, brand) for n in range(240) for brand in dice.sample(tastes[n % 2], 4)]
     purchases = table(spark, "purchase_lines", lines)
-    offers = recommend_brands(purchases, count=2, households_per_model=120, items_per_block=5)
+    offers = recommend_brands(purchases, count=2, block_size=7)
+    assert_same(offers, recommend_brands(purchases, count=2))
     offers = rows(offers, "hshd_id", "brand")
     assert len(offers) == 480 and all(brand in tastes[n % 2] for n, brand in offers)
 
 
-def test_items_that_only_another_models_households_bought_are_still_offered(spark):
+def test_every_untried_item_is_offered_when_there_are_few(spark):
     purchases = table(spark, "purchase_lines", shopping("A", "BC"))
-    offers = recommend_brands(purchases, households_per_model=1)
+    offers = recommend_brands(purchases, block_size=1)
     assert rows(offers, "hshd_id", "brand") == [(1, "B"), (1, "C"), (2, "A")]
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows, sql_result
-from tests.samples import START, line, messy_tables, soda_lines, table, write_tables
+from tests.samples import START, feature, line, messy_lines, messy_tables, soda_lines, table, write_tables
 from tillmark.operators.growth.eligibility import GrowthRules
 from tillmark.plans import (
     brand_metrics,
@@ -18,17 +18,20 @@ from tillmark.plans import (
     loyalty,
     modeling,
     penetration,
+    publishing,
     repeat,
+    steps,
     substitution,
     validation,
 )
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.database import Database
+from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SchemaError
 from tillmark.sources.scratch import shared_folder
 from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.deliveries import REPEAT_RATE_KEY
+from tillmark.streaming.deliveries import REPEAT_RATE_KEY, daily_deliveries
 
 
 def data_files(folder: str | Path) -> set[Path]:
@@ -58,12 +61,12 @@ def test_loaded_and_quarantined_lines_are_the_input_after_a_rerun(spark, messy_d
     delivered, warehouse = Inputs(spark, messy_dir).lines(), Warehouse(spark, output_dir)
     accepted, quarantined = map(warehouse.read, ["accepted_lines", "quarantined_lines"])
     assert_same(accepted.select(delivered.columns).union(quarantined.drop("status")), delivered)
-    assert "fis_quarter_id_folder=2023Q1" in warehouse.folder("accepted_lines").children()
+    assert len(list(Path(output_dir).glob("accepted_lines/copy-b/fis_quarter_id_folder=_2023Q1/part-*"))) == 1
 
 
 def test_a_load_that_loses_lines_fails(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(Warehouse, "replace", lambda self, name, df, **options: df.distinct())
-    with pytest.raises(loading.ReconciliationError, match="delivered .* but stored"):
+    monkeypatch.setattr(Warehouse, "replace", lambda self, name, df, *options: df.distinct())
+    with pytest.raises(steps.ReconciliationError, match="delivered .* but stored"):
         loading.purchase_lines_load(spark, messy_dir)
 
 
@@ -78,7 +81,7 @@ def test_the_scorecard_replaces_the_named_table(spark, messy_dir, tmp_path, outp
     for input_dir in (messy_dir, write_tables(tmp_path, purchase_lines=soda_lines())):
         loyalty.loyalty_scorecard_job(spark, input_dir, output_dir, table="shelf_loyalty")
     assert rows(spark.table("shelf_loyalty"), "brand") == [("A",), ("B",)]
-    assert {file.parent.name for file in data_files(output_dir)} == {"shelf_loyalty"}
+    assert {file.parents[1].name for file in data_files(output_dir)} == {"shelf_loyalty"}
 
 
 def test_the_repeat_job_publishes_compressed_tables_with_statistics(spark, messy_dir, output_dir):
@@ -93,8 +96,10 @@ def test_the_repeat_job_publishes_compressed_tables_with_statistics(spark, messy
     }
     for name, result in published.items():
         expected = sql_result(messy_dir, result)
+        expected = expected.drop_columns("brand_hhs") if name == "q_visit_counts" else expected
         assert_same(spark.table(name), expected)
-        details = dict(rows(spark.sql(f"DESCRIBE EXTENDED {name}"), "col_name", "data_type"))
+        stored = f"{name}_parts" if name.endswith(("baskets", "weeks")) else name
+        details = dict(rows(spark.sql(f"DESCRIBE EXTENDED {stored}"), "col_name", "data_type"))
         assert f"{expected.num_rows} rows" in details["Statistics"]
     assert all(".zstd." in file.name for file in data_files(output_dir))
     files = sorted(data_files(f"{output_dir}/q_repeat_rate"))
@@ -118,6 +123,8 @@ def test_later_jobs_start_from_staged_tables_and_drop_the_baskets(
     closest = substitution.top_substitutes(spark, without_lines, scores_path=scores_path)
     assert_same(closest, sql_result(messy_dir, "top_substitutes"))
     assert not spark.catalog.tableExists("s_baskets")
+    with pytest.raises(FileNotFoundError):
+        substitution.substitution_input_job(spark, messy_dir, output_dir, prefix="s_", staged=True)
     assert not Inputs(spark, messy_dir).lines().isEmpty()
 
 
@@ -144,10 +151,10 @@ def test_a_stopped_run_goes_on_and_a_changed_input_starts_over(
     scratch_before = data_files(shared_folder(spark).path)
     broken = F.raise_error(F.lit("executor lost")).cast("long").alias("tot_hhs")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
-        patch.setattr(brand_metrics, "exposure", lambda baskets, grid: baskets.select(broken))
+        patch.setattr(steps.penetration, "exposure", lambda baskets, grid: baskets.select(broken))
         brand_metrics.brand_metrics_run(spark, input_dir, output_dir, prefix="r_")
     finished = data_files(output_dir)
-    assert {file.parent.name for file in finished} == {"r_loyalty_scorecard", "r_repeat_rate"}
+    assert {file.parents[1].name for file in finished} == {"r_loyalty_scorecard", "r_repeat_rate"}
 
     spark.sql("DROP TABLE r_repeat_rate")
     merged = brand_metrics.brand_metrics_run(spark, input_dir, output_dir, prefix="r_")
@@ -171,12 +178,13 @@ def test_a_refresh_rewrites_only_touched_slices_and_can_be_repeated(spark, tmp_p
     def refresh():
         return repeat.late_lines_refresh(spark, input_dir, output_dir, arrived_since=next_day)
 
-    changes = dict(rows(refresh(), "brand", "change_type"))
+    first = refresh()
+    changes = dict(rows(first, "brand", "change_type"))
     assert changes == {"A": "updated", "B": "inserted", "T": "unchanged", "Z": "deleted"}
     folder = Warehouse(spark, output_dir).folder("refreshed_repeat_rate")
     stored = VersionedTable(folder, REPEAT_RATE_KEY)
     assert set(rows(stored.touched_keys(1), "category")) == {("chips",), ("soda",)}
-    refresh()
+    assert_same(refresh(), first)
     assert_same(stored.read(), sql_result(input_dir, "repeat_rate_job"))
 
 
@@ -187,6 +195,68 @@ def test_deliveries_can_come_again_and_out_of_order(spark, messy_dir, tmp_path,
     assert_same(merged, sql_result(messy_dir, "prediction_runs_upsert"))
 
 
+def test_every_day_is_a_delivery_of_its_own(spark):
+    log = table(spark, "prediction_runs", [{"loaded_ts": START + timedelta(days=n)} for n in range(40)])
+    deliveries = list(daily_deliveries(log))
+    assert len(deliveries) == 40 and deliveries[-1].count() == 1
+
+
+def test_metrics_from_a_query_over_the_loaded_table_with_text_ids(spark, messy_dir, output_dir):
+    loading.purchase_lines_load(spark, messy_dir, output_dir, prefix="l_")
+    query = """
+        SELECT 'h' || hshd_id AS hshd_id, string(transaction_fid) AS transaction_fid,
+               string(store_id) AS store_id, double(net_spend_amt) AS net_spend_amt,
+               * EXCEPT (hshd_id, transaction_fid, store_id, net_spend_amt)
+        FROM l_accepted_lines
+    """
+    merged = brand_metrics.brand_metrics_run(spark, Sources(messy_dir, {"purchase_lines": query}))
+    assert_same(merged, sql_result(messy_dir, "brand_metrics_run"))
+
+
+def test_inputs_from_and_exports_to_a_database(spark, messy_dir, tmp_path):
+    database = Database("jdbc:derby:memory:warehouse;create=true", connections=2)
+    for name in ("brand_universe", "category_universe"):
+        database.replace(name, Inputs(spark, messy_dir).table(name))
+    database.replace("penetration_export", spark.range(1))
+    names = {"brand_universe": "brand_universe", "category_universe": "SELECT * FROM category_universe"}
+    sources = Sources(write_tables(tmp_path, purchase_lines=messy_lines()), names, database)
+    exported = publishing.warehouse_export_job(spark, sources, database=database)
+    assert_same(exported, sql_result(messy_dir, "warehouse_export_job"))
+
+
+def test_statistics_describe_the_latest_tables(spark, messy_dir, tmp_path, output_dir):
+    lines = [*soda_lines(), line(7, 701, "A", store=None, spend=None)]
+    for input_dir in (messy_dir, write_tables(tmp_path, purchase_lines=lines, category_universe=[])):
+        report = publishing.table_statistics_job(spark, input_dir, output_dir, prefix="t_")
+    figures = {row[:2]: row[2:] for row in rows(report)}
+    assert len(figures) == 43
+    assert figures["baskets", "spend"] == (12, 1, 8, 2, 12)
+    assert figures["baskets", "fis_quarter_id"] == (12, 0, 1, None, None)
+    assert figures["visit_counts", "visits"] == (3, 0, 3, 1, 7)
+    assert figures["exposed_households", "tot_hhs"] == (0, 0, 0, None, None)
+
+
+def test_a_market_delivery_moves_brands_in_out_and_between_classes(spark, tmp_path, output_dir):
+    feed = ["brand,channel,amount", "b1,club,5", "b2,club,60000000", "b2,club,60000000", "b3,club,5"]
+    feed += ["b4,club,5", "b5,club,plenty"]
+    input_dir = write_tables(
+        tmp_path,
+        brand_features=map(feature, range(1, 6)),
+        market_sales=map(feature, (1, 2, 3)),
+        market_feed=[dict(line_id=n, file_name="f", line_no=n, raw_line=text) for n, text in enumerate(feed, 1)],
+        brand_predictions=[dict(row_id=n, prediction=p) for n, p in enumerate([2, 3, 9, 1, 5], 1)],
+    )
+    assert rows(publishing.market_delivery_backtest_job(spark, input_dir, output_dir)) == [
+        (1, "soda", "b1", "reclassified", 3, 3, "TN", 3, 2, "FP"),
+        (2, "soda", "b2", "left", 2, 2, "TP", None, None, None),
+        (3, "soda", "b3", "same_class", 1, 1, "TP", 2, 1, "TP"),
+        (4, "soda", "b4", "entered", None, None, None, 1, 3, "FN"),
+    ]
+    [report] = data_files(f"{output_dir}/delivery_confusion_report")
+    assert report.read_text().splitlines()[1].startswith("TP,1,3,")
+    assert spark.table("delivered_market_sales").count() == 5
+
+
 def test_query_parameters_are_only_data(spark, messy_dir):
     found = repeat.brand_totals_export(spark, messy_dir, category="KIDS' CEREAL", quarter="2023Q1")
     assert set(rows(found, "category", "fis_quarter_id")) == {("KIDS' CEREAL", "2023Q1")}

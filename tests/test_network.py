@@ -1,4 +1,4 @@
-"""Network measures against brute force, on both the in-task and the distributed route."""
+"""Network measures against brute force, in one block and cut into many."""
 
 import random
 from itertools import combinations
@@ -15,7 +15,7 @@ from tillmark.operators.substitution.positioning import positioning_map
 from tillmark.plans import substitution
 
 SLICE = ["category", "fis_quarter_id"]
-BOTH_ROUTES = pytest.mark.parametrize("max_brands", [network.MAX_BRANDS_PER_TASK, 3])
+ANY_BLOCK_SIZE = pytest.mark.parametrize("block_size", [400, 4])
 
 
 def scored(links: list[tuple]) -> pd.DataFrame:
@@ -67,25 +67,25 @@ def all_merges(edges: pd.DataFrame) -> list:
     return [pytest.approx(merge) for merge in sorted(merges)]
 
 
-@BOTH_ROUTES
-def test_path_distances(spark, edges, max_brands):
-    paths = network.path_distances(to_spark(spark, edges), max_brands=max_brands)
+@ANY_BLOCK_SIZE
+def test_path_distances(spark, edges, block_size):
+    paths = network.path_distances(to_spark(spark, edges), block_size)
     assert rows(paths) == all_paths(edges)
 
 
-@BOTH_ROUTES
-def test_tree(spark, edges, max_brands):
-    assert rows(network.substitution_tree(to_spark(spark, edges), max_brands)) == all_merges(edges)
+@ANY_BLOCK_SIZE
+def test_tree(spark, edges, block_size):
+    assert rows(network.substitution_tree(to_spark(spark, edges), block_size)) == all_merges(edges)
 
 
-@BOTH_ROUTES
-def test_centrality_solves_its_equations(spark, edges, max_brands):
-    ranks = frame(network.substitution_centrality(to_spark(spark, edges), 0.3, max_brands))
+@ANY_BLOCK_SIZE
+def test_centrality_solves_its_equations(spark, edges, block_size):
+    ranks = frame(network.substitution_centrality(to_spark(spark, edges), 0.85, block_size))
     ranks = ranks.set_index(["category", "brand"])["centrality"].sort_index()
     sent = edges["chi_sq_pct"] * ranks[list(zip(edges["category"], edges["brand_x"]))].to_numpy()
     received = sent.groupby([edges["category"], edges["brand_y"]]).sum().to_numpy()
     brands = ranks.groupby("category").transform("size")
-    np.testing.assert_allclose(ranks, 0.7 / brands + 0.3 * received, atol=1e-12)
+    np.testing.assert_allclose(ranks, 0.15 / brands + 0.85 * received, atol=1e-12)
 
 
 def test_paths_and_trees_from_odd_lines(spark, messy_dir):
@@ -94,12 +94,12 @@ def test_paths_and_trees_from_odd_lines(spark, messy_dir):
     assert rows(substitution.substitution_tree(spark, messy_dir)) == all_merges(pairs)
 
 
-@pytest.mark.parametrize("landmarks", [64, 6])
-def test_the_map_keeps_groups_of_substitutes_together(spark, landmarks):
+@pytest.mark.parametrize("block_size", [400, 6])
+def test_the_map_keeps_groups_of_substitutes_together(spark, block_size):
     groups = ["ABCD", "EFGH", "IJKL"]
     links = [("soda", x, y, 10.0) for group in groups for x, y in combinations(group, 2)]
     links += [("soda", x, y, 0.1) for x, y in ("AE", "FI", "JB")] + [("pair", "", "A", 1.0)]
-    placed = frame(positioning_map(to_spark(spark, scored(links)), landmarks))
+    placed = frame(positioning_map(to_spark(spark, scored(links)), block_size))
     soda = placed[placed["category"] == "soda"].set_index("brand")
     point = soda["map_x"] + 1j * soda["map_y"]
     distances = {x + y: abs(point[x] - point[y]) for x, y in combinations("".join(groups), 2)}
@@ -108,6 +108,17 @@ def test_the_map_keeps_groups_of_substitutes_together(spark, landmarks):
     assert max(distances[p] for p in within) < min(distances[p] for p in distances.keys() - within)
 
 
+def test_two_minor_brands_that_substitute_each_other_lie_together(spark):
+    dice = random.Random(1)
+    majors = [f"major {number}" for number in range(70)]
+    links = [("soda", x, y, dice.uniform(50, 99)) for x, y in dice.sample([*combinations(majors, 2)], 600)]
+    links += [("soda", "p", "q", 2.0), ("soda", "p", majors[0], 0.2), ("soda", "q", majors[40], 0.2)]
+    placed = frame(positioning_map(to_spark(spark, scored(links)))).set_index("brand")
+    point = placed["map_x"] + 1j * placed["map_y"]
+    for one, other in ("pq", "qp"):
+        assert (point.drop(one) - point[one]).abs().idxmin() == other
+
+
 def test_the_map_places_every_brand_with_a_substitute(spark, messy_dir):
     placed = frame(substitution.brand_positioning_map(spark, messy_dir))
     pairs = sql_frame(messy_dir, "substitutes")

@@ -1,19 +1,21 @@
 """Readers, the warehouse, scratch space and versioned tables."""
 
 import os
+import re
+from decimal import Decimal
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows
-from tillmark.sources import versioned
+from tillmark.sources import scratch, versioned
+from tillmark.sources.database import Database
 from tillmark.sources.files import Folder
 from tillmark.sources.readers import read_csv, read_query
-from tillmark.sources.schemas import SchemaError, conform, declared_schema
+from tillmark.sources.schemas import SchemaError, adapt, conform, declared_schema
 from tillmark.sources.scratch import materialize, scratch_scope, shared_folder
-from tillmark.sources.warehouse import Warehouse, write_csv_report
+from tillmark.sources.warehouse import Warehouse, read_published, write_csv_report
 
 MONEY_AND_UNITS = declared_schema("purchase_lines", ["net_spend_amt", "item_qty"])
 
@@ -28,6 +30,25 @@ def test_mistyped_columns_are_named(spark):
         conform(spark.sql("SELECT 1D AS net_spend_amt, '2' AS item_qty"), MONEY_AND_UNITS, "t")
 
 
+def test_the_metrics_take_text_ids_and_double_amounts(spark):
+    given = spark.sql(
+        "SELECT 'h1' AS HSHD_ID, 20231 AS fis_quarter_id, 2BD AS item_qty, "
+        "explode(array(0.30000000000000004D, double('nan'))) AS net_spend_amt"
+    )
+    adapted = adapt(given, declared_schema("purchase_lines", map(str.lower, given.columns)), "t")
+    assert rows(adapted) == [("h1", "20231", 2, None), ("h1", "20231", 2, Decimal("0.3"))]
+
+
+def test_a_database_narrows_and_splits_a_read_and_spark_compares_exactly(spark):
+    database = Database("jdbc:derby:memory:reads;create=true", connections=3)
+    names = spark.sql("SELECT id, element_at(array('a', 'a ', 'b'), int(id % 3 + 1)) name FROM range(9)")
+    found = database.replace("names", names, name="a")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(name,a)" in plan and "numPartitions=3" in plan
+    assert rows(found, "id") == [(0,), (3,), (6,)]
+    assert database.read(spark, "names").where("name != 'a'").count() == 6
+
+
 def test_a_csv_needs_its_columns_and_types(spark, tmp_path):
     path = tmp_path / "market.csv"
     path.write_text("brand,total_us_sales\nA,plenty\n")
@@ -39,15 +60,44 @@ def test_a_csv_needs_its_columns_and_types(spark, tmp_path):
 
 def test_published_tables_can_be_queried_analyzed_and_dropped(spark, output_dir):
     spark.sql("CREATE DATABASE IF NOT EXISTS sales")
-    warehouse = Warehouse(spark, output_dir, "sales.weekly_")
+    warehouse = Warehouse(spark, output_dir, "sales.weekly_", column_statistics=True)
     warehouse.replace("names", spark.sql("SELECT explode(array('it\\'s', 'other')) AS Name"))
-    warehouse.gather_statistics("names", for_columns=True)
     found = read_query(spark, "SELECT * FROM sales.weekly_names WHERE name = :name", name="it's")
     assert found.columns == ["name"] and rows(found) == [("it's",)]
     assert ("distinct_count", "2") in rows(spark.sql("DESCRIBE EXTENDED sales.weekly_names Name"))
     for _ in range(2):
         warehouse.drop("names")
     assert not spark.catalog.tableExists("sales.weekly_names")
+    with pytest.raises(FileNotFoundError):
+        warehouse.read("names")
+    assert warehouse.replace("names", spark.range(3)).count() == warehouse.read("names").count() == 3
+
+
+def test_a_failed_replacement_leaves_the_published_table(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    for size in (1, 2, 3):
+        warehouse.replace("survivor", spark.range(size))
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.replace("survivor", spark.range(9).where("id < 8 OR raise_error('disk full') IS NULL"))
+        assert warehouse.read("survivor").count() == spark.table("survivor").count() == size
+
+
+def test_every_value_gets_a_partition_that_filters_prune(spark, output_dir):
+    values = ["2023_Q1", "2023_Q2", "2023 Q3", "007", "", " ", None, "a/b=%20:", "é", "L" * 300]
+    values.append("__HIVE_DEFAULT_PARTITION__")
+    given = spark.createDataFrame([(value, 1) for value in values], "quarter string, amount int")
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.replace("divided", given)
+    stored = warehouse.replace("divided", given, divide_by="quarter")
+    assert len(list(Path(output_dir).glob("divided/*/quarter_folder=*"))) == len(values)
+    for table in (stored, spark.table("divided")):
+        assert rows(table) == rows(given)
+        chosen = table.where("quarter IN ('2023 Q3', '')")
+        assert rows(chosen) == [("", 1), ("2023 Q3", 1)]
+        plan = spark._jvm.PythonSQLUtils.explainString(chosen._jdf.queryExecution(), "formatted")
+        assert re.search(r"PartitionFilters: .*2023 Q3", plan)
+    warehouse.drop("divided")
+    assert not any(map(spark.catalog.tableExists, ("divided", "divided_parts")))
 
 
 @pytest.mark.parametrize("name", ["", "..", "../input", "a b", "x;y"])
@@ -58,7 +108,7 @@ def test_a_table_name_cannot_leave_the_output_folder(spark, output_dir, name):
 
 def test_a_relative_output_folder_is_taken_from_the_working_folder(spark, tmp_path):
     Warehouse(spark, os.path.relpath(tmp_path / "out")).replace("ids", spark.range(2))
-    assert spark.read.parquet(f"{tmp_path}/out/ids").count() == 2
+    assert read_published(Folder(spark, tmp_path / "out/ids")).count() == 2
 
 
 def test_only_a_warehouses_own_table_is_dropped(spark, tmp_path):
@@ -95,14 +145,29 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert stored_tables() == before and outside.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.fixture
+def no_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.dir.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, no_shared_folder):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(spark)
+
+
+def test_a_job_given_only_an_output_folder_keeps_its_scratch_there(spark, output_dir, no_shared_folder):
+    @scratch.clears_scratch
+    def job(spark, input_dir, output_dir):
+        return materialize(spark.range(1)).inputFiles()
+
+    assert all(f"{output_dir}/scratch-" in file for file in job(spark, "unused", output_dir))
+    assert not list(Path(output_dir).iterdir())
 
 
-def test_versions_upsert_and_withdraw_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+def test_versions_upsert_and_withdraw_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     stored, expected = versioned.VersionedTable(Folder(spark, tmp_path), ["key"]), {}
     for version, changes in enumerate([{1: 1, 2: 2, 3: 3}, {2: 0}, {1: 5, 3: 0}, {2: 7}, {4: 4}]):
         values = spark.sql(f"SELECT inline(array({str(list(changes.items()))[1:-1]}))")
@@ -116,6 +181,7 @@ def test_versions_upsert_and_withdraw_across_snapshots(spark, tmp_path, monkeypa
             for key in changes.keys() & state
         )
     assert dict(rows(stored.read(1))) == {1: 1, 3: 3}
+    assert rows(spark.read.parquet(f"{tmp_path}/0000000004"), "key") == [(4,)]
     with pytest.raises(ValueError, match="already past version 0"):
         stored.upsert(0, stored.read())
 

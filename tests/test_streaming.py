@@ -112,7 +112,7 @@ def test_a_crash_in_a_batch_neither_loses_nor_doubles_rows(
     input_dir, upsert = write_tables(tmp_path / "input", **tables), VersionedTable.upsert
 
     def failing_upsert(stored, version, *arguments, **options):
-        is_doomed = version == 1 and stored.folder.path.endswith("/table")
+        is_doomed = version == 1 and stored.folder.path.endswith(("rate/table", "counts/table"))
         if crash_after_write or not is_doomed:
             upsert(stored, version, *arguments, **options)
         if is_doomed:
@@ -124,16 +124,39 @@ def test_a_crash_in_a_batch_neither_loses_nor_doubles_rows(
     assert_same(job(spark, input_dir, output_dir), sql_result(input_dir, job.__name__))
 
 
-def test_a_table_of_many_files_is_followed_where_it_lies(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("first_files", [1, 2, 5])
+def test_a_replay_takes_in_new_files_whatever_their_number(spark, tmp_path, output_dir, first_files):
     files = tmp_path / "purchase_lines.parquet"
     files.mkdir()
-    for arrivals in (range(3), range(3, 4)):
+    for arrivals in (range(first_files), [first_files], []):
         for n in arrivals:
             pq.write_table(arrow_table("purchase_lines", [line(n, n, "A")]), files / f"{n}.parquet")
-        weekly = streams.stream_weekly_brand_sales(spark, str(tmp_path), output_dir)
-        assert rows(weekly, "line_count") == [(arrivals.stop,)]
-    stored = Folder(spark, output_dir) / "live_weekly_sales"
-    assert "feed" not in stored.children() and len((stored / "table").children()) == 4
+        weekly = streams.stream_weekly_brand_sales(spark, str(tmp_path), output_dir, batches=2)
+        assert rows(weekly, "line_count") == [(len(list(files.iterdir())),)]
+
+
+@pytest.mark.parametrize(("limit", "versions"), [({}, 2), ({"max_batch_bytes": 8000}, 4)])
+def test_one_file_gives_several_batches_of_bounded_size(spark, tmp_path, output_dir, limit, versions):
+    input_dir = write_tables(tmp_path, purchase_lines=[line(n, n, "A") for n in range(8)])
+    weekly = streams.stream_weekly_brand_sales(spark, input_dir, output_dir, batches=2, **limit)
+    assert rows(weekly, "line_count") == [(8,)]
+    assert len(Folder(spark, f"{output_dir}/live_weekly_sales/table").children()) == versions
+
+
+@pytest.mark.parametrize("live_table", [purchases.LiveRepeatRates, purchases.LiveExposure])
+def test_a_batch_neither_reads_nor_writes_other_quarters(spark, deliver, tmp_path, live_table):
+    deliver(live_table, [line(1, 1, "A"), line(2, 2, "A", quarter="2023Q2")])
+    stored = set(tmp_path.glob("live/**/part-*"))
+    others = {file: file.read_bytes() for file in stored if "2023Q2" in str(pq.read_table(file))}
+    for file in others:
+        file.write_bytes(b"deliberately corrupted for the test")
+    deliver(live_table, [line(3, 3, "A")])
+    for file, content in others.items():
+        file.write_bytes(content)
+    revised = live_table(Folder(spark, tmp_path / "live")).read()
+    assert [row[2:4] for row in rows(revised)] == [("2023Q1", 2), ("2023Q2", 1)]
+    written = {file.parent.name for file in set(tmp_path.glob("live/**/part-*")) - stored}
+    assert len(written) == 1 and others and not list(tmp_path.glob("live/checkpoint/state"))
 
 
 def test_a_replayed_table_that_was_rewritten_is_refused(spark, tmp_path, output_dir):

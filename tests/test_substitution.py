@@ -76,15 +76,28 @@ def weighted_shares(bought: pd.DataFrame, weight: pd.Series) -> pd.Series:
     return (chi_sq / chi_sq.groupby("brand_x").transform("sum")).fillna(0)
 
 
-def test_sharded_intervals_equal_scoring_each_resample_from_scratch(spark, messy_dir):
+def test_households_get_independent_poisson_weights():
+    weights = resampling.resample_weights(np.arange(5000), resamples=40)[:, 1:]
+    assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, 0.368), abs=0.01)
+    assert np.abs(np.corrcoef(weights.T) - np.eye(40)).max() < 0.07
+
+
+@pytest.fixture
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_sharded_intervals_equal_scoring_each_resample_from_scratch(spark, messy_dir, small_batches):
     one_slice = "category = 'soda' AND fis_quarter_id = '2023Q1'"
     purchases = Inputs(spark, messy_dir).purchases_in_scope().where(one_slice)
     actual = frame(resampling.share_intervals(purchases, resamples=20, seed=5, pairs_per_shard=40))
     actual = actual.set_index(["brand_x", "brand_y"])
 
-    bought = frame(purchases.withColumn("bucket", resampling.household_bucket(seed=5)))
-    draws = resampling.bucket_draws(resamples=20, seed=5)
-    shares = pd.concat([weighted_shares(bought, draw[bought["bucket"]]) for draw in draws], axis=1)
+    bought = frame(purchases.withColumn("lot", resampling.household_lot(seed=5)))
+    draws = resampling.resample_weights(bought["lot"].to_numpy(), resamples=20).T[1:].astype(int)
+    shares = pd.concat([weighted_shares(bought, draw) for draw in draws], axis=1)
     shares = shares.loc[actual.index]
     assert len(actual) > 10
     np.testing.assert_allclose(actual["pct_low"], shares.quantile(0.025, axis=1), atol=1e-9)

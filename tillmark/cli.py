@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from tillmark.operators.growth.eligibility import GrowthRules
 from tillmark.plans.catalog import Plan, all_plans, publishes, summary
 from tillmark.session import build_session
+from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SchemaError
 from tillmark.sources.warehouse import Warehouse
 
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if publishes(plan):
             options |= {"output_dir": arguments.output, "prefix": arguments.prefix}
-        result = plan(spark, arguments.input, **options)
+        result = plan(spark, Sources(arguments.input, dict(arguments.source)), **options)
     except SchemaError as error:
         print(f"tillmark: {error}", file=sys.stderr)
         return 1
@@ -47,7 +48,15 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in all_plans().items():
         command = commands.add_parser(name, help=summary(plan), description=inspect.getdoc(plan))
         command.set_defaults(plan=plan)
-        command.add_argument("--input", required=True, help="folder with the input tables")
+        command.add_argument("--input", help="folder with the input tables")
+        command.add_argument(
+            "--source",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("INPUT", "TABLE_OR_QUERY"),
+            help="take an input from the catalog instead",
+        )
         command.add_argument("--output", help="folder to publish to")
         command.add_argument("--prefix", default="", help="prefix of the published tables' names")
         command.add_argument("--show", type=int, default=20, help="result rows to print")

@@ -9,7 +9,9 @@ from tillmark.functions.numeric import as_column
 # quantifiers keep matching linear and off the stack, however long the field is.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_FOLDER_SAFE = r"\A[0-9A-Za-z-]{1,64}\z"
+_FOLDER_SAFE = r"\A[ -~]{0,64}\z"
+
+SPELLED_OUT = "_"
 
 
 def csv_fields(line: Column | str, width: int) -> Column:
@@ -37,9 +39,11 @@ def loose_name(name: Column | str) -> Column:
 
 
 def folder_name(value: Column | str) -> Column:
-    """A partition folder for the value: itself if it is a plain id, otherwise ``other``.
+    """A partition folder of the value's own: its text after ``SPELLED_OUT``, or else its hash.
 
-    Folder names cannot hold empty or very long text, so the value stays in the files as well.
+    The prefix keeps empty text apart from null. Not every file system takes long or non-ASCII
+    names, so the value stays in the files as well.
     """
     column = as_column(value)
-    return F.when(column.rlike(_FOLDER_SAFE), column).otherwise("other")
+    spelled = F.when(column.rlike(_FOLDER_SAFE), F.concat(F.lit(SPELLED_OUT), column))
+    return F.coalesce(spelled, F.sha2(column, 256), F.lit("none"))

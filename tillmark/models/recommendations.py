@@ -1,22 +1,22 @@
 """Untried brands for each household, learned from what similar households buy."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import HOUSEHOLD, ITEM
+from tillmark.operators.core.grouping import apply_per_group_with
 from tillmark.operators.core.ordering import top_rows, with_position
 from tillmark.sources.scratch import materialize
 
-# Factorization brings all buyers of an item to one task, about 200 MB for this many households.
-HOUSEHOLDS_PER_MODEL = 2_000_000
-# Item factors are broadcast in blocks of at most this many, about 20 MB each.
-ITEMS_PER_BLOCK = 100_000
+# A scoring task holds the factors of this many households and items at most, about 4 MB each.
+BLOCK_SIZE = 20_000
 
 _FACTORS = 24
 _PURCHASES_PER_TASK = 2_000_000
@@ -25,17 +25,13 @@ _CELLS_PER_STEP = 4_000_000
 
 
 def recommend_brands(
-    baskets: DataFrame,
-    count: int = 10,
-    seed: int = 0,
-    households_per_model: int = HOUSEHOLDS_PER_MODEL,
-    items_per_block: int = ITEMS_PER_BLOCK,
+    baskets: DataFrame, count: int = 10, seed: int = 0, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each household's ``count`` best-scoring items among all that it has not bought.
 
-    Scores come from implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008), in which
-    more purchases mean more confidence. Very many households are divided at random among several
-    models, which splits a best seller's buyers; each is scored by the model that learned from it.
+    Scores come from one implicit-feedback matrix factorization of all households, in which more
+    purchases mean more confidence. Both the fit and the scoring work on blocks of households and
+    items whose number grows with the data, and no factors pass through the driver.
     """
     bought = materialize(
         baskets.groupBy(HOUSEHOLD, *ITEM).agg(F.log1p(F.count("*")).alias("rating"))
@@ -44,13 +40,13 @@ def recommend_brands(
     ratings = materialize(
         bought.join(households, HOUSEHOLD).join(items, list(ITEM)).select("user", "item", "rating")
     )
-    item_blocks = _even_ranges(items.count(), items_per_block)
-    offers = ratings.withColumnRenamed("rating", "score").where(F.lit(False))
-    for users in _even_ranges(households.count(), households_per_model):
-        own = ratings.where(_within("user", users))
-        model = _factorize(own, seed)
-        for block in item_blocks:
-            offers = offers.unionByName(_best_of_block(model, own, block, count))
+    if purchases := ratings.count():
+        als = ALS(implicitPrefs=True, rank=_FACTORS, regParam=0.3, alpha=3.0, maxIter=6, seed=seed)
+        model = als.setNumBlocks(8 + purchases // _PURCHASES_PER_TASK).fit(ratings)
+        blocks = [math.ceil(side.count() / block_size) for side in (households, items)]
+        offers = _best_of_each_block(model, ratings, *blocks, count)
+    else:
+        offers = ratings.withColumnRenamed("rating", "score")
     best = top_rows(offers, count, [F.desc("score"), "item"], ["user"], "offer_rank")
     named = best.join(households, "user").join(items, "item")
     return named.select(HOUSEHOLD, "offer_rank", *ITEM, "score")
@@ -62,61 +58,38 @@ def _numbered(bought: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return positions.select(*key, (F.col("position") - 1).cast("int").alias(name))
 
 
-def _even_ranges(total: int, at_most: int) -> list[range]:
-    parts = math.ceil(total / at_most)
-    return [range(part * total // parts, (part + 1) * total // parts) for part in range(parts)]
-
-
-def _within(number: str, span: range) -> Column:
-    return F.col(number).between(span.start, span.stop - 1)
-
-
-def _factorize(ratings: DataFrame, seed: int) -> ALSModel:
-    blocks = 8 + ratings.count() // _PURCHASES_PER_TASK
-    als = ALS(implicitPrefs=True, rank=_FACTORS, regParam=0.3, alpha=3.0, maxIter=6, seed=seed)
-    return als.setNumBlocks(blocks).fit(ratings)
-
-
-def _item_factors(model: ALSModel, block: range) -> np.ndarray:
-    """A row per item of the block; zeros for items that none of the model's households bought."""
-    factors = np.zeros((len(block), _FACTORS))
-    for item, learned in model.itemFactors.where(_within("id", block)).collect():
-        factors[item - block.start] = learned
-    return factors
-
-
-def _best_of_block(model: ALSModel, ratings: DataFrame, block: range, count: int) -> DataFrame:
-    """Each household's best unbought items of one block; only these leave the task."""
-    item_factors = ratings.sparkSession.sparkContext.broadcast(_item_factors(model, block))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = max(1, _CELLS_PER_STEP // len(item_factors.value))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                best = _best_unbought(batch[start : start + step], item_factors.value, count)
-                yield best.assign(item=best["item"] + block.start)
-
-    known = (
-        ratings.where(_within("item", block))
-        .groupBy("user")
-        .agg(F.collect_list(F.col("item") - block.start).alias("bought"))
-    )
-    users = model.userFactors.withColumnRenamed("id", "user").join(known, "user", "left")
-    return users.mapInPandas(score, "user int, item int, score double")
-
-
-def _best_unbought(users: pd.DataFrame, item_factors: np.ndarray, count: int) -> pd.DataFrame:
-    scores = np.stack(users["features"].to_numpy()) @ item_factors.T
-    for row, bought in enumerate(users["bought"]):
-        if bought is not None:
-            scores[row, bought] = -np.inf
-    width = min(count, len(item_factors))
-    items = np.argpartition(-scores, width - 1, axis=1)[:, :width]
-    best = pd.DataFrame(
-        {
-            "user": users["user"].to_numpy().repeat(width),
-            "item": items.ravel(),
-            "score": np.take_along_axis(scores, items, axis=1).ravel(),
+def _best_of_each_block(
+    model: ALSModel, ratings: DataFrame, user_blocks: int, item_blocks: int, count: int
+) -> DataFrame:
+    """Each household's best unbought items of each item block; only these leave a task."""
+
+    def dealt(factors: DataFrame, own: str, own_blocks: int, other: str, blocks: int) -> DataFrame:
+        placed = factors.withColumn(own, F.col("id") % own_blocks)
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    known = ratings.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("bought"))
+    users = dealt(model.userFactors.join(known, "id"), "users", user_blocks, "items", item_blocks)
+    items = dealt(model.itemFactors, "items", item_blocks, "users", user_blocks)
+    score, added = partial(_best_unbought, count=count), "user int, item int, score double"
+    return apply_per_group_with(users, items, ["users", "items"], score, added)
+
+
+def _best_unbought(users: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:
+    item_ids, item_factors = pd.Index(items["id"]), np.stack(items["features"]).astype(float)
+    width, step = min(count, len(items)), max(1, _CELLS_PER_STEP // len(items))
+    parts = []
+    for start in range(0, len(users), step):
+        some = users[start : start + step]
+        scores = np.stack(some["features"]) @ item_factors.T
+        row = np.repeat(np.arange(len(some)), some["bought"].map(len))
+        column = item_ids.get_indexer(np.concatenate(some["bought"].to_numpy()))
+        scores[row[column >= 0], column[column >= 0]] = -np.inf
+        chosen = np.argpartition(-scores, width - 1, axis=1)[:, :width]
+        found = {
+            "user": some["id"].to_numpy().repeat(width),
+            "item": item_ids[chosen.ravel()],
+            "score": np.take_along_axis(scores, chosen, axis=1).ravel(),
         }
-    )
+        parts.append(pd.DataFrame(found))
+    best = pd.concat(parts)
     return best[np.isfinite(best["score"])]

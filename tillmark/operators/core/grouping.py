@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tillmark.sources.scratch import materialize
 
+_FEW_SALTS = 32
+
 
 def attach(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``values``, which has one row per ``by`` group. Null is a group too.
@@ -39,6 +42,20 @@ def attach_spread(
     return attach(salted, fetched, [*by, "_salt"]).drop("_salt")
 
 
+def attach_few(
+    rows: DataFrame, values: DataFrame, by: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """An inner join for few groups of many rows each, which are salted by their ``spread`` columns.
+
+    Each row of ``values`` is copied for every salt, so a group spreads over many tasks even where
+    the copies are too large for Spark to broadcast.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(_FEW_SALTS)))
+    copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_FEW_SALTS - 1))))
+    added = [name for name in values.columns if name not in by]
+    return salted.join(copies, [*by, "_salt"]).select(*rows.columns, *added)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the frame's session shuffles into."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -88,6 +105,17 @@ def apply_per_group_with(
     return groups.applyInPandas(solve_group, schema)
 
 
+def number_names(*columns: pd.Series) -> tuple[np.ndarray, ...]:
+    """The distinct names in code point order, followed by each column as indexes into them.
+
+    ``pd.factorize`` would not do: it ignores whatever follows a NUL character.
+    """
+    names = sorted(set().union(*columns))
+    index = {name: number for number, name in enumerate(names)}
+    numbered = (np.fromiter(map(index.get, column), "int64") for column in columns)
+    return np.array(names, dtype=object), *numbered
+
+
 def _result_schema(rows: DataFrame, by: Sequence[str], added: str) -> StructType:
     return StructType([*rows.select(*by).schema, *StructType.fromDDL(added)])
 

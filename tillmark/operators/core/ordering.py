@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.operators.core.grouping import attach
 from tillmark.sources.scratch import materialize
 
-_RANGE, _SEQUENCE, _EVERYTHING = "_range", "_sequence", "_everything"
+_RANGE, _SEQUENCE = "_range", "_sequence"
 
 
 def with_position(
@@ -25,36 +25,42 @@ def with_position(
     has in earlier ranges. ``order`` should end in a unique column, which lets a run of equal values
     span ranges. The sorted rows are stored, so a retried task cannot renumber them.
     """
-    ranged = materialize(
-        df.orderBy(*by, *order).withColumns(
-            {
-                _RANGE: F.spark_partition_id(),
-                _SEQUENCE: F.monotonically_increasing_id(),
-                _EVERYTHING: F.lit(True),
-            }
-        )
+    ranged = _sorted_into_ranges(df, [*by, *order])
+    counts = ranged.groupBy(_RANGE, *by).agg(
+        F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last")
     )
-    group = Window.partitionBy(_EVERYTHING, *by)
-    offsets = materialize(
-        ranged.groupBy(_EVERYTHING, _RANGE, *by)
-        .agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
-        .select(
-            _RANGE,
-            *by,
-            (F.sum("_rows").over(group.orderBy(_RANGE)) - F.col("_last")).alias("_offset"),
-            F.sum("_rows").over(group).alias(size),
-        )
-    )
-    numbered = (F.col(_SEQUENCE) + F.col("_offset")).alias(position)
-    return attach(ranged, offsets, [_RANGE, *by]).select(*df.columns, numbered, size)
+    if by:
+        group = Window.partitionBy(*by)
+        offset = (F.sum("_rows").over(group.orderBy(_RANGE)) - F.col("_last")).alias("_offset")
+        offsets = counts.select(_RANGE, *by, offset, F.sum("_rows").over(group).alias(size))
+        placed = attach(ranged, materialize(offsets), [_RANGE, *by])
+    else:
+        offsets, total = _range_offsets(counts)
+        placed = ranged.withColumns({"_offset": offsets[F.col(_RANGE)], size: total})
+    return placed.select(*df.columns, (F.col(_SEQUENCE) + F.col("_offset")).alias(position), size)
+
 
+def with_dense_rank(
+    df: DataFrame, value: Column, by: Sequence[str], name: str, unique: Sequence[str] = ()
+) -> DataFrame:
+    """Add the dense rank of a value within its ``by`` group, the highest value first.
 
-def with_dense_rank(df: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
-    """Add the dense rank of a value within its ``by`` group, the highest value first."""
-    valued = df.withColumn("_value", value)
-    levels = valued.select(*by, "_value").distinct()
-    ranks = with_position(levels, [F.desc("_value")], by, name).select(*by, "_value", name)
-    return attach(valued, ranks, [*by, "_value"]).drop("_value")
+    One sort deals the rows into ranges, and the ``unique`` columns let a run of ties span several.
+    A rank is the one within the range plus the values that earlier ranges have finished.
+    """
+    descending, group = F.desc("_value"), Window.partitionBy(*by).orderBy(_RANGE)
+    ranged = _sorted_into_ranges(df.withColumn("_value", value), [*by, descending, *unique])
+    levels = ranged.groupBy(_RANGE, *by).agg(
+        F.count_distinct(F.struct("_value")).alias("_levels"),
+        F.min_by("_value", _SEQUENCE).alias("_first"),
+        F.max_by("_value", _SEQUENCE).alias("_final"),
+    )
+    finished = F.col("_levels") - F.lead("_first").over(group).eqNullSafe(F.col("_final")).cast("int")
+    offset = (F.sum("_finished").over(group) - F.col("_finished")).alias("_offset")
+    offsets = levels.withColumn("_finished", finished).select(_RANGE, *by, offset)
+    within = F.dense_rank().over(Window.partitionBy(_RANGE, *by).orderBy(descending))
+    placed = attach(ranged.withColumn("_within", within), offsets, [_RANGE, *by])
+    return placed.select(*df.columns, (F.col("_within") + F.col("_offset")).alias(name))
 
 
 def with_sorted_id(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -71,3 +77,18 @@ def top_rows(
     """
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)
+
+
+def _sorted_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    marks = {_RANGE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
+    return materialize(df.orderBy(*order).withColumns(marks))
+
+
+def _range_offsets(counts: DataFrame) -> tuple[Column, Column]:
+    """Each range's offset and the total as literals; there is one range per shuffle partition."""
+    ranges = sorted(counts.collect())
+    offsets, total = [0] * (ranges[-1][_RANGE] + 1 if ranges else 1), 0
+    for number, rows, last in ranges:
+        total += rows
+        offsets[number] = total - last
+    return F.from_json(F.lit(str(offsets)), "array<long>"), F.lit(total).cast("long")

@@ -5,19 +5,19 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillmark.columns import BRAND, CATEGORY, MODEL, MODEL_INPUTS, ROW_ID
 from tillmark.functions.numeric import finite, or_zero
 from tillmark.functions.predicates import filled
+from tillmark.operators.core.grouping import attach
 from tillmark.operators.core.ordering import top_rows
 from tillmark.sources.schemas import require_columns
 
 PredictorFactory = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
-_CONSTANT = "(constant)"
 _TERM_NUMBERS = ("lower_bound", "upper_bound", "base", "slope")
 
 
@@ -42,20 +42,19 @@ def score_additive_models(features: DataFrame, terms: DataFrame) -> DataFrame:
     """Every row's prediction under each model of a table of piecewise linear terms.
 
     A term adds ``base + slope * value`` where its input lies within its bounds, and a term without
-    an input always adds its base. Terms that hold a non-finite number are skipped.
+    an input always adds its base. Terms that hold a non-finite number are skipped. The saved
+    models travel with the tasks as one value, so no row is shuffled.
     """
-    values = {name: or_zero(finite(F.col(name).cast("double"))) for name in MODEL_INPUTS}
-    values[_CONSTANT] = F.lit(0.0)
-    value, is_constant = F.col("value"), F.col("feature") == _CONSTANT
-    outside = (value < F.col("lower_bound")) | (value >= F.col("upper_bound"))
-    return (
-        features.withColumns(values)
-        .unpivot(ROW_ID, list(values), "feature", "value")
-        .join(_usable_terms(terms), "feature")
-        .where(is_constant | ~outside.eqNullSafe(True))
-        .groupBy(ROW_ID, MODEL)
-        .agg(F.sum(F.col("base") + F.col("slope") * value).alias("prediction"))
-    )
+    inputs = [or_zero(finite(F.col(name).cast("double"))) for name in MODEL_INPUTS]
+    rows = features.select(ROW_ID, F.array(F.lit(0.0), *inputs).alias("values"))
+
+    def add(total: Column, term: Column) -> Column:
+        value = F.col("values")[term["input"]]
+        outside = (term["input"] > 0) & ((value < term.lower_bound) | (value >= term.upper_bound))
+        return F.when(outside, total).otherwise(total + term.base + term.slope * value)
+
+    scored = attach(rows, _packed_models(terms)).select(ROW_ID, "values", F.inline("models"))
+    return scored.select(ROW_ID, MODEL, F.aggregate("terms", F.lit(0.0), add).alias("prediction"))
 
 
 def attach_predictions(
@@ -87,10 +86,12 @@ def prediction_leaders(current: DataFrame, count: int = 10) -> DataFrame:
     return leaders.select(MODEL, CATEGORY, "leader_rank", ROW_ID, BRAND, "prediction")
 
 
-def _usable_terms(terms: DataFrame) -> DataFrame:
-    """The finite terms, and a zero constant per model so that every model scores every row."""
-    usable = terms.where(F.isnull("feature") | F.col("feature").isin(*MODEL_INPUTS))
+def _packed_models(terms: DataFrame) -> DataFrame:
+    """One row with all ``models`` and their finite terms. ``input`` counts from 1; 0 is none."""
+    usable = F.isnull("feature") | F.col("feature").isin(*MODEL_INPUTS)
     for number in _TERM_NUMBERS:
-        usable = usable.where(F.equal_null(number, finite(number)))
-    zeros = terms.select(MODEL, F.lit(0.0).alias("base"), F.lit(0.0).alias("slope")).distinct()
-    return usable.unionByName(zeros, allowMissingColumns=True).fillna({"feature": _CONSTANT})
+        usable &= F.equal_null(number, finite(number))
+    place = or_zero(F.array_position(F.lit(list(MODEL_INPUTS)), F.col("feature"))).cast("int")
+    term = F.when(usable, F.struct(place.alias("input"), *_TERM_NUMBERS))
+    models = terms.groupBy(MODEL).agg(F.sort_array(F.collect_list(term)).alias("terms"))
+    return models.agg(F.collect_list(F.struct(MODEL, "terms")).alias("models"))

@@ -102,7 +102,7 @@ def quantile_bucket(
 
 def category_rank(df: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the dense rank by descending score within the category; null is one category."""
-    return with_dense_rank(df, at_decimals(score), [*by, CATEGORY], name)
+    return with_dense_rank(df, at_decimals(score), [*by, CATEGORY], name, [ROW_ID])
 
 
 def winner_cutoff(ranked: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.columns import MODEL, ROW_ID
+from tillmark.columns import ITEM, MODEL, ROW_ID
 from tillmark.functions.aggregates import correlation
 from tillmark.functions.numeric import ratio
 from tillmark.operators.core.grouping import attach
@@ -119,8 +119,27 @@ def quintile_profile(scored: DataFrame) -> DataFrame:
 
 def misclassification_profile(scored: DataFrame) -> DataFrame:
     """Mean growth, prediction and size of the brands in each confusion class."""
-    label = F.coalesce(*(F.when(_is_class(name), name) for name in _CLASSES))
-    return scored.groupBy(label.alias("classification")).agg(*_profile(CLASS_MEASURES))
+    return scored.groupBy(_class_label().alias("classification")).agg(*_profile(CLASS_MEASURES))
+
+
+def backtest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every brand row of two backtests, with its ranks and class in each and how it changed."""
+    figures = {"actual_rank": F.col("actual_rank"), "pred_rank": F.col("pred_rank")}
+    figures |= {"class": _class_label(), "item": F.struct(*ITEM)}
+    before, after = (
+        scored.select(ROW_ID, *(column.alias(f"{side}_{name}") for name, column in figures.items()))
+        for side, scored in (("old", old), ("new", new))
+    )
+    change = (
+        F.when(F.isnull("old_class"), "entered")
+        .when(F.isnull("new_class"), "left")
+        .when(F.col("old_class") == F.col("new_class"), "same_class")
+        .otherwise("reclassified")
+    )
+    item = [F.coalesce("new_item", "old_item")[name].alias(name) for name in ITEM]
+    return before.join(after, ROW_ID, "full").select(
+        ROW_ID, *item, change.alias("change_type"), *before.columns[1:-1], *after.columns[1:-1]
+    )
 
 
 def winner_profile(ranking: DataFrame, rules: GrowthRules = DEFAULT_RULES) -> DataFrame:
@@ -188,6 +207,10 @@ def _roc_area(ranked: DataFrame) -> DataFrame:
     return levels.groupBy(MODEL).agg(ratio(others_below, winners * (rows - winners)).alias("auc"))
 
 
+def _class_label() -> Column:
+    return F.coalesce(*(F.when(_is_class(name), name) for name in _CLASSES))
+
+
 def _is_class(name: str) -> Column:
     actual, predicted = _CLASSES[name]
     return (F.col("actual_winner") == actual) & (F.col("predicted_winner") == predicted)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import CONVERTED_HOUSEHOLD, HOUSEHOLD, QUARTER
+from tillmark.columns import BASKET, CONVERTED_HOUSEHOLD, HOUSEHOLD, QUARTER
 from tillmark.functions.numeric import or_zero
 from tillmark.functions.predicates import filled
 from tillmark.operators.core.components import connected_components
+from tillmark.operators.core.grouping import attach_spread
 from tillmark.operators.core.ordering import with_position
 from tillmark.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
 def merge_households(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows with each household id replaced by that of its identity group."""
     merged = groups.where(F.col(HOUSEHOLD) != F.col("group_id")).select(HOUSEHOLD, "group_id")
-    renamed = rows.join(merged, HOUSEHOLD, "left")
+    renamed = attach_spread(rows, merged, [HOUSEHOLD], [BASKET])
     return renamed.withColumn(HOUSEHOLD, F.coalesce("group_id", HOUSEHOLD)).select(*rows.columns)
 
 
@@ -60,4 +61,6 @@ def draw_panel(lines: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
 
 def panel_lines(lines: DataFrame, panel: DataFrame) -> DataFrame:
     """All lines of the panel's households, each with its household's ``weight``."""
-    return lines.join(panel.select(HOUSEHOLD, "weight"), HOUSEHOLD)
+    weights = panel.select(HOUSEHOLD, "weight")
+    weighted = attach_spread(lines.where(filled(HOUSEHOLD)), weights, [HOUSEHOLD], [BASKET])
+    return weighted.where(filled("weight"))

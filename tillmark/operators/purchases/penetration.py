@@ -66,6 +66,14 @@ def exposure(baskets: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     return exposed_households(baskets, household_store_weeks(baskets), grid)
 
 
+def stored_store_weeks(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of ``exposed_households``, deduplicated and stored in one pass."""
+    both = F.expr(f"stack(2, {CATEGORY}, {BRAND}, NULL, NULL, NULL, {HOUSEHOLD})")
+    sightings = baskets.where(filled(*STORE_WEEK)).select(*STORE_WEEK, both.alias(*ITEM, HOUSEHOLD))
+    stored, is_brand = materialize(sightings.distinct()), F.isnull(HOUSEHOLD)
+    return stored.where(is_brand).drop(HOUSEHOLD), stored.where(~is_brand).drop(*ITEM)
+
+
 def adjusted_penetration(totals: DataFrame, exposed: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``tot_hhs`` and ``penetration``, the buyers (``brand_hhs``) over the exposed households.
 

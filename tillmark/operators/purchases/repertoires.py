@@ -10,7 +10,7 @@ from tillmark.columns import BASKET, BRAND, HOUSEHOLD, ITEM, SLICE
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import ratio
 from tillmark.operators.core.cooccurrence import co_occurrences
-from tillmark.operators.core.grouping import attach
+from tillmark.operators.core.grouping import attach, attach_few
 from tillmark.operators.core.ordering import with_sorted_id
 from tillmark.sources.scratch import materialize
 
@@ -138,7 +138,7 @@ def _pick_next(weighted: DataFrame, chosen: DataFrame) -> DataFrame:
     """Append the best next brand to each slice's ``picks``; fully reached slices drop out."""
     best = F.min_by(F.struct("added_hhs", BRAND), F.struct(-F.col("added_hhs"), BRAND))
     return (
-        weighted.join(chosen, list(SLICE))
+        attach_few(weighted, chosen, SLICE, ["brands"])
         .where(~F.arrays_overlap("brands", f"picks.{BRAND}"))
         .select(*SLICE, F.explode("brands").alias(BRAND), "households")
         .groupBy(*SLICE, BRAND)
@@ -155,7 +155,7 @@ def _extend_prefixes(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     extensions = frequent.groupBy(*SLICE, "prefix").agg(sorted_set(BRAND).alias("frequent"))
     later = F.slice("brands", F.col("index") + 2, F.size("brands"))
     return (
-        rows.join(extensions, [*SLICE, "prefix"])
+        attach_few(rows, extensions, [*SLICE, "prefix"], ["brands"])
         .withColumn("brands", F.array_intersect("brands", "frequent"))
         .select("*", F.posexplode("brands").alias("index", BRAND))
         .where(F.col("index") < F.size("brands") - 1)

@@ -1,29 +1,25 @@
 """Substitution scores read as a network of brands, one network per slice.
 
-A network's size depends on the category's range, not on the number of purchases. Spark spreads the
-networks over its tasks, which solve each with a few matrix operations. Networks of more than
-``max_brands`` brands are never put in one task; they get the same answer from joins.
+Networks are cut into tiles or shards of bounded size, so no task holds all pairs of a large one.
 """
 
-from collections.abc import Callable, Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, BRAND_PAIR, SLICE
+from tillmark.operators.core.closure import BLOCK_NODES, SHORTEST, TOTAL_FLOW, path_closure
 from tillmark.operators.core.components import least_linked
-from tillmark.operators.core.grouping import apply_per_group
+from tillmark.operators.core.grouping import apply_per_group, attach_few, number_names
 from tillmark.operators.substitution.scores import PAIR_KEY, strength
 from tillmark.sources.scratch import materialize
 
-# A matrix over this many brands takes 8 MB.
-MAX_BRANDS_PER_TASK = 1000
 DAMPING = 0.85
+LINKS_PER_SHARD = 200_000
 
-_CENTRALITY_TOLERANCE = 1e-13
-_STEPS_PER_PLAN = 4
+_SHARDS_PER_MERGE = 8
+_AS_EDGE = {"brand_x": "source", "brand_y": "target"}
 
 
 def substitution_groups(closest: DataFrame) -> DataFrame:
@@ -36,61 +32,52 @@ def substitution_groups(closest: DataFrame) -> DataFrame:
 
 
 def substitution_centrality(
-    scores: DataFrame, damping: float = DAMPING, max_brands: int = MAX_BRANDS_PER_TASK
+    scores: DataFrame, damping: float = DAMPING, block_brands: int = BLOCK_NODES
 ) -> DataFrame:
-    """PageRank over substitution shares: where a shopper who keeps switching tends to end up."""
-
-    def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        brands, source, target = number_brands(edges)
-        system = np.eye(len(brands))
-        system[target, source] -= damping * edges["chi_sq_pct"].to_numpy()
-        restart = np.full(len(brands), (1 - damping) / len(brands))
-        return pd.DataFrame({BRAND: brands, "centrality": np.linalg.solve(system, restart)})
-
-    return _by_size(
-        scores.select(*PAIR_KEY, "chi_sq_pct"),
-        SLICE,
-        max_brands,
-        small=lambda edges: apply_per_group(edges, SLICE, solve, "brand string, centrality double"),
-        large=lambda edges: _iterate_centrality(edges, damping),
-    )
-
+    """PageRank over substitution shares: where a shopper who keeps switching tends to end up.
 
-def path_distances(
-    steps: DataFrame,
-    length: str = "chi_dist",
-    by: Sequence[str] = SLICE,
-    max_brands: int = MAX_BRANDS_PER_TASK,
-) -> DataFrame:
-    """For all brands that some path joins, the least total ``length`` and the fewest steps."""
-    added = "brand_x string, brand_y string, path_dist double, min_steps int"
-    return _by_size(
-        steps.select(*by, *BRAND_PAIR, F.col(length).alias("length")),
-        by,
-        max_brands,
-        small=lambda edges: apply_per_group(edges, by, _floyd_warshall, added),
-        large=lambda edges: _relax_paths(edges, by),
-    )
+    It is solved exactly, from the damped flow along all paths, and so needs no iteration to
+    converge. Scores come in mirrored pairs, so every brand receives some flow.
+    """
+    steps = scores.withColumnsRenamed(_AS_EDGE).withColumn("flow", damping * F.col("chi_sq_pct"))
+    flows = path_closure(steps, SLICE, ["flow"], TOTAL_FLOW, block_brands)
+    centrality = (1 - damping) / F.max("nodes") * (1 + F.sum("flow"))
+    return flows.groupBy(*SLICE, F.col("target").alias(BRAND)).agg(centrality.alias("centrality"))
 
 
-def substitution_tree(scores: DataFrame, max_brands: int = MAX_BRANDS_PER_TASK) -> DataFrame:
-    """Single-linkage merges of each slice's brands, the strongest substitutes first."""
-    pairs = scores.where(F.col("brand_x") < F.col("brand_y"))
-    links = pairs.select(*PAIR_KEY, "chi_sq", strength().alias("strength"))
-    needed = _by_size(links, SLICE, max_brands, lambda edges: edges.drop("brands"), _thin_links)
-    added = "merge_step int, brand_x string, brand_y string, chi_sq double, cluster_size bigint"
-    return apply_per_group(needed, SLICE, _merges, added)
+def path_distances(scores: DataFrame, block_brands: int = BLOCK_NODES) -> DataFrame:
+    """For all brands that some path joins, the least total ``chi_dist`` and the fewest steps."""
+    steps = scores.withColumnsRenamed(_AS_EDGE).withColumn("steps", F.lit(1.0))
+    paths = path_closure(steps, SLICE, ["chi_dist", "steps"], SHORTEST, block_brands)
+    between = paths.where(F.col("source") != F.col("target"))
+    found = between.select(*SLICE, "source", "target", "chi_dist", F.col("steps").cast("int"))
+    return found.toDF(*PAIR_KEY, "path_dist", "min_steps")
 
 
-def number_names(*columns: pd.Series) -> tuple[np.ndarray, ...]:
-    """The distinct names in code point order, followed by each column as indexes into them.
+def substitution_tree(scores: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
+    """Single-linkage merges of each slice's brands, the strongest substitutes first.
 
-    ``pd.factorize`` would not do: it ignores whatever follows a NUL character.
+    A link that closes a cycle within a shard closes it in the whole network too. So each shard
+    passes on only its own merges, fewer than one per brand, and eight such forests are merged at a
+    time until a slice has one.
     """
-    names = sorted(set().union(*columns))
-    index = {name: number for number, name in enumerate(names)}
-    numbered = (np.fromiter(map(index.get, column), "int64") for column in columns)
-    return np.array(names, dtype=object), *numbered
+    pairs = scores.where(F.col("brand_x") < F.col("brand_y"))
+    links = materialize(pairs.select(*PAIR_KEY, "chi_sq", strength().alias("strength")))
+    shards = F.ceil(F.count("*") / links_per_shard).alias("shards")
+    sizes = materialize(links.groupBy(*SLICE).agg(shards))
+    last_shard = sizes.agg(F.max("shards") - 1).first()[0]
+    sharded = attach_few(links, sizes, SLICE, BRAND_PAIR)
+    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64(*BRAND_PAIR), "shards"))
+    added = (
+        "merge_step int, brand_x string, brand_y string, chi_sq double, cluster_size bigint, "
+        "strength double"
+    )
+    while True:
+        forests = apply_per_group(sharded, [*SLICE, "shard"], _merges, added)
+        if not last_shard:
+            return forests.drop("shard", "strength")
+        sharded = forests.withColumn("shard", F.floor(F.col("shard") / _SHARDS_PER_MERGE))
+        last_shard //= _SHARDS_PER_MERGE
 
 
 def number_brands(edges: pd.DataFrame) -> tuple[np.ndarray, ...]:
@@ -98,23 +85,6 @@ def number_brands(edges: pd.DataFrame) -> tuple[np.ndarray, ...]:
     return number_names(edges["brand_x"], edges["brand_y"])
 
 
-def _by_size(
-    edges: DataFrame,
-    by: Sequence[str],
-    max_brands: int,
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Send each network down the route that suits its number of ``brands``."""
-    edges = materialize(edges)
-    ends = edges.select(*by, F.explode(F.array(*BRAND_PAIR)).alias(BRAND))
-    sizes = materialize(ends.groupBy(*by).agg(F.count_distinct(BRAND).alias("brands")))
-    sized, fits = edges.join(sizes, list(by)), F.col("brands") <= max_brands
-    if sizes.where(~fits).isEmpty():
-        return small(edges)
-    return small(sized.where(fits)).unionByName(large(materialize(sized.where(~fits))))
-
-
 def _mutual_groups(closest: pd.DataFrame) -> pd.DataFrame:
     brands, source, target = number_brands(closest)
     mutual = np.isin(source * len(brands) + target, target * len(brands) + source)
@@ -123,81 +93,18 @@ def _mutual_groups(closest: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({BRAND: brands, "group_brand": brands[root], "group_size": sizes})
 
 
-def _iterate_centrality(edges: DataFrame, damping: float) -> DataFrame:
-    """Power iteration. Scores come in mirrored pairs, so every brand receives some share."""
-    brand = [*SLICE, "brand_x"]
-    received = damping * F.sum(F.col("centrality") * F.col("chi_sq_pct"))
-    updated = ((1 - damping) / F.max("brands") + received).alias("centrality")
-    ranks = edges.groupBy(*brand).agg((1 / F.max("brands")).alias("centrality"))
-    while True:
-        previous = ranks.withColumnRenamed("centrality", "previous")
-        for _ in range(_STEPS_PER_PLAN):
-            inflows = edges.join(ranks, brand).groupBy(*SLICE, "brand_y")
-            ranks = inflows.agg(updated).withColumnRenamed("brand_y", "brand_x")
-        ranks = materialize(ranks)
-        moved = F.abs(F.col("centrality") - F.col("previous")) > _CENTRALITY_TOLERANCE
-        if ranks.join(previous, brand).where(moved).isEmpty():
-            return ranks.withColumnRenamed("brand_x", BRAND)
-
-
-def _floyd_warshall(edges: pd.DataFrame) -> pd.DataFrame:
-    brands, source, target = number_brands(edges)
-    lengths, steps = both = np.full((2, len(brands), len(brands)), np.inf)
-    lengths[source, target], steps[source, target] = edges["length"].to_numpy(), 1
-    for via in range(len(brands)):
-        np.minimum(both, both[:, :, via, None] + both[:, None, via, :], out=both)
-    np.fill_diagonal(steps, np.inf)
-    x, y = np.nonzero(np.isfinite(steps))
-    found = {"path_dist": lengths[x, y], "min_steps": steps[x, y].astype("int32")}
-    return pd.DataFrame({"brand_x": brands[x], "brand_y": brands[y], **found})
-
-
-def _relax_paths(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Extend the paths that the last pass improved by one step, until none improves."""
-    pair = [*by, *BRAND_PAIR]
-    onward = edges.select(*pair, "length").toDF(*by, "via", "brand_y", "length")
-    best = [F.min("path_dist").alias("path_dist"), F.min("min_steps").alias("min_steps")]
-    paths = improved = edges.select(*pair, "length", F.lit(1)).toDF(*pair, "path_dist", "min_steps")
-    while not improved.isEmpty():
-        longer = (
-            improved.withColumnRenamed("brand_y", "via")
-            .join(onward, [*by, "via"])
-            .where(F.col("brand_x") != F.col("brand_y"))
-            .selectExpr(*pair, "path_dist + length AS path_dist", "min_steps + 1 AS min_steps")
-        )
-        known = paths.withColumn("known_dist", F.col("path_dist"))
-        merged = materialize(
-            known.unionByName(longer, allowMissingColumns=True)
-            .groupBy(*pair)
-            .agg(*best, F.min("known_dist").alias("known_dist"))
-        )
-        paths = merged.drop("known_dist")
-        improved = merged.where(~F.equal_null("path_dist", "known_dist")).drop("known_dist")
-    return paths
-
-
 def _merges(links: pd.DataFrame) -> pd.DataFrame:
     """The links that join two clusters when all are taken in order of strength."""
     brands, source, target = number_brands(links)
-    cluster = np.arange(len(brands))
+    clusters = [[brand] for brand in range(len(brands))]
     rows, sizes = [], []
     order = np.lexsort((target, source, -links["strength"]))
     for row, x, y in zip(order, source[order], target[order]):
-        if cluster[x] != cluster[y]:
-            merged = (cluster == cluster[x]) | (cluster == cluster[y])
-            cluster[merged] = cluster[x]
+        if clusters[x] is not clusters[y]:
+            smaller, larger = sorted((clusters[x], clusters[y]), key=len)
+            larger += smaller
+            for brand in smaller:
+                clusters[brand] = larger
             rows.append(row)
-            sizes.append(merged.sum())
+            sizes.append(len(larger))
     return links.iloc[rows].assign(merge_step=np.arange(1, len(rows) + 1), cluster_size=sizes)
-
-
-def _thin_links(links: DataFrame) -> DataFrame:
-    """Keep the links that merge something within their shard of a large network.
-
-    A link that closes a cycle in a shard closes it in the whole network too, so the tree is the
-    same, while each of the shards passes on less than one link per brand.
-    """
-    shard = F.pmod(F.xxhash64(*BRAND_PAIR), F.ceil(F.sqrt("brands")))
-    added = "brand_x string, brand_y string, chi_sq double, strength double"
-    sharded = links.withColumn("shard", shard)
-    return apply_per_group(sharded, [*SLICE, "shard"], _merges, added).drop("shard")

@@ -1,45 +1,61 @@
 """A two-dimensional map of each category on which close substitutes lie together.
 
-Brands are placed by their network distance to a fixed number of landmark brands, as in Brandes and
-Pich, "Eigensolver Methods for Progressive Multidimensional Scaling of Large Data" (2006), so a task
-holds rows in proportion to a category's brands and not to its pairs.
+Every scored pair pulls its two brands to a distance that falls with their substitution, and brands
+that are no substitutes push each other apart. A pass deals a category's brands at random into blocks
+of bounded size, joins each brand's links to where the other ends lie, and lets one task move each
+block. The more blocks a category has, the more passes it gets.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, BRAND_PAIR, CATEGORY
-from tillmark.operators.core.grouping import apply_per_group
-from tillmark.operators.core.ordering import top_rows
-from tillmark.operators.substitution.network import number_brands, path_distances
+from tillmark.operators.core.closure import SHORTEST
+from tillmark.operators.core.grouping import apply_per_group, attach_few
+from tillmark.operators.substitution.network import number_brands
 from tillmark.sources.scratch import materialize
 
-_REFINEMENTS = 100
-# Brands that no path joins are drawn this many times the longest path apart.
-_UNLINKED_DISTANCE = 1.25
+BLOCK_BRANDS = 400
+
+_PASSES_PER_DOUBLING = 16
+_MOVES_PER_PASS = 150
+# Unlinked brands keep at least this many times their category's mean link length apart.
+_UNLINKED_DISTANCE = 1.5
 
 
-def positioning_map(scores: DataFrame, landmarks: int = 64) -> DataFrame:
+def positioning_map(scores: DataFrame, block_brands: int = BLOCK_BRANDS) -> DataFrame:
     """``map_x`` and ``map_y`` for every brand with a substitute, from all quarters' scores.
 
-    ``stress`` is the category's root mean square relative error of the drawn distances; 0 is a
-    perfect fit.
+    ``stress`` is the root mean square relative error of the drawn distances over all of the
+    category's scored pairs; 0 is a perfect fit.
     """
     links = materialize(_pooled_links(scores))
-    brands = links.groupBy(CATEGORY, "brand_y").agg(F.sum("chi_sq").alias("chi_sq"))
-    central = top_rows(brands, landmarks, [F.desc("chi_sq"), "brand_y"], [CATEGORY], "landmark")
-    to_self = brands.selectExpr(CATEGORY, "brand_y AS brand_x", "brand_y", "0D AS path_dist")
-    to_landmarks = (
-        path_distances(links, "length", [CATEGORY])
-        .select(CATEGORY, *BRAND_PAIR, "path_dist")
-        .unionByName(to_self)
-        .join(central.drop("chi_sq"), [CATEGORY, "brand_y"], "left")
-        .where(F.isnotnull("landmark") | (F.col("brand_x") == F.col("brand_y")))
+    categories = links.groupBy(CATEGORY).agg(
+        F.ceil(F.count_distinct("brand_x") / block_brands).alias("blocks"),
+        (_UNLINKED_DISTANCE * F.avg("length")).alias("apart"),
     )
-    added = "brand string, map_x double, map_y double, stress double"
-    return apply_per_group(to_landmarks, [CATEGORY], _layout, added)
+    brands = links.select(CATEGORY, F.col("brand_x").alias(BRAND)).distinct()
+    unplaced = dict.fromkeys(["map_x", "map_y"], F.lit(None).cast("double"))
+    points = materialize(attach_few(brands, categories, [CATEGORY], [BRAND]).withColumns(unplaced))
+
+    last_pass = F.ceil(_PASSES_PER_DOUBLING * F.log2("blocks"))
+    finished = []
+    for number in range(1 + (points.agg(F.max(last_pass)).first()[0] or 0)):
+        block = F.pmod(F.xxhash64(F.lit(number), "brand_x"), "blocks")
+        located = _with_ends(links, points).withColumn("block", block)
+        by, added = [CATEGORY, "blocks", "apart", "block"], "brand string, map_x double, map_y double"
+        points = materialize(apply_per_group(located, by, _move_block, added).drop("block"))
+        finished.append(points.where(last_pass == number))
+        points = points.where(last_pass > number)
+
+    placed = reduce(DataFrame.unionByName, finished)
+    error = _drawn_distance() / F.col("length") - 1
+    stress = _with_ends(links, placed).groupBy(CATEGORY).agg(F.sqrt(F.avg(error**2)).alias("stress"))
+    return attach_few(placed.drop("blocks", "apart"), stress, [CATEGORY], [BRAND])
 
 
 def _pooled_links(scores: DataFrame) -> DataFrame:
@@ -52,36 +68,58 @@ def _pooled_links(scores: DataFrame) -> DataFrame:
     )
 
 
-def _layout(rows: pd.DataFrame) -> pd.DataFrame:
-    brands, brand, other = number_brands(rows)
-    to_landmark = rows["landmark"].notna().to_numpy()
-    landmarks, column = np.unique(other[to_landmark], return_inverse=True)
-    unlinked = _UNLINKED_DISTANCE * rows["path_dist"].max()
-    wanted = np.full((len(brands), len(landmarks)), unlinked)
-    wanted[brand[to_landmark], column] = rows["path_dist"].to_numpy()[to_landmark]
-    points, stress = _reduce_stress(_classical_scaling(wanted), wanted, landmarks)
-    return pd.DataFrame(
-        {BRAND: brands, "map_x": points.real, "map_y": points.imag, "stress": stress}
-    )
+def _with_ends(links: DataFrame, points: DataFrame) -> DataFrame:
+    others = points.select(CATEGORY, BRAND, "map_x", "map_y")
+    return links.join(
+        others.toDF(CATEGORY, "brand_y", "other_x", "other_y"), [CATEGORY, "brand_y"]
+    ).join(points.withColumnRenamed(BRAND, "brand_x"), [CATEGORY, "brand_x"])
+
+
+def _drawn_distance() -> Column:
+    return F.hypot(F.col("map_x") - F.col("other_x"), F.col("map_y") - F.col("other_y"))
+
+
+def _move_block(links: pd.DataFrame) -> pd.DataFrame:
+    """Move each brand, again and again, toward where the others would have it; near ones count most.
+
+    Points are complex numbers. A brand of another block is moving too, so it is met halfway.
+    """
+    names, source, target = number_brands(links)
+    own, source = np.unique(source, return_inverse=True)
+    length, inside = links["length"].to_numpy(), np.isin(target, own)
+    wanted = np.full((len(own), len(own)), np.inf)
+    wanted[source[inside], np.searchsorted(own, target[inside])] = length[inside]
+
+    here, there = ((links[f"{end}_x"] + 1j * links[f"{end}_y"]).to_numpy() for end in ("map", "other"))
+    apart, points = links["apart"].iloc[0], np.zeros(len(own), complex)
+    points[source] = here
+    if np.isnan(points).any():
+        points = _classical_scaling(np.minimum(SHORTEST.any_steps(wanted[None])[0], 2 * apart))
+
+    outside = ~inside & ~np.isnan(there)
+    source, middle, length = source[outside], (here + there)[outside] / 2, length[outside]
+    is_linked, wanted = np.isfinite(wanted), np.where(np.isfinite(wanted), wanted, apart)
+    strength = (1 - np.eye(len(own))) / wanted**4
+    for _ in range(_MOVES_PER_PASS):
+        gaps = points[:, None] - points
+        weight = strength * (is_linked | (np.abs(gaps) < apart))
+        pull, total = (weight * (wanted * _direction(gaps) - gaps)).sum(1), weight.sum(1)
+        gaps = points[source] - middle
+        np.add.at(pull, source, (length / 2 * _direction(gaps) - gaps) * 2 / length**4)
+        np.add.at(total, source, 2 / length**4)
+        points += pull / np.maximum(total, 1e-12) / 2
+    return pd.DataFrame({BRAND: names[own], "map_x": points.real, "map_y": points.imag})
+
+
+def _direction(gaps: np.ndarray) -> np.ndarray:
+    return gaps / np.maximum(np.abs(gaps), 1e-12)
 
 
-def _classical_scaling(wanted: np.ndarray) -> np.ndarray:
-    """Starting points, as complex numbers, along the two main axes of the distances."""
-    squared = wanted**2
-    centered = squared - squared.mean(0) - squared.mean(1, keepdims=True) + squared.mean()
-    axes = np.linalg.svd(centered, full_matrices=False)[0][:, :2]
-    axes *= np.sign(axes[np.abs(axes).argmax(0), [0, 1]])
-    return (axes[:, 0] + 1j * axes[:, 1]) * wanted.mean() * np.sqrt(len(wanted)) / 2
-
-
-def _reduce_stress(
-    points: np.ndarray, wanted: np.ndarray, landmarks: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Move each point toward where the landmarks would have it; near ones count most."""
-    weight = np.divide(1, wanted**2, out=np.zeros_like(wanted), where=wanted > 0)
-    for _ in range(_REFINEMENTS):
-        direction = np.exp(1j * np.angle(points[:, None] - points[landmarks]))
-        proposed = points[landmarks] + wanted * direction
-        points = (points + np.average(proposed, axis=1, weights=weight)) / 2
-    error = np.abs(points[:, None] - points[landmarks]) - wanted
-    return points - points.mean(), np.sqrt((weight * error**2).sum() / np.count_nonzero(weight))
+def _classical_scaling(distances: np.ndarray) -> np.ndarray:
+    """Starting points along the two main axes of the distances, no two of them in one place."""
+    squared = distances**2
+    centered = squared.mean(0) + squared.mean(1, keepdims=True) - squared - squared.mean()
+    spreads, axes = np.linalg.eigh(centered / 2)
+    axes *= np.sqrt(np.maximum(spreads, 0)) * np.where(axes[0] < 0, -1, 1)
+    nudges = 0.01 * np.exp(1j * np.arange(len(axes)))
+    return axes[:, ::-1][:, :2] @ np.array([1, 1j])[: len(axes)] + nudges

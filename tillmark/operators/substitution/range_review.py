@@ -8,17 +8,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, HOUSEHOLD, SLICE, STORE
+from tillmark.columns import BRAND, BRAND_PAIR, BRAND_QUARTER, CATEGORY, HOUSEHOLD, SLICE, STORE
 from tillmark.functions.aggregates import sorted_set, sum_where
 from tillmark.functions.numeric import money, or_zero
 from tillmark.functions.predicates import filled
-from tillmark.operators.core.grouping import apply_per_group_with
-from tillmark.operators.substitution.network import number_names
+from tillmark.operators.core.grouping import apply_per_group_with, attach_few, number_names
 from tillmark.operators.substitution.scores import PAIR_KEY
 from tillmark.sources.scratch import materialize
 
-# A slice's stores are planned in blocks of about this many store-brand rows.
-ROWS_PER_BLOCK = 20_000
+# A slice's stores are planned in blocks of about this many shelf and transfer rows.
+ROWS_PER_BLOCK = 200_000
 
 
 def delisting_impact(summary: DataFrame, scores: DataFrame) -> DataFrame:
@@ -94,39 +93,43 @@ def optimize_assortment(
         .groupBy(*SLICE, STORE, BRAND)
         .agg(or_zero(F.sum("spend")).cast("double").alias("brand_spend"))
     )
-    blocks = shelves.groupBy(*SLICE).agg(F.ceil(F.count("*") / rows_per_block).alias("blocks"))
-    stores = shelves.join(blocks, list(SLICE)).select(
-        *shelves.columns, F.pmod(F.xxhash64(STORE), "blocks").alias("block")
-    )
-    transfers = scores.join(blocks, list(SLICE)).select(
-        *PAIR_KEY,
-        (transfer_rate * F.col("chi_sq_pct")).alias("share"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-    )
+    transfers = materialize(_shelf_transfers(shelves, scores, transfer_rate))
+    all_rows = shelves.select(*SLICE).union(transfers.select(*SLICE))
+    blocks = F.ceil(F.count("*") / rows_per_block).alias("blocks")
+    sizes = materialize(all_rows.groupBy(*SLICE).agg(blocks))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64(STORE), "blocks")
+        return attach_few(rows, sizes, SLICE, [STORE]).withColumn("block", block)
+
     added = (
-        "store_id bigint, brand string, brand_spend double, "
+        f"{shelves.select(STORE).schema.toDDL()}, brand string, brand_spend double, "
         "drop_order int, lost_spend double, gained_spend double"
     )
-    plan = partial(_plan_stores, drop_share=drop_share)
-    return apply_per_group_with(stores, transfers, [*SLICE, "block"], plan, added).drop("block")
+    plan, by = partial(_plan_stores, drop_share=drop_share), [*SLICE, "block"]
+    return apply_per_group_with(in_blocks(shelves), in_blocks(transfers), by, plan, added).drop("block")
+
+
+def _shelf_transfers(shelves: DataFrame, scores: DataFrame, transfer_rate: float) -> DataFrame:
+    """Per store, the substitute pairs of which it sells both brands, and the share that moves."""
+    shares = scores.select(*PAIR_KEY, (transfer_rate * F.col("chi_sq_pct")).alias("share"))
+    sells_x, sells_y = (shelves.select(*SLICE, STORE, F.col(BRAND).alias(b)) for b in BRAND_PAIR)
+    offered = sells_x.join(shares, [*SLICE, "brand_x"])
+    return offered.join(sells_y, [*SLICE, STORE, "brand_y"], "left_semi")
 
 
 def _plan_stores(shelves: pd.DataFrame, transfers: pd.DataFrame, drop_share: float) -> pd.DataFrame:
-    """Plan each store of a block, using the transfers between the brands that it sells."""
-    brands, sold, *ends = number_names(shelves[BRAND], transfers["brand_x"], transfers["brand_y"])
+    """Plan each store of a block from its own transfers."""
+    _, sold, *ends = number_names(shelves[BRAND], transfers["brand_x"], transfers["brand_y"])
     # In brand order, so that ties do not depend on the order of the rows.
     shelves, sold = shelves.iloc[sold.argsort()], np.sort(sold)
     spend, share = shelves["brand_spend"].to_numpy(), transfers["share"].to_numpy()
-    plans = np.empty((3, len(shelves)))
-    for rows in shelves.groupby(STORE).indices.values():
-        place = np.full(len(brands), -1)
-        place[sold[rows]] = np.arange(len(rows))
-        source, target = (place[end] for end in ends)
-        usable = (source >= 0) & (target >= 0)
+    moves, plans = transfers.groupby(STORE).indices, np.empty((3, len(shelves)))
+    for store, rows in shelves.groupby(STORE).indices.items():
+        own = moves.get(store, [])
+        source, target = (np.searchsorted(sold[rows], end[own]) for end in ends)
         drops = math.floor(round(len(rows) * drop_share, 9))
-        plans[:, rows] = _plan_shelf(
-            spend[rows], source[usable], target[usable], share[usable], drops
-        )
+        plans[:, rows] = _plan_shelf(spend[rows], source, target, share[own], drops)
     return shelves.assign(drop_order=plans[0], lost_spend=plans[1], gained_spend=plans[2])
 
 

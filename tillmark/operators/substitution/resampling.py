@@ -1,30 +1,35 @@
 """Bootstrap confidence intervals for substitution shares.
 
-Households are hashed into buckets and the buckets are resampled, as in Chamandy et al., "Estimating
-Uncertainty for Massive Data Streams" (2012). The purchases are counted once; a resample is then a
-weighted sum of bucket counts, so its cost does not depend on the number of households.
+In each resample every household counts a Poisson number of times, drawn from a hash of its id. The
+purchases are paired once, and each count becomes a vector of summed weights, one per resample.
 """
 
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, BRAND_PAIR, HOUSEHOLD, SLICE
+from tillmark.columns import BRAND_PAIR, HOUSEHOLD, SLICE
 from tillmark.functions.numeric import SCORE_DECIMALS, or_zero, ratio
-from tillmark.operators.core.grouping import apply_per_group, apply_per_group_with
-from tillmark.operators.substitution.counts import both_directions, pair_and_buyer_counts
-from tillmark.operators.substitution.network import number_brands
+from tillmark.functions.predicates import filled
+from tillmark.operators.core.grouping import apply_per_group, apply_per_group_with, attach_few
+from tillmark.operators.purchases.repertoires import repertoires
+from tillmark.operators.substitution.counts import both_directions, pair_counts
+from tillmark.operators.substitution.scores import PAIR_KEY
 from tillmark.sources.scratch import materialize
 
-BUCKETS = 100
 # Slices are cut by ``brand_x`` into shards of about this many pairs, which bounds a task's arrays.
 PAIRS_PER_SHARD = 20_000
 
 _SHARD = (*SLICE, "shard")
-_BUYER_COUNTS = ("bucket", "hshd_n", "hshd_cat")
+_SALTS = 8
+# The chances that a Poisson draw with mean 1 is at most 0, 1, ... 11, in 2**32ths.
+_POISSON_STEPS = (2**32 * np.cumsum([1 / math.e / math.factorial(k) for k in range(12)])).astype("u4")
 
 
 def share_intervals(
@@ -42,84 +47,133 @@ def share_intervals(
     interval excludes 0. Shared buyers are tested against ``min_xy`` before resampling, because a
     household that is drawn twice is still one household.
     """
-    # Column 0 weighs every bucket once and so gives the observed scores.
-    weights = np.column_stack([np.ones(BUCKETS), bucket_draws(resamples, seed).T])
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    counts = materialize(_resampled_counts(purchases, resamples, seed))
+    pairs, buyers = counts.where(filled("brand_y")), counts.where(F.isnull("brand_y"))
+    sizes = buyers.groupBy(*SLICE).agg(F.ceil(F.count("*") ** 2 / pairs_per_shard).alias("shards"))
+    pairs = attach_few(pairs, materialize(sizes), SLICE, BRAND_PAIR)
 
-    pairs, buyers = _bucket_counts(purchases, seed, pairs_per_shard)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    brands = buyers.join(_separate_basket_rates(pairs, weights), list(SLICE))
+    brands = buyers.join(_separate_basket_rates(pairs), list(SLICE))
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
     intervals = apply_per_group_with(
-        _with_shard(both_directions(pairs)),
+        _with_shard(both_directions(pairs.where(F.col("buyers")[0] > min_xy))),
         brands.withColumn("shard", every_shard),
         _SHARD,
-        partial(_intervals, weights=weights, min_xy=min_xy, tails=tails),
+        partial(_intervals, tails=tails),
         "brand_x string, brand_y string, hshd_xy bigint, chi_sq_pct double, "
         "pct_low double, pct_high double, selection_rate double",
     )
     return intervals.drop("shard").withColumn("is_stable", F.col("pct_low") > 0)
 
 
-def household_bucket(seed: int) -> Column:
-    """The bucket that holds all of a household's purchases."""
-    return F.pmod(F.xxhash64(F.lit(seed), HOUSEHOLD), BUCKETS)
+def household_lot(seed: int) -> Column:
+    """The number from which all of a household's weights are drawn."""
+    return F.xxhash64(F.lit(seed), HOUSEHOLD)
+
 
+def resample_weights(lots: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each household (row) counts in each resample (column). Column 0 is as observed."""
+    steps = np.arange(resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = lots.view(np.uint64)[:, None] + steps
+    # The mixing rounds of the SplitMix64 generator.
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> shift) * np.uint64(factor)
+    draws, weights = (bits >> 32).astype(np.uint32), np.zeros(bits.shape, np.uint8)
+    for step in _POISSON_STEPS:
+        weights += draws >= step
+    weights[:, 0] = 1
+    return weights
 
-def bucket_draws(resamples: int, seed: int) -> np.ndarray:
-    """How often each resample (row) draws each bucket (column)."""
-    return np.random.default_rng(seed).multinomial(BUCKETS, [1 / BUCKETS] * BUCKETS, resamples)
 
+def _resampled_counts(purchases: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per pair, brand (no ``brand_y``) and slice (no brand): its ``buyers`` in every resample.
 
-def _bucket_counts(
-    purchases: DataFrame, seed: int, pairs_per_shard: int
-) -> tuple[DataFrame, DataFrame]:
-    """A row per pair and bucket, and one per brand; both with their slice's number of shards."""
-    by = (*SLICE, "bucket")
-    bucketed = purchases.withColumn("bucket", household_bucket(seed))
-    pairs, buyers = pair_and_buyer_counts(bucketed, by)
-    brands = materialize(
-        buyers.groupBy(*SLICE, BRAND)
-        .agg(F.collect_list(F.struct(*_BUYER_COUNTS)).alias("counts"))
-        .select(*SLICE, BRAND, *(f"counts.{name}" for name in _BUYER_COUNTS))
+    ``apart`` counts those of a pair's buyers who never had it in one basket.
+    """
+    pairs = pair_counts(purchases, [*SLICE, HOUSEHOLD]).drop("hshd_xy")
+    with_slice = F.explode(F.array_append("brands", F.lit(None).cast("string"))).alias("brand_x")
+    brands = repertoires(purchases).select(*SLICE, HOUSEHOLD, with_slice)
+    facts = pairs.unionByName(brands, allowMissingColumns=True).select(
+        F.struct(*PAIR_KEY).alias("key"),
+        household_lot(seed).alias("lot"),
+        F.col("hshd_same").eqNullSafe(0).alias("is_apart"),
     )
-    shards = brands.groupBy(*SLICE).agg(F.ceil(F.count("*") ** 2 / pairs_per_shard).alias("shards"))
-    return pairs.join(shards, list(SLICE)), brands.join(shards, list(SLICE))
+
+    def weigh(batch: pa.RecordBatch) -> list[np.ndarray]:
+        weights = resample_weights(batch["lot"].to_numpy(), resamples)
+        return [weights, weights * batch["is_apart"].to_numpy(False)[:, None]]
+
+    def unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("buyers", "apart")]
+
+    partial_sums = _sum_by_key(facts, weigh, [F.pmod("lot", F.lit(_SALTS))])
+    return _sum_by_key(partial_sums, unpack).select("key.*", "buyers", "apart")
+
+
+def _sum_by_key(
+    rows: DataFrame,
+    vectors: Callable[[pa.RecordBatch], list[np.ndarray]],
+    salts: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per partition and ``key`` with the sums of its rows' two ``vectors``, streamed."""
+
+    def as_batch(keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(len(keys) + 1, dtype=np.int32) * sums.shape[2]
+        buyers, apart = (pa.ListArray.from_arrays(offsets, part.ravel()) for part in sums)
+        return pa.record_batch({"key": keys, "buyers": buyers, "apart": apart})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_digest, open_key, open_sums = None, None, None
+        for batch in filter(len, batches):
+            digests = batch["digest"].to_numpy(False)
+            starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
+            sums = np.stack([np.add.reduceat(part, starts, dtype=np.int64) for part in vectors(batch)])
+            if digests[0] == open_digest:
+                sums[:, :1] += open_sums
+            elif open_digest is not None:
+                yield as_batch(open_key, open_sums)
+            keys = batch["key"].take(starts)
+            yield as_batch(keys[:-1], sums[:, :-1])
+            open_digest, open_key, open_sums = digests[-1], keys[-1:], sums[:, -1:]
+        if open_digest is not None:
+            yield as_batch(open_key, open_sums)
+
+    digested = rows.withColumn("digest", F.md5(F.to_json("key")))
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, buyers array<long>, apart array<long>"
+    return digested.repartition("digest", *salts).sortWithinPartitions("digest").mapInArrow(add_up, schema)
 
 
 def _with_shard(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("shard", F.pmod(F.xxhash64("brand_x"), "shards"))
 
 
-def _separate_basket_rates(pairs: DataFrame, weights: np.ndarray) -> DataFrame:
+def _separate_basket_rates(pairs: DataFrame) -> DataFrame:
     """Per slice and resample, the mean share of a pair's buyers who keep it in separate baskets."""
 
     def partial_sums(shard: pd.DataFrame) -> pd.DataFrame:
-        _, both, apart = _resampled_pairs(shard, weights)
+        both, apart = _matrix(shard["buyers"]), _matrix(shard["apart"])
         sums = {"rates": _divide(apart, both).sum(0), "pairs": np.count_nonzero(both, axis=0)}
-        return pd.DataFrame({"resample": np.arange(weights.shape[1]), **sums})
+        return pd.DataFrame({"resample": np.arange(both.shape[1]), **sums})
 
     added = "resample int, rates double, pairs bigint"
     in_order = F.sort_array(F.collect_list(F.struct("resample", "rate")))
     return (
-        apply_per_group(_with_shard(pairs), _SHARD, partial_sums, added)
-        .groupBy(*SLICE, "resample")
+        apply_per_group(_with_shard(pairs), [*_SHARD, "shards"], partial_sums, added)
+        .groupBy(*SLICE, "shards", "resample")
         .agg(or_zero(ratio(F.sum("rates"), F.sum("pairs"))).alias("rate"))
-        .groupBy(*SLICE)
+        .groupBy(*SLICE, "shards")
         .agg(in_order["rate"].alias("diff_rates"))
     )
 
 
-def _intervals(
-    counts: pd.DataFrame, brands: pd.DataFrame, weights: np.ndarray, min_xy: int, tails: list[float]
-) -> pd.DataFrame:
-    """Score the pairs of one shard in every resample, given all the ``brands`` of its slice."""
-    pairs, both, apart = _resampled_pairs(counts, weights, min_xy)
-    buyers = brands.explode(list(_BUYER_COUNTS))
-    brand_buyers = _by_bucket(buyers, buyers.index.to_numpy(), "hshd_n") @ weights
-    slice_buyers = _by_bucket(buyers, buyers.index.to_numpy(), "hshd_cat").max(0) @ weights
+def _intervals(pairs: pd.DataFrame, buyers: pd.DataFrame, tails: list[float]) -> pd.DataFrame:
+    """Score the pairs of one shard in every resample, given the ``buyers`` rows of its slice."""
+    both, apart = _matrix(pairs["buyers"]), _matrix(pairs["apart"])
+    is_brand = buyers["brand_x"].notna()
+    brand_buyers, slice_buyers = (_matrix(buyers["buyers"][rows]) for rows in (is_brand, ~is_brand))
 
-    x, y = (pd.Index(brands[BRAND]).get_indexer(pairs[side]) for side in BRAND_PAIR)
-    expected = _divide(brand_buyers[x] * brand_buyers[y], slice_buyers) * brands["diff_rates"][0]
+    x, y = (pd.Index(buyers["brand_x"][is_brand]).get_indexer(pairs[side]) for side in BRAND_PAIR)
+    expected = _divide(brand_buyers[x] * brand_buyers[y], slice_buyers) * buyers["diff_rates"][0]
     selected = _divide(apart, expected).round(SCORE_DECIMALS) > 1
     chi_sq = selected * _divide((apart - expected) ** 2, expected)
     totals = np.zeros_like(brand_buyers)
@@ -137,22 +191,8 @@ def _intervals(
     )
 
 
-def _resampled_pairs(
-    counts: pd.DataFrame, weights: np.ndarray, more_than: int = 0
-) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """The pairs with ``more_than`` buyers; per resample, all their buyers and the separate ones."""
-    brands, x, y = number_brands(counts)
-    _, first_row, pair = np.unique(x * len(brands) + y, return_index=True, return_inverse=True)
-    both, same = (_by_bucket(counts, pair, name) for name in ("hshd_xy", "hshd_same"))
-    kept = both.sum(1) > more_than
-    names = counts.iloc[first_row[kept]][list(BRAND_PAIR)]
-    return names, both[kept] @ weights, (both - same)[kept] @ weights
-
-
-def _by_bucket(counts: pd.DataFrame, row: np.ndarray, count: str) -> np.ndarray:
-    matrix = np.zeros((row.max(initial=-1) + 1, BUCKETS))
-    matrix[row, counts["bucket"].to_numpy("int64")] = counts[count]
-    return matrix
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(float)
 
 
 def _divide(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:

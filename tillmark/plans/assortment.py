@@ -7,11 +7,11 @@ Without it they score the lines themselves.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import ITEM
-from tillmark.operators.purchases import repertoires
+from tillmark.operators.purchases import repertoires, volume
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import within_grid
 from tillmark.operators.purchases.loyalty import returning_buyers
-from tillmark.operators.substitution import range_review
+from tillmark.operators.substitution import backtest, range_review
 from tillmark.operators.substitution.counts import in_universe
 from tillmark.operators.substitution.scores import substitution_scores
 from tillmark.plans.inputs import Inputs
@@ -47,6 +47,27 @@ def assortment_optimization(
     return range_review.optimize_assortment(purchases, scores, drop_share, transfer_rate)
 
 
+def distribution_gaps(spark: SparkSession, input_dir: str, *, count: int = 5) -> DataFrame:
+    """The brands each store should add: those it lacks that its shoppers buy in other stores."""
+    return volume.distribution_gaps(Inputs(spark, input_dir).baskets(), count)
+
+
+def source_of_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each brand's change in spend: switching, buyers won or lost, and buyers spending more or less."""
+    inputs = Inputs(spark, input_dir)
+    return volume.source_of_volume(volume.spend_movements(inputs.baskets(), inputs.calendar()))
+
+
+def substitution_backtest(
+    spark: SparkSession, input_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
+    """How much of the spend of a brand's leavers really moves to its scored substitutes."""
+    inputs = Inputs(spark, input_dir)
+    calendar = inputs.calendar()
+    movements = volume.spend_movements(inputs.baskets(), calendar)
+    return backtest.substitution_backtest(inputs.substitutes(scores_path), movements, calendar)
+
+
 def assortment_reach(spark: SparkSession, input_dir: str, *, picks: int = 10) -> DataFrame:
     """The brands that, one after another, add the most unreached buyers in each slice."""
     return repertoires.assortment_reach(Inputs(spark, input_dir).baskets(), picks)

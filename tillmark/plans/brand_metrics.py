@@ -1,28 +1,14 @@
 """The one run that produces all purchase metrics and merges them per brand and quarter."""
 
-from collections.abc import Callable
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, BRAND_QUARTER, SLICE
-from tillmark.functions.numeric import or_zero
-from tillmark.operators.purchases.loyalty import indexed_scorecard
-from tillmark.operators.purchases.penetration import adjusted_penetration, exposure
-from tillmark.operators.purchases.repeat import REPEAT_RATE, repeat_rate
-from tillmark.operators.substitution.counts import in_universe
-from tillmark.operators.substitution.scores import substitution_scores, with_empty_slices
-from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.readers import input_fingerprint
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.plans.steps import publish_brand_metrics
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse
 
-_INPUT_TABLES = ("purchase_lines", "brand_universe", "category_universe")
-
 
-@scratch_scope()
+@clears_scratch
 def brand_metrics_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -32,43 +18,4 @@ def brand_metrics_run(
     the tables with the current stamp and builds the rest, so it goes on where it stopped, and
     starts over if an input has changed.
     """
-    inputs = Inputs(spark, input_dir)
-    lines, netted, grid = inputs.loyalty_lines(), inputs.baskets(), inputs.grid()
-    universe = inputs.table("brand_universe")
-    warehouse = Warehouse(spark, output_dir, prefix)
-    stamp = input_fingerprint(spark, input_dir, _INPUT_TABLES)
-
-    def stage(table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return warehouse.replace_once(table, stamp, build)
-
-    @cache
-    def purchases() -> DataFrame:
-        """Netted once, and only if a stage that needs them has to run."""
-        return materialize(netted)
-
-    def score_pairs() -> DataFrame:
-        scored = substitution_scores(in_universe(purchases(), universe), grid=grid)
-        return with_empty_slices(materialize(scored), grid)
-
-    scorecard = stage(tables.LOYALTY_SCORECARD, lambda: indexed_scorecard(lines))
-    rates = stage(tables.REPEAT_RATE, lambda: repeat_rate(purchases()).orderBy(*BRAND_QUARTER))
-    exposed = stage(tables.EXPOSED_HOUSEHOLDS, lambda: exposure(purchases(), grid))
-    pairs = stage(tables.SUBSTITUTION_SCORES, score_pairs)
-    return stage("brand_metrics", lambda: _merge(rates, scorecard, exposed, pairs))
-
-
-def _merge(
-    rates: DataFrame, scorecard: DataFrame, exposed: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    substitutes = pairs.groupBy(*SLICE, F.col("brand_x").alias(BRAND)).count()
-    return (
-        adjusted_penetration(rates, exposed, how="left")
-        .join(scorecard, list(BRAND_QUARTER), "left")
-        .join(substitutes, list(BRAND_QUARTER), "left")
-        .select(
-            *BRAND_QUARTER,
-            *("brand_hhs", REPEAT_RATE, "sor_revenue", "fav_share_ratio", "exclusive_share"),
-            *("tot_hhs", "penetration"),
-            or_zero("count").alias("substitutes"),
-        )
-    )
+    return publish_brand_metrics(Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix))

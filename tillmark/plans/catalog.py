@@ -15,6 +15,7 @@ from tillmark.plans import (
     loyalty,
     modeling,
     penetration,
+    publishing,
     repeat,
     streams,
     substitution,
@@ -26,6 +27,7 @@ Plan = Callable[..., DataFrame]
 _MODULES = (
     loading,
     brand_metrics,
+    publishing,
     loyalty,
     repeat,
     penetration,

@@ -15,14 +15,14 @@ from tillmark.operators.growth.ranking import GAIN, GROWTH
 from tillmark.operators.purchases import baskets
 from tillmark.operators.purchases.loyalty import loyalty_scorecard
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.sources.scratch import clears_scratch, materialize
 from tillmark.sources.warehouse import Warehouse
 
 _ACTUAL_RANKS = ("actual_rank", "actual_quintile", "actual_category_rank")
 _PREDICTED_RANKS = ("pred_rank", "pred_quintile", "pred_category_rank")
 
 
-@scratch_scope()
+@clears_scratch
 def growth_backtest_job(
     spark: SparkSession,
     input_dir: str,
@@ -144,6 +144,7 @@ def loyalty_by_growth_quintile(
     return prospects.loyalty_by_quintile(inputs.ranking(), loyalty)
 
 
+@clears_scratch
 def same_weeks_growth(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -154,7 +155,7 @@ def same_weeks_growth(
     return Warehouse(spark, output_dir, prefix).replace("same_weeks_features", features)
 
 
-@scratch_scope()
+@clears_scratch
 def shopper_growth_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:

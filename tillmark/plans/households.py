@@ -11,7 +11,7 @@ from tillmark.operators.purchases import baskets, households
 from tillmark.operators.purchases.loyalty import returning_buyers
 from tillmark.operators.purchases.repeat import repeat_rate
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.sources.scratch import clears_scratch, materialize
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def family_repeat_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     return repeat_rate(households.merge_households(Inputs(spark, input_dir).baskets(), families))
 
 
-@scratch_scope()
+@clears_scratch
 def household_panel_sample(
     spark: SparkSession,
     input_dir: str,

@@ -1,4 +1,4 @@
-"""The input tables of one folder, and the relations that many plans derive from them."""
+"""The input tables of one job, and the relations that many plans derive from them."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,16 +21,16 @@ from tillmark.operators.purchases.loyalty import loyalty_columns
 from tillmark.operators.substitution.counts import in_universe
 from tillmark.operators.substitution.scores import substitution_scores
 from tillmark.sources.files import Folder
-from tillmark.sources.readers import read_csv, read_table
+from tillmark.sources.readers import Sources, read_csv, read_table
 from tillmark.sources.warehouse import read_published
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """An input folder. Market sales come from the headed CSV at ``market_csv`` if that is given."""
+    """A job's inputs. Market sales come from the headed CSV at ``market_csv`` if that is given."""
 
     spark: SparkSession
-    input_dir: str
+    input_dir: str | Sources
     rules: GrowthRules = DEFAULT_RULES
     market_csv: str | None = None
 

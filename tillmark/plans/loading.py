@@ -1,42 +1,26 @@
 """Jobs that take in raw deliveries, keep what is usable and quarantine the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.columns import QUARTER
-from tillmark.operators.growth.market import FEED_FIELDS, GOOD_LINE, parse_market_feed
-from tillmark.operators.purchases.baskets import ACCEPTED, line_totals, with_line_status
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.plans.steps import load_lines, load_market_feed
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse
 
 
-class ReconciliationError(RuntimeError):
-    """What was stored does not add up to what was delivered."""
-
-
+@clears_scratch
 def purchase_lines_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
     """Store usable till lines by quarter, quarantine the rest, and reconcile the totals.
 
-    Replaces ``accepted_lines`` and ``quarantined_lines``, and returns what they hold per quarter
-    and status.
+    Replaces ``accepted_lines`` and ``quarantined_lines``, and ``load_totals`` with what they hold
+    per quarter and status. Unlike the metric jobs, it takes only the declared column types.
     """
-    lines = with_line_status(Inputs(spark, input_dir).lines())
-    warehouse = Warehouse(spark, output_dir, prefix)
-    is_usable = F.col("status") == ACCEPTED
-    accepted = warehouse.replace(
-        "accepted_lines", lines.where(is_usable).drop("status"), divide_by=QUARTER
-    )
-    quarantined = warehouse.replace("quarantined_lines", lines.where(~is_usable))
-    stored = accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantined)
-    totals = materialize(line_totals(stored, QUARTER, "status"))
-    _reconcile(lines, totals)
-    return totals
-
-
-@scratch_scope()
+    return load_lines(Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix))
+
+
+@clears_scratch
 def market_feed_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
@@ -44,18 +28,5 @@ def market_feed_load(
 
     Replaces ``market_sales`` and ``quarantined_market_lines``, and returns every line's status.
     """
-    parsed = materialize(parse_market_feed(Inputs(spark, input_dir).table("market_feed")))
     warehouse = Warehouse(spark, output_dir, prefix)
-    is_good = F.col("status") == GOOD_LINE
-    good = warehouse.replace("market_sales", parsed.where(is_good).select("line_id", *FEED_FIELDS))
-    bad = warehouse.replace("quarantined_market_lines", parsed.where(~is_good).drop(*FEED_FIELDS))
-    stored = good.withColumn("status", F.lit(GOOD_LINE)).unionByName(bad, allowMissingColumns=True)
-    return stored.select("line_id", "status", *FEED_FIELDS)
-
-
-def _reconcile(lines: DataFrame, stored_totals: DataFrame) -> None:
-    delivered = line_totals(lines).fillna(0).first().asDict()
-    sums = [F.sum(figure).alias(figure) for figure in delivered]
-    stored = stored_totals.agg(*sums).fillna(0).first().asDict()
-    if stored != delivered:
-        raise ReconciliationError(f"delivered {delivered}, but stored {stored}")
+    return load_market_feed(Inputs(spark, input_dir), warehouse, "market_sales")

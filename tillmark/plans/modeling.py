@@ -11,7 +11,7 @@ from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.predictions import predict_scores, score_additive_models
 from tillmark.operators.growth.ranking import growth_ranking, growth_scores
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import scratch_scope
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.deliveries import PREDICTION_KEY, daily_deliveries, merge_predictions
@@ -39,7 +39,7 @@ def prediction_runs_upsert(
     return table.read()
 
 
-@scratch_scope()
+@clears_scratch
 def growth_model_out_of_time(
     spark: SparkSession,
     input_dir: str,
@@ -63,7 +63,7 @@ def growth_model_out_of_time(
     return scored.select(ROW_ID, *ITEM, scored["prediction"].alias("predicted_score"))
 
 
-@scratch_scope()
+@clears_scratch
 def winner_classifier(
     spark: SparkSession,
     input_dir: str,
@@ -82,7 +82,7 @@ def winner_classifier(
     return scored.select(ROW_ID, *ITEM, "winner_probability")
 
 
-@scratch_scope()
+@clears_scratch
 def growth_model_search(
     spark: SparkSession,
     input_dir: str,

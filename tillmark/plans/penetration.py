@@ -6,11 +6,11 @@ from tillmark.operators.purchases import penetration, repeat
 from tillmark.operators.purchases.calendar import empty_slices
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.sources.scratch import clears_scratch, materialize
 from tillmark.sources.warehouse import Warehouse
 
 
-@scratch_scope()
+@clears_scratch
 def exposed_households_job(
     spark: SparkSession,
     input_dir: str,
@@ -28,10 +28,9 @@ def exposed_households_job(
     grid = inputs.grid()
     if staged:
         weeks = map(warehouse.read, (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS))
-        counts = penetration.exposed_households(*weeks, grid)
     else:
-        purchases = materialize(inputs.baskets().select(*penetration.EXPOSURE_COLUMNS))
-        counts = penetration.exposure(purchases, grid)
+        weeks = penetration.stored_store_weeks(inputs.baskets())
+    counts = penetration.exposed_households(*weeks, grid)
     exposed = warehouse.replace(tables.EXPOSED_HOUSEHOLDS, counts)
     warehouse.report_gaps("exposure_empty_slices", empty_slices(grid, exposed))
     return exposed

@@ -5,16 +5,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND_QUARTER, ITEM, LOAD_TIME, YEAR
-from tillmark.operators.purchases import baskets, dynamics, penetration, repeat
+from tillmark.columns import CATEGORY, ITEM, LOAD_TIME, QUARTER, YEAR
+from tillmark.operators.purchases import baskets, dynamics, repeat
 from tillmark.operators.purchases.calendar import with_fiscal_year
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
+from tillmark.plans.steps import publish_repeat_tables
 from tillmark.sources.database import Database
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.deliveries import REPEAT_RATE_KEY, refresh_repeat_rates
+from tillmark.streaming.deliveries import REPEAT_RATE_KEY, refresh_repeat_rates, version_before
 
 LAST_FULL_LOAD = datetime(2023, 10, 29, tzinfo=timezone.utc)
 
@@ -25,28 +26,25 @@ _SELECT_TOTALS = """
 """
 
 
-@scratch_scope()
+@clears_scratch
 def repeat_rate_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    column_statistics: bool = False,
 ) -> DataFrame:
     """Publish quarterly repeat rates, with the basket and store-week tables they come from.
 
     The lines are read once. Replaces ``baskets``, ``brand_store_weeks``, ``household_store_weeks``,
-    ``brand_totals``, ``visit_counts`` and ``repeat_rate``.
+    ``brand_totals``, ``visit_counts`` and ``repeat_rate``, and gathers their statistics.
     """
-    netted = Inputs(spark, input_dir).baskets()
-    warehouse = Warehouse(spark, output_dir, prefix)
-    purchases = warehouse.replace(tables.BASKETS, netted)
-    warehouse.replace(tables.BRAND_STORE_WEEKS, penetration.brand_store_weeks(purchases))
-    warehouse.replace(tables.HOUSEHOLD_STORE_WEEKS, penetration.household_store_weeks(purchases))
-    activity = materialize(repeat.brand_activity(purchases))
-    warehouse.replace(tables.BRAND_TOTALS, activity.select(*BRAND_QUARTER, *repeat.TOTALS))
-    warehouse.replace("visit_counts", activity.select(*BRAND_QUARTER, *repeat.VISIT_COUNTS))
-    rates = repeat.rate_from_counts(activity).orderBy(*BRAND_QUARTER)
-    return warehouse.replace(tables.REPEAT_RATE, rates)
-
-
-@scratch_scope()
+    warehouse = Warehouse(spark, output_dir, prefix, column_statistics)
+    return publish_repeat_tables(Inputs(spark, input_dir), warehouse)[tables.REPEAT_RATE]
+
+
+@clears_scratch
 def late_lines_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -58,7 +56,8 @@ def late_lines_refresh(
     """Update stored repeat rates for new and late lines, rewriting only the slices they touch.
 
     The stored table must cover all lines loaded before ``arrived_since``; if there is none yet, it
-    is first built from those. Returns every brand-quarter with how this refresh changed it.
+    is first built from those. Returns every brand-quarter with how these lines changed it,
+    also when the refresh is repeated.
     """
     lines = Inputs(spark, input_dir).lines([*baskets.PURCHASE_COLUMNS, LOAD_TIME])
     folder = Warehouse(spark, output_dir, prefix).folder("refreshed_repeat_rate")
@@ -66,11 +65,12 @@ def late_lines_refresh(
     is_old = F.col(LOAD_TIME) < arrived_since
     if table.latest_version() is None:
         table.upsert(0, repeat.repeat_rate(baskets.basket_rollup(lines.where(is_old))))
-    old = table.read()
+    old = table.read(version_before(table, arrived_since))
     refresh_repeat_rates(table, lines, lines.where(~is_old))
     return repeat.repeat_rate_changes(old, table.read())
 
 
+@clears_scratch
 def brand_totals_export(
     spark: SparkSession,
     input_dir: str,
@@ -87,10 +87,10 @@ def brand_totals_export(
     ``quarter`` narrow what is read back, not what is exported.
     """
     totals = repeat.brand_totals(Inputs(spark, input_dir).baskets())
-    if database is None:
-        stored = Warehouse(spark, output_dir, prefix).replace(tables.BRAND_TOTALS, totals)
-    else:
-        stored = database.replace(prefix + tables.BRAND_TOTALS, totals)
+    if database is not None:
+        wanted = {CATEGORY: category, QUARTER: quarter}
+        return database.replace(prefix + tables.BRAND_TOTALS, materialize(totals), **wanted)
+    stored = Warehouse(spark, output_dir, prefix).replace(tables.BRAND_TOTALS, totals)
     return spark.sql(_SELECT_TOTALS, {"category": category, "quarter": quarter}, totals=stored)
 
 

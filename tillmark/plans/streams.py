@@ -1,6 +1,7 @@
 """Streaming jobs: each replays an input table in ``batches`` and returns the table it maintains.
 
-A job that is run again with the same ``output_dir`` resumes from its checkpoint. To follow a
+No batch exceeds ``max_batch_bytes``. A job that is run again with the same ``output_dir`` resumes
+from its checkpoint and takes in the files that have landed since. To follow a
 landing folder continuously, start the same table on ``streaming.feeds.follow_folder``.
 """
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import purchases
-from tillmark.streaming.feeds import replay_table
+from tillmark.streaming.feeds import MAX_BATCH_BYTES, replay_table
 from tillmark.streaming.live_table import LiveTable
 from tillmark.streaming.predictions import LiveLeaders
 
@@ -23,10 +24,11 @@ def stream_basket_rollup(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the netted basket table current as lines, voids and stragglers arrive."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_baskets")
-    return _replay(purchases.LiveBaskets(folder), input_dir, "purchase_lines", batches)
+    return _replay(purchases.LiveBaskets(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_repeat_rate(
@@ -36,10 +38,11 @@ def stream_repeat_rate(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep quarter-to-date buyers and repeat rates per brand current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_repeat_rate")
-    return _replay(purchases.LiveRepeatRates(folder), input_dir, "purchase_lines", batches)
+    return _replay(purchases.LiveRepeatRates(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_weekly_brand_sales(
@@ -49,10 +52,11 @@ def stream_weekly_brand_sales(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep weekly brand sales and returns current, correcting past weeks for late lines."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_weekly_sales")
-    return _replay(purchases.LiveWeeklySales(folder), input_dir, "purchase_lines", batches)
+    return _replay(purchases.LiveWeeklySales(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_exposed_households(
@@ -62,10 +66,11 @@ def stream_exposed_households(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each brand's exposed households current, whether the sale or the visit comes first."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_exposure")
-    return _replay(purchases.LiveExposure(folder), input_dir, "purchase_lines", batches)
+    return _replay(purchases.LiveExposure(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_repeat_milestones(
@@ -75,10 +80,11 @@ def stream_repeat_milestones(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the times of each household's first, second and third purchase of a brand current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_milestones")
-    return _replay(purchases.LiveMilestones(folder), input_dir, "purchase_lines", batches)
+    return _replay(purchases.LiveMilestones(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_cross_purchase_pairs(
@@ -88,11 +94,12 @@ def stream_cross_purchase_pairs(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the shared-buyer and same-basket counts behind the substitution scores current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_pair_counts")
     live = purchases.LivePairCounts(folder, Inputs(spark, input_dir).table("brand_universe"))
-    return _replay(live, input_dir, "purchase_lines", batches)
+    return _replay(live, input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_household_favorites(
@@ -102,10 +109,11 @@ def stream_household_favorites(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each household's favorite brands per category and quarter current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_favorites")
-    return _replay(purchases.LiveFavorites(folder), input_dir, "purchase_lines", batches)
+    return _replay(purchases.LiveFavorites(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
 
 
 def stream_prediction_leaders(
@@ -115,12 +123,16 @@ def stream_prediction_leaders(
     *,
     prefix: str = "",
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each model's ten most promising brands per category current as scores are revised."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_leaders")
     live = LiveLeaders(folder, Inputs(spark, input_dir).eligible())
-    return _replay(live, input_dir, "prediction_runs", batches)
+    return _replay(live, input_dir, "prediction_runs", batches, max_batch_bytes)
 
 
-def _replay(live: LiveTable, input_dir: str, table: str, batches: int) -> DataFrame:
-    return live.catch_up(replay_table(input_dir, table, live.folder / "feed", batches))
+def _replay(
+    live: LiveTable, input_dir: str, table: str, batches: int, max_batch_bytes: int
+) -> DataFrame:
+    feed = replay_table(input_dir, table, live.folder / "feed", batches, max_batch_bytes)
+    return live.catch_up(feed)

@@ -12,7 +12,7 @@ from tillmark.operators.purchases.calendar import within_grid
 from tillmark.operators.substitution import counts, network, positioning, resampling, scores
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -37,7 +37,7 @@ def substitution_input_job(
     return stored
 
 
-@scratch_scope()
+@clears_scratch
 def substitution_scores_job(
     spark: SparkSession,
     input_dir: str,
@@ -59,7 +59,7 @@ def substitution_scores_job(
         purchases = within_grid(warehouse.read(tables.SUBSTITUTION_INPUT), grid)
     else:
         purchases = inputs.purchases_in_scope(grid)
-    scored = materialize(scores.substitution_scores(purchases, min_xy))
+    scored = scores.substitution_scores(purchases, min_xy)
     stored = warehouse.replace(tables.SUBSTITUTION_SCORES, scores.with_empty_slices(scored, grid))
     gaps = stored.where(F.isnull("brand_x")).select(*SLICE)
     warehouse.report_gaps("substitution_empty_slices", gaps)

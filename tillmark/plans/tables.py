@@ -1,5 +1,6 @@
 """Names of the published tables that more than one job writes or reads."""
 
+ACCEPTED_LINES = "accepted_lines"
 LOYALTY_SCORECARD = "loyalty_scorecard"
 BASKETS = "baskets"
 BRAND_STORE_WEEKS = "brand_store_weeks"

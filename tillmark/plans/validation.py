@@ -15,11 +15,11 @@ from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.predictions import current_predictions
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.files import Folder
-from tillmark.sources.scratch import scratch_scope
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse, read_published, write_csv_report
 
 
-@scratch_scope()
+@clears_scratch
 def confusion_report_job(
     spark: SparkSession,
     input_dir: str,

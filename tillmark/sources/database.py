@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 # The widest decimal that all common databases hold. Some cut the scale of a wider one silently.
 _PORTABLE_PRECISION = 31
+# The longest text that they all can compare. Longer text is stored in their large-object type.
+_PORTABLE_TEXT_BYTES = 4000
 
 
 @dataclass(frozen=True)
@@ -17,26 +19,60 @@ class Database:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
-    def replace(self, table: str, df: DataFrame, max_connections: int = 8) -> DataFrame:
-        """Replace a table over a limited number of connections, and return its rows as stored."""
+    def replace(self, table: str, df: DataFrame, **wanted: str | None) -> DataFrame:
+        """Replace a table with stored rows, which are read twice, and ``read`` it back."""
         narrowed = {
             column.name: F.col(column.name).cast(T.DecimalType(_PORTABLE_PRECISION, kind.scale))
             for column in df.schema
             if isinstance(kind := column.dataType, T.DecimalType)
             and kind.precision > _PORTABLE_PRECISION
         }
-        writer = df.withColumns(narrowed).write.option("numPartitions", max_connections)
+        writer = df.withColumns(narrowed).write.option("numPartitions", self.connections)
+        if widths := _comparable_widths(df):
+            types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items())
+            writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-        as_given = [F.col(name).cast(kind) for name, kind in df.dtypes]
-        return self.read(df.sparkSession, table).select(*as_given)
+        comparable = {name: value for name, value in wanted.items() if name in widths}
+        stored = _matching(self.read(df.sparkSession, table, **comparable), wanted)
+        return stored.select(*(F.col(name).cast(kind) for name, kind in df.dtypes))
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, **wanted: str | None) -> DataFrame:
         """A table, or a parenthesized and aliased query, with lower-case column names.
 
-        Spark evaluates later filters itself unless the properties say otherwise, because many
-        databases ignore case or trailing spaces when they compare text.
+        The connections share the range of its first integer column. ``wanted`` gives values that
+        text columns must equal, None being any. The database narrows the rows by them, and Spark
+        checks again, because many databases ignore case or trailing spaces. For that reason no
+        later filter on text is left to the database.
         """
-        properties = {"pushDownPredicate": "false", **self.properties}
-        stored = spark.read.jdbc(self.url, table, properties=properties)
-        return stored.toDF(*(name.lower() for name in stored.columns))
+        reader = spark.read.format("jdbc").options(url=self.url, **self.properties)
+        schema = reader.load(dbtable=table).schema
+        if integers := [c.name for c in schema if isinstance(c.dataType, T.IntegralType)]:
+            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            key = dialect.quoteIdentifier(integers[0])
+            span = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) span"
+            low, high = (bound or 0 for bound in reader.load(dbtable=span).collect()[0])
+            reader.options(
+                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
+            )
+        narrowed = _matching(reader.load(dbtable=table), wanted)
+        columns = [
+            (F.concat(name, F.lit("")) if kind == "string" else F.col(name)).alias(name.lower())
+            for name, kind in narrowed.dtypes
+        ]
+        return _matching(narrowed.select(*columns), wanted)
+
+
+def _matching(df: DataFrame, wanted: Mapping[str, str | None]) -> DataFrame:
+    """As a range, since after an equality Spark would take a second check to be redundant."""
+    for name, value in wanted.items():
+        df = df if value is None else df.where(F.col(name).between(value, value))
+    return df
+
+
+def _comparable_widths(df: DataFrame) -> dict[str, int]:
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    longest = df.agg(F.array(*(F.max(F.octet_length(name)) for name in texts))).first()[0]
+    widths = {name: size or 1 for name, size in zip(texts, longest)}
+    return {name: width for name, width in widths.items() if width <= _PORTABLE_TEXT_BYTES}

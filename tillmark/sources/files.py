@@ -27,12 +27,34 @@ class Folder:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def children(self) -> list[str]:
-        """The names directly inside the folder, sorted; none if it does not exist."""
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names directly inside the folder that match a glob, sorted; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        matches = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._system.listStatus(self._path, matches)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._system.create(self._path).close()
+
+    def size(self) -> int:
+        """The bytes in and under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def write_text(self, text: str) -> None:
+        """Store a short text as the file at this path."""
+        stream = self._system.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The short text stored at this path."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

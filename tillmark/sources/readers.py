@@ -1,25 +1,74 @@
 """Input tables, checked against their declared schemas before any work starts."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillmark.sources.schemas import conform, declared_schema, require_columns
+from tillmark.sources.database import Database
+from tillmark.sources.schemas import adapt, conform, declared_schema, require_columns
 
+_QUERY = re.compile(r"\s*(SELECT|WITH)\s", re.IGNORECASE)
 
-def table_path(input_dir: str, table: str) -> str:
+
+@dataclass(frozen=True)
+class Sources:
+    """Where a job finds its inputs, when they are not all files in one folder.
+
+    ``tables`` gives an input as a table name, a query or a DataFrame. Names and queries go to
+    ``database`` if there is one, and else to the catalog. Other inputs are read from ``folder``.
+    """
+
+    folder: str | None = None
+    tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    database: Database | None = None
+
+    @classmethod
+    def of(cls, given: "str | Sources") -> "Sources":
+        """What a job was given as its input folder."""
+        return given if isinstance(given, Sources) else cls(given)
+
+    def replacing(self, **tables: DataFrame) -> "Sources":
+        """The same sources but for some tables."""
+        return replace(self, tables={**self.tables, **tables})
+
+    def load(self, spark: SparkSession, table: str) -> DataFrame:
+        """An input as it is stored."""
+        source = self.tables.get(table)
+        if source is None:
+            return spark.read.parquet(table_path(self, table))
+        if isinstance(source, DataFrame):
+            return source
+        if self.database is not None:
+            return self.database.read(spark, f"({source}) given" if _QUERY.match(source) else source)
+        return read_query(spark, source) if _QUERY.match(source) else spark.table(source)
+
+
+def table_path(input_dir: str | Sources, table: str) -> str:
     """Where a table lies: a Parquet file or folder named after it."""
-    return f"{str(input_dir).rstrip('/')}/{table}.parquet"
+    sources = Sources.of(input_dir)
+    if sources.folder is None or table in sources.tables:
+        raise ValueError(f"an input folder that holds {table} is needed")
+    return f"{str(sources.folder).rstrip('/')}/{table}.parquet"
 
 
 def read_table(
-    spark: SparkSession, input_dir: str, table: str, columns: Iterable[str] | None = None
+    spark: SparkSession,
+    input_dir: str | Sources,
+    table: str,
+    columns: Iterable[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """The named columns (default: all declared ones) of a Parquet input table."""
-    stored = spark.read.parquet(table_path(input_dir, table))
-    return conform(stored, declared_schema(table, columns), table)
+    """The named columns (default: all declared ones) of an input table.
+
+    Unless ``strict``, the types that other warehouses use for ids and amounts are taken too.
+    """
+    stored = Sources.of(input_dir).load(spark, table)
+    return (conform if strict else adapt)(stored, declared_schema(table, columns), table)
 
 
 def read_query(spark: SparkSession, query: str, **parameters: object) -> DataFrame:
@@ -51,9 +100,18 @@ def read_csv(
     return spark.read.options(**options).csv(path, T.StructType(fields)).select(*declared.names)
 
 
-def input_fingerprint(spark: SparkSession, input_dir: str, tables: Iterable[str]) -> str:
-    """A short text that changes whenever a file of these tables is added, removed or rewritten."""
-    paths = [table_path(input_dir, table) for table in tables]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
-    return digest.first()[0]
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The path, length and modification time of every file in or under the paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.drop("content")
+
+
+def input_fingerprint(spark: SparkSession, input_dir: str | Sources, tables: Sequence[str]) -> str:
+    """A short text that changes whenever a file of these tables is added, removed or rewritten.
+
+    Nothing tells whether a catalog table or a query has changed, so they give a new text each time.
+    """
+    if Sources.of(input_dir).tables.keys() & tables:
+        return uuid4().hex
+    files = list_files(spark, [table_path(input_dir, table) for table in tables])
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -85,6 +86,8 @@ _NARROWER = {
     _LONG: (T.ByteType(), T.ShortType(), _INT),
     _DOUBLE: (T.FloatType(),),
 }
+# Ids that the metrics only compare and count, so that text serves as well as a number.
+_OPAQUE_IDS = ("hshd_id", "transaction_fid", "store_id", "fis_week_id", "converted_hshd_id")
 
 
 def declared_schema(table: str, columns: Iterable[str] | None = None) -> T.StructType:
@@ -101,6 +104,24 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
         raise SchemaError(f"{table} lacks required column(s): {', '.join(missing)}")
 
 
+def adapt(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """Like ``conform``, but also for the types that other warehouses use.
+
+    Opaque ids may be text, and stay so. A quarter id may be an integer. Whole numbers and doubles
+    may be decimals. Money may be any number; it is rounded to four decimals, NaN being null.
+    """
+    found = {field.name.lower(): field.dataType for field in df.schema}
+    fields = []
+    for field in schema:
+        kind = found.get(field.name)
+        if kind == _TEXT and field.name in _OPAQUE_IDS:
+            field = T.StructField(field.name, _TEXT)
+        elif kind != field.dataType and _converts(kind, field):
+            df = df.withColumn(field.name, F.col(field.name).cast(field.dataType))
+        fields.append(field)
+    return conform(df, T.StructType(fields), table)
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """The schema's columns in its types. Names match in any case; only lossless casts are made."""
     require_columns(df, schema.names, table)
@@ -115,6 +136,13 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.to(schema)
 
 
+def _converts(found: T.DataType | None, declared: T.StructField) -> bool:
+    is_whole = isinstance(found, T.IntegralType) or getattr(found, "scale", None) == 0
+    if isinstance(declared.dataType, T.FractionalType):
+        return isinstance(found, T.NumericType)
+    return is_whole and (declared.dataType in (_INT, _LONG) or declared.name == "fis_quarter_id")
+
+
 def _fits(found: T.DataType, declared: T.DataType) -> bool:
     if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
         whole_digits_fit = found.precision - found.scale <= declared.precision - declared.scale

@@ -1,9 +1,10 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import wraps
 from threading import Lock
 from uuid import uuid4
 
@@ -57,12 +58,6 @@ def shared_folder(spark: SparkSession) -> Folder:
     return warehouse
 
 
-def offer_for_scratch(output: Folder) -> None:
-    """Let the enclosing ``scratch_scope`` use a job's output folder if the session names none."""
-    if (scope := _scope.get()) is not _application:
-        scope.output = output
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder.
 
@@ -94,12 +89,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(output: Folder | None = None) -> Iterator[None]:
     """Remove all that a block or decorated function materializes, once it ends.
 
-    Only for work whose result is stored outside the scope, such as in a published table.
+    Only for work whose result is stored outside the scope, such as in a published table. The
+    scratch tables go under ``output`` if the session names no shared folder.
     """
-    scope = _Scope(output=_scope.get().output)
+    scope = _Scope(output=output or _scope.get().output)
     token = _scope.set(scope)
     try:
         yield
@@ -107,3 +103,14 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in scope.folders.values():
             folder.remove()
+
+
+def clears_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_scope`` of its own, which knows the job's output folder."""
+
+    @wraps(job)
+    def run(spark: SparkSession, input_dir: str, output_dir: str | None = None, **options: object):
+        with scratch_scope(None if output_dir is None else Folder(spark, output_dir)):
+            return job(spark, input_dir, output_dir, **options)
+
+    return run

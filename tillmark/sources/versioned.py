@@ -1,6 +1,7 @@
 """A keyed Parquet table that is updated by adding one folder of changed rows at a time."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,32 +11,39 @@ from tillmark.functions.predicates import filled
 from tillmark.sources.files import Folder
 from tillmark.sources.warehouse import COMPRESSION
 
-# Every so many versions the whole table is written, which bounds the folders a read must merge.
-SNAPSHOT_EVERY = 16
+# A partition spread over this many versions is written anew, which bounds what a read must merge.
+COMPACT_AFTER = 16
 
-_VERSION, _LIVE = "_version", "_live"
+_VERSION, _LIVE, _PARTITION = "_version", "_live", "partition"
+_INDEX, _COMMITTED = "_index.json", "_committed"
+
+# For each partition's folder name, the versions that hold its rows.
+_Chains = Mapping[str, Sequence[int]]
 
 
 class VersionedTable:
-    """Upserts and withdrawals on plain Parquet.
+    """Upserts and withdrawals on plain Parquet, partitioned by a hash of the first key column.
 
     Versions count from 0. Each holds the new rows of the keys it touches, and a key's latest
-    version replaces all its earlier rows. Only completely written versions are read, so a stopped
-    write leaves the previous table intact, and the last version can be written again. There must be
-    one writer at a time. A writer that never repeats a key declares ``insert_only``, which spares
-    readers the merging of versions.
+    version replaces all its earlier rows. Lookups read, and compaction rewrites, only partitions
+    that are touched. Only completely written versions are read, so a stopped write leaves the
+    previous table intact, and the last version can be written again. There must be one writer at a
+    time. A writer that never repeats a key declares ``insert_only``, which spares readers the
+    merging of versions.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], insert_only: bool = False):
+    def __init__(
+        self, folder: Folder, key: Sequence[str], insert_only: bool = False, partitions: int = 1024
+    ):
         self.folder = folder
         self.key = list(key)
         self.insert_only = insert_only
-        self._schema: StructType | None = None
+        self._partition = F.pmod(F.xxhash64(self.key[0]), F.lit(partitions))
 
     def latest_version(self) -> int | None:
         """The last complete version; ``None`` while the table has none."""
         for name in reversed(self.folder.children()):
-            if name.isdigit() and (self.folder / name).is_complete():
+            if name.isdigit() and (self.folder / name / _COMMITTED).exists():
                 return int(name)
         return None
 
@@ -59,14 +67,10 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
-        return self._current(self._history(version), version).drop(_VERSION, _LIVE)
+        return self._current(self._scan(*self._index(version)), version).drop(_VERSION, _LIVE)
 
     def lookup(self, keys: DataFrame, version: int) -> DataFrame:
-        """The rows, as of a version, that match ``keys`` on its columns (all or part of the key).
-
-        Files outside the span of the first key column are skipped by their statistics, and only
-        matching rows are merged across versions.
-        """
+        """The rows, as of a version, that match ``keys`` on its columns: the first key and others."""
         return self._current(self._matching(keys, version), version).drop(_VERSION, _LIVE)
 
     def before_and_after(self, keys: DataFrame, version: int, sign: str) -> DataFrame:
@@ -78,23 +82,30 @@ class VersionedTable:
 
     def touched_keys(self, version: int) -> DataFrame:
         """The keys that one version wrote or withdrew, possibly repeated."""
-        return self._scan([version]).where(F.col(_VERSION) == version).select(*self.key)
+        schema, chains = self._index(version)
+        written = {partition: [version] for partition, chain in chains.items() if version in chain}
+        return self._scan(schema, written).where(F.col(_VERSION) == version).select(*self.key)
 
     def _write(self, version: int, changes: DataFrame) -> None:
         if self._folder_of(version + 1).exists():
             raise ValueError(f"{self.folder.path} is already past version {version}")
         changes = changes.withColumn(_VERSION, F.lit(version).cast("long"))
-        if version > 0 and version % SNAPSHOT_EVERY == 0:
-            carried = self._current(self._history(version - 1), version - 1).orderBy(*self.key)
-            changes = changes.unionByName(carried)
-        changes.write.parquet(self._folder_of(version).path, "overwrite", compression=COMPRESSION)
-        self._schema = changes.schema
+        schema, chains = self._index(version - 1) if version else (changes.schema, {})
+        if long := {name: chain for name, chain in chains.items() if len(chain) >= COMPACT_AFTER}:
+            changes = changes.unionByName(self._current(self._scan(schema, long), version - 1))
+        folder = self._folder_of(version)
+        divided = changes.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        divided.write.parquet(folder.path, "overwrite", _PARTITION, COMPRESSION)
+        chains = {name: chain for name, chain in chains.items() if name not in long}
+        for name in folder.children(f"{_PARTITION}=*"):
+            chains[name] = [*chains.get(name, []), version]
+        (folder / _INDEX).write_text(json.dumps([changes.schema.jsonValue(), chains]))
+        (folder / _COMMITTED).touch()
 
     def _matching(self, keys: DataFrame, version: int) -> DataFrame:
-        history, lead = self._history(version), self.key[0]
-        if lead in keys.columns:
-            low, high = keys.agg(F.min(lead), F.max(lead)).first()
-            history = history.where(F.col(lead).between(low, high))
+        schema, chains = self._index(version)
+        touched = {f"{_PARTITION}={n}" for n in keys.agg(F.collect_set(self._partition)).first()[0]}
+        history = self._scan(schema, {name: chains[name] for name in touched & chains.keys()})
         return history.join(keys.distinct(), keys.columns, "left_semi").select(*history.columns)
 
     def _current(self, history: DataFrame, version: int) -> DataFrame:
@@ -110,14 +121,14 @@ class VersionedTable:
         newest = version if self.insert_only else F.max(version).over(same_key)
         return F.col(_LIVE) & (version == newest)
 
-    def _history(self, version: int) -> DataFrame:
-        return self._scan(range(version - version % SNAPSHOT_EVERY, version + 1))
+    def _index(self, version: int) -> tuple[StructType, _Chains]:
+        schema, chains = json.loads((self._folder_of(version) / _INDEX).read_text())
+        return StructType.fromJson(schema), chains
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        spark, paths = self.folder.spark, [self._folder_of(version).path for version in versions]
-        if self._schema is None:
-            self._schema = spark.read.parquet(paths[-1]).schema
-        return spark.read.schema(self._schema).parquet(*paths)
+    def _scan(self, schema: StructType, chains: _Chains) -> DataFrame:
+        root = self.folder.path
+        paths = [f"{root}/{v:010d}/{name}" for name, chain in chains.items() for v in chain]
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def _folder_of(self, version: int) -> Folder:
         return self.folder / f"{version:010d}"

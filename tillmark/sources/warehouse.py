@@ -1,37 +1,53 @@
-"""Where jobs publish: compressed Parquet tables that are registered in the session's catalog."""
+"""Where jobs publish: compressed Parquet tables that are registered in the session's catalog.
+
+A table's folder holds up to two copies. Each replacement is written over the older one and then
+numbered as the newest, so a failed job leaves the published table as it was.
+"""
 
 import json
 import logging
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillmark.functions.text import folder_name
+from tillmark.functions.text import SPELLED_OUT, folder_name
 from tillmark.sources.files import Folder
-from tillmark.sources.scratch import shared_folder
+from tillmark.sources.scratch import trial_folder
 
 logger = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 _REPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+_COPIES = ("copy-a", "copy-b")
+_EDITION, _SCHEMA, _DROPPED = "_edition-", "_schema.json", "_dropped"
+_FOLDER_SUFFIX, _PARTS_SUFFIX = "_folder", "_parts"
 
 
 class Warehouse:
     """An output folder whose tables share a name prefix, such as ``weekly_`` or ``sales.weekly_``.
 
-    Without a folder, the run gets a new one under the shared checkpoint folder and a prefix of its
-    own, so a trial run never replaces anybody's tables.
+    Without a folder, the run gets a new one that lasts as long as the application, and a prefix of
+    its own, so a trial run never replaces anybody's tables. ``column_statistics`` adds those of the
+    columns to the statistics gathered after each write, at the cost of one more scan.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, prefix: str = ""):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        prefix: str = "",
+        column_statistics: bool = False,
+    ):
+        self.spark, self.column_statistics = spark, column_statistics
         if output_dir is None:
-            run = f"run_{uuid4().hex[:12]}"
-            self.root, self.prefix = shared_folder(spark) / run, f"{prefix}{run}_"
+            self.root, self.prefix = trial_folder(spark), f"{prefix}run_{uuid4().hex[:12]}_"
         else:
             self.root, self.prefix = Folder(spark, output_dir), prefix
 
@@ -53,39 +69,43 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame, divide_by: str | None = None) -> DataFrame:
         """Replace a table, gather its statistics and return its rows as stored.
 
-        ``divide_by`` names a column whose values get a partition folder each.
+        ``divide_by`` names a text column whose values get a partition each. The catalog then holds
+        the partitions as ``<name>_parts``, under a view whose filters on that column prune them.
         """
-        table, path = self.table_name(name), self.folder(name).path
-        writer = df.write
+        folder = self.folder(name)
+        edition = _newest_copy(folder)[0] + 1
+        copy, partitions = folder / _COPIES[edition % 2], None
         if divide_by is not None:
-            partition = f"{divide_by}_folder"
-            writer = df.withColumn(partition, folder_name(divide_by)).write.partitionBy(partition)
-        writer.saveAsTable(table, "parquet", "overwrite", path=path, compression=COMPRESSION)
-        self.gather_statistics(name)
-        logger.info("replaced table %s at %s", table, path)
-        return self.spark.table(table).select(*df.columns)
+            partitions = divide_by + _FOLDER_SUFFIX
+            df = df.withColumn(partitions, folder_name(divide_by)).hint("rebalance", partitions)
+        df.write.parquet(copy.path, "overwrite", partitions, COMPRESSION)
+        layout = {"schema": df.schema.jsonValue(), "divide_by": divide_by}
+        (copy / _SCHEMA).write_text(json.dumps(layout))
+        (copy / f"{_EDITION}{edition}").touch()
+        self._register(name, copy)
+        logger.info("replaced table %s at %s", self.table_name(name), copy.path)
+        return _read_copy(copy)
 
     def replace_once(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``replace``, but keep a table that was already completed under the same stamp.
 
-        The stamp is written last and inside the table's folder, so a half-written table never has
-        one and a replaced table loses it.
+        The stamp is written last and inside the table's copy, so a half-written table never has one
+        and a replaced table loses it.
         """
-        marker = self.folder(name) / f"_stamp-{stamp}"
-        if not marker.exists():
+        marker, (_, copy) = f"_stamp-{stamp}", _newest_copy(self.folder(name))
+        if copy is None or not (copy / marker).exists() or (copy / _DROPPED).exists():
             stored = self.replace(name, build())
-            marker.touch()
+            (_newest_copy(self.folder(name))[1] / marker).touch()
             return stored
-        if not self._is_registered(name):
-            self._run("DROP TABLE IF EXISTS IDENTIFIER(:table)", name)
-            self.spark.catalog.createTable(self.table_name(name), self.folder(name).path, "parquet")
-            self.gather_statistics(name)
+        if not self._is_registered(name, copy):
+            self._register(name, copy)
         logger.info("table %s is up to date", self.table_name(name))
-        return self.read(name)
+        return _read_copy(copy)
 
     def report_gaps(self, name: str, gaps: DataFrame) -> None:
         """Replace a table of what a job found no data for, and warn if it has rows."""
-        if count := self.replace(name, gaps).count():
+        self.replace(name, gaps)
+        if count := self.row_count(name):
             logger.warning("%d requested slices are empty; see %s", count, self.table_name(name))
 
     def save_model(self, name: str, model: PipelineModel) -> str:
@@ -95,34 +115,80 @@ class Warehouse:
         logger.info("saved model at %s", path)
         return path
 
-    def gather_statistics(self, name: str, for_columns: bool = False) -> None:
-        """Record the table's size and row count for the optimizer, and optionally its columns'."""
-        scope = " FOR ALL COLUMNS" if for_columns else ""
-        self._run(f"ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS{scope}", name)
+    def row_count(self, name: str) -> int:
+        """The number of rows that the catalog records for a table."""
+        return self._details(name)["statistics"]["num_rows"]
+
+    def column_figures(self, name: str, column: str) -> dict[str, str | None]:
+        """What the catalog records for a column, such as ``min`` and ``distinct_count``."""
+        described = self._run(f"DESCRIBE EXTENDED IDENTIFIER(:table) `{column}`", self._stored(name))
+        return {figure: None if value == "NULL" else value for figure, value in described.collect()}
 
     def drop(self, name: str) -> None:
-        """Drop a table of this folder from the catalog, if it is there.
+        """Drop a table of this folder, if there is one, so that no session can read it any more.
 
         Its files are left to storage retention, and a namesake stored elsewhere is left alone.
         """
-        if self._is_registered(name):
-            self._run("DROP TABLE IDENTIFIER(:table)", name)
-
-    def _is_registered(self, name: str) -> bool:
-        if not self.spark.catalog.tableExists(self.table_name(name)):
-            return False
-        details = self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", name).first()[0]
-        return json.loads(details).get("location") == self.folder(name).path
-
-    def _run(self, statement: str, name: str) -> DataFrame:
-        return self.spark.sql(statement, args={"table": self.table_name(name)})
+        if copy := _newest_copy(self.folder(name))[1]:
+            (copy / _DROPPED).touch()
+            if self._is_registered(name, copy):
+                self._unregister(name)
+
+    def _register(self, name: str, copy: Folder) -> None:
+        schema, divide_by = _layout(copy)
+        stored = name + _PARTS_SUFFIX if divide_by else name
+        partitioning = f"PARTITIONED BY (`{divide_by}{_FOLDER_SUFFIX}`)" if divide_by else ""
+        self._unregister(name)
+        self._run(
+            f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING parquet "
+            f"{partitioning} LOCATION :path",
+            stored,
+            path=copy.path,
+        )
+        if divide_by:
+            self._run("ALTER TABLE IDENTIFIER(:table) RECOVER PARTITIONS", stored)
+            view = _pruning_query(self.table_name(stored), schema, divide_by)
+            self.spark.sql(f"CREATE VIEW {self.table_name(name)} AS {view}")
+        scope = " FOR ALL COLUMNS" if self.column_statistics else ""
+        self._run(f"ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS{scope}", stored)
+
+    def _unregister(self, name: str) -> None:
+        if (stored := self._stored(name)) != name:
+            self._run("DROP VIEW IF EXISTS IDENTIFIER(:table)", name)
+        self._run("DROP TABLE IF EXISTS IDENTIFIER(:table)", stored)
+
+    def _stored(self, name: str) -> str:
+        """The catalog table that holds the files of a published table."""
+        is_divided = self.spark.catalog.tableExists(self.table_name(name + _PARTS_SUFFIX))
+        return name + _PARTS_SUFFIX if is_divided else name
+
+    def _is_registered(self, name: str, copy: Folder) -> bool:
+        exists = self.spark.catalog.tableExists(self.table_name(name))
+        return exists and self._details(name).get("location") == copy.path
+
+    def _details(self, name: str) -> dict:
+        described = self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", self._stored(name))
+        return json.loads(described.collect()[0][0])
+
+    def _run(self, statement: str, name: str, **values: str) -> DataFrame:
+        return self.spark.sql(statement, args={"table": self.table_name(name), **values})
+
+
+def side_by_side(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent writes at once, so that one fills the cluster while another tails off."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, step) for step in steps]
+    return [step.result() for step in started]
 
 
 def read_published(folder: Folder) -> DataFrame:
-    """The Parquet table in a folder. A missing or half-written one is refused."""
-    if not folder.is_complete():
-        raise FileNotFoundError(f"no complete table at {folder.path}")
-    return folder.spark.read.parquet(folder.path)
+    """The published or plain Parquet table in a folder, unless missing, half-written or dropped."""
+    _, copy = _newest_copy(folder)
+    if copy is not None and not (copy / _DROPPED).exists():
+        return _read_copy(copy)
+    if copy is None and folder.is_complete():
+        return folder.spark.read.parquet(folder.path)
+    raise FileNotFoundError(f"no complete table at {folder.path}")
 
 
 def write_csv_report(report: DataFrame, folder: Folder) -> DataFrame:
@@ -135,3 +201,37 @@ def write_csv_report(report: DataFrame, folder: Folder) -> DataFrame:
     options = {"header": True, "escape": '"'}
     report.repartition(1).write.options(**options).csv(folder.path, mode="overwrite")
     return folder.spark.read.options(**options).csv(folder.path, report.schema)
+
+
+def _newest_copy(folder: Folder) -> tuple[int, Folder | None]:
+    editions = [
+        (int(name.removeprefix(_EDITION)), copy)
+        for copy in (folder / name for name in _COPIES)
+        for name in copy.children(f"{_EDITION}*")
+    ]
+    return max(editions, default=(-1, None))
+
+
+def _layout(copy: Folder) -> tuple[StructType, str | None]:
+    layout = json.loads((copy / _SCHEMA).read_text())
+    return StructType.fromJson(layout["schema"]), layout["divide_by"]
+
+
+def _read_copy(copy: Folder) -> DataFrame:
+    schema, divide_by = _layout(copy)
+    stored = copy.spark.read.schema(schema).parquet(copy.path)
+    if divide_by is None:
+        return stored
+    return copy.spark.sql(_pruning_query("{stored}", schema, divide_by), stored=stored)
+
+
+def _pruning_query(table: str, schema: StructType, divide_by: str) -> str:
+    """Take the column from the folder names that spell it out, which makes it a partition filter."""
+    folder = f"`{divide_by}{_FOLDER_SUFFIX}`"
+    stored = [f"`{name}`" for name in schema.names[:-1]]
+    derived = [f"substr({folder}, 2) AS {c}" if c == f"`{divide_by}`" else c for c in stored]
+    spelled_out = f"startswith({folder}, '{SPELLED_OUT}')"
+    return (
+        f"SELECT {', '.join(derived)} FROM {table} WHERE {spelled_out} UNION ALL "
+        f"SELECT {', '.join(stored)} FROM {table} WHERE NOT {spelled_out}"
+    )

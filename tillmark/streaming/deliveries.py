@@ -1,7 +1,7 @@
 """Stored tables brought up to date one delivery at a time, without a running stream."""
 
-import math
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +20,16 @@ PREDICTION_KEY = (MODEL, ROW_ID)
 REPEAT_RATE_KEY = (QUARTER, CATEGORY)
 
 
-def daily_deliveries(log: DataFrame, max_deliveries: int = 31) -> Iterator[DataFrame]:
+def daily_deliveries(log: DataFrame) -> Iterator[DataFrame]:
     """The log's rows by the UTC day on which they were loaded, oldest first.
 
-    A backlog of more than ``max_deliveries`` days is handed over several days at a time, and an
-    empty log as one empty delivery.
+    An empty log is one empty delivery.
     """
     days = log.agg(sorted_set(utc_day(LOAD_TIME))).first()[0]
     if not days:
         yield log
-        return
-    step = math.ceil(len(days) / max_deliveries)
-    for index in range(0, len(days), step):
-        span = days[index : index + step]
-        begin, end = utc_day_start(span[0]), utc_day_start(span[-1] + 1)
+    for day in days:
+        begin, end = utc_day_start(day), utc_day_start(day + 1)
         yield log.where((F.col(LOAD_TIME) >= begin) & (F.col(LOAD_TIME) < end))
 
 
@@ -46,6 +42,17 @@ def merge_predictions(table: VersionedTable, delivery: DataFrame) -> None:
     table.upsert(version, current_predictions(delivery))
 
 
+def version_before(table: VersionedTable, cutoff: datetime) -> int:
+    """The version that was the latest when the lines from ``cutoff`` on were first merged.
+
+    It is recorded beside the table, so that a repeated refresh reports the same changes.
+    """
+    record = table.folder / f"before-{cutoff.timestamp():.6f}"
+    if not record.children():
+        (record / str(table.latest_version())).touch()
+    return int(record.children()[0])
+
+
 def refresh_repeat_rates(table: VersionedTable, lines: DataFrame, arrived: DataFrame) -> None:
     """Recompute, from all ``lines``, just the slices that the ``arrived`` ones among them touch.
 

@@ -5,42 +5,51 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources.files import Folder
-from tillmark.sources.readers import input_fingerprint, read_table, table_path
+from tillmark.sources.readers import list_files, read_table, table_path
 from tillmark.sources.schemas import declared_schema
 
-_FILES_PER_STAGED_BATCH = 4
+MAX_BATCH_BYTES = 64 << 30
+
+_MAX_FILE_ROWS = 4_000_000
+_MIN_FILES_PER_BATCH = 4
 
 
 def follow_folder(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The files that are in a folder or land there later, read with a table's declared schema."""
     reader = spark.readStream.schema(declared_schema(table))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
-def replay_table(input_dir: str, table: str, staging: Folder, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def replay_table(
+    input_dir: str, table: str, intake: Folder, batches: int, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or more if they would be too large.
 
-    A table of many files is followed where it lies, and a later run picks up files added to it.
-    Spark never divides a file between batches, so a table of too few files is first copied to
-    ``staging`` in smaller ones. A restart goes on with that copy, and refuses a changed table.
+    Spark never divides a file between batches, so the files that are new since the last run are
+    first cut into smaller ones under ``intake``, each exactly once. A file that was rewritten after
+    it was taken in is refused.
     """
-    spark, path = staging.spark, table_path(input_dir, table)
-    rows = read_table(spark, input_dir, table)
-    if staging.exists() or len(rows.inputFiles()) < batches:
-        stamp = input_fingerprint(spark, input_dir, [table])
-        if staging.children() not in ([], [stamp]):
+    spark, path, files = intake.spark, table_path(input_dir, table), intake / "files"
+    rows = read_table(spark, input_dir, table, strict=True).count()
+    _refuse_rewritten(list_files(spark, [path]), intake / "listing", table)
+    file_rows = min(math.ceil(rows / (batches * _MIN_FILES_PER_BATCH)), _MAX_FILE_ROWS)
+    # As a pattern, the path may name a single file as well as a folder.
+    arrivals = follow_folder(spark, f"{path[:-1]}[{path[-1]}]", table, max_batch_bytes)
+    writer = arrivals.writeStream.options(
+        maxRecordsPerFile=file_rows, checkpointLocation=(intake / "checkpoint").path
+    )
+    writer.trigger(availableNow=True).start(files.path, "parquet").awaitTermination()
+    # Half a file of room keeps uneven files from spilling into one more batch.
+    share = files.size() / batches * (1 + 0.5 / _MIN_FILES_PER_BATCH)
+    return follow_folder(spark, files.path, table, min(math.ceil(share), max_batch_bytes))
+
+
+def _refuse_rewritten(files: DataFrame, listing: Folder, table: str) -> None:
+    if listing.exists():
+        known = listing.spark.read.schema(files.schema).parquet(listing.path)
+        files = files.subtract(known)
+        if not files.join(known, "path", "left_semi").isEmpty():
             raise RuntimeError(f"{table} changed since its replay began; use a new output folder")
-        path = _copy_once(rows, staging / stamp, batches * _FILES_PER_STAGED_BATCH)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    return follow_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
-
-
-def _copy_once(rows: DataFrame, copy: Folder, files: int) -> str:
-    if not copy.is_complete():
-        rows_per_file = math.ceil(rows.count() / files)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.path, "overwrite")
-    return copy.path
+    files.write.parquet(listing.path, "append")

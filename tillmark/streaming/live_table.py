@@ -8,31 +8,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.sources.files import Folder
-from tillmark.sources.scratch import scratch_scope
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.versioned import VersionedTable
 
-_SIGN = "sign"
+SIGN = "sign"
 
 
 class LiveTable(ABC):
     """A stored result with the streaming query that maintains it.
 
-    ``track`` reduces the stream, usually with Spark's state store, to the rows that a batch
-    changes, and ``apply`` writes their effect as the table version of that batch. A batch reads
-    only versions up to its own, so running it again after a stop rewrites the same rows.
+    ``apply`` merges a batch into stored, partitioned tables as their version of that batch. A batch
+    reads only versions up to its own, so running it again after a stop rewrites the same rows.
 
     There is no watermark: a row counts however late it comes.
     """
 
     key: Sequence[str]
+    # Enough for every quarter or model to get its own. A key of many values sets fewer.
+    partitions = 1024
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.table = VersionedTable(folder / "table", self.key)
+        self.table = VersionedTable(folder / "table", self.key, partitions=self.partitions)
 
-    @abstractmethod
     def track(self, stream: DataFrame) -> DataFrame:
-        """The streaming frame whose updates are passed to ``apply``."""
+        """The streaming frame whose updates are passed to ``apply``; by default the new rows."""
+        return stream
 
     @abstractmethod
     def apply(self, updates: DataFrame, version: int) -> None:
@@ -44,7 +45,7 @@ class LiveTable(ABC):
         return (
             self.track(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(scratch_scope()(self.apply))
+            .foreachBatch(scratch_scope(self.folder)(self.apply))
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -60,6 +61,33 @@ class LiveTable(ABC):
         return self.table.read()
 
 
+def merge_batch(
+    table: VersionedTable,
+    version: int,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    match: Sequence[str] = (),
+) -> None:
+    """Store what ``combine`` makes of a batch's rows and the stored rows with the same key.
+
+    ``match`` names the part of the key to compare, where the rest may be null.
+    """
+    if version > 0:
+        rows = materialize(rows)
+        stored = table.lookup(rows.select(*match or table.key), version - 1)
+        rows = rows.union(stored.select(*rows.columns))
+    table.upsert(version, combine(rows))
+
+
+def insert_unseen(table: VersionedTable, version: int, rows: DataFrame) -> None:
+    """Store the keys of a batch that an ``insert_only`` table does not hold yet."""
+    keys = rows.select(*table.key).distinct()
+    if version > 0:
+        keys = materialize(keys)
+        keys = keys.join(table.lookup(keys, version - 1), table.key, "left_anti")
+    table.upsert(version, keys)
+
+
 def revised_counts(
     totals: VersionedTable,
     facts: VersionedTable,
@@ -77,15 +105,18 @@ def revised_counts(
     if version == 0:
         return count(facts.read(0), by)
     touched = facts.touched_keys(version).select(*unit)
-    counted = count(facts.before_and_after(touched, version, _SIGN), [*by, _SIGN])
-    stored = totals.lookup(touched.select(*by), version - 1)
+    counted = count(facts.before_and_after(touched, version, SIGN), [*by, SIGN])
+    return moved_totals(totals.lookup(touched.select(*by), version - 1), counted, totals.key)
+
 
-    measures = [name for name in stored.columns if name not in totals.key]
-    sums = [F.sum(F.col(name) * F.coalesce(_SIGN, F.lit(1))).alias(name) for name in measures]
-    movement = sum(F.abs(F.sum(F.col(name) * F.col(_SIGN))) for name in measures)
+def moved_totals(stored: DataFrame, counted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The totals that change when counts are added or taken off, as their ``SIGN`` says."""
+    measures = [name for name in stored.columns if name not in key]
+    sums = [F.sum(F.col(name) * F.coalesce(SIGN, F.lit(1))).alias(name) for name in measures]
+    movement = sum(F.abs(F.sum(F.col(name) * F.col(SIGN))) for name in measures)
     return (
         stored.unionByName(counted, allowMissingColumns=True)
-        .groupBy(*totals.key)
+        .groupBy(*key)
         .agg(*sums, movement.alias("movement"))
         .where(F.col("movement") > 0)
         .select(*stored.columns)

@@ -1,5 +1,7 @@
 """Each model's leading brands, kept current from a stream of scoring runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillmark.columns import BRAND, CATEGORY, MODEL, ROW_ID
@@ -8,7 +10,7 @@ from tillmark.operators.growth.predictions import current_predictions, predictio
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import materialize
 from tillmark.sources.versioned import VersionedTable
-from tillmark.streaming.live_table import LiveTable
+from tillmark.streaming.live_table import LiveTable, merge_batch
 
 _CANDIDATE = (MODEL, CATEGORY, BRAND, ROW_ID)
 
@@ -29,10 +31,11 @@ class LiveLeaders(LiveTable):
 
     def track(self, stream: DataFrame) -> DataFrame:
         brands = self.eligible.where(filled(CATEGORY)).select(ROW_ID, CATEGORY, BRAND)
-        return current_predictions(stream.join(materialize(brands), ROW_ID), _CANDIDATE)
+        return stream.join(materialize(brands), ROW_ID)
 
     def apply(self, updates: DataFrame, version: int) -> None:
-        self.candidates.upsert(version, updates)
+        latest = partial(current_predictions, keys=_CANDIDATE)
+        merge_batch(self.candidates, version, latest(updates), latest)
         boards = self.candidates.touched_keys(version).select(*self.key)
         leaders = prediction_leaders(self.candidates.lookup(boards, version), self.count)
         self.table.upsert(version, leaders)

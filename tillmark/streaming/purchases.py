@@ -1,9 +1,13 @@
 """Purchase metrics kept current from a stream of till lines.
 
-Keys begin with the quarter wherever they hold one, so a batch skips the files of other quarters.
+Keys begin with the quarter wherever they hold one, so a batch leaves other quarters' partitions
+alone. Whatever grows with the baskets is held once, in those tables, and not in streaming state.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import (
@@ -22,10 +26,12 @@ from tillmark.columns import (
     TILL_TIME,
     WEEK,
 )
+from tillmark.functions.numeric import money
 from tillmark.functions.predicates import filled
 from tillmark.operators.core.ordering import top_rows
 from tillmark.operators.purchases import loyalty
 from tillmark.operators.purchases.baskets import (
+    PURCHASE_KEY,
     net_baskets,
     timed_visits,
     usable_lines,
@@ -33,15 +39,24 @@ from tillmark.operators.purchases.baskets import (
 )
 from tillmark.operators.purchases.penetration import exposed_households
 from tillmark.operators.purchases.repeat import rate_from_counts, repeat_buyers
-from tillmark.operators.substitution.counts import pair_counts, universe_purchases
+from tillmark.operators.substitution.counts import in_universe, pair_counts
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import materialize
 from tillmark.sources.versioned import VersionedTable
-from tillmark.streaming.live_table import LiveTable, revised_counts
+from tillmark.sources.warehouse import side_by_side
+from tillmark.streaming.live_table import (
+    SIGN,
+    LiveTable,
+    insert_unseen,
+    merge_batch,
+    moved_totals,
+    revised_counts,
+)
 
 _SHOPPER = (QUARTER, CATEGORY, HOUSEHOLD)
 _BUYER = (*_SHOPPER, BRAND)
-_PURCHASE = (*_BUYER, BASKET, STORE, WEEK, CONVERTED_HOUSEHOLD)
+_VISIT = (*_BUYER, BASKET)
+_PURCHASE = (*_VISIT, STORE, WEEK, CONVERTED_HOUSEHOLD)
 
 
 class LiveBaskets(LiveTable):
@@ -49,17 +64,21 @@ class LiveBaskets(LiveTable):
 
     key = _PURCHASE
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return net_baskets(stream)
-
     def apply(self, updates: DataFrame, version: int) -> None:
-        self.table.upsert(version, updates, keep=F.col("units") > 0)
+        def net(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*PURCHASE_KEY).agg(*_net_sums())
+
+        merge_batch(self.table, version, net_baskets(updates), net, _VISIT)
+
+    def read(self) -> DataFrame:
+        return _purchases(super().read())
 
 
 class LiveWeeklySales(LiveTable):
     """Sales and returns per item and till week. A late line corrects the week it belongs to."""
 
     key = ("week_start", *ITEM)
+    partitions = 16
 
     def track(self, stream: DataFrame) -> DataFrame:
         return weekly_sales(stream)
@@ -75,14 +94,14 @@ class LiveRepeatRates(LiveTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.baskets = VersionedTable(folder / "baskets", _PURCHASE)
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        return net_baskets(stream)
+        self.baskets = LiveBaskets(folder / "baskets")
 
     def apply(self, updates: DataFrame, version: int) -> None:
-        self.baskets.upsert(version, updates, keep=F.col("units") > 0)
-        counts = revised_counts(self.table, self.baskets, version, _BUYER, repeat_buyers)
+        def count(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+            return repeat_buyers(_purchases(baskets), by)
+
+        self.baskets.apply(updates, version)
+        counts = revised_counts(self.table, self.baskets.table, version, _BUYER, count)
         self.table.upsert(version, counts, keep=F.col("brand_hhs") > 0)
 
     def read(self) -> DataFrame:
@@ -92,32 +111,38 @@ class LiveRepeatRates(LiveTable):
 class LiveExposure(LiveTable):
     """Each brand's exposed households. Voids and returns take nothing back.
 
-    A line is a sighting of a brand and of a household in a store-week. Only first sightings are
-    stored, and the quarters that got any are counted again from those.
+    A line puts a brand on a store-week's shelf and a household among its visitors. A batch counts
+    again only the households with a new visit or a visit to a shelf that has grown.
     """
 
     key = (QUARTER, *ITEM)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.sightings = VersionedTable(
-            folder / "sightings", (*STORE_WEEK, *ITEM, HOUSEHOLD), insert_only=True
-        )
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        sales = usable_lines(stream).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
-        sighted = (CATEGORY, BRAND, HOUSEHOLD)
-        both = F.expr(f"stack(2, {CATEGORY}, {BRAND}, NULL, NULL, NULL, {HOUSEHOLD})")
-        return sales.select(*STORE_WEEK, both.alias(*sighted)).distinct()
+        self.shelves = VersionedTable(folder / "shelves", (*STORE_WEEK, *ITEM), insert_only=True)
+        self.visits = VersionedTable(folder / "visits", (*STORE_WEEK, HOUSEHOLD), insert_only=True)
 
     def apply(self, updates: DataFrame, version: int) -> None:
-        self.sightings.upsert(version, updates)
-        quarters = self.sightings.touched_keys(version).select(QUARTER)
-        seen = self.sightings.lookup(quarters, version)
-        is_brand = F.isnull(HOUSEHOLD)
-        brand_weeks = seen.where(is_brand).drop(HOUSEHOLD)
-        household_weeks = seen.where(~is_brand).drop(*ITEM)
-        self.table.upsert(version, exposed_households(brand_weeks, household_weeks))
+        sales = usable_lines(updates).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
+        side_by_side(*(partial(insert_unseen, t, version, sales) for t in (self.shelves, self.visits)))
+        if version == 0:
+            self.table.upsert(0, exposed_households(self.shelves.read(0), self.visits.read(0)))
+        else:
+            self.table.upsert(version, self._revised(version))
+
+    def _revised(self, version: int) -> DataFrame:
+        grown = self.shelves.touched_keys(version).select(*STORE_WEEK)
+        affected = self.visits.lookup(grown, version).union(self.visits.touched_keys(version))
+        households = materialize(affected.select(QUARTER, HOUSEHOLD).distinct())
+        visits = materialize(self.visits.before_and_after(households, version, SIGN))
+        shelves = self.shelves.before_and_after(visits.select(*STORE_WEEK), version, SIGN)
+
+        def count(sign: int) -> DataFrame:
+            sides = (rows.where(F.col(SIGN) == sign).drop(SIGN) for rows in (shelves, visits))
+            return exposed_households(*sides).withColumn(SIGN, F.lit(sign))
+
+        stored = self.table.lookup(households.select(QUARTER), version - 1)
+        return moved_totals(stored, count(-1).union(count(1)), self.key)
 
 
 class LiveMilestones(LiveTable):
@@ -128,20 +153,15 @@ class LiveMilestones(LiveTable):
     """
 
     key = (HOUSEHOLD, *ITEM)
+    partitions = 16
     milestones = ("trial_ts", "repeat_ts", "third_ts")
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, updates: DataFrame, version: int) -> None:
-        visits = timed_visits(updates)
-        if version > 0:
-            arrived = materialize(visits)
-            stored = self.table.lookup(arrived.select(*self.key), version - 1)
-            merged = stored.drop("visit_no").unionByName(arrived).groupBy(*self.key, BASKET)
-            visits = merged.agg(F.min(TILL_TIME).alias(TILL_TIME))
-        earliest = top_rows(visits, len(self.milestones), [TILL_TIME, BASKET], self.key, "visit_no")
-        self.table.upsert(version, earliest)
+        def earliest(rows: DataFrame) -> DataFrame:
+            visits = rows.groupBy(*self.key, BASKET).agg(F.min(TILL_TIME).alias(TILL_TIME))
+            return top_rows(visits, len(self.milestones), [TILL_TIME, BASKET], self.key, "visit_no")
+
+        merge_batch(self.table, version, timed_visits(updates), earliest)
 
     def read(self) -> DataFrame:
         times = [
@@ -162,14 +182,13 @@ class LivePairCounts(LiveTable):
     def __init__(self, folder: Folder, brand_universe: DataFrame):
         super().__init__(folder)
         self.brand_universe = brand_universe
-        self.purchases = VersionedTable(folder / "purchases", (*_BUYER, BASKET), insert_only=True)
+        self.purchases = VersionedTable(folder / "purchases", _VISIT, insert_only=True)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        sales = usable_lines(stream).where(F.col(QUANTITY) > 0)
-        return universe_purchases(sales, self.brand_universe)
+        return in_universe(usable_lines(stream).where(F.col(QUANTITY) > 0), self.brand_universe)
 
     def apply(self, updates: DataFrame, version: int) -> None:
-        self.purchases.upsert(version, updates)
+        insert_unseen(self.purchases, version, updates)
         counts = revised_counts(self.table, self.purchases, version, _SHOPPER, pair_counts)
         self.table.upsert(version, counts)
 
@@ -184,13 +203,13 @@ class LiveFavorites(LiveTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.baskets = VersionedTable(folder / "baskets", (*_BUYER, BASKET))
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        return loyalty.brand_baskets(stream)
+        self.baskets = VersionedTable(folder / "baskets", _VISIT)
 
     def apply(self, updates: DataFrame, version: int) -> None:
-        self.baskets.upsert(version, updates)
+        def net(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*_VISIT).agg(*_net_sums(), F.bool_or("is_visit").alias("is_visit"))
+
+        merge_batch(self.baskets, version, loyalty.brand_baskets(updates), net)
         shoppers = self.baskets.touched_keys(version).select(*self.key)
         summary = loyalty.summarize_baskets(self.baskets.lookup(shoppers, version))
         favorites = (
@@ -199,3 +218,12 @@ class LiveFavorites(LiveTable):
             .select(*SLICE, HOUSEHOLD, BRAND, "hh_upc_spend", "rank_summ")
         )
         self.table.replace_keys(version, shoppers, favorites)
+
+
+def _net_sums() -> list[Column]:
+    return [money(F.sum("spend")).alias("spend"), F.sum("units").alias("units")]
+
+
+def _purchases(baskets: DataFrame) -> DataFrame:
+    """Baskets are stored whatever their sign, since a void may arrive before its purchase."""
+    return baskets.where(F.col("units") > 0)
