@@ -39,9 +39,11 @@ def prose(word_count: int, seed: int = 0) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """``(doc_id, text)`` with odd and very long texts, a repeated row, a shared id and a null id."""
+    """``(doc_id, text)`` with odd and very long texts, a repeated row, a shared and a null id."""
     rows = [*enumerate([*ODD_TEXTS, prose(40_000), "x" * 30_000], start=-3)]
-    return [*rows, *[(50, prose(30))] * 2, (51, prose(20, 1)), (51, prose(25, 2)), (None, prose(15, 3))]
+    return [
+        *rows, *[(50, prose(30))] * 2, (51, prose(20, 1)), (51, prose(25, 2)), (None, prose(15, 3))
+    ]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"):

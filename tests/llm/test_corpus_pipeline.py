@@ -41,7 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         [None, None, None, 1, 3, 3, 3, 5, 5, 5],
     ]
     mixed = dict(rows(docs, "doc_id", "text"))
-    assert mixed[1] == texts[1] and mixed[3] == texts[4] and mixed[5].endswith("token=[SECRET] End.")
+    assert mixed[1] == texts[1] and mixed[3] == texts[4]
+    assert mixed[5].endswith("token=[SECRET] End.")
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert sum(piece.piece == 0 for piece in packed) == 10

@@ -37,7 +37,8 @@ def test_levels_nest_and_their_radii_halve():
     tree, _ = build_tree(clustered(2000, 3, 0))
     for start, stop, radius, first, count in tree.nodes[tree.nodes["radius"] > 1e-3].tolist():
         children = tree.nodes[first : first + count]
-        assert np.linalg.norm(tree.points[start:stop] - tree.points[start], axis=1).max() < radius + 1e-7
+        distances = np.linalg.norm(tree.points[start:stop] - tree.points[start], axis=1)
+        assert distances.max() < radius + 1e-7
         assert [*children["start"], stop] == [start, *children["stop"]]
         assert children["radius"].max() <= 2 ** (math.ceil(math.log2(radius)) - 1) + 1e-7
 
@@ -46,7 +47,8 @@ def test_groups_equal_brute_force_across_blocks_and_levels(spark):
     points, dice = clustered(700, 6, 1), np.random.default_rng(2)
     labels, ids = dice.choice([0, 0, 0, 1, 2], len(points)), dice.permutation(len(points)).tolist()
     scaled = points * dice.choice([0.5, 1, 1, 1e200], (len(points), 1))
-    linked = (points @ points.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    linked = (points @ points.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     components = least_reachable(ids, np.argwhere(linked).tolist())
     expected = sorted(zip(ids, linked.sum(axis=1), components, np.equal(ids, components)))
     table = documents(spark, zip(ids, scaled.tolist(), labels.tolist()), SCHEMA)
@@ -54,7 +56,9 @@ def test_groups_equal_brute_force_across_blocks_and_levels(spark):
 
 
 def test_far_blocks_are_never_compared(spark, monkeypatch):
-    angles = [(0.6 + quadrant * math.pi / 2 + step / 100) for quadrant in range(4) for step in range(20)]
+    angles = [
+        (0.6 + quadrant * math.pi / 2 + step / 100) for quadrant in range(4) for step in range(20)
+    ]
     vectors = [(n, [math.cos(angle), math.sin(angle)], 0) for n, angle in enumerate(angles)]
     compared, traverse = [], embedding_dedup._traverse
 

@@ -16,7 +16,8 @@ def test_weights_go_by_code_point_and_excess_is_shared_again(spark):
     sources = spark.createDataFrame(sizes, "source string, source_size long")
     # The weights are 5, 2, 1, 5, 2. Three sources stop at 30, 300 and 0; the rest goes 1 to 2.
     expected = {"Z": 30, "a": 300, "é": 1670 / 3, "\U0001f34e": 0, None: 3340 / 3}
-    assert dict(rows(source_targets(sources, (5, 2, 1)), "source", "target")) == pytest.approx(expected)
+    dealt = dict(rows(source_targets(sources, (5, 2, 1)), "source", "target"))
+    assert dealt == pytest.approx(expected)
     named = dict(rows(source_targets(sources, {"Z": 1, "a": 1}), "source", "target"))
     assert named == dict.fromkeys(expected, 0) | {"Z": 30, "a": 300}
 
@@ -24,7 +25,9 @@ def test_weights_go_by_code_point_and_excess_is_shared_again(spark):
 def test_each_source_ends_within_half_a_document_and_reruns_agree(spark):
     dice = random.Random(3)
     sources = dice.choices(["hot", "a", "b", "c", None], [10, 3, 3, 3, 3], k=3000)
-    docs = documents(spark, [(n, "w " * dice.randint(1, 40), s) for n, s in enumerate(sources)], SCHEMA)
+    docs = documents(
+        spark, [(n, "w " * dice.randint(1, 40), s) for n, s in enumerate(sources)], SCHEMA
+    )
     plan = frame(plan_mix(docs, fan_in=16).orderBy("doc_id"))
     assert frame(plan_mix(docs.repartition(5), fan_in=16).orderBy("doc_id")).equals(plan)
 

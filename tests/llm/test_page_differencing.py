@@ -23,15 +23,27 @@ def unmarked(section: str, *paragraphs: str) -> str:
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<p> a\n\t b&nbsp;<i>c</i>d &amp;lt; &#233;&#x1F34E; 1 < 2", ["a b cd &lt; é\U0001f34e 1 < 2"]),
+        (
+            "<p> a\n\t b&nbsp;<i>c</i>d &amp;lt; &#233;&#x1F34E; 1 < 2",
+            ["a b cd &lt; é\U0001f34e 1 < 2"],
+        ),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<P><b>one<br><p>two</b></i><li>three<li>four", ["one", "two", "three", "four"]),
         ('<p title="a > b">text<img alt=\'>\'></p><p>cut <a href="x', ["text", "cut"]),
         ("<nav>m</nav><header>h</header><p>a</p><aside>s</aside><form>f</form><footer>f", ["a"]),
-        ('<div class="ad-2">x</div><div id="comments"><p>c</div><p class="read">a<p hidden>b', ["a"]),
-        ("<p>teaser</p><article><header><h1>T</h1></header><p>a <button>Like</button></article>", ["T", "a"]),
+        (
+            '<div class="ad-2">x</div><div id="comments"><p>c</div><p class="read">a<p hidden>b',
+            ["a"],
+        ),
+        (
+            "<p>teaser</p><article><header><h1>T</h1></header><p>a <button>Like</button></article>",
+            ["T", "a"],
+        ),
         ('<form><div class="with-sidebar"><main><p>a</main><div class="sidebar">s</div>', ["a"]),
-        ('<div><a href="/">Home</a> <a href="/a">About</a></div><p>See <a href="/b">this</a>', ["See this"]),
+        (
+            '<div><a href="/">Home</a> <a href="/a">About</a></div><p>See <a href="/b">this</a>',
+            ["See this"],
+        ),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
     ids=range(10),
@@ -59,7 +71,8 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
 def test_each_section_loses_its_own_template(spark, block_pages):
     pages, expected = [], []
     for number in range(45):
-        section, story = ("news", "sport", "shop")[number % 3], [f"Story {number}", f"Body {number}"]
+        section = ("news", "sport", "shop")[number % 3]
+        story = [f"Story {number}", f"Body {number}"]
         url = f"https://{'A' if number % 2 else 'a'}.example.org/{section}/{number}?x=1"
         pages.append((number, url, unmarked(section, *story)))
         expected.append((number, "\n".join(story), 3))
@@ -70,7 +83,9 @@ def test_each_section_loses_its_own_template(spark, block_pages):
 def test_copies_and_quoted_lines_keep_their_text(spark):
     story = "A long story that two addresses of the site both serve in full"
     pages = [(n, f"http://a.example.org/{n}", unmarked("news", story)) for n in (1, 2)]
-    pages += [(3, "http://a.example.org/3", unmarked("news", "It ends as it began:", "Welcome to news"))]
+    pages += [
+        (3, "http://a.example.org/3", unmarked("news", "It ends as it began:", "Welcome to news"))
+    ]
     quoting = "<article><p>Page {0}</p><p>A saying.</p><div>Follow us</div></article>"
     pages += [(n, f"http://b.example.org/{n}", quoting.format(n)) for n in (4, 5)]
     assert rows(extract_main_text(documents(spark, pages, SCHEMA)), "page_id", "text") == [
@@ -84,7 +99,9 @@ def test_copies_and_quoted_lines_keep_their_text(spark):
 
 def test_odd_pages(spark):
     long = [f"Line {number}" for number in range(20_000)]
-    pages = [(1, "http://a.example.org/", None), (2, "http://a.example.org/", ""), (3, None, "<p>x")]
+    pages = [
+        (1, "http://a.example.org/", None), (2, "http://a.example.org/", ""), (3, None, "<p>x")
+    ]
     pages += [(4, "http://[broken", "<p>x"), *[(None, "http://b.example.org", "\U0001f34e")] * 2]
     pages += [(5, "http://a.example.org/long", "<p>".join(long))]
     texts = ["", "", "x", "x", "\U0001f34e", "\U0001f34e", "\n".join(long)]

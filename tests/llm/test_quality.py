@@ -8,7 +8,9 @@ from tests.llm.corpus import WORD, documents, in_order, odd_rows, prose
 from tillmark.llm.quality import QualityRules, assess_quality, clean_documents
 from tillmark.llm.queries import document_quality
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def base_measures(doc_id: int | None, text: str | None) -> tuple:
@@ -17,7 +19,9 @@ def base_measures(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -28,7 +32,9 @@ def test_base_measures_of_odd_and_repetitive_texts(spark):
     dice = random.Random(1)
     babble = ["".join(dice.choices(["a ", "b ", "#\n", " \n"], k=size)) for size in range(60)]
     at_the_limit = "a b c d e " + " ".join(map(str, range(40))) + " a b c d e"
-    texts = [*odd_rows(), *enumerate([*babble, at_the_limit, at_the_limit.replace(" 7 ", " ")], 100)]
+    texts = [
+        *odd_rows(), *enumerate([*babble, at_the_limit, at_the_limit.replace(" 7 ", " ")], 100)
+    ]
     expected = in_order(base_measures(*row) for row in texts)
     assert rows(assess_quality(documents(spark, texts)), *BASE) == expected
     assert [row[-1] for row in expected[-2:]] == [False, True]
@@ -51,7 +57,9 @@ def test_failing_lines_go_and_the_others_stay_as_they_are(spark):
 
 def test_a_document_that_loses_too_much_is_rejected(spark):
     body = "a b c d e f g h i j k."
-    docs = documents(spark, [(1, f"{body}\nmenuitem"), (2, f"{body}\nmenuitems"), (3, "Too short.")])
+    docs = documents(
+        spark, [(1, f"{body}\nmenuitem"), (2, f"{body}\nmenuitems"), (3, "Too short.")]
+    )
     assert rows(assess_quality(docs), "doc_id", "kept") == [(1, True), (2, False), (3, False)]
     lenient = QualityRules(max_lost_share=0.5, min_words=2, boilerplate_phrases=())
     assert rows(assess_quality(docs, lenient), "kept") == [(True,)] * 3

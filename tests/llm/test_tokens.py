@@ -115,7 +115,9 @@ def test_packing_is_tight_and_does_not_depend_on_partitioning(spark):
 
 
 @settings(database=None, deadline=None)
-@given(st.integers(1, 700), st.integers(0, 32), st.integers(0, 32), st.sampled_from([0, 0.5, 0.95, 1]))
+@given(
+    st.integers(1, 700), st.integers(0, 32), st.integers(0, 32), st.sampled_from([0, 0.5, 0.95, 1])
+)
 def test_blocks_round_trip(count, bits, outlier_bits, percentile):
     dice = np.random.default_rng(count)
     values = dice.integers(0, 1 << np.where(dice.random(count) < 0.04, outlier_bits, bits))
@@ -168,7 +170,8 @@ def test_the_queries_report_checksums_and_take_empty_tables(spark, tmp_path):
     for name, texts in {"some": [(3, "Hello, world"), (2, None)], "none": []}.items():
         documents(spark, texts).write.parquet(f"{tmp_path}/{name}/documents.parquet")
     empty, hello = (zlib.crc32(as_bytes(ids)) for ids in plain_ids(WORDS, ["", "Hello, world"], 1))
-    assert rows(queries.exported_tokens(spark, f"{tmp_path}/some")) == [(2, 0, 1, empty), (3, 1, 4, hello)]
+    exported = queries.exported_tokens(spark, f"{tmp_path}/some")
+    assert rows(exported) == [(2, 0, 1, empty), (3, 1, 4, hello)]
     assert rows(queries.packed_pieces(spark, f"{tmp_path}/some")) == [
         (2, 0, 0, 1, zlib.crc32(as_bytes([0])), 0, 4),
         (3, 0, 0, 4, zlib.crc32(as_bytes([15496, 11, 995, 0])), 0, 0),

@@ -35,7 +35,8 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
     weights = {name: values.astype(float) for name, values in initial_weights(3, 4, dice).items()}
-    x, is_word, slope = dice.normal(size=(5, 3, 2)), np.arange(5)[:, None] < [5, 3], dice.normal(size=2)
+    x, slope = dice.normal(size=(5, 3, 2)), dice.normal(size=2)
+    is_word = np.arange(5)[:, None] < [5, 3]
     found, d_x = Pass(weights, x, is_word, for_training=True).gradients(slope)
     for values, gradient in [(x, d_x), *((weights[name], found[name]) for name in weights)]:
         nudge = 1e-6 * dice.normal(size=values.shape)
@@ -91,7 +92,9 @@ def test_held_out_accuracy(spark, sample_dir, monkeypatch):
 
     monkeypatch.setattr(queries, "fit_toxicity", recording)
     labels = spark.read.parquet(f"{input_dir}/labels.parquet")
-    held_out = frame(queries.toxicity_scores(spark, input_dir).where("held_out").join(labels, "doc_id"))
+    held_out = frame(
+        queries.toxicity_scores(spark, input_dir).where("held_out").join(labels, "doc_id")
+    )
     assert learned_from and not held_out["doc_id"].isin(learned_from).any()
     assert roc_area(held_out["score"], held_out["toxic"]) > 0.9
     assert (held_out["predicted"] == held_out["toxic"]).mean() > 0.92

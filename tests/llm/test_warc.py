@@ -44,7 +44,10 @@ def test_records_are_cut_by_their_declared_lengths(version):
     [
         (archive(1, fetched(1, SMALL))[:-1], "shorter than its declared length"),
         (archive(1, fetched(1, SMALL)) + b"surplus\n", "malformed ARC header"),
-        (archive(2) + b"\nhttp://example.org/ - 19970203040506 text/html 0\n", "malformed ARC header"),
+        (
+            archive(2) + b"\nhttp://example.org/ - 19970203040506 text/html 0\n",
+            "malformed ARC header",
+        ),
         (archive(3), "unknown ARC version"),
         (b"WARC/1.1\r\n", "malformed ARC header"),
     ],
@@ -73,7 +76,8 @@ def test_conversion_round_trip_with_revisits_across_files(spark, tmp_path):
     assert records.select("record_id").distinct().count() == 13
     others = index_captures(records).where("record_type != 'response'")
     whole = (1000, hashlib.sha1(LARGE).hexdigest())
-    assert rows(others, "record_type", "capture_id", "refers_to", "payload_bytes", "payload_digest") == [
+    columns = ("record_type", "capture_id", "refers_to", "payload_bytes", "payload_digest")
+    assert rows(others, *columns) == [
         ("resource", None, None, *whole),
         *(("revisit", number, 30, *whole) for number in (None, 1, 1, 4)),
     ]

@@ -77,7 +77,7 @@ def _read_body(stream: BinaryIO, fields: re.Match, offset: int) -> bytes:
 
 def _record(fields: re.Match, offset: int, body: bytes) -> ArcRecord:
     url, ip, digits, content_type = (
-        value.decode(errors="replace") for value in fields.group("url", "ip", "date", "content_type")
+        fields[name].decode(errors="replace") for name in ("url", "ip", "date", "content_type")
     )
     digits = digits.ljust(14, "0")
     date = datetime(int(digits[:4]), *(int(digits[at : at + 2]) for at in range(4, 14, 2)))

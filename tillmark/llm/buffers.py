@@ -11,7 +11,7 @@ SLICE_BYTES = 2 << 20
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ``(start, stop)`` runs of items, none larger than ``limit`` plus its first item."""
+    """Consecutive ``(start, stop)`` runs of items, none over ``limit`` plus its first item."""
     if len(sizes):
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
         yield from pairwise([0, *cuts.tolist(), len(sizes)])

@@ -10,9 +10,15 @@ from tillmark.llm.buffers import ranges
 # A node covers ``points[start:stop]`` within ``radius`` of the first of them, its center. A single
 # point is its own only child.
 NODE = np.dtype(
-    [("start", "<i4"), ("stop", "<i4"), ("radius", "<f8"), ("first_child", "<i4"), ("children", "<i4")]
+    [
+        ("start", "<i4"),
+        ("stop", "<i4"),
+        ("radius", "<f8"),
+        ("first_child", "<i4"),
+        ("children", "<i4"),
+    ]
 )
-# Distances come from rounded cosines. Bounds keep this much room, so they never decide a close call.
+# Distances come from rounded cosines. Bounds keep this much room and so decide no close call.
 SLACK = 1e-5
 
 _LEAF_POINTS = 16

@@ -2,10 +2,10 @@
 
 Equal vectors are merged first. Each label's distinct vectors are sorted so that near ones tend to
 lie together and are cut into blocks of bounded size, and each block gets a cover tree. Balls around
-runs of blocks continue the trees upward to one root per label. Spark descends from the pair of roots
-with joins, pruning pairs of balls by their radii, and tasks go on down through each pair of blocks
-that is left. The work follows the data's structure: where vectors are spread evenly over many
-dimensions, radii prune little and it grows with the square of a label's distinct vectors.
+runs of blocks continue the trees upward to one root per label. Spark descends from the pair of
+roots with joins, pruning pairs of balls by their radii, and tasks go on down through each pair of
+blocks that is left. The work follows the data's structure: where vectors are spread evenly over
+many dimensions, radii prune little and it grows with the square of a label's distinct vectors.
 """
 
 from collections.abc import Iterator
@@ -71,10 +71,14 @@ def _has_direction(vector: Column) -> Column:
 def _blocked_points(rows: DataFrame, block_vectors: int) -> DataFrame:
     """The distinct vectors, each with an id, its number of copies and its block in ``node``."""
     distinct = rows.groupBy("label", "content").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least")
+        F.first("vector").alias("vector"),
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("least"),
     )
     leading = F.slice("vector", 1, _LOCALITY_BITS)
-    orthant = F.aggregate(leading, F.lit(0).cast("long"), lambda bits, x: 2 * bits + (x > 0).cast("int"))
+    orthant = F.aggregate(
+        leading, F.lit(0).cast("long"), lambda bits, x: 2 * bits + (x > 0).cast("int")
+    )
     located = distinct.withColumns(
         {"dims": F.size("vector"), "orthant": orthant, "point": F.monotonically_increasing_id()}
     )
@@ -116,7 +120,8 @@ def _close_blocks(trees: DataFrame, min_cosine: float) -> DataFrame:
         left, right = F.col("left_ball"), F.col("right_ball")
         gap = _distance(left.center, right.center) - left.radius - right.radius
         close = pairs.where((left.node <= right.node) & (gap <= float(chord(min_cosine)) + SLACK))
-        pairs = materialize(close.select(*_SPACE, left.node.alias("left"), right.node.alias("right")))
+        children = (left.node.alias("left"), right.node.alias("right"))
+        pairs = materialize(close.select(*_SPACE, *children))
     return pairs
 
 
@@ -126,7 +131,8 @@ def _parents(balls: DataFrame) -> DataFrame:
     runs = balls.groupBy(*_SPACE, F.floor(F.col("node") / _FAN_OUT).alias("node")).agg(children)
     center = F.col("children")[0]["center"]
     reaches = F.transform("children", lambda child: _distance(center, child.center) + child.radius)
-    return runs.select(*_SPACE, "node", center.alias("center"), F.array_max(reaches).alias("radius"))
+    radius = F.array_max(reaches).alias("radius")
+    return runs.select(*_SPACE, "node", center.alias("center"), radius)
 
 
 def _distance(one: Column, other: Column) -> Column:
@@ -135,7 +141,7 @@ def _distance(one: Column, other: Column) -> Column:
 
 
 def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """``(point, links, root)``: per pair of blocks, a point's linked rows and least linked point."""
+    """``(point, links, root)``: per pair of blocks, a point's linked rows and a point it joins."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,13 +150,17 @@ def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFram
 
     partitions = shuffle_partitions(trees)
     for side in ("left", "right"):
-        blocks = trees.select(*_SPACE, F.col("node").alias(side), F.col("tree").alias(f"{side}_tree"))
+        blocks = trees.select(
+            *_SPACE, F.col("node").alias(side), F.col("tree").alias(f"{side}_tree")
+        )
         pairs = pairs.repartition(partitions, *_SPACE, side).join(blocks, [*_SPACE, side])
-    return pairs.select("left_tree", "right_tree").mapInArrow(compare, "point long, links long, root long")
+    paired = pairs.select("left_tree", "right_tree")
+    return paired.mapInArrow(compare, "point long, links long, root long")
 
 
 def _compare_blocks(left: dict, right: dict, min_cosine: float) -> pa.RecordBatch:
-    (left_tree, left_ids, left_copies), (right_tree, right_ids, right_copies) = map(_unpack, (left, right))
+    left_tree, left_ids, left_copies = _unpack(left)
+    right_tree, right_ids, right_copies = _unpack(right)
     linked = close_pairs(left_tree, right_tree, min_cosine)
     if left_ids[0] == right_ids[0]:
         linked = np.triu(linked, 1)

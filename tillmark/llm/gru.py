@@ -33,7 +33,9 @@ class Pass:
     With ``for_training`` it keeps the gates that ``gradients`` needs.
     """
 
-    def __init__(self, weights: Weights, x: np.ndarray, is_word: np.ndarray, for_training: bool = False):
+    def __init__(
+        self, weights: Weights, x: np.ndarray, is_word: np.ndarray, for_training: bool = False
+    ):
         steps, _, windows = x.shape
         hidden = weights["recurrent"].shape[-1]
         self._weights, self._tape = weights, []
@@ -71,7 +73,8 @@ class Pass:
 
         d_x = np.zeros((len(states), weights["input"].shape[-1], len(d_logits)), states.dtype)
         d_state = np.zeros((2, hidden, len(d_logits)), states.dtype)
-        for step, (seen, before, reset, keep, candidate, echo) in reversed(list(enumerate(self._tape))):
+        for step in reversed(range(len(states))):
+            seen, before, reset, keep, candidate, echo = self._tape[step]
             d_state[0] += d_states[step, :hidden]
             d_state[1] += d_states[-1 - step, hidden:]
             d_candidate = d_state * (1 - keep) * (1 - candidate * candidate)

@@ -18,7 +18,9 @@ _HIDDEN = re.compile(r"(?<!\S)hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=
 
 # HTML elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
+_PROSE = set(
+    "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()
+)
 _FURNITURE = set("aside button dialog footer header menu nav select svg".split())
 _BLOCKS = _PROSE | set(
     "address article aside body br caption center details dialog div fieldset figcaption figure "

@@ -50,7 +50,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def is_signed_token(header: str, claims: str, signature: str) -> bool:
-    """Whether three base64 parts are a JSON header, claims, and a signature of the declared kind."""
+    """Whether three base64 parts are a JSON header, claims, and a signature of the named kind."""
     try:
         algorithm = json.loads(from_base64(header))["alg"]
     except (ValueError, TypeError, KeyError, RecursionError):

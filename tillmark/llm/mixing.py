@@ -51,7 +51,8 @@ def plan_mix(
     )
     targets = materialize(source_targets(sources, weights, budget, max_copies))
     rate = F.least(F.try_divide("target", "source_size"), F.lit(float(max_copies)))
-    rated = materialize(attach_spread(sized, targets.withColumn("rate", rate), ["source"], ["doc_id"]))
+    rates = targets.withColumn("rate", rate)
+    rated = materialize(attach_spread(sized, rates, ["source"], ["doc_id"]))
 
     largest_source = targets.agg(F.max("documents")).first()[0] or 0
     rounded_up = _round_up(rated, largest_source, seed, fan_in).withColumn("extra", F.lit(1))
@@ -83,7 +84,8 @@ def source_targets(
 
     ``weights`` names each source's weight (others get none), or is dealt out over and over to the
     sources in code point order, null last. The sources share ``budget`` times their total size by
-    weight. A target stops at ``max_copies`` times its source's size, and the excess is shared again.
+    weight. A target stops at ``max_copies`` times its source's size, and the excess is shared
+    again.
     """
     weighted = materialize(_with_weight(sources, weights))
     weight, ceiling = F.col("weight"), max_copies * F.col("source_size")
@@ -134,7 +136,7 @@ def _contender(mass: Column) -> Column:
 
 
 def _reduce_level(contenders: DataFrame, fan_in: int, seeds: tuple[int, int]) -> DataFrame:
-    """Settle all contenders but one in each node. The largest meet first, while they have equals."""
+    """Settle all contenders but one in each node. The largest meet first, among their equals."""
     salt = F.lit(str(seeds))
     nodes = F.ceil(F.col("nodes") / fan_in)
     node = F.pmod(F.xxhash64(salt, F.lit("node"), "open.doc_id"), nodes)

@@ -90,7 +90,7 @@ def pack_pieces(
                     current, packer = shard, BestFit(capacity, open_bins, first_bin=shard << 32)
                 places.append(packer.place(length))
             sequence_id, offset = np.array(places, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_id, "offset": offset})
+            yield pa.record_batch([batch["row"], sequence_id, offset], placed.names)
 
     placed = T.StructType([arrivals.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return arrivals.mapInArrow(place, placed).select("row.*", "sequence_id", "offset")

@@ -1,9 +1,9 @@
 """Main-text extraction by nearest-URL page differencing.
 
-Pages that lie side by side in a site's URL order are built from one template. Each page's text lines
-are aligned with those of its nearest neighbors by longest common subsequence, and the shared lines
-are deleted. Markup settles what comparison cannot see: adverts and comments that differ on every
-page go too, and an article's own paragraph stays even if a neighbor has the same one.
+Pages that lie side by side in a site's URL order are built from one template. Each page's text
+lines are aligned with those of its nearest neighbors by longest common subsequence, and the shared
+lines are deleted. Markup settles what comparison cannot see: adverts and comments that differ on
+every page go too, and an article's own paragraph stays even if a neighbor has the same one.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,9 @@ _OUTLINE = pa.struct(
         "weights": pa.list_(pa.int32()),
     }
 )
-_CANDIDATES = pa.list_(pa.struct({"number": pa.int32(), "text": pa.string(), "is_prose": pa.bool_()}))
+_CANDIDATES = pa.list_(
+    pa.struct({"number": pa.int32(), "text": pa.string(), "is_prose": pa.bool_()})
+)
 _COPY_SHARE = 0.8
 
 
@@ -58,7 +60,9 @@ def extract_main_text(
     candidates = F.arrow_udf(_candidates, from_arrow_type(_CANDIDATES))(html)
     parsed = pages.select("page_id", "url", key, candidates.alias("lines"))
     flags = F.coalesce("is_shared", F.array())
-    own = F.filter("lines", lambda line: line.is_prose | ~F.get(flags, line.number).eqNullSafe(True))
+    own = F.filter(
+        "lines", lambda line: line.is_prose | ~F.get(flags, line.number).eqNullSafe(True)
+    )
     text = let(
         F.array_join(own["text"], "\n"),
         lambda text: F.struct(text.alias("text"), F.length(text).cast("long").alias("n_chars")),
@@ -156,13 +160,14 @@ def _outlines(urls: pa.Array, pages: pa.Array) -> pa.Array:
         weights = [0 if line.is_furniture else len(line.text) for line in lines]
         return *_host_and_path(url), hashes, weights
 
-    return pa.array((outline(url.as_py(), html.as_py()) for url, html in zip(urls, pages)), _OUTLINE)
+    found = (outline(url.as_py(), html.as_py()) for url, html in zip(urls, pages))
+    return pa.array(found, _OUTLINE)
 
 
 def _candidates(pages: pa.Array) -> pa.Array:
     def candidates(html: str) -> list[tuple]:
         lines = enumerate(page_lines(html))
-        return [(number, line.text, line.is_prose) for number, line in lines if not line.is_furniture]
+        return [(at, line.text, line.is_prose) for at, line in lines if not line.is_furniture]
 
     return pa.array((candidates(html.as_py()) for html in pages), _CANDIDATES)
 

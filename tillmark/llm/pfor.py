@@ -16,7 +16,9 @@ from tillmark.llm.buffers import offsets_of, ranges
 
 BLOCK = 128
 
-_HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
+_HEADER = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")]
+)
 _LANE = 32
 
 

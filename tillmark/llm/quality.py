@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.expressions import SPACE, let, whole_text, words
+from tillmark.llm.expressions import let, whole_text, words
 
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
@@ -76,7 +76,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 def clean_documents(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The kept documents with all their columns, and without the failing lines of ``text``."""
     verdict = F.explode(F.array(_assessment(whole_text("text"), rules)))
-    kept = documents.select(F.struct("*").alias("row"), verdict.alias("verdict")).where("verdict.kept")
+    judged = documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))
+    kept = judged.where("verdict.kept")
     cleaned = F.col("row").withField("text", F.col("verdict.clean_text"))
     return kept.select(cleaned.alias("row")).select("row.*")
 

@@ -29,7 +29,9 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return extract_main_text(_table(spark, input_dir, "pages"))
 
 
-def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     tokenizer = tokenizer_file(SEQUENCE_TOKENIZER, tokenizer_dir)
     return pack_pieces(_ids_as_checksum(token_pieces(_documents(spark, input_dir), tokenizer)))
@@ -49,7 +51,7 @@ def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -67,7 +69,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document's toxicity, from a model that never saw the labels of the ``held_out`` fifth."""
+    """Every document's toxicity, from a model that saw no label of the ``held_out`` fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     documents = _documents(spark, input_dir)
     model = fit_toxicity(documents, _table(spark, input_dir, "labels").where(~held_out))

@@ -1,10 +1,11 @@
 """SimHash near-duplicate detection through deletion-variant signatures.
 
-Fingerprints within ``k`` bits of each other, cut into ``k // 2 + 1`` segments, differ by at most one
-bit in some segment. Each segment value is indexed once per bit, with that bit as a wildcard, and an
-equality join of these variants finds the values one bit apart. Since distinct values are indexed,
-not documents, a variant never has more than two rows. The fingerprints under equal or neighboring
-values are then verified in tiles of bounded size, so no link is missed and no group is too large.
+Fingerprints within ``k`` bits of each other, cut into ``k // 2 + 1`` segments, differ by at most
+one bit in some segment. Each segment value is indexed once per bit, with that bit as a wildcard,
+and an equality join of these variants finds the values one bit apart. Since distinct values are
+indexed, not documents, a variant never has more than two rows. The fingerprints under equal or
+neighboring values are then verified in tiles of bounded size, so no link is missed and no group is
+too large.
 """
 
 from collections.abc import Iterator
@@ -150,7 +151,8 @@ def _tiles(members: DataFrame, buckets: DataFrame, tile_size: int) -> DataFrame:
     sized = attach_spread(members, crowded, ["segment", "value"], ["fingerprint"])
     count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
     tile = F.pmod(F.xxhash64("fingerprint", "value"), count).alias("tile")
-    return sized.groupBy("segment", "value", tile).agg(F.collect_list("fingerprint").alias("members"))
+    fingerprints = F.collect_list("fingerprint").alias("members")
+    return sized.groupBy("segment", "value", tile).agg(fingerprints)
 
 
 def _tile_pairs(tiles: DataFrame, near: DataFrame) -> DataFrame:

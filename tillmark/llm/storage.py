@@ -49,7 +49,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def for_each_file(
     files: DataFrame, work: Callable[..., Iterable[dict]], result: str, batch_rows: int = 256
 ) -> DataFrame:
-    """Call ``work`` with the columns of each row of ``files``; it yields rows of the DDL ``result``.
+    """Call ``work`` with the columns of each row of ``files``; it yields rows of DDL ``result``.
 
     The rows are few and small but stand for much work, so they are dealt over all partitions.
     """

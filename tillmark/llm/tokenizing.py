@@ -16,7 +16,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_IDS = 4_000_000
 _WORDS_PER_CALL = 128
-# A rare word that most vocabularies hold as one token, and the characters before which it may stand.
+# A rare word that most vocabularies hold as one token, and the characters that may follow it.
 _SEPARATOR, _AFTER_SEPARATOR = " zoo", b" \n.,"
 _PROBE = "It's 12 345.6,  he said.\n\n A\tb \n c  d é ́x ... ΟΔΟΣ (of the) end, \r\n"
 

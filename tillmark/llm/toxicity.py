@@ -1,4 +1,4 @@
-"""Toxicity scores from a recurrent network that is fitted on a bounded sample and reads every word."""
+"""Toxicity scores from a recurrent network, fitted on a bounded sample, that reads every word."""
 
 from collections.abc import Iterator
 
@@ -43,12 +43,14 @@ def fit_toxicity(
     )
     texts = documents.select("doc_id", whole_text("text").alias("text"))
     size, order = F.octet_length("text"), ("lot", "doc_id", "text")
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").where(size <= max_bytes_per_class / 8)
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    drawn = drawn.where(size <= max_bytes_per_class / 8)
     so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(*order)).alias("so_far")
     fitting = drawn.distinct().select("*", so_far).where(F.col("so_far") <= max_bytes_per_class)
     sample = fitting.toArrow().sort_by([(name, "ascending") for name in order])
     is_toxic = np.array(sample["toxic"].to_pylist(), bool)
-    return train_model(sample["text"].combine_chunks(), is_toxic, (toxic_count + 1) / (count + 3), settings)
+    toxic_share = (toxic_count + 1) / (count + 3)
+    return train_model(sample["text"].combine_chunks(), is_toxic, toxic_share, settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -60,7 +60,8 @@ class _Spellings(NamedTuple):
     def take(self, chosen: np.ndarray) -> "_Spellings":
         starts = self.gram_offsets[chosen]
         sizes = self.gram_offsets[chosen + 1] - starts
-        return _Spellings(self.word_rows[chosen], self.gram_rows[ranges(starts, sizes)], offsets_of(sizes))
+        gram_rows = self.gram_rows[ranges(starts, sizes)]
+        return _Spellings(self.word_rows[chosen], gram_rows, offsets_of(sizes))
 
 
 @dataclass
@@ -77,7 +78,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The highest probability of any window of each text; 0 for a text without words."""
         words = split_words(texts)
-        windows, _ = overlapping_windows(words.offsets, self.settings.window_words, self.settings.stride)
+        windows, _ = overlapping_windows(
+            words.offsets, self.settings.window_words, self.settings.stride
+        )
         logits = self.window_logits(self.embed(self.spell(words.distinct)), words, windows)
         highest = np.full(len(texts), -np.inf)
         np.maximum.at(highest, windows.text, logits)
@@ -86,7 +89,9 @@ class ToxicityModel:
     def spell(self, distinct: pa.Array) -> _Spellings:
         """Look up words and their character n-grams."""
         grams, counts = character_grams(distinct)
-        return _Spellings(rows_in(self.words, distinct), rows_in(self.grams, grams), offsets_of(counts))
+        return _Spellings(
+            rows_in(self.words, distinct), rows_in(self.grams, grams), offsets_of(counts)
+        )
 
     def embed(self, spellings: _Spellings) -> np.ndarray:
         """Per word, its own embedding beside that of its characters; then zeros for padding."""
@@ -94,7 +99,8 @@ class ToxicityModel:
         vectors = np.zeros((len(starts) + 1, 2 * size), np.float32)
         vectors[:-1, :size] = self.word_table[:, spellings.word_rows].T
         for feature, values in enumerate(self.gram_table, size):
-            vectors[:-1, feature] = np.tanh(np.add.reduceat(values.take(spellings.gram_rows), starts))
+            sums = np.add.reduceat(values.take(spellings.gram_rows), starts)
+            vectors[:-1, feature] = np.tanh(sums)
         return vectors
 
     def window_logits(self, vectors: np.ndarray, words: Words, windows: Windows) -> np.ndarray:
@@ -123,7 +129,9 @@ def train_model(
     if all(map(len, classes)):
         trainer = _Trainer(model, words, random)
         for step in range(settings.steps):
-            drawn = np.concatenate([random.choice(c, settings.texts_per_step // 2) for c in classes])
+            drawn = np.concatenate(
+                [random.choice(c, settings.texts_per_step // 2) for c in classes]
+            )
             trainer.step(drawn, is_toxic[drawn], 1 - step / settings.steps)
     else:
         model.weights["output"][:] = 0
@@ -170,10 +178,13 @@ class _Trainer:
     def _fragments(self, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Clean windows cut short, half of them made of unknown words: neither is any evidence."""
         width, count = clean.shape
-        is_word = (np.arange(width)[:, None] < width ** self._random.random(count) - 1) & (clean >= 0)
+        lengths = width ** self._random.random(count) - 1
+        is_word = (np.arange(width)[:, None] < lengths) & (clean >= 0)
         return np.where(is_word & (np.arange(count) % 2 == 0), clean, -1), is_word
 
-    def _move_embeddings(self, spellings: _Spellings, vectors: np.ndarray, moves: np.ndarray) -> None:
+    def _move_embeddings(
+        self, spellings: _Spellings, vectors: np.ndarray, moves: np.ndarray
+    ) -> None:
         model, size = self._model, self._settings.embedding_size
         gram_moves = moves[:, size:] * (1 - vectors[:, size:] ** 2)
         for feature in range(size):

@@ -89,7 +89,8 @@ def convert_arc(
     paths = materialize(archives.select("path").dropna().distinct())
     revisits = _revisits_by_file(materialize(for_each_file(paths, list_captures, _CAPTURES)))
     manifest = "file string, source string, records long, revisits long"
-    return commit_files(for_each_file(paths.join(revisits, "path", "left"), convert, manifest), target)
+    planned = paths.join(revisits, "path", "left")
+    return commit_files(for_each_file(planned, convert, manifest), target)
 
 
 def read_warc(spark: SparkSession, folder: str, id_header: str | None = None) -> DataFrame:
@@ -134,7 +135,9 @@ def index_captures(records: DataFrame) -> DataFrame:
         F.col("capture_id").alias("refers_to"),
     )
     is_revisit = F.col("record_type") == "revisit"
-    revisits = attach_spread(captures.where(is_revisit), originals, ["refers_to_record"], ["record_id"])
+    revisits = attach_spread(
+        captures.where(is_revisit), originals, ["refers_to_record"], ["record_id"]
+    )
     whole = captures.where(~is_revisit).withColumn("payload_bytes", F.col("stored_bytes"))
     return revisits.unionByName(whole, allowMissingColumns=True).drop("stored_bytes")
 
@@ -179,7 +182,8 @@ def _revisits_by_file(captures: DataFrame) -> DataFrame:
     repeated = payloads.where(F.col("copies") > 1)
     matched = attach_spread(captures.drop("url"), repeated, ["digest", "size"], ["path", "offset"])
     revisits = matched.where("path != original.path OR offset != original.offset")
-    return revisits.groupBy("path").agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
+    listed = F.collect_list(F.struct("offset", "original")).alias("revisits")
+    return revisits.groupBy("path").agg(listed)
 
 
 def _warc_record(path: str, record: ArcRecord, original: dict | None) -> bytes:
