@@ -44,7 +44,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of each copy: its token ids and its place in a 2,048-token sequence."""
     packed = pack_pieces(token_pieces(docs, tokenizer_file(SEQUENCE_TOKENIZER)))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    place = ("sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", checksum, *place, "ids")
 
 
 STAGES = [
