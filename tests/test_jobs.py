@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows, sql_result
-from tests.samples import START, feature, line, messy_lines, messy_tables, soda_lines, table, write_tables
+from tests.samples import (
+    START,
+    feature,
+    line,
+    messy_lines,
+    messy_tables,
+    soda_lines,
+    table,
+    write_tables,
+)
 from tillmark.operators.growth.eligibility import GrowthRules
 from tillmark.plans import (
     brand_metrics,
@@ -61,7 +70,8 @@ def test_loaded_and_quarantined_lines_are_the_input_after_a_rerun(spark, messy_d
     delivered, warehouse = Inputs(spark, messy_dir).lines(), Warehouse(spark, output_dir)
     accepted, quarantined = map(warehouse.read, ["accepted_lines", "quarantined_lines"])
     assert_same(accepted.select(delivered.columns).union(quarantined.drop("status")), delivered)
-    assert len(list(Path(output_dir).glob("accepted_lines/copy-b/fis_quarter_id_folder=_2023Q1/part-*"))) == 1
+    quarter = f"{output_dir}/accepted_lines/copy-b/fis_quarter_id_folder=_2023Q1"
+    assert len(data_files(quarter)) == 1
 
 
 def test_a_load_that_loses_lines_fails(spark, messy_dir, monkeypatch):
@@ -196,7 +206,9 @@ def test_deliveries_can_come_again_and_out_of_order(spark, messy_dir, tmp_path,
 
 
 def test_every_day_is_a_delivery_of_its_own(spark):
-    log = table(spark, "prediction_runs", [{"loaded_ts": START + timedelta(days=n)} for n in range(40)])
+    log = table(
+        spark, "prediction_runs", [{"loaded_ts": START + timedelta(days=n)} for n in range(40)]
+    )
     deliveries = list(daily_deliveries(log))
     assert len(deliveries) == 40 and deliveries[-1].count() == 1
 
@@ -218,7 +230,9 @@ def test_inputs_from_and_exports_to_a_database(spark, messy_dir, tmp_path):
     for name in ("brand_universe", "category_universe"):
         database.replace(name, Inputs(spark, messy_dir).table(name))
     database.replace("penetration_export", spark.range(1))
-    names = {"brand_universe": "brand_universe", "category_universe": "SELECT * FROM category_universe"}
+    names = {
+        "brand_universe": "brand_universe", "category_universe": "SELECT * FROM category_universe"
+    }
     sources = Sources(write_tables(tmp_path, purchase_lines=messy_lines()), names, database)
     exported = publishing.warehouse_export_job(spark, sources, database=database)
     assert_same(exported, sql_result(messy_dir, "warehouse_export_job"))
@@ -226,7 +240,8 @@ def test_inputs_from_and_exports_to_a_database(spark, messy_dir, tmp_path):
 
 def test_statistics_describe_the_latest_tables(spark, messy_dir, tmp_path, output_dir):
     lines = [*soda_lines(), line(7, 701, "A", store=None, spend=None)]
-    for input_dir in (messy_dir, write_tables(tmp_path, purchase_lines=lines, category_universe=[])):
+    changed_dir = write_tables(tmp_path, purchase_lines=lines, category_universe=[])
+    for input_dir in (messy_dir, changed_dir):
         report = publishing.table_statistics_job(spark, input_dir, output_dir, prefix="t_")
     figures = {row[:2]: row[2:] for row in rows(report)}
     assert len(figures) == 43
@@ -237,13 +252,16 @@ def test_statistics_describe_the_latest_tables(spark, messy_dir, tmp_path, outpu
 
 
 def test_a_market_delivery_moves_brands_in_out_and_between_classes(spark, tmp_path, output_dir):
-    feed = ["brand,channel,amount", "b1,club,5", "b2,club,60000000", "b2,club,60000000", "b3,club,5"]
+    feed = ["brand,channel,amount", "b1,club,5", *["b2,club,60000000"] * 2, "b3,club,5"]
     feed += ["b4,club,5", "b5,club,plenty"]
     input_dir = write_tables(
         tmp_path,
         brand_features=map(feature, range(1, 6)),
         market_sales=map(feature, (1, 2, 3)),
-        market_feed=[dict(line_id=n, file_name="f", line_no=n, raw_line=text) for n, text in enumerate(feed, 1)],
+        market_feed=[
+            {"line_id": n, "file_name": "feed.csv", "line_no": n, "raw_line": text}
+            for n, text in enumerate(feed, 1)
+        ],
         brand_predictions=[dict(row_id=n, prediction=p) for n, p in enumerate([2, 3, 9, 1, 5], 1)],
     )
     assert rows(publishing.market_delivery_backtest_job(spark, input_dir, output_dir)) == [

@@ -111,8 +111,11 @@ def test_the_map_keeps_groups_of_substitutes_together(spark, block_size):
 def test_two_minor_brands_that_substitute_each_other_lie_together(spark):
     dice = random.Random(1)
     majors = [f"major {number}" for number in range(70)]
-    links = [("soda", x, y, dice.uniform(50, 99)) for x, y in dice.sample([*combinations(majors, 2)], 600)]
-    links += [("soda", "p", "q", 2.0), ("soda", "p", majors[0], 0.2), ("soda", "q", majors[40], 0.2)]
+    pairs = dice.sample([*combinations(majors, 2)], 600)
+    links = [("soda", x, y, dice.uniform(50, 99)) for x, y in pairs]
+    links += [
+        ("soda", "p", "q", 2.0), ("soda", "p", majors[0], 0.2), ("soda", "q", majors[40], 0.2)
+    ]
     placed = frame(positioning_map(to_spark(spark, scored(links)))).set_index("brand")
     point = placed["map_x"] + 1j * placed["map_y"]
     for one, other in ("pq", "qp"):

@@ -41,7 +41,9 @@ def test_the_metrics_take_text_ids_and_double_amounts(spark):
 
 def test_a_database_narrows_and_splits_a_read_and_spark_compares_exactly(spark):
     database = Database("jdbc:derby:memory:reads;create=true", connections=3)
-    names = spark.sql("SELECT id, element_at(array('a', 'a ', 'b'), int(id % 3 + 1)) name FROM range(9)")
+    names = spark.sql(
+        "SELECT id, element_at(array('a', 'a ', 'b'), int(id % 3 + 1)) name FROM range(9)"
+    )
     found = database.replace("names", names, name="a")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(name,a)" in plan and "numPartitions=3" in plan
@@ -70,7 +72,8 @@ def test_published_tables_can_be_queried_analyzed_and_dropped(spark, output_dir)
     assert not spark.catalog.tableExists("sales.weekly_names")
     with pytest.raises(FileNotFoundError):
         warehouse.read("names")
-    assert warehouse.replace("names", spark.range(3)).count() == warehouse.read("names").count() == 3
+    warehouse.replace("names", spark.range(3))
+    assert warehouse.read("names").count() == 3
 
 
 def test_a_failed_replacement_leaves_the_published_table(spark, output_dir):
@@ -78,7 +81,9 @@ def test_a_failed_replacement_leaves_the_published_table(spark, output_dir):
     for size in (1, 2, 3):
         warehouse.replace("survivor", spark.range(size))
         with pytest.raises(Exception, match="disk full"):
-            warehouse.replace("survivor", spark.range(9).where("id < 8 OR raise_error('disk full') IS NULL"))
+            warehouse.replace(
+                "survivor", spark.range(9).where("id < 8 OR raise_error('disk full') IS NULL")
+            )
         assert warehouse.read("survivor").count() == spark.table("survivor").count() == size
 
 
@@ -157,7 +162,9 @@ def test_a_cluster_must_name_its_shared_folder(spark, no_shared_folder):
         shared_folder(spark)
 
 
-def test_a_job_given_only_an_output_folder_keeps_its_scratch_there(spark, output_dir, no_shared_folder):
+def test_a_job_given_only_an_output_folder_keeps_its_scratch_there(
+    spark, output_dir, no_shared_folder
+):
     @scratch.clears_scratch
     def job(spark, input_dir, output_dir):
         return materialize(spark.range(1)).inputFiles()

@@ -125,7 +125,9 @@ def test_a_crash_in_a_batch_neither_loses_nor_doubles_rows(
 
 
 @pytest.mark.parametrize("first_files", [1, 2, 5])
-def test_a_replay_takes_in_new_files_whatever_their_number(spark, tmp_path, output_dir, first_files):
+def test_a_replay_takes_in_new_files_whatever_their_number(
+    spark, tmp_path, output_dir, first_files
+):
     files = tmp_path / "purchase_lines.parquet"
     files.mkdir()
     for arrivals in (range(first_files), [first_files], []):
@@ -136,7 +138,9 @@ def test_a_replay_takes_in_new_files_whatever_their_number(spark, tmp_path, outp
 
 
 @pytest.mark.parametrize(("limit", "versions"), [({}, 2), ({"max_batch_bytes": 8000}, 4)])
-def test_one_file_gives_several_batches_of_bounded_size(spark, tmp_path, output_dir, limit, versions):
+def test_one_file_gives_several_batches_of_bounded_size(
+    spark, tmp_path, output_dir, limit, versions
+):
     input_dir = write_tables(tmp_path, purchase_lines=[line(n, n, "A") for n in range(8)])
     weekly = streams.stream_weekly_brand_sales(spark, input_dir, output_dir, batches=2, **limit)
     assert rows(weekly, "line_count") == [(8,)]

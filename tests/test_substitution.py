@@ -78,7 +78,8 @@ def weighted_shares(bought: pd.DataFrame, weight: pd.Series) -> pd.Series:
 
 def test_households_get_independent_poisson_weights():
     weights = resampling.resample_weights(np.arange(5000), resamples=40)[:, 1:]
-    assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, 0.368), abs=0.01)
+    moments = (weights.mean(), weights.var(), (weights == 0).mean())
+    assert moments == pytest.approx((1, 1, 0.368), abs=0.01)
     assert np.abs(np.corrcoef(weights.T) - np.eye(40)).max() < 0.07
 
 
@@ -89,7 +90,9 @@ def small_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_sharded_intervals_equal_scoring_each_resample_from_scratch(spark, messy_dir, small_batches):
+def test_sharded_intervals_equal_scoring_each_resample_from_scratch(
+    spark, messy_dir, small_batches
+):
     one_slice = "category = 'soda' AND fis_quarter_id = '2023Q1'"
     purchases = Inputs(spark, messy_dir).purchases_in_scope().where(one_slice)
     actual = frame(resampling.share_intervals(purchases, resamples=20, seed=5, pairs_per_shard=40))

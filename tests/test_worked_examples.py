@@ -1,4 +1,4 @@
-"""Reports on inputs so small that every expected row, ties and gaps included, was worked by hand."""
+"""Reports on inputs so small that every expected row, with ties and gaps, was worked by hand."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -48,7 +48,9 @@ def histories(*households: str) -> list[dict]:
 # Gain and growth both have the z-scores -1.5, -0.5, 0, 0.5 and 1.5, so rows 4 and 5 win. The model
 # ties rows 2 and 4, and the tie goes to brand b2.
 FIVE_BRANDS = [
-    feature(row, department=group, preperiod_sales=before, target_sales=after, target_cagr_sales=rate)
+    feature(
+        row, department=group, preperiod_sales=before, target_sales=after, target_cagr_sales=rate
+    )
     for row, group, before, after, rate in [
         (1, "alone", 260, 230, -0.3),
         (2, "drinks", 200, 190, -0.1),
@@ -63,9 +65,12 @@ given(
     with_market(FIVE_BRANDS, 0.1, 0.7, 0.2, 0.7, 0.9)
     | {
         "prediction_runs": records(
-            "prediction_runs", *((*run, START + timedelta(day), START) for *run, day in SCORING_RUNS)
+            "prediction_runs",
+            *((*run, START + timedelta(day), START) for *run, day in SCORING_RUNS),
         ),
-        "purchase_lines": [line(1, 1, "b5"), line(1, 2, "b5"), line(2, 3, "b5"), line(2, 4, "b4", spend=3)],
+        "purchase_lines": [
+            line(1, 1, "b5"), line(1, 2, "b5"), line(2, 3, "b5"), line(2, 4, "b4", spend=3)
+        ],
     },
     quintile_profile=[
         (1, 1, 1.5, 0.3, 30, 170),
@@ -114,7 +119,10 @@ given(
             *map(feature, (6, 7, 8)),
         ],
         "market_sales": records(
-            "market_sales", *[("b6", "club", 5e7 + 1)] * 2, ("b7", "club", None), ("b8", "club", 1e8)
+            "market_sales",
+            *[("b6", "club", 5e7 + 1)] * 2,
+            ("b7", "club", None),
+            ("b8", "club", 1e8),
         ),
         "brand_predictions": records("brand_predictions", (7, math.inf), (8, 0), (9, 1)),
     },
@@ -133,13 +141,17 @@ given(
         "brand_features": [feature(1, numstores=1), feature(2, numstores=None)],
     },
     feature_drift=[
-        (name, SHIFT, 0, 1) if name == "numstores" else (name, 0, 0, 0) for name in sorted(MODEL_INPUTS)
+        (
+            name, SHIFT, 0, 1
+        ) if name == "numstores" else (name, 0, 0, 0) for name in sorted(MODEL_INPUTS)
     ],
 )
 
 given(
     {
-        "brand_features": [feature(1, numstores=29), feature(2, numstores=30), feature(3, numstores=None)],
+        "brand_features": [
+            feature(1, numstores=29), feature(2, numstores=30), feature(3, numstores=None)
+        ],
         "model_terms": records(
             "model_terms",
             (1, "banded", None, 5, 6, 0.5, 9),
@@ -156,7 +168,9 @@ given(
 )
 
 given(
-    with_market([feature(row, brand=brand) for row, brand in enumerate("BAAC", 1)], 0.5, 0.5, 0.5, 9)
+    with_market(
+        [feature(row, brand=brand) for row, brand in enumerate("BAAC", 1)], 0.5, 0.5, 0.5, 9
+    )
     | {
         "purchase_lines": [
             *shopping("A A", "Z", quarter=Q2),
@@ -251,7 +265,7 @@ given(
 )
 
 # Of the twelve households in scope, five buy A, five B and four C. A pair's buyers keep it apart
-# 5/9 of the time, so 125/108 are expected for A and B, and 25/27 for A and C; two are seen for each.
+# 5/9 of the time, so 125/108 are expected for A and B, and 25/27 for A and C. Each has two.
 AB, AC = (2 - 125 / 108) ** 2 / (125 / 108), (2 - 25 / 27) ** 2 / (25 / 27)
 WITH_A, WITH_C = 4 / 675, 1156 / 540
 given(
@@ -259,7 +273,9 @@ given(
         "fiscal_weeks": CALENDAR,
         "category_universe": records("category_universe", *[("soda", Q1)] * 2, ("tea", None)),
         "brand_universe": [line(0, 0, brand) for brand in "ABCDD"],
-        "brand_features": [feature(n, brand=brand, is_private_label=1) for n, brand in enumerate("bC")],
+        "brand_features": [
+            feature(n, brand=brand, is_private_label=1) for n, brand in enumerate("bC")
+        ],
         "purchase_lines": [
             *shopping("A B", "A B", "AB", "A C", "A C", "BC", "BC", *"DDDDD", "E E", "E F"),
             *shopping("BBD", "A", quarter=Q2),
@@ -295,7 +311,10 @@ given(
 )
 
 given(
-    {"purchase_lines": shopping("AA", "A", "A", "B") + shopping("Z", "Z", "", "Z", category="chips")},
+    {
+        "purchase_lines": shopping("AA", "A", "A", "B")
+        + shopping("Z", "Z", "", "Z", category="chips")
+    },
     cross_category_complements=[("chips", "Z", "soda", "A", 2, 3, 3, 8 / 9)],
 )
 
@@ -341,7 +360,9 @@ def runs(request, spark, tmp_path_factory):
     def run(name):
         return rows(all_plans()[name](spark, write_tables(root / name, **EXAMPLES[name][0])))
 
-    names = [test.callspec.params["name"] for test in request.session.items if test.path == request.path]
+    names = [
+        test.callspec.params["name"] for test in request.session.items if test.path == request.path
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)

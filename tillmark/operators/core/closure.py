@@ -1,8 +1,8 @@
 """What all paths between two nodes amount to, for many graphs of any size at once.
 
 Nodes are hashed into blocks, so that a graph's matrix falls into tiles of bounded size. Each pass
-lets paths go through the nodes of one more block, and every tile is updated by its own task. A graph
-takes as many passes as it has blocks, whatever its diameter, and is then set aside.
+lets paths go through the nodes of one more block, and every tile is updated by its own task. A
+graph takes as many passes as it has blocks, whatever its diameter, and is then set aside.
 """
 
 from collections.abc import Callable, Sequence
@@ -99,7 +99,7 @@ def _tiles_needing(block: str, pivot: int, blocks: Column) -> Column:
 def _update_tile(
     entries: pd.DataFrame, pivot: int, values: list[str], algebra: PathAlgebra
 ) -> pd.DataFrame:
-    """Add the paths from the tile's sources into the pivot block, within it, and on to its targets."""
+    """Add the paths from the tile's sources through the pivot block to its targets."""
     names, source, target = number_names(entries["source"], entries["target"])
     block = np.empty(len(names), int)
     block[source], block[target] = entries["source_block"], entries["target_block"]

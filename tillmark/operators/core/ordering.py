@@ -55,7 +55,8 @@ def with_dense_rank(
         F.min_by("_value", _SEQUENCE).alias("_first"),
         F.max_by("_value", _SEQUENCE).alias("_final"),
     )
-    finished = F.col("_levels") - F.lead("_first").over(group).eqNullSafe(F.col("_final")).cast("int")
+    goes_on = F.lead("_first").over(group).eqNullSafe(F.col("_final"))
+    finished = F.col("_levels") - goes_on.cast("int")
     offset = (F.sum("_finished").over(group) - F.col("_finished")).alias("_offset")
     offsets = levels.withColumn("_finished", finished).select(_RANGE, *by, offset)
     within = F.dense_rank().over(Window.partitionBy(_RANGE, *by).orderBy(descending))

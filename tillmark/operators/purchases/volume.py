@@ -40,7 +40,8 @@ def spend_movements(baskets: DataFrame, calendar: DataFrame) -> DataFrame:
             sum_where(lag == 0, "amount").alias("spend"),
         )
         .join(compared, QUARTER_NO)
-        .withColumns({"rise": F.greatest(change, F.lit(0.0)), "fall": F.greatest(-change, F.lit(0.0))})
+        .withColumn("rise", F.greatest(change, F.lit(0.0)))
+        .withColumn("fall", F.col("rise") - change)
         .withColumns({f"all_{name}s": F.sum(name).over(shopper) for name in ("rise", "fall")})
         .withColumn("switched_in", or_zero(F.col("rise") * ratio(offset, "all_rises")))
         .withColumn("switched_out", or_zero(F.col("fall") * ratio(offset, "all_falls")))
@@ -102,7 +103,8 @@ def distribution_gaps(baskets: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.count("*").alias("store_hhs"))
     )
     order = [F.desc("elsewhere_hhs"), F.desc("elsewhere_spend"), BRAND]
-    best = top_rows(gaps, count, order, [STORE, *SLICE], "gap_rank").join(shoppers, [STORE, QUARTER])
+    best = top_rows(gaps, count, order, [STORE, *SLICE], "gap_rank")
+    best = best.join(shoppers, [STORE, QUARTER])
     return best.select(
         *(STORE, *SLICE, "gap_rank", BRAND, "store_hhs", "elsewhere_hhs", "elsewhere_spend"),
         ratio("elsewhere_hhs", "store_hhs").alias("gap_share"),

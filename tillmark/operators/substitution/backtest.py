@@ -14,13 +14,16 @@ from tillmark.sources.scratch import materialize
 _MARKET = (CATEGORY, QUARTER_NO)
 
 
-def substitution_backtest(scores: DataFrame, movements: DataFrame, calendar: DataFrame) -> DataFrame:
+def substitution_backtest(
+    scores: DataFrame, movements: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Per scored brand and quarter, where the spend of the buyers who then left it went.
 
     ``capture`` is the part of their switched spend that reached its substitutes, and ``fair_share``
     what these would get by their size alone. ``movements`` are those of ``spend_movements``.
     """
-    rises = F.collect_list(F.when(F.col("rise") > 0, F.struct(F.col(BRAND).alias("brand_y"), "rise")))
+    rise = F.struct(F.col(BRAND).alias("brand_y"), "rise")
+    rises = F.collect_list(F.when(F.col("rise") > 0, rise))
     has_left = F.col("spend") == 0
     movements = materialize(
         movements.withColumn("rises", F.when(has_left, rises.over(Window.partitionBy(*SHOPPER))))
@@ -51,7 +54,8 @@ def substitution_backtest(scores: DataFrame, movements: DataFrame, calendar: Dat
         )
     )
     markets = brands.groupBy(*_MARKET).agg(F.sum("spend").alias("market_size"))
-    last_sales = brands.where(F.col("spend") > 0).groupBy(*ITEM).agg(F.max(QUARTER_NO).alias("last"))
+    selling = brands.where(F.col("spend") > 0)
+    last_sales = selling.groupBy(*ITEM).agg(F.max(QUARTER_NO).alias("last"))
     return (
         substitutes.join(brands, [*_MARKET, BRAND], "left")
         .join(markets, list(_MARKET), "left")

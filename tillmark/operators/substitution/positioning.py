@@ -1,9 +1,9 @@
 """A two-dimensional map of each category on which close substitutes lie together.
 
 Every scored pair pulls its two brands to a distance that falls with their substitution, and brands
-that are no substitutes push each other apart. A pass deals a category's brands at random into blocks
-of bounded size, joins each brand's links to where the other ends lie, and lets one task move each
-block. The more blocks a category has, the more passes it gets.
+that are no substitutes push each other apart. A pass deals a category's brands at random into
+blocks of bounded size, joins each brand's links to where the other ends lie, and lets one task move
+each block. The more blocks a category has, the more passes it gets.
 """
 
 from functools import reduce
@@ -47,14 +47,16 @@ def positioning_map(scores: DataFrame, block_brands: int = BLOCK_BRANDS) -> Data
     for number in range(1 + (points.agg(F.max(last_pass)).first()[0] or 0)):
         block = F.pmod(F.xxhash64(F.lit(number), "brand_x"), "blocks")
         located = _with_ends(links, points).withColumn("block", block)
-        by, added = [CATEGORY, "blocks", "apart", "block"], "brand string, map_x double, map_y double"
+        by = [CATEGORY, "blocks", "apart", "block"]
+        added = "brand string, map_x double, map_y double"
         points = materialize(apply_per_group(located, by, _move_block, added).drop("block"))
         finished.append(points.where(last_pass == number))
         points = points.where(last_pass > number)
 
     placed = reduce(DataFrame.unionByName, finished)
     error = _drawn_distance() / F.col("length") - 1
-    stress = _with_ends(links, placed).groupBy(CATEGORY).agg(F.sqrt(F.avg(error**2)).alias("stress"))
+    mean_error = F.sqrt(F.avg(error**2)).alias("stress")
+    stress = _with_ends(links, placed).groupBy(CATEGORY).agg(mean_error)
     return attach_few(placed.drop("blocks", "apart"), stress, [CATEGORY], [BRAND])
 
 
@@ -80,7 +82,7 @@ def _drawn_distance() -> Column:
 
 
 def _move_block(links: pd.DataFrame) -> pd.DataFrame:
-    """Move each brand, again and again, toward where the others would have it; near ones count most.
+    """Move each brand, over and over, toward where the others would have it; near ones count most.
 
     Points are complex numbers. A brand of another block is moving too, so it is met halfway.
     """
@@ -90,7 +92,9 @@ def _move_block(links: pd.DataFrame) -> pd.DataFrame:
     wanted = np.full((len(own), len(own)), np.inf)
     wanted[source[inside], np.searchsorted(own, target[inside])] = length[inside]
 
-    here, there = ((links[f"{end}_x"] + 1j * links[f"{end}_y"]).to_numpy() for end in ("map", "other"))
+    here, there = (
+        (links[f"{end}_x"] + 1j * links[f"{end}_y"]).to_numpy() for end in ("map", "other")
+    )
     apart, points = links["apart"].iloc[0], np.zeros(len(own), complex)
     points[source] = here
     if np.isnan(points).any():

@@ -107,7 +107,8 @@ def optimize_assortment(
         "drop_order int, lost_spend double, gained_spend double"
     )
     plan, by = partial(_plan_stores, drop_share=drop_share), [*SLICE, "block"]
-    return apply_per_group_with(in_blocks(shelves), in_blocks(transfers), by, plan, added).drop("block")
+    planned = apply_per_group_with(in_blocks(shelves), in_blocks(transfers), by, plan, added)
+    return planned.drop("block")
 
 
 def _shelf_transfers(shelves: DataFrame, scores: DataFrame, transfer_rate: float) -> DataFrame:

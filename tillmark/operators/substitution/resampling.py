@@ -29,7 +29,7 @@ PAIRS_PER_SHARD = 20_000
 _SHARD = (*SLICE, "shard")
 _SALTS = 8
 # The chances that a Poisson draw with mean 1 is at most 0, 1, ... 11, in 2**32ths.
-_POISSON_STEPS = (2**32 * np.cumsum([1 / math.e / math.factorial(k) for k in range(12)])).astype("u4")
+_POISSON_STEPS = np.cumsum([2**32 / math.e / math.factorial(k) for k in range(12)]).astype("u4")
 
 
 def share_intervals(
@@ -104,7 +104,9 @@ def _resampled_counts(purchases: DataFrame, resamples: int, seed: int) -> DataFr
         return [weights, weights * batch["is_apart"].to_numpy(False)[:, None]]
 
     def unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("buyers", "apart")]
+        return [
+            batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("buyers", "apart")
+        ]
 
     partial_sums = _sum_by_key(facts, weigh, [F.pmod("lot", F.lit(_SALTS))])
     return _sum_by_key(partial_sums, unpack).select("key.*", "buyers", "apart")
@@ -127,7 +129,9 @@ def _sum_by_key(
         for batch in filter(len, batches):
             digests = batch["digest"].to_numpy(False)
             starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
-            sums = np.stack([np.add.reduceat(part, starts, dtype=np.int64) for part in vectors(batch)])
+            sums = np.stack(
+                [np.add.reduceat(part, starts, dtype=np.int64) for part in vectors(batch)]
+            )
             if digests[0] == open_digest:
                 sums[:, :1] += open_sums
             elif open_digest is not None:
@@ -139,8 +143,10 @@ def _sum_by_key(
             yield as_batch(open_key, open_sums)
 
     digested = rows.withColumn("digest", F.md5(F.to_json("key")))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, buyers array<long>, apart array<long>"
-    return digested.repartition("digest", *salts).sortWithinPartitions("digest").mapInArrow(add_up, schema)
+    key_type = rows.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, buyers array<long>, apart array<long>"
+    ordered = digested.repartition("digest", *salts).sortWithinPartitions("digest")
+    return ordered.mapInArrow(add_up, schema)
 
 
 def _with_shard(pairs: DataFrame) -> DataFrame:

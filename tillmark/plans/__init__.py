@@ -1,7 +1,7 @@
 """Jobs and reports: functions of a session and an input folder that return their result.
 
-The input folder holds one Parquet file or folder per table, named ``<table>.parquet``. In its place,
-``sources.readers.Sources`` can name catalog tables, queries or a database. Jobs also take
+The input folder holds one Parquet file or folder per table, named ``<table>.parquet``. In its
+place, ``sources.readers.Sources`` can name catalog tables, queries or a database. Jobs also take
 ``output_dir`` and a table name ``prefix`` and publish there; without ``output_dir`` their tables
 last only as long as the application. Reports publish nothing.
 

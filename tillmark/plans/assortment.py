@@ -53,7 +53,7 @@ def distribution_gaps(spark: SparkSession, input_dir: str, *, count: int = 5) ->
 
 
 def source_of_volume(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each brand's change in spend: switching, buyers won or lost, and buyers spending more or less."""
+    """Each brand's change in spend: switching, buyers won or lost, and changed spending."""
     inputs = Inputs(spark, input_dir)
     return volume.source_of_volume(volume.spend_movements(inputs.baskets(), inputs.calendar()))
 

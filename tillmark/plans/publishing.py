@@ -42,7 +42,9 @@ def warehouse_export_job(
 
     def export(name: str, table: str) -> DataFrame:
         rows = warehouse.read(table)
-        return warehouse.replace(name, rows) if database is None else database.replace(prefix + name, rows)
+        if database is None:
+            return warehouse.replace(name, rows)
+        return database.replace(prefix + name, rows)
 
     exposed = export("penetration_export", tables.EXPOSED_HOUSEHOLDS)
     pairs = export("substitution_export", tables.SUBSTITUTION_SCORES)
@@ -52,7 +54,11 @@ def warehouse_export_job(
 
 @clears_scratch
 def table_statistics_job(
-    spark: SparkSession, input_dir: str | Sources, output_dir: str | None = None, *, prefix: str = ""
+    spark: SparkSession,
+    input_dir: str | Sources,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
 ) -> DataFrame:
     """Publish the repeat-rate and penetration tables with column statistics, and report those.
 
@@ -84,7 +90,7 @@ def market_delivery_backtest_job(
     prefix: str = "",
     rules: GrowthRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Load a new market delivery, backtest on it, and show which brands enter, leave or change class.
+    """Load a market delivery, backtest on it, and show which brands enter, leave or change class.
 
     Replaces ``delivered_market_sales``, ``quarantined_market_lines``, the CSV
     ``delivery_confusion_report`` and ``backtest_changes``. The old market sales stay as they are.
@@ -100,5 +106,6 @@ def market_delivery_backtest_job(
         return materialize(ranking.predicted_winners(actual, predictions))
 
     before, after = side_by_side(lambda: backtest(old), lambda: backtest(new))
-    write_csv_report(validation.confusion_report(after), warehouse.folder("delivery_confusion_report"))
+    report = validation.confusion_report(after)
+    write_csv_report(report, warehouse.folder("delivery_confusion_report"))
     return warehouse.replace("backtest_changes", validation.backtest_changes(before, after))

@@ -32,8 +32,9 @@ def load_lines(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Publish the accepted and the quarantined lines, and their reconciled ``load_totals``."""
     delivered = read_table(inputs.spark, inputs.input_dir, "purchase_lines", strict=True)
     lines, is_usable = with_line_status(delivered), F.col("status") == ACCEPTED
+    usable = lines.where(is_usable).drop("status")
     accepted, quarantined = side_by_side(
-        partial(warehouse.replace, tables.ACCEPTED_LINES, lines.where(is_usable).drop("status"), QUARTER),
+        partial(warehouse.replace, tables.ACCEPTED_LINES, usable, QUARTER),
         partial(warehouse.replace, "quarantined_lines", lines.where(~is_usable)),
     )
     stored = accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantined)

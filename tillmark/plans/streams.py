@@ -28,7 +28,9 @@ def stream_basket_rollup(
 ) -> DataFrame:
     """Keep the netted basket table current as lines, voids and stragglers arrive."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_baskets")
-    return _replay(purchases.LiveBaskets(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
+    return _replay(
+        purchases.LiveBaskets(folder), input_dir, "purchase_lines", batches, max_batch_bytes
+    )
 
 
 def stream_repeat_rate(
@@ -42,7 +44,9 @@ def stream_repeat_rate(
 ) -> DataFrame:
     """Keep quarter-to-date buyers and repeat rates per brand current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_repeat_rate")
-    return _replay(purchases.LiveRepeatRates(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
+    return _replay(
+        purchases.LiveRepeatRates(folder), input_dir, "purchase_lines", batches, max_batch_bytes
+    )
 
 
 def stream_weekly_brand_sales(
@@ -56,7 +60,9 @@ def stream_weekly_brand_sales(
 ) -> DataFrame:
     """Keep weekly brand sales and returns current, correcting past weeks for late lines."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_weekly_sales")
-    return _replay(purchases.LiveWeeklySales(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
+    return _replay(
+        purchases.LiveWeeklySales(folder), input_dir, "purchase_lines", batches, max_batch_bytes
+    )
 
 
 def stream_exposed_households(
@@ -70,7 +76,9 @@ def stream_exposed_households(
 ) -> DataFrame:
     """Keep each brand's exposed households current, whether the sale or the visit comes first."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_exposure")
-    return _replay(purchases.LiveExposure(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
+    return _replay(
+        purchases.LiveExposure(folder), input_dir, "purchase_lines", batches, max_batch_bytes
+    )
 
 
 def stream_repeat_milestones(
@@ -84,7 +92,9 @@ def stream_repeat_milestones(
 ) -> DataFrame:
     """Keep the times of each household's first, second and third purchase of a brand current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_milestones")
-    return _replay(purchases.LiveMilestones(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
+    return _replay(
+        purchases.LiveMilestones(folder), input_dir, "purchase_lines", batches, max_batch_bytes
+    )
 
 
 def stream_cross_purchase_pairs(
@@ -113,7 +123,9 @@ def stream_household_favorites(
 ) -> DataFrame:
     """Keep each household's favorite brands per category and quarter current."""
     folder = Warehouse(spark, output_dir, prefix).folder("live_favorites")
-    return _replay(purchases.LiveFavorites(folder), input_dir, "purchase_lines", batches, max_batch_bytes)
+    return _replay(
+        purchases.LiveFavorites(folder), input_dir, "purchase_lines", batches, max_batch_bytes
+    )
 
 
 def stream_prediction_leaders(

@@ -72,7 +72,9 @@ def _matching(df: DataFrame, wanted: Mapping[str, str | None]) -> DataFrame:
 
 
 def _comparable_widths(df: DataFrame) -> dict[str, int]:
+    """The text columns that can be ``VARCHAR``. Some databases refuse Spark's nulls for it."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
-    longest = df.agg(F.array(*(F.max(F.octet_length(name)) for name in texts))).first()[0]
+    sizes = (F.coalesce(F.octet_length(name), F.lit(_PORTABLE_TEXT_BYTES + 1)) for name in texts)
+    longest = df.agg(F.array(*map(F.max, sizes))).first()[0]
     widths = {name: size or 1 for name, size in zip(texts, longest)}
     return {name: width for name, width in widths.items() if width <= _PORTABLE_TEXT_BYTES}

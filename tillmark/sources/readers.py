@@ -44,7 +44,8 @@ class Sources:
         if isinstance(source, DataFrame):
             return source
         if self.database is not None:
-            return self.database.read(spark, f"({source}) given" if _QUERY.match(source) else source)
+            relation = f"({source}) given" if _QUERY.match(source) else source
+            return self.database.read(spark, relation)
         return read_query(spark, source) if _QUERY.match(source) else spark.table(source)
 
 

@@ -70,7 +70,7 @@ class VersionedTable:
         return self._current(self._scan(*self._index(version)), version).drop(_VERSION, _LIVE)
 
     def lookup(self, keys: DataFrame, version: int) -> DataFrame:
-        """The rows, as of a version, that match ``keys`` on its columns: the first key and others."""
+        """The rows, as of a version, that match ``keys``: the first key column and any others."""
         return self._current(self._matching(keys, version), version).drop(_VERSION, _LIVE)
 
     def before_and_after(self, keys: DataFrame, version: int, sign: str) -> DataFrame:

@@ -121,7 +121,8 @@ class Warehouse:
 
     def column_figures(self, name: str, column: str) -> dict[str, str | None]:
         """What the catalog records for a column, such as ``min`` and ``distinct_count``."""
-        described = self._run(f"DESCRIBE EXTENDED IDENTIFIER(:table) `{column}`", self._stored(name))
+        statement = f"DESCRIBE EXTENDED IDENTIFIER(:table) `{column}`"
+        described = self._run(statement, self._stored(name))
         return {figure: None if value == "NULL" else value for figure, value in described.collect()}
 
     def drop(self, name: str) -> None:
@@ -226,7 +227,7 @@ def _read_copy(copy: Folder) -> DataFrame:
 
 
 def _pruning_query(table: str, schema: StructType, divide_by: str) -> str:
-    """Take the column from the folder names that spell it out, which makes it a partition filter."""
+    """Take the column from the folder names that spell it out, so that filters on it prune."""
     folder = f"`{divide_by}{_FOLDER_SUFFIX}`"
     stored = [f"`{name}`" for name in schema.names[:-1]]
     derived = [f"substr({folder}, 2) AS {c}" if c == f"`{divide_by}`" else c for c in stored]

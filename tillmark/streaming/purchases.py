@@ -124,7 +124,8 @@ class LiveExposure(LiveTable):
 
     def apply(self, updates: DataFrame, version: int) -> None:
         sales = usable_lines(updates).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
-        side_by_side(*(partial(insert_unseen, t, version, sales) for t in (self.shelves, self.visits)))
+        sightings = (self.shelves, self.visits)
+        side_by_side(*(partial(insert_unseen, table, version, sales) for table in sightings))
         if version == 0:
             self.table.upsert(0, exposed_households(self.shelves.read(0), self.visits.read(0)))
         else:
