@@ -1,8 +1,8 @@
 """Streaming jobs: each replays an input table in ``batches`` and returns the table it maintains.
 
 No batch exceeds ``max_batch_bytes``. A job that is run again with the same ``output_dir`` resumes
-from its checkpoint and takes in the files that have landed since. To follow a
-landing folder continuously, start the same table on ``streaming.feeds.follow_folder``.
+from its checkpoint and takes in the files that have landed since. To follow a landing folder
+continuously and without a copy, start the same table on ``streaming.feeds.follow_folder``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
