@@ -31,7 +31,7 @@ def recommend_brands(
 
     Scores come from one implicit-feedback matrix factorization of all households, in which more
     purchases mean more confidence. Both the fit and the scoring work on blocks of households and
-    items whose number grows with the data, and no factors pass through the driver.
+    items whose number grows with the data, and no factors are collected or broadcast.
     """
     bought = materialize(
         baskets.groupBy(HOUSEHOLD, *ITEM).agg(F.log1p(F.count("*")).alias("rating"))

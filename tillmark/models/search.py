@@ -139,7 +139,7 @@ def _errors(predictions: DataFrame, models: Iterable[str], prefix: str) -> DataF
 
 
 def _blend_weights(held_out: DataFrame, models: list[str]) -> dict[str, float]:
-    """Pick models one at a time, with repeats, as in Caruana et al., "Ensemble Selection" (2004).
+    """Pick models one at a time, with repeats, each time the one that improves the blend most.
 
     A mixture's error follows from the mean products of its members' errors, so one aggregate is
     enough. The best mixture on the way is kept, and it is never worse than the best single model.

@@ -15,7 +15,7 @@ from tillmark.operators.substitution import backtest, range_review
 from tillmark.operators.substitution.counts import in_universe
 from tillmark.operators.substitution.scores import substitution_scores
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import keeps_only_result, materialize
 
 
 def delisting_impact(
@@ -36,6 +36,7 @@ def private_label_pressure(
     return range_review.private_label_pressure(inputs.substitutes(scores_path), labels)
 
 
+@keeps_only_result
 def assortment_optimization(
     spark: SparkSession, input_dir: str, *, drop_share: float = 0.2, transfer_rate: float = 0.8
 ) -> DataFrame:
@@ -47,6 +48,7 @@ def assortment_optimization(
     return range_review.optimize_assortment(purchases, scores, drop_share, transfer_rate)
 
 
+@keeps_only_result
 def distribution_gaps(spark: SparkSession, input_dir: str, *, count: int = 5) -> DataFrame:
     """The brands each store should add: those it lacks that its shoppers buy in other stores."""
     return volume.distribution_gaps(Inputs(spark, input_dir).baskets(), count)
@@ -58,6 +60,7 @@ def source_of_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     return volume.source_of_volume(volume.spend_movements(inputs.baskets(), inputs.calendar()))
 
 
+@keeps_only_result
 def substitution_backtest(
     spark: SparkSession, input_dir: str, *, scores_path: str | None = None
 ) -> DataFrame:
@@ -83,6 +86,7 @@ def frequent_brand_sets(
     )
 
 
+@keeps_only_result
 def cross_category_complements(
     spark: SparkSession, input_dir: str, *, min_baskets: int = 2
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.columns import HOUSEHOLD, QUARTER
 from tillmark.operators.purchases import estimates
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.scratch import keeps_only_result
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -28,6 +29,7 @@ def approx_rolling_buyers(
     return estimates.rolling_buyers(stored, calendar, weeks)
 
 
+@keeps_only_result
 def approx_buyer_overlap(spark: SparkSession, input_dir: str, *, min_buyers: int = 5) -> DataFrame:
     """Brands, in any categories, that share much of their buyer base."""
     return estimates.buyer_overlap(Inputs(spark, input_dir).baskets(), min_buyers)

@@ -6,7 +6,7 @@ from tillmark.operators.purchases import penetration, repeat
 from tillmark.operators.purchases.calendar import empty_slices
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.scratch import clears_scratch, materialize
+from tillmark.sources.scratch import clears_scratch, keeps_only_result, materialize
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -46,6 +46,7 @@ def household_store_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
     return penetration.household_store_weeks(Inputs(spark, input_dir).baskets())
 
 
+@keeps_only_result
 def adjusted_penetration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each brand's buyers over the households that shopped where and when it sold."""
     baskets = Inputs(spark, input_dir).baskets()

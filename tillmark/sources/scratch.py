@@ -82,10 +82,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Readers of such a table prune its columns, and Spark knows its true size: it broadcasts the
     table in a join only if that size is under its threshold, and shuffles otherwise.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession))
 
 
 @contextmanager
@@ -114,3 +111,20 @@ def clears_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return job(spark, input_dir, output_dir, **options)
 
     return run
+
+
+def keeps_only_result(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what a function of a session returns, and remove the larger tables behind it."""
+
+    @wraps(report)
+    def run(spark: SparkSession, *inputs: object, **options: object):
+        path = scratch_path(spark)
+        with scratch_scope():
+            return _store(report(spark, *inputs, **options), path)
+
+    return run
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
