@@ -17,7 +17,7 @@ from tillmark.llm.secret_scan import redact_secrets
 from tillmark.llm.simhash import drop_near_duplicates
 from tillmark.llm.tokenizing import tokenizer_file
 from tillmark.sources.readers import table_path
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import keeps_only_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, storing each result as Parquet for the next."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
 
 
