@@ -8,6 +8,7 @@ from tests.comparison import rows
 from tests.samples import feature, soda_lines, table, write_tables
 from tillmark import cli
 from tillmark.plans.catalog import all_plans
+from tillmark.sources.warehouse import Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -42,7 +43,7 @@ def test_a_report_is_saved_under_its_name_with_the_given_rules(spark, tmp_path,
     brands = [feature(1, numstores=5), feature(2, numstores=6)]
     input_dir = write_tables(tmp_path, brand_features=brands, market_sales=brands)
     cli.main(["eligible_brands", "--input", input_dir, "--output", output_dir, "--min-stores", "5"])
-    assert rows(spark.read.parquet(f"{output_dir}/eligible_brands"), "row_id") == [(2,)]
+    assert rows(Warehouse(spark, output_dir).read("eligible_brands"), "row_id") == [(2,)]
 
 
 def test_a_refused_input_is_one_line_and_a_failure(spark, tmp_path, capsys):
