@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tillmark.llm.buffers import binary_array, bounded_slices, offsets_of, ranges
 from tillmark.llm.expressions import whole_text
 from tillmark.llm.tokenizing import Encoder, ship_tokenizer
+from tillmark.operators.core.grouping import shuffle_partitions
 from tillmark.sources.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -76,7 +77,7 @@ def pack_pieces(
             (lot % shards).alias("shard"),
             F.floor(lot / shards).alias("wave"),
         )
-        .repartition("shard")
+        .repartitionById(min(shards, shuffle_partitions(stored)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "wave", F.desc("row.length"), "row.doc_id", "row.piece")
         .select("row", "shard", F.col("row.length").alias("length"))
     )
