@@ -57,7 +57,8 @@ def plan_mix(
     largest_source = targets.agg(F.max("documents")).first()[0] or 0
     rounded_up = _round_up(rated, largest_source, seed, fan_in).withColumn("extra", F.lit(1))
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return attach(rated, rounded_up, _DOCUMENT).select(
+    # Spark underrates the size of exploded lists, and these grow with the documents.
+    return attach(rated, rounded_up.hint("merge"), _DOCUMENT).select(
         *_DOCUMENT,
         "size",
         "source_size",
