@@ -49,7 +49,9 @@ def drop_near_duplicates(
     """One row of each ``simhash_groups`` component, with all its columns: that of the least id."""
     grouped = _grouped_rows(documents, shingle_words, max_distance, tile_size)
     keepers = grouped.groupBy("root").agg(F.min("key").alias("key"))
-    rows = documents.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
+    # With equal key types, the join's partitioning also serves to drop repeated rows.
+    key = row_key("doc_id", "text").cast(keepers.schema["key"].dataType)
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
     return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
