@@ -1,11 +1,13 @@
 """Token ids of whole texts, from a ``tokenizers`` file, encoding each distinct word only once."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,8 +18,10 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_IDS = 4_000_000
 _WORDS_PER_CALL = 128
-# A rare word that most vocabularies hold as one token, and the characters that may follow it.
-_SEPARATOR, _AFTER_SEPARATOR = " zoo", b" \n.,"
+# A space, then visible ASCII and Latin-1 letters, whose size no lower-casing or composing changes.
+_PLAIN_WORD = "^ [!-~À-ÿ]+$"
+# How byte-level vocabularies spell a space.
+_SPACE_SYMBOL = "Ġ"
 _PROBE = "It's 12 345.6,  he said.\n\n A\tb \n c  d é ́x ... ΟΔΟΣ (of the) end, \r\n"
 
 
@@ -48,7 +52,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._separator, expected = self._encode_each([_SEPARATOR, _PROBE])
+        self._token_sizes = _visible_bytes(self._tokenizer)
+        [expected] = self._encode_each([_PROBE])
         self._by_word = True
         self._forget()
         self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == expected
@@ -68,48 +73,50 @@ class Encoder:
         return ids, np.diff(ends) + 1
 
     def _forget(self) -> None:
-        self._entry_of: dict[bytes, int] = {}
+        self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, ID_TYPE)
         self._starts, self._lengths = np.zeros((2, 0), np.int64)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Each distinct word's place in the cache, after encoding those that it lacks."""
-        if len(self._ids) + len(self._entry_of) > _REMEMBERED_IDS:
+        if len(self._ids) + len(self._words) > _REMEMBERED_IDS:
             self._forget()
-        known, entry_of = len(self._entry_of), self._entry_of
-        places = [entry_of.setdefault(word, len(entry_of)) for word in words.to_numpy(False)]
-        entries = np.array(places, np.int64)
-        self._remember(words.filter(entries >= known))
+        asked = pc.index_in(self._words, words)
+        entries = np.full(len(words), -1)
+        entries[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = np.flatnonzero(entries < 0)
+        texts = words.take(new).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False)
+        is_plain = is_plain & self._by_word & (self._token_sizes is not None)
+        for chosen, encode in ((is_plain, self._encode_joined), (~is_plain, self._encode_apart)):
+            entries[new[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._remember(texts.filter(chosen), encode)
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
+    def _remember(self, words: pa.Array, encode: Callable[[pa.Array], tuple]) -> None:
+        if len(words):
+            ids, lengths = encode(words)
+            self._words = pa.concat_arrays([self._words, words.cast(pa.large_binary())])
+            self._starts = np.concatenate([self._starts, len(self._ids) + offsets_of(lengths)[:-1]])
+            self._lengths = np.concatenate([self._lengths, lengths])
+            self._ids = np.concatenate([self._ids, ids])
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain words as running text, which costs half, and part the ids by their sizes."""
         data, offsets = flat_bytes(words)
-        joinable = np.isin(data[offsets[:-1]], list(_AFTER_SEPARATOR)) & self._by_word
-        texts = words.cast(pa.large_string()).to_numpy(False)
-        ids, stored = [self._ids], len(self._ids)
-        starts, lengths = np.zeros((2, len(words)), np.int64)
-        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_apart)):
-            places = np.flatnonzero(chosen)
-            for first in range(0, len(places), _WORDS_PER_CALL):
-                run = places[first : first + _WORDS_PER_CALL]
-                found, lengths[run] = encode(texts[run].tolist())
-                starts[run] = stored + offsets_of(lengths[run])[:-1]
-                stored += len(found)
-                ids.append(found)
-        self._ids = np.concatenate(ids)
-        self._starts = np.concatenate([self._starts, starts])
-        self._lengths = np.concatenate([self._lengths, lengths])
-
-    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words as one text, which costs half, and part them at a separator's id."""
-        ids = np.array(self._encode_each([_SEPARATOR.join([*words, ""])])[0], ID_TYPE)
-        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else []
-        if len(ends) != len(words):
+        runs = binary_array(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1]))
+        ids, _ = self._encode_apart(runs.cast(pa.large_string()))
+        token_ends = offsets_of(self._token_sizes[ids])
+        word_ends = offsets - np.arange(len(offsets))
+        cuts = np.searchsorted(token_ends, word_ends)
+        if token_ends[-1] != word_ends[-1] or not np.array_equal(token_ends[cuts], word_ends):
             return self._encode_apart(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return ids, np.diff(cuts)
 
-    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        each = self._encode_each(words)
+    def _encode_apart(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts, each = words.to_numpy(False).tolist(), []
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            each += self._encode_each(texts[first : first + _WORDS_PER_CALL])
         return np.fromiter(chain.from_iterable(each), ID_TYPE), np.array([len(ids) for ids in each])
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
@@ -117,6 +124,18 @@ class Encoder:
         return [encoding.ids for encoding in encodings]
 
 
+def _visible_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes other than spaces that each id stands for, if the vocabulary is byte-level."""
+    if "ByteLevel" not in repr(tokenizer.pre_tokenizer):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    spelled = (token.removesuffix(suffix).replace(_SPACE_SYMBOL, "") for token in vocabulary)
+    sizes[list(vocabulary.values())] = list(map(len, spelled))
+    return sizes
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where UTF-8 text may be cut without splitting a word or a run of white space.
 
