@@ -27,6 +27,7 @@ def fit_toxicity(
 
     The sample is drawn by a hash of ``doc_id``. It holds whole texts, at most
     ``max_texts_per_class`` and ``max_bytes_per_class`` of each class, which also bounds the model.
+    A text longer than an eighth of those bytes is not learned from, lest it crowd out the others.
     Null labels and ids are passed over, and a document labeled both ways counts as toxic. With one
     class or none to learn from, the model gives every text with a word the smoothed toxic share.
     """
