@@ -43,7 +43,8 @@ def test_levels_nest_and_their_radii_halve():
         assert children["radius"].max() <= 2 ** (math.ceil(math.log2(radius)) - 1) + 1e-7
 
 
-def test_groups_equal_brute_force_across_blocks_and_levels(spark):
+@pytest.mark.parametrize("tile_bytes", [1, 10_000, 1 << 20])
+def test_groups_equal_brute_force_across_blocks_levels_and_tiles(spark, tile_bytes):
     points, dice = clustered(700, 6, 1), np.random.default_rng(2)
     labels, ids = dice.choice([0, 0, 0, 1, 2], len(points)), dice.permutation(len(points)).tolist()
     scaled = points * dice.choice([0.5, 1, 1, 1e200], (len(points), 1))
@@ -52,7 +53,16 @@ def test_groups_equal_brute_force_across_blocks_and_levels(spark):
     components = least_reachable(ids, np.argwhere(linked).tolist())
     expected = sorted(zip(ids, linked.sum(axis=1), components, np.equal(ids, components)))
     table = documents(spark, zip(ids, scaled.tolist(), labels.tolist()), SCHEMA)
-    assert rows(embedding_groups(table, block_vectors=30)) == expected
+    assert rows(embedding_groups(table, block_vectors=30, tile_bytes=tile_bytes)) == expected
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    edge = np.float32(math.tan(math.acos(0.98)))
+    inside, outside = (float(np.nextafter(edge, np.float32(end))) for end in (0, 1))
+    heights = [(0.0, 0), (inside, 0), (0.0, 1), (outside, 1)]
+    vectors = [(n, [1.0, height], label) for n, (height, label) in enumerate(heights)]
+    table = documents(spark, vectors, SCHEMA.replace("double", "float"))
+    assert rows(embedding_groups(table), "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
 def test_far_blocks_are_never_compared(spark, monkeypatch):

@@ -3,12 +3,14 @@
 Equal vectors are merged first. Each label's distinct vectors are sorted so that near ones tend to
 lie together and are cut into blocks of bounded size, and each block gets a cover tree. Balls around
 runs of blocks continue the trees upward to one root per label. Spark descends from the pair of
-roots with joins, pruning pairs of balls by their radii, and tasks go on down through each pair of
-blocks that is left. The work follows the data's structure: where vectors are spread evenly over
-many dimensions, radii prune little and it grows with the square of a label's distinct vectors.
+roots with joins, pruning pairs of balls by their radii, and tasks go on down through the pairs of
+blocks that are left, a square tile of them at a time. The work follows the data's structure: where
+vectors are spread evenly over many dimensions, radii prune little and it grows with the square of a
+label's distinct vectors.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from tillmark.operators.core.ordering import with_position
 from tillmark.sources.scratch import materialize
 
 _SPACE = ("label", "dims")
+_TILE = (*_SPACE, "left_tile", "right_tile")
 _FAN_OUT = 8
 _LOCALITY_BITS = 48
 _TREES = (
@@ -30,24 +33,38 @@ _TREES = (
 )
 
 
+class _Block(NamedTuple):
+    """A block's tree, and the id and number of copies of each of its points."""
+
+    tree: CoverTree
+    ids: np.ndarray
+    copies: np.ndarray
+
+
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = 0.98, block_vectors: int = 2048
+    embeddings: DataFrame,
+    min_cosine: float = 0.98,
+    block_vectors: int = 2048,
+    tile_bytes: int = 64 << 20,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every ``(vec_id, embedding, label)`` row.
 
     Two rows link when their labels are equal and not null and their cosine, in double precision, is
     at least ``min_cosine``. ``n_links`` counts a row's direct links, ``component_id`` is the least
     ``vec_id`` reachable by links, and ``kept`` says that this is the row's own. No link is missed,
-    though a dense group is never listed pair by pair.
+    though a dense group is never listed pair by pair. A task holds ``tile_bytes`` of vectors at a
+    time, or two blocks of ``block_vectors`` if that is more; neither changes the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths. Repeated rows link with each other. A row with a null
     ``vec_id`` is kept only if its group has no other id. Other columns are ignored.
     """
+    # Single-precision vectors are shuffled as they are, and widened inside the tasks.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
         F.col("label").cast("string"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
     usable = (F.col("label").isNotNull() & _has_direction(F.col("vector"))).eqNullSafe(True)
     content = F.struct(*(F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in "ab"))
@@ -55,7 +72,8 @@ def embedding_groups(
 
     points = _blocked_points(comparable, block_vectors)
     trees = materialize(points.groupBy(*_SPACE, "node").applyInArrow(_plant_tree, _TREES))
-    findings = materialize(_traverse(trees, _close_blocks(trees, min_cosine), min_cosine))
+    pairs = _in_tiles(_close_blocks(trees, min_cosine), block_vectors, tile_bytes)
+    findings = materialize(_traverse(trees, pairs, min_cosine))
     groups = materialize(_group_points(points, findings))
     linked = attach_spread(comparable.select("vec_id", "content"), groups, ["content"], ["vec_id"])
     alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
@@ -90,7 +108,8 @@ def _blocked_points(rows: DataFrame, block_vectors: int) -> DataFrame:
 
 
 def _plant_tree(block: pa.Table) -> pa.Table:
-    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    components = block["vector"].combine_chunks().flatten().to_numpy()
+    vectors = components.astype(np.float64).reshape(len(block), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     tree, order = build_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     packed = {
@@ -140,43 +159,52 @@ def _distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
+def _in_tiles(pairs: DataFrame, block_vectors: int, tile_bytes: int) -> DataFrame:
+    """Add ``left_tile`` and ``right_tile``: runs of blocks that fill half of ``tile_bytes``."""
+    block_bytes = 8.0 * block_vectors * F.col("dims")
+    run = F.greatest(F.floor(tile_bytes / 2 / block_bytes), F.lit(1))
+    tiles = {f"{side}_tile": F.floor(F.col(side) / run) for side in ("left", "right")}
+    return pairs.withColumns(tiles)
+
+
 def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """``(point, links, root)``: per pair of blocks, a point's linked rows and a point it joins."""
+    """``(point, links, root)``: per pair of blocks, a point's linked rows and a point it joins.
+
+    A block is sent to a tile once, however many partners it has there.
+    """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["left_tree"], batch["right_tree"]):
-                yield _compare_blocks(left.as_py(), right.as_py(), min_cosine)
+    def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in tile for row in batch.to_pylist()]
+        blocks = {row["node"]: _unpack(row["tree"]) for row in rows}
+        for row in rows:
+            for partner in row["partners"]:
+                yield _compare_blocks(blocks[row["node"]], blocks[partner], min_cosine)
 
-    partitions = shuffle_partitions(trees)
-    for side in ("left", "right"):
-        blocks = trees.select(
-            *_SPACE, F.col("node").alias(side), F.col("tree").alias(f"{side}_tree")
-        )
-        pairs = pairs.repartition(partitions, *_SPACE, side).join(blocks, [*_SPACE, side])
-    paired = pairs.select("left_tree", "right_tree")
-    return paired.mapInArrow(compare, "point long, links long, root long")
+    ends = pairs.select("*", F.posexplode(F.array("left", "right")).alias("side", "node"))
+    partners = F.collect_list(F.when(F.col("side") == 0, F.col("right"))).alias("partners")
+    wanted = ends.groupBy(*_TILE, "node").agg(partners)
+    filled = wanted.join(trees.select(*_SPACE, "node", "tree"), [*_SPACE, "node"])
+    tiles = filled.repartition(shuffle_partitions(trees), *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(compare, "point long, links long, root long")
 
 
-def _compare_blocks(left: dict, right: dict, min_cosine: float) -> pa.RecordBatch:
-    left_tree, left_ids, left_copies = _unpack(left)
-    right_tree, right_ids, right_copies = _unpack(right)
-    linked = close_pairs(left_tree, right_tree, min_cosine)
-    if left_ids[0] == right_ids[0]:
+def _compare_blocks(left: _Block, right: _Block, min_cosine: float) -> pa.RecordBatch:
+    linked = close_pairs(left.tree, right.tree, min_cosine)
+    if left is right:
         linked = np.triu(linked, 1)
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     linked = linked[rows][:, columns]
-    ids = np.concatenate([left_ids[rows], right_ids[columns]])
-    links = np.concatenate([linked @ right_copies[columns], left_copies[rows] @ linked])
+    ids = np.concatenate([left.ids[rows], right.ids[columns]])
+    links = np.concatenate([linked @ right.copies[columns], left.copies[rows] @ linked])
     ours, theirs = np.nonzero(linked)
     roots = ids[least_linked(len(ids), ours, theirs + len(linked))]
     return pa.record_batch({"point": ids, "links": links, "root": roots})
 
 
-def _unpack(packed: dict) -> tuple[CoverTree, np.ndarray, np.ndarray]:
+def _unpack(packed: dict) -> _Block:
     ids, copies = (np.frombuffer(packed[name], np.int64) for name in ("ids", "copies"))
     points = np.frombuffer(packed["points"], np.float64).reshape(len(ids), -1)
-    return CoverTree(points, np.frombuffer(packed["nodes"], NODE)), ids, copies
+    return _Block(CoverTree(points, np.frombuffer(packed["nodes"], NODE)), ids, copies)
 
 
 def _group_points(points: DataFrame, findings: DataFrame) -> DataFrame:
