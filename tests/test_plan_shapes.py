@@ -49,6 +49,17 @@ def test_the_scorecard_is_one_pruned_scan_without_joins(explain):
     assert "IsNotNull(hshd_id)" in scan and "store_id" not in scan and "Join" not in plan
 
 
+def test_the_substitution_input_takes_one_shuffle(explain):
+    assert explain("substitution_input_job").count("Exchange hashpartitioning") == 1
+
+
+def test_substitution_pairs_integers_and_shuffles_baskets_only_to_net_them(explain):
+    plan = explain("substitution_scores_job")
+    by_basket = re.findall(r"Exchange hashpartitioning\(.*transaction_fid.*", plan)
+    assert by_basket and all("REPARTITION_BY_COL" in step for step in by_basket)
+    assert set(re.findall(r"collect_set\(brand#\d+(L?)", plan)) == {"L"}
+
+
 def test_repeat_counts_do_not_read_spend(explain):
     assert "net_spend_amt" not in explain("repeat_buyers")
 

@@ -13,6 +13,7 @@ from tillmark.columns import BASKET, BRAND, BRAND_PAIR, BRAND_QUARTER, HOUSEHOLD
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import or_zero
 from tillmark.operators.core.cooccurrence import co_occurrences
+from tillmark.operators.purchases.baskets import basket_rollup
 from tillmark.operators.purchases.calendar import slice_grid
 from tillmark.operators.purchases.repertoires import repertoires
 from tillmark.sources.schemas import require_columns
@@ -27,6 +28,33 @@ def in_universe(rows: DataFrame, brand_universe: DataFrame) -> DataFrame:
     return rows.join(brand_universe, list(BRAND_QUARTER), "left_semi")
 
 
+def rollup_by_basket(lines: DataFrame) -> DataFrame:
+    """``basket_rollup``, partitioned so that listing a basket's brands needs no further shuffle."""
+    return basket_rollup(lines.repartition(BASKET, HOUSEHOLD, *SLICE))
+
+
+def number_brands(brand_universe: DataFrame) -> DataFrame:
+    """Each brand in scope of a slice, once, with a unique integer ``brand_id``."""
+    require_columns(brand_universe, BRAND_QUARTER, "brand universe")
+    brands = brand_universe.select(*BRAND_QUARTER).distinct()
+    return materialize(brands.withColumn("brand_id", F.monotonically_increasing_id()))
+
+
+def with_brand_ids(rows: DataFrame, brands: DataFrame) -> DataFrame:
+    """The rows of the numbered ``brands``, each with the id in place of its brand's name."""
+    numbered = rows.join(brands, list(BRAND_QUARTER))
+    return numbered.withColumn(BRAND, F.col("brand_id")).drop("brand_id")
+
+
+def with_brand_names(pairs: DataFrame, brands: DataFrame) -> DataFrame:
+    """Pairs of ids from ``with_brand_ids``, with the names put back."""
+    named = pairs
+    for side in BRAND_PAIR:
+        names = brands.select(F.col("brand_id").alias("_id"), F.col(BRAND).alias(side))
+        named = named.withColumnRenamed(side, "_id").join(names, "_id").drop("_id")
+    return named.select(pairs.columns)
+
+
 def universe_purchases(baskets: DataFrame, brand_universe: DataFrame) -> DataFrame:
     """One row per household, basket and brand in scope.
 
@@ -122,8 +150,15 @@ def _bought_both(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _bought_together(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One basket's brands of one category are few, so they are paired where they lie."""
     contents = purchases.groupBy(BASKET, HOUSEHOLD, *by).agg(sorted_set(BRAND).alias("brands"))
-    pairs = co_occurrences(contents, "brands", [*by, HOUSEHOLD], BRAND_PAIR).drop("sets").distinct()
+    later = F.slice("brands", F.col("index") + 2, F.size("brands"))
+    pairs = (
+        contents.where(F.size("brands") > 1)
+        .select("*", F.posexplode("brands").alias("index", "brand_x"))
+        .select(*by, HOUSEHOLD, "brand_x", F.explode(later).alias("brand_y"))
+        .distinct()
+    )
     return pairs.select(*by, *BRAND_PAIR, F.lit(1).alias("hshd_same"))
 
 

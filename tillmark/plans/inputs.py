@@ -18,7 +18,7 @@ from tillmark.operators.growth.ranking import RANKED_COLUMNS, growth_ranking
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
-from tillmark.operators.substitution.counts import in_universe
+from tillmark.operators.substitution import counts
 from tillmark.operators.substitution.scores import substitution_scores
 from tillmark.sources.files import Folder
 from tillmark.sources.readers import Sources, read_csv, read_table
@@ -61,13 +61,20 @@ class Inputs:
     def purchases_in_scope(self, grid: DataFrame | None = None) -> DataFrame:
         """The purchases of brands in scope for substitution. Other lines are never shuffled."""
         scope = within_grid(self.table("brand_universe"), grid)
-        return basket_rollup(in_universe(self.lines(PURCHASE_COLUMNS), scope))
+        return counts.rollup_by_basket(counts.in_universe(self.lines(PURCHASE_COLUMNS), scope))
+
+    def scored_pairs(self, min_xy: int = 1) -> DataFrame:
+        """The substitute pairs of the requested slices. Brands pass the shuffles as integers."""
+        brands = counts.number_brands(within_grid(self.table("brand_universe"), self.grid()))
+        lines = counts.with_brand_ids(self.lines(PURCHASE_COLUMNS), brands)
+        scored = substitution_scores(counts.rollup_by_basket(lines), min_xy)
+        return counts.with_brand_names(scored, brands)
 
     def substitutes(self, scores_path: str | None = None) -> DataFrame:
         """The scored substitute pairs of the requested slices, read from a path if given one."""
         if scores_path is not None:
             return read_published(Folder(self.spark, scores_path)).where(filled("brand_x"))
-        return substitution_scores(self.purchases_in_scope(self.grid()))
+        return self.scored_pairs()
 
     def market_totals(self) -> DataFrame:
         """Whole-market sales per brand."""

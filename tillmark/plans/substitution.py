@@ -30,8 +30,11 @@ def substitution_input_job(
     which no later job needs. With ``staged`` it starts from that table, not from the lines.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
-    baskets = warehouse.read(tables.BASKETS) if staged else inputs.baskets()
-    purchases = counts.universe_purchases(baskets, inputs.table("brand_universe"))
+    if staged:
+        baskets = warehouse.read(tables.BASKETS)
+        purchases = counts.universe_purchases(baskets, inputs.table("brand_universe"))
+    else:
+        purchases = inputs.purchases_in_scope().select(*counts.SUBSTITUTION_INPUT).distinct()
     stored = warehouse.replace(tables.SUBSTITUTION_INPUT, purchases)
     warehouse.drop(tables.BASKETS)
     return stored
@@ -57,9 +60,9 @@ def substitution_scores_job(
     grid = inputs.grid()
     if staged:
         purchases = within_grid(warehouse.read(tables.SUBSTITUTION_INPUT), grid)
+        scored = scores.substitution_scores(purchases, min_xy)
     else:
-        purchases = inputs.purchases_in_scope(grid)
-    scored = scores.substitution_scores(purchases, min_xy)
+        scored = inputs.scored_pairs(min_xy)
     stored = warehouse.replace(tables.SUBSTITUTION_SCORES, scores.with_empty_slices(scored, grid))
     gaps = stored.where(F.isnull("brand_x")).select(*SLICE)
     warehouse.report_gaps("substitution_empty_slices", gaps)
