@@ -1,5 +1,6 @@
 """Main-text extraction on sites that are made up for the test."""
 
+import random
 from functools import cache
 
 import pytest
@@ -97,6 +98,44 @@ def test_copies_and_quoted_lines_keep_their_text(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("copies", "address", "block_pages"), [(6, "{}", 256), (40, "{}", 4), (1000, "5?ref={}", 256)]
+)
+def test_every_page_in_a_run_of_copies_loses_its_template(spark, copies, address, block_pages):
+    story = "A long story that many addresses of the site all serve in full"
+    pages, expected = [], []
+    for host in ("exact", "near", "alone"):
+        for number in range(copies):
+            text = [story] if host != "near" else [story, f"Visit {number}"]
+            url = f"http://{host}.example.org/{address.format(number)}"
+            pages.append((len(pages), url, unmarked("news", *text)))
+            whole = ["Welcome to news", "Sign in today", *text, "The news desk"]
+            expected.append("\n".join(whole if host == "alone" else text))
+        if host != "alone":
+            other = "Another story altogether"
+            pages.append((len(pages), f"http://{host}.example.org/z", unmarked("news", other)))
+            expected.append(other)
+    extracted = extract_main_text(documents(spark, pages, SCHEMA), block_pages=block_pages)
+    assert rows(extracted, "page_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("partners", [2, 3])
+def test_partners_beyond_reach_are_the_best_of_the_whole_host(spark, partners):
+    dice, pages = random.Random(partners), []
+    for story in range(24):
+        host, section = dice.choice("ab"), dice.choice(["news", "sport", "shop"])
+        edits, banner = dice.choice([0, 1, 2]), f"Banner {dice.randrange(2)}"
+        for copy in range(dice.choice([1, 1, 3, 11, 30])):
+            text = [f"Paragraph {number} of story {story}" for number in range(12)]
+            for number in dice.sample(range(12), edits):
+                text[number] = f"Edit {len(pages)}"
+            html = unmarked(section, banner, f"The rather long headline of story {story}", *text)
+            pages.append((len(pages), f"http://{host}.example.org/{section}/{story}/{copy}", html))
+    site = documents(spark, pages + pages[::17], SCHEMA)
+    at_once = extract_main_text(site, partners, reach=1000, block_pages=1000)
+    assert rows(extract_main_text(site, partners, block_pages=4)) == rows(at_once)
+
+
 def test_odd_pages(spark):
     long = [f"Line {number}" for number in range(20_000)]
     pages = [

@@ -6,14 +6,16 @@ lines are deleted. Markup settles what comparison cannot see: adverts and commen
 every page go too, and an article's own paragraph stays even if a neighbor has the same one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import islice
 from os.path import commonprefix
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
@@ -34,19 +36,38 @@ _OUTLINE = pa.struct(
 _CANDIDATES = pa.list_(
     pa.struct({"number": pa.int32(), "text": pa.string(), "is_prose": pa.bool_()})
 )
+_PARTNER = pa.struct({"remoteness": pa.list_(pa.int64()), "is_aligned": pa.list_(pa.bool_())})
+_VISIT = pa.struct(
+    {
+        "position": pa.int64(),
+        "side": pa.int32(),
+        "next_block": pa.int64(),
+        "found": pa.list_(_PARTNER),
+    }
+)
 _COPY_SHARE = 0.8
 
 
+class _Partner(NamedTuple):
+    """How remote another page is from a page, and which of the page's lines align with it."""
+
+    remoteness: list[int]
+    is_aligned: list[bool]
+
+
 def extract_main_text(
     pages: DataFrame, partners: int = 2, reach: int = 4, block_pages: int = 256
 ) -> DataFrame:
     """``(page_id, url, text, n_chars, n_shared_lines)`` for every ``(page_id, url, html)`` row.
 
-    Of the ``reach`` pages on either side in its host's path order, a page is paired with the
-    ``partners`` whose paths share the longest prefix with its own, passing over copies of itself.
-    A line is shared if it aligns in all of them. Only line hashes are sorted, into ranges and then
-    blocks of ``block_pages`` with their margins, so a host of any size spreads over many tasks and
-    the result does not depend on partitioning. Pages are parsed twice so that no html is shuffled.
+    A page is paired with the ``partners`` on its host whose paths share the longest prefix with its
+    own, the nearest in path order first, passing over any number of copies of itself. A line is
+    shared if it aligns in all of them. The ``reach`` pages on either side are tried first, and the
+    search goes on through the host wherever a better partner could lie beyond them.
+
+    Only line hashes are sorted, into ranges and then blocks of ``block_pages`` with their margins,
+    so a host of any size spreads over many tasks and the result does not depend on partitioning.
+    Pages are parsed twice so that no html is shuffled.
 
     A null or empty html gives an empty text. A page without a usable URL, or alone on its host, is
     judged by its markup only. Equal paths are ordered by ``page_id``, repeated rows each get a row,
@@ -113,44 +134,170 @@ def _shared_lines(outlines: DataFrame, partners: int, reach: int, block_pages: i
     with_margins = ordered.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
 
     def compare(block: pa.Table) -> pa.Table:
-        rows, keys, flags = block.sort_by("position").to_pylist(), [], []
+        rows, keys, positions, flags = block.sort_by("position").to_pylist(), [], [], []
         for at, page in enumerate(rows):
             is_margin = page["position"] // block_pages != page["block"]
             if is_margin or at and rows[at - 1]["key"] == page["key"]:
                 continue
             nearby = rows[max(at - reach, 0) : at] + rows[at + 1 : at + 1 + reach]
-            if alignments := list(islice(_alignments(page, nearby), partners)):
-                shared = set.intersection(*alignments)
+            found = _partners_within(page, nearby, partners, reach)
+            if found != []:
                 keys.append(page["key"])
-                flags.append([number in shared for number in range(len(page["hashes"]))])
+                positions.append(page["position"])
+                flags.append(found and list(map(all, zip(*(one.is_aligned for one in found)))))
         return pa.table(
             {
                 "key": pa.array(keys, block["key"].type),
+                "position": pa.array(positions, pa.int64()),
                 "is_shared": pa.array(flags, pa.list_(pa.bool_())),
             }
         )
 
-    schema = "key struct<id:long,content:long>, is_shared array<boolean>"
-    return with_margins.groupBy("block").applyInArrow(compare, schema)
+    schema = "key struct<id:long,content:long>, position long, is_shared array<boolean>"
+    compared = materialize(with_margins.groupBy("block").applyInArrow(compare, schema))
+    shared = compared.where(F.col("is_shared").isNotNull())
+    unsettled = materialize(compared.where(F.col("is_shared").isNull()).drop("is_shared"))
+    if not unsettled.isEmpty():
+        pages = ordered.drop("key")
+        seekers = pages.join(unsettled, "position", "left_semi")
+        further = _search_further(seekers, pages, partners, block_pages)
+        shared = shared.unionByName(materialize(unsettled.join(further, "position")))
+    return shared.drop("position")
+
+
+def _partners_within(
+    page: dict, nearby: list[dict], partners: int, reach: int
+) -> list[_Partner] | None:
+    """The page's partners among its neighbors; ``None`` if a better one could lie beyond them.
+
+    The common prefix only shrinks along the path order, so the outermost neighbors bound the rest.
+    """
+    others = [row for row in nearby if row["host"] == page["host"]]
+    others.sort(key=partial(_remoteness, page))
+    found = list(islice(_alignments(page, others), partners))
+    prefix = -found[-1].remoteness[0] if found and len(found) == partners else -1
+    outermost = (row for row in others if abs(row["position"] - page["position"]) == reach)
+    return None if any(-_remoteness(page, row)[0] > prefix for row in outermost) else found
+
+
+def _search_further(
+    seekers: DataFrame, pages: DataFrame, partners: int, block_pages: int
+) -> DataFrame:
+    """``(position, is_shared)`` for the ``seekers`` that have a partner anywhere on their host.
+
+    Each walks outward on both sides, over twice as many blocks in every pass, until that side has
+    given enough partners or the host ends. A group is the seekers of one block with the pages of
+    another, so a long run of copies does not gather in one task when it reaches the same partners.
+    """
+    own_block, side = F.floor(F.col("position") / block_pages), F.col("side")
+    start = {"home": own_block, "next_block": own_block, "missing": F.lit(partners)}
+    sides = F.explode(F.array(F.lit(-1), F.lit(1)))
+    seekers = materialize(seekers.withColumns(start).withColumn("side", sides))
+    group, width, passes = ["host", "home", "block"], 2, []
+
+    def visit(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        visits = _visits(visitors.to_pylist(), block.sort_by("position").to_pylist(), partners)
+        return pa.Table.from_struct_array(pa.array(visits, _VISIT))
+
+    while not seekers.isEmpty():
+        ahead = F.sequence("next_block", F.col("next_block") + side * (width - 1))
+        visitors = seekers.withColumn("block", F.explode(ahead))
+        wanted = visitors.select(*group).distinct()
+        # Most searches end in one pass; only longer ones are worth a look at all of a host's pages.
+        if len(passes) == 1:
+            searched = pages.join(seekers.select("host").distinct(), "host", "left_semi")
+            stretches = materialize(_stretches(searched.withColumn("block", own_block)))
+        if passes:
+            wanted = wanted.join(stretches, ["host", "block"])
+        else:
+            wanted = wanted.withColumns(dict.fromkeys(["first_block", "last_block"], wanted.block))
+        first = F.col("block") * block_pages
+        places = F.explode(F.sequence(first, first + block_pages - 1))
+        members = materialize(wanted.withColumn("position", places))
+        blocks = members.join(pages.drop("weights"), ["host", "position"])
+        met = visitors.groupBy(*group).cogroup(blocks.toDF(*blocks.columns).groupBy(*group))
+        passes.append(materialize(met.applyInArrow(visit, from_arrow_type(_VISIT))))
+        progress = passes[-1].groupBy("position", "side").agg(
+            F.max_by("next_block", F.col("next_block") * side).alias("next_block"),
+            F.sum(F.size("found")).alias("gained"),
+            F.count("*").alias("visited"),
+        )
+        seekers = materialize(
+            seekers.drop("next_block")
+            .join(progress.where(F.col("visited") == width), ["position", "side"])
+            .withColumn("missing", F.col("missing") - F.col("gained"))
+            .where(F.col("missing") > 0)
+            .drop("gained", "visited")
+        )
+        width *= 2
+
+    found = reduce(DataFrame.union, passes).select("position", F.explode("found").alias("partner"))
+    nearest = F.slice(F.sort_array(F.collect_list("partner")), 1, partners)["is_aligned"]
+    aligned = found.groupBy("position").agg(nearest.alias("flags"))
+    in_all = F.reduce("flags", F.col("flags")[0], lambda x, y: F.zip_with(x, y, lambda a, b: a & b))
+    return aligned.select("position", in_all.alias("is_shared"))
 
 
-def _alignments(page: dict, nearby: list[dict]) -> Iterator[set[int]]:
-    """The page's lines that align with each neighbor on its host, the nearest first.
+def _stretches(pages: DataFrame) -> DataFrame:
+    """For each block of a host, the ``first_block`` and ``last_block`` of its stretch.
 
-    A neighbor that has the page's longest line and most of its text is a copy and says nothing
-    about the template.
+    A block's core is the lines that all its pages have, and a stretch is adjacent blocks with one
+    core. If that core is already a copy of a page, so is every page of the stretch.
     """
+    core = F.reduce(F.collect_list("hashes"), F.first("hashes"), F.array_intersect)
+    blocks = pages.groupBy("host", "block").agg(F.sort_array(core).alias("core"))
+    number = F.row_number().over(Window.partitionBy("host", "core").orderBy("block"))
+    stretch = Window.partitionBy("host", "core", "stretch")
+    ends = {"first_block": F.min("block").over(stretch), "last_block": F.max("block").over(stretch)}
+    numbered = blocks.withColumn("stretch", F.col("block") - number)
+    return numbered.withColumns(ends).drop("core", "stretch")
+
+
+def _visits(visitors: list[dict], block: list[dict], partners: int) -> Iterator[tuple]:
+    """Each visitor's nearest partners on its side in one block, and where its search goes on."""
+    if not block:
+        return
+    held = [(row, set(row["hashes"])) for row in block]
+    core = set.intersection(*(lines for _, lines in held))
+    for page in visitors:
+        position, side = page["position"], page["side"]
+        if _is_copy_among(page, core):
+            found, passed = [], block[0]["last_block" if side > 0 else "first_block"]
+        else:
+            others = (
+                row
+                for row, lines in held[::side]
+                if (row["position"] - position) * side > 0 and not _is_copy_among(page, lines)
+            )
+            found, passed = list(islice(_alignments(page, others), partners)), page["block"]
+        yield position, side, passed + side, found
+
+
+def _remoteness(page: dict, other: dict) -> list[int]:
+    """Sorts a longer common prefix first, then a nearer page, then an earlier one."""
+    prefix = commonprefix([page["path"], other["path"]])
+    return [-len(prefix), abs(other["position"] - page["position"]), other["position"]]
+
+
+def _alignments(page: dict, others: Iterable[dict]) -> Iterator[_Partner]:
+    """The page's lines that align with each of the others that is no copy of it."""
+    weights = page["weights"]
+    for other in others:
+        aligned = set(common_subsequence(page["hashes"], other["hashes"]))
+        if not _is_copy(weights, [weights[number] for number in aligned]):
+            flags = [number in aligned for number in range(len(weights))]
+            yield _Partner(_remoteness(page, other), flags)
+
+
+def _is_copy(weights: list[int], shared: list[int]) -> bool:
+    """A copy has a page's longest line and most of its text, and says nothing of the template."""
+    return sum(shared) > _COPY_SHARE * sum(weights) and max(shared) == max(weights)
 
-    def remoteness(other: dict) -> tuple[int, int]:
-        prefix = commonprefix([page["path"], other["path"]])
-        return -len(prefix), abs(other["position"] - page["position"])
 
+def _is_copy_among(page: dict, lines: set[int]) -> bool:
+    """Whether ``lines``, in whatever order, amount to a copy of the page."""
     weights = page["weights"]
-    for other in sorted((row for row in nearby if row["host"] == page["host"]), key=remoteness):
-        aligned = common_subsequence(page["hashes"], other["hashes"])
-        shared = [weights[number] for number in aligned]
-        if not (sum(shared) > _COPY_SHARE * sum(weights) and max(shared) == max(weights)):
-            yield set(aligned)
+    return _is_copy(weights, [size for line, size in zip(page["hashes"], weights) if line in lines])
 
 
 def _outlines(urls: pa.Array, pages: pa.Array) -> pa.Array:
