@@ -88,6 +88,20 @@ def test_centrality_solves_its_equations(spark, edges, block_size):
     np.testing.assert_allclose(ranks, 0.15 / brands + 0.85 * received, atol=1e-12)
 
 
+def test_groups_follow_mutual_links_without_gathering_a_slice(spark):
+    chain = [f"brand {number:02}" for number in range(40)]
+    links = [("soda", x, y, 1.0) for x, y in zip(chain, chain[1:])]
+    links += [("soda", "fan", other, 1.0) for other in (chain[0], "unlisted")]
+    closest = scored([*links, ("chips", chain[5], chain[6], 1.0)]).query("brand_y != 'fan'")
+    groups = network.substitution_groups(to_spark(spark, closest))
+    assert rows(groups, "category", "brand", "group_brand", "group_size") == [
+        *[("chips", brand, chain[5], 2) for brand in chain[5:7]],
+        *[("soda", brand, chain[0], 40) for brand in chain],
+        ("soda", "fan", "fan", 1),
+    ]
+    assert "FlatMapGroups" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_paths_and_trees_from_odd_lines(spark, messy_dir):
     pairs = sql_frame(messy_dir, "substitutes")
     assert rows(substitution.substitution_path_distances(spark, messy_dir)) == all_paths(pairs)

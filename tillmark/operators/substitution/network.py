@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, BRAND_PAIR, SLICE
 from tillmark.operators.core.closure import BLOCK_NODES, SHORTEST, TOTAL_FLOW, path_closure
-from tillmark.operators.core.components import least_linked
+from tillmark.operators.core.components import connected_components
 from tillmark.operators.core.grouping import apply_per_group, attach_few, number_names
+from tillmark.operators.core.ordering import with_sorted_id
 from tillmark.operators.substitution.scores import PAIR_KEY, strength
 from tillmark.sources.scratch import materialize
 
@@ -25,10 +26,21 @@ _AS_EDGE = {"brand_x": "source", "brand_y": "target"}
 def substitution_groups(closest: DataFrame) -> DataFrame:
     """Groups of brands chained together by being among each other's ``top_substitutes``.
 
-    The input has a few rows per brand, so no network is too large for a task.
+    Every ``brand_x`` gets a row. Its id is unique across slices, so all of them form one graph.
     """
-    added = "brand string, group_brand string, group_size bigint"
-    return apply_per_group(closest.select(*PAIR_KEY), SLICE, _mutual_groups, added)
+    pairs = materialize(closest.select(*PAIR_KEY))
+    listed = pairs.select(*SLICE, F.col("brand_x").alias(BRAND)).distinct()
+    brands = with_sorted_id(listed, [*SLICE, BRAND], "node")
+    for name, end in _AS_EDGE.items():
+        pairs = pairs.join(brands.toDF(*SLICE, name, end), [*SLICE, name])
+    links = pairs.select("source", "target")
+    mutual = links.join(links.toDF("target", "source"), links.columns, "left_semi")
+    linked = brands.join(connected_components(mutual, "source", "target"), "node", "left")
+    members = linked.withColumn("root", F.coalesce("root", "node"))
+    groups = members.groupBy("root").agg(
+        F.min(BRAND).alias("group_brand"), F.count("*").alias("group_size")
+    )
+    return members.join(groups, "root").select(*SLICE, BRAND, "group_brand", "group_size")
 
 
 def substitution_centrality(
@@ -85,14 +97,6 @@ def number_brands(edges: pd.DataFrame) -> tuple[np.ndarray, ...]:
     return number_names(edges["brand_x"], edges["brand_y"])
 
 
-def _mutual_groups(closest: pd.DataFrame) -> pd.DataFrame:
-    brands, source, target = number_brands(closest)
-    mutual = np.isin(source * len(brands) + target, target * len(brands) + source)
-    root = least_linked(len(brands), source[mutual], target[mutual])
-    sizes = np.bincount(root)[root]
-    return pd.DataFrame({BRAND: brands, "group_brand": brands[root], "group_size": sizes})
-
-
 def _merges(links: pd.DataFrame) -> pd.DataFrame:
     """The links that join two clusters when all are taken in order of strength."""
     brands, source, target = number_brands(links)
