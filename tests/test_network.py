@@ -136,6 +136,14 @@ def test_two_minor_brands_that_substitute_each_other_lie_together(spark):
         assert (point.drop(one) - point[one]).abs().idxmin() == other
 
 
+def test_unlinked_brands_keep_apart_across_blocks(spark):
+    links = [("soda", f"{number:02} a", f"{number:02} b", 1.0) for number in range(60)]
+    placed = frame(positioning_map(to_spark(spark, scored(links)), 60)).sort_values("brand")
+    point, pair = (placed["map_x"] + 1j * placed["map_y"]).to_numpy(), np.arange(120) // 2
+    distances, is_linked = np.abs(point[:, None] - point), pair[:, None] == pair
+    assert distances[is_linked].max() < distances[~is_linked].min()
+
+
 def test_the_map_places_every_brand_with_a_substitute(spark, messy_dir):
     placed = frame(substitution.brand_positioning_map(spark, messy_dir))
     pairs = sql_frame(messy_dir, "substitutes")

@@ -3,7 +3,9 @@
 Every scored pair pulls its two brands to a distance that falls with their substitution, and brands
 that are no substitutes push each other apart. A pass deals a category's brands at random into
 blocks of bounded size, joins each brand's links to where the other ends lie, and lets one task move
-each block. The more blocks a category has, the more passes it gets.
+each block. The more blocks a category has, the more passes it gets. At first, brands of different
+blocks may slip past each other, which untangles the map. Then it settles under the push of all
+unlinked brands that lie too close, found by a join on neighboring cells of the map.
 """
 
 from functools import reduce
@@ -22,9 +24,11 @@ from tillmark.sources.scratch import materialize
 BLOCK_BRANDS = 400
 
 _PASSES_PER_DOUBLING = 16
+_SETTLING_PASSES = 16
 _MOVES_PER_PASS = 150
 # Unlinked brands keep at least this many times their category's mean link length apart.
 _UNLINKED_DISTANCE = 1.5
+_CROWDING = ["crowd", "push_x", "push_y"]
 
 
 def positioning_map(scores: DataFrame, block_brands: int = BLOCK_BRANDS) -> DataFrame:
@@ -42,11 +46,17 @@ def positioning_map(scores: DataFrame, block_brands: int = BLOCK_BRANDS) -> Data
     unplaced = dict.fromkeys(["map_x", "map_y"], F.lit(None).cast("double"))
     points = materialize(attach_few(brands, categories, [CATEGORY], [BRAND]).withColumns(unplaced))
 
-    last_pass = F.ceil(_PASSES_PER_DOUBLING * F.log2("blocks"))
+    untangled = F.ceil(_PASSES_PER_DOUBLING * F.log2("blocks"))
+    last_pass = untangled + F.when(F.col("blocks") > 1, _SETTLING_PASSES).otherwise(0)
     finished = []
     for number in range(1 + (points.agg(F.max(last_pass)).first()[0] or 0)):
-        block = F.pmod(F.xxhash64(F.lit(number), "brand_x"), "blocks")
-        located = _with_ends(links, points).withColumn("block", block)
+        dealt = points.withColumn("block", F.pmod(F.xxhash64(F.lit(number), BRAND), "blocks"))
+        if number > _PASSES_PER_DOUBLING:
+            crowding = _crowding(dealt.where(untangled < number), links)
+            dealt = dealt.join(materialize(crowding), [CATEGORY, BRAND], "left")
+        else:
+            dealt = dealt.withColumns(dict.fromkeys(_CROWDING, F.lit(0.0)))
+        located = _with_ends(links, dealt.fillna(0, _CROWDING))
         by = [CATEGORY, "blocks", "apart", "block"]
         added = "brand string, map_x double, map_y double"
         points = materialize(apply_per_group(located, by, _move_block, added).drop("block"))
@@ -77,6 +87,35 @@ def _with_ends(links: DataFrame, points: DataFrame) -> DataFrame:
     ).join(points.withColumnRenamed(BRAND, "brand_x"), [CATEGORY, "brand_x"])
 
 
+def _crowding(points: DataFrame, links: DataFrame) -> DataFrame:
+    """Per brand, the ``crowd`` of too close, unlinked brands in other blocks, and their total push.
+
+    Cells are as wide as unlinked brands keep apart, so a cell and the eight around it hold all.
+    """
+    cells = {f"cell_{axis}": F.floor(F.col(f"map_{axis}") / F.col("apart")) for axis in "xy"}
+    gridded = points.withColumns(cells)
+    others = gridded.select(CATEGORY, *cells, BRAND, "block", "map_x", "map_y")
+    others = others.toDF(CATEGORY, *cells, "brand_y", "other_block", "other_x", "other_y")
+    for cell in cells:
+        others = others.withColumn(cell, F.explode(F.sequence(F.col(cell) - 1, F.col(cell) + 1)))
+    lacking = F.col("apart") - _drawn_distance()
+    close = (
+        gridded.withColumnRenamed(BRAND, "brand_x")
+        .join(others, [CATEGORY, *cells])
+        .where((F.col("block") != F.col("other_block")) & (lacking > 0))
+        .join(links, [CATEGORY, *BRAND_PAIR], "left_anti")
+    )
+    away = F.atan2(F.col("map_y") - F.col("other_y"), F.col("map_x") - F.col("other_x"))
+    # Two brands in one place part in opposite directions.
+    turns = (_drawn_distance() == 0) & (F.col("brand_x") < F.col("brand_y"))
+    angle = F.when(turns, F.pi()).otherwise(away)
+    return close.groupBy(CATEGORY, F.col("brand_x").alias(BRAND)).agg(
+        F.count("*").alias("crowd"),
+        F.sum(lacking * F.cos(angle)).alias("push_x"),
+        F.sum(lacking * F.sin(angle)).alias("push_y"),
+    )
+
+
 def _drawn_distance() -> Column:
     return F.hypot(F.col("map_x") - F.col("other_x"), F.col("map_y") - F.col("other_y"))
 
@@ -99,6 +138,8 @@ def _move_block(links: pd.DataFrame) -> pd.DataFrame:
     points[source] = here
     if np.isnan(points).any():
         points = _classical_scaling(np.minimum(SHORTEST.any_steps(wanted[None])[0], 2 * apart))
+    start, crowd, push = points.copy(), np.zeros(len(own)), np.zeros(len(own), complex)
+    crowd[source], push[source] = links["crowd"], links["push_x"] + 1j * links["push_y"]
 
     outside = ~inside & ~np.isnan(there)
     source, middle, length = source[outside], (here + there)[outside] / 2, length[outside]
@@ -111,6 +152,8 @@ def _move_block(links: pd.DataFrame) -> pd.DataFrame:
         gaps = points[source] - middle
         np.add.at(pull, source, (length / 2 * _direction(gaps) - gaps) * 2 / length**4)
         np.add.at(total, source, 2 / length**4)
+        pull += (push - 2 * crowd * (points - start)) / apart**4
+        total += 2 * crowd / apart**4
         points += pull / np.maximum(total, 1e-12) / 2
     return pd.DataFrame({BRAND: names[own], "map_x": points.real, "map_y": points.imag})
 
