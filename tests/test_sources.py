@@ -150,6 +150,14 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert stored_tables() == before and outside.count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    rolling = scratch.RollingTable()
+    first = rolling.advance(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    second = rolling.advance(first.selectExpr("id + 1 AS id"))
+    assert rows(second) == [(1,), (2,), (3,)] and not any(map(Path.exists, files))
+
+
 @pytest.fixture
 def no_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.dir.unset")

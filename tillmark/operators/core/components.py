@@ -51,8 +51,8 @@ def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         links = pa.Table.from_batches(chunk)
         ends = np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()])
-        nodes, codes = np.unique(ends, return_inverse=True)
-        roots = nodes[least_linked(len(nodes), *np.split(codes, 2))]
+        nodes, indices = np.unique(ends, return_inverse=True)
+        roots = nodes[least_linked(len(nodes), *np.split(indices, 2))]
         linked = nodes != roots
         yield pa.record_batch([nodes[linked], roots[linked]], schema=links.schema)
 

@@ -85,6 +85,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, scratch_path(df.sparkSession))
 
 
+class RollingTable:
+    """The state of an iteration: ``materialize`` that keeps only the latest table on disk."""
+
+    def __init__(self):
+        self._latest: _ScratchFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Store the next state. The one before it is removed and cannot be read any more."""
+        spark = df.sparkSession
+        folder = _ScratchFolder(Folder(spark, scratch_path(spark)))
+        stored = _store(df, (folder / "rows").path)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 @contextmanager
 def scratch_scope(output: Folder | None = None) -> Iterator[None]:
     """Remove all that a block or decorated function materializes, once it ends.
