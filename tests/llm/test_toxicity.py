@@ -48,7 +48,7 @@ def test_gradients_equal_finite_differences():
 
 def test_words_stay_within_their_text_and_windows_cover_them_all():
     words = split_words(pa.array(["Ab,É1", "", "ab", "!", "a b c d e f g h"]))
-    assert words.distinct.take(words.codes[:3]).to_pylist() == [b"ab", "é1".encode(), b"ab"]
+    assert words.distinct.take(words.indices[:3]).to_pylist() == [b"ab", "é1".encode(), b"ab"]
     windows, _ = overlapping_windows(words.offsets, width=4, stride=3)
     assert list(zip(*windows)) == [(0, 0, 2), (2, 2, 1), (4, 3, 4), (4, 6, 4), (4, 7, 4)]
 

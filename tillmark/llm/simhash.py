@@ -179,6 +179,6 @@ def _verified_links(
         ones = np.repeat(left_values[left_offsets[start] : left_offsets[stop]], right_sizes[pair])
         others = right_values[ranges(right_offsets[pair], right_sizes[pair])]
         close = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
-        nodes, codes = np.unique(np.concatenate([ones[close], others[close]]), return_inverse=True)
-        roots = nodes[least_linked(len(nodes), *np.split(codes, 2))]
+        nodes, ends = np.unique(np.concatenate([ones[close], others[close]]), return_inverse=True)
+        roots = nodes[least_linked(len(nodes), *np.split(ends, 2))]
         yield pa.record_batch({"left": nodes[nodes != roots], "right": roots[nodes != roots]})

@@ -108,8 +108,8 @@ class ToxicityModel:
         logits = np.zeros(len(windows.text))
         for start in range(0, len(logits), _WINDOWS_PER_PASS):
             some = slice(start, start + _WINDOWS_PER_PASS)
-            codes = windows.take(some).codes(words, self.settings.window_words)
-            logits[some] = Pass(self.weights, vectors.take(codes, axis=0).mT, codes >= 0).logits
+            indices = windows.take(some).indices(words, self.settings.window_words)
+            logits[some] = Pass(self.weights, vectors.take(indices, axis=0).mT, indices >= 0).logits
         return logits
 
 
@@ -153,27 +153,28 @@ class _Trainer:
         vectors = model.embed(spellings)
         windows, firsts = overlapping_windows(words.offsets, settings.window_words, settings.stride)
         by_score = np.lexsort((-model.window_logits(vectors, words, windows), windows.text))
-        codes = windows.take(by_score[firsts[:-1]]).codes(words, settings.window_words)
+        indices = windows.take(by_score[firsts[:-1]]).indices(words, settings.window_words)
 
-        fragments, in_fragment = self._fragments(codes[:, ~is_toxic][:, :_FRAGMENTS_PER_STEP])
-        is_word, codes = np.hstack([codes >= 0, in_fragment]), np.hstack([codes, fragments])
+        fragments, in_fragment = self._fragments(indices[:, ~is_toxic][:, :_FRAGMENTS_PER_STEP])
+        is_word, indices = np.hstack([indices >= 0, in_fragment]), np.hstack([indices, fragments])
         is_toxic = np.pad(is_toxic, (0, fragments.shape[1]))
-        forward = Pass(model.weights, vectors[codes].mT, is_word, for_training=True)
+        forward = Pass(model.weights, vectors[indices].mT, is_word, for_training=True)
         chance, noise = sigmoid(forward.logits), settings.unexplained_share
         explained = np.where(is_toxic, (1 - noise) * chance / (noise + (1 - noise) * chance), 1)
         gradients, d_inputs = forward.gradients(explained * (chance - is_toxic) / len(texts))
         self._optimizer.step(gradients, pace * settings.learning_rate)
-        seen, moves = codes[codes >= 0], -pace * settings.embedding_rate * d_inputs.mT[codes >= 0]
+        seen = indices[indices >= 0]
+        moves = -pace * settings.embedding_rate * d_inputs.mT[indices >= 0]
         self._move_embeddings(spellings.take(seen), vectors[seen], moves)
 
     def _batch(self, texts: np.ndarray) -> tuple[Words, _Spellings]:
         sizes = np.diff(self._words.offsets)[texts]
-        all_codes = self._words.codes[ranges(self._words.offsets[texts], sizes)]
-        used, codes = np.unique(all_codes, return_inverse=True)
+        all_indices = self._words.indices[ranges(self._words.offsets[texts], sizes)]
+        used, indices = np.unique(all_indices, return_inverse=True)
         spellings = self._spellings.take(used)
         if self._random.random() < self._settings.word_dropout:
             spellings.word_rows[:] = 0
-        return Words(self._words.distinct.take(used), codes, offsets_of(sizes)), spellings
+        return Words(self._words.distinct.take(used), indices, offsets_of(sizes)), spellings
 
     def _fragments(self, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Clean windows cut short, half of them made of unknown words: neither is any evidence."""
@@ -197,9 +198,10 @@ class _Trainer:
 def _unlike_earlier_texts(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """The worded texts, one per label and least five-word hash, so that copies count once."""
     first_with: dict[tuple, int] = {}
-    for text, codes in enumerate(np.split(words.codes, words.offsets[1:])):
-        if len(codes):
-            mixed = np.convolve(codes.astype(np.uint64), 1_000_003 ** np.arange(5, dtype=np.uint64))
+    for text, indices in enumerate(np.split(words.indices, words.offsets[1:])):
+        if len(indices):
+            powers = 1_000_003 ** np.arange(5, dtype=np.uint64)
+            mixed = np.convolve(indices.astype(np.uint64), powers)
             least = (mixed * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1 << 63)).min()
             first_with.setdefault((least, is_toxic[text]), text)
     return np.array(list(first_with.values()), np.int64)
@@ -219,12 +221,12 @@ def _initial_model(
     """
     grams, counts = character_grams(words.distinct)
     grams, starts = pa.array(grams).dictionary_encode(), offsets_of(counts)
-    gram_codes = grams.indices.to_numpy()
+    gram_indices = grams.indices.to_numpy()
     word_tally, gram_tally = _Tally(words.distinct), _Tally(grams.dictionary)
     for text in usable:
-        codes = words.codes[words.offsets[text] : words.offsets[text + 1]]
-        word_tally.add(codes, is_toxic[text])
-        gram_tally.add(gram_codes[ranges(starts[codes], counts[codes])], is_toxic[text])
+        indices = words.indices[words.offsets[text] : words.offsets[text + 1]]
+        word_tally.add(indices, is_toxic[text])
+        gram_tally.add(gram_indices[ranges(starts[indices], counts[indices])], is_toxic[text])
     known_words, word_table = word_tally.embeddings(settings, random)
     known_grams, gram_table = gram_tally.embeddings(settings, random)
     # It takes several telling n-grams to say as much as one telling word.
@@ -244,8 +246,8 @@ class _Tally:
         self._texts = np.zeros(len(inputs), np.int32)
         self._uses = np.zeros((2, len(inputs)), np.int32)
 
-    def add(self, codes: np.ndarray, is_toxic: bool) -> None:
-        present, counts = np.unique(codes, return_counts=True)
+    def add(self, indices: np.ndarray, is_toxic: bool) -> None:
+        present, counts = np.unique(indices, return_counts=True)
         self._texts[present] += 1
         self._uses[int(is_toxic), present] += np.minimum(counts, _MAX_COUNT_PER_TEXT)
 

@@ -12,10 +12,10 @@ _GRAM_BYTES = (4, 8)
 
 
 class Words(NamedTuple):
-    """Texts as ``codes`` into their ``distinct`` words; text ``i`` starts at ``offsets[i]``."""
+    """Texts as ``indices`` into their ``distinct`` words; text ``i`` starts at ``offsets[i]``."""
 
     distinct: pa.Array
-    codes: np.ndarray
+    indices: np.ndarray
     offsets: np.ndarray
 
 
@@ -30,10 +30,10 @@ class Windows(NamedTuple):
         """Some of the windows."""
         return Windows(self.text[chosen], self.start[chosen], self.size[chosen])
 
-    def codes(self, words: Words, width: int) -> np.ndarray:
-        """The word codes by ``(step, window)``, with -1 after the end of a short text."""
+    def indices(self, words: Words, width: int) -> np.ndarray:
+        """The word indices by ``(step, window)``, with -1 after the end of a short text."""
         step = np.arange(width)[:, None]
-        return np.where(step < self.size, words.codes.take(self.start + step, mode="clip"), -1)
+        return np.where(step < self.size, words.indices.take(self.start + step, mode="clip"), -1)
 
 
 def split_words(texts: pa.Array) -> Words:
