@@ -3,6 +3,8 @@
 Bulky outputs such as token ids are reported by their checksums.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,36 @@ from tillmark.llm.mixing import plan_mix
 from tillmark.llm.packing import pack_pieces, token_pieces
 from tillmark.llm.page_differencing import extract_main_text
 from tillmark.llm.quality import assess_quality
+from tillmark.llm.quantization import quantize_vectors
 from tillmark.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tillmark.llm.simhash import simhash_groups
 from tillmark.llm.token_files import read_token_files, write_token_files
 from tillmark.llm.tokenizing import tokenizer_file
 from tillmark.llm.toxicity import fit_toxicity, score_toxicity
+from tillmark.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    apply_url_rules,
+    fit_url_model,
+    judge_urls,
+)
+from tillmark.llm.vectors import fixed_point, usable_vectors
+from tillmark.llm.whitening import fit_whitening, identity_error, whiten
+from tillmark.operators.core.grouping import attach_spread
 from tillmark.sources.readers import table_path
-from tillmark.sources.scratch import scratch_path
+from tillmark.sources.scratch import materialize, scratch_path, scratch_scope
 
 SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
 FOLDS = 5
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,6 +125,65 @@ def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     return embedding_groups(_table(spark, input_dir, "embeddings"), min_cosine=0.98)
 
 
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's 16 leading whitened components, fitted on the distinct fixed-point vectors.
+
+    Components are counted in 64ths from an origin of one million. ``deviation`` is the exact
+    squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits.
+    """
+    on_grid = fixed_point(F.col("embedding"), scale=64, offset=1_000_000).alias("embedding")
+    rows, _ = usable_vectors(_table(spark, input_dir, "embeddings").select("vec_id", on_grid))
+    with scratch_scope():
+        distinct = materialize(rows.select("embedding").distinct())
+        model = fit_whitening(distinct, components=16)
+        error, deviation = identity_error(distinct, model), _deviation(distinct, model.count)
+    measured = whiten(rows, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    each = measured.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked: by rule, or by trees that learn from the ruled URLs."""
+    pages = _table(spark, input_dir, "pages")
+    model = fit_url_model(apply_url_rules(pages, URL_RULES))
+    return judge_urls(pages, model, URL_RULES).drop("url")
+
+
+def compressed_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector as eight codebook entries, with its own and its label's squared error."""
+    quantized = quantize_vectors(_table(spark, input_dir, "embeddings"), keep=["label"])
+    by_label = quantized.rows.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    spelled = ",".join(map(str, quantized.codebooks.ravel()))
+    return attach_spread(quantized.rows, materialize(by_label), ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    """The sum over an integer ``embedding`` of (count * value - the fitted values' sum) squared."""
+    values = fitted.select(F.posexplode("embedding").alias("place", "value"))
+    sums = [total for _, total in sorted(values.groupBy("place").agg(F.try_sum("value")).collect())]
+    gaps = F.zip_with(
+        "embedding",
+        F.lit(sums).cast("array<long>"),
+        lambda value, total: F.try_subtract(F.try_multiply(value, F.lit(count)), total),
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(input_dir, name))
 
