@@ -1,16 +1,22 @@
 """Main-text extraction on sites that are made up for the test."""
 
 import random
+import re
+from collections import Counter
 from functools import cache
+from os.path import commonprefix
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import rows
 from tests.llm.corpus import documents, in_order
+from tillmark.llm.alignment import common_subsequence
 from tillmark.llm.html_lines import page_lines
-from tillmark.llm.page_differencing import common_subsequence, extract_main_text
+from tillmark.llm.page_differencing import extract_main_text
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -21,6 +27,47 @@ def unmarked(section: str, *paragraphs: str) -> str:
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
+def marked_text(html: str) -> list[str]:
+    return [line.text for line in page_lines(html) if not line.is_furniture]
+
+
+def plain_differencing(pages: list[tuple], partners: int) -> dict[str, str]:
+    """The text of each unmarked html of one host, comparing every story with every other."""
+    addresses = {}
+    for page_id, url, html in sorted(pages, key=lambda page: (urlsplit(page[1]).path, page[0])):
+        addresses.setdefault(html, urlsplit(url).path)
+    lines = {html: marked_text(html) for html in addresses}
+    counts = Counter(line for own in lines.values() for line in set(own))
+
+    def story(html: str) -> str:
+        most = max(3, 0.8 * len(lines), *(counts[line] for line in lines[html]))
+        own = [line for line in lines[html] if counts[line] < most]
+        copied = [line for line in own if counts[line] > 1]
+        return max(copied, key=len) if len("".join(copied)) > 0.8 * len("".join(own)) else html
+
+    def shared(html: str, circle: list[str]) -> list[int]:
+        firsts = {}
+        for other in circle:
+            firsts.setdefault(stories[other], other)
+        own, order = firsts[stories[html]], list(firsts.values())
+
+        def remoteness(other: str) -> tuple:
+            prefix = commonprefix([addresses[own], addresses[other]])
+            return -len(prefix), abs(order.index(other) - order.index(own))
+
+        nearest = sorted((other for other in order if other != own), key=remoteness)[:partners]
+        votes = Counter(at for x in nearest for at in common_subsequence(lines[own], lines[x]))
+        template = [lines[own][at] for at in sorted(votes) if votes[at] == len(nearest)]
+        return [] if stories[html] in template else common_subsequence(lines[html], template)
+
+    stories, texts = {html: story(html) for html in lines}, {}
+    for html, own in lines.items():
+        framed = [x for x in lines if (lines[x][0], lines[x][-1]) == (own[0], own[-1])]
+        gone = shared(html, list(lines)) + shared(html, framed)
+        texts[html] = "\n".join([line for at, line in enumerate(own) if at not in gone] or own)
+    return texts
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -46,11 +93,23 @@ def unmarked(section: str, *paragraphs: str) -> str:
             ["See this"],
         ),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        ('<article class="post tag-social"><p>a</article><article class=comment><p>c', ["a"]),
+        (
+            '<h2 id="social-impact">a</h2><h2 id=cookies>b</h2><section id="related-work"><p>c'
+            '</section><div class="related-posts">x</div><div id="cookie-notice"><p>y',
+            ["a", "b", "c"],
+        ),
+        ("<main><p>story</main><article><h1>Teaser</h1><p>A longer text</article>", ["story"]),
+        ("<main><p>story<article><p>A longer teaser</article>", ["story", "A longer teaser"]),
+        ("<div>An unmarked story</div><article><p>Teaser", ["An unmarked story", "Teaser"]),
+        ('<p>a <a title="a hidden gem" alt="x class=ad">b</a><p style=display:none>c', ["a b"]),
+        ("<header>Site</header><main><header><h1>Headline</h1></header><p>a", ["Headline", "a"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#{'0' * 5000};", ["\ufffd é \ufffd"]),
     ],
-    ids=range(10),
+    ids=range(18),
 )
 def test_lines_that_markup_leaves(html, expected):
-    assert [line.text for line in page_lines(html) if not line.is_furniture] == expected
+    assert marked_text(html) == expected
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -119,21 +178,56 @@ def test_every_page_in_a_run_of_copies_loses_its_template(spark, copies, address
     assert rows(extracted, "page_id", "text") == list(enumerate(expected))
 
 
-@pytest.mark.parametrize("partners", [2, 3])
-def test_partners_beyond_reach_are_the_best_of_the_whole_host(spark, partners):
+def test_what_the_whole_host_repeats_goes_however_long_or_well_marked(spark):
+    footer, paragraphs = "All rights reserved. " * 40, [f"Paragraph {n}" for n in range(10)]
+    sites = {
+        "footer": [(unmarked("news", f"Story {n}", footer), f"Story {n}") for n in range(6)],
+        "notice": [(f"<article><p>Story {n}<p>Subscribe today", f"Story {n}") for n in range(3)],
+        "copies": [
+            (unmarked("news", *lines), "\n".join(lines))
+            for lines in [*[paragraphs] * 12, *[paragraphs[6:] + paragraphs[:6]] * 2, ["Other"]]
+        ],
+    }
+    listed = [(host, *page) for host, site in sites.items() for page in site]
+    pages = [(n, f"http://{host}.org/{n:02}", html) for n, (host, html, _) in enumerate(listed)]
+    extracted = extract_main_text(documents(spark, pages, SCHEMA))
+    assert rows(extracted, "page_id", "text") == [(n, page[2]) for n, page in enumerate(listed)]
+
+
+@pytest.mark.parametrize(("partners", "block_pages"), [(2, 1000), (3, 4)])
+def test_blocks_give_the_text_of_comparing_the_whole_host(spark, partners, block_pages):
     dice, pages = random.Random(partners), []
     for story in range(24):
         host, section = dice.choice("ab"), dice.choice(["news", "sport", "shop"])
-        edits, banner = dice.choice([0, 1, 2]), f"Banner {dice.randrange(2)}"
+        edits, banner = dice.choice([0, 1, 2, 5]), f"Banner {dice.randrange(2)}"
         for copy in range(dice.choice([1, 1, 3, 11, 30])):
             text = [f"Paragraph {number} of story {story}" for number in range(12)]
             for number in dice.sample(range(12), edits):
-                text[number] = f"Edit {len(pages)}"
+                text[number] = f"Edit {number} of page {len(pages)}"
             html = unmarked(section, banner, f"The rather long headline of story {story}", *text)
             pages.append((len(pages), f"http://{host}.example.org/{section}/{story}/{copy}", html))
-    site = documents(spark, pages + pages[::17], SCHEMA)
-    at_once = extract_main_text(site, partners, reach=1000, block_pages=1000)
-    assert rows(extract_main_text(site, partners, block_pages=4)) == rows(at_once)
+    pages += pages[::17]
+    texts = {}
+    for host in ("//a.", "//b."):
+        texts |= plain_differencing([page for page in pages if host in page[1]], partners)
+    extracted = extract_main_text(documents(spark, pages, SCHEMA), partners, block_pages)
+    assert rows(extracted, "page_id", "text") == sorted((n, texts[html]) for n, _, html in pages)
+
+
+def test_differencing_alone_cleans_sample_pages_that_share_a_template(spark, sample_dir):
+    stored = pq.read_table(f"{sample_dir('sf0.1')}/pages.parquet")
+    pages = [(page["page_id"], page["url"], page["html"]) for page in stored.to_pylist()]
+    hints = re.compile(r"(</?)(?:nav|ul|li|a|div|article|h1|footer)\b[^>]*>")
+    bare = [(page_id, url, hints.sub(r"\1div>", html)) for page_id, url, html in pages]
+    texts = dict(rows(extract_main_text(documents(spark, bare, SCHEMA)), "page_id", "text"))
+    templates = [
+        (urlsplit(url).hostname, *(line.text for line in page_lines(html) if line.is_furniture))
+        for _, url, html in pages
+    ]
+    uses = Counter(templates)
+    sharing = [page for page, template in zip(pages, templates) if uses[template] > 1]
+    cleaned = sum(texts[page_id] == "\n".join(marked_text(html)) for page_id, _, html in sharing)
+    assert len(sharing) > 100 and cleaned > 0.9 * len(sharing)
 
 
 def test_odd_pages(spark):

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -13,14 +12,14 @@ _MARKUP = re.compile(
         | [!?/][^>]*>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<!\S)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDDEN = re.compile(r"(?<!\S)hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*.?true")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 # HTML elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = set(
-    "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()
-)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
 _FURNITURE = set("aside button dialog footer header menu nav select svg".split())
 _BLOCKS = _PROSE | set(
     "address article aside body br caption center details dialog div fieldset figcaption figure "
@@ -28,27 +27,41 @@ _BLOCKS = _PROSE | set(
 )
 _CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th", "tr"}
 
-# Words in a class, id or role that name furniture, and whole names of the main content.
+# Words in a class, id or role: those that name furniture, those that only say where or what kind
+# of box it is, and whole names of the main content.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+_LAYOUT_WORDS = set(
+    "area article articles author bar block body bottom box button buttons column container "
+    "content form gdpr global icons inline inner item items js leaderboard left legal link links "
+    "list main media mobile outer overlay page panel post posts primary privacy reader right "
+    "secondary section side signup site slot sticky stories text thread title top unit user wrap "
+    "wrapper".split()
+)
 _CONTENT_NAMES = set(
     "article article-body article-content articlebody content entry entry-content main "
     "main-content post post-body post-content story".split()
 )
-_CONTENT_RANKS = {"article": 3, "main": 2}
 _MAX_LINK_SHARE = 0.8
 
+# What marks an element as content, as bits: a ``main`` or ``article`` around it, or a box's name.
+_MAIN, _ARTICLE, _NAMED = 1, 2, 4
+_MARKS = {"main": _MAIN, "article": _ARTICLE}
 
-class Line(NamedTuple):
+
+@dataclass(slots=True)
+class Line:
     """A block's text; whether markup rules it out, or vouches for it as the article's own prose."""
 
     text: str
-    is_furniture: bool
-    is_prose: bool
+    is_furniture: bool = True
+    is_prose: bool = False
+    block: str = ""
+    marks: int = 0
 
 
 @dataclass(slots=True)
@@ -58,17 +71,19 @@ class _Element:
     block: str = ""
     in_link: bool = False
     is_prose: bool = False
-    content_rank: int = 0
+    marks: int = 0
     is_furniture: bool = False
     seems_furniture: bool = False
+    holds_content: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
     """The page's non-empty blocks in order, references decoded and white space collapsed.
 
     Scripts, styles, comments and the title give no lines, and ``<br>`` ends one. Unclosed and stray
-    tags are tolerated. Furniture is what lies in a menu, advert, form or the like, outside the
-    marked content of a page that marks any, or, unless it is prose, nearly all inside links.
+    tags are tolerated. Furniture is what lies in a menu, form or the like, in a box whose whole
+    name says so, outside the marked content, or, unless it is prose, nearly all inside links. A
+    name that merely holds such a word, like ``related-work``, rules nothing out.
     """
     page, done = _Page(), 0
     for match in _MARKUP.finditer(html):
@@ -94,7 +109,7 @@ class _Page:
         self._blocks: list[list[tuple[str, _Element]]] = [[]]
 
     def add_text(self, text: str) -> None:
-        self._blocks[-1].append((unescape(text), self._current))
+        self._blocks[-1].append((_decoded(text) if "&" in text else text, self._current))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -104,10 +119,11 @@ class _Page:
                 self.close(block)
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
-        self._current = _describe(tag, attributes, self._current)
+        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        self._current = _describe(tag, values, self._current)
         self._elements.append(self._current)
         self._open_tags[tag] += 1
-        if tag == "main" or tag == "h1" and self._current.content_rank:
+        if tag == "main" or tag == "h1" and self._current.marks:
             _acquit_wrappers(self._current)
 
     def close(self, tag: str) -> None:
@@ -120,44 +136,90 @@ class _Page:
 
     def finish(self) -> list[Line]:
         for element in self._elements:
-            element.is_furniture |= element.seems_furniture or element.parent.is_furniture
-        ranked = [line for line in map(_ranked_line, self._blocks) if line]
-        best = max((rank for line, rank in ranked if not line.is_furniture), default=0)
-        return [line if rank == best else Line(line.text, True, False) for line, rank in ranked]
+            is_box = element.seems_furniture and not element.holds_content
+            element.is_furniture |= is_box or element.parent.is_furniture
+        lines = [line for line in map(_line, self._blocks) if line]
+        marks = _content_marks([line for line in lines if not line.is_furniture])
+        for line in lines:
+            line.is_furniture |= line.marks & marks != marks
+        return lines
 
     def _end_block(self) -> None:
         if self._blocks[-1]:
             self._blocks.append([])
 
 
-def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
-    names = re.findall(r"[\w-]+", " ".join(_NAMING.findall(attributes))) if attributes else []
-    rank = _CONTENT_RANKS.get(tag) or int(not _CONTENT_NAMES.isdisjoint(names))
-    is_headline = tag == "header" and parent.content_rank == _CONTENT_RANKS["article"]
-    is_plain = tag not in _BLOCKS or not names and (tag in _PROSE or tag == "section")
-    words = (word for name in names for word in re.split("[-_0-9]+", name))
+def _decoded(text: str) -> str:
+    """Eight digits already lie beyond Unicode, and Python refuses to convert some thousands."""
+    return unescape(_LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], text))
+
+
+def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
+    names = _names(tag, attributes) if attributes else []
+    mark = _MARKS.get(tag) or (0 if _CONTENT_NAMES.isdisjoint(names) else _NAMED)
+    # The content's other names tell its subject, but a reader's comment is often marked up alike.
+    telling = [name for name in names if name.startswith("comment")] if mark else names
+    is_own_header = tag == "header" and parent.marks & (_MAIN | _ARTICLE)
+    is_plain = tag not in _BLOCKS or tag in _PROSE or tag == "section"
     return _Element(
         tag,
         parent,
         block=tag if tag in _BLOCKS else parent.block,
         in_link=parent.in_link or tag == "a" and "href" in attributes,
-        is_prose=tag == "article" or parent.is_prose and is_plain,
-        content_rank=max(rank, parent.content_rank),
-        is_furniture=tag in _FURNITURE and not is_headline or bool(_HIDDEN.search(attributes)),
-        seems_furniture=tag == "form"
-        or tag not in ("html", "body") and not _FURNITURE_WORDS.isdisjoint(words),
+        is_prose=tag in _MARKS or parent.is_prose and (is_plain or bool(mark or is_own_header)),
+        marks=mark | parent.marks,
+        is_furniture=tag in _FURNITURE and not is_own_header or _is_hidden(attributes),
+        seems_furniture=tag == "form" or any(map(_names_furniture, telling)),
     )
 
 
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """A heading's id only repeats its text, and the names of a whole page describe its parts."""
+    if tag in ("html", "body"):
+        return []
+    naming = ["class", "role", "itemprop"] + ([] if tag in _HEADINGS else ["id"])
+    return [name for attribute in naming for name in attributes.get(attribute, "").split()]
+
+
+def _names_furniture(name: str) -> bool:
+    words = set(re.findall(r"[^-_0-9]+", name)) - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    if "style" in attributes and _NOT_DISPLAYED.search(attributes["style"]):
+        return True
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 def _acquit_wrappers(element: _Element | None) -> None:
-    """A form, or a box named like ``with-sidebar``, is no furniture if the content lies in it."""
-    while element is not None:
-        element.seems_furniture = False
+    """A form, or a box named like ``left-sidebar``, is no furniture if the content lies in it."""
+    while element is not None and not element.holds_content:
+        element.holds_content = True
         element = element.parent
 
 
-def _ranked_line(parts: list[tuple[str, _Element]]) -> tuple[Line, int] | None:
-    """A block's line and content rank. Furniture inside a line, such as a button, is left out."""
+def _content_marks(lines: list[Line]) -> int:
+    """The marks that the content bears; none if the markup does not show where it lies.
+
+    An article or a named box counts only if it holds the headline and a fair part of the text, so
+    that a teaser never takes the story's place.
+    """
+    main = _MAIN if any(line.marks & _MAIN for line in lines) else 0
+    lines = [line for line in lines if line.marks & main == main]
+    headings = (line for line in lines if line.block in _HEADINGS)
+    headline = min(headings, key=lambda line: line.block != "h1", default=None)
+    share = 0.25 if headline and headline.block == "h1" else 0.5
+    needed = share * sum(len(line.text) for line in lines)
+    for mark in (_ARTICLE, _NAMED):
+        is_headed = headline.marks & mark if headline else not main
+        if is_headed and sum(len(line.text) for line in lines if line.marks & mark) >= needed:
+            return main | mark
+    return main
+
+
+def _line(parts: list[tuple[str, _Element]]) -> Line | None:
+    """A block's line. Furniture inside it, such as a button, is left out."""
     visible = [(text, element) for text, element in parts if text and not text.isspace()]
     if not visible:
         return None
@@ -165,8 +227,8 @@ def _ranked_line(parts: list[tuple[str, _Element]]) -> tuple[Line, int] | None:
     spelled = "".join(text for text, element in parts if not (wanted and element.is_furniture))
     text = " ".join(spelled.split())
     if not wanted:
-        return Line(text, True, False), 0
+        return Line(text)
     first = wanted[0][1]
     linked = sum(len(part) for part, element in wanted if element.in_link)
     is_menu = not first.is_prose and linked > _MAX_LINK_SHARE * sum(len(part) for part, _ in wanted)
-    return Line(text, is_menu, first.is_prose), first.content_rank
+    return Line(text, is_menu, first.is_prose, first.block, first.marks)

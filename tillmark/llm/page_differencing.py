@@ -2,326 +2,213 @@
 
 Pages that lie side by side in a site's URL order are built from one template. Each page's text
 lines are aligned with those of its nearest neighbors by longest common subsequence, and the shared
-lines are deleted. Markup settles what comparison cannot see: adverts and comments that differ on
-every page go too, and an article's own paragraph stays even if a neighbor has the same one.
+lines are deleted. Markup rules out what comparison cannot see, such as adverts and comments that
+differ on every page.
+
+A copy of a page says nothing about its template, so neighbors are sought among *stories*.
+A line is *common* if four fifths of a host's different pages have it, and at least three, and no
+line of the page is on more. If four fifths of a page's other text recur on the host too, it tells
+the same story as the pages with the same longest such line. Any other page is a story of its own.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import islice
+from collections.abc import Callable
 from os.path import commonprefix
-from typing import NamedTuple
 from urllib.parse import urlsplit
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
+from tillmark.llm.alignment import common_subsequence
 from tillmark.llm.expressions import let, row_key, whole_text
 from tillmark.llm.html_lines import page_lines
+from tillmark.operators.core.grouping import attach_spread
 from tillmark.operators.core.ordering import with_position
 from tillmark.sources.scratch import materialize
 
+_LINE = pa.struct({"hash": pa.int64(), "size": pa.int32(), "is_prose": pa.bool_()})
 _OUTLINE = pa.struct(
-    {
-        "host": pa.string(),
-        "path": pa.string(),
-        "hashes": pa.list_(pa.int64()),
-        "weights": pa.list_(pa.int32()),
-    }
-)
-_CANDIDATES = pa.list_(
-    pa.struct({"number": pa.int32(), "text": pa.string(), "is_prose": pa.bool_()})
-)
-_PARTNER = pa.struct({"remoteness": pa.list_(pa.int64()), "is_aligned": pa.list_(pa.bool_())})
-_VISIT = pa.struct(
-    {
-        "position": pa.int64(),
-        "side": pa.int32(),
-        "next_block": pa.int64(),
-        "found": pa.list_(_PARTNER),
-    }
+    {"host": pa.int64(), "path": pa.string(), "frame": pa.int64(), "lines": pa.list_(_LINE)}
 )
-_COPY_SHARE = 0.8
-
-
-class _Partner(NamedTuple):
-    """How remote another page is from a page, and which of the page's lines align with it."""
-
-    remoteness: list[int]
-    is_aligned: list[bool]
+_TEMPLATE = pa.struct({"circle": pa.int64(), "story": pa.int64(), "template": pa.list_(pa.int64())})
+_MOST = 0.8
+_MIN_COMMON_PAGES = 3
 
 
-def extract_main_text(
-    pages: DataFrame, partners: int = 2, reach: int = 4, block_pages: int = 256
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, partners: int = 2, block_pages: int = 1024) -> DataFrame:
     """``(page_id, url, text, n_chars, n_shared_lines)`` for every ``(page_id, url, html)`` row.
 
-    A page is paired with the ``partners`` on its host whose paths share the longest prefix with its
-    own, the nearest in path order first, passing over any number of copies of itself. A line is
-    shared if it aligns in all of them. The ``reach`` pages on either side are tried first, and the
-    search goes on through the host wherever a better partner could lie beyond them.
+    A story lies at its first path, and is paired with the ``partners`` stories whose paths share
+    the longest prefix with it, the nearest in path order first. That is done twice: on the whole
+    host, and among its pages with the same first and last line, in case it has several templates.
+    A line goes if it aligns in all partners of either kind; prose that the markup vouches for must
+    also be common. A page that would lose its story or all its lines keeps them.
+    ``n_shared_lines`` counts the lines that differencing deleted.
 
     Only line hashes are sorted, into ranges and then blocks of ``block_pages`` with their margins,
     so a host of any size spreads over many tasks and the result does not depend on partitioning.
-    Pages are parsed twice so that no html is shuffled.
+    Pages are parsed twice so that no html is shuffled. A page of any length is held whole by one
+    task, and aligning it costs the product of its recurring lines and its partner's.
 
     A null or empty html gives an empty text. A page without a usable URL, or alone on its host, is
     judged by its markup only. Equal paths are ordered by ``page_id``, repeated rows each get a row,
     and other columns are ignored.
     """
+    if partners > block_pages:
+        raise ValueError("partners must not exceed block_pages")
     key, html = row_key("page_id", "url", "html").alias("key"), whole_text("html")
     outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(whole_text("url"), html)
-    outlines = materialize(pages.select(key, outline.alias("outline")).select("key", "outline.*"))
-    shared = _shared_lines(outlines, partners, reach, block_pages)
-
-    candidates = F.arrow_udf(_candidates, from_arrow_type(_CANDIDATES))(html)
-    parsed = pages.select("page_id", "url", key, candidates.alias("lines"))
-    flags = F.coalesce("is_shared", F.array())
-    own = F.filter(
-        "lines", lambda line: line.is_prose | ~F.get(flags, line.number).eqNullSafe(True)
-    )
+    outlined = pages.select(key, outline.alias("outline")).select("key", "outline.*")
+    outlines = materialize(outlined.withColumn("layout", F.xxhash64("frame", "lines")))
+    layouts = materialize(_with_stories(_with_recurring_lines(_layouts(outlines))))
+    shared = materialize(_shared_lines(layouts, partners, block_pages))
+    changed = attach_spread(outlines.select("key", "layout"), shared, ["layout"], ["key"])
+    changes = materialize(changed.select("key", "shared").dropna().distinct())
+
+    candidates = F.arrow_udf(_candidates, "array<string>")(html).alias("lines")
+    parsed = pages.select("page_id", "url", key, candidates).join(changes, "key", "left")
+    numbers, gone = F.transform("lines", lambda _, at: at), F.coalesce("shared", F.array())
+    own = F.transform(F.array_except(numbers, gone), lambda number: F.get("lines", number))
     text = let(
-        F.array_join(own["text"], "\n"),
+        F.array_join(own, "\n"),
         lambda text: F.struct(text.alias("text"), F.length(text).cast("long").alias("n_chars")),
     )
-    shared_count = F.size(F.filter(flags, lambda flag: flag)).cast("long").alias("n_shared_lines")
-    joined = parsed.join(shared, "key", "left")
-    return joined.select("page_id", "url", F.inline(F.array(text)), shared_count)
-
-
-def common_subsequence(ours: list[int], theirs: list[int]) -> list[int]:
-    """The positions in ``ours`` of a longest common subsequence, found in linear memory."""
-    both = set(ours).intersection(theirs)
-    positions = [position for position, line in enumerate(ours) if line in both]
-    left, right = [ours[position] for position in positions], [x for x in theirs if x in both]
-    if left == right:
-        return positions
-    return [positions[index] for index in _align(np.array(left), np.array(right), 0)]
-
-
-def _align(left: np.ndarray, right: np.ndarray, base: int) -> Iterator[int]:
-    """Halve ``left``, and cut ``right`` where the two halves' subsequences are longest together."""
-    if len(left) == 1 and left[0] in right or np.array_equal(left, right[: len(left)]):
-        yield from range(base, base + len(left))
-    elif len(left) > 1 and len(right):
-        half = len(left) // 2
-        before = _prefix_lengths(left[:half], right)
-        after = _prefix_lengths(left[half:][::-1], right[::-1])[::-1]
-        cut = int(np.argmax(before + after))
-        yield from _align(left[:half], right[:cut], base)
-        yield from _align(left[half:], right[cut:], base + half)
-
-
-def _prefix_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    lengths = np.zeros(len(right) + 1, np.int32)
-    for line in left:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (right == line)))
-    return lengths
-
-
-def _shared_lines(outlines: DataFrame, partners: int, reach: int, block_pages: int) -> DataFrame:
-    """``(key, is_shared)``, with a flag per line, for the pages that share any."""
-    if reach > block_pages:
-        raise ValueError("reach must not exceed block_pages")
-    hosted = outlines.where(F.col("host").isNotNull())
-    ordered = with_position(hosted, ["host", "path", "key"]).drop("group_size")
-    blocks = [F.floor((F.col("position") + step) / block_pages) for step in (-reach, 0, reach)]
+    count = F.size(gone).cast("long").alias("n_shared_lines")
+    return parsed.select("page_id", "url", F.inline(F.array(text)), count)
+
+
+def _layouts(outlines: DataFrame) -> DataFrame:
+    """One row for all of a host's pages with the same lines, at the first one's ``address``."""
+    address = F.min(F.struct("path", "key.id")).alias("address")
+    same = (F.first(name).alias(name) for name in ("host", "frame", "lines"))
+    return outlines.where(F.size("lines") > 0).groupBy("layout").agg(address, *same)
+
+
+def _with_recurring_lines(layouts: DataFrame) -> DataFrame:
+    """In place of ``lines``, their total ``size`` and the ``recurring`` ones; no other aligns."""
+    layouts = materialize(layouts)
+    hashes = layouts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    counts = materialize(hashes.groupBy("host", "hash").count().where(F.col("count") > 1))
+    enough = F.greatest(_MOST * F.count("*"), F.lit(_MIN_COMMON_PAGES)).alias("enough")
+    judged = attach_spread(counts, layouts.groupBy("host").agg(enough), ["host"], ["hash"])
+    known = materialize(judged.selectExpr("hash", "count", "count >= enough AS is_widespread"))
+
+    lines = layouts.select("layout", F.posexplode("lines").alias("number", "line"))
+    counted = attach_spread(lines.select("layout", "number", "line.*"), known, ["hash"], ["layout"])
+    in_order = F.sort_array(F.collect_list(F.struct(*counted.columns[1:]))).alias("recurring")
+    size = _total_size(F.col("lines")).alias("size")
+    sized = layouts.select("layout", "address", "host", "frame", size)
+    joined = sized.join(counted.dropna().groupBy("layout").agg(in_order), "layout", "left")
+    return joined.withColumn("recurring", F.coalesce("recurring", F.array()))
+
+
+def _with_stories(layouts: DataFrame) -> DataFrame:
+    """Add each recurring line's ``is_common``, and the ``story``: a line's hash or the layout."""
+
+    def judge(most: Column) -> Callable[[Column], Column]:
+        return lambda line: line.withField("is_common", line.is_widespread & (line.count == most))
+
+    judged = let(F.array_max("recurring.count"), lambda most: F.transform("recurring", judge(most)))
+    copied = F.filter("recurring", lambda line: ~line.is_common)
+    own_size = F.col("size") - _total_size(F.col("recurring")) + _total_size(copied)
+    ranked = F.transform(copied, lambda line: F.struct(line.size, line.hash.alias("hash")))
+    story = F.when(_total_size(copied) > _MOST * own_size, F.array_max(ranked)["hash"])
+    return layouts.withColumn("recurring", judged).withColumn("story", F.coalesce(story, "layout"))
+
+
+def _shared_lines(layouts: DataFrame, partners: int, block_pages: int) -> DataFrame:
+    """``(layout, shared)``, with the numbers of the lines to delete, where there are any."""
+    members = layouts.withColumn("circle", F.explode(F.array("host", "frame")))
+    templates = materialize(_templates(members, partners, block_pages))
+    sharing = members.where(F.size("recurring") > 0).drop("address", "host", "frame")
+    matched = attach_spread(sharing, templates, ["circle", "story"], ["layout"]).dropna()
+    numbers = F.arrow_udf(_template_lines, "array<int>")("recurring", "template", "story")
+    line = F.explode(F.transform("places", lambda place: F.get("recurring", place))).alias("line")
+    lines = matched.withColumn("places", numbers).select("layout", "size", line)
+    gone = lines.groupBy("layout", "size").agg(F.collect_set("line").alias("gone"))
+    leaves_text = _total_size(F.col("gone")) < F.col("size")
+    return gone.where(leaves_text).select("layout", F.col("gone.number").alias("shared"))
+
+
+def _templates(members: DataFrame, partners: int, block_pages: int) -> DataFrame:
+    """Per circle of pages and story, the lines that its first page shares with all its partners."""
+    first = F.min(F.struct("address.*", "layout", F.col("recurring.hash").alias("hashes")))
+    stories = members.groupBy("circle", "story").agg(first.alias("first"))
+    ordered = with_position(
+        stories.select("circle", "story", "first.path", "first.id", "first.hashes"),
+        ["circle", "path", "id", "story"],
+    )
+    steps = (-partners, 0, partners)
+    blocks = [F.floor((F.col("position") + step) / block_pages) for step in steps]
     with_margins = ordered.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
 
     def compare(block: pa.Table) -> pa.Table:
-        rows, keys, positions, flags = block.sort_by("position").to_pylist(), [], [], []
+        rows, found = block.sort_by("position").to_pylist(), []
         for at, page in enumerate(rows):
-            is_margin = page["position"] // block_pages != page["block"]
-            if is_margin or at and rows[at - 1]["key"] == page["key"]:
-                continue
-            nearby = rows[max(at - reach, 0) : at] + rows[at + 1 : at + 1 + reach]
-            found = _partners_within(page, nearby, partners, reach)
-            if found != []:
-                keys.append(page["key"])
-                positions.append(page["position"])
-                flags.append(found and list(map(all, zip(*(one.is_aligned for one in found)))))
-        return pa.table(
-            {
-                "key": pa.array(keys, block["key"].type),
-                "position": pa.array(positions, pa.int64()),
-                "is_shared": pa.array(flags, pa.list_(pa.bool_())),
-            }
-        )
-
-    schema = "key struct<id:long,content:long>, position long, is_shared array<boolean>"
-    compared = materialize(with_margins.groupBy("block").applyInArrow(compare, schema))
-    shared = compared.where(F.col("is_shared").isNotNull())
-    unsettled = materialize(compared.where(F.col("is_shared").isNull()).drop("is_shared"))
-    if not unsettled.isEmpty():
-        pages = ordered.drop("key")
-        seekers = pages.join(unsettled, "position", "left_semi")
-        further = _search_further(seekers, pages, partners, block_pages)
-        shared = shared.unionByName(materialize(unsettled.join(further, "position")))
-    return shared.drop("position")
-
-
-def _partners_within(
-    page: dict, nearby: list[dict], partners: int, reach: int
-) -> list[_Partner] | None:
-    """The page's partners among its neighbors; ``None`` if a better one could lie beyond them.
-
-    The common prefix only shrinks along the path order, so the outermost neighbors bound the rest.
-    """
-    others = [row for row in nearby if row["host"] == page["host"]]
-    others.sort(key=partial(_remoteness, page))
-    found = list(islice(_alignments(page, others), partners))
-    prefix = -found[-1].remoteness[0] if found and len(found) == partners else -1
-    outermost = (row for row in others if abs(row["position"] - page["position"]) == reach)
-    return None if any(-_remoteness(page, row)[0] > prefix for row in outermost) else found
-
-
-def _search_further(
-    seekers: DataFrame, pages: DataFrame, partners: int, block_pages: int
-) -> DataFrame:
-    """``(position, is_shared)`` for the ``seekers`` that have a partner anywhere on their host.
-
-    Each walks outward on both sides, over twice as many blocks in every pass, until that side has
-    given enough partners or the host ends. A group is the seekers of one block with the pages of
-    another, so a long run of copies does not gather in one task when it reaches the same partners.
-    """
-    own_block, side = F.floor(F.col("position") / block_pages), F.col("side")
-    start = {"home": own_block, "next_block": own_block, "missing": F.lit(partners)}
-    sides = F.explode(F.array(F.lit(-1), F.lit(1)))
-    seekers = materialize(seekers.withColumns(start).withColumn("side", sides))
-    group, width, passes = ["host", "home", "block"], 2, []
-
-    def visit(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        visits = _visits(visitors.to_pylist(), block.sort_by("position").to_pylist(), partners)
-        return pa.Table.from_struct_array(pa.array(visits, _VISIT))
-
-    while not seekers.isEmpty():
-        ahead = F.sequence("next_block", F.col("next_block") + side * (width - 1))
-        visitors = seekers.withColumn("block", F.explode(ahead))
-        wanted = visitors.select(*group).distinct()
-        # Most searches end in one pass; only longer ones are worth a look at all of a host's pages.
-        if len(passes) == 1:
-            searched = pages.join(seekers.select("host").distinct(), "host", "left_semi")
-            stretches = materialize(_stretches(searched.withColumn("block", own_block)))
-        if passes:
-            wanted = wanted.join(stretches, ["host", "block"])
-        else:
-            wanted = wanted.withColumns(dict.fromkeys(["first_block", "last_block"], wanted.block))
-        first = F.col("block") * block_pages
-        places = F.explode(F.sequence(first, first + block_pages - 1))
-        members = materialize(wanted.withColumn("position", places))
-        blocks = members.join(pages.drop("weights"), ["host", "position"])
-        met = visitors.groupBy(*group).cogroup(blocks.toDF(*blocks.columns).groupBy(*group))
-        passes.append(materialize(met.applyInArrow(visit, from_arrow_type(_VISIT))))
-        progress = passes[-1].groupBy("position", "side").agg(
-            F.max_by("next_block", F.col("next_block") * side).alias("next_block"),
-            F.sum(F.size("found")).alias("gained"),
-            F.count("*").alias("visited"),
-        )
-        seekers = materialize(
-            seekers.drop("next_block")
-            .join(progress.where(F.col("visited") == width), ["position", "side"])
-            .withColumn("missing", F.col("missing") - F.col("gained"))
-            .where(F.col("missing") > 0)
-            .drop("gained", "visited")
-        )
-        width *= 2
-
-    found = reduce(DataFrame.union, passes).select("position", F.explode("found").alias("partner"))
-    nearest = F.slice(F.sort_array(F.collect_list("partner")), 1, partners)["is_aligned"]
-    aligned = found.groupBy("position").agg(nearest.alias("flags"))
-    in_all = F.reduce("flags", F.col("flags")[0], lambda x, y: F.zip_with(x, y, lambda a, b: a & b))
-    return aligned.select("position", in_all.alias("is_shared"))
-
-
-def _stretches(pages: DataFrame) -> DataFrame:
-    """For each block of a host, the ``first_block`` and ``last_block`` of its stretch.
-
-    A block's core is the lines that all its pages have, and a stretch is adjacent blocks with one
-    core. If that core is already a copy of a page, so is every page of the stretch.
-    """
-    core = F.reduce(F.collect_list("hashes"), F.first("hashes"), F.array_intersect)
-    blocks = pages.groupBy("host", "block").agg(F.sort_array(core).alias("core"))
-    number = F.row_number().over(Window.partitionBy("host", "core").orderBy("block"))
-    stretch = Window.partitionBy("host", "core", "stretch")
-    ends = {"first_block": F.min("block").over(stretch), "last_block": F.max("block").over(stretch)}
-    numbered = blocks.withColumn("stretch", F.col("block") - number)
-    return numbered.withColumns(ends).drop("core", "stretch")
-
-
-def _visits(visitors: list[dict], block: list[dict], partners: int) -> Iterator[tuple]:
-    """Each visitor's nearest partners on its side in one block, and where its search goes on."""
-    if not block:
-        return
-    held = [(row, set(row["hashes"])) for row in block]
-    core = set.intersection(*(lines for _, lines in held))
-    for page in visitors:
-        position, side = page["position"], page["side"]
-        if _is_copy_among(page, core):
-            found, passed = [], block[0]["last_block" if side > 0 else "first_block"]
-        else:
-            others = (
-                row
-                for row, lines in held[::side]
-                if (row["position"] - position) * side > 0 and not _is_copy_among(page, lines)
-            )
-            found, passed = list(islice(_alignments(page, others), partners)), page["block"]
-        yield position, side, passed + side, found
-
-
-def _remoteness(page: dict, other: dict) -> list[int]:
-    """Sorts a longer common prefix first, then a nearer page, then an earlier one."""
-    prefix = commonprefix([page["path"], other["path"]])
-    return [-len(prefix), abs(other["position"] - page["position"]), other["position"]]
-
-
-def _alignments(page: dict, others: Iterable[dict]) -> Iterator[_Partner]:
-    """The page's lines that align with each of the others that is no copy of it."""
-    weights = page["weights"]
-    for other in others:
-        aligned = set(common_subsequence(page["hashes"], other["hashes"]))
-        if not _is_copy(weights, [weights[number] for number in aligned]):
-            flags = [number in aligned for number in range(len(weights))]
-            yield _Partner(_remoteness(page, other), flags)
-
-
-def _is_copy(weights: list[int], shared: list[int]) -> bool:
-    """A copy has a page's longest line and most of its text, and says nothing of the template."""
-    return sum(shared) > _COPY_SHARE * sum(weights) and max(shared) == max(weights)
-
-
-def _is_copy_among(page: dict, lines: set[int]) -> bool:
-    """Whether ``lines``, in whatever order, amount to a copy of the page."""
-    weights = page["weights"]
-    return _is_copy(weights, [size for line, size in zip(page["hashes"], weights) if line in lines])
+            if page["hashes"] and page["position"] // block_pages == page["block"]:
+                nearby = rows[max(at - partners, 0) : at] + rows[at + 1 : at + 1 + partners]
+                if template := _template(page, nearby, partners):
+                    found.append((page["circle"], page["story"], template))
+        return pa.Table.from_struct_array(pa.array(found, _TEMPLATE))
+
+    compared = with_margins.drop("id", "group_size").groupBy("block")
+    return compared.applyInArrow(compare, from_arrow_type(_TEMPLATE))
+
+
+def _template(page: dict, nearby: list[dict], partners: int) -> list[int]:
+    """A common prefix only shrinks along the path order, so no better partner lies further off."""
+
+    def remoteness(other: dict) -> tuple[int, int]:
+        prefix = commonprefix([page["path"], other["path"]])
+        return -len(prefix), abs(other["position"] - page["position"])
+
+    others = sorted((row for row in nearby if row["circle"] == page["circle"]), key=remoteness)
+    aligned = [set(common_subsequence(page["hashes"], row["hashes"])) for row in others[:partners]]
+    return [page["hashes"][place] for place in sorted(set.intersection(*aligned or [set()]))]
+
+
+def _template_lines(recurring: pa.Array, templates: pa.Array, stories: pa.Array) -> pa.Array:
+    """The places among each page's recurring lines that its story's template takes away."""
+
+    def places(lines: list[dict], template: list[int], story: int) -> list[int]:
+        if story in template:
+            return []
+        aligned = common_subsequence([line["hash"] for line in lines], template)
+        return [at for at in aligned if lines[at]["is_common"] or not lines[at]["is_prose"]]
+
+    rows = ([value.as_py() for value in row] for row in zip(recurring, templates, stories))
+    return pa.array([places(*row) for row in rows], pa.list_(pa.int32()))
+
+
+def _total_size(lines: Column) -> Column:
+    return F.aggregate(lines["size"], F.lit(0).cast("long"), lambda total, size: total + size)
 
 
 def _outlines(urls: pa.Array, pages: pa.Array) -> pa.Array:
-    def outline(url: str, html: str) -> tuple:
-        lines = page_lines(html)
-        hashes = [xxh64_intdigest(line.text.encode()) >> 1 for line in lines]
-        weights = [0 if line.is_furniture else len(line.text) for line in lines]
-        return *_host_and_path(url), hashes, weights
+    """Hashes are seeded with the host, so lines and frames of different hosts never meet."""
+
+    def outline(url: str, html: str) -> tuple | None:
+        try:
+            parts = urlsplit(url.strip())
+        except ValueError:
+            return None
+        if not parts.hostname or not (lines := page_lines(html)):
+            return None
+        host, kept = _hash(parts.hostname), [line for line in lines if not line.is_furniture]
+        described = [(_hash(line.text, host), len(line.text), line.is_prose) for line in kept]
+        return host, parts.path, _hash(f"{lines[0].text}\n{lines[-1].text}", host), described
 
     found = (outline(url.as_py(), html.as_py()) for url, html in zip(urls, pages))
     return pa.array(found, _OUTLINE)
 
 
 def _candidates(pages: pa.Array) -> pa.Array:
-    def candidates(html: str) -> list[tuple]:
-        lines = enumerate(page_lines(html))
-        return [(at, line.text, line.is_prose) for at, line in lines if not line.is_furniture]
-
-    return pa.array((candidates(html.as_py()) for html in pages), _CANDIDATES)
+    parsed = (page_lines(html.as_py()) for html in pages)
+    texts = ([line.text for line in lines if not line.is_furniture] for lines in parsed)
+    return pa.array(texts, pa.list_(pa.string()))
 
 
-def _host_and_path(url: str) -> tuple[str | None, str]:
-    try:
-        parts = urlsplit(url.strip())
-    except ValueError:
-        return None, ""
-    return parts.hostname, parts.path
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh64_intdigest(text.encode(), seed) >> 1
