@@ -8,11 +8,11 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 # ASN.1 tags.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
-_MAX_DEPTH = 16
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
@@ -65,6 +65,7 @@ def is_signed_token(header: str, claims: str, signature: str) -> bool:
 def _is_der_key(data: bytes) -> bool:
     if not data.startswith(bytes([_SEQUENCE])):
         return False
+    _check_nested_lengths(data)
     [(_, body)] = _der_elements(data)
     fields = _der_elements(body)
     tags = [tag for tag, _ in fields]
@@ -77,22 +78,29 @@ def _is_der_key(data: bytes) -> bool:
     return versioned and (pkcs1_or_dsa or pkcs8 or sec1)
 
 
-def _der_elements(data: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
-    """The tags and contents that exactly fill ``data``, after checking those nested in them."""
-    elements, at = [], 0
-    while at < len(data):
+def _check_nested_lengths(data: bytes) -> None:
+    pending = [(0, len(data))]
+    while pending:
+        inside = _der_spans(data, *pending.pop())
+        pending += [(start, stop) for tag, start, stop in inside if tag & _CONSTRUCTED]
+
+
+def _der_elements(data: bytes) -> list[tuple[int, bytes]]:
+    return [(tag, data[start:stop]) for tag, start, stop in _der_spans(data, 0, len(data))]
+
+
+def _der_spans(data: bytes, at: int, stop: int) -> Iterator[tuple[int, int, int]]:
+    """The tag, start and end of each of the contents that exactly fill ``data[at:stop]``."""
+    while at < stop:
         tag, size = data[at : at + 2]
         at += 2
         if size & 0x80:
             digits = size & 0x7F
             size, at = int.from_bytes(data[at : at + digits], "big"), at + digits
-        if at + size > len(data) or depth > _MAX_DEPTH:
+        if at + size > stop:
             raise ValueError("a length runs past its container")
-        content, at = data[at : at + size], at + size
-        if tag & _CONSTRUCTED:
-            _der_elements(content, depth + 1)
-        elements.append((tag, content))
-    return elements
+        yield tag, at, at + size
+        at += size
 
 
 def _is_openssh_key(data: bytes) -> bool:
