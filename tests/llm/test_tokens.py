@@ -55,6 +55,38 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, monkeypatch):
     agree()
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_cutting_at_every_seam_changes_no_id(name, monkeypatch):
+    for setting, value in {"_BYTES_PER_CALL": 4, "_PART_LENGTH": 2, "_SEAM_PLACES": 2}.items():
+        monkeypatch.setattr(tokenizing, setting, value)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = Encoder(tokenizer.to_str(), end_id=7)
+    scripts = [*FRAGMENTS, *"你好的。，のがЖжİ\u0958\u1100\u1161\u11a8\u3099\U0001f34e\u3000"]
+
+    @settings(max_examples=1500, deadline=None, database=None)
+    @given(st.lists(st.sampled_from(scripts), min_size=6, max_size=40).map("".join) | st.text())
+    def agree(text):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoded(encoder, [text]) == [[*expected, 7]]
+
+    agree()
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+@pytest.mark.parametrize("alphabet", ["的一是不了人我在有他这中", "абвгдеЖЗ  "], ids=["han", "cyrillic"])
+def test_a_long_text_in_another_script_reaches_the_tokenizer_in_parts(name, alphabet, monkeypatch):
+    text, sizes = "".join(random.Random(0).choices(alphabet, k=100_000)), []
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file(name)).to_str(), end_id=7)
+    encode_each = encoder._encode_each
+
+    def measuring(texts):
+        sizes.append(sum(map(len, texts)))
+        return encode_each(texts)
+
+    monkeypatch.setattr(encoder, "_encode_each", measuring)
+    assert encoded(encoder, [text]) == plain_ids(name, [text], 7) and max(sizes) < 10_000
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

@@ -3,12 +3,14 @@
 import gzip
 import hashlib
 import io
+import random
 
 import pytest
 
 from tests.comparison import rows
 from tests.llm.corpus import documents
 from tillmark.llm.arc import read_arc
+from tillmark.llm.storage import in_batches
 from tillmark.llm.warc import convert_arc, index_captures, parse_warc, read_warc
 
 LARGE, SMALL = "é".encode() * 500, b"s" * 999
@@ -93,6 +95,29 @@ def test_conversion_round_trip_with_revisits_across_files(spark, tmp_path):
         list(parse_warc(io.BytesIO(data.replace(b"200 OK", b"200 ok"))))
 
 
+def test_revisits_equal_comparing_every_payload_with_every_other(spark, tmp_path):
+    dice = random.Random(0)
+    kinds = [b"", SMALL, LARGE, LARGE + b"!", *(dice.randbytes(1000) for _ in range(60))]
+    payloads = dict(zip(dice.sample(range(-99, 999), 150), dice.choices(kinds, k=150)))
+    captures = [fetched(*capture) for capture in payloads.items()]
+    for number in range(5):
+        (tmp_path / f"{number}.arc").write_bytes(archive(1 + number % 2, *captures[number::5]))
+    paths = documents(spark, [(str(path),) for path in tmp_path.iterdir()], "path string")
+    convert_arc(paths, f"{tmp_path}/warc", "X-Id")
+    expected = []
+    for number, payload in sorted(payloads.items()):
+        last = max(other for other in payloads if payloads[other] == payload)
+        role = ("revisit", last) if len(payload) >= 1000 and last != number else ("response", None)
+        expected.append((number, len(payload), hashlib.sha1(payload).hexdigest(), *role))
+    columns = ("capture_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert rows(index_captures(read_warc(spark, f"{tmp_path}/warc", "X-Id")), *columns) == expected
+
+
+def test_large_records_leave_a_task_one_at_a_time():
+    records = [{"payload": b"x" * size, "id": None} for size in (1, 1, 9000, 9000, 1)]
+    assert [len(batch) for batch in in_batches(records, 8000)] == [3, 1, 1]
+
+
 def test_no_archives_give_no_records(spark, tmp_path):
     convert_arc(documents(spark, [], "path string"), str(tmp_path))
     assert index_captures(read_warc(spark, str(tmp_path))).collect() == []

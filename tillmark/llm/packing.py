@@ -26,7 +26,8 @@ def token_pieces(
     A document is its ids and ``end_id``, so a null or empty text is one piece of one id. Only
     documents longer than ``capacity`` are cut: the first piece takes the remainder and all others
     are full. ``ids`` holds little-endian unsigned 32-bit integers. Every row gets its own pieces,
-    also when it is repeated or its ``doc_id`` is null. Other columns are ignored.
+    also when it is repeated or its ``doc_id`` is null. Other columns are ignored. A text of any
+    length is held whole with its ids, but reaches the tokenizer in parts.
     """
     tokenizer = ship_tokenizer(documents.sparkSession, tokenizer_path)
 

@@ -1,7 +1,6 @@
 """Files that tasks write to, and read from, the storage that all executors share."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -16,6 +15,8 @@ from tillmark.sources.files import Folder
 from tillmark.sources.warehouse import read_published
 
 _MANIFEST = "manifest"
+# What a row counts for beside its text and binary values.
+_ROW_BYTES = 1024
 
 
 def create_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:
@@ -47,22 +48,36 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def for_each_file(
-    files: DataFrame, work: Callable[..., Iterable[dict]], result: str, batch_rows: int = 256
+    files: DataFrame, work: Callable[..., Iterable[dict]], result: str, batch_bytes: int = 2 << 20
 ) -> DataFrame:
     """Call ``work`` with the columns of each row of ``files``; it yields rows of DDL ``result``.
 
     The rows are few and small but stand for much work, so they are dealt over all partitions.
+    Results leave a task whenever they add up to ``batch_bytes``.
     """
     schema = to_arrow_schema(StructType.fromDDL(result))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in work(**file))
-        while some := list(islice(rows, batch_rows)):
+        for some in in_batches(rows, batch_bytes):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return files.repartition(shuffle_partitions(files)).mapInArrow(run, result)
 
 
+def in_batches(rows: Iterable[dict], batch_bytes: int) -> Iterator[list[dict]]:
+    """The rows in lists that end as soon as they hold ``batch_bytes``."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += _ROW_BYTES + sum(len(x) for x in row.values() if isinstance(x, (str, bytes)))
+        if size >= batch_bytes:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """Hadoop prints local paths as ``file:/a b`` without escapes, which is not quite a URI."""
     if urlsplit(location).scheme in ("", "file"):

@@ -31,7 +31,7 @@ from tillmark.sources.files import Folder
 _MAGIC = b"PFORIDS1"
 _TRAILER = np.dtype([("blocks", "<i8"), ("documents", "<i8"), ("magic", "S8")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
-_IDS_PER_READ = 1 << 18
+_IDS_AT_ONCE = 1 << 18
 
 
 def write_token_files(
@@ -46,7 +46,7 @@ def write_token_files(
     Documents are sorted into ranges of ``doc_id`` and each task streams its range into one file.
     A null or empty text is the end id alone, and null ids come first. Rows that share an id are all
     written, ordered by a hash of their text. An empty table gives no file. Other columns are
-    ignored.
+    ignored. A text of any length is held whole with its ids, but encoded and packed in parts.
     """
     spark = documents.sparkSession
     target, tokenizer = Folder(spark, folder), ship_tokenizer(spark, tokenizer_path)
@@ -131,8 +131,8 @@ class TokenFileWriter:
         return {"documents": len(documents), "tokens": int(documents["n_tokens"].sum())}
 
     def _write_blocks(self, ids: np.ndarray) -> None:
-        if len(ids):
-            data, starts = encode_blocks(ids)
+        for first in range(0, len(ids), _IDS_AT_ONCE):
+            data, starts = encode_blocks(ids[first : first + _IDS_AT_ONCE])
             self._block_starts.append(self._stream.tell() + starts)
             self._stream.write(data.tobytes())
 
@@ -156,13 +156,14 @@ class TokenFile:
         first = start // BLOCK
         bounds = self._block_starts[first : -(-stop // BLOCK) + 1]
         data = np.frombuffer(self._read(bounds[0], bounds[-1] - bounds[0]), np.uint8)
-        values = decode_blocks(data, bounds[:-1] - bounds[0])
+        starts = np.array_split(bounds[:-1] - bounds[0], ceil((stop - start) / _IDS_AT_ONCE))
+        values = np.concatenate([decode_blocks(data, some) for some in starts])
         return values[start - first * BLOCK : stop - first * BLOCK]
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's ``doc_id``, position in the file and ids."""
         offsets = offsets_of(self._documents["n_tokens"]).tolist()
-        for first, last in bounded_runs(self._documents["n_tokens"], _IDS_PER_READ):
+        for first, last in bounded_runs(self._documents["n_tokens"], _IDS_AT_ONCE):
             ids = self.ids(offsets[first], offsets[last])
             entries = self._documents[first:last].tolist()
             for (doc_id, has_id, count), start in zip(entries, offsets[first:last]):

@@ -1,8 +1,10 @@
 """Token ids of whole texts, from a ``tokenizers`` file, encoding each distinct word only once."""
 
 import os
-from collections.abc import Callable
-from itertools import chain
+import unicodedata
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,14 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tillmark.llm.buffers import binary_array, flat_bytes, offsets_of, ranges
+from tillmark.llm.buffers import binary_array, bounded_runs, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_IDS = 4_000_000
-_WORDS_PER_CALL = 128
+_WORDS_PER_RUN = 128
+# The tokenizer needs over a hundred times the size of what it is given, and some more per text.
+_BYTES_PER_CALL, _BYTES_PER_TEXT = 128 << 10, 256
+# A longer word is cut about this many characters apart, at the first seam of the next few places.
+_PART_LENGTH, _SEAM_PLACES = 8192, 256
 # A space, then visible ASCII and Latin-1 letters, whose size no lower-casing or composing changes.
 _PLAIN_WORD = "^ [!-~À-ÿ]+$"
 # How byte-level vocabularies spell a space.
@@ -43,6 +49,8 @@ class Encoder:
 
     Texts are cut between words, and words met before are copied from a cache of bounded size. A
     tokenizer whose tokens reach across such cuts, as a probe text shows, is given whole texts.
+    A long stretch without such a cut, as in most scripts but Latin, is encoded in parts that end
+    where no token of a byte-level vocabulary could continue.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -67,15 +75,14 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        starts, lengths = self._starts[entries], self._lengths[entries]
-        ends = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
-        ids = np.insert(self._ids[ranges(starts, lengths)], ends[1:], self._end_id)
-        return ids, np.diff(ends) + 1
+        ids, offsets = flat_bytes(binary_array(self._ids, self._offsets).take(entries))
+        ends = offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+        return np.insert(ids.view(ID_TYPE), ends[1:], self._end_id), np.diff(ends) + 1
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, ID_TYPE)
-        self._starts, self._lengths = np.zeros((2, 0), np.int64)
+        self._offsets = np.zeros(1, np.int64)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Each distinct word's place in the cache, after encoding those that it lacks."""
@@ -97,14 +104,13 @@ class Encoder:
         if len(words):
             ids, lengths = encode(words)
             self._words = pa.concat_arrays([self._words, words.cast(pa.large_binary())])
-            self._starts = np.concatenate([self._starts, len(self._ids) + offsets_of(lengths)[:-1]])
-            self._lengths = np.concatenate([self._lengths, lengths])
+            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
             self._ids = np.concatenate([self._ids, ids])
 
     def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode plain words as running text, which costs half, and part the ids by their sizes."""
         data, offsets = flat_bytes(words)
-        runs = binary_array(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1]))
+        runs = binary_array(data, np.append(offsets[:-1:_WORDS_PER_RUN], offsets[-1]))
         ids, _ = self._encode_apart(runs.cast(pa.large_string()))
         token_ends = offsets_of(self._token_sizes[ids])
         word_ends = offsets - np.arange(len(offsets))
@@ -114,16 +120,60 @@ class Encoder:
         return ids, np.diff(cuts)
 
     def _encode_apart(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts, each = words.to_numpy(False).tolist(), []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            each += self._encode_each(texts[first : first + _WORDS_PER_CALL])
-        return np.fromiter(chain.from_iterable(each), ID_TYPE), np.array([len(ids) for ids in each])
+        texts, sizes = words.to_numpy(False).tolist(), pc.binary_length(words).to_numpy()
+        parts, lengths = [], []
+        for first, stop in bounded_runs(sizes + _BYTES_PER_TEXT, _BYTES_PER_CALL):
+            if sizes[first] > _BYTES_PER_CALL:
+                parts.append(np.concatenate(list(self._encode_in_parts(texts[first]))))
+                lengths.append(len(parts[-1]))
+                first += 1
+            each = self._encode_each(texts[first:stop])
+            parts.append(np.fromiter(chain.from_iterable(each), ID_TYPE))
+            lengths += map(len, each)
+        return np.concatenate(parts), np.array(lengths)
+
+    def _encode_in_parts(self, text: str) -> Iterator[np.ndarray]:
+        """Each part is encoded with the next character, lest it be taken for the end of a word."""
+        start = 0
+        if self._by_word and self._token_sizes is not None:
+            for near in range(_PART_LENGTH, len(text) - _SEAM_PLACES, _PART_LENGTH):
+                places = range(near, near + _SEAM_PLACES)
+                if cut := next((at for at in places if self._is_seam(text[at - 2 : at + 2])), 0):
+                    ids, surplus = self._encode_each([text[start : cut + 1], text[cut]])
+                    yield np.array(ids[: len(ids) - len(surplus)], ID_TYPE)
+                    start = cut
+        yield np.array(self._encode_each([text[start:]])[0], ID_TYPE)
+
+    def _is_seam(self, around: str) -> bool:
+        """Whether what lies before the middle of four characters encodes regardless of the rest.
+
+        White space looks ahead, marks combine, and ASCII signs may begin a contraction or a special
+        token. Anywhere else it is enough that no token holds the two bytes that meet there.
+        """
+        kinds = [unicodedata.category(character)[0] for character in around]
+        if around[1].isspace() or "M" in kinds or around[2].isascii() and kinds[2] in "PS":
+            return False
+        normal = getattr(self._tokenizer.normalizer, "normalize_str", str)
+        before, after = normal(around[:2]), normal(around[2])
+        if not before or not after or not normal(around).startswith(before + after):
+            return False
+        return (_byte_symbols(before)[-1], _byte_symbols(after)[0]) not in self._joined_symbols
+
+    @cached_property
+    def _joined_symbols(self) -> set[tuple[str, str]]:
+        return {pair for token in self._tokenizer.get_vocab() for pair in pairwise(token)}
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
+def _byte_symbols(text: str) -> str:
+    """A text as byte-level vocabularies spell it, with one symbol per byte."""
+    speller = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return speller.pre_tokenize_str(text)[0][0]
+
+
 def _visible_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes other than spaces that each id stands for, if the vocabulary is byte-level."""
     if "ByteLevel" not in repr(tokenizer.pre_tokenizer):

@@ -56,7 +56,8 @@ def convert_arc(
     in the HTTP header ``id_header``; ties and missing ids go to the latest date, file and offset.
 
     Null and repeated paths are passed over, an empty table gives no file, and other columns are
-    ignored. A damaged archive fails the job rather than lose records.
+    ignored. A record of any size is held whole, one at a time. A damaged archive fails the job
+    rather than lose records.
     """
     target = Folder(archives.sparkSession, folder)
     location = target.path
