@@ -65,23 +65,47 @@ def test_single_precision_vectors_are_compared_in_double_precision(spark):
     assert rows(embedding_groups(table), "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
-def test_far_blocks_are_never_compared(spark, monkeypatch):
-    angles = [
-        (0.6 + quadrant * math.pi / 2 + step / 100) for quadrant in range(4) for step in range(20)
-    ]
-    vectors = [(n, [math.cos(angle), math.sin(angle)], 0) for n, angle in enumerate(angles)]
-    compared, traverse = [], embedding_dedup._traverse
+@pytest.fixture
+def compared(monkeypatch) -> list[tuple]:
+    """The pairs of blocks that reach a task."""
+    found, traverse = [], embedding_dedup._traverse
 
     def recording(trees, pairs, min_cosine):
-        compared.extend(rows(pairs, "left", "right"))
+        found.extend(rows(pairs, "left", "right"))
         return traverse(trees, pairs, min_cosine)
 
     monkeypatch.setattr(embedding_dedup, "_traverse", recording)
+    return found
+
+
+def test_far_blocks_are_never_compared(spark, compared):
+    angles = [
+        (0.6 + quadrant * math.pi / 2 + step / 100) for quadrant in range(4) for step in range(20)
+    ]
+    vectors = [(n, [math.cos(angle), math.sin(angle)], 0) for n, angle in enumerate(angles)]
     groups = embedding_groups(documents(spark, vectors, SCHEMA), block_vectors=20)
-    assert compared == [(n, n) for n in range(4)]
+    assert compared == [(f"/{n}", f"/{n}") for n in range(4)]
     assert rows(groups.where("kept"), "vec_id", "n_links") == [(n, 19) for n in (0, 20, 40, 60)]
 
 
+def test_clusters_in_many_dimensions_are_pruned_amid_noise(spark, compared):
+    dice = np.random.default_rng(0)
+    points = np.repeat(dice.normal(size=(100, 64)), 40, axis=0) + dice.normal(0, 0.14, (4000, 64))
+    points[::100] = dice.normal(size=(40, 64))
+    table = documents(spark, ((n, row, 0) for n, row in enumerate(points.tolist())), SCHEMA)
+    groups = rows(embedding_groups(table, block_vectors=50), "vec_id", "n_links")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert groups == list(enumerate((unit @ unit.T >= 0.98).sum(axis=1) - 1))
+    blocks = sum(left == right for left, right in compared)
+    assert blocks >= 100 and len(compared) < 0.1 * blocks * (blocks + 1) / 2
+
+
+def test_multiples_of_one_vector_are_cut_into_blocks(spark, compared):
+    table = documents(spark, [(n, [n + 1.0, 0.0], 0) for n in range(90)], SCHEMA)
+    groups = embedding_groups(table, block_vectors=40)
+    assert rows(groups, "n_links", "component_id") == [(89, 0)] * 90 and len(compared) >= 6
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors = [(n, vector, 1) for n, vector in enumerate(2 * odd)]

@@ -4,6 +4,7 @@ from math import ceil, log2, sqrt
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tillmark.llm.buffers import ranges
 
@@ -36,6 +37,14 @@ def chord(cosine: float | np.ndarray) -> float | np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
+    """Non-zero vectors of one width and any size as rows of length 1, in double precision."""
+    vectors = column.combine_chunks().flatten().to_numpy().astype(np.float64)
+    vectors = vectors.reshape(len(column), -1)
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     """The tree, and which input point stands at each of its places.
 
@@ -52,7 +61,7 @@ def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
         if len(members) <= _LEAF_POINTS or radius < SLACK:
             sizes = np.ones(len(members), int)
         else:
-            child = _cover(members, 2.0 ** (ceil(log2(radius * (1 - SLACK))) - 1))
+            child = cover(members, 2.0 ** (ceil(log2(radius * (1 - SLACK))) - 1))
             order[start:stop] = order[start:stop][np.argsort(child, kind="stable")]
             sizes = np.bincount(child) if child.any() else np.ones(len(members), int)
         nodes.append((start, stop, radius, len(spans), len(sizes)))
@@ -94,7 +103,7 @@ def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndar
     return linked
 
 
-def _cover(members: np.ndarray, radius: float) -> np.ndarray:
+def cover(members: np.ndarray, radius: float) -> np.ndarray:
     """Number each member by the first ball that covers it; each uncovered one starts a new ball."""
     child, count = np.full(len(members), -1), 0
     for center in range(len(members)):

@@ -1,12 +1,11 @@
 """Exact near-duplicate groups of embeddings, by dual traversal of cover trees.
 
-Equal vectors are merged first. Each label's distinct vectors are sorted so that near ones tend to
-lie together and are cut into blocks of bounded size, and each block gets a cover tree. Balls around
-runs of blocks continue the trees upward to one root per label. Spark descends from the pair of
-roots with joins, pruning pairs of balls by their radii, and tasks go on down through the pairs of
-blocks that are left, a square tile of them at a time. The work follows the data's structure: where
-vectors are spread evenly over many dimensions, radii prune little and it grows with the square of a
-label's distinct vectors.
+Equal vectors are merged first. Spark builds the upper levels of each label's tree, down to blocks
+of bounded size, and a task continues the tree inside each block. Spark then descends from the pair
+of roots with joins, pruning pairs of balls by their radii, and tasks go on down through the pairs
+of blocks that are left, a square tile of them at a time. The work follows the data's structure:
+where vectors are spread evenly over many dimensions, radii prune little and it grows with the
+square of a label's distinct vectors.
 """
 
 from collections.abc import Iterator
@@ -17,18 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.cover_tree import NODE, SLACK, CoverTree, build_tree, chord, close_pairs
+from tillmark.llm.cover_levels import BALL, SPACE, build_levels, close_leaves
+from tillmark.llm.cover_tree import NODE, CoverTree, build_tree, chord, close_pairs, unit_vectors
+from tillmark.llm.vectors import is_finite
 from tillmark.operators.core.components import connected_components, least_linked
 from tillmark.operators.core.grouping import attach_spread, shuffle_partitions
 from tillmark.operators.core.ordering import with_position
 from tillmark.sources.scratch import materialize
 
-_SPACE = ("label", "dims")
-_TILE = (*_SPACE, "left_tile", "right_tile")
-_FAN_OUT = 8
-_LOCALITY_BITS = 48
+_TILE = (*SPACE, "left_tile", "right_tile")
 _TREES = (
-    "label string, dims int, node long, center array<double>, radius double, "
+    "label string, dims int, ball string, "
     "tree struct<points:binary,nodes:binary,ids:binary,copies:binary>"
 )
 
@@ -70,9 +68,10 @@ def embedding_groups(
     content = F.struct(*(F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in "ab"))
     comparable = rows.where(usable).withColumn("content", content)
 
-    points = _blocked_points(comparable, block_vectors)
-    trees = materialize(points.groupBy(*_SPACE, "node").applyInArrow(_plant_tree, _TREES))
-    pairs = _in_tiles(_close_blocks(trees, min_cosine), block_vectors, tile_bytes)
+    points, distance = materialize(_distinct_points(comparable)), float(chord(min_cosine))
+    placed, levels = build_levels(points, block_vectors, distance)
+    trees = materialize(placed.groupBy(*BALL).applyInArrow(_plant_tree, _TREES))
+    pairs = _in_tiles(close_leaves(levels, distance), levels[-1], block_vectors, tile_bytes)
     findings = materialize(_traverse(trees, pairs, min_cosine))
     groups = materialize(_group_points(points, findings))
     linked = attach_spread(comparable.select("vec_id", "content"), groups, ["content"], ["vec_id"])
@@ -82,36 +81,22 @@ def embedding_groups(
 
 
 def _has_direction(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    return finite & F.exists(vector, lambda x: x != 0)
+    return is_finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
-def _blocked_points(rows: DataFrame, block_vectors: int) -> DataFrame:
-    """The distinct vectors, each with an id, its number of copies and its block in ``node``."""
+def _distinct_points(rows: DataFrame) -> DataFrame:
+    """The distinct vectors, each with an id, its number of copies and their least ``vec_id``."""
     distinct = rows.groupBy("label", "content").agg(
         F.first("vector").alias("vector"),
         F.count("*").alias("copies"),
         F.min("vec_id").alias("least"),
     )
-    leading = F.slice("vector", 1, _LOCALITY_BITS)
-    orthant = F.aggregate(
-        leading, F.lit(0).cast("long"), lambda bits, x: 2 * bits + (x > 0).cast("int")
-    )
-    located = distinct.withColumns(
-        {"dims": F.size("vector"), "orthant": orthant, "point": F.monotonically_increasing_id()}
-    )
-    ordered = with_position(materialize(located), ["orthant", "content"], _SPACE)
-    blocks = F.ceil(F.col("group_size") / block_vectors)
-    per_block = F.ceil(F.col("group_size") / blocks)
-    node = F.floor((F.col("position") - 1) / per_block).alias("node")
-    return ordered.select(*_SPACE, node, "point", "content", "vector", "copies", "least")
+    named = {"dims": F.size("vector"), "point": F.monotonically_increasing_id()}
+    return distinct.withColumns(named)
 
 
 def _plant_tree(block: pa.Table) -> pa.Table:
-    components = block["vector"].combine_chunks().flatten().to_numpy()
-    vectors = components.astype(np.float64).reshape(len(block), -1)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    tree, order = build_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    tree, order = build_tree(unit_vectors(block["vector"]))
     packed = {
         "points": tree.points.tobytes(),
         "nodes": tree.nodes.tobytes(),
@@ -119,52 +104,20 @@ def _plant_tree(block: pa.Table) -> pa.Table:
         "copies": block["copies"].to_numpy()[order].tobytes(),
     }
     stored = pa.array([packed], pa.struct(dict.fromkeys(packed, pa.binary())))
-    ball = {"center": [tree.points[0]], "radius": tree.nodes["radius"][:1], "tree": stored}
-    return pa.table({name: block[name][:1] for name in (*_SPACE, "node")} | ball)
-
-
-def _close_blocks(trees: DataFrame, min_cosine: float) -> DataFrame:
-    """``(label, dims, left, right)``: the pairs of blocks whose balls may hold a link."""
-    levels = [trees.drop("tree")]
-    last_node = trees.agg(F.max("node")).first()[0] or 0
-    while last_node:
-        levels.append(materialize(_parents(levels[-1])))
-        last_node //= _FAN_OUT
-    pairs = levels.pop().select(*_SPACE, F.col("node").alias("left"), F.col("node").alias("right"))
-    for level in reversed(levels):
-        for side in ("left", "right"):
-            parent = F.floor(F.col("node") / _FAN_OUT).alias(side)
-            ball = F.struct("node", "center", "radius").alias(f"{side}_ball")
-            pairs = pairs.join(level.select(*_SPACE, parent, ball), [*_SPACE, side])
-        left, right = F.col("left_ball"), F.col("right_ball")
-        gap = _distance(left.center, right.center) - left.radius - right.radius
-        close = pairs.where((left.node <= right.node) & (gap <= float(chord(min_cosine)) + SLACK))
-        children = (left.node.alias("left"), right.node.alias("right"))
-        pairs = materialize(close.select(*_SPACE, *children))
-    return pairs
-
-
-def _parents(balls: DataFrame) -> DataFrame:
-    """One ball around each run of balls, centered on the first."""
-    children = F.sort_array(F.collect_list(F.struct("node", "center", "radius"))).alias("children")
-    runs = balls.groupBy(*_SPACE, F.floor(F.col("node") / _FAN_OUT).alias("node")).agg(children)
-    center = F.col("children")[0]["center"]
-    reaches = F.transform("children", lambda child: _distance(center, child.center) + child.radius)
-    radius = F.array_max(reaches).alias("radius")
-    return runs.select(*_SPACE, "node", center.alias("center"), radius)
+    return pa.table({name: block[name][:1] for name in BALL} | {"tree": stored})
 
 
-def _distance(one: Column, other: Column) -> Column:
-    squares = F.zip_with(one, other, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
-def _in_tiles(pairs: DataFrame, block_vectors: int, tile_bytes: int) -> DataFrame:
+def _in_tiles(
+    pairs: DataFrame, leaves: DataFrame, block_vectors: int, tile_bytes: int
+) -> DataFrame:
     """Add ``left_tile`` and ``right_tile``: runs of blocks that fill half of ``tile_bytes``."""
     block_bytes = 8.0 * block_vectors * F.col("dims")
     run = F.greatest(F.floor(tile_bytes / 2 / block_bytes), F.lit(1))
-    tiles = {f"{side}_tile": F.floor(F.col(side) / run) for side in ("left", "right")}
-    return pairs.withColumns(tiles)
+    ordered = with_position(leaves.select(*BALL), ["ball"], SPACE)
+    tiles = ordered.select(*BALL, F.floor((F.col("position") - 1) / run))
+    for side in ("left", "right"):
+        pairs = pairs.join(tiles.toDF(*SPACE, side, f"{side}_tile"), [*SPACE, side])
+    return pairs
 
 
 def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
@@ -175,15 +128,15 @@ def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFram
 
     def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in tile for row in batch.to_pylist()]
-        blocks = {row["node"]: _unpack(row["tree"]) for row in rows}
+        blocks = {row["ball"]: _unpack(row["tree"]) for row in rows}
         for row in rows:
             for partner in row["partners"]:
-                yield _compare_blocks(blocks[row["node"]], blocks[partner], min_cosine)
+                yield _compare_blocks(blocks[row["ball"]], blocks[partner], min_cosine)
 
-    ends = pairs.select("*", F.posexplode(F.array("left", "right")).alias("side", "node"))
+    ends = pairs.select("*", F.posexplode(F.array("left", "right")).alias("side", "ball"))
     partners = F.collect_list(F.when(F.col("side") == 0, F.col("right"))).alias("partners")
-    wanted = ends.groupBy(*_TILE, "node").agg(partners)
-    filled = wanted.join(trees.select(*_SPACE, "node", "tree"), [*_SPACE, "node"])
+    wanted = ends.groupBy(*_TILE, "ball").agg(partners)
+    filled = wanted.join(trees, list(BALL))
     tiles = filled.repartition(shuffle_partitions(trees), *_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(compare, "point long, links long, root long")
 
