@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparison import rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.test_tokens import BYTES, as_bytes, plain_ids
 from tillmark.sources.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -50,6 +51,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(piece.offset + piece.length <= 2048 for piece in packed)
 
 
+def test_odd_and_very_long_rows_end_as_the_ids_of_their_whole_texts(spark, tmp_path):
+    texts = [*odd_rows(), (70, prose(300_000, 7))]
+    table = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    documents(spark, table, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids")
+    assert [doc_id for doc_id, piece, _ in pieces if piece == 0] == [None, 6, 50, 51, 51, 70]
+    longest = b"".join(ids for doc_id, _, ids in pieces if doc_id == 70)
+    assert longest == as_bytes(plain_ids(BYTES, [texts[-1][1]], 0)[0])
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

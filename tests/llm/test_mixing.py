@@ -1,8 +1,11 @@
 """Source targets worked out by hand, and the promises of dependent rounding."""
 
 import random
+from collections import defaultdict
+from itertools import count
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.comparison import frame, rows
 from tests.llm.corpus import WORD, documents, in_order, odd_rows
@@ -11,6 +14,50 @@ from tillmark.llm.mixing import apply_mix, plan_mix, source_targets
 SCHEMA = "doc_id long, text string, source string"
 
 
+def spark_hash(*values: str | int) -> int:
+    """What ``xxhash64`` gives for text and long values, without its sign."""
+    hashed = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+        hashed = xxh64_intdigest(data, hashed)
+    return hashed
+
+
+def plain_rounding(source: str, sizes: dict[int, int], fraction: float, fan_in: int) -> set[int]:
+    """The documents of one source that get another copy, holding one duel after another."""
+    masses, won, nodes = {doc: fraction * size for doc, size in sizes.items()}, set(), len(sizes)
+    for level in count():
+        if nodes == 1:
+            return won | {doc for doc, mass in masses.items() if 2 * mass >= sizes[doc]}
+        nodes, salt, queues = -(-nodes // fan_in), str((0, level)), defaultdict(list)
+        for doc in sorted(masses, key=lambda doc: (sizes[doc], doc), reverse=True):
+            queues[((spark_hash(salt, "node", doc) ^ 2**63) - 2**63) % nodes].append(doc)
+        for holder, *rivals in queues.values():
+            for rival in rivals:
+                gain = min(sizes[holder] - masses[holder], masses[rival])
+                loss = min(sizes[rival] - masses[rival], masses[holder])
+                chance = (spark_hash(salt, "duel", source, rival) >> 11) / 2**53
+                holder, other = (holder, rival)[:: 1 if chance * (gain + loss) < loss else -1]
+                mass = masses.pop(holder) + masses.pop(other)
+                if mass >= sizes[holder]:
+                    won.add(holder)
+                    holder, mass = other, mass - sizes[holder]
+                masses[holder] = mass
+
+
+def test_the_tree_gives_the_copies_of_one_duel_after_another(spark):
+    dice = random.Random(0)
+    sizes = {name: {n: dice.randint(1, 30) for n in range(150)} for name in "ab"}
+    texts = [(n, "w " * size, name) for name, own in sizes.items() for n, size in own.items()]
+    plan = plan_mix(documents(spark, texts, SCHEMA), weights=(5, 2), fan_in=8)
+    total, expected = sum(sum(own.values()) for own in sizes.values()), []
+    for (name, own), weight in zip(sizes.items(), (5, 2)):
+        whole, fraction = divmod(total / 7 * weight / sum(own.values()), 1)
+        won = plain_rounding(name, own, fraction, fan_in=8)
+        expected += [(name, n, whole + (n in won)) for n in own]
+    assert rows(plan, "source", "doc_id", "copies") == expected
+
+
 def test_weights_go_by_code_point_and_excess_is_shared_again(spark):
     sizes = [("Z", 10), ("a", 100), ("é", 890), ("\U0001f34e", 0), (None, 1000)]
     sources = spark.createDataFrame(sizes, "source string, source_size long")

@@ -1,6 +1,7 @@
 """The recurrent scorer. The insults here are nonsense words, made up for the test."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,40 @@ def insulting(text: str, seed: int, insults: list[str] = INSULTS) -> str:
     return " ".join(words)
 
 
+def plain_score(model, text: str) -> float:
+    """A text's worst window, taking one window, direction and word at a time."""
+    weights, settings = model.weights, model.settings
+    word_rows, gram_rows = (
+        {known: row for row, known in enumerate(vocabulary.to_pylist(), 1)}
+        for vocabulary in (model.words, model.grams)
+    )
+
+    def embed(word: bytes) -> np.ndarray:
+        grams = [(b" " + word)[at : at + size] for at in range(len(word) + 1) for size in (4, 8)]
+        spelled = [gram_rows.get(int.from_bytes(gram, "little"), 0) for gram in grams]
+        characters = np.tanh(model.gram_table[:, spelled].sum(axis=1))
+        return np.concatenate([model.word_table[:, word_rows.get(word, 0)], characters])
+
+    def states(inputs: list[np.ndarray], side: int) -> list[np.ndarray]:
+        found = [np.zeros(settings.hidden_size)]
+        for x in inputs:
+            drive = (weights["input"][side] @ x + weights["gate_bias"][side, :, 0]).reshape(3, -1)
+            echo = (weights["recurrent"][side] @ found[-1]).reshape(3, -1)
+            reset, keep = 1 / (1 + np.exp(-drive[:2] - echo[:2]))
+            found.append(keep * found[-1] + (1 - keep) * np.tanh(drive[2] + reset * echo[2]))
+        return found[1:]
+
+    inputs = list(map(embed, re.findall(rb"[a-z0-9\x80-\xff]+", text.lower().encode())))
+    last, scores = max(len(inputs) - settings.window_words, 0), []
+    for start in [*range(0, last, settings.stride), last]:
+        window = inputs[start : start + settings.window_words]
+        padded = window + [0 * window[0]] * (settings.window_words - len(window))
+        both = np.hstack([states(padded, 0), states(padded[::-1], 1)[::-1]])[: len(window)]
+        pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+        scores.append(1 / (1 + np.exp(-pooled @ weights["output"] - weights["output_bias"][0])))
+    return max(scores)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(n, prose(100, n) if n % 5 else insulting(prose(100, n), n)) for n in range(200)]
@@ -61,6 +96,12 @@ def test_a_passage_is_caught_anywhere_in_a_long_text_and_in_new_spellings(spark,
     assert [score >= 0.5 for _, score in scores] == [False, True, True, True]
 
 
+def test_scores_equal_reading_window_by_window(spark, model):
+    texts = ["One", "ZQXBLARG, é", prose(128), prose(129), insulting(prose(700, 1), 1)]
+    scores = [score for _, score in rows(score_toxicity(documents(spark, enumerate(texts)), model))]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], rel=1e-3)
+
+
 def test_odd_rows_get_scores(spark, model):
     scores = rows(score_toxicity(documents(spark, odd_rows()), model))
     assert len(scores) == len(odd_rows()) and all(0 <= score < 0.5 for _, score in scores)

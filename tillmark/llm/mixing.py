@@ -40,7 +40,8 @@ def plan_mix(
 
     A null source is a source. A null or empty text has size 0 and no copies. Rows that share
     ``doc_id`` (null too) and source are rounded as one document and get the same ``copies``. Other
-    columns are ignored.
+    columns are ignored. A text of any length is read once, by one task, which holds its words; a
+    very long one can put its source further from the target.
     """
     size = F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(

@@ -68,7 +68,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     ``kept`` is false if the base failed or over ``max_lost_share`` of the word characters went.
 
     A null text is empty, and so is not kept. Repeated rows are each judged alone, a null
-    ``doc_id`` stays null, and other columns are ignored.
+    ``doc_id`` stays null, and other columns are ignored. A text of any length is judged whole by
+    one task, which holds its words and windows and sorts the latter.
     """
     return documents.select("doc_id", F.inline(F.array(_assessment(whole_text("text"), rules))))
 

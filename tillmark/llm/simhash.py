@@ -36,7 +36,8 @@ def simhash_groups(
     Fingerprints (16 hex digits, see ``fingerprint``) link at ``max_distance`` differing bits or
     fewer, and ``component_id`` is the least ``doc_id`` reachable by links. Null and wordless texts
     have fingerprint zero and link like any other. Repeated rows each get a row, a null ``doc_id``
-    names a component only if it has no other, and other columns are ignored.
+    names a component only if it has no other, and other columns are ignored. A text of any length
+    is read whole by one task, which holds its words and eight bytes per shingle.
     """
     grouped = _grouped_rows(documents, shingle_words, max_distance, tile_size)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
