@@ -39,6 +39,16 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The files that Spark wrote under a folder. No two writes give theirs the same names."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan by which Spark would run a frame."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def roc_area(score: pd.Series, label: pd.Series) -> float:
     """The chance that a row labeled 1 outscores one labeled 0, ties counting half."""
     positives = label.sum()

@@ -1,11 +1,11 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.samples import messy_tables, write_tables
 from tillmark.session import build_session
@@ -51,3 +51,34 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def output_dir(tmp_path: Path) -> str:
     """A folder for a job to publish to."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change settings of the session for the length of one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def on_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable], list]:
+    """Apply a function to every frame that is written from now on, and list the answers."""
+
+    def record(inspect: Callable[[DataFrame], object]) -> list:
+        answers, create_writer = [], DataFrameWriter.__init__
+
+        def recording_writer(writer: DataFrameWriter, df: DataFrame) -> None:
+            answers.append(inspect(df))
+            create_writer(writer, df)
+
+        monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+        return answers
+
+    return record

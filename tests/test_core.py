@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows
 from tillmark.functions.aggregates import interpolated_percentile
+from tillmark.operators.core import components
 from tillmark.operators.core.components import connected_components, least_linked
 from tillmark.operators.core.cooccurrence import TILE_SIZE, co_occurrences
 from tillmark.operators.core.grouping import with_aggregates
@@ -86,6 +88,21 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert rows(found) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("step", "hub"),
+    [
+        (components._large_star, "id AS node, id DIV 9999 AS root"),
+        (components._small_star, "9999 + id DIV 9999 AS node, id AS root"),
+    ],
+)
+def test_a_hubs_links_spread_over_the_tasks(spark, configure, step, hub):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 16)
+    moved = step(spark.sql(f"SELECT {hub} FROM range(1, 3001)"))
+    sizes = [size for _, size in rows(moved.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
 def test_least_linked_on_any_small_graph(edges):

@@ -2,7 +2,8 @@
 
 Each pass points every node's neighbors at the least node that it knows, first the greater
 neighbors and then the lesser ones, until every component is a star. Between passes each task
-collapses the edges it happens to hold, which saves most of them.
+collapses the edges it happens to hold, which saves most of them. Both joins are salted, so a hub's
+links spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.core.grouping import attach_spread
 from tillmark.sources.scratch import materialize
 
 # Arrow batches (10,000 rows by default) that a task collapses at a time; bounds its memory.
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     links = _collapse(links)
     while not _is_star_forest(links):
-        links = _collapse(_small_star(_large_star(links)))
+        links = _collapse(_small_star(materialize(_large_star(links))))
     return links
 
 
@@ -60,7 +62,7 @@ def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to the least neighbor of each of its lesser neighbors."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = links.join(least, "root", "left")
+    moved = attach_spread(links, least, ["root"], ["node"])
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -68,7 +70,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbors to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    known = attach_spread(links, least, ["node"], ["root"])
+    return known.select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

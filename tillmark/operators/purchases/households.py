@@ -21,14 +21,14 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     members = connected_components(links, HOUSEHOLD, CONVERTED_HOUSEHOLD)
     others = members.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     ids = links.select(F.explode(F.array(HOUSEHOLD, CONVERTED_HOUSEHOLD)).alias(HOUSEHOLD))
-    return (
+    grouped = materialize(
         ids.dropna()
         .distinct()
         .join(members.withColumnRenamed("node", HOUSEHOLD), HOUSEHOLD, "left")
-        .withColumn("group_id", F.coalesce("root", HOUSEHOLD))
-        .join(others, "group_id", "left")
-        .select(HOUSEHOLD, "group_id", (or_zero("others") + 1).alias("group_size"))
+        .select(HOUSEHOLD, F.coalesce("root", HOUSEHOLD).alias("group_id"))
     )
+    sized = attach_spread(grouped, others, ["group_id"], [HOUSEHOLD])
+    return sized.select(*grouped.columns, (or_zero("others") + 1).alias("group_size"))
 
 
 def merge_households(rows: DataFrame, groups: DataFrame) -> DataFrame:
