@@ -3,35 +3,24 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql.readwriter import DataFrameWriter
 
+from tests.comparison import physical_plan
 from tillmark.plans.catalog import all_plans
 
 PLANS = all_plans()
 
 
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
-def explain(spark, messy_dir, monkeypatch):
+def explain(spark, messy_dir, configure, on_write):
     """The physical plans of a result and of everything that is written on the way to it."""
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def recording_writer(writer, df):
-        plans.append(physical_plan(df))
-        create_writer(writer, df)
 
     def run(name: str) -> str:
+        plans = on_write(physical_plan)
         result = PLANS[name](spark, messy_dir)
         return "\n".join([*plans, physical_plan(result)])
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
-    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-    yield run
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    return run
 
 
 @pytest.mark.parametrize(
@@ -49,6 +38,11 @@ def test_the_scorecard_is_one_pruned_scan_without_joins(explain):
     assert "IsNotNull(hshd_id)" in scan and "store_id" not in scan and "Join" not in plan
 
 
+def test_the_household_summary_is_one_scan_without_joins(explain):
+    plan = explain("household_brand_summary")
+    assert plan.count("purchase_lines.parquet") == 1 and "Join" not in plan
+
+
 def test_the_substitution_input_takes_one_shuffle(explain):
     assert explain("substitution_input_job").count("Exchange hashpartitioning") == 1
 

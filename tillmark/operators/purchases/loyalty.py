@@ -35,27 +35,28 @@ def household_brand_summary(
     """Spend, units and visits per household and brand, for net buyers who shop the category.
 
     A visit is a basket with a positive line. Category visits (``hh_comm_visits``) are counted
-    before brands without positive spend and units are dropped.
+    before brands without positive spend and units are dropped. The lines are read once: a positive
+    one counts again under a null brand, which stands for its whole category.
     """
-    household = _household_key(period)
-    brands = _household_brands(brand_baskets(lines, period), period).where(_is_net_buyer())
-    category_visits = (
-        usable_lines(lines, period)
-        .where(F.col(QUANTITY) > 0)
-        .groupBy(*household)
-        .agg(F.count_distinct(BASKET).alias("hh_comm_visits"))
+    require_columns(lines, loyalty_columns(period), "purchase lines")
+    both = F.when(F.col(QUANTITY) > 0, F.array(BRAND, F.lit(None))).otherwise(F.array(BRAND))
+    doubled = usable_lines(lines, period).withColumn(BRAND, F.explode(both))
+    # No brand is in more baskets than its category.
+    category_visits = F.max("hh_upc_visits").over(_household_window(period))
+    measures = ["hh_comm_visits", *(f"hh_upc_{measure}" for measure in _MEASURES)]
+    return (
+        _household_brands(_net_by_basket(doubled, period), period)
+        .withColumn("hh_comm_visits", category_visits)
+        .where(F.isnotnull(BRAND) & _is_net_buyer())
         .where(F.col("hh_comm_visits") >= min_category_visits)
+        .select(*_market_key(period), HOUSEHOLD, BRAND, *measures)
     )
-    measures = ["hh_comm_visits", *(f"hh_upc_{measure}" for measure in _MEASURES)]
-    summary = brands.join(category_visits, household)
-    return summary.select(*_market_key(period), HOUSEHOLD, BRAND, *measures)
 
 
 def returning_buyers(lines: DataFrame, period: str | None = QUARTER) -> DataFrame:
     """The rows of ``household_brand_summary`` without the count of category visits.
 
-    Without that count, neither a second scan nor a second distinct count is needed, so the metrics
-    start from here.
+    Without that count, half as many rows are shuffled, so the metrics start from here.
     """
     return summarize_baskets(brand_baskets(lines, period), period)
 
@@ -63,15 +64,7 @@ def returning_buyers(lines: DataFrame, period: str | None = QUARTER) -> DataFram
 def brand_baskets(lines: DataFrame, period: str | None = QUARTER) -> DataFrame:
     """Net spend and units per basket and brand, and whether it is a visit. Works on a stream."""
     require_columns(lines, loyalty_columns(period), "purchase lines")
-    return (
-        usable_lines(lines, period)
-        .groupBy(*_household_key(period), BRAND, BASKET)
-        .agg(
-            F.sum(SPEND).alias("spend"),
-            F.sum(QUANTITY).alias("units"),
-            F.bool_or(F.col(QUANTITY) > 0).alias("is_visit"),
-        )
-    )
+    return _net_by_basket(usable_lines(lines, period), period)
 
 
 def summarize_baskets(baskets: DataFrame, period: str | None = QUARTER) -> DataFrame:
@@ -161,6 +154,14 @@ def _household_window(period: str | None) -> WindowSpec:
     return Window.partitionBy(*_household_key(period))
 
 
+def _net_by_basket(lines: DataFrame, period: str | None) -> DataFrame:
+    return lines.groupBy(*_household_key(period), BRAND, BASKET).agg(
+        F.sum(SPEND).alias("spend"),
+        F.sum(QUANTITY).alias("units"),
+        F.bool_or(F.col(QUANTITY) > 0).alias("is_visit"),
+    )
+
+
 def _household_brands(baskets: DataFrame, period: str | None) -> DataFrame:
     visit = F.when(F.col("is_visit"), F.col(BASKET))
     return baskets.groupBy(*_household_key(period), BRAND).agg(
