@@ -1,28 +1,133 @@
 """Tables in an outside database, reached over JDBC."""
 
+import math
+import re
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillmark.sources.jdbc import Dialect
+from tillmark.sources.schemas import require_columns
+
 # The widest decimal that all common databases hold. Some cut the scale of a wider one silently.
 _PORTABLE_PRECISION = 31
 # The longest text that they all can compare. Longer text is stored in their large-object type.
 _PORTABLE_TEXT_BYTES = 4000
+# Databases limit the length and depth of a condition.
+_SLICES_PER_STATEMENT = 100
+_ID_COLUMN = re.compile(r"(.*_f?)?id", re.IGNORECASE)
+
+
+class ExportError(RuntimeError):
+    """A database did not receive exactly the rows that were sent."""
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection given by the caller. Its URL and properties never appear in ``repr``."""
+    """A JDBC connection given by the caller. Its URL and properties never appear in ``repr``.
+
+    Many databases ignore case or trailing spaces when they compare text. So they only narrow the
+    rows, Spark checks again, and no later filter on text is left to them.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
     def replace(self, table: str, df: DataFrame, **wanted: str | None) -> DataFrame:
-        """Replace a table with stored rows, which are read twice, and ``read`` it back."""
+        """Replace a table with stored rows, which are read twice, and ``read`` it back.
+
+        The rows go to a staging table, which takes the old one's place only once it is complete.
+        A failed export thus leaves the old table whole. So does one in which a task was run again
+        after it had committed, which raises ``ExportError``.
+        """
+        dialect, suffix = Dialect(df.sparkSession, self.url), uuid4().hex[:8]
+        staged, (count, widths) = f"{table}_new_{suffix}", _count_and_widths(df)
+        try:
+            self._write(df, staged, widths)
+            with dialect.connect(self.url, self.properties) as connection:
+                if (received := connection.count(staged)) != count:
+                    raise ExportError(f"sent {count} rows for {table}, but {received} arrived")
+                connection.swap_in(staged, table, retired=f"{table}_old_{suffix}")
+        finally:
+            with dialect.connect(self.url, self.properties) as connection:
+                connection.drop(staged)
+        comparable = {name: value for name, value in wanted.items() if name in widths}
+        stored = _matching(self.read(df.sparkSession, table, **comparable), wanted)
+        return stored.select(*(F.col(name).cast(kind) for name, kind in df.dtypes))
+
+    def read(self, spark: SparkSession, table: str, **wanted: str | None) -> DataFrame:
+        """A table, or a parenthesized and aliased query, with lower-case column names.
+
+        The connections share the range of the integer id column that spans most. ``wanted`` gives
+        values that text columns must equal, None being any.
+        """
+        reader = self._reader(spark).options(**self._id_ranges(spark, table))
+        return _matching(_in_spark(_matching(reader.load(dbtable=table), wanted)), wanted)
+
+    def read_slices(self, table: str, slices: DataFrame) -> DataFrame:
+        """Like ``read``, but fetch only the rows that match one of ``slices`` in all its columns.
+
+        ``slices`` is a dimension of text columns, such as the category-quarters to report. Its rows
+        are dealt over the connections as conditions, in which quotes are only data. Repeated rows,
+        and those with a null, add nothing.
+        """
+        spark, statements = slices.sparkSession, self._statements(table, slices)
+        predicates = [f"({' OR '.join(conditions)})" for conditions in statements] or ["1 = 0"]
+        settings = {"predicates": predicates, "properties": dict(self.properties)}
+        rows = _in_spark(spark.read.jdbc(self.url, table, **settings))
+        # A row may answer several statements. It counts only in the one that asked for just it.
+        asked = [
+            (number, *values)
+            for number, conditions in enumerate(statements)
+            for values in chain(*conditions.values())
+        ]
+        owners = spark.createDataFrame(asked, f"_statement int, {slices.schema.toDDL()}")
+        marked = rows.withColumn("_statement", F.spark_partition_id())
+        same = [marked[name].cast(kind) == owners[name] for name, kind in owners.dtypes]
+        kept = marked.join(F.broadcast(owners), same, "left_semi").select(*rows.columns)
+        return kept.coalesce(self.connections)
+
+    def _statements(self, table: str, slices: DataFrame) -> list[dict[str, list]]:
+        """For each statement to send, its conditions and the slices that each stands for."""
+        spark, keys = slices.sparkSession, slices.columns
+        whole = self._reader(spark).load(dbtable=table)
+        require_columns(whole, keys, table)
+        dialect, columns = Dialect(spark, self.url), {c.name.lower(): c for c in whole.schema}
+        by_condition = defaultdict(list)
+        for values in sorted(slices.dropna().distinct().collect()):
+            tests = (dialect.may_equal(columns[key], value) for key, value in zip(keys, values))
+            by_condition[f"({' AND '.join(tests)})"].append(values)
+        conditions = list(by_condition.items())
+        count = max(self.connections, math.ceil(len(conditions) / _SLICES_PER_STATEMENT))
+        return [dict(conditions[first::count]) for first in range(min(count, len(conditions)))]
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(url=self.url, **self.properties)
+
+    def _id_ranges(self, spark: SparkSession, table: str) -> dict[str, object]:
+        """A measure would not do to split on: most of its rows share a few values."""
+        reader, dialect = self._reader(spark), Dialect(spark, self.url)
+        ids = [
+            dialect.name(column.name)
+            for column in reader.load(dbtable=table).schema
+            if isinstance(column.dataType, T.IntegralType) and _ID_COLUMN.fullmatch(column.name)
+        ]
+        if not ids:
+            return {}
+        ends = ", ".join(f"MIN({c}) AS low_{n}, MAX({c}) AS high_{n}" for n, c in enumerate(ids))
+        [found] = reader.load(dbtable=f"(SELECT {ends} FROM {table}) spans").fillna(0).collect()
+        key, low, high = max(zip(ids, found[::2], found[1::2]), key=lambda id_: id_[2] - id_[1])
+        bounds = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return {"partitionColumn": key, **bounds}
+
+    def _write(self, df: DataFrame, table: str, widths: Mapping[str, int]) -> None:
         narrowed = {
             column.name: F.col(column.name).cast(T.DecimalType(_PORTABLE_PRECISION, kind.scale))
             for column in df.schema
@@ -30,38 +135,20 @@ class Database:
             and kind.precision > _PORTABLE_PRECISION
         }
         writer = df.withColumns(narrowed).write.option("numPartitions", self.connections)
-        if widths := _comparable_widths(df):
+        if widths:
             types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items())
             writer = writer.option("createTableColumnTypes", types)
-        writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-        comparable = {name: value for name, value in wanted.items() if name in widths}
-        stored = _matching(self.read(df.sparkSession, table, **comparable), wanted)
-        return stored.select(*(F.col(name).cast(kind) for name, kind in df.dtypes))
+        writer.jdbc(self.url, table, properties=dict(self.properties))
 
-    def read(self, spark: SparkSession, table: str, **wanted: str | None) -> DataFrame:
-        """A table, or a parenthesized and aliased query, with lower-case column names.
 
-        The connections share the range of its first integer column. ``wanted`` gives values that
-        text columns must equal, None being any. The database narrows the rows by them, and Spark
-        checks again, because many databases ignore case or trailing spaces. For that reason no
-        later filter on text is left to the database.
-        """
-        reader = spark.read.format("jdbc").options(url=self.url, **self.properties)
-        schema = reader.load(dbtable=table).schema
-        if integers := [c.name for c in schema if isinstance(c.dataType, T.IntegralType)]:
-            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-            key = dialect.quoteIdentifier(integers[0])
-            span = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) span"
-            low, high = (bound or 0 for bound in reader.load(dbtable=span).collect()[0])
-            reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        narrowed = _matching(reader.load(dbtable=table), wanted)
-        columns = [
+def _in_spark(df: DataFrame) -> DataFrame:
+    """Lower-case names, and text behind an expression that no filter is pushed through."""
+    return df.select(
+        *(
             (F.concat(name, F.lit("")) if kind == "string" else F.col(name)).alias(name.lower())
-            for name, kind in narrowed.dtypes
-        ]
-        return _matching(narrowed.select(*columns), wanted)
+            for name, kind in df.dtypes
+        )
+    )
 
 
 def _matching(df: DataFrame, wanted: Mapping[str, str | None]) -> DataFrame:
@@ -71,10 +158,10 @@ def _matching(df: DataFrame, wanted: Mapping[str, str | None]) -> DataFrame:
     return df
 
 
-def _comparable_widths(df: DataFrame) -> dict[str, int]:
-    """The text columns that can be ``VARCHAR``. Some databases refuse Spark's nulls for it."""
+def _count_and_widths(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """The rows, and the text columns that can be ``VARCHAR``: some refuse Spark's nulls for it."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
     sizes = (F.coalesce(F.octet_length(name), F.lit(_PORTABLE_TEXT_BYTES + 1)) for name in texts)
-    longest = df.agg(F.array(*map(F.max, sizes))).first()[0]
+    count, *longest = df.agg(F.count("*"), *map(F.max, sizes)).first()
     widths = {name: size or 1 for name, size in zip(texts, longest)}
-    return {name: width for name, width in widths.items() if width <= _PORTABLE_TEXT_BYTES}
+    return count, {name: width for name, width in widths.items() if width <= _PORTABLE_TEXT_BYTES}
