@@ -29,6 +29,9 @@ def test_options_take_the_types_of_their_defaults():
     assert since == datetime(2024, 1, 2, tzinfo=timezone.utc)
     assert parse("sales_weighted_ranking", "--weights", "0.9", "0.1").weights == [0.9, 0.1]
     assert parse("next_brand_recommendations", "--no-hold-out").hold_out is False
+    assert parse("repeat_rate_job", "--quarters", "Q1", "Q2").quarters == ["Q1", "Q2"]
+    slices = parse("slice_republish_job", "--slices", "it's", "Q1", "--slices", "b", "Q2").slices
+    assert slices == [["it's", "Q1"], ["b", "Q2"]]
 
 
 def test_a_job_publishes_under_its_prefix(spark, tmp_path, output_dir, capsys):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same, rows, sql_result
+from tests.comparison import assert_same, data_files, rows, sql_result
 from tests.samples import (
     START,
     feature,
@@ -29,22 +29,23 @@ from tillmark.plans import (
     penetration,
     publishing,
     repeat,
+    stages,
     steps,
     substitution,
     validation,
 )
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.catalog import CatalogTable
 from tillmark.sources.database import Database
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SchemaError
 from tillmark.sources.scratch import shared_folder
-from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.deliveries import REPEAT_RATE_KEY, daily_deliveries
+from tillmark.streaming.deliveries import daily_deliveries, merge_predictions
 
 
-def data_files(folder: str | Path) -> set[Path]:
-    return set(Path(folder).rglob("part-*"))
+def table_folders(output_dir: str) -> set[str]:
+    return {file.relative_to(output_dir).parts[0] for file in data_files(output_dir)}
 
 
 @pytest.mark.parametrize(
@@ -75,7 +76,8 @@ def test_loaded_and_quarantined_lines_are_the_input_after_a_rerun(spark, messy_d
 
 
 def test_a_load_that_loses_lines_fails(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(Warehouse, "replace", lambda self, name, df, *options: df.distinct())
+    rewrite = CatalogTable.rewrite
+    monkeypatch.setattr(CatalogTable, "rewrite", lambda self, df: rewrite(self, df.distinct()))
     with pytest.raises(steps.ReconciliationError, match="delivered .* but stored"):
         loading.purchase_lines_load(spark, messy_dir)
 
@@ -91,7 +93,7 @@ def test_the_scorecard_replaces_the_named_table(spark, messy_dir, tmp_path, outp
     for input_dir in (messy_dir, write_tables(tmp_path, purchase_lines=soda_lines())):
         loyalty.loyalty_scorecard_job(spark, input_dir, output_dir, table="shelf_loyalty")
     assert rows(spark.table("shelf_loyalty"), "brand") == [("A",), ("B",)]
-    assert {file.parents[1].name for file in data_files(output_dir)} == {"shelf_loyalty"}
+    assert table_folders(output_dir) == {"shelf_loyalty"}
 
 
 def test_the_repeat_job_publishes_compressed_tables_with_statistics(spark, messy_dir, output_dir):
@@ -108,7 +110,7 @@ def test_the_repeat_job_publishes_compressed_tables_with_statistics(spark, messy
         expected = sql_result(messy_dir, result)
         expected = expected.drop_columns("brand_hhs") if name == "q_visit_counts" else expected
         assert_same(spark.table(name), expected)
-        stored = f"{name}_parts" if name.endswith(("baskets", "weeks")) else name
+        stored = Warehouse(spark, output_dir).stored(name).name
         details = dict(rows(spark.sql(f"DESCRIBE EXTENDED {stored}"), "col_name", "data_type"))
         assert f"{expected.num_rows} rows" in details["Statistics"]
     assert all(".zstd." in file.name for file in data_files(output_dir))
@@ -161,10 +163,10 @@ def test_a_stopped_run_goes_on_and_a_changed_input_starts_over(
     scratch_before = data_files(shared_folder(spark).path)
     broken = F.raise_error(F.lit("executor lost")).cast("long").alias("tot_hhs")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
-        patch.setattr(steps.penetration, "exposure", lambda baskets, grid: baskets.select(broken))
+        patch.setattr(stages.penetration, "exposure", lambda df, grid: df.select("*", broken))
         brand_metrics.brand_metrics_run(spark, input_dir, output_dir, prefix="r_")
     finished = data_files(output_dir)
-    assert {file.parents[1].name for file in finished} == {"r_loyalty_scorecard", "r_repeat_rate"}
+    assert table_folders(output_dir) == {"r_loyalty_scorecard", "r_repeat_rate"}
 
     spark.sql("DROP TABLE r_repeat_rate")
     merged = brand_metrics.brand_metrics_run(spark, input_dir, output_dir, prefix="r_")
@@ -188,14 +190,14 @@ def test_a_refresh_rewrites_only_touched_slices_and_can_be_repeated(spark, tmp_p
     def refresh():
         return repeat.late_lines_refresh(spark, input_dir, output_dir, arrived_since=next_day)
 
-    first = refresh()
-    changes = dict(rows(first, "brand", "change_type"))
+    first = refresh().toArrow()
+    changes = dict(zip(first["brand"].to_pylist(), first["change_type"].to_pylist()))
     assert changes == {"A": "updated", "B": "inserted", "T": "unchanged", "Z": "deleted"}
-    folder = Warehouse(spark, output_dir).folder("refreshed_repeat_rate")
-    stored = VersionedTable(folder, REPEAT_RATE_KEY)
-    assert set(rows(stored.touched_keys(1), "category")) == {("chips",), ("soda",)}
+    files = data_files(f"{output_dir}/refreshed_repeat_rate")
     assert_same(refresh(), first)
-    assert_same(stored.read(), sql_result(input_dir, "repeat_rate_job"))
+    rewritten = files - data_files(f"{output_dir}/refreshed_repeat_rate")
+    assert {file.parent.name for file in rewritten} == {"category_folder=_soda"}
+    assert_same(spark.table("refreshed_repeat_rate"), sql_result(input_dir, "repeat_rate_job"))
 
 
 def test_deliveries_can_come_again_and_out_of_order(spark, messy_dir, tmp_path, output_dir):
@@ -205,6 +207,23 @@ def test_deliveries_can_come_again_and_out_of_order(spark, messy_dir, tmp_path,
     assert_same(merged, sql_result(messy_dir, "prediction_runs_upsert"))
 
 
+def test_a_merge_rewrites_only_its_partitions_and_a_failed_one_nothing(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    runs = spark.range(40).selectExpr(
+        "id AS row_id", "'m' AS model_name", "1D AS prediction", "timestamp_seconds(0) AS scored_ts"
+    )
+    merge_predictions(warehouse, "scores", runs)
+    files = data_files(output_dir)
+    with pytest.raises(Exception, match="disk full"):
+        broken = runs.where("row_id < 39 OR raise_error('disk full') IS NULL")
+        merge_predictions(warehouse, "scores", broken)
+    assert data_files(output_dir) == files
+    revised = runs.where("row_id = 7").withColumn("prediction", F.lit(2.0))
+    merged = merge_predictions(warehouse, "scores", revised)
+    assert rows(merged, "row_id", "prediction") == [(n, 2 if n == 7 else 1) for n in range(40)]
+    assert len(files - data_files(output_dir)) == 1 < len(files)
+
+
 def test_every_day_is_a_delivery_of_its_own(spark):
     log = table(
         spark, "prediction_runs", [{"loaded_ts": START + timedelta(days=n)} for n in range(40)]

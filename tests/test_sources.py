@@ -1,21 +1,20 @@
-"""Readers, the warehouse, scratch space and versioned tables."""
+"""Readers, CSV files, fingerprints and scratch space."""
 
-import os
-import re
+import csv
+import math
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.comparison import rows
-from tillmark.sources import scratch, versioned
-from tillmark.sources.database import Database
+from tests.comparison import data_files, rows
+from tests.samples import BRANDS, records, table
+from tillmark.sources import scratch
+from tillmark.sources.csv_files import read_csv, write_csv, write_csv_report, write_csv_reports
 from tillmark.sources.files import Folder
-from tillmark.sources.readers import read_csv, read_query
+from tillmark.sources.fingerprints import fingerprint
 from tillmark.sources.schemas import SchemaError, adapt, conform, declared_schema
 from tillmark.sources.scratch import materialize, scratch_scope, shared_folder
-from tillmark.sources.warehouse import Warehouse, read_published, write_csv_report
 
 MONEY_AND_UNITS = declared_schema("purchase_lines", ["net_spend_amt", "item_qty"])
 
@@ -39,18 +38,6 @@ def test_the_metrics_take_text_ids_and_double_amounts(spark):
     assert rows(adapted) == [("h1", "20231", 2, None), ("h1", "20231", 2, Decimal("0.3"))]
 
 
-def test_a_database_narrows_and_splits_a_read_and_spark_compares_exactly(spark):
-    database = Database("jdbc:derby:memory:reads;create=true", connections=3)
-    names = spark.sql(
-        "SELECT id, element_at(array('a', 'a ', 'b'), int(id % 3 + 1)) name FROM range(9)"
-    )
-    found = database.replace("names", names, name="a")
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "LessThanOrEqual(name,a)" in plan and "numPartitions=3" in plan
-    assert rows(found, "id") == [(0,), (3,), (6,)]
-    assert database.read(spark, "names").where("name != 'a'").count() == 6
-
-
 def test_a_csv_needs_its_columns_and_types(spark, tmp_path):
     path = tmp_path / "market.csv"
     path.write_text("brand,total_us_sales\nA,plenty\n")
@@ -60,75 +47,47 @@ def test_a_csv_needs_its_columns_and_types(spark, tmp_path):
         read_csv(spark, str(path), "market_sales", ["brand", "total_us_sales"]).collect()
 
 
-def test_published_tables_can_be_queried_analyzed_and_dropped(spark, output_dir):
-    spark.sql("CREATE DATABASE IF NOT EXISTS sales")
-    warehouse = Warehouse(spark, output_dir, "sales.weekly_", column_statistics=True)
-    warehouse.replace("names", spark.sql("SELECT explode(array('it\\'s', 'other')) AS Name"))
-    found = read_query(spark, "SELECT * FROM sales.weekly_names WHERE name = :name", name="it's")
-    assert found.columns == ["name"] and rows(found) == [("it's",)]
-    assert ("distinct_count", "2") in rows(spark.sql("DESCRIBE EXTENDED sales.weekly_names Name"))
-    for _ in range(2):
-        warehouse.drop("names")
-    assert not spark.catalog.tableExists("sales.weekly_names")
-    with pytest.raises(FileNotFoundError):
-        warehouse.read("names")
-    warehouse.replace("names", spark.range(3))
-    assert warehouse.read("names").count() == 3
-
-
-def test_a_failed_replacement_leaves_the_published_table(spark, output_dir):
-    warehouse = Warehouse(spark, output_dir)
-    for size in (1, 2, 3):
-        warehouse.replace("survivor", spark.range(size))
-        with pytest.raises(Exception, match="disk full"):
-            warehouse.replace(
-                "survivor", spark.range(9).where("id < 8 OR raise_error('disk full') IS NULL")
-            )
-        assert warehouse.read("survivor").count() == spark.table("survivor").count() == size
-
-
-def test_every_value_gets_a_partition_that_filters_prune(spark, output_dir):
-    values = ["2023_Q1", "2023_Q2", "2023 Q3", "007", "", " ", None, "a/b=%20:", "é", "L" * 300]
-    values.append("__HIVE_DEFAULT_PARTITION__")
-    given = spark.createDataFrame([(value, 1) for value in values], "quarter string, amount int")
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.replace("divided", given)
-    stored = warehouse.replace("divided", given, divide_by="quarter")
-    assert len(list(Path(output_dir).glob("divided/*/quarter_folder=*"))) == len(values)
-    for table in (stored, spark.table("divided")):
-        assert rows(table) == rows(given)
-        chosen = table.where("quarter IN ('2023 Q3', '')")
-        assert rows(chosen) == [("", 1), ("2023 Q3", 1)]
-        plan = spark._jvm.PythonSQLUtils.explainString(chosen._jdf.queryExecution(), "formatted")
-        assert re.search(r"PartitionFilters: .*2023 Q3", plan)
-    warehouse.drop("divided")
-    assert not any(map(spark.catalog.tableExists, ("divided", "divided_parts")))
-
-
-@pytest.mark.parametrize("name", ["", "..", "../input", "a b", "x;y"])
-def test_a_table_name_cannot_leave_the_output_folder(spark, output_dir, name):
-    with pytest.raises(ValueError, match="not a valid table name"):
-        Warehouse(spark, output_dir).replace(name, spark.range(1))
-
-
-def test_a_relative_output_folder_is_taken_from_the_working_folder(spark, tmp_path):
-    Warehouse(spark, os.path.relpath(tmp_path / "out")).replace("ids", spark.range(2))
-    assert read_published(Folder(spark, tmp_path / "out/ids")).count() == 2
-
-
-def test_only_a_warehouses_own_table_is_dropped(spark, tmp_path):
-    own, other = (Warehouse(spark, tmp_path / name) for name in ("my output", "elsewhere"))
-    own.replace("namesake", spark.range(2))
-    other.drop("namesake")
-    assert spark.catalog.tableExists("namesake")
-    own.drop("namesake")
-    assert not spark.catalog.tableExists("namesake")
-
-
-def test_a_half_written_table_is_refused(spark, output_dir):
-    Path(output_dir, "rates").mkdir(parents=True)
-    with pytest.raises(FileNotFoundError):
-        Warehouse(spark, output_dir).read("rates")
+@pytest.mark.parametrize("writer", ["spark", "\n", "\r\n"])
+def test_any_text_comes_back_from_csv_unchanged(spark, tmp_path, writer):
+    texts = [*BRANDS, None, " a ", "\t", "#", "\\", '\\"', '"', '""', ","]
+    texts += ["a\nb", "\r", "c\r\n\nd\n"]
+    amounts = [1e-300, -0.1, None, math.inf, -math.inf, 1e8]
+    brands = [text and text.rstrip("\r\0") for text in texts] if writer == "\r\n" else texts
+    sales = [*zip(brands, texts, amounts * 9), *[(None, None, None)] * 2]
+    given = table(spark, "market_sales", records("market_sales", *sales))
+    if writer == "spark":
+        write_csv(given, Folder(spark, tmp_path))
+    else:
+        with (tmp_path / "market.csv").open("w", newline="", encoding="utf-8") as file:
+            lines = csv.writer(file, quoting=csv.QUOTE_NOTNULL, lineterminator=writer)
+            lines.writerows(row[::-1] for row in [given.columns, *sales])
+    assert rows(read_csv(spark, str(tmp_path), "market_sales")) == rows(given)
+
+
+def test_reports_per_group_replace_all_earlier_ones(spark, tmp_path):
+    for names in (["old", "a/b"], ["a/b", "é", ""]):
+        reports = spark.createDataFrame([(x, n) for x in names for n in (1, 2)], ["name", "n"])
+        write_csv_reports(reports, Folder(spark, tmp_path), "name")
+    found = [sorted(csv.reader(file.read_text().splitlines())) for file in data_files(tmp_path)]
+    assert sorted(found) == sorted(sorted([["name", "n"], [x, "1"], [x, "2"]]) for x in names)
+
+
+def test_a_fingerprint_follows_the_files_and_the_query_behind_a_table(spark, tmp_path):
+    stored = spark.range(4).selectExpr("id", "'a/b}' AS kind")
+    stored.write.saveAsTable("stamped", partitionBy="kind", path=f"{tmp_path}/odd folder 100%")
+
+    def of_view(condition):
+        spark.sql(f"CREATE OR REPLACE VIEW stamped_view AS SELECT * FROM stamped WHERE {condition}")
+        return fingerprint(spark.table("stamped_view"))
+
+    first = of_view("kind != '#1'")
+    assert first == fingerprint(spark.newSession().table("stamped_view"))
+    others = [of_view("kind != '#2'"), of_view("id < (SELECT max(id) FROM stamped)")]
+    assert first == of_view("kind != '#1'")
+    spark.sql("INSERT INTO stamped VALUES (9, 'c')")
+    assert len({first, *others, of_view("kind != '#1'")} - {None}) == 4
+    assert of_view("rand() < 0.5") is None
+    assert of_view("id < (SELECT max(id) FROM range(3))") is None
 
 
 def test_a_report_never_replaces_other_files(spark, tmp_path):
@@ -179,31 +138,3 @@ def test_a_job_given_only_an_output_folder_keeps_its_scratch_there(
 
     assert all(f"{output_dir}/scratch-" in file for file in job(spark, "unused", output_dir))
     assert not list(Path(output_dir).iterdir())
-
-
-def test_versions_upsert_and_withdraw_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
-    stored, expected = versioned.VersionedTable(Folder(spark, tmp_path), ["key"]), {}
-    for version, changes in enumerate([{1: 1, 2: 2, 3: 3}, {2: 0}, {1: 5, 3: 0}, {2: 7}, {4: 4}]):
-        values = spark.sql(f"SELECT inline(array({str(list(changes.items()))[1:-1]}))")
-        stored.upsert(stored.next_version(), values.toDF("key", "value"), keep=F.col("value") > 0)
-        before, expected = expected, {k: v for k, v in (expected | changes).items() if v > 0}
-        assert dict(rows(stored.read())) == expected
-        revised = stored.before_and_after(stored.touched_keys(version), version, "sign")
-        assert rows(revised) == sorted(
-            (key, state[key], sign)
-            for state, sign in ((before, -1), (expected, 1))
-            for key in changes.keys() & state
-        )
-    assert dict(rows(stored.read(1))) == {1: 1, 3: 3}
-    assert rows(spark.read.parquet(f"{tmp_path}/0000000004"), "key") == [(4,)]
-    with pytest.raises(ValueError, match="already past version 0"):
-        stored.upsert(0, stored.read())
-
-
-def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
-    stored = versioned.VersionedTable(Folder(spark, tmp_path), ["id"])
-    stored.upsert(0, spark.range(2))
-    with pytest.raises(Exception, match="disk full"):
-        stored.upsert(1, spark.range(9).where("id < 8 OR raise_error('disk full') IS NULL"))
-    assert rows(stored.read()) == [(0,), (1,)] and stored.next_version() == 1

@@ -2,20 +2,24 @@
 
 import random
 from datetime import timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_same, rows, sql_result
+from tests.comparison import assert_same, data_files, rows, sql_result
 from tests.samples import START, arrow_table, feature, line, messy_tables, table, write_tables
 from tillmark.plans import streams
+from tillmark.sources.catalog import CatalogTable
 from tillmark.sources.files import Folder
-from tillmark.sources.versioned import VersionedTable
+from tillmark.sources.readers import Sources
 from tillmark.streaming import purchases
 from tillmark.streaming.feeds import follow_folder
 from tillmark.streaming.predictions import LiveLeaders
 
+COMMITS = "live_weekly_sales/checkpoint/commits"
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -109,17 +113,18 @@ def test_a_crash_in_a_batch_neither_loses_nor_doubles_rows(
 ):
     tables = messy_tables()
     random.Random(0).shuffle(tables["purchase_lines"])
-    input_dir, upsert = write_tables(tmp_path / "input", **tables), VersionedTable.upsert
+    input_dir, overwrite = write_tables(tmp_path / "input", **tables), CatalogTable.overwrite
+    result_writes = count()
 
-    def failing_upsert(stored, version, *arguments, **options):
-        is_doomed = version == 1 and stored.folder.path.endswith(("rate/table", "counts/table"))
+    def failing_overwrite(stored, *arguments):
+        is_doomed = stored.folder.path.endswith("/table") and next(result_writes) == 1
         if crash_after_write or not is_doomed:
-            upsert(stored, version, *arguments, **options)
+            overwrite(stored, *arguments)
         if is_doomed:
             raise OSError("storage went away")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "upsert", failing_upsert)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(CatalogTable, "overwrite", failing_overwrite)
         job(spark, input_dir, output_dir)
     assert_same(job(spark, input_dir, output_dir), sql_result(input_dir, job.__name__))
 
@@ -137,30 +142,62 @@ def test_a_replay_takes_in_new_files_whatever_their_number(
         assert rows(weekly, "line_count") == [(len(list(files.iterdir())),)]
 
 
-@pytest.mark.parametrize(("limit", "versions"), [({}, 2), ({"max_batch_bytes": 8000}, 4)])
+@pytest.mark.parametrize(("limit", "batches"), [({}, 2), ({"max_batch_bytes": 8000}, 4)])
 def test_one_file_gives_several_batches_of_bounded_size(
-    spark, tmp_path, output_dir, limit, versions
+    spark, tmp_path, output_dir, limit, batches
 ):
     input_dir = write_tables(tmp_path, purchase_lines=[line(n, n, "A") for n in range(8)])
     weekly = streams.stream_weekly_brand_sales(spark, input_dir, output_dir, batches=2, **limit)
     assert rows(weekly, "line_count") == [(8,)]
-    assert len(Folder(spark, f"{output_dir}/live_weekly_sales/table").children()) == versions
+    assert len(Folder(spark, f"{output_dir}/{COMMITS}").children()) == batches
+
+
+def test_files_no_larger_than_a_batch_are_read_where_they_lie(spark, tmp_path, output_dir):
+    files = tmp_path / "purchase_lines.parquet"
+    files.mkdir()
+    for n in range(4):
+        pq.write_table(arrow_table("purchase_lines", [line(n, n, "A")]), files / f"{n}.parquet")
+    weekly = streams.stream_weekly_brand_sales(spark, str(tmp_path), output_dir, batches=2)
+    assert rows(weekly, "line_count") == [(4,)]
+    assert len(Folder(spark, f"{output_dir}/{COMMITS}").children()) == 2
+    copies = (file for file in data_files(output_dir) if file.parent.name.startswith("over-"))
+    assert not sum(pq.read_metadata(file).num_rows for file in copies)
+
+
+def test_a_stream_follows_a_catalog_table_until_it_is_overwritten(spark, tmp_path, output_dir):
+    def buyers_after(mode, *lines):
+        writer = table(spark, "purchase_lines", lines).write.partitionBy("fis_quarter_id")
+        writer.saveAsTable("landed_lines", mode=mode, path=str(tmp_path / "landed"))
+        sources = Sources(tables={"purchase_lines": "landed_lines"})
+        streams.stream_repeat_rate(spark, sources, output_dir, prefix="followed_", batches=1)
+        return rows(spark.table("followed_live_repeat_rate"), "fis_quarter_id", "brand_hhs")
+
+    assert buyers_after("append", line(1, 1, "A")) == [("2023Q1", 1)]
+    late = [line(2, 2, "A"), line(2, 3, "A", quarter="2023Q2")]
+    assert buyers_after("append", *late) == [("2023Q1", 2), ("2023Q2", 1)]
+    with pytest.raises(RuntimeError, match="changed since its replay began"):
+        buyers_after("overwrite", *late)
 
 
 @pytest.mark.parametrize("live_table", [purchases.LiveRepeatRates, purchases.LiveExposure])
-def test_a_batch_neither_reads_nor_writes_other_quarters(spark, deliver, tmp_path, live_table):
-    deliver(live_table, [line(1, 1, "A"), line(2, 2, "A", quarter="2023Q2")])
-    stored = set(tmp_path.glob("live/**/part-*"))
-    others = {file: file.read_bytes() for file in stored if "2023Q2" in str(pq.read_table(file))}
+def test_a_batch_reads_only_its_buckets_of_its_own_quarter(spark, deliver, tmp_path, live_table):
+    deliver(live_table, [*(line(n, n, "A") for n in range(20)), line(2, 2, "A", quarter="2023Q2")])
+    stored = data_files(tmp_path / "live")
+
+    def is_unrelated(file):
+        households = pq.read_table(file).to_pydict().get("hshd_id", [3])
+        return "2023Q2" in str(file) or 3 not in households
+
+    others = {file: file.read_bytes() for file in filter(is_unrelated, stored)}
     for file in others:
         file.write_bytes(b"deliberately corrupted for the test")
-    deliver(live_table, [line(3, 3, "A")])
+    deliver(live_table, [line(3, 99, "A", qty=-1), line(3, 98, "B", store=2)])
     for file, content in others.items():
         file.write_bytes(content)
     revised = live_table(Folder(spark, tmp_path / "live")).read()
-    assert [row[2:4] for row in rows(revised)] == [("2023Q1", 2), ("2023Q2", 1)]
-    written = {file.parent.name for file in set(tmp_path.glob("live/**/part-*")) - stored}
-    assert len(written) == 1 and others and not list(tmp_path.glob("live/checkpoint/state"))
+    expected = [("A", "2023Q1", 20), ("A", "2023Q2", 1), ("B", "2023Q1", 1)]
+    assert [row[1:4] for row in rows(revised)] == expected
+    assert any("2023Q1" in str(file) for file in others)
 
 
 def test_a_replayed_table_that_was_rewritten_is_refused(spark, tmp_path, output_dir):

@@ -82,6 +82,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
             return
         case bool():
             kind = {"action": argparse.BooleanOptionalAction}
+        case None if name == "slices":
+            kind = {"action": "append", "nargs": 2, "metavar": ("CATEGORY", "QUARTER")}
+        case ():
+            kind = {"nargs": "+"}
         case tuple():
             kind = {"type": type(default[0]), "nargs": len(default)}
         case datetime():

@@ -1,6 +1,6 @@
 """Predictions: making them on the cluster, and keeping track of those made elsewhere."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -38,6 +38,18 @@ def predict_scores(
     return df.withColumn("prediction", predict(F.array(*values)))
 
 
+def predict_with_each(
+    features: DataFrame, models: Mapping[str, Transformer | PredictorFactory]
+) -> DataFrame:
+    """Every row's prediction under each of the named models, in one scan and without a shuffle."""
+    scored, answers = features.select(ROW_ID, *MODEL_INPUTS), []
+    for number, (name, model) in enumerate(models.items()):
+        scored = predict_scores(scored, model).withColumnRenamed("prediction", f"_model_{number}")
+        answers.append(F.struct(F.lit(name).alias(MODEL), F.col(f"_model_{number}").alias("value")))
+    listed = F.array(*answers).cast(f"array<struct<{MODEL}:string,prediction:double>>")
+    return scored.select(ROW_ID, F.inline(listed))
+
+
 def score_additive_models(features: DataFrame, terms: DataFrame) -> DataFrame:
     """Every row's prediction under each model of a table of piecewise linear terms.
 
@@ -58,11 +70,11 @@ def score_additive_models(features: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def attach_predictions(
-    df: DataFrame, predictions: DataFrame, keys: Sequence[str] = (ROW_ID,)
+    df: DataFrame, predictions: DataFrame, keys: Sequence[str] = (ROW_ID,), also: Iterable[str] = ()
 ) -> DataFrame:
-    """The rows that have a finite prediction, which is added as ``predicted_score``."""
+    """Each row with each finite prediction for it, as ``predicted_score``, and its ``also``."""
     require_columns(predictions, (*keys, "prediction"), "predictions")
-    scores = predictions.select(*keys, finite("prediction").alias("predicted_score"))
+    scores = predictions.select(*keys, *also, finite("prediction").alias("predicted_score"))
     return df.join(scores.where(filled("predicted_score")), list(keys))
 
 
@@ -79,11 +91,11 @@ def current_predictions(runs: DataFrame, keys: Sequence[str] = (MODEL, ROW_ID))
     )
 
 
-def prediction_leaders(current: DataFrame, count: int = 10) -> DataFrame:
-    """Each model's most promising brands per category."""
-    order = [F.desc("prediction"), BRAND, ROW_ID]
-    leaders = top_rows(current, count, order, [MODEL, CATEGORY], "leader_rank")
-    return leaders.select(MODEL, CATEGORY, "leader_rank", ROW_ID, BRAND, "prediction")
+def prediction_leaders(current: DataFrame, count: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Each model's most promising brands per category, and per ``by`` group within it."""
+    order, board = [F.desc("prediction"), BRAND, ROW_ID], [MODEL, CATEGORY, *by]
+    leaders = top_rows(current, count, order, board, "leader_rank")
+    return leaders.select(*board, "leader_rank", ROW_ID, BRAND, "prediction")
 
 
 def _packed_models(terms: DataFrame) -> DataFrame:

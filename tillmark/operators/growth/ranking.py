@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, CATEGORY, OUTCOMES, ROW_ID
+from tillmark.columns import BRAND, CATEGORY, MODEL, OUTCOMES, ROW_ID
 from tillmark.functions.aggregates import spread
 from tillmark.functions.numeric import at_decimals, edges_below, flag, ratio
 from tillmark.functions.predicates import filled
@@ -54,10 +54,11 @@ def composite_score(
     measures: Sequence[str] = (GAIN, GROWTH),
     weights: Sequence[float] = (0.5, 0.5),
     by: Sequence[str] = (),
+    constant: float | None = None,
 ) -> DataFrame:
     """Add the weighted sum of two measures' z-scores, or the first alone where the second is 0.
 
-    No rows are left if either measure is constant.
+    ``constant`` is the z-score of a measure that does not vary. Without it, no rows are left then.
     """
     first_measure, second_measure = measures
     first_weight, second_weight = weights
@@ -65,6 +66,7 @@ def composite_score(
     blend = first_weight * first + second_weight * second
     return (
         standardize(df, {"_first": first_measure, "_second": second_measure}, by)
+        .withColumns({z: F.coalesce(z, F.lit(constant)) for z in ("_first", "_second")})
         .where(filled("_first", "_second"))
         .withColumn(name, F.when(at_decimals(second) == 0, first).otherwise(blend))
         .drop("_first", "_second")
@@ -73,7 +75,7 @@ def composite_score(
 
 def global_rank(df: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the position by descending score, and ``ranked_rows``, the number of positions."""
-    order = [at_decimals(score).desc(), *TIE_BREAK]
+    order = [at_decimals(score).desc(), *(key for key in TIE_BREAK if key in df.columns)]
     return with_position(df.drop("ranked_rows"), order, by, name, "ranked_rows")
 
 
@@ -136,7 +138,7 @@ def predicted_winners(
 
     The model may pick as many winners as the actual ranking has.
     """
-    predicted = attach_predictions(ranking, predictions)
+    predicted = attach_predictions(ranking, predictions, also=set(by) - set(ranking.columns))
     ranked = global_rank(predicted, "predicted_score", "pred_rank", by)
     return flag_winners(ranked, "pred_rank", "predicted_winner")
 
@@ -159,6 +161,13 @@ def backtest_with_category_ranks(ranking: DataFrame, predictions: DataFrame) ->
     return category_rank(scored, "predicted_score", "pred_category_rank")
 
 
+def backtest_each_model(ranking: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The predicted side of a backtest for every model in ``predictions``, all in two sorts."""
+    ranked = predicted_winners(ranking, predictions, [MODEL])
+    scored = quantile_bucket(ranked, "predicted_score", "pred_rank", "pred_quintile", by=[MODEL])
+    return category_rank(scored, "predicted_score", "pred_category_rank", [MODEL])
+
+
 def reweighted_ranking(
     ranking: DataFrame, measures: Sequence[str], weights: Sequence[float]
 ) -> DataFrame:

@@ -36,6 +36,12 @@ _PREDICTIVE_VALUES = {
     "Failure-Good": ("fn", "tn + fn"),
 }
 _ACCURACY = {"Overall Accuracy Rate": ("tp + tn", _ALL), "Overall Error Rate": ("fp + fn", _ALL)}
+_REPORT = _CELLS | _CLASS_RATES | _PREDICTIVE_VALUES | _ACCURACY
+
+
+def with_classification(scored: DataFrame) -> DataFrame:
+    """Add each row's cell of the confusion matrix: ``TP``, ``FP``, ``FN`` or ``TN``."""
+    return scored.withColumn("classification", _class_label())
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +72,13 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 def confusion_report(scored: DataFrame) -> DataFrame:
     """Cells, class rates, predictive values and accuracy: always 14 rows."""
-    return _report(scored, _CELLS | _CLASS_RATES | _PREDICTIVE_VALUES | _ACCURACY)
+    return _report(scored, _REPORT)
+
+
+def confusion_reports(scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """A ``confusion_report`` for each row of ``groups``, also for those without a scored row."""
+    counts = groups.join(confusion_counts(scored, groups.columns), groups.columns, "left")
+    return _stack_lines(counts.fillna(0), _REPORT, groups.columns)
 
 
 def group_performance(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -217,11 +229,15 @@ def _is_class(name: str) -> Column:
 
 
 def _report(scored: DataFrame, lines: Mapping[str, tuple[str, str]]) -> DataFrame:
+    return _stack_lines(confusion_counts(scored), lines)
+
+
+def _stack_lines(
+    counts: DataFrame, lines: Mapping[str, tuple[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
     rows = ", ".join(f"'{label}', {value}, {total}" for label, (value, total) in lines.items())
-    stacked = confusion_counts(scored).selectExpr(
-        f"stack({len(lines)}, {rows}) AS (classification, value, total)"
-    )
-    return stacked.withColumn("percentage", ratio("value", "total"))
+    stacked = f"stack({len(lines)}, {rows}) AS (classification, value, total)"
+    return counts.selectExpr(*by, stacked).withColumn("percentage", ratio("value", "total"))
 
 
 def _profile(measures: Sequence[str]) -> list[Column]:

@@ -39,6 +39,11 @@ def trailing_windows(calendar: DataFrame, length: int) -> DataFrame:
     return numbered.select(WEEK, F.explode(ends).alias("window_end"))
 
 
+def latest_weeks(calendar: DataFrame, count: int) -> list[int]:
+    """The calendar's last ``count`` weeks, the latest first."""
+    return [week for (week,) in calendar.select(WEEK).distinct().orderBy(F.desc(WEEK)).take(count)]
+
+
 def comparison_weeks(calendar: DataFrame) -> DataFrame:
     """The weeks of the first fiscal year (the pre-period) and of the last (the target).
 

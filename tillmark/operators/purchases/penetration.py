@@ -1,6 +1,8 @@
 """Penetration: a brand's buyers among the households that shopped where and when it sold."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.columns import (
@@ -38,27 +40,31 @@ def household_store_weeks(baskets: DataFrame) -> DataFrame:
 
 
 def exposed_households(
-    brand_weeks: DataFrame, household_weeks: DataFrame, grid: DataFrame | None = None
+    brand_weeks: DataFrame,
+    household_weeks: DataFrame,
+    grid: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per brand and quarter, exactly how many households shopped a store-week in which it sold.
 
     A purchase in any category exposes a household, so ``grid`` restricts only the brands. Repeated
-    rows change nothing on either side, and null stores and weeks match nothing.
+    rows change nothing on either side, and null stores and weeks match nothing. ``by`` names
+    columns that divide the households, to be counted apart.
 
     Joining the two sides would give brands times households rows for every store-week. Instead each
     store-week's shelf becomes a bitset, every household ORs the shelves it walked past, and the
     bits are summed over households. A visit then costs one row per 512 items of the assortment,
-    however busy its store is.
+    however busy its store is. Visits that are bucketed by store-week are joined where they lie.
     """
     on_sale = within_grid(brand_weeks.where(filled(*STORE_WEEK)), grid)
     slots = materialize(_item_slots(on_sale))
     seen = (
         household_weeks.join(_shelves(on_sale, slots), list(STORE_WEEK))
-        .groupBy(QUARTER, HOUSEHOLD, "block")
+        .groupBy(QUARTER, *by, HOUSEHOLD, "block")
         .agg(*(F.bit_or(word).alias(word) for word in _WORDS))
     )
-    counts = _count_bits(seen).where(F.col("tot_hhs") > 0)
-    return counts.join(slots, [QUARTER, "slot"]).select(*BRAND_QUARTER, "tot_hhs")
+    counts = _count_bits(seen, [QUARTER, *by]).where(F.col("tot_hhs") > 0)
+    return counts.join(slots, [QUARTER, "slot"]).select(*BRAND_QUARTER, *by, "tot_hhs")
 
 
 def exposure(baskets: DataFrame, grid: DataFrame | None = None) -> DataFrame:
@@ -90,21 +96,30 @@ def buyer_rollup(baskets: DataFrame) -> DataFrame:
     rows, at most one per item and quarter, are brought together first. Its distinct count at all
     six levels is then local, where grouping sets would shuffle six copies.
     """
-    levels = [
-        F.struct(*(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in BRAND_QUARTER))
-        for product in (ITEM, [CATEGORY], [])
-        for kept in ([*product, QUARTER], product)
-    ]
     sums = [money(F.sum("spend")).alias("spend"), F.sum("units").alias("units")]
     totals = (
         baskets.groupBy(*BRAND_QUARTER, HOUSEHOLD)
         .agg(*sums)
         .repartition(HOUSEHOLD)
-        .select(HOUSEHOLD, "spend", "units", F.inline(F.array(*levels)))
+        .select(HOUSEHOLD, "spend", "units", rollup_keys())
         .groupBy(*BRAND_QUARTER)
         .agg(F.count_distinct(HOUSEHOLD).alias("households"), *sums)
     )
-    # No level of a period has more buyers than the whole chain.
+    return with_chain_penetration(totals)
+
+
+def rollup_keys() -> Column:
+    """A generator of the six keys that a brand-quarter counts under; null stands for "all"."""
+    levels = [
+        F.struct(*(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in BRAND_QUARTER))
+        for product in (ITEM, [CATEGORY], [])
+        for kept in ([*product, QUARTER], product)
+    ]
+    return F.inline(F.array(*levels))
+
+
+def with_chain_penetration(totals: DataFrame) -> DataFrame:
+    """Add each level's ``households`` over the chain's, which no level of a period exceeds."""
     chain_households = F.max("households").over(Window.partitionBy(QUARTER))
     return totals.withColumn("penetration", ratio("households", chain_households))
 
@@ -155,15 +170,15 @@ def _shelves(on_sale: DataFrame, slots: DataFrame) -> DataFrame:
     return bits.groupBy(*STORE_WEEK, "block").agg(*map(F.expr, words))
 
 
-def _count_bits(seen: DataFrame) -> DataFrame:
-    """Per quarter and slot, the number of bitsets in which it is set."""
+def _count_bits(seen: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and slot, the number of bitsets in which it is set."""
     sums = ", ".join(f"sum(shiftright(bits, {bit}) & 1)" for bit in range(_WORD_BITS))
     slot = F.col("block") * _BLOCK_BITS + F.col("word") * _WORD_BITS + F.col("bit")
     return (
-        seen.select(QUARTER, "block", F.posexplode(F.array(*_WORDS)).alias("word", "bits"))
+        seen.select(*by, "block", F.posexplode(F.array(*_WORDS)).alias("word", "bits"))
         .where(F.col("bits") != 0)
-        .groupBy(QUARTER, "block", "word")
+        .groupBy(*by, "block", "word")
         .agg(F.expr(f"array({sums})").alias("counts"))
         .select("*", F.posexplode("counts").alias("bit", "tot_hhs"))
-        .select(QUARTER, slot.alias("slot"), "tot_hhs")
+        .select(*by, slot.alias("slot"), "tot_hhs")
     )

@@ -75,7 +75,7 @@ def resample_weights(lots: np.ndarray, resamples: int) -> np.ndarray:
     """How often each household (row) counts in each resample (column). Column 0 is as observed."""
     steps = np.arange(resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     bits = lots.view(np.uint64)[:, None] + steps
-    # The mixing rounds of the SplitMix64 generator.
+    # The mixing steps of the SplitMix64 generator.
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         bits = (bits ^ bits >> shift) * np.uint64(factor)
     draws, weights = (bits >> 32).astype(np.uint32), np.zeros(bits.shape, np.uint8)

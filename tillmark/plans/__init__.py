@@ -3,7 +3,8 @@
 The input folder holds one Parquet file or folder per table, named ``<table>.parquet``. In its
 place, ``sources.readers.Sources`` can name catalog tables, queries or a database. Jobs also take
 ``output_dir`` and a table name ``prefix`` and publish there; without ``output_dir`` their tables
-last only as long as the application. Reports publish nothing.
+last only as long as the application. A job that is given ``quarters`` reads only their lines and
+replaces only their partitions. Reports publish nothing.
 
 ``sql/`` restates every exactly defined result in plain SQL, as a readable definition and a test.
 """

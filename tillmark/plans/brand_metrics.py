@@ -1,21 +1,30 @@
 """The one run that produces all purchase metrics and merges them per brand and quarter."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans.inputs import Inputs
-from tillmark.plans.steps import publish_brand_metrics
+from tillmark.plans.stages import Stages
 from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse
 
 
 @clears_scratch
 def brand_metrics_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    quarters: Sequence[str] = (),
+    run_id: str | None = None,
 ) -> DataFrame:
     """Publish loyalty, repeat rates, exposure and substitution, and merge them per brand-quarter.
 
-    Every table is stamped with the input files it was built from. A run that is started again keeps
-    the tables with the current stamp and builds the rest, so it goes on where it stopped, and
-    starts over if an input has changed.
+    Every table is stamped with the files and queries it was built from, or else with ``run_id``. A
+    run that is started again keeps the tables with the current stamp and builds the rest, so it
+    goes on where it stopped, and starts over if an input has changed.
     """
-    return publish_brand_metrics(Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix))
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    return Stages(inputs, Warehouse(spark, output_dir, prefix), run_id).brand_metrics()

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillmark.plans import (
     assortment,
+    backtesting,
     brand_metrics,
+    buyers,
     estimates,
     growth,
     households,
@@ -17,6 +19,7 @@ from tillmark.plans import (
     penetration,
     publishing,
     repeat,
+    republishing,
     streams,
     substitution,
     validation,
@@ -28,15 +31,18 @@ _MODULES = (
     loading,
     brand_metrics,
     publishing,
+    republishing,
     loyalty,
     repeat,
     penetration,
+    buyers,
     substitution,
     assortment,
     households,
     growth,
     validation,
     modeling,
+    backtesting,
     estimates,
     streams,
 )

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.columns import ITEM, MODEL_INPUTS, OUTCOMES, QUARTER, ROW_ID
+from tillmark.models.shipping import load_model
 from tillmark.operators.growth import eligibility, like_for_like, prospects, ranking
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.market import MARKET_SALES
@@ -37,13 +37,14 @@ def growth_backtest_job(
 
     Replaces ``growth_backtest``, which also keeps the brands' sales; every validation report
     takes it as ``backtest_path``. ``market_csv`` stands in for the market sales table, and the
-    saved pipeline at ``model_path`` for the table of predictions.
+    model at ``model_path`` for the table of predictions: a saved MLlib pipeline, or an ONNX, pickle
+    or JSON file.
     """
     inputs = Inputs(spark, input_dir, rules, market_csv)
     if model_path is None:
         predictions = inputs.table("brand_predictions")
     else:
-        predictions = predict_scores(inputs.eligible(), PipelineModel.load(model_path))
+        predictions = predict_scores(inputs.eligible(), load_model(spark, model_path))
     scored = ranking.backtest_with_category_ranks(inputs.ranking(), predictions)
     stored = Warehouse(spark, output_dir, prefix).replace("growth_backtest", scored)
     return stored.select(

@@ -1,9 +1,10 @@
 """The input tables of one job, and the relations that many plans derive from them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.columns import QUARTER
 from tillmark.functions.predicates import filled
@@ -15,32 +16,51 @@ from tillmark.operators.growth.eligibility import (
 )
 from tillmark.operators.growth.market import MARKET_COLUMNS, market_totals
 from tillmark.operators.growth.ranking import RANKED_COLUMNS, growth_ranking
+from tillmark.operators.purchases import buyer_sets
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
 from tillmark.operators.substitution import counts
 from tillmark.operators.substitution.scores import substitution_scores
+from tillmark.sources.csv_files import read_csv
 from tillmark.sources.files import Folder
-from tillmark.sources.readers import Sources, read_csv, read_table
+from tillmark.sources.readers import Sources, read_table
+from tillmark.sources.scratch import materialize
 from tillmark.sources.warehouse import read_published
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A job's inputs. Market sales come from the headed CSV at ``market_csv`` if that is given."""
+    """A job's inputs. Market sales come from the headed CSV at ``market_csv`` if that is given.
+
+    Given ``quarters``, the lines and the slices to report are only those of these quarters.
+    """
 
     spark: SparkSession
     input_dir: str | Sources
     rules: GrowthRules = DEFAULT_RULES
     market_csv: str | None = None
-
-    def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-        """An input table, refused if it lacks one of the columns."""
-        return read_table(self.spark, self.input_dir, name, columns)
-
-    def lines(self, columns: Iterable[str] | None = None) -> DataFrame:
-        """The till lines."""
-        return self.table("purchase_lines", columns)
+    quarters: Sequence[str] = ()
+
+    def table(self, name: str, columns: Iterable[str] | None = None, **how: object) -> DataFrame:
+        """An input table, refused if it lacks one of the columns. See ``read_table``."""
+        return read_table(self.spark, self.input_dir, name, columns, **how)
+
+    def scope(self) -> DataFrame | None:
+        """The ``quarters`` as rows, which are what a job replaces; ``None`` for all."""
+        if not self.quarters:
+            return None
+        return self.spark.range(1).select(F.explode(F.lit(list(self.quarters))).alias(QUARTER))
+
+    def lines(
+        self,
+        columns: Iterable[str] | None = None,
+        needed: DataFrame | None = None,
+        strict: bool = False,
+    ) -> DataFrame:
+        """The till lines. A database is asked only for the ``needed`` quarters or slices."""
+        needed = self.scope() if needed is None else needed
+        return self._in_scope(self.table("purchase_lines", columns, strict=strict, needed=needed))
 
     def loyalty_lines(self, period: str | None = QUARTER) -> DataFrame:
         """The till lines with the columns that loyalty needs."""
@@ -52,21 +72,29 @@ class Inputs:
 
     def grid(self) -> DataFrame:
         """The category-quarters to report."""
-        return slice_grid(self.table("category_universe"))
+        return self._in_scope(slice_grid(self.table("category_universe")))
 
-    def baskets(self) -> DataFrame:
+    def baskets(self, needed: DataFrame | None = None) -> DataFrame:
         """The purchases: lines netted per basket and brand."""
-        return basket_rollup(self.lines(PURCHASE_COLUMNS))
+        return basket_rollup(self.lines(PURCHASE_COLUMNS, needed))
+
+    def buyer_bitmaps(self, bitmaps_path: str | None = None) -> DataFrame:
+        """Each item's weekly buyers as bitmaps, read from a path if given one."""
+        if bitmaps_path is not None:
+            return read_published(Folder(self.spark, bitmaps_path))
+        purchases = materialize(buyer_sets.weekly_purchases(self.baskets()))
+        return buyer_sets.weekly_bitmaps(purchases, buyer_sets.number_households(purchases))
 
     def purchases_in_scope(self, grid: DataFrame | None = None) -> DataFrame:
         """The purchases of brands in scope for substitution. Other lines are never shuffled."""
-        scope = within_grid(self.table("brand_universe"), grid)
-        return counts.rollup_by_basket(counts.in_universe(self.lines(PURCHASE_COLUMNS), scope))
+        lines = self.lines(PURCHASE_COLUMNS, grid)
+        return counts.rollup_by_basket(counts.in_universe(lines, self._universe(grid)))
 
     def scored_pairs(self, min_xy: int = 1) -> DataFrame:
         """The substitute pairs of the requested slices. Brands pass the shuffles as integers."""
-        brands = counts.number_brands(within_grid(self.table("brand_universe"), self.grid()))
-        lines = counts.with_brand_ids(self.lines(PURCHASE_COLUMNS), brands)
+        grid = self.grid()
+        brands = counts.number_brands(self._universe(grid))
+        lines = counts.with_brand_ids(self.lines(PURCHASE_COLUMNS, grid), brands)
         scored = substitution_scores(counts.rollup_by_basket(lines), min_xy)
         return counts.with_brand_names(scored, brands)
 
@@ -97,3 +125,9 @@ class Inputs:
     def training_brands(self) -> DataFrame:
         """The earlier cohort's brands to learn from. The market data does not cover them."""
         return distributed_brands(self.table("brand_history"), self.rules)
+
+    def _universe(self, grid: DataFrame | None) -> DataFrame:
+        return within_grid(self.table("brand_universe", needed=grid), grid)
+
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(QUARTER).isin(list(self.quarters))) if self.quarters else rows

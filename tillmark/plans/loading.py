@@ -1,5 +1,7 @@
 """Jobs that take in raw deliveries, keep what is usable and quarantine the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans.inputs import Inputs
@@ -10,14 +12,20 @@ from tillmark.sources.warehouse import Warehouse
 
 @clears_scratch
 def purchase_lines_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Store usable till lines by quarter, quarantine the rest, and reconcile the totals.
 
     Replaces ``accepted_lines`` and ``quarantined_lines``, and ``load_totals`` with what they hold
     per quarter and status. Unlike the metric jobs, it takes only the declared column types.
     """
-    return load_lines(Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix))
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    return load_lines(inputs, Warehouse(spark, output_dir, prefix))
 
 
 @clears_scratch

@@ -1,14 +1,18 @@
 """Loyalty: the scorecard job and the reports around it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import BRAND, HOUSEHOLD, ITEM, SLICE
 from tillmark.operators.purchases import dynamics, loyalty
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse
 
 
+@clears_scratch
 def loyalty_scorecard_job(
     spark: SparkSession,
     input_dir: str,
@@ -16,10 +20,13 @@ def loyalty_scorecard_job(
     *,
     prefix: str = "",
     table: str = tables.LOYALTY_SCORECARD,
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Publish each brand's quarterly loyalty metrics, indexed to its category's average."""
-    scorecard = loyalty.indexed_scorecard(Inputs(spark, input_dir).loyalty_lines())
-    return Warehouse(spark, output_dir, prefix).replace(table, scorecard)
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    scorecard = loyalty.indexed_scorecard(inputs.loyalty_lines())
+    warehouse = Warehouse(spark, output_dir, prefix)
+    return warehouse.replace(table, scorecard, tables.BY_QUARTER, inputs.scope())
 
 
 def household_brand_summary(

@@ -12,9 +12,8 @@ from tillmark.operators.growth.predictions import predict_scores, score_additive
 from tillmark.operators.growth.ranking import growth_ranking, growth_scores
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.scratch import clears_scratch
-from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.deliveries import PREDICTION_KEY, daily_deliveries, merge_predictions
+from tillmark.streaming.deliveries import daily_deliveries, merge_predictions
 
 
 def model_batch_scoring(
@@ -27,16 +26,16 @@ def model_batch_scoring(
     return Warehouse(spark, output_dir, prefix).replace("model_predictions", predictions)
 
 
+@clears_scratch
 def prediction_runs_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
 ) -> DataFrame:
     """Merge each day's scoring runs into the table of every model's current predictions."""
     runs = Inputs(spark, input_dir).table("prediction_runs")
-    folder = Warehouse(spark, output_dir, prefix).folder("current_predictions")
-    table = VersionedTable(folder, PREDICTION_KEY)
+    warehouse = Warehouse(spark, output_dir, prefix)
     for delivery in daily_deliveries(runs):
-        merge_predictions(table, delivery)
-    return table.read()
+        merged = merge_predictions(warehouse, "current_predictions", delivery)
+    return merged
 
 
 @clears_scratch

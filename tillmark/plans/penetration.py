@@ -1,11 +1,15 @@
 """Penetration and distribution: who could have bought a brand, and who did."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators.purchases import penetration, repeat
+from tillmark.columns import QUARTER
+from tillmark.operators.purchases import buyer_sets, penetration, repeat
 from tillmark.operators.purchases.calendar import empty_slices
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.catalog import cost_based_planning
 from tillmark.sources.scratch import clears_scratch, keeps_only_result, materialize
 from tillmark.sources.warehouse import Warehouse
 
@@ -18,21 +22,25 @@ def exposed_households_job(
     *,
     prefix: str = "",
     staged: bool = False,
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the households that shopped where and when each brand sold, for requested slices.
 
     Replaces ``exposed_households``, and lists the slices without rows in ``exposure_empty_slices``.
-    With ``staged`` it starts from the store-week tables of ``repeat_rate_job``, not from the lines.
+    With ``staged`` it starts from the store-week tables of ``repeat_rate_job``, not from the lines,
+    and joins them by their buckets and statistics.
     """
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
-    grid = inputs.grid()
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    warehouse, grid, scope = Warehouse(spark, output_dir, prefix), inputs.grid(), inputs.scope()
     if staged:
-        weeks = map(warehouse.read, (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS))
+        names = (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS)
+        weeks = [warehouse.scan(name, grid.select(QUARTER)) for name in names]
     else:
-        weeks = penetration.stored_store_weeks(inputs.baskets())
-    counts = penetration.exposed_households(*weeks, grid)
-    exposed = warehouse.replace(tables.EXPOSED_HOUSEHOLDS, counts)
-    warehouse.report_gaps("exposure_empty_slices", empty_slices(grid, exposed))
+        weeks = penetration.stored_store_weeks(inputs.baskets(needed=grid.select(QUARTER)))
+    with cost_based_planning(spark):
+        counts = penetration.exposed_households(*weeks, grid)
+        exposed = warehouse.replace(tables.EXPOSED_HOUSEHOLDS, counts, tables.BY_QUARTER, scope)
+    warehouse.report_gaps("exposure_empty_slices", empty_slices(grid, exposed), scope)
     return exposed
 
 
@@ -56,9 +64,17 @@ def adjusted_penetration(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def buyer_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Buyers, spend and plain penetration for brands, categories and the chain."""
-    return penetration.buyer_rollup(Inputs(spark, input_dir).baskets())
+def buyer_rollup(
+    spark: SparkSession, input_dir: str, *, bitmaps_path: str | None = None
+) -> DataFrame:
+    """Buyers, spend and plain penetration for brands, categories and the chain.
+
+    Given the path at which ``buyer_bitmaps_job`` stored its table, it reads no line.
+    """
+    inputs = Inputs(spark, input_dir)
+    if bitmaps_path is None:
+        return penetration.buyer_rollup(inputs.baskets())
+    return buyer_sets.buyer_rollup(inputs.buyer_bitmaps(bitmaps_path))
 
 
 def weighted_distribution(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.purchases.penetration import exposed_households
 from tillmark.plans import steps, tables
 from tillmark.plans.inputs import Inputs
+from tillmark.plans.stages import Stages
+from tillmark.sources.catalog import cost_based_planning
+from tillmark.sources.csv_files import write_csv_report
 from tillmark.sources.database import Database
 from tillmark.sources.readers import Sources
 from tillmark.sources.scratch import clears_scratch, materialize
-from tillmark.sources.warehouse import Warehouse, side_by_side, write_csv_report
+from tillmark.sources.warehouse import Warehouse, side_by_side
 
 _STATISTICS = (
     "table_name string, column_name string, row_count bigint, null_count bigint, "
@@ -36,9 +39,9 @@ def warehouse_export_job(
     """
     warehouse = Warehouse(spark, output_dir, prefix)
     steps.load_lines(Inputs(spark, input_dir), warehouse)
-    accepted = spark.table(warehouse.table_name(tables.ACCEPTED_LINES))
+    accepted = warehouse.scan(tables.ACCEPTED_LINES)
     loaded = Inputs(spark, Sources.of(input_dir).replacing(purchase_lines=accepted))
-    steps.publish_brand_metrics(loaded, warehouse)
+    Stages(loaded, warehouse).brand_metrics()
 
     def export(name: str, table: str) -> DataFrame:
         rows = warehouse.read(table)
@@ -66,15 +69,16 @@ def table_statistics_job(
     """
     inputs = Inputs(spark, input_dir)
     warehouse, grid = Warehouse(spark, output_dir, prefix, column_statistics=True), inputs.grid()
-    published = steps.publish_repeat_tables(inputs, warehouse)
-    weeks = (published[name] for name in (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS))
-    exposed = exposed_households(*weeks, grid)
-    published[tables.EXPOSED_HOUSEHOLDS] = warehouse.replace(tables.EXPOSED_HOUSEHOLDS, exposed)
+    published = [*steps.publish_repeat_tables(inputs, warehouse), tables.EXPOSED_HOUSEHOLDS]
+    weeks = map(warehouse.scan, (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS))
+    with cost_based_planning(spark):
+        exposed = exposed_households(*weeks, grid)
+        warehouse.replace(tables.EXPOSED_HOUSEHOLDS, exposed, tables.BY_QUARTER)
     report = []
-    for name, table in published.items():
-        rows = warehouse.row_count(name)
-        for column in table.columns:
-            figures = warehouse.column_figures(name, column)
+    for name in published:
+        table, rows = warehouse.stored(name), warehouse.row_count(name)
+        for column in table.schema.names:
+            figures = table.column_figures(column)
             counts = (int(figures[figure]) for figure in ("num_nulls", "distinct_count"))
             bounds = (figures[figure] and float(figures[figure]) for figure in ("min", "max"))
             report.append((name, column, rows, *counts, *bounds))
@@ -98,7 +102,7 @@ def market_delivery_backtest_job(
     old, warehouse = Inputs(spark, input_dir, rules), Warehouse(spark, output_dir, prefix)
     predictions = old.table("brand_predictions")
     steps.load_market_feed(old, warehouse, "delivered_market_sales")
-    delivered = spark.table(warehouse.table_name("delivered_market_sales"))
+    delivered = warehouse.scan("delivered_market_sales")
     new = Inputs(spark, Sources.of(input_dir).replacing(market_sales=delivered), rules)
 
     def backtest(inputs: Inputs) -> DataFrame:

@@ -1,5 +1,6 @@
 """Repeat buying: the repeat-rate job, its refresh and export, and reports on returning buyers."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,8 @@ from tillmark.plans.inputs import Inputs
 from tillmark.plans.steps import publish_repeat_tables
 from tillmark.sources.database import Database
 from tillmark.sources.scratch import clears_scratch, materialize
-from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.deliveries import REPEAT_RATE_KEY, refresh_repeat_rates, version_before
+from tillmark.streaming.deliveries import refresh_repeat_rates
 
 LAST_FULL_LOAD = datetime(2023, 10, 29, tzinfo=timezone.utc)
 
@@ -34,6 +34,7 @@ def repeat_rate_job(
     *,
     prefix: str = "",
     column_statistics: bool = False,
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Publish quarterly repeat rates, with the basket and store-week tables they come from.
 
@@ -41,7 +42,8 @@ def repeat_rate_job(
     ``brand_totals``, ``visit_counts`` and ``repeat_rate``, and gathers their statistics.
     """
     warehouse = Warehouse(spark, output_dir, prefix, column_statistics)
-    return publish_repeat_tables(Inputs(spark, input_dir), warehouse)[tables.REPEAT_RATE]
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    return publish_repeat_tables(inputs, warehouse)[tables.REPEAT_RATE]
 
 
 @clears_scratch
@@ -55,19 +57,20 @@ def late_lines_refresh(
 ) -> DataFrame:
     """Update stored repeat rates for new and late lines, rewriting only the slices they touch.
 
-    The stored table must cover all lines loaded before ``arrived_since``; if there is none yet, it
-    is first built from those. Returns every brand-quarter with how these lines changed it,
-    also when the refresh is repeated.
+    ``refreshed_repeat_rate`` must cover all lines loaded before ``arrived_since``; if there is none
+    yet, it is first built from those. Returns every brand-quarter with how these lines changed it.
+    The old rows are kept as ``repeat_rate_before_refresh``, so a repeated refresh says the same.
     """
     lines = Inputs(spark, input_dir).lines([*baskets.PURCHASE_COLUMNS, LOAD_TIME])
-    folder = Warehouse(spark, output_dir, prefix).folder("refreshed_repeat_rate")
-    table = VersionedTable(folder, REPEAT_RATE_KEY)
+    warehouse, table = Warehouse(spark, output_dir, prefix), "refreshed_repeat_rate"
     is_old = F.col(LOAD_TIME) < arrived_since
-    if table.latest_version() is None:
-        table.upsert(0, repeat.repeat_rate(baskets.basket_rollup(lines.where(is_old))))
-    old = table.read(version_before(table, arrived_since))
-    refresh_repeat_rates(table, lines, lines.where(~is_old))
-    return repeat.repeat_rate_changes(old, table.read())
+    if not warehouse.has(table):
+        rates = repeat.repeat_rate(baskets.basket_rollup(lines.where(is_old)))
+        warehouse.replace(table, rates, tables.BY_SLICE)
+    stamp = str(arrived_since.timestamp())
+    old = warehouse.replace_once("repeat_rate_before_refresh", stamp, lambda: warehouse.scan(table))
+    refreshed = refresh_repeat_rates(warehouse, table, lines, lines.where(~is_old))
+    return repeat.repeat_rate_changes(old, refreshed)
 
 
 @clears_scratch

@@ -1,26 +1,23 @@
 """Publishing steps that several jobs share."""
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, BRAND_QUARTER, QUARTER, SLICE
-from tillmark.functions.numeric import or_zero
+from tillmark.columns import BRAND_QUARTER, QUARTER
 from tillmark.operators.growth.market import FEED_FIELDS, GOOD_LINE, parse_market_feed
-from tillmark.operators.purchases import penetration, repeat
+from tillmark.operators.purchases import repeat
 from tillmark.operators.purchases.baskets import ACCEPTED, line_totals, with_line_status
-from tillmark.operators.purchases.loyalty import indexed_scorecard
-from tillmark.operators.substitution.counts import in_universe
-from tillmark.operators.substitution.scores import substitution_scores, with_empty_slices
+from tillmark.operators.purchases.penetration import brand_store_weeks, household_store_weeks
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.sources.readers import input_fingerprint, read_table
+from tillmark.plans.tables import BY_QUARTER
+from tillmark.sources.catalog import Layout
 from tillmark.sources.scratch import materialize
 from tillmark.sources.warehouse import Warehouse, side_by_side
 
-_METRIC_INPUTS = ("purchase_lines", "brand_universe", "category_universe")
 _VISIT_COUNTS = ("visits", "brand_repeats", "brand_repeaters")
 
 
@@ -30,16 +27,17 @@ class ReconciliationError(RuntimeError):
 
 def load_lines(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Publish the accepted and the quarantined lines, and their reconciled ``load_totals``."""
-    delivered = read_table(inputs.spark, inputs.input_dir, "purchase_lines", strict=True)
-    lines, is_usable = with_line_status(delivered), F.col("status") == ACCEPTED
+    lines, scope = with_line_status(inputs.lines(strict=True)), inputs.scope()
+    is_usable = F.col("status") == ACCEPTED
     usable = lines.where(is_usable).drop("status")
-    accepted, quarantined = side_by_side(
-        partial(warehouse.replace, tables.ACCEPTED_LINES, usable, QUARTER),
-        partial(warehouse.replace, "quarantined_lines", lines.where(~is_usable)),
+    side_by_side(
+        partial(warehouse.replace, tables.ACCEPTED_LINES, usable, BY_QUARTER, scope),
+        partial(warehouse.replace, "quarantined_lines", lines.where(~is_usable), BY_QUARTER, scope),
     )
-    stored = accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantined)
-    totals = warehouse.replace("load_totals", line_totals(stored, QUARTER, "status"))
-    _reconcile(lines, totals)
+    accepted = warehouse.scan(tables.ACCEPTED_LINES, scope).withColumn("status", F.lit(ACCEPTED))
+    stored = accepted.unionByName(warehouse.scan("quarantined_lines", scope))
+    totals = warehouse.replace("load_totals", line_totals(stored, QUARTER, "status"), within=scope)
+    _reconcile(lines, warehouse.scan("load_totals", scope))
     return totals
 
 
@@ -56,61 +54,31 @@ def load_market_feed(inputs: Inputs, warehouse: Warehouse, table: str) -> DataFr
 def publish_repeat_tables(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the baskets and all that the repeat rates and exposure take from them, by name.
 
-    The lines are read once. The tables that grow with them are divided by quarter.
+    The lines are read once. The baskets and both store-week tables are bucketed alike, by
+    store-week, so neither of those is shuffled to be made, nor the visits to be joined.
     """
-    purchases = warehouse.replace(tables.BASKETS, inputs.baskets(), QUARTER)
-    activity = materialize(repeat.brand_activity(purchases))
-    derived = {
-        tables.BRAND_STORE_WEEKS: (penetration.brand_store_weeks(purchases), QUARTER),
-        tables.HOUSEHOLD_STORE_WEEKS: (penetration.household_store_weeks(purchases), QUARTER),
-        tables.BRAND_TOTALS: (activity.select(*BRAND_QUARTER, *repeat.TOTALS), None),
-        "visit_counts": (activity.select(*BRAND_QUARTER, *_VISIT_COUNTS), None),
-        tables.REPEAT_RATE: (repeat.rate_from_counts(activity).orderBy(*BRAND_QUARTER), None),
-    }
-    writes = (partial(warehouse.replace, name, *table) for name, table in derived.items())
-    return {tables.BASKETS: purchases} | dict(zip(derived, side_by_side(*writes)))
-
-
-def publish_brand_metrics(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Publish the four metric tables and their merger, but for those that are up to date."""
-    lines, netted, grid = inputs.loyalty_lines(), inputs.baskets(), inputs.grid()
-    universe = inputs.table("brand_universe")
-    stamp = input_fingerprint(inputs.spark, inputs.input_dir, _METRIC_INPUTS)
-
-    def stage(table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return warehouse.replace_once(table, stamp, build)
-
-    @cache
-    def purchases() -> DataFrame:
-        """Netted once, and only if a stage that needs them has to run."""
-        return materialize(netted)
-
-    def score_pairs() -> DataFrame:
-        scored = substitution_scores(in_universe(purchases(), universe), grid=grid)
-        return with_empty_slices(scored, grid)
-
-    scorecard = stage(tables.LOYALTY_SCORECARD, lambda: indexed_scorecard(lines))
-    rates = stage(tables.REPEAT_RATE, lambda: repeat.repeat_rate(purchases()).sort(*BRAND_QUARTER))
-    exposed = stage(tables.EXPOSED_HOUSEHOLDS, lambda: penetration.exposure(purchases(), grid))
-    pairs = stage(tables.SUBSTITUTION_SCORES, score_pairs)
-    return stage("brand_metrics", lambda: _merge(rates, scorecard, exposed, pairs))
-
-
-def _merge(
-    rates: DataFrame, scorecard: DataFrame, exposed: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    substitutes = pairs.groupBy(*SLICE, F.col("brand_x").alias(BRAND)).count()
-    return (
-        penetration.adjusted_penetration(rates, exposed, how="left")
-        .join(scorecard, list(BRAND_QUARTER), "left")
-        .join(substitutes, list(BRAND_QUARTER), "left")
-        .select(
-            *BRAND_QUARTER,
-            *("brand_hhs", repeat.REPEAT_RATE, "sor_revenue", "fav_share_ratio", "exclusive_share"),
-            *("tot_hhs", "penetration"),
-            or_zero("count").alias("substitutes"),
+    netted, scope = inputs.baskets(), inputs.scope()
+    bucketed = tables.by_store_week(netted)
+    published = {tables.BASKETS: warehouse.replace(tables.BASKETS, netted, bucketed, scope)}
+    purchases = warehouse.scan(tables.BASKETS, scope)
+
+    def publish(name: str, rows: DataFrame, layout: Layout = BY_QUARTER) -> Callable[[], None]:
+        return lambda: published.update({name: warehouse.replace(name, rows, layout, scope)})
+
+    def publish_counts() -> None:
+        activity = materialize(repeat.brand_activity(purchases))
+        side_by_side(
+            publish(tables.BRAND_TOTALS, activity.select(*BRAND_QUARTER, *repeat.TOTALS)),
+            publish("visit_counts", activity.select(*BRAND_QUARTER, *_VISIT_COUNTS)),
+            publish(tables.REPEAT_RATE, repeat.rate_from_counts(activity), tables.IN_BRAND_ORDER),
         )
+
+    side_by_side(
+        publish(tables.BRAND_STORE_WEEKS, brand_store_weeks(purchases), bucketed),
+        publish(tables.HOUSEHOLD_STORE_WEEKS, household_store_weeks(purchases), bucketed),
+        publish_counts,
     )
+    return published
 
 
 def _reconcile(lines: DataFrame, stored_totals: DataFrame) -> None:

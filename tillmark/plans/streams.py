@@ -1,20 +1,26 @@
 """Streaming jobs: each replays an input table in ``batches`` and returns the table it maintains.
 
-No batch exceeds ``max_batch_bytes``. A job that is run again with the same ``output_dir`` resumes
-from its checkpoint and takes in the files that have landed since. To follow a landing folder
-continuously and without a copy, start the same table on ``streaming.feeds.follow_folder``.
+The input is a folder or a catalog table. The result is a catalog table, ``live_...``. A job that is
+run again with the same ``output_dir`` resumes from its checkpoint and takes in the files that have
+landed since. To follow an input continuously, start the same table on one of ``streaming.feeds``.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import purchases
-from tillmark.streaming.feeds import MAX_BATCH_BYTES, replay_table
-from tillmark.streaming.live_table import LiveTable
+from tillmark.streaming.feeds import MAX_BATCH_BYTES, Replay
+from tillmark.streaming.live_table import MIN_BUCKETS, LiveTable
 from tillmark.streaming.predictions import LiveLeaders
 
 BATCHES = 3
+# A new table gets a bucket for every so many bytes of its input.
+BUCKET_BYTES = 32 << 30
 
 
 def stream_basket_rollup(
@@ -27,10 +33,8 @@ def stream_basket_rollup(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the netted basket table current as lines, voids and stragglers arrive."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_baskets")
-    return _replay(
-        purchases.LiveBaskets(folder), input_dir, "purchase_lines", batches, max_batch_bytes
-    )
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    return replay("live_baskets", purchases.LiveBaskets)
 
 
 def stream_repeat_rate(
@@ -43,10 +47,8 @@ def stream_repeat_rate(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep quarter-to-date buyers and repeat rates per brand current."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_repeat_rate")
-    return _replay(
-        purchases.LiveRepeatRates(folder), input_dir, "purchase_lines", batches, max_batch_bytes
-    )
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    return replay("live_repeat_rate", purchases.LiveRepeatRates)
 
 
 def stream_weekly_brand_sales(
@@ -59,10 +61,8 @@ def stream_weekly_brand_sales(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep weekly brand sales and returns current, correcting past weeks for late lines."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_weekly_sales")
-    return _replay(
-        purchases.LiveWeeklySales(folder), input_dir, "purchase_lines", batches, max_batch_bytes
-    )
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    return replay("live_weekly_sales", purchases.LiveWeeklySales)
 
 
 def stream_exposed_households(
@@ -75,10 +75,8 @@ def stream_exposed_households(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each brand's exposed households current, whether the sale or the visit comes first."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_exposure")
-    return _replay(
-        purchases.LiveExposure(folder), input_dir, "purchase_lines", batches, max_batch_bytes
-    )
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    return replay("live_exposure", purchases.LiveExposure)
 
 
 def stream_repeat_milestones(
@@ -91,10 +89,8 @@ def stream_repeat_milestones(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the times of each household's first, second and third purchase of a brand current."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_milestones")
-    return _replay(
-        purchases.LiveMilestones(folder), input_dir, "purchase_lines", batches, max_batch_bytes
-    )
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    return replay("live_milestones", purchases.LiveMilestones)
 
 
 def stream_cross_purchase_pairs(
@@ -107,9 +103,9 @@ def stream_cross_purchase_pairs(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the shared-buyer and same-basket counts behind the substitution scores current."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_pair_counts")
-    live = purchases.LivePairCounts(folder, Inputs(spark, input_dir).table("brand_universe"))
-    return _replay(live, input_dir, "purchase_lines", batches, max_batch_bytes)
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    universe = Inputs(spark, input_dir).table("brand_universe")
+    return replay("live_pair_counts", partial(purchases.LivePairCounts, brand_universe=universe))
 
 
 def stream_household_favorites(
@@ -122,10 +118,8 @@ def stream_household_favorites(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each household's favorite brands per category and quarter current."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_favorites")
-    return _replay(
-        purchases.LiveFavorites(folder), input_dir, "purchase_lines", batches, max_batch_bytes
-    )
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    return replay("live_favorites", purchases.LiveFavorites)
 
 
 def stream_prediction_leaders(
@@ -138,13 +132,27 @@ def stream_prediction_leaders(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep each model's ten most promising brands per category current as scores are revised."""
-    folder = Warehouse(spark, output_dir, prefix).folder("live_leaders")
-    live = LiveLeaders(folder, Inputs(spark, input_dir).eligible())
-    return _replay(live, input_dir, "prediction_runs", batches, max_batch_bytes)
+    replay = _replayer(spark, input_dir, output_dir, prefix, batches, max_batch_bytes)
+    eligible = Inputs(spark, input_dir).eligible()
+    return replay("live_leaders", partial(LiveLeaders, eligible=eligible), "prediction_runs")
 
 
-def _replay(
-    live: LiveTable, input_dir: str, table: str, batches: int, max_batch_bytes: int
-) -> DataFrame:
-    feed = replay_table(input_dir, table, live.folder / "feed", batches, max_batch_bytes)
-    return live.catch_up(feed)
+def _replayer(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    prefix: str,
+    batches: int,
+    max_batch_bytes: int,
+) -> Callable[..., DataFrame]:
+    warehouse = Warehouse(spark, output_dir, prefix)
+
+    @scratch_scope(warehouse.root)
+    def replay(name: str, kind: Callable[..., LiveTable], source: str = "purchase_lines"):
+        folder = warehouse.folder(name)
+        feed = Replay(input_dir, source, folder / "feed")
+        buckets = MIN_BUCKETS + feed.size // BUCKET_BYTES
+        live = kind(folder, name=warehouse.table_name(name), buckets=buckets)
+        return live.catch_up(feed.stream(batches, max_batch_bytes))
+
+    return replay

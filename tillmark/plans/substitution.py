@@ -4,18 +4,21 @@ Reports that take ``scores_path`` read the table that ``substitution_scores_job`
 Without it they score the lines themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.columns import SLICE
-from tillmark.operators.purchases.calendar import within_grid
 from tillmark.operators.substitution import counts, network, positioning, resampling, scores
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.catalog import cost_based_planning
 from tillmark.sources.scratch import clears_scratch
 from tillmark.sources.warehouse import Warehouse
 
 
+@clears_scratch
 def substitution_input_job(
     spark: SparkSession,
     input_dir: str,
@@ -23,19 +26,21 @@ def substitution_input_job(
     *,
     prefix: str = "",
     staged: bool = False,
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Stage the distinct household, basket and brand rows of the brands in scope.
 
     Replaces ``substitution_input`` and then drops the ``baskets`` table of ``repeat_rate_job``,
     which no later job needs. With ``staged`` it starts from that table, not from the lines.
     """
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    warehouse, scope = Warehouse(spark, output_dir, prefix), inputs.scope()
     if staged:
-        baskets = warehouse.read(tables.BASKETS)
+        baskets = warehouse.scan(tables.BASKETS, scope)
         purchases = counts.universe_purchases(baskets, inputs.table("brand_universe"))
     else:
         purchases = inputs.purchases_in_scope().select(*counts.SUBSTITUTION_INPUT).distinct()
-    stored = warehouse.replace(tables.SUBSTITUTION_INPUT, purchases)
+    stored = warehouse.replace(tables.SUBSTITUTION_INPUT, purchases, tables.BY_QUARTER, scope)
     warehouse.drop(tables.BASKETS)
     return stored
 
@@ -49,6 +54,7 @@ def substitution_scores_job(
     prefix: str = "",
     min_xy: int = 1,
     staged: bool = False,
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Publish which brands households switch between, for all requested slices.
 
@@ -56,16 +62,18 @@ def substitution_scores_job(
     ``substitution_scores`` and is listed in ``substitution_empty_slices``. With ``staged`` it
     starts from the table of ``substitution_input_job``, not from the lines.
     """
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
-    grid = inputs.grid()
-    if staged:
-        purchases = within_grid(warehouse.read(tables.SUBSTITUTION_INPUT), grid)
-        scored = scores.substitution_scores(purchases, min_xy)
-    else:
-        scored = inputs.scored_pairs(min_xy)
-    stored = warehouse.replace(tables.SUBSTITUTION_SCORES, scores.with_empty_slices(scored, grid))
-    gaps = stored.where(F.isnull("brand_x")).select(*SLICE)
-    warehouse.report_gaps("substitution_empty_slices", gaps)
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    warehouse, grid, scope = Warehouse(spark, output_dir, prefix), inputs.grid(), inputs.scope()
+    with cost_based_planning(spark):
+        if staged:
+            purchases = warehouse.scan(tables.SUBSTITUTION_INPUT, grid)
+            scored = scores.substitution_scores(purchases, min_xy)
+        else:
+            scored = inputs.scored_pairs(min_xy)
+        filled = scores.with_empty_slices(scored, grid)
+        stored = warehouse.replace(tables.SUBSTITUTION_SCORES, filled, tables.BY_QUARTER, scope)
+    gaps = warehouse.scan(tables.SUBSTITUTION_SCORES, scope).where(F.isnull("brand_x"))
+    warehouse.report_gaps("substitution_empty_slices", gaps.select(*SLICE), scope)
     return stored
 
 

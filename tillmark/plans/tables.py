@@ -1,4 +1,10 @@
-"""Names of the published tables that more than one job writes or reads."""
+"""Names and layouts of the published tables that more than one job writes or reads."""
+
+from pyspark.sql import DataFrame
+
+from tillmark.columns import BRAND_QUARTER, CATEGORY, QUARTER, STORE_WEEK
+from tillmark.operators.core.grouping import shuffle_partitions
+from tillmark.sources.catalog import Layout
 
 ACCEPTED_LINES = "accepted_lines"
 LOYALTY_SCORECARD = "loyalty_scorecard"
@@ -10,3 +16,13 @@ REPEAT_RATE = "repeat_rate"
 EXPOSED_HOUSEHOLDS = "exposed_households"
 SUBSTITUTION_INPUT = "substitution_input"
 SUBSTITUTION_SCORES = "substitution_scores"
+BUYER_BITMAPS = "buyer_bitmaps"
+
+BY_QUARTER = Layout(divide_by=(QUARTER,))
+BY_SLICE = Layout(divide_by=(QUARTER, CATEGORY))
+IN_BRAND_ORDER = Layout(order_by=BRAND_QUARTER)
+
+
+def by_store_week(df: DataFrame) -> Layout:
+    """By quarter, and by the key that exposure joins on, in a bucket per shuffle partition."""
+    return Layout((QUARTER,), STORE_WEEK, shuffle_partitions(df))

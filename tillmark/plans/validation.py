@@ -14,9 +14,10 @@ from tillmark.operators.growth import drift, ranking, validation
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.predictions import current_predictions
 from tillmark.plans.inputs import Inputs
+from tillmark.sources.csv_files import write_csv_report
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import clears_scratch
-from tillmark.sources.warehouse import Warehouse, read_published, write_csv_report
+from tillmark.sources.warehouse import Warehouse, read_published
 
 
 @clears_scratch

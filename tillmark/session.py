@@ -5,10 +5,14 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from tillmark.sources.catalog import COST_BASED_SETTINGS
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Order and size joins by the statistics that are gathered for every published table.
+    **COST_BASED_SETTINGS,
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark delete the checkpoints of model training once nothing refers to them.

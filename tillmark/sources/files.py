@@ -58,3 +58,9 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy the file at this path, also to another file system."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._system, self._path, target._system, target._path, False, settings)

@@ -1,16 +1,13 @@
 """Input tables, checked against their declared schemas before any work starts."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillmark.sources.database import Database
-from tillmark.sources.schemas import adapt, conform, declared_schema, require_columns
+from tillmark.sources.schemas import adapt, conform, declared_schema
 
 _QUERY = re.compile(r"\s*(SELECT|WITH)\s", re.IGNORECASE)
 
@@ -36,17 +33,29 @@ class Sources:
         """The same sources but for some tables."""
         return replace(self, tables={**self.tables, **tables})
 
-    def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """An input as it is stored."""
+    def catalog_name(self, table: str) -> str | None:
+        """The name under which the catalog holds an input, if that is where it comes from."""
+        source = self.tables.get(table)
+        is_named = isinstance(source, str) and not _QUERY.match(source)
+        return source if is_named and self.database is None else None
+
+    def load(self, spark: SparkSession, table: str, needed: DataFrame | None = None) -> DataFrame:
+        """An input as it is stored.
+
+        ``needed`` lists the quarters or slices that the caller will keep. A database is asked only
+        for those; from any other source, Spark pushes the caller's own filters down.
+        """
         source = self.tables.get(table)
         if source is None:
             return spark.read.parquet(table_path(self, table))
         if isinstance(source, DataFrame):
             return source
-        if self.database is not None:
-            relation = f"({source}) given" if _QUERY.match(source) else source
+        if self.database is None:
+            return read_query(spark, source) if _QUERY.match(source) else spark.table(source)
+        relation = f"({source}) given" if _QUERY.match(source) else source
+        if needed is None:
             return self.database.read(spark, relation)
-        return read_query(spark, source) if _QUERY.match(source) else spark.table(source)
+        return self.database.read_slices(relation, needed)
 
 
 def table_path(input_dir: str | Sources, table: str) -> str:
@@ -63,12 +72,13 @@ def read_table(
     table: str,
     columns: Iterable[str] | None = None,
     strict: bool = False,
+    needed: DataFrame | None = None,
 ) -> DataFrame:
-    """The named columns (default: all declared ones) of an input table.
+    """The named columns (default: all declared ones) of an input table, as ``Sources`` loads it.
 
     Unless ``strict``, the types that other warehouses use for ids and amounts are taken too.
     """
-    stored = Sources.of(input_dir).load(spark, table)
+    stored = Sources.of(input_dir).load(spark, table, needed)
     return (conform if strict else adapt)(stored, declared_schema(table, columns), table)
 
 
@@ -79,40 +89,3 @@ def read_query(spark: SparkSession, query: str, **parameters: object) -> DataFra
     """
     result = spark.sql(query, args=parameters)
     return result.toDF(*(name.lower() for name in result.columns))
-
-
-def read_csv(
-    spark: SparkSession, path: str, table: str, columns: Iterable[str] | None = None
-) -> DataFrame:
-    """Headed CSV files read with a table's declared types.
-
-    Columns are found by name, in any order and case. A value that does not fit its type fails the
-    read instead of becoming null.
-    """
-    declared = declared_schema(table, columns)
-    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
-    header = spark.read.options(**options).csv(path)
-    require_columns(header, declared.names, table)
-    names = [name.lower() for name in header.columns]
-    fields = [
-        declared[name] if name in declared.names else T.StructField(name, T.StringType())
-        for name in names
-    ]
-    return spark.read.options(**options).csv(path, T.StructType(fields)).select(*declared.names)
-
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The path, length and modification time of every file in or under the paths."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.drop("content")
-
-
-def input_fingerprint(spark: SparkSession, input_dir: str | Sources, tables: Sequence[str]) -> str:
-    """A short text that changes whenever a file of these tables is added, removed or rewritten.
-
-    Nothing tells whether a catalog table or a query has changed, so they give a new text each time.
-    """
-    if Sources.of(input_dir).tables.keys() & tables:
-        return uuid4().hex
-    files = list_files(spark, [table_path(input_dir, table) for table in tables])
-    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]

@@ -1,7 +1,8 @@
 """Where jobs publish: compressed Parquet tables that are registered in the session's catalog.
 
-A table's folder holds up to two copies. Each replacement is written over the older one and then
-numbered as the newest, so a failed job leaves the published table as it was.
+A table's folder holds up to two copies. A whole replacement is written over the older one, and the
+table's name is then pointed at it. A replacement of some quarters or slices overwrites just their
+partitions in the current copy. Either way, a failed job leaves the published table as it was.
 """
 
 import json
@@ -10,24 +11,31 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from copy import copy as shallow_copy
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.functions.text import SPELLED_OUT, folder_name
+from tillmark.sources.catalog import (
+    PLAIN,
+    CatalogTable,
+    Layout,
+    partitions_of,
+    point_view,
+    unregister,
+)
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import trial_folder
 
 logger = logging.getLogger(__name__)
 
-COMPRESSION = "zstd"
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
-_REPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 _COPIES = ("copy-a", "copy-b")
-_EDITION, _SCHEMA, _DROPPED = "_edition-", "_schema.json", "_dropped"
-_FOLDER_SUFFIX, _PARTS_SUFFIX = "_folder", "_parts"
+_EDITION, _SCHEMA, _STAMP, _DROPPED = "_edition-", "_schema.json", "_stamp", "_dropped"
 
 
 class Warehouse:
@@ -51,6 +59,12 @@ class Warehouse:
         else:
             self.root, self.prefix = Folder(spark, output_dir), prefix
 
+    def with_column_statistics(self) -> "Warehouse":
+        """The same warehouse, for tables that later joins should know the columns of."""
+        thorough = shallow_copy(self)
+        thorough.column_statistics = True
+        return thorough
+
     def table_name(self, name: str) -> str:
         """The table's name in the catalog."""
         full_name = self.prefix + name
@@ -62,49 +76,98 @@ class Warehouse:
         """The folder that holds a table, model or report."""
         return self.root / self.table_name(name)
 
+    def has(self, name: str) -> bool:
+        """Whether a table is published, also by an earlier session."""
+        return _current_copy(self.folder(name)) is not None
+
     def read(self, name: str) -> DataFrame:
-        """A published table, also one from an earlier session."""
+        """A published table's files, which needs no catalog."""
         return read_published(self.folder(name))
 
-    def replace(self, name: str, df: DataFrame, divide_by: str | None = None) -> DataFrame:
-        """Replace a table, gather its statistics and return its rows as stored.
+    def stored(self, name: str) -> CatalogTable:
+        """The catalog table that holds a published table's files, registered if it is not yet.
 
-        ``divide_by`` names a text column whose values get a partition each. The catalog then holds
-        the partitions as ``<name>_parts``, under a view whose filters on that column prune them.
+        That of a divided table is named after its copy, under a view whose filters prune it.
+        """
+        if (copy := _current_copy(self.folder(name))) is None:
+            raise FileNotFoundError(f"no complete table at {self.folder(name).path}")
+        table = _table_in(copy, self.table_name(name), *_described(copy))
+        if not (table.is_registered() and self.spark.catalog.tableExists(self.table_name(name))):
+            table.register()
+            self._announce(name, table)
+        return table
+
+    def scan(self, name: str, within: DataFrame | None = None) -> DataFrame:
+        """A table as input to a job: through the catalog, so its buckets and statistics count.
+
+        ``within``, such as some slices, keeps the rows that match, and opens only their partitions.
         """
-        folder = self.folder(name)
-        edition = _newest_copy(folder)[0] + 1
-        copy, partitions = folder / _COPIES[edition % 2], None
-        if divide_by is not None:
-            partitions = divide_by + _FOLDER_SUFFIX
-            df = df.withColumn(partitions, folder_name(divide_by)).hint("rebalance", partitions)
-        df.write.parquet(copy.path, "overwrite", partitions, COMPRESSION)
-        layout = {"schema": df.schema.jsonValue(), "divide_by": divide_by}
-        (copy / _SCHEMA).write_text(json.dumps(layout))
+        table = self.stored(name)
+        if within is None:
+            return table.scan()
+        dividing = [column for column in table.layout.divide_by if column in within.columns]
+        rows = table.scan(partitions_of(within, dividing) if dividing else None)
+        if len(dividing) == len(within.columns):
+            return rows
+        # The values reach the Parquet reader, which skips the row groups that have none of them.
+        for column in set(within.columns) - set(dividing):
+            rows = rows.where(F.col(column).isin(within.agg(F.collect_set(column)).first()[0]))
+        return rows.join(within, within.columns, "left_semi").select(*rows.columns)
+
+    def replace(
+        self, name: str, df: DataFrame, layout: Layout = PLAIN, within: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace a table, gather its statistics and return all its rows as stored.
+
+        With ``within``, such as some quarters or slices, only the rows that match one of its own
+        are replaced by ``df``. If the table is divided by those columns, no other file is touched.
+        If not, it is written anew in ``layout``, with its other rows as they were.
+        """
+        if within is not None and self.has(name):
+            table = self.stored(name)
+            if set(within.columns) <= set(table.layout.divide_by):
+                (table.folder / _STAMP).write_text("")
+                table.overwrite(df, partitions_of(within, within.columns))
+                table.analyze(self.column_statistics)
+                logger.info("replaced partitions of table %s", self.table_name(name))
+                return table.read_files()
+            df = df.unionByName(table.read_files().join(within, within.columns, "left_anti"))
+        edition = _newest_copy(self.folder(name))[0] + 1
+        copy = self.folder(name) / _COPIES[edition % 2]
+        table = _table_in(copy, self.table_name(name), df.schema, layout)
+        table.rewrite(df)
+        (copy / _SCHEMA).write_text(json.dumps([table.schema.jsonValue(), asdict(layout)]))
         (copy / f"{_EDITION}{edition}").touch()
-        self._register(name, copy)
+        if not layout.divide_by:
+            table.register()
+        self._announce(name, table)
         logger.info("replaced table %s at %s", self.table_name(name), copy.path)
-        return _read_copy(copy)
+        return table.read_files()
 
-    def replace_once(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def replace_once(
+        self,
+        name: str,
+        stamp: str,
+        build: Callable[[], DataFrame],
+        layout: Layout = PLAIN,
+        within: DataFrame | None = None,
+    ) -> DataFrame:
         """Like ``replace``, but keep a table that was already completed under the same stamp.
 
         The stamp is written last and inside the table's copy, so a half-written table never has one
         and a replaced table loses it.
         """
-        marker, (_, copy) = f"_stamp-{stamp}", _newest_copy(self.folder(name))
-        if copy is None or not (copy / marker).exists() or (copy / _DROPPED).exists():
-            stored = self.replace(name, build())
-            (_newest_copy(self.folder(name))[1] / marker).touch()
-            return stored
-        if not self._is_registered(name, copy):
-            self._register(name, copy)
-        logger.info("table %s is up to date", self.table_name(name))
-        return _read_copy(copy)
-
-    def report_gaps(self, name: str, gaps: DataFrame) -> None:
+        copy = _current_copy(self.folder(name))
+        if copy and (copy / _STAMP).exists() and (copy / _STAMP).read_text() == stamp:
+            logger.info("table %s is up to date", self.table_name(name))
+            return self.stored(name).read_files()
+        stored = self.replace(name, build(), layout, within)
+        (_current_copy(self.folder(name)) / _STAMP).write_text(stamp)
+        return stored
+
+    def report_gaps(self, name: str, gaps: DataFrame, within: DataFrame | None = None) -> None:
         """Replace a table of what a job found no data for, and warn if it has rows."""
-        self.replace(name, gaps)
+        self.replace(name, gaps, within=within)
         if count := self.row_count(name):
             logger.warning("%d requested slices are empty; see %s", count, self.table_name(name))
 
@@ -117,13 +180,7 @@ class Warehouse:
 
     def row_count(self, name: str) -> int:
         """The number of rows that the catalog records for a table."""
-        return self._details(name)["statistics"]["num_rows"]
-
-    def column_figures(self, name: str, column: str) -> dict[str, str | None]:
-        """What the catalog records for a column, such as ``min`` and ``distinct_count``."""
-        statement = f"DESCRIBE EXTENDED IDENTIFIER(:table) `{column}`"
-        described = self._run(statement, self._stored(name))
-        return {figure: None if value == "NULL" else value for figure, value in described.collect()}
+        return self.stored(name).details()["statistics"]["num_rows"]
 
     def drop(self, name: str) -> None:
         """Drop a table of this folder, if there is one, so that no session can read it any more.
@@ -132,47 +189,19 @@ class Warehouse:
         """
         if copy := _newest_copy(self.folder(name))[1]:
             (copy / _DROPPED).touch()
-            if self._is_registered(name, copy):
-                self._unregister(name)
-
-    def _register(self, name: str, copy: Folder) -> None:
-        schema, divide_by = _layout(copy)
-        stored = name + _PARTS_SUFFIX if divide_by else name
-        partitioning = f"PARTITIONED BY (`{divide_by}{_FOLDER_SUFFIX}`)" if divide_by else ""
-        self._unregister(name)
-        self._run(
-            f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning} LOCATION :path",
-            stored,
-            path=copy.path,
-        )
-        if divide_by:
-            self._run("ALTER TABLE IDENTIFIER(:table) RECOVER PARTITIONS", stored)
-            view = _pruning_query(self.table_name(stored), schema, divide_by)
-            self.spark.sql(f"CREATE VIEW {self.table_name(name)} AS {view}")
-        scope = " FOR ALL COLUMNS" if self.column_statistics else ""
-        self._run(f"ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS{scope}", stored)
-
-    def _unregister(self, name: str) -> None:
-        if (stored := self._stored(name)) != name:
-            self._run("DROP VIEW IF EXISTS IDENTIFIER(:table)", name)
-        self._run("DROP TABLE IF EXISTS IDENTIFIER(:table)", stored)
-
-    def _stored(self, name: str) -> str:
-        """The catalog table that holds the files of a published table."""
-        is_divided = self.spark.catalog.tableExists(self.table_name(name + _PARTS_SUFFIX))
-        return name + _PARTS_SUFFIX if is_divided else name
-
-    def _is_registered(self, name: str, copy: Folder) -> bool:
-        exists = self.spark.catalog.tableExists(self.table_name(name))
-        return exists and self._details(name).get("location") == copy.path
-
-    def _details(self, name: str) -> dict:
-        described = self._run("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", self._stored(name))
-        return json.loads(described.collect()[0][0])
-
-    def _run(self, statement: str, name: str, **values: str) -> DataFrame:
-        return self.spark.sql(statement, args={"table": self.table_name(name), **values})
+            table = _table_in(copy, self.table_name(name), *_described(copy))
+            if table.is_registered():
+                unregister(self.spark, self.table_name(name))
+                unregister(self.spark, table.name)
+
+    def _announce(self, name: str, table: CatalogTable) -> None:
+        """Let the name stand for a registered copy, and forget the other one."""
+        full_name = self.table_name(name)
+        if table.layout.divide_by:
+            point_view(self.spark, full_name, table.pruning_query(table.name))
+        for other in {_name_of_copy(full_name, copy) for copy in _COPIES} - {table.name}:
+            unregister(self.spark, other)
+        table.analyze(self.column_statistics)
 
 
 def side_by_side(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -184,26 +213,13 @@ def side_by_side(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
 
 def read_published(folder: Folder) -> DataFrame:
     """The published or plain Parquet table in a folder, unless missing, half-written or dropped."""
-    _, copy = _newest_copy(folder)
-    if copy is not None and not (copy / _DROPPED).exists():
-        return _read_copy(copy)
-    if copy is None and folder.is_complete():
+    if copy := _current_copy(folder):
+        return _table_in(copy, "unnamed", *_described(copy)).read_files()
+    if folder.is_complete():
         return folder.spark.read.parquet(folder.path)
     raise FileNotFoundError(f"no complete table at {folder.path}")
 
 
-def write_csv_report(report: DataFrame, folder: Folder) -> DataFrame:
-    """Replace a report of a fixed few rows as one headed CSV file, and return it as stored.
-
-    A folder that holds anything but an earlier report is refused, since Spark would empty it.
-    """
-    if not all(map(_REPORT_FILE.fullmatch, folder.children())):
-        raise FileExistsError(f"{folder.path} holds files that are not a report")
-    options = {"header": True, "escape": '"'}
-    report.repartition(1).write.options(**options).csv(folder.path, mode="overwrite")
-    return folder.spark.read.options(**options).csv(folder.path, report.schema)
-
-
 def _newest_copy(folder: Folder) -> tuple[int, Folder | None]:
     editions = [
         (int(name.removeprefix(_EDITION)), copy)
@@ -213,26 +229,20 @@ def _newest_copy(folder: Folder) -> tuple[int, Folder | None]:
     return max(editions, default=(-1, None))
 
 
-def _layout(copy: Folder) -> tuple[StructType, str | None]:
-    layout = json.loads((copy / _SCHEMA).read_text())
-    return StructType.fromJson(layout["schema"]), layout["divide_by"]
+def _current_copy(folder: Folder) -> Folder | None:
+    _, copy = _newest_copy(folder)
+    return None if copy is None or (copy / _DROPPED).exists() else copy
+
 
+def _described(copy: Folder) -> tuple[StructType, Layout]:
+    schema, layout = json.loads((copy / _SCHEMA).read_text())
+    return StructType.fromJson(schema), Layout(**layout)
 
-def _read_copy(copy: Folder) -> DataFrame:
-    schema, divide_by = _layout(copy)
-    stored = copy.spark.read.schema(schema).parquet(copy.path)
-    if divide_by is None:
-        return stored
-    return copy.spark.sql(_pruning_query("{stored}", schema, divide_by), stored=stored)
-
-
-def _pruning_query(table: str, schema: StructType, divide_by: str) -> str:
-    """Take the column from the folder names that spell it out, so that filters on it prune."""
-    folder = f"`{divide_by}{_FOLDER_SUFFIX}`"
-    stored = [f"`{name}`" for name in schema.names[:-1]]
-    derived = [f"substr({folder}, 2) AS {c}" if c == f"`{divide_by}`" else c for c in stored]
-    spelled_out = f"startswith({folder}, '{SPELLED_OUT}')"
-    return (
-        f"SELECT {', '.join(derived)} FROM {table} WHERE {spelled_out} UNION ALL "
-        f"SELECT {', '.join(stored)} FROM {table} WHERE NOT {spelled_out}"
-    )
+
+def _table_in(copy: Folder, name: str, schema: StructType, layout: Layout) -> CatalogTable:
+    stored_name = _name_of_copy(name, copy.path) if layout.divide_by else name
+    return CatalogTable(stored_name, copy, schema, layout)
+
+
+def _name_of_copy(name: str, copy: str) -> str:
+    return f"{name}_copy_{copy[-1]}"

@@ -1,23 +1,23 @@
 """Stored tables brought up to date one delivery at a time, without a running stream."""
 
 from collections.abc import Iterator
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import CATEGORY, LOAD_TIME, MODEL, QUARTER, ROW_ID
+from tillmark.columns import LOAD_TIME, MODEL, QUARTER, ROW_ID, SLICE
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.instants import utc_day, utc_day_start
 from tillmark.operators.growth.predictions import current_predictions
 from tillmark.operators.purchases.baskets import basket_rollup, usable_lines
 from tillmark.operators.purchases.calendar import within_grid
 from tillmark.operators.purchases.repeat import repeat_rate
-from tillmark.sources.scratch import materialize
-from tillmark.sources.versioned import VersionedTable
+from tillmark.sources.catalog import Layout
+from tillmark.sources.scratch import materialize, scratch_scope
+from tillmark.sources.warehouse import Warehouse
 
-PREDICTION_KEY = (MODEL, ROW_ID)
-REPEAT_RATE_KEY = (QUARTER, CATEGORY)
+_BUCKET, _PREDICTION_BUCKETS = "bucket", 8
+_BY_BUCKET = Layout((MODEL, _BUCKET))
 
 
 def daily_deliveries(log: DataFrame) -> Iterator[DataFrame]:
@@ -33,32 +33,30 @@ def daily_deliveries(log: DataFrame) -> Iterator[DataFrame]:
         yield log.where((F.col(LOAD_TIME) >= begin) & (F.col(LOAD_TIME) < end))
 
 
-def merge_predictions(table: VersionedTable, delivery: DataFrame) -> None:
-    """Merge scoring runs into the current predictions. An older score never replaces a newer."""
-    version = table.next_version()
-    if version > 0:
-        stored = table.lookup(delivery.select(*PREDICTION_KEY), version - 1)
-        delivery = stored.unionByName(delivery.select(*stored.columns))
-    table.upsert(version, current_predictions(delivery))
+@scratch_scope()
+def merge_predictions(warehouse: Warehouse, name: str, delivery: DataFrame) -> DataFrame:
+    """Merge scoring runs into a table of current predictions, and return it.
 
-
-def version_before(table: VersionedTable, cutoff: datetime) -> int:
-    """The version that was the latest when the lines from ``cutoff`` on were first merged.
-
-    It is recorded beside the table, so that a repeated refresh reports the same changes.
+    An older score never replaces a newer. The table is divided by model and by a bucket of the row,
+    and only the partitions that the delivery touches are read and overwritten.
     """
-    record = table.folder / f"before-{cutoff.timestamp():.6f}"
-    if not record.children():
-        (record / str(table.latest_version())).touch()
-    return int(record.children()[0])
+    bucket = F.pmod(F.xxhash64(ROW_ID), F.lit(_PREDICTION_BUCKETS))
+    arrived = materialize(current_predictions(delivery).withColumn(_BUCKET, bucket))
+    touched = arrived.select(*_BY_BUCKET.divide_by)
+    runs = arrived.unionByName(warehouse.scan(name, touched)) if warehouse.has(name) else arrived
+    merged = current_predictions(runs, (MODEL, ROW_ID, _BUCKET))
+    return warehouse.replace(name, merged, _BY_BUCKET, touched).drop(_BUCKET)
 
 
-def refresh_repeat_rates(table: VersionedTable, lines: DataFrame, arrived: DataFrame) -> None:
+def refresh_repeat_rates(
+    warehouse: Warehouse, name: str, lines: DataFrame, arrived: DataFrame
+) -> DataFrame:
     """Recompute, from all ``lines``, just the slices that the ``arrived`` ones among them touch.
 
     Filtering on the touched quarters first lets the scan skip the rest of the history.
     """
-    touched = materialize(usable_lines(arrived).select(*REPEAT_RATE_KEY).distinct())
+    touched = materialize(usable_lines(arrived).select(*SLICE).distinct())
     quarters = touched.agg(F.collect_set(QUARTER)).first()[0]
     affected = within_grid(lines.where(F.col(QUARTER).isin(quarters)), touched)
-    table.replace_keys(table.next_version(), touched, repeat_rate(basket_rollup(affected)))
+    rates = repeat_rate(basket_rollup(affected))
+    return warehouse.replace(name, rates, warehouse.stored(name).layout, touched)

@@ -1,17 +1,21 @@
-"""Input tables read as streams of Parquet files."""
+"""Input tables read as streams of Parquet files, from a folder or through the catalog."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.sources.files import Folder
-from tillmark.sources.readers import list_files, read_table, table_path
-from tillmark.sources.schemas import declared_schema
+from tillmark.sources.fingerprints import input_files
+from tillmark.sources.readers import Sources, table_path
+from tillmark.sources.schemas import conform, declared_schema
 
 MAX_BATCH_BYTES = 64 << 30
 
 _MAX_FILE_ROWS = 4_000_000
 _MIN_FILES_PER_BATCH = 4
+# Half a file of room keeps uneven files from spilling into one more batch.
+_ROOM = 1 + 0.5 / _MIN_FILES_PER_BATCH
 
 
 def follow_folder(
@@ -22,34 +26,68 @@ def follow_folder(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
-def replay_table(
-    input_dir: str, table: str, intake: Folder, batches: int, max_batch_bytes: int = MAX_BATCH_BYTES
+def follow_table(
+    spark: SparkSession, name: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, or more if they would be too large.
+    """What is in a catalog table or is appended to it later, in ``table``'s declared schema."""
+    stream = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).table(name)
+    return conform(stream, declared_schema(table), table)
 
-    Spark never divides a file between batches, so the files that are new since the last run are
-    first cut into smaller ones under ``intake``, each exactly once. A file that was rewritten after
-    it was taken in is refused.
+
+class Replay:
+    """A stored input, in a folder or the catalog, as a stream that can be stopped and resumed.
+
+    ``intake`` is where it remembers the files that it has seen. A table is refused if one of
+    them was rewritten or removed since, as by an overwrite, or if it lacks a declared column.
     """
-    spark, path, files = intake.spark, table_path(input_dir, table), intake / "files"
-    rows = read_table(spark, input_dir, table, strict=True).count()
-    _refuse_rewritten(list_files(spark, [path]), intake / "listing", table)
-    file_rows = min(math.ceil(rows / (batches * _MIN_FILES_PER_BATCH)), _MAX_FILE_ROWS)
-    # As a pattern, the path may name a single file as well as a folder.
-    arrivals = follow_folder(spark, f"{path[:-1]}[{path[-1]}]", table, max_batch_bytes)
-    writer = arrivals.writeStream.options(
-        maxRecordsPerFile=file_rows, checkpointLocation=(intake / "checkpoint").path
-    )
-    writer.trigger(availableNow=True).start(files.path, "parquet").awaitTermination()
-    # Half a file of room keeps uneven files from spilling into one more batch.
-    share = files.size() / batches * (1 + 0.5 / _MIN_FILES_PER_BATCH)
-    return follow_folder(spark, files.path, table, min(math.ceil(share), max_batch_bytes))
-
-
-def _refuse_rewritten(files: DataFrame, listing: Folder, table: str) -> None:
-    if listing.exists():
-        known = listing.spark.read.schema(files.schema).parquet(listing.path)
-        files = files.subtract(known)
-        if not files.join(known, "path", "left_semi").isEmpty():
-            raise RuntimeError(f"{table} changed since its replay began; use a new output folder")
-    files.write.parquet(listing.path, "append")
+
+    def __init__(self, input_dir: str | Sources, table: str, intake: Folder):
+        self._sources, self._table, self._intake = Sources.of(input_dir), table, intake
+        self._stored = self._sources.load(intake.spark, table)
+        self._files = input_files(conform(self._stored, declared_schema(table), table))
+        self.size = self._files.agg(F.sum("length")).first()[0] or 0
+        self._refuse_rewritten(intake / "listing")
+
+    def stream(self, batches: int, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """About ``batches`` batches, or more if they would be too large.
+
+        Files are read where they lie. But Spark never divides one between batches, so a file that
+        is larger than a batch of the first run is cut into pieces first, exactly once.
+        """
+        share = min(math.ceil(self.size / batches * _ROOM) or max_batch_bytes, max_batch_bytes)
+        [name, *_] = self._intake.children("over-*") or [f"over-{share}"]
+        pieces, limit = self._intake / name, int(name.removeprefix("over-"))
+        is_large = F.col("_metadata.file_size") > limit
+
+        large = self._files.where(F.col("length") > limit).agg(F.sum("length")).first()[0] or 1
+        large_batches = max(large * _ROOM / share, 1)
+        piece_count = round(large_batches * _MIN_FILES_PER_BATCH)
+        piece_rows = self._stored.where(is_large).count() / piece_count
+        writer = self._follow(max_batch_bytes).where(is_large).writeStream.options(
+            maxRecordsPerFile=min(math.ceil(piece_rows), _MAX_FILE_ROWS),
+            checkpointLocation=(self._intake / "checkpoint").path,
+        )
+        writer.trigger(availableNow=True).start(pieces.path, "parquet").awaitTermination()
+
+        # Small files compress worse, so the pieces are measured anew.
+        piece_share = min(int(pieces.size() / large_batches * _ROOM) + 1, max_batch_bytes)
+        cut = follow_folder(pieces.spark, pieces.path, self._table, piece_share)
+        return self._follow(share).where(~is_large).unionByName(cut)
+
+    def _follow(self, batch_bytes: int) -> DataFrame:
+        spark = self._intake.spark
+        if name := self._sources.catalog_name(self._table):
+            return follow_table(spark, name, self._table, batch_bytes)
+        # As a pattern, the path may name a single file as well as a folder.
+        path = table_path(self._sources, self._table)
+        return follow_folder(spark, f"{path[:-1]}[{path[-1]}]", self._table, batch_bytes)
+
+    def _refuse_rewritten(self, listing: Folder) -> None:
+        files = self._files
+        if listing.exists():
+            known = listing.spark.read.schema(files.schema).parquet(listing.path)
+            if not known.subtract(files).isEmpty():
+                advice = "use a new output folder"
+                raise RuntimeError(f"{self._table} changed since its replay began; {advice}")
+            files = files.subtract(known)
+        files.write.parquet(listing.path, "append")

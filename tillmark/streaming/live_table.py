@@ -1,46 +1,69 @@
-"""The frame shared by all tables that a stream keeps current."""
+"""The frame shared by all tables that a stream keeps current.
+
+Everything lies in plain catalog tables, partitioned by quarter or model and by a hash bucket. A
+batch adds its condensed facts as partitions of its own, and the result is derived anew for just the
+buckets that it touches. Both writes are dynamic partition overwrites, and the second depends only
+on stored facts, so a batch that is run again after a stop writes the same rows.
+
+There is no watermark: a row counts however late it comes.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillmark.columns import HOUSEHOLD, QUARTER
+from tillmark.functions.text import SPELLED_OUT
+from tillmark.sources.catalog import CatalogTable, Layout, Partitions, partitions_of
 from tillmark.sources.files import Folder
-from tillmark.sources.scratch import materialize, scratch_scope
-from tillmark.sources.versioned import VersionedTable
+from tillmark.sources.scratch import scratch_scope
 
-SIGN = "sign"
+BUCKET, BATCH = "bucket", "batch"
+MIN_BUCKETS = 4
 
 
 class LiveTable(ABC):
-    """A stored result with the streaming query that maintains it.
+    """A stored result whose rows each belong to one ``unit``, and the query that maintains it.
 
-    ``apply`` merges a batch into stored, partitioned tables as their version of that batch. A batch
-    reads only versions up to its own, so running it again after a stop rewrites the same rows.
-
-    There is no watermark: a row counts however late it comes.
+    The catalog holds it as ``name``. A batch reads the buckets of the units that it touches, so
+    ``buckets`` should grow with the data. It is fixed when the table is first started.
     """
 
-    key: Sequence[str]
-    # Enough for every quarter or model to get its own. A key of many values sets fewer.
-    partitions = 1024
+    columns: str
+    divide_by: Sequence[str] = (QUARTER,)
+    unit: Sequence[str] = (HOUSEHOLD,)
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, name: str | None = None, buckets: int = MIN_BUCKETS):
         self.folder = folder
-        self.table = VersionedTable(folder / "table", self.key, partitions=self.partitions)
+        self.name = name or f"live_{sha256(folder.path.encode()).hexdigest()[:16]}"
+        [stored, *_] = folder.children("buckets-*") or [f"buckets-{buckets}"]
+        self.buckets, self._tables = int(stored.removeprefix("buckets-")), folder / stored
 
     def track(self, stream: DataFrame) -> DataFrame:
-        """The streaming frame whose updates are passed to ``apply``; by default the new rows."""
+        """The streaming frame whose updates are condensed; by default the new rows."""
         return stream
 
     @abstractmethod
-    def apply(self, updates: DataFrame, version: int) -> None:
+    def condense(self, updates: DataFrame) -> DataFrame:
+        """The facts to keep of one batch: as few rows as the result can be derived from."""
+
+    @abstractmethod
+    def derive(self, facts: DataFrame) -> DataFrame:
+        """The rows for some buckets, from all their facts."""
+
+    def apply(self, updates: DataFrame, batch: int) -> None:
         """Write one batch's effect on the stored tables."""
+        facts, touched = self._record("facts", self.condense(updates), batch, self.unit)
+        if touched:
+            self._store(self.derive(facts.scan(touched)), touched)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``"5 minutes"``, or else until it is drained."""
+        """Follow the stream at an interval such as ``"1 hour"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.track(stream)
@@ -58,66 +81,48 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The table after the last completed batch."""
-        return self.table.read()
+        return self._result().scan().drop(BUCKET)
 
+    def _result(self) -> CatalogTable:
+        schema = StructType.fromDDL(f"{self.columns}, {BUCKET} int")
+        return self._table("", schema, (*self.divide_by, BUCKET))
 
-def merge_batch(
-    table: VersionedTable,
-    version: int,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    match: Sequence[str] = (),
-) -> None:
-    """Store what ``combine`` makes of a batch's rows and the stored rows with the same key.
+    def _store(self, derived: DataFrame, touched: Partitions) -> None:
+        self._result().overwrite(derived.withColumn(BUCKET, self._bucket(self.unit)), touched)
 
-    ``match`` names the part of the key to compare, where the rest may be null.
-    """
-    if version > 0:
-        rows = materialize(rows)
-        stored = table.lookup(rows.select(*match or table.key), version - 1)
-        rows = rows.union(stored.select(*rows.columns))
-    table.upsert(version, combine(rows))
-
-
-def insert_unseen(table: VersionedTable, version: int, rows: DataFrame) -> None:
-    """Store the keys of a batch that an ``insert_only`` table does not hold yet."""
-    keys = rows.select(*table.key).distinct()
-    if version > 0:
-        keys = materialize(keys)
-        keys = keys.join(table.lookup(keys, version - 1), table.key, "left_anti")
-    table.upsert(version, keys)
-
-
-def revised_counts(
-    totals: VersionedTable,
-    facts: VersionedTable,
-    version: int,
-    unit: Sequence[str],
-    count: Callable[[DataFrame, Sequence[str]], DataFrame],
-) -> DataFrame:
-    """The rows of ``totals`` that a version of ``facts`` changes, with their new values.
-
-    ``count(rows, by)`` must add up over ``unit``, a household within a ``by`` group. Only the units
-    that the version touches are counted, as they were and as they are, and the difference is added
-    to the stored totals.
-    """
-    by = [name for name in unit if name in totals.key]
-    if version == 0:
-        return count(facts.read(0), by)
-    touched = facts.touched_keys(version).select(*unit)
-    counted = count(facts.before_and_after(touched, version, SIGN), [*by, SIGN])
-    return moved_totals(totals.lookup(touched.select(*by), version - 1), counted, totals.key)
-
-
-def moved_totals(stored: DataFrame, counted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The totals that change when counts are added or taken off, as their ``SIGN`` says."""
-    measures = [name for name in stored.columns if name not in key]
-    sums = [F.sum(F.col(name) * F.coalesce(SIGN, F.lit(1))).alias(name) for name in measures]
-    movement = sum(F.abs(F.sum(F.col(name) * F.col(SIGN))) for name in measures)
-    return (
-        stored.unionByName(counted, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*sums, movement.alias("movement"))
-        .where(F.col("movement") > 0)
-        .select(*stored.columns)
-    )
+    def _record(
+        self, role: str, facts: DataFrame, batch: int, unit: Sequence[str]
+    ) -> tuple[CatalogTable, Partitions]:
+        """Store a batch's facts, and return their table and the buckets that they fall in."""
+        placed = facts.withColumns({BUCKET: self._bucket(unit), BATCH: F.lit(batch).cast("long")})
+        table = self._table(role, placed.schema, (*self.divide_by, BUCKET, BATCH))
+        table.overwrite(placed)
+        added = table.scan([{BATCH: f"{SPELLED_OUT}{batch}"}])
+        return table, partitions_of(added, (*self.divide_by, BUCKET))
+
+    def _table(self, role: str, schema: StructType, divide_by: Sequence[str]) -> CatalogTable:
+        name = f"{self.name}_{role}" if role else self.name
+        table = CatalogTable(name, self._tables / (role or "table"), schema, Layout(divide_by))
+        if not table.is_registered():
+            table.register()
+        return table
+
+    def _bucket(self, unit: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*unit), F.lit(self.buckets)).cast("int")
+
+
+class LiveTotals(LiveTable):
+    """A result that spans units. ``derive`` gives each bucket's share; ``total`` merges them."""
+
+    @abstractmethod
+    def total(self, shares: DataFrame) -> DataFrame:
+        """The rows for some quarters or models, from the shares of all their buckets."""
+
+    def _result(self) -> CatalogTable:
+        return self._table("", StructType.fromDDL(self.columns), self.divide_by)
+
+    def _store(self, derived: DataFrame, touched: Partitions) -> None:
+        shares = self._table("shares", derived.schema, (*self.divide_by, BUCKET))
+        shares.overwrite(derived, touched)
+        wholes = [{name: partition[name] for name in self.divide_by} for partition in touched]
+        self._result().overwrite(self.total(shares.scan(wholes)), wholes)

@@ -1,7 +1,5 @@
 """Each model's leading brands, kept current from a stream of scoring runs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillmark.columns import BRAND, CATEGORY, MODEL, ROW_ID
@@ -9,33 +7,40 @@ from tillmark.functions.predicates import filled
 from tillmark.operators.growth.predictions import current_predictions, prediction_leaders
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import materialize
-from tillmark.sources.versioned import VersionedTable
-from tillmark.streaming.live_table import LiveTable, merge_batch
+from tillmark.streaming.live_table import BUCKET, LiveTotals
 
 _CANDIDATE = (MODEL, CATEGORY, BRAND, ROW_ID)
 
 
-class LiveLeaders(LiveTable):
+class LiveLeaders(LiveTotals):
     """The ``count`` eligible brands with the highest current prediction per model and category.
 
     Every candidate's prediction is stored, so the next one moves up when a leader is scored lower.
+    The leaders of all are among those of the buckets.
     """
 
-    key = (MODEL, CATEGORY)
+    columns = (
+        "model_name string, category string, leader_rank int, row_id bigint, brand string, "
+        "prediction double"
+    )
+    divide_by = (MODEL,)
+    unit = (ROW_ID,)
 
-    def __init__(self, folder: Folder, eligible: DataFrame, count: int = 10):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, eligible: DataFrame, count: int = 10, **options: object):
+        super().__init__(folder, **options)
         self.eligible = eligible
         self.count = count
-        self.candidates = VersionedTable(folder / "candidates", _CANDIDATE)
 
     def track(self, stream: DataFrame) -> DataFrame:
         brands = self.eligible.where(filled(CATEGORY)).select(ROW_ID, CATEGORY, BRAND)
         return stream.join(materialize(brands), ROW_ID)
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        latest = partial(current_predictions, keys=_CANDIDATE)
-        merge_batch(self.candidates, version, latest(updates), latest)
-        boards = self.candidates.touched_keys(version).select(*self.key)
-        leaders = prediction_leaders(self.candidates.lookup(boards, version), self.count)
-        self.table.upsert(version, leaders)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return current_predictions(updates, _CANDIDATE)
+
+    def derive(self, facts: DataFrame) -> DataFrame:
+        current = current_predictions(facts, [*_CANDIDATE, BUCKET])
+        return prediction_leaders(current, self.count, by=[BUCKET])
+
+    def total(self, shares: DataFrame) -> DataFrame:
+        return prediction_leaders(shares, self.count)

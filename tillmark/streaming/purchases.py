@@ -1,8 +1,4 @@
-"""Purchase metrics kept current from a stream of till lines.
-
-Keys begin with the quarter wherever they hold one, so a batch leaves other quarters' partitions
-alone. Whatever grows with the baskets is held once, in those tables, and not in streaming state.
-"""
+"""Purchase metrics kept current from a stream of till lines."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -14,8 +10,8 @@ from tillmark.columns import (
     BASKET,
     BRAND,
     BRAND_PAIR,
+    BRAND_QUARTER,
     CATEGORY,
-    CONVERTED_HOUSEHOLD,
     HOUSEHOLD,
     ITEM,
     QUANTITY,
@@ -38,193 +34,204 @@ from tillmark.operators.purchases.baskets import (
     weekly_sales,
 )
 from tillmark.operators.purchases.penetration import exposed_households
-from tillmark.operators.purchases.repeat import rate_from_counts, repeat_buyers
-from tillmark.operators.substitution.counts import in_universe, pair_counts
+from tillmark.operators.purchases.repeat import BUYER_COUNTS, rate_from_counts, repeat_buyers
+from tillmark.operators.substitution.counts import SUBSTITUTION_INPUT, in_universe, pair_counts
+from tillmark.sources.catalog import partitions_of
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import materialize
-from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.warehouse import side_by_side
-from tillmark.streaming.live_table import (
-    SIGN,
-    LiveTable,
-    insert_unseen,
-    merge_batch,
-    moved_totals,
-    revised_counts,
-)
+from tillmark.streaming.live_table import BATCH, BUCKET, LiveTable, LiveTotals
 
-_SHOPPER = (QUARTER, CATEGORY, HOUSEHOLD)
-_BUYER = (*_SHOPPER, BRAND)
-_VISIT = (*_BUYER, BASKET)
-_PURCHASE = (*_VISIT, STORE, WEEK, CONVERTED_HOUSEHOLD)
+_ITEM = "category string, brand string"
+_SLICE = "category string, fis_quarter_id string"
+# With the category in it, even a courtesy card's rows spread over the buckets.
+_SHOPPER = (HOUSEHOLD, CATEGORY)
+_SHELF = (WEEK, STORE)
 
 
 class LiveBaskets(LiveTable):
     """The netted purchases. A row is withdrawn when a later line cancels it."""
 
-    key = _PURCHASE
-
-    def apply(self, updates: DataFrame, version: int) -> None:
-        def net(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*PURCHASE_KEY).agg(*_net_sums())
+    columns = (
+        "hshd_id bigint, transaction_fid bigint, store_id bigint, fis_week_id bigint, "
+        f"fis_quarter_id string, {_ITEM}, converted_hshd_id bigint, "
+        "spend decimal(38,4), units bigint"
+    )
+    unit = (BASKET,)
 
-        merge_batch(self.table, version, net_baskets(updates), net, _VISIT)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return net_baskets(updates)
 
-    def read(self) -> DataFrame:
-        return _purchases(super().read())
+    def derive(self, facts: DataFrame) -> DataFrame:
+        return _purchases(facts)
 
 
 class LiveWeeklySales(LiveTable):
-    """Sales and returns per item and till week. A late line corrects the week it belongs to."""
+    """Sales and returns per item and till week. A late line corrects the week it belongs to.
+
+    The running totals are in Spark's state store. Each update has more lines than the one before.
+    """
 
-    key = ("week_start", *ITEM)
-    partitions = 16
+    columns = (
+        f"week_start date, {_ITEM}, line_count bigint, spend decimal(38,4), units bigint, "
+        "returned_units bigint"
+    )
+    divide_by = ()
+    unit = ("week_start",)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return weekly_sales(stream)
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        self.table.upsert(version, updates)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return updates
 
+    def derive(self, facts: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("line_count", "spend", "units", "returned_units")).alias("latest")
+        return facts.groupBy(*self.unit, *ITEM).agg(latest).select(*self.unit, *ITEM, "latest.*")
 
-class LiveRepeatRates(LiveTable):
-    """Quarter-to-date repeat rates. A batch recounts only the buyers whose baskets it changes."""
 
-    key = (QUARTER, *ITEM)
+class LiveRepeatRates(LiveTotals):
+    """Quarter-to-date repeat rates. A batch recounts only the buckets of buyers that it touches."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self.baskets = LiveBaskets(folder / "baskets")
+    columns = (
+        f"{_ITEM}, fis_quarter_id string, brand_hhs bigint, brand_repeats bigint, "
+        "brand_repeaters bigint, brand_repeatrate_adj double"
+    )
+    unit = _SHOPPER
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        def count(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-            return repeat_buyers(_purchases(baskets), by)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return net_baskets(updates)
 
-        self.baskets.apply(updates, version)
-        counts = revised_counts(self.table, self.baskets.table, version, _BUYER, count)
-        self.table.upsert(version, counts, keep=F.col("brand_hhs") > 0)
+    def derive(self, facts: DataFrame) -> DataFrame:
+        return repeat_buyers(_purchases(facts), [*BRAND_QUARTER, BUCKET])
 
-    def read(self) -> DataFrame:
-        return rate_from_counts(super().read())
+    def total(self, shares: DataFrame) -> DataFrame:
+        return rate_from_counts(_summed(shares, BRAND_QUARTER, *BUYER_COUNTS))
 
 
-class LiveExposure(LiveTable):
+class LiveExposure(LiveTotals):
     """Each brand's exposed households. Voids and returns take nothing back.
 
-    A line puts a brand on a store-week's shelf and a household among its visitors. A batch counts
-    again only the households with a new visit or a visit to a shelf that has grown.
+    A line puts a brand on a store-week's shelf and a household among its visitors. Shelves are kept
+    in buckets of store-weeks, each with the buckets of its visitors. A batch counts again only the
+    buckets with a new visit, or with a visit to a shelf that has grown.
     """
 
-    key = (QUARTER, *ITEM)
+    columns = f"{_ITEM}, fis_quarter_id string, tot_hhs bigint"
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self.shelves = VersionedTable(folder / "shelves", (*STORE_WEEK, *ITEM), insert_only=True)
-        self.visits = VersionedTable(folder / "visits", (*STORE_WEEK, HOUSEHOLD), insert_only=True)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return updates.select(*STORE_WEEK, HOUSEHOLD).distinct()
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        sales = usable_lines(updates).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
-        sightings = (self.shelves, self.visits)
-        side_by_side(*(partial(insert_unseen, table, version, sales) for table in sightings))
-        if version == 0:
-            self.table.upsert(0, exposed_households(self.shelves.read(0), self.visits.read(0)))
-        else:
-            self.table.upsert(version, self._revised(version))
-
-    def _revised(self, version: int) -> DataFrame:
-        grown = self.shelves.touched_keys(version).select(*STORE_WEEK)
-        affected = self.visits.lookup(grown, version).union(self.visits.touched_keys(version))
-        households = materialize(affected.select(QUARTER, HOUSEHOLD).distinct())
-        visits = materialize(self.visits.before_and_after(households, version, SIGN))
-        shelves = self.shelves.before_and_after(visits.select(*STORE_WEEK), version, SIGN)
+    def track(self, stream: DataFrame) -> DataFrame:
+        return usable_lines(stream).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
+
+    def apply(self, updates: DataFrame, batch: int) -> None:
+        both = F.expr(f"stack(2, {CATEGORY}, {BRAND}, NULL, NULL, NULL, visitors)")
+        marked = updates.withColumn("visitors", self._bucket(self.unit))
+        sightings = marked.select(*STORE_WEEK, both.alias(*ITEM, "visitors")).distinct()
+        (visits, visiting), (self._shelves, stocked) = side_by_side(
+            partial(self._record, "facts", self.condense(updates), batch, self.unit),
+            partial(self._record, "shelves", sightings, batch, _SHELF),
+        )
+        if visiting:
+            passers = _visitors_of_grown_shelves(self._shelves.scan(stocked), batch)
+            touched = [*visiting, *partitions_of(passers, (QUARTER, BUCKET))]
+            self._store(self.derive(visits.scan(touched)), touched)
 
-        def count(sign: int) -> DataFrame:
-            sides = (rows.where(F.col(SIGN) == sign).drop(SIGN) for rows in (shelves, visits))
-            return exposed_households(*sides).withColumn(SIGN, F.lit(sign))
+    def derive(self, facts: DataFrame) -> DataFrame:
+        visited = partitions_of(facts.withColumn(BUCKET, self._bucket(_SHELF)), (QUARTER, BUCKET))
+        shelves = self._shelves.scan(visited).where(filled(BRAND))
+        return exposed_households(shelves, facts, by=[BUCKET])
 
-        stored = self.table.lookup(households.select(QUARTER), version - 1)
-        return moved_totals(stored, count(-1).union(count(1)), self.key)
+    def total(self, shares: DataFrame) -> DataFrame:
+        return _summed(shares, BRAND_QUARTER, "tot_hhs")
 
 
 class LiveMilestones(LiveTable):
     """When each household first, second and third bought each item.
 
-    Only the three earliest visits are stored. That is enough: a visit's time can only move earlier,
-    and one that does so re-enters with the line that moves it.
+    Only a batch's three earliest visits are kept. That is enough: each of the three earliest of all
+    is among the three earliest of the batch that brings its first line.
     """
 
-    key = (HOUSEHOLD, *ITEM)
-    partitions = 16
     milestones = ("trial_ts", "repeat_ts", "third_ts")
+    columns = ", ".join(["hshd_id bigint", _ITEM, *(f"{name} timestamp" for name in milestones)])
+    divide_by = ()
+    unit = _SHOPPER
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        def earliest(rows: DataFrame) -> DataFrame:
-            visits = rows.groupBy(*self.key, BASKET).agg(F.min(TILL_TIME).alias(TILL_TIME))
-            return top_rows(visits, len(self.milestones), [TILL_TIME, BASKET], self.key, "visit_no")
-
-        merge_batch(self.table, version, timed_visits(updates), earliest)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return self._earliest(timed_visits(updates)).drop("visit_no")
 
-    def read(self) -> DataFrame:
+    def derive(self, facts: DataFrame) -> DataFrame:
+        visits = facts.groupBy(HOUSEHOLD, *ITEM, BASKET).agg(F.min(TILL_TIME).alias(TILL_TIME))
         times = [
             F.max(F.when(F.col("visit_no") == number, F.col(TILL_TIME))).alias(name)
             for number, name in enumerate(self.milestones, 1)
         ]
-        return super().read().groupBy(*self.key).agg(*times)
+        return self._earliest(visits).groupBy(HOUSEHOLD, *ITEM).agg(*times)
 
+    def _earliest(self, visits: DataFrame) -> DataFrame:
+        count = len(self.milestones)
+        return top_rows(visits, count, [TILL_TIME, BASKET], [HOUSEHOLD, *ITEM], "visit_no")
 
-class LivePairCounts(LiveTable):
-    """Shared-buyer and same-basket counts per brand pair. Voids and returns take nothing back.
 
-    A batch pairs only the households that put a brand in a basket for the first time in it.
-    """
+class LivePairCounts(LiveTotals):
+    """Shared-buyer and same-basket counts per brand pair. Voids and returns take nothing back."""
 
-    key = (QUARTER, CATEGORY, *BRAND_PAIR)
+    columns = f"{_SLICE}, brand_x string, brand_y string, hshd_xy bigint, hshd_same bigint"
+    unit = _SHOPPER
 
-    def __init__(self, folder: Folder, brand_universe: DataFrame):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, brand_universe: DataFrame, **options: object):
+        super().__init__(folder, **options)
         self.brand_universe = brand_universe
-        self.purchases = VersionedTable(folder / "purchases", _VISIT, insert_only=True)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return in_universe(usable_lines(stream).where(F.col(QUANTITY) > 0), self.brand_universe)
+        sales = usable_lines(stream).where(F.col(QUANTITY) > 0)
+        return in_universe(sales, materialize(self.brand_universe))
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        insert_unseen(self.purchases, version, updates)
-        counts = revised_counts(self.table, self.purchases, version, _SHOPPER, pair_counts)
-        self.table.upsert(version, counts)
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return updates.select(*SUBSTITUTION_INPUT).distinct()
 
-    def read(self) -> DataFrame:
-        return super().read().select(*SLICE, *BRAND_PAIR, "hshd_xy", "hshd_same")
+    def derive(self, facts: DataFrame) -> DataFrame:
+        return pair_counts(facts, [*SLICE, BUCKET])
 
+    def total(self, shares: DataFrame) -> DataFrame:
+        return _summed(shares, [*SLICE, *BRAND_PAIR], "hshd_xy", "hshd_same")
 
-class LiveFavorites(LiveTable):
-    """Each household's favorite brands per slice. A batch ranks only the households it touches."""
 
-    key = _SHOPPER
+class LiveFavorites(LiveTable):
+    """Each household's favorite brands per slice."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self.baskets = VersionedTable(folder / "baskets", _VISIT)
+    columns = (
+        f"{_SLICE}, hshd_id bigint, brand string, hh_upc_spend decimal(38,4), rank_summ double"
+    )
+    unit = _SHOPPER
 
-    def apply(self, updates: DataFrame, version: int) -> None:
-        def net(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*_VISIT).agg(*_net_sums(), F.bool_or("is_visit").alias("is_visit"))
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return loyalty.brand_baskets(updates)
 
-        merge_batch(self.baskets, version, loyalty.brand_baskets(updates), net)
-        shoppers = self.baskets.touched_keys(version).select(*self.key)
-        summary = loyalty.summarize_baskets(self.baskets.lookup(shoppers, version))
-        favorites = (
-            loyalty.household_brand_rank(loyalty.engagement_score(summary))
-            .where(F.col("product_rank") == 1)
-            .select(*SLICE, HOUSEHOLD, BRAND, "hh_upc_spend", "rank_summ")
-        )
-        self.table.replace_keys(version, shoppers, favorites)
+    def derive(self, facts: DataFrame) -> DataFrame:
+        is_visit = F.bool_or("is_visit").alias("is_visit")
+        baskets = facts.groupBy(HOUSEHOLD, *BRAND_QUARTER, BASKET).agg(*_net_sums(), is_visit)
+        engagement = loyalty.engagement_score(loyalty.summarize_baskets(baskets))
+        return loyalty.household_brand_rank(engagement).where(F.col("product_rank") == 1)
 
 
 def _net_sums() -> list[Column]:
     return [money(F.sum("spend")).alias("spend"), F.sum("units").alias("units")]
 
 
-def _purchases(baskets: DataFrame) -> DataFrame:
-    """Baskets are stored whatever their sign, since a void may arrive before its purchase."""
-    return baskets.where(F.col("units") > 0)
+def _purchases(facts: DataFrame) -> DataFrame:
+    """Facts are stored whatever their sign, since a void may arrive before its purchase."""
+    return facts.groupBy(*PURCHASE_KEY, BUCKET).agg(*_net_sums()).where(F.col("units") > 0)
+
+
+def _summed(shares: DataFrame, key: Sequence[str], *counts: str) -> DataFrame:
+    return shares.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _visitors_of_grown_shelves(shelves: DataFrame, batch: int) -> DataFrame:
+    stock = shelves.where(filled(BRAND)).groupBy(*STORE_WEEK, *ITEM)
+    grown = stock.agg(F.min(BATCH).alias(BATCH)).where(F.col(BATCH) == batch)
+    visits = shelves.where(filled("visitors")).join(grown, list(STORE_WEEK), "left_semi")
+    return visits.select(QUARTER, F.col("visitors").alias(BUCKET))
