@@ -15,6 +15,7 @@ from tillmark.operators.substitution.positioning import positioning_map
 from tillmark.plans import substitution
 
 SLICE = ["category", "fis_quarter_id"]
+GROUPS = ["ABCD", "EFGH", "IJKL"]
 ANY_BLOCK_SIZE = pytest.mark.parametrize("block_size", [400, 4])
 
 
@@ -78,9 +79,11 @@ def test_tree(spark, edges, block_size):
     assert rows(network.substitution_tree(to_spark(spark, edges), block_size)) == all_merges(edges)
 
 
-@ANY_BLOCK_SIZE
-def test_centrality_solves_its_equations(spark, edges, block_size):
-    ranks = frame(network.substitution_centrality(to_spark(spark, edges), 0.85, block_size))
+def test_centrality_solves_its_equations_with_rows_that_grow_like_the_edges(spark, edges, on_write):
+    chain = scored([("chain", f"{n:03}", f"{n + 1:03}", 10.0 ** (n % 7)) for n in range(600)])
+    edges, sizes = pd.concat([edges, chain], ignore_index=True), on_write(lambda df: df.count())
+    ranks = frame(network.substitution_centrality(to_spark(spark, edges)))
+    assert max(sizes) == len(edges) + len(ranks)
     ranks = ranks.set_index(["category", "brand"])["centrality"].sort_index()
     sent = edges["chi_sq_pct"] * ranks[list(zip(edges["category"], edges["brand_x"]))].to_numpy()
     received = sent.groupby([edges["category"], edges["brand_y"]]).sum().to_numpy()
@@ -108,42 +111,53 @@ def test_paths_and_trees_from_odd_lines(spark, messy_dir):
     assert rows(substitution.substitution_tree(spark, messy_dir)) == all_merges(pairs)
 
 
-@pytest.mark.parametrize("block_size", [400, 6])
-def test_the_map_keeps_groups_of_substitutes_together(spark, block_size):
-    groups = ["ABCD", "EFGH", "IJKL"]
-    links = [("soda", x, y, 10.0) for group in groups for x, y in combinations(group, 2)]
+def map_links() -> list[tuple]:
+    """Three groups in a ring, a lone pair, two minor brands beside many major ones, and islands."""
+    links = [("soda", x, y, 10.0) for group in GROUPS for x, y in combinations(group, 2)]
     links += [("soda", x, y, 0.1) for x, y in ("AE", "FI", "JB")] + [("pair", "", "A", 1.0)]
-    placed = frame(positioning_map(to_spark(spark, scored(links)), block_size))
-    soda = placed[placed["category"] == "soda"].set_index("brand")
-    point = soda["map_x"] + 1j * soda["map_y"]
-    distances = {x + y: abs(point[x] - point[y]) for x, y in combinations("".join(groups), 2)}
-    within = {x + y for group in groups for x, y in combinations(group, 2)}
-    assert len(placed) == 14 and placed["stress"].max() < 0.25
+    dice, majors = random.Random(1), [f"major {number}" for number in range(70)]
+    pairs = dice.sample([*combinations(majors, 2)], 600)
+    links += [("tea", x, y, dice.uniform(50, 99)) for x, y in pairs]
+    links += [("tea", "p", "q", 2.0), ("tea", "p", majors[0], 0.2), ("tea", "q", majors[40], 0.2)]
+    return links + [("islands", f"{number:02} a", f"{number:02} b", 1.0) for number in range(60)]
+
+
+@pytest.fixture(scope="module")
+def placed(spark) -> pd.DataFrame:
+    drawn = frame(positioning_map(to_spark(spark, scored(map_links()))))
+    return drawn.set_index(["category", "brand"]).sort_index()
+
+
+def points(placed: pd.DataFrame, category: str) -> pd.Series:
+    return placed["map_x"][category] + 1j * placed["map_y"][category]
+
+
+def test_the_map_keeps_groups_of_substitutes_together(placed):
+    point, small = points(placed, "soda"), placed.loc[["soda", "pair"]]
+    distances = {x + y: abs(point[x] - point[y]) for x, y in combinations("".join(GROUPS), 2)}
+    within = {x + y for group in GROUPS for x, y in combinations(group, 2)}
+    assert len(small) == 14 and small["stress"].max() < 0.25
     assert max(distances[p] for p in within) < min(distances[p] for p in distances.keys() - within)
 
 
-def test_two_minor_brands_that_substitute_each_other_lie_together(spark):
-    dice = random.Random(1)
-    majors = [f"major {number}" for number in range(70)]
-    pairs = dice.sample([*combinations(majors, 2)], 600)
-    links = [("soda", x, y, dice.uniform(50, 99)) for x, y in pairs]
-    links += [
-        ("soda", "p", "q", 2.0), ("soda", "p", majors[0], 0.2), ("soda", "q", majors[40], 0.2)
-    ]
-    placed = frame(positioning_map(to_spark(spark, scored(links)))).set_index("brand")
-    point = placed["map_x"] + 1j * placed["map_y"]
+def test_two_minor_brands_that_substitute_each_other_lie_together(placed):
+    point = points(placed, "tea")
     for one, other in ("pq", "qp"):
         assert (point.drop(one) - point[one]).abs().idxmin() == other
 
 
-def test_unlinked_brands_keep_apart_across_blocks(spark):
-    links = [("soda", f"{number:02} a", f"{number:02} b", 1.0) for number in range(60)]
-    placed = frame(positioning_map(to_spark(spark, scored(links)), 60)).sort_values("brand")
-    point, pair = (placed["map_x"] + 1j * placed["map_y"]).to_numpy(), np.arange(120) // 2
+def test_unlinked_brands_keep_apart(placed):
+    point, pair = points(placed, "islands").to_numpy(), np.arange(120) // 2
     distances, is_linked = np.abs(point[:, None] - point), pair[:, None] == pair
     assert distances[is_linked].max() < distances[~is_linked].min()
 
 
+def test_the_map_does_not_depend_on_the_order_or_partitioning_of_the_rows(spark, configure, placed):
+    configure("spark.sql.shuffle.partitions", 1)
+    again = frame(positioning_map(to_spark(spark, scored(map_links()[::-1]))))
+    pd.testing.assert_frame_equal(again.set_index(["category", "brand"]).sort_index(), placed)
+
+
 def test_the_map_places_every_brand_with_a_substitute(spark, messy_dir):
     placed = frame(substitution.brand_positioning_map(spark, messy_dir))
     pairs = sql_frame(messy_dir, "substitutes")

@@ -1,13 +1,12 @@
-"""What all paths between two nodes amount to, for many graphs of any size at once.
+"""The shortest paths between all nodes, for many graphs of any size at once.
 
 Nodes are hashed into blocks, so that a graph's matrix falls into tiles of bounded size. Each pass
 lets paths go through the nodes of one more block, and every tile is updated by its own task. A
 graph takes as many passes as it has blocks, whatever its diameter, and is then set aside.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,50 +19,10 @@ from tillmark.sources.scratch import materialize
 BLOCK_NODES = 400
 
 
-class PathAlgebra(NamedTuple):
-    """How values combine, on stacks of matrices.
-
-    ``nothing`` stands for no path, ``either`` joins alternatives, ``then`` is the matrix product
-    that chains steps, and ``any_steps`` gives all paths of zero or more steps in a square matrix.
-    """
-
-    nothing: float
-    either: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    then: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    any_steps: Callable[[np.ndarray], np.ndarray]
-
-
-def _shortest_chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    best = np.full((*first.shape[:2], second.shape[2]), np.inf)
-    for via in range(first.shape[2]):
-        np.minimum(best, first[:, :, via, None] + second[:, None, via, :], out=best)
-    return best
-
-
-def _shortest_paths(steps: np.ndarray) -> np.ndarray:
-    best = np.where(np.eye(steps.shape[1], dtype=bool), 0, steps)
-    for via in range(steps.shape[1]):
-        np.minimum(best, best[:, :, via, None] + best[:, None, via, :], out=best)
-    return best
-
-
-def _summed_walks(steps: np.ndarray) -> np.ndarray:
-    return np.linalg.inv(np.eye(steps.shape[1]) - steps)
-
-
-# The least sum of lengths; and the sum of products of shares, which must add up to less than 1.
-SHORTEST = PathAlgebra(np.inf, np.minimum, _shortest_chain, _shortest_paths)
-TOTAL_FLOW = PathAlgebra(0.0, np.add, np.matmul, _summed_walks)
-
-
-def path_closure(
-    edges: DataFrame,
-    by: Sequence[str],
-    values: Sequence[str],
-    algebra: PathAlgebra,
-    block_nodes: int = BLOCK_NODES,
+def shortest_paths(
+    edges: DataFrame, by: Sequence[str], values: Sequence[str], block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """Per ``by`` graph, each of ``values`` over all paths of one or more steps.
+    """Per ``by`` graph, the least sum of each of ``values`` over the paths of one or more steps.
 
     ``edges`` and the result have one row per pair of text ``source`` and ``target``. The result
     also gives the graph's number of ``nodes``.
@@ -83,7 +42,7 @@ def path_closure(
         )
         needed = located.withColumn("tile_row", _tiles_needing("source_block", pivot, blocks))
         needed = needed.withColumn("tile_column", _tiles_needing("target_block", pivot, blocks))
-        update = partial(_update_tile, pivot=pivot, values=list(values), algebra=algebra)
+        update = partial(_update_tile, pivot=pivot, values=list(values))
         paths = apply_per_group(needed, tile, update, added).drop("tile_row", "tile_column")
         paths = materialize(paths) if pivot + 1 < passes else paths
         finished.append(paths.where(blocks == pivot + 1))
@@ -96,14 +55,12 @@ def _tiles_needing(block: str, pivot: int, blocks: Column) -> Column:
     return F.explode(F.when(F.col(block) == pivot, every_block).otherwise(F.array(block)))
 
 
-def _update_tile(
-    entries: pd.DataFrame, pivot: int, values: list[str], algebra: PathAlgebra
-) -> pd.DataFrame:
+def _update_tile(entries: pd.DataFrame, pivot: int, values: list[str]) -> pd.DataFrame:
     """Add the paths from the tile's sources through the pivot block to its targets."""
     names, source, target = number_names(entries["source"], entries["target"])
     block = np.empty(len(names), int)
     block[source], block[target] = entries["source_block"], entries["target_block"]
-    matrix = np.full((len(values), len(names), len(names)), algebra.nothing)
+    matrix = np.full((len(values), len(names), len(names)), np.inf)
     matrix[:, source, target] = entries[values].to_numpy().T
     rows, via, columns = (
         np.flatnonzero(block == number)
@@ -113,8 +70,22 @@ def _update_tile(
     def between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return matrix[:, starts[:, None], ends]
 
-    into_pivot = algebra.then(between(rows, via), algebra.any_steps(between(via, via)))
-    tile = algebra.either(between(rows, columns), algebra.then(into_pivot, between(via, columns)))
-    x, y = np.nonzero(tile[0] != algebra.nothing)
+    into_pivot = _chained(between(rows, via), _in_any_steps(between(via, via)))
+    tile = np.minimum(between(rows, columns), _chained(into_pivot, between(via, columns)))
+    x, y = np.nonzero(tile[0] != np.inf)
     found = dict(zip(values, tile[:, x, y]))
     return pd.DataFrame({"source": names[rows[x]], "target": names[columns[y]], **found})
+
+
+def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    best = np.full((*first.shape[:2], second.shape[2]), np.inf)
+    for via in range(first.shape[2]):
+        np.minimum(best, first[:, :, via, None] + second[:, None, via, :], out=best)
+    return best
+
+
+def _in_any_steps(steps: np.ndarray) -> np.ndarray:
+    best = np.where(np.eye(steps.shape[1], dtype=bool), 0, steps)
+    for via in range(steps.shape[1]):
+        np.minimum(best, best[:, :, via, None] + best[:, None, via, :], out=best)
+    return best

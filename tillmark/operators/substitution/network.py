@@ -1,6 +1,7 @@
 """Substitution scores read as a network of brands, one network per slice.
 
-Networks are cut into tiles or shards of bounded size, so no task holds all pairs of a large one.
+Networks stay rows of links, or are cut into tiles or shards of bounded size, so no task holds all
+pairs of a large one.
 """
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import BRAND, BRAND_PAIR, SLICE
-from tillmark.operators.core.closure import BLOCK_NODES, SHORTEST, TOTAL_FLOW, path_closure
+from tillmark.operators.core.closure import BLOCK_NODES, shortest_paths
 from tillmark.operators.core.components import connected_components
+from tillmark.operators.core.flow import steady_flow
 from tillmark.operators.core.grouping import apply_per_group, attach_few, number_names
 from tillmark.operators.core.ordering import with_sorted_id
 from tillmark.operators.substitution.scores import PAIR_KEY, strength
@@ -26,14 +28,9 @@ _AS_EDGE = {"brand_x": "source", "brand_y": "target"}
 def substitution_groups(closest: DataFrame) -> DataFrame:
     """Groups of brands chained together by being among each other's ``top_substitutes``.
 
-    Every ``brand_x`` gets a row. Its id is unique across slices, so all of them form one graph.
+    Every ``brand_x`` gets a row.
     """
-    pairs = materialize(closest.select(*PAIR_KEY))
-    listed = pairs.select(*SLICE, F.col("brand_x").alias(BRAND)).distinct()
-    brands = with_sorted_id(listed, [*SLICE, BRAND], "node")
-    for name, end in _AS_EDGE.items():
-        pairs = pairs.join(brands.toDF(*SLICE, name, end), [*SLICE, name])
-    links = pairs.select("source", "target")
+    brands, links = _as_graph(closest.select(*PAIR_KEY))
     mutual = links.join(links.toDF("target", "source"), links.columns, "left_semi")
     linked = brands.join(connected_components(mutual, "source", "target"), "node", "left")
     members = linked.withColumn("root", F.coalesce("root", "node"))
@@ -44,23 +41,23 @@ def substitution_groups(closest: DataFrame) -> DataFrame:
 
 
 def substitution_centrality(
-    scores: DataFrame, damping: float = DAMPING, block_brands: int = BLOCK_NODES
+    scores: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9
 ) -> DataFrame:
     """PageRank over substitution shares: where a shopper who keeps switching tends to end up.
 
-    It is solved exactly, from the damped flow along all paths, and so needs no iteration to
-    converge. Scores come in mirrored pairs, so every brand receives some flow.
+    Scores come in mirrored pairs, so every brand receives some flow and passes all of its own on.
     """
-    steps = scores.withColumnsRenamed(_AS_EDGE).withColumn("flow", damping * F.col("chi_sq_pct"))
-    flows = path_closure(steps, SLICE, ["flow"], TOTAL_FLOW, block_brands)
-    centrality = (1 - damping) / F.max("nodes") * (1 + F.sum("flow"))
-    return flows.groupBy(*SLICE, F.col("target").alias(BRAND)).agg(centrality.alias("centrality"))
+    brands, links = _as_graph(scores.select(*PAIR_KEY, F.col("chi_sq_pct").alias("share")))
+    inflows = brands.groupBy(*SLICE).agg(((1 - damping) / F.count("*")).alias("inflow"))
+    nodes = attach_few(brands, inflows, SLICE, ["node"])
+    flows = steady_flow(links, nodes, damping, tolerance)
+    return brands.join(flows, "node").select(*SLICE, BRAND, F.col("value").alias("centrality"))
 
 
 def path_distances(scores: DataFrame, block_brands: int = BLOCK_NODES) -> DataFrame:
     """For all brands that some path joins, the least total ``chi_dist`` and the fewest steps."""
     steps = scores.withColumnsRenamed(_AS_EDGE).withColumn("steps", F.lit(1.0))
-    paths = path_closure(steps, SLICE, ["chi_dist", "steps"], SHORTEST, block_brands)
+    paths = shortest_paths(steps, SLICE, ["chi_dist", "steps"], block_brands)
     between = paths.where(F.col("source") != F.col("target"))
     found = between.select(*SLICE, "source", "target", "chi_dist", F.col("steps").cast("int"))
     return found.toDF(*PAIR_KEY, "path_dist", "min_steps")
@@ -92,14 +89,22 @@ def substitution_tree(scores: DataFrame, links_per_shard: int = LINKS_PER_SHARD)
         last_shard //= _SHARDS_PER_MERGE
 
 
-def number_brands(edges: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """A network's brands, and each edge's two ends as indexes into them."""
-    return number_names(edges["brand_x"], edges["brand_y"])
+def _as_graph(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every ``brand_x`` with its ``node``, and the pairs from ``source`` to ``target`` node.
+
+    Nodes are unique across slices, so all of them form one graph.
+    """
+    links = materialize(pairs)
+    listed = links.select(*SLICE, F.col("brand_x").alias(BRAND)).distinct()
+    brands = with_sorted_id(listed, [*SLICE, BRAND], "node")
+    for name, end in _AS_EDGE.items():
+        links = links.join(brands.toDF(*SLICE, name, end), [*SLICE, name])
+    return brands, links.drop(*PAIR_KEY)
 
 
 def _merges(links: pd.DataFrame) -> pd.DataFrame:
     """The links that join two clusters when all are taken in order of strength."""
-    brands, source, target = number_brands(links)
+    brands, source, target = number_names(links["brand_x"], links["brand_y"])
     clusters = [[brand] for brand in range(len(brands))]
     rows, sizes = [], []
     order = np.lexsort((target, source, -links["strength"]))

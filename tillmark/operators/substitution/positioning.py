@@ -1,76 +1,65 @@
 """A two-dimensional map of each category on which close substitutes lie together.
 
-Every scored pair pulls its two brands to a distance that falls with their substitution, and brands
-that are no substitutes push each other apart. A pass deals a category's brands at random into
-blocks of bounded size, joins each brand's links to where the other ends lie, and lets one task move
-each block. The more blocks a category has, the more passes it gets. At first, brands of different
-blocks may slip past each other, which untangles the map. Then it settles under the push of all
-unlinked brands that lie too close, found by a join on neighboring cells of the map.
+Every scored pair pulls its two brands to a distance that falls with their substitution. Brands that
+are no substitutes push each other apart, a cell of the map at a time: those of one cell act as one
+crowd at their mean place. Each pass moves all brands at once, with momentum, toward where these
+would have them, so its rows grow with the pairs and brands alone. After a first stretch the moves
+are damped more and more, and the passes end when no brand moves noticeably.
 """
 
-from functools import reduce
+from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND, BRAND_PAIR, CATEGORY
-from tillmark.operators.core.closure import SHORTEST
-from tillmark.operators.core.grouping import apply_per_group, attach_few
-from tillmark.operators.substitution.network import number_brands
-from tillmark.sources.scratch import materialize
+from tillmark.columns import BRAND, BRAND_PAIR, CATEGORY, ITEM
+from tillmark.functions.numeric import as_column, or_zero
+from tillmark.operators.core.grouping import attach_few
+from tillmark.operators.core.ordering import with_sorted_id
+from tillmark.sources.scratch import RollingTable, materialize
 
-BLOCK_BRANDS = 400
-
-_PASSES_PER_DOUBLING = 16
-_SETTLING_PASSES = 16
-_MOVES_PER_PASS = 150
-# Unlinked brands keep at least this many times their category's mean link length apart.
+# Unlinked brands keep this many times their category's mean link length apart. Until the end, all
+# distances are measured in that unit.
 _UNLINKED_DISTANCE = 1.5
-_CROWDING = ["crowd", "push_x", "push_y"]
+_CELLS_PER_UNIT = 2
+_MOMENTUM = 0.8
+# The push grows over the first passes, in which brands may slip past each other.
+_UNTANGLING_PASSES, _FREE_PASSES, _COOLING = 8, 36, 0.9
+_SETTLED_MOVE, _PASSES_PER_CHECK = 0.01, 4
+_POINT = ("node", "map", "passes", "x", "y", "move_x", "move_y")
 
 
-def positioning_map(scores: DataFrame, block_brands: int = BLOCK_BRANDS) -> DataFrame:
+def positioning_map(scores: DataFrame, seed: int = 0) -> DataFrame:
     """``map_x`` and ``map_y`` for every brand with a substitute, from all quarters' scores.
 
     ``stress`` is the root mean square relative error of the drawn distances over all of the
-    category's scored pairs; 0 is a perfect fit.
+    category's scored pairs; 0 is a perfect fit. Brands start at places drawn by ``seed`` and their
+    names, and the map does not depend on how the rows are partitioned.
     """
-    links = materialize(_pooled_links(scores))
-    categories = links.groupBy(CATEGORY).agg(
-        F.ceil(F.count_distinct("brand_x") / block_brands).alias("blocks"),
-        (_UNLINKED_DISTANCE * F.avg("length")).alias("apart"),
+    pairs = materialize(_pooled_pairs(scores))
+    sizes = pairs.groupBy(CATEGORY).agg(
+        F.count_distinct("brand_x").alias("brands"),
+        (_UNLINKED_DISTANCE * F.avg("length")).alias("unit"),
     )
-    brands = links.select(CATEGORY, F.col("brand_x").alias(BRAND)).distinct()
-    unplaced = dict.fromkeys(["map_x", "map_y"], F.lit(None).cast("double"))
-    points = materialize(attach_few(brands, categories, [CATEGORY], [BRAND]).withColumns(unplaced))
-
-    untangled = F.ceil(_PASSES_PER_DOUBLING * F.log2("blocks"))
-    last_pass = untangled + F.when(F.col("blocks") > 1, _SETTLING_PASSES).otherwise(0)
-    finished = []
-    for number in range(1 + (points.agg(F.max(last_pass)).first()[0] or 0)):
-        dealt = points.withColumn("block", F.pmod(F.xxhash64(F.lit(number), BRAND), "blocks"))
-        if number > _PASSES_PER_DOUBLING:
-            crowding = _crowding(dealt.where(untangled < number), links)
-            dealt = dealt.join(materialize(crowding), [CATEGORY, BRAND], "left")
-        else:
-            dealt = dealt.withColumns(dict.fromkeys(_CROWDING, F.lit(0.0)))
-        located = _with_ends(links, dealt.fillna(0, _CROWDING))
-        by = [CATEGORY, "blocks", "apart", "block"]
-        added = "brand string, map_x double, map_y double"
-        points = materialize(apply_per_group(located, by, _move_block, added).drop("block"))
-        finished.append(points.where(last_pass == number))
-        points = points.where(last_pass > number)
-
-    placed = reduce(DataFrame.unionByName, finished)
-    error = _drawn_distance() / F.col("length") - 1
-    mean_error = F.sqrt(F.avg(error**2)).alias("stress")
-    stress = _with_ends(links, placed).groupBy(CATEGORY).agg(mean_error)
-    return attach_few(placed.drop("blocks", "apart"), stress, [CATEGORY], [BRAND])
-
-
-def _pooled_links(scores: DataFrame) -> DataFrame:
+    named = pairs.select(CATEGORY, F.col("brand_x").alias(BRAND)).distinct()
+    brands = with_sorted_id(attach_few(named, sizes, [CATEGORY], [BRAND]), ITEM, "node")
+    for name, end in zip(BRAND_PAIR, ("node", "other")):
+        ends = brands.select(*ITEM, "node", "unit").toDF(CATEGORY, name, end, f"{end}_unit")
+        pairs = pairs.join(ends, [CATEGORY, name])
+    length = _exact(F.col("length") / F.col("node_unit")).alias("length")
+    # A brand's link to itself has no length. It only takes the brand out of its own cell's crowd.
+    loops = brands.select("node", "node", F.lit(None))
+    links = materialize(pairs.select("node", "other", length).union(loops))
+
+    points = _settled(_scattered(brands, seed), links)
+    error = _distance("other_x", "other_y") / F.col("length") - 1
+    fits = _with_ends(links, points).groupBy("map").agg(F.sqrt(F.avg(error**2)).alias("stress"))
+    placed = attach_few(points.join(brands, "node"), fits, ["map"], ["node"])
+    drawn = ((F.col(axis) * F.col("unit")).alias(f"map_{axis}") for axis in "xy")
+    return placed.select(*ITEM, *drawn, "stress")
+
+
+def _pooled_pairs(scores: DataFrame) -> DataFrame:
     """A symmetric ``length`` per pair: 1 if two brands have no other substitute, else more."""
     x_total, y_total = (F.sum("chi_sq").over(Window.partitionBy(CATEGORY, b)) for b in BRAND_PAIR)
     return (
@@ -80,93 +69,89 @@ def _pooled_links(scores: DataFrame) -> DataFrame:
     )
 
 
-def _with_ends(links: DataFrame, points: DataFrame) -> DataFrame:
-    others = points.select(CATEGORY, BRAND, "map_x", "map_y")
-    return links.join(
-        others.toDF(CATEGORY, "brand_y", "other_x", "other_y"), [CATEGORY, "brand_y"]
-    ).join(points.withColumnRenamed(BRAND, "brand_x"), [CATEGORY, "brand_x"])
+def _scattered(brands: DataFrame, seed: int) -> DataFrame:
+    """At rest in a square that has one unit of area for each brand."""
+    lots = (F.xxhash64(F.lit(seed), F.lit(axis), BRAND) / 2.0**64 for axis in "xy")
+    places = (_exact(lot * F.sqrt("brands")) for lot in lots)
+    resting = ("node", F.xxhash64(CATEGORY), F.lit(0), *places, F.lit(0.0), F.lit(0.0))
+    return brands.select(*resting).toDF(*_POINT)
+
+
+def _settled(points: DataFrame, links: DataFrame) -> DataFrame:
+    stored = RollingTable()
+    for number in count(1):
+        points = stored.advance(_moved(points, links))
+        if number > _FREE_PASSES and number % _PASSES_PER_CHECK == 0 or number == 1:
+            if points.where(F.hypot("move_x", "move_y") > _SETTLED_MOVE).isEmpty():
+                return points
+
+
+def _moved(points: DataFrame, links: DataFrame) -> DataFrame:
+    """One pass: each brand speeds up by the weighted mean of what its links and crowds ask for."""
+    totals = ("crowd", "crowd_x", "crowd_y", "weight", "pull_x", "pull_y")
+    by_cell = (
+        _pulls(points, links)
+        .unionByName(_crowds(points), allowMissingColumns=True)
+        .repartition("node")
+        .groupBy(*_POINT, "cell_x", "cell_y")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals))
+    )
+    center = [F.expr(f"IF(crowd > 0, crowd_{axis} / crowd, NULL)") for axis in "xy"]
+    strength = F.least(F.col("passes") / _UNTANGLING_PASSES, F.lit(1.0)) ** 2
+    weight = F.when(_distance(*center) < 1, strength * F.col("crowd"))
+    pushes = _correction(center, F.lit(1.0), weight)
+    asked = by_cell.groupBy(*_POINT).agg(
+        *(F.sum(F.col(name) + or_zero(push)).alias(name) for name, push in pushes.items())
+    )
+    heat = f"pow({_COOLING}D, greatest(passes - {_FREE_PASSES}, 0))"
+    moves = [
+        _exact(F.expr(f"{_MOMENTUM}D * move_{a} + {heat} * pull_{a} / greatest(weight, 1e-7)"))
+        for a in "xy"
+    ]
+    places = (F.col(axis) + move for axis, move in zip("xy", moves))
+    return asked.select("node", "map", F.col("passes") + 1, *places, *moves).toDF(*_POINT)
+
+
+def _pulls(points: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link's pull, near ones counting most, and its other end as a negative crowd."""
+    other, length = [F.col("other_x"), F.col("other_y")], F.col("length")
+    absent = {"crowd": F.lit(-1), "crowd_x": -other[0], "crowd_y": -other[1]}
+    added = _cells(*other) | absent | _correction(other, length, 1 / length**4)
+    return _with_ends(links, points).withColumns(added).select(*_POINT, *added)
+
+
+def _crowds(points: DataFrame) -> DataFrame:
+    """Each brand with the count and summed places of the brands in every cell within a unit."""
+    cells = points.withColumns(_cells(F.col("x"), F.col("y")))
+    crowds = cells.groupBy("map", "cell_x", "cell_y").agg(
+        F.count("*").alias("crowd"), F.sum("x").alias("crowd_x"), F.sum("y").alias("crowd_y")
+    )
+    for axis in "xy":
+        near = f"sequence(cell_{axis} - {_CELLS_PER_UNIT}, cell_{axis} + {_CELLS_PER_UNIT})"
+        crowds = crowds.selectExpr("*", f"explode({near}) AS near_{axis}")
+    return cells.toDF(*_POINT, "near_x", "near_y").join(crowds, ["map", "near_x", "near_y"])
 
 
-def _crowding(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Per brand, the ``crowd`` of too close, unlinked brands in other blocks, and their total push.
+def _correction(anchor: list[Column], wanted: Column, weight: Column) -> dict[str, Column]:
+    """The move that would put a brand at the wanted distance from an anchor, times its weight."""
+    stretch = weight * (wanted / F.greatest(_distance(*anchor), F.lit(1e-9)) - 1)
+    moves = {f"pull_{axis}": stretch * (F.col(axis) - at) for axis, at in zip("xy", anchor)}
+    return {name: _exact(value) for name, value in ({"weight": weight} | moves).items()}
 
-    Cells are as wide as unlinked brands keep apart, so a cell and the eight around it hold all.
-    """
-    cells = {f"cell_{axis}": F.floor(F.col(f"map_{axis}") / F.col("apart")) for axis in "xy"}
-    gridded = points.withColumns(cells)
-    others = gridded.select(CATEGORY, *cells, BRAND, "block", "map_x", "map_y")
-    others = others.toDF(CATEGORY, *cells, "brand_y", "other_block", "other_x", "other_y")
-    for cell in cells:
-        others = others.withColumn(cell, F.explode(F.sequence(F.col(cell) - 1, F.col(cell) + 1)))
-    lacking = F.col("apart") - _drawn_distance()
-    close = (
-        gridded.withColumnRenamed(BRAND, "brand_x")
-        .join(others, [CATEGORY, *cells])
-        .where((F.col("block") != F.col("other_block")) & (lacking > 0))
-        .join(links, [CATEGORY, *BRAND_PAIR], "left_anti")
-    )
-    away = F.atan2(F.col("map_y") - F.col("other_y"), F.col("map_x") - F.col("other_x"))
-    # Two brands in one place part in opposite directions.
-    turns = (_drawn_distance() == 0) & (F.col("brand_x") < F.col("brand_y"))
-    angle = F.when(turns, F.pi()).otherwise(away)
-    return close.groupBy(CATEGORY, F.col("brand_x").alias(BRAND)).agg(
-        F.count("*").alias("crowd"),
-        F.sum(lacking * F.cos(angle)).alias("push_x"),
-        F.sum(lacking * F.sin(angle)).alias("push_y"),
-    )
 
+def _with_ends(links: DataFrame, points: DataFrame) -> DataFrame:
+    others = points.select("node", "x", "y").toDF("other", "other_x", "other_y")
+    return links.join(others, "other").join(points, "node")
 
-def _drawn_distance() -> Column:
-    return F.hypot(F.col("map_x") - F.col("other_x"), F.col("map_y") - F.col("other_y"))
 
+def _cells(x: Column, y: Column) -> dict[str, Column]:
+    return {"cell_x": F.floor(x * _CELLS_PER_UNIT), "cell_y": F.floor(y * _CELLS_PER_UNIT)}
 
-def _move_block(links: pd.DataFrame) -> pd.DataFrame:
-    """Move each brand, over and over, toward where the others would have it; near ones count most.
 
-    Points are complex numbers. A brand of another block is moving too, so it is met halfway.
-    """
-    names, source, target = number_brands(links)
-    own, source = np.unique(source, return_inverse=True)
-    length, inside = links["length"].to_numpy(), np.isin(target, own)
-    wanted = np.full((len(own), len(own)), np.inf)
-    wanted[source[inside], np.searchsorted(own, target[inside])] = length[inside]
-
-    here, there = (
-        (links[f"{end}_x"] + 1j * links[f"{end}_y"]).to_numpy() for end in ("map", "other")
-    )
-    apart, points = links["apart"].iloc[0], np.zeros(len(own), complex)
-    points[source] = here
-    if np.isnan(points).any():
-        points = _classical_scaling(np.minimum(SHORTEST.any_steps(wanted[None])[0], 2 * apart))
-    start, crowd, push = points.copy(), np.zeros(len(own)), np.zeros(len(own), complex)
-    crowd[source], push[source] = links["crowd"], links["push_x"] + 1j * links["push_y"]
-
-    outside = ~inside & ~np.isnan(there)
-    source, middle, length = source[outside], (here + there)[outside] / 2, length[outside]
-    is_linked, wanted = np.isfinite(wanted), np.where(np.isfinite(wanted), wanted, apart)
-    strength = (1 - np.eye(len(own))) / wanted**4
-    for _ in range(_MOVES_PER_PASS):
-        gaps = points[:, None] - points
-        weight = strength * (is_linked | (np.abs(gaps) < apart))
-        pull, total = (weight * (wanted * _direction(gaps) - gaps)).sum(1), weight.sum(1)
-        gaps = points[source] - middle
-        np.add.at(pull, source, (length / 2 * _direction(gaps) - gaps) * 2 / length**4)
-        np.add.at(total, source, 2 / length**4)
-        pull += (push - 2 * crowd * (points - start)) / apart**4
-        total += 2 * crowd / apart**4
-        points += pull / np.maximum(total, 1e-12) / 2
-    return pd.DataFrame({BRAND: names[own], "map_x": points.real, "map_y": points.imag})
-
-
-def _direction(gaps: np.ndarray) -> np.ndarray:
-    return gaps / np.maximum(np.abs(gaps), 1e-12)
-
-
-def _classical_scaling(distances: np.ndarray) -> np.ndarray:
-    """Starting points along the two main axes of the distances, no two of them in one place."""
-    squared = distances**2
-    centered = squared.mean(0) + squared.mean(1, keepdims=True) - squared - squared.mean()
-    spreads, axes = np.linalg.eigh(centered / 2)
-    axes *= np.sqrt(np.maximum(spreads, 0)) * np.where(axes[0] < 0, -1, 1)
-    nudges = 0.01 * np.exp(1j * np.arange(len(axes)))
-    return axes[:, ::-1][:, :2] @ np.array([1, 1j])[: len(axes)] + nudges
+def _distance(x: Column | str, y: Column | str) -> Column:
+    return F.hypot(F.col("x") - as_column(x), F.col("y") - as_column(y))
+
+
+def _exact(value: Column) -> Column:
+    """On a binary grid, where sums have no rounding error for the passes to magnify."""
+    return F.rint(value * 2.0**24) / 2.0**24
