@@ -118,12 +118,15 @@ def test_offers_are_ten_untried_items_and_ignore_the_last_quarter(
     pd.testing.assert_frame_equal(other, offers, atol=1e-5)
 
 
-def test_offers_follow_similar_households_however_the_scoring_is_blocked(spark):
+def test_offers_follow_similar_households_however_the_scoring_is_blocked(spark, on_write):
     dice = random.Random(6)
     tastes = ["ABCDEF", "UVWXYZ"]
     lines = [line(n, n, brand) for n in range(240) for brand in dice.sample(tastes[n % 2], 4)]
+    lines += [line(n, n, f"rare {n}") for n in range(30)]
     purchases = table(spark, "purchase_lines", lines)
+    later_visits = on_write(lambda df: df.count() if "ceiling" in df.columns else 0)
     offers = recommend_brands(purchases, count=2, block_size=7)
+    assert 0 < sum(later_visits) < 5 * 240
     assert_same(offers, recommend_brands(purchases, count=2))
     offers = rows(offers, "hshd_id", "brand")
     assert len(offers) == 480 and all(brand in tastes[n % 2] for n, brand in offers)

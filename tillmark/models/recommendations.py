@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.columns import HOUSEHOLD, ITEM
-from tillmark.operators.core.grouping import apply_per_group_with
+from tillmark.operators.core.grouping import apply_per_group_with, attach, attach_few
 from tillmark.operators.core.ordering import top_rows, with_position
 from tillmark.sources.scratch import materialize
 
 # A scoring task holds the factors of this many households and items at most, about 4 MB each.
 BLOCK_SIZE = 20_000
 
+_BLOCKS = ("users", "items")
 _FACTORS = 24
 _PURCHASES_PER_TASK = 2_000_000
 # A task scores this many household-item cells at a time.
@@ -32,6 +33,9 @@ def recommend_brands(
     Scores come from one implicit-feedback matrix factorization of all households, in which more
     purchases mean more confidence. Both the fit and the scoring work on blocks of households and
     items whose number grows with the data, and no factors are collected or broadcast.
+
+    Items are blocked by falling length of their factors. A household meets the first block, and of
+    the others only those that could still beat its last offer from there.
     """
     bought = materialize(
         baskets.groupBy(HOUSEHOLD, *ITEM).agg(F.log1p(F.count("*")).alias("rating"))
@@ -43,8 +47,7 @@ def recommend_brands(
     if purchases := ratings.count():
         als = ALS(implicitPrefs=True, rank=_FACTORS, regParam=0.3, alpha=3.0, maxIter=6, seed=seed)
         model = als.setNumBlocks(8 + purchases // _PURCHASES_PER_TASK).fit(ratings)
-        blocks = [math.ceil(side.count() / block_size) for side in (households, items)]
-        offers = _best_of_each_block(model, ratings, *blocks, count)
+        offers = _candidates(model, ratings, count, block_size)
     else:
         offers = ratings.withColumnRenamed("rating", "score")
     best = top_rows(offers, count, [F.desc("score"), "item"], ["user"], "offer_rank")
@@ -58,20 +61,38 @@ def _numbered(bought: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return positions.select(*key, (F.col("position") - 1).cast("int").alias(name))
 
 
-def _best_of_each_block(
-    model: ALSModel, ratings: DataFrame, user_blocks: int, item_blocks: int, count: int
-) -> DataFrame:
-    """Each household's best unbought items of each item block; only these leave a task."""
-
-    def dealt(factors: DataFrame, own: str, own_blocks: int, other: str, blocks: int) -> DataFrame:
-        placed = factors.withColumn(own, F.col("id") % own_blocks)
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
+def _candidates(model: ALSModel, ratings: DataFrame, count: int, block_size: int) -> DataFrame:
+    """Each household's best unbought items of the blocks it meets; only these leave a task."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda sum_, x: sum_ + F.pow(x, 2)))
+    measured = model.itemFactors.withColumn("length", length)
+    ordered = with_position(measured, [F.desc("length"), "id"])
+    items = ordered.withColumn("items", F.floor((F.col("position") - 1) / block_size).cast("int"))
     known = ratings.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("bought"))
-    users = dealt(model.userFactors.join(known, "id"), "users", user_blocks, "items", item_blocks)
-    items = dealt(model.itemFactors, "items", item_blocks, "users", user_blocks)
-    score, added = partial(_best_unbought, count=count), "user int, item int, score double"
-    return apply_per_group_with(users, items, ["users", "items"], score, added)
+    dealt = model.userFactors.withColumn("users", F.floor(F.col("id") / block_size))
+    users = materialize(dealt.join(known, "id"))
+
+    def best_in_blocks(visitors: DataFrame) -> DataFrame:
+        offered = _copied_to(items.select("items", "id", "features"), visitors.select(*_BLOCKS))
+        score, added = partial(_best_unbought, count=count), "user int, item int, score double"
+        return apply_per_group_with(visitors, offered, _BLOCKS, score, added).drop(*_BLOCKS)
+
+    first = materialize(best_in_blocks(users.withColumn("items", F.lit(0))))
+    last_offer = F.when(F.count("*") >= count, F.min("score")).alias("last_offer")
+    bars = first.groupBy(F.col("user").alias("id")).agg(last_offer)
+    # No score exceeds the product of the two lengths.
+    needed = F.coalesce(F.try_divide("last_offer", length * (1 + 1e-9)), F.lit(-math.inf))
+    longest = items.groupBy("items").agg(F.max("length").alias("length"))
+    ceilings = longest.agg(F.sort_array(F.collect_list("length"), asc=False).alias("ceilings"))
+    hopeful = attach(users.join(bars, "id", "left").withColumn("needed", needed), ceilings)
+    within_reach = F.posexplode(F.filter("ceilings", lambda ceiling: ceiling >= F.col("needed")))
+    later = hopeful.select(*users.columns, within_reach.alias("items", "ceiling"))
+    return first.unionByName(best_in_blocks(materialize(later.where(F.col("items") > 0))))
+
+
+def _copied_to(items: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each item once for every block of households that meets its block."""
+    guests = meetings.groupBy("items").agg(F.collect_set("users").alias("users"))
+    return attach_few(items, guests, ["items"], ["id"]).withColumn("users", F.explode("users"))
 
 
 def _best_unbought(users: pd.DataFrame, items: pd.DataFrame, count: int) -> pd.DataFrame:

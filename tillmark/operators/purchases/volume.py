@@ -7,6 +7,7 @@ from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, HOUSEHOLD, ITEM, QU
 from tillmark.functions.aggregates import sorted_set, sum_where
 from tillmark.functions.numeric import money, or_zero, ratio
 from tillmark.functions.predicates import filled
+from tillmark.operators.core.grouping import attach_spread
 from tillmark.operators.core.ordering import top_rows
 from tillmark.operators.purchases.calendar import QUARTER_NO, numbered_quarters, with_quarter_no
 from tillmark.sources.scratch import materialize
@@ -77,8 +78,8 @@ def source_of_volume(movements: DataFrame) -> DataFrame:
 def distribution_gaps(baskets: DataFrame, count: int = 5) -> DataFrame:
     """Per store and slice, the unsold brands that most of its shoppers buy in other stores.
 
-    A household's stores are joined to its items in tiles, which are dealt out again before they are
-    expanded. A card that is used in every store therefore spreads over many tasks.
+    A household's stores are joined to its items by a salted join, and dealt out again in tiles
+    before they are expanded. A card that is used in every store thus spreads over many tasks.
     """
     bought = materialize(
         baskets.where(filled(STORE))
@@ -90,7 +91,8 @@ def distribution_gaps(baskets: DataFrame, count: int = 5) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("stores"), F.lit(_STORES_PER_TILE))
     tiles = F.transform(starts, lambda start: F.slice("stores", start, _STORES_PER_TILE))
     gaps = (
-        items.join(visited.withColumn("stores", F.explode(tiles)), [HOUSEHOLD, QUARTER])
+        attach_spread(items, visited, [HOUSEHOLD, QUARTER], [CATEGORY])
+        .withColumn("stores", F.explode(tiles))
         .repartition(HOUSEHOLD, *ITEM, "stores")
         .withColumn(STORE, F.explode("stores"))
         .groupBy(STORE, *BRAND_QUARTER)
