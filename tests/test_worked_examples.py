@@ -84,6 +84,17 @@ given(
         ("TN", 2, -0.75, -0.15, -15, 215, 0.15, 230, 30),
         ("TP", 1, 1.5, 0.3, 30, 170, 0.9, 140, 30),
     ],
+    winner_cutoff_sweep=[
+        (percent, *picks)
+        for first, picks in [
+            (1, (1, 1, 0.9, 1, 0.5, 2.5)),
+            (21, (2, 1, 0.7, 0.5, 0.5, 1.25)),
+            (41, (3, 2, 0.7, 2 / 3, 1, 5 / 3)),
+            (61, (4, 2, 0.2, 0.5, 1, 1.25)),
+            (81, (5, 2, 0.1, 0.4, 1, 1)),
+        ]
+        for percent in range(first, first + 20)
+    ],
     winner_profile=[("Top25Pctl", 2, 2, 1, 0.2, 20, 190)],
     department_backtest=[("drinks", 3, 2, 1, 1, 1, 0, 0.5, 0.5, 1 / 3)],
     model_comparison=[("flat", 2, 2, 1, None, None), ("m", 3, 1, 0.5, 0.75, 3 / math.sqrt(12))],
@@ -351,6 +362,36 @@ given(
     ],
 )
 
+# Households 4 and 6 come only once, and household 5 returns its B.
+given(
+    {"purchase_lines": soda_lines()},
+    brand_exclusivity=[("soda", "A", Q1, 4, 2, 0.5), ("soda", "B", Q1, 2, 0, 0)],
+    favorite_share=[("soda", "A", Q1, 34, 38, 34 / 38), ("soda", "B", Q1, 18, 18, 1)],
+    share_of_requirements=[("soda", "A", Q1, 38 / 56, 9 / 14), ("soda", "B", Q1, 18 / 28, 5 / 8)],
+)
+
+given(
+    {
+        "purchase_lines": shopping("AB AB", "A B C", "C", "AX", "X"),
+        "brand_universe": shopping("ABC"),
+    },
+    buyer_counts=[("soda", Q1, "A", 3, 4), ("soda", Q1, "B", 2, 4), ("soda", Q1, "C", 2, 4)],
+    cross_purchase_pairs=[
+        ("soda", Q1, *pair, households)
+        for pair, households in {"AB": 2, "AC": 1, "BA": 2, "BC": 1, "CA": 1, "CB": 1}.items()
+    ],
+    same_basket_pairs=[("soda", Q1, "A", "B", 1), ("soda", Q1, "B", "A", 1)],
+)
+
+# A chain, a loop, an id that only a conversion names, and one without any.
+CONVERSIONS = [(5, 3), (3, 9), (7, 8), (8, 7), (None, 4), (1, None)]
+given(
+    {"purchase_lines": [line(old, 1, "A", converted_hshd_id=new) for old, new in CONVERSIONS]},
+    household_identity_groups=[
+        (1, 1, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (7, 7, 2), (8, 7, 2), (9, 3, 3)
+    ],
+)
+
 
 @pytest.fixture(scope="module")
 def runs(request, spark, tmp_path_factory):
