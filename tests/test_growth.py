@@ -27,19 +27,24 @@ SEVEN_BRANDS = [
 
 
 @pytest.fixture(scope="module")
-def actual(spark):
+def eligible(spark):
     brands = [
         feature(n, target_sales=sales, target_cagr_sales=growth)
         for n, (sales, growth, _) in enumerate(SEVEN_BRANDS, 1)
     ]
-    return ranking.growth_ranking(table(spark, "brand_features", brands))
+    return table(spark, "brand_features", brands)
 
 
 @pytest.fixture(scope="module")
-def scored(spark, actual):
+def actual(eligible):
+    return ranking.growth_ranking(eligible)
+
+
+@pytest.fixture(scope="module")
+def scored(spark, eligible):
     predictions = [{"row_id": n, "prediction": row[2]} for n, row in enumerate(SEVEN_BRANDS, 1)]
     predictions = table(spark, "brand_predictions", predictions)
-    return materialize(ranking.backtest_with_category_ranks(actual, predictions))
+    return materialize(ranking.backtest_with_category_ranks(eligible, predictions))
 
 
 def test_scores_ranks_quintiles_and_cutoff(scored):

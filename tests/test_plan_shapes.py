@@ -47,6 +47,12 @@ def test_the_substitution_input_takes_one_shuffle(explain):
     assert explain("substitution_input_job").count("Exchange hashpartitioning") == 1
 
 
+def test_exposure_shuffles_the_lines_once(spark, messy_dir, on_write):
+    plans = on_write(physical_plan)
+    PLANS["exposed_households_job"](spark, messy_dir)
+    assert [plan.count("Exchange") for plan in plans if "item_qty" in plan] == [1]
+
+
 def test_substitution_pairs_integers_and_shuffles_baskets_only_to_net_them(explain):
     plan = explain("substitution_scores_job")
     by_basket = re.findall(r"Exchange hashpartitioning\(.*transaction_fid.*", plan)

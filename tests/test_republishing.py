@@ -137,8 +137,9 @@ def test_staged_visits_are_joined_where_they_lie_and_planned_by_their_statistics
     [(physical, costed)] = [pair for pair in plans if "b_household_store_weeks" in pair[0]]
     above_scan = physical[: physical.index("b_household_store_weeks")]
     assert "Exchange" not in above_scan[above_scan.rindex("SortMergeJoin") :]
-    assert re.search(r"Relation \S*b_household_store_weeks.*rowCount=", costed)
-    assert all("rowCount=" in step for step in re.findall("- Join Inner.*", costed))
+    for name in ("b_household_store_weeks", "b_brand_store_weeks"):
+        [join_input] = re.findall(rf"Join .*\n((?!.*Join).*)\n(?:(?!.*Join).*\n)*?.*{name}", costed)
+        assert "rowCount=" in join_input
 
 
 def test_a_run_on_a_catalog_table_resumes_until_the_table_changes(

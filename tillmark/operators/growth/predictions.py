@@ -70,12 +70,19 @@ def score_additive_models(features: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def attach_predictions(
-    df: DataFrame, predictions: DataFrame, keys: Sequence[str] = (ROW_ID,), also: Iterable[str] = ()
+    df: DataFrame,
+    predictions: DataFrame,
+    keys: Sequence[str] = (ROW_ID,),
+    also: Iterable[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """Each row with each finite prediction for it, as ``predicted_score``, and its ``also``."""
+    """Each row with each finite prediction for it, as ``predicted_score``, and its ``also``.
+
+    With ``how="left"`` rows without one stay, with nulls.
+    """
     require_columns(predictions, (*keys, "prediction"), "predictions")
     scores = predictions.select(*keys, *also, finite("prediction").alias("predicted_score"))
-    return df.join(scores.where(filled("predicted_score")), list(keys))
+    return df.join(scores.where(filled("predicted_score")), list(keys), how)
 
 
 def current_predictions(runs: DataFrame, keys: Sequence[str] = (MODEL, ROW_ID)) -> DataFrame:

@@ -6,6 +6,7 @@ scored as if it were the whole table.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillmark.operators.core.ordering import with_dense_rank, with_position
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.growth.predictions import attach_predictions
 from tillmark.sources.schemas import require_columns
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, side_by_side
 
 GAIN = "target_sales_diff"
 GROWTH = "target_cagr_sales"
@@ -155,10 +156,33 @@ def backtest(ranking: DataFrame, predictions: DataFrame) -> DataFrame:
     return quantile_bucket(ranked, "predicted_score", "pred_rank", "pred_quintile")
 
 
-def backtest_with_category_ranks(ranking: DataFrame, predictions: DataFrame) -> DataFrame:
-    """``backtest`` with both scores also ranked within their category, at two more sorts."""
-    scored = backtest(category_rank(ranking, "actual_score", "actual_category_rank"), predictions)
-    return category_rank(scored, "predicted_score", "pred_category_rank")
+def backtest_with_category_ranks(
+    eligible: DataFrame, predictions: DataFrame, rules: GrowthRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``backtest`` of the eligible brands, with both scores also ranked within their category.
+
+    The four sorts carry only keys and scores, and run side by side.
+    """
+
+    def overall(side: str, prefix: str) -> DataFrame:
+        score, rank = f"{side}_score", f"{prefix}_rank"
+        ranked = global_rank(scored[side].select(*TIE_BREAK, score), score, rank)
+        bucketed = quantile_bucket(ranked, score, rank, f"{prefix}_quintile")
+        cutoff = ["cutoff"] if side == "actual" else []
+        return winner_cutoff(bucketed, rules).select(ROW_ID, rank, f"{prefix}_quintile", *cutoff)
+
+    def in_category(side: str, prefix: str) -> DataFrame:
+        score, rank = f"{side}_score", f"{prefix}_category_rank"
+        ranked = category_rank(scored[side].select(CATEGORY, ROW_ID, score), score, rank)
+        return materialize(ranked.select(ROW_ID, rank))
+
+    both = materialize(attach_predictions(growth_scores(eligible), predictions, how="left"))
+    scored = {"actual": both, "predicted": both.where(filled("predicted_score"))}
+    sides, sorts = (("actual", "actual"), ("predicted", "pred")), (overall, in_category)
+    ranks = side_by_side(*(partial(sort, *side) for side in sides for sort in sorts))
+    joined = reduce(lambda rows, rank: rows.join(rank, ROW_ID), ranks, scored["predicted"])
+    flagged = flag_winners(joined, "actual_rank", "actual_winner")
+    return flag_winners(flagged, "pred_rank", "predicted_winner")
 
 
 def backtest_each_model(ranking: DataFrame, predictions: DataFrame) -> DataFrame:

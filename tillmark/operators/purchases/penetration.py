@@ -18,6 +18,7 @@ from tillmark.columns import (
 )
 from tillmark.functions.numeric import money, or_zero, ratio
 from tillmark.functions.predicates import filled
+from tillmark.operators.purchases.baskets import basket_rollup
 from tillmark.operators.purchases.calendar import within_grid
 from tillmark.sources.scratch import materialize
 
@@ -72,10 +73,14 @@ def exposure(baskets: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     return exposed_households(baskets, household_store_weeks(baskets), grid)
 
 
-def stored_store_weeks(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of ``exposed_households``, deduplicated and stored in one pass."""
+def stored_store_weeks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of ``exposed_households``, stored in one pass over the lines.
+
+    One shuffle by store-week serves both to net the baskets and to drop the repeats.
+    """
+    baskets = basket_rollup(lines.where(filled(*STORE_WEEK)).repartition(*STORE_WEEK))
     both = F.expr(f"stack(2, {CATEGORY}, {BRAND}, NULL, NULL, NULL, {HOUSEHOLD})")
-    sightings = baskets.where(filled(*STORE_WEEK)).select(*STORE_WEEK, both.alias(*ITEM, HOUSEHOLD))
+    sightings = baskets.select(*STORE_WEEK, both.alias(*ITEM, HOUSEHOLD))
     stored, is_brand = materialize(sightings.distinct()), F.isnull(HOUSEHOLD)
     return stored.where(is_brand).drop(HOUSEHOLD), stored.where(~is_brand).drop(*ITEM)
 

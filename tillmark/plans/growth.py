@@ -45,7 +45,7 @@ def growth_backtest_job(
         predictions = inputs.table("brand_predictions")
     else:
         predictions = predict_scores(inputs.eligible(), load_model(spark, model_path))
-    scored = ranking.backtest_with_category_ranks(inputs.ranking(), predictions)
+    scored = inputs.backtest(predictions)
     stored = Warehouse(spark, output_dir, prefix).replace("growth_backtest", scored)
     return stored.select(
         *(ROW_ID, *ITEM, GAIN, "actual_score", "predicted_score", "cutoff"),

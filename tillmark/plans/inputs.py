@@ -15,11 +15,16 @@ from tillmark.operators.growth.eligibility import (
     eligible_brands,
 )
 from tillmark.operators.growth.market import MARKET_COLUMNS, market_totals
-from tillmark.operators.growth.ranking import RANKED_COLUMNS, growth_ranking
+from tillmark.operators.growth.ranking import (
+    RANKED_COLUMNS,
+    backtest_with_category_ranks,
+    growth_ranking,
+)
 from tillmark.operators.purchases import buyer_sets
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
+from tillmark.operators.purchases.penetration import stored_store_weeks
 from tillmark.operators.substitution import counts
 from tillmark.operators.substitution.scores import substitution_scores
 from tillmark.sources.csv_files import read_csv
@@ -74,9 +79,13 @@ class Inputs:
         """The category-quarters to report."""
         return self._in_scope(slice_grid(self.table("category_universe")))
 
-    def baskets(self, needed: DataFrame | None = None) -> DataFrame:
+    def baskets(self) -> DataFrame:
         """The purchases: lines netted per basket and brand."""
-        return basket_rollup(self.lines(PURCHASE_COLUMNS, needed))
+        return basket_rollup(self.lines(PURCHASE_COLUMNS))
+
+    def store_weeks(self, grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Where and when brands sold, and households shopped, for the exposure of some slices."""
+        return stored_store_weeks(self.lines(PURCHASE_COLUMNS, grid.select(QUARTER)))
 
     def buyer_bitmaps(self, bitmaps_path: str | None = None) -> DataFrame:
         """Each item's weekly buyers as bitmaps, read from a path if given one."""
@@ -122,6 +131,11 @@ class Inputs:
         columns = dict.fromkeys([*RANKED_COLUMNS, "numstores", *also])
         return growth_ranking(self.eligible().select(*columns), self.rules)
 
+    def backtest(self, predictions: DataFrame) -> DataFrame:
+        """The eligible brands that have a prediction, with all their actual and predicted ranks."""
+        brands = self.eligible().select(*RANKED_COLUMNS, "numstores")
+        return backtest_with_category_ranks(brands, predictions, self.rules)
+
     def training_brands(self) -> DataFrame:
         """The earlier cohort's brands to learn from. The market data does not cover them."""
         return distributed_brands(self.table("brand_history"), self.rules)

@@ -36,7 +36,7 @@ def exposed_households_job(
         names = (tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS)
         weeks = [warehouse.scan(name, grid.select(QUARTER)) for name in names]
     else:
-        weeks = penetration.stored_store_weeks(inputs.baskets(needed=grid.select(QUARTER)))
+        weeks = inputs.store_weeks(grid)
     with cost_based_planning(spark):
         counts = penetration.exposed_households(*weeks, grid)
         exposed = warehouse.replace(tables.EXPOSED_HOUSEHOLDS, counts, tables.BY_QUARTER, scope)

@@ -13,8 +13,8 @@ from tillmark.sources.catalog import cost_based_planning
 from tillmark.sources.csv_files import write_csv_report
 from tillmark.sources.database import Database
 from tillmark.sources.readers import Sources
-from tillmark.sources.scratch import clears_scratch, materialize
-from tillmark.sources.warehouse import Warehouse, side_by_side
+from tillmark.sources.scratch import clears_scratch, materialize, side_by_side
+from tillmark.sources.warehouse import Warehouse
 
 _STATISTICS = (
     "table_name string, column_name string, row_count bigint, null_count bigint, "

@@ -20,8 +20,8 @@ from tillmark.sources.catalog import cost_based_planning
 from tillmark.sources.database import Database
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import declared_schema
-from tillmark.sources.scratch import clears_scratch, materialize
-from tillmark.sources.warehouse import Warehouse, side_by_side
+from tillmark.sources.scratch import clears_scratch, materialize, side_by_side
+from tillmark.sources.warehouse import Warehouse
 
 LAST_FULL_RUN = datetime(2023, 12, 10, tzinfo=timezone.utc)
 
@@ -100,8 +100,7 @@ def _request(inputs: Inputs, slices: Sequence[tuple] | None, first_quarter: str)
 def _publish_missing(inputs: Inputs, warehouse: Warehouse) -> None:
     grid = inputs.grid()
     if not warehouse.has(tables.EXPOSED_HOUSEHOLDS):
-        weeks = penetration.stored_store_weeks(inputs.baskets())
-        exposed = penetration.exposed_households(*weeks, grid)
+        exposed = penetration.exposed_households(*inputs.store_weeks(grid), grid)
         warehouse.replace(tables.EXPOSED_HOUSEHOLDS, exposed, tables.BY_SLICE)
     if not warehouse.has(tables.SUBSTITUTION_SCORES):
         scored = with_empty_slices(inputs.scored_pairs(), grid)

@@ -15,8 +15,8 @@ from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.tables import BY_QUARTER
 from tillmark.sources.catalog import Layout
-from tillmark.sources.scratch import materialize
-from tillmark.sources.warehouse import Warehouse, side_by_side
+from tillmark.sources.scratch import materialize, side_by_side
+from tillmark.sources.warehouse import Warehouse
 
 _VISIT_COUNTS = ("visits", "brand_repeats", "brand_repeaters")
 

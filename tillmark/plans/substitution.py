@@ -40,7 +40,8 @@ def substitution_input_job(
         purchases = counts.universe_purchases(baskets, inputs.table("brand_universe"))
     else:
         purchases = inputs.purchases_in_scope().select(*counts.SUBSTITUTION_INPUT).distinct()
-    stored = warehouse.replace(tables.SUBSTITUTION_INPUT, purchases, tables.BY_QUARTER, scope)
+    layout = tables.BY_QUARTER_IN_PLACE
+    stored = warehouse.replace(tables.SUBSTITUTION_INPUT, purchases, layout, scope)
     warehouse.drop(tables.BASKETS)
     return stored
 

@@ -19,6 +19,8 @@ SUBSTITUTION_SCORES = "substitution_scores"
 BUYER_BITMAPS = "buyer_bitmaps"
 
 BY_QUARTER = Layout(divide_by=(QUARTER,))
+# For rows that are as many as the purchases, and not worth one more shuffle.
+BY_QUARTER_IN_PLACE = Layout(divide_by=(QUARTER,), gathered=False)
 BY_SLICE = Layout(divide_by=(QUARTER, CATEGORY))
 IN_BRAND_ORDER = Layout(order_by=BRAND_QUARTER)
 

@@ -4,8 +4,6 @@ Reports that take ``backtest_path`` read the table that ``growth_backtest_job``
 Without it they run the backtest themselves, under the default rules.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import MODEL_INPUTS, ROW_ID
@@ -44,7 +42,7 @@ def score_correlations(
     spark: SparkSession, input_dir: str, *, backtest_path: str | None = None
 ) -> DataFrame:
     """The predicted score, rank and category rank correlated with the actual ones."""
-    scored = _scored(spark, input_dir, backtest_path, ranking.backtest_with_category_ranks)
+    scored = _scored(spark, input_dir, backtest_path, category_ranks=True)
     return validation.score_correlations(scored)
 
 
@@ -112,13 +110,12 @@ def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _scored(
-    spark: SparkSession,
-    input_dir: str,
-    backtest_path: str | None,
-    run_backtest: Callable[[DataFrame, DataFrame], DataFrame] = ranking.backtest,
+    spark: SparkSession, input_dir: str, backtest_path: str | None, category_ranks: bool = False
 ) -> DataFrame:
     if backtest_path is not None:
         return read_published(Folder(spark, backtest_path))
     inputs = Inputs(spark, input_dir)
     predictions = inputs.table("brand_predictions")
-    return run_backtest(inputs.ranking(), predictions)
+    if category_ranks:
+        return inputs.backtest(predictions)
+    return ranking.backtest(inputs.ranking(), predictions)

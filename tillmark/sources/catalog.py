@@ -27,14 +27,16 @@ class Layout:
     """How a table's rows are spread over its files.
 
     Each value of the ``divide_by`` columns gets a partition. Within those, rows may be hashed into
-    ``buckets`` files, so that later joins and aggregations on ``bucket_by`` need no shuffle. An
-    undivided table may instead be sorted by ``order_by``.
+    ``buckets`` files, so that later joins and aggregations on ``bucket_by`` need no shuffle. Else
+    each partition's rows are shuffled together into files of a good size, unless ``gathered`` is
+    false: then every task writes its own. An undivided table may be sorted by ``order_by``.
     """
 
     divide_by: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
     buckets: int = 0
     order_by: Sequence[str] = ()
+    gathered: bool = True
 
 
 PLAIN = Layout()
@@ -105,7 +107,7 @@ class CatalogTable:
             emptied = partitions_of(old.distinct().subtract(new.distinct()), self.layout.divide_by)
         if self.layout.bucket_by:
             placed = placed.repartition(self.layout.buckets, *self.layout.bucket_by)
-        else:
+        elif self.layout.gathered:
             placed = placed.hint("rebalance", *self._folders)
         placed.write.insertInto(self.name, overwrite=True)
         for partition in emptied:

@@ -20,19 +20,21 @@ def fingerprint(*inputs: DataFrame) -> str | None:
     It is the same in every session, for files, catalog tables, views and queries alike. ``None``
     if rows come from anywhere but files, such as a database, or are drawn at random.
     """
-    digest = sha256()
+    described, all_paths = [], set()
     for df in inputs:
         plan = df._jdf.queryExecution().optimizedPlan()
         plans = [plan, *_items(plan.subqueriesAll())]
         leaves = [leaf for each in plans for leaf in _items(each.collectLeaves())]
         if not plan.deterministic() or not all(map(_is_files, leaves)):
             return None
-        files = _listing(df, {path for leaf in leaves for path in _paths(leaf)})
-        summed = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+        paths = [sorted(_paths(leaf)) for leaf in leaves]
         # The first spelling has the columns' names, and the second every literal as it is.
         spellings = _EXPRESSION_ID.sub("", plan.toString()), plan.canonicalized().toString()
-        digest.update(repr((spellings, summed)).encode())
-    return digest.hexdigest()[:32]
+        described.append((spellings, paths))
+        all_paths.update(*paths)
+    files = _listing(inputs[0], all_paths)
+    states = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    return sha256(repr((described, states)).encode()).hexdigest()[:32]
 
 
 def input_files(df: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from functools import wraps
 from threading import Lock
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from tillmark.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Result = TypeVar("_Result")
+
 
 class _ScratchFolder(Folder):
     """A new, uniquely named folder: the only kind that this library ever removes."""
@@ -142,6 +146,13 @@ def keeps_only_result(report: Callable[..., DataFrame]) -> Callable[..., DataFra
     return run
 
 
+def side_by_side(*steps: Callable[[], _Result]) -> list[_Result]:
+    """Run independent writes at once, so that one fills the cluster while another tails off."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, step) for step in steps]
+    return [step.result() for step in started]
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

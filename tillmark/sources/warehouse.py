@@ -9,8 +9,6 @@ import json
 import logging
 import re
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from copy import copy as shallow_copy
 from dataclasses import asdict
 from uuid import uuid4
@@ -204,13 +202,6 @@ class Warehouse:
         table.analyze(self.column_statistics)
 
 
-def side_by_side(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
-    """Run independent writes at once, so that one fills the cluster while another tails off."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(copy_context().run, step) for step in steps]
-    return [step.result() for step in started]
-
-
 def read_published(folder: Folder) -> DataFrame:
     """The published or plain Parquet table in a folder, unless missing, half-written or dropped."""
     if copy := _current_copy(folder):

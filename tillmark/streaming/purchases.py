@@ -38,8 +38,7 @@ from tillmark.operators.purchases.repeat import BUYER_COUNTS, rate_from_counts,
 from tillmark.operators.substitution.counts import SUBSTITUTION_INPUT, in_universe, pair_counts
 from tillmark.sources.catalog import partitions_of
 from tillmark.sources.files import Folder
-from tillmark.sources.scratch import materialize
-from tillmark.sources.warehouse import side_by_side
+from tillmark.sources.scratch import materialize, side_by_side
 from tillmark.streaming.live_table import BATCH, BUCKET, LiveTable, LiveTotals
 
 _ITEM = "category string, brand string"
