@@ -1,6 +1,7 @@
 """Household panels, segments, repeat propensity and recommendations."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from tests.comparison import assert_same, frame, roc_area, rows, sql_frame
 from tests.samples import QUARTERS, line, messy_tables, shopping, table, write_tables
+from tillmark.models import recommendations
 from tillmark.models.recommendations import recommend_brands
 from tillmark.models.segments import TRAITS
 from tillmark.operators.purchases.households import draw_panel
@@ -118,20 +120,30 @@ def test_offers_are_ten_untried_items_and_ignore_the_last_quarter(
     pd.testing.assert_frame_equal(other, offers, atol=1e-5)
 
 
-def test_offers_follow_similar_households_however_the_scoring_is_blocked(spark, on_write):
+def test_offers_follow_similar_households_however_the_scoring_is_blocked(spark):
     dice = random.Random(6)
     tastes = ["ABCDEF", "UVWXYZ"]
     lines = [line(n, n, brand) for n in range(240) for brand in dice.sample(tastes[n % 2], 4)]
-    lines += [line(n, n, f"rare {n}") for n in range(30)]
     purchases = table(spark, "purchase_lines", lines)
-    later_visits = on_write(lambda df: df.count() if "ceiling" in df.columns else 0)
     offers = recommend_brands(purchases, count=2, block_size=7)
-    assert 0 < sum(later_visits) < 5 * 240
     assert_same(offers, recommend_brands(purchases, count=2))
     offers = rows(offers, "hshd_id", "brand")
     assert len(offers) == 480 and all(brand in tastes[n % 2] for n, brand in offers)
 
 
+def test_a_household_skips_the_item_blocks_that_cannot_beat_its_offers(spark):
+    def factors(*vectors):
+        return spark.createDataFrame(enumerate(vectors), "id int, features array<float>")
+
+    model = SimpleNamespace(
+        userFactors=factors([1.0, 0.0], [0.0, 1.0]),
+        itemFactors=factors([9.0, 0.0], [8.0, 2.0], [0.0, 4.0], [3.0, 0.0], [1.0, 0.0], [0.0, 1.0]),
+    )
+    bought = spark.createDataFrame([(0, 0), (1, 0)], "user int, item int")
+    candidates = recommendations._candidates(model, bought, count=1, block_size=2)
+    assert rows(candidates) == [(0, 1, 8), (1, 1, 2), (1, 2, 4)]
+
+
 def test_every_untried_item_is_offered_when_there_are_few(spark):
     purchases = table(spark, "purchase_lines", shopping("A", "BC"))
     offers = recommend_brands(purchases, block_size=1)

@@ -138,7 +138,8 @@ def test_staged_visits_are_joined_where_they_lie_and_planned_by_their_statistics
     above_scan = physical[: physical.index("b_household_store_weeks")]
     assert "Exchange" not in above_scan[above_scan.rindex("SortMergeJoin") :]
     for name in ("b_household_store_weeks", "b_brand_store_weeks"):
-        [join_input] = re.findall(rf"Join .*\n((?!.*Join).*)\n(?:(?!.*Join).*\n)*?.*{name}", costed)
+        above_relation = costed[: costed.index(name)]
+        _, join_input, *_ = above_relation[above_relation.rindex("Join ") :].splitlines()
         assert "rowCount=" in join_input
 
 

@@ -40,9 +40,9 @@ class Stages:
     """
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse, run_id: str | None = None):
-        self._inputs, self._warehouse = inputs, warehouse
+        self._inputs, self._warehouse, lines = inputs, warehouse, inputs.lines(PURCHASE_COLUMNS)
         self._universe, self._grid = inputs.table("brand_universe"), inputs.grid()
-        read = (inputs.lines(PURCHASE_COLUMNS), self._universe, inputs.table("category_universe"))
+        read = (lines, self._universe, inputs.table("category_universe"))
         if (stamp := run_id or fingerprint(*read)) is None:
             logger.info("these inputs may change unseen; give a run id to be able to resume")
         self._stamp = repr((stamp or uuid4().hex, sorted(inputs.quarters)))
