@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.core.grouping import shuffle_partitions
+
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
 
@@ -33,3 +35,13 @@ def row_key(id_name: str, *content: Column | str) -> Column:
         F.coalesce(F.col(id_name).cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.xxhash64(id_name, *content).alias("content"),
     )
+
+
+def salt_of(rows: DataFrame, *columns: str) -> Column:
+    """A number below the session's shuffle partitions, which spreads a hot key's rows."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
+
+
+def once_per_salt(groups: DataFrame) -> DataFrame:
+    """Each group once for every one of its rows' ``salts``, to be joined back on ``salt`` too."""
+    return groups.withColumn("salt", F.explode("salts")).drop("salts")

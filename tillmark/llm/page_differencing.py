@@ -9,9 +9,11 @@ A copy of a page says nothing about its template, so neighbors are sought among
 A line is *common* if four fifths of a host's different pages have it, and at least three, and no
 line of the page is on more. If four fifths of a page's other text recur on the host too, it tells
 the same story as the pages with the same longest such line. Any other page is a story of its own.
+
+A line, story or layout may be on a third of all pages. Whatever is aggregated for one therefore
+notes the salts of its rows, and is joined back to them once per salt.
 """
 
-from collections.abc import Callable
 from os.path import commonprefix
 from urllib.parse import urlsplit
 
@@ -22,17 +24,26 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
 from tillmark.llm.alignment import common_subsequence
-from tillmark.llm.expressions import let, row_key, whole_text
+from tillmark.llm.expressions import let, once_per_salt, salt_of, whole_text
 from tillmark.llm.html_lines import page_lines
-from tillmark.operators.core.grouping import attach_spread
 from tillmark.operators.core.ordering import with_position
 from tillmark.sources.scratch import materialize
 
 _LINE = pa.struct({"hash": pa.int64(), "size": pa.int32(), "is_prose": pa.bool_()})
 _OUTLINE = pa.struct(
-    {"host": pa.int64(), "path": pa.string(), "frame": pa.int64(), "lines": pa.list_(_LINE)}
+    {
+        **dict.fromkeys(("layout", "host", "frame"), pa.int64()),
+        "path": pa.string(),
+        "lines": pa.list_(_LINE),
+    }
+)
+_TEXTS = pa.struct({"layout": pa.int64(), "texts": pa.list_(pa.string())})
+_TEMPLATE = pa.struct(
+    {
+        **dict.fromkeys(("circle", "story"), pa.int64()),
+        **dict.fromkeys(("salts", "template"), pa.list_(pa.int64())),
+    }
 )
-_TEMPLATE = pa.struct({"circle": pa.int64(), "story": pa.int64(), "template": pa.list_(pa.int64())})
 _MOST = 0.8
 _MIN_COMMON_PAGES = 3
 
@@ -58,19 +69,16 @@ def extract_main_text(pages: DataFrame, partners: int = 2, block_pages: int = 10
     """
     if partners > block_pages:
         raise ValueError("partners must not exceed block_pages")
-    key, html = row_key("page_id", "url", "html").alias("key"), whole_text("html")
-    outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(whole_text("url"), html)
-    outlined = pages.select(key, outline.alias("outline")).select("key", "outline.*")
-    outlines = materialize(outlined.withColumn("layout", F.xxhash64("frame", "lines")))
-    layouts = materialize(_with_stories(_with_recurring_lines(_layouts(outlines))))
-    shared = materialize(_shared_lines(layouts, partners, block_pages))
-    changed = attach_spread(outlines.select("key", "layout"), shared, ["layout"], ["key"])
-    changes = materialize(changed.select("key", "shared").dropna().distinct())
-
-    candidates = F.arrow_udf(_candidates, "array<string>")(html).alias("lines")
-    parsed = pages.select("page_id", "url", key, candidates).join(changes, "key", "left")
-    numbers, gone = F.transform("lines", lambda _, at: at), F.coalesce("shared", F.array())
-    own = F.transform(F.array_except(numbers, gone), lambda number: F.get("lines", number))
+    salt = salt_of(pages, "page_id", "url").alias("salt")
+    outlines = pages.select(F.col("page_id").alias("id"), salt, _parsed(_OUTLINE).alias("page"))
+    layouts = materialize(_layouts(outlines.select("id", "salt", "page.*")))
+    described = materialize(_with_stories(_with_recurring_lines(layouts)))
+    shared = materialize(once_per_salt(_shared_lines(described, partners, block_pages)))
+
+    texts = pages.select("page_id", "url", salt, _parsed(_TEXTS).alias("page"))
+    parsed = texts.select("*", "page.*").join(shared, ["layout", "salt"], "left")
+    numbers, gone = F.transform("texts", lambda _, at: at), F.coalesce("shared", F.array())
+    own = F.transform(F.array_except(numbers, gone), lambda number: F.get("texts", number))
     text = let(
         F.array_join(own, "\n"),
         lambda text: F.struct(text.alias("text"), F.length(text).cast("long").alias("n_chars")),
@@ -81,36 +89,48 @@ def extract_main_text(pages: DataFrame, partners: int = 2, block_pages: int = 10
 
 def _layouts(outlines: DataFrame) -> DataFrame:
     """One row for all of a host's pages with the same lines, at the first one's ``address``."""
-    address = F.min(F.struct("path", "key.id")).alias("address")
+    address = F.min(F.struct("path", "id")).alias("address")
     same = (F.first(name).alias(name) for name in ("host", "frame", "lines"))
-    return outlines.where(F.size("lines") > 0).groupBy("layout").agg(address, *same)
+    layouts = outlines.groupBy("layout").agg(address, F.collect_set("salt").alias("salts"), *same)
+    return layouts.where(F.size("lines") > 0)
 
 
 def _with_recurring_lines(layouts: DataFrame) -> DataFrame:
-    """In place of ``lines``, their total ``size`` and the ``recurring`` ones; no other aligns."""
-    layouts = materialize(layouts)
-    hashes = layouts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    counts = materialize(hashes.groupBy("host", "hash").count().where(F.col("count") > 1))
-    enough = F.greatest(_MOST * F.count("*"), F.lit(_MIN_COMMON_PAGES)).alias("enough")
-    judged = attach_spread(counts, layouts.groupBy("host").agg(enough), ["host"], ["hash"])
-    known = materialize(judged.selectExpr("hash", "count", "count >= enough AS is_widespread"))
-
-    lines = layouts.select("layout", F.posexplode("lines").alias("number", "line"))
-    counted = attach_spread(lines.select("layout", "number", "line.*"), known, ["hash"], ["layout"])
-    in_order = F.sort_array(F.collect_list(F.struct(*counted.columns[1:]))).alias("recurring")
-    size = _total_size(F.col("lines")).alias("size")
-    sized = layouts.select("layout", "address", "host", "frame", size)
-    joined = sized.join(counted.dropna().groupBy("layout").agg(in_order), "layout", "left")
-    return joined.withColumn("recurring", F.coalesce("recurring", F.array()))
+    """In place of ``lines``, their total ``size`` and the ``recurring`` ones; no other aligns.
+
+    The host is counted like a line that all its layouts have, which gives their number.
+    """
+    salted = layouts.withColumn("salt", salt_of(layouts, "layout"))
+    hashes = F.explode(F.array_union("lines.hash", F.array("host"))).alias("hash")
+    counts = salted.select(hashes, "salt").groupBy("hash").agg(
+        F.count("*").alias("count"), F.collect_set("salt").alias("salts")
+    )
+    page = F.struct("address", "salts", "host", "frame", _total_size(F.col("lines")).alias("size"))
+    lines = salted.select("layout", "salt", F.posexplode("lines").alias("number", "line"))
+    hosts = salted.select("layout", "salt", F.col("host").alias("hash"), page.alias("page"))
+    line = F.when(F.isnull("page"), F.struct("number", "hash", "size", "is_prose", "count"))
+    return (
+        lines.select("layout", "salt", "number", "line.*")
+        .unionByName(hosts, allowMissingColumns=True)
+        .join(materialize(once_per_salt(counts.where(F.col("count") > 1))), ["hash", "salt"])
+        .groupBy("layout")
+        .agg(
+            F.first("page", ignorenulls=True).alias("page"),
+            F.max("count").alias("host_layouts"),
+            F.sort_array(F.collect_list(line)).alias("recurring"),
+        )
+        .select("layout", "page.*", "host_layouts", "recurring")
+    )
 
 
 def _with_stories(layouts: DataFrame) -> DataFrame:
     """Add each recurring line's ``is_common``, and the ``story``: a line's hash or the layout."""
 
-    def judge(most: Column) -> Callable[[Column], Column]:
-        return lambda line: line.withField("is_common", line.is_widespread & (line.count == most))
+    def judge(bar: Column) -> Column:
+        return F.transform("recurring", lambda line: line.withField("is_common", line.count >= bar))
 
-    judged = let(F.array_max("recurring.count"), lambda most: F.transform("recurring", judge(most)))
+    bars = (F.array_max("recurring.count"), _MOST * F.col("host_layouts"), F.lit(_MIN_COMMON_PAGES))
+    judged = let(F.greatest(*bars), judge)
     copied = F.filter("recurring", lambda line: ~line.is_common)
     own_size = F.col("size") - _total_size(F.col("recurring")) + _total_size(copied)
     ranked = F.transform(copied, lambda line: F.struct(line.size, line.hash.alias("hash")))
@@ -119,25 +139,27 @@ def _with_stories(layouts: DataFrame) -> DataFrame:
 
 
 def _shared_lines(layouts: DataFrame, partners: int, block_pages: int) -> DataFrame:
-    """``(layout, shared)``, with the numbers of the lines to delete, where there are any."""
-    members = layouts.withColumn("circle", F.explode(F.array("host", "frame")))
-    templates = materialize(_templates(members, partners, block_pages))
-    sharing = members.where(F.size("recurring") > 0).drop("address", "host", "frame")
-    matched = attach_spread(sharing, templates, ["circle", "story"], ["layout"]).dropna()
-    numbers = F.arrow_udf(_template_lines, "array<int>")("recurring", "template", "story")
+    """``(layout, salts, shared)``, with the numbers of the lines to delete, where there are any."""
+    circles = layouts.withColumn("circle", F.explode(F.array("host", "frame")))
+    members = circles.withColumn("salt", salt_of(layouts, "layout"))
+    templates = materialize(once_per_salt(_templates(members, partners, block_pages)))
+    places = F.arrow_udf(_template_lines, "array<int>")("recurring", "template", "story")
+    matched = members.join(templates, ["circle", "story", "salt"]).withColumn("places", places)
     line = F.explode(F.transform("places", lambda place: F.get("recurring", place))).alias("line")
-    lines = matched.withColumn("places", numbers).select("layout", "size", line)
-    gone = lines.groupBy("layout", "size").agg(F.collect_set("line").alias("gone"))
+    lines = matched.select("layout", "salts", "size", line)
+    gone = lines.groupBy("layout", "salts", "size").agg(F.collect_set("line").alias("gone"))
     leaves_text = _total_size(F.col("gone")) < F.col("size")
-    return gone.where(leaves_text).select("layout", F.col("gone.number").alias("shared"))
+    return gone.where(leaves_text).select("layout", "salts", F.col("gone.number").alias("shared"))
 
 
 def _templates(members: DataFrame, partners: int, block_pages: int) -> DataFrame:
     """Per circle of pages and story, the lines that its first page shares with all its partners."""
     first = F.min(F.struct("address.*", "layout", F.col("recurring.hash").alias("hashes")))
-    stories = members.groupBy("circle", "story").agg(first.alias("first"))
+    stories = members.groupBy("circle", "story").agg(
+        first.alias("first"), F.collect_set("salt").alias("salts")
+    )
     ordered = with_position(
-        stories.select("circle", "story", "first.path", "first.id", "first.hashes"),
+        stories.select("circle", "story", "salts", "first.path", "first.id", "first.hashes"),
         ["circle", "path", "id", "story"],
     )
     steps = (-partners, 0, partners)
@@ -150,7 +172,7 @@ def _templates(members: DataFrame, partners: int, block_pages: int) -> DataFrame
             if page["hashes"] and page["position"] // block_pages == page["block"]:
                 nearby = rows[max(at - partners, 0) : at] + rows[at + 1 : at + 1 + partners]
                 if template := _template(page, nearby, partners):
-                    found.append((page["circle"], page["story"], template))
+                    found.append((page["circle"], page["story"], page["salts"], template))
         return pa.Table.from_struct_array(pa.array(found, _TEMPLATE))
 
     compared = with_margins.drop("id", "group_size").groupBy("block")
@@ -186,28 +208,32 @@ def _total_size(lines: Column) -> Column:
     return F.aggregate(lines["size"], F.lit(0).cast("long"), lambda total, size: total + size)
 
 
-def _outlines(urls: pa.Array, pages: pa.Array) -> pa.Array:
-    """Hashes are seeded with the host, so lines and frames of different hosts never meet."""
-
-    def outline(url: str, html: str) -> tuple | None:
-        try:
-            parts = urlsplit(url.strip())
-        except ValueError:
-            return None
-        if not parts.hostname or not (lines := page_lines(html)):
-            return None
-        host, kept = _hash(parts.hostname), [line for line in lines if not line.is_furniture]
-        described = [(_hash(line.text, host), len(line.text), line.is_prose) for line in kept]
-        return host, parts.path, _hash(f"{lines[0].text}\n{lines[-1].text}", host), described
-
-    found = (outline(url.as_py(), html.as_py()) for url, html in zip(urls, pages))
-    return pa.array(found, _OUTLINE)
-
-
-def _candidates(pages: pa.Array) -> pa.Array:
-    parsed = (page_lines(html.as_py()) for html in pages)
-    texts = ([line.text for line in lines if not line.is_furniture] for lines in parsed)
-    return pa.array(texts, pa.list_(pa.string()))
+def _parsed(fields: pa.StructType) -> Column:
+    """These fields of what ``_parse`` makes of a row's ``url`` and ``html``."""
+
+    def parse_all(urls: pa.Array, pages: pa.Array) -> pa.Array:
+        found = (_parse(url.as_py(), html.as_py()) for url, html in zip(urls, pages))
+        return pa.array([tuple(map(page.get, fields.names)) for page in found], fields)
+
+    return F.arrow_udf(parse_all, from_arrow_type(fields))(whole_text("url"), whole_text("html"))
+
+
+def _parse(url: str, html: str) -> dict:
+    """Hashes are seeded with the host, so lines, frames and layouts of two hosts never meet."""
+    lines = page_lines(html)
+    kept = [line for line in lines if not line.is_furniture]
+    page = {"layout": _hash(url), "texts": [line.text for line in kept]}
+    try:
+        parts = urlsplit(url.strip())
+    except ValueError:
+        return page
+    if not parts.hostname or not kept:
+        return page
+    host = _hash(parts.hostname)
+    frame = _hash(f"{lines[0].text}\n{lines[-1].text}", host)
+    hashed = [(_hash(line.text, host), len(line.text), line.is_prose) for line in kept]
+    page["layout"] = _hash(repr(hashed), frame)
+    return page | {"host": host, "frame": frame, "path": parts.path, "lines": hashed}
 
 
 def _hash(text: str, seed: int = 0) -> int:
