@@ -48,8 +48,8 @@ def slice_republish_job(
     it is first built from the lines loaded before ``last_full_run``. If it is published by quarter,
     it is divided by slice this once.
 
-    All lines are staged as the two store-week tables and ``substitution_input``, unless those are
-    up to date, and exported to ``database`` if one is given. Only what the request needs is fetched
+    All lines are staged as the two store-week tables and ``substitution_input``, and exported to
+    ``database`` if one is given, unless all is up to date. Only what the request needs is fetched
     from there. The request is kept as ``republished_slices``, and its slices without rows as
     ``republished_empty_slices``. Returns both tables as stored, marking what was ``republished``.
     """
@@ -64,7 +64,7 @@ def slice_republish_job(
     def fetch(name: str, needed: DataFrame) -> DataFrame:
         if database is None:
             return warehouse.scan(name, needed)
-        database.replace(prefix + name, warehouse.read(name))
+        stages.export(name, database, prefix + name)
         return materialize(database.read_slices(prefix + name, needed))
 
     def republish_exposure() -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.tables import BY_QUARTER
 from tillmark.sources.catalog import Layout
+from tillmark.sources.database import Database
 from tillmark.sources.fingerprints import fingerprint
 from tillmark.sources.scratch import materialize
 from tillmark.sources.warehouse import Warehouse
@@ -66,6 +68,18 @@ class Stages:
         self._derive(tables.HOUSEHOLD_STORE_WEEKS, penetration.household_store_weeks, bucketed)
         self._derive(tables.SUBSTITUTION_INPUT, lambda df: universe_purchases(df, self._universe))
 
+    def export(self, name: str, database: Database, table: str) -> None:
+        """Copy a published table to a database, unless that already got it under this stamp.
+
+        The empty table ``<name>_receipt`` bears the stamp of the last export.
+        """
+        warehouse, receipt = self._warehouse, f"{name}_receipt"
+        if not database.has(warehouse.spark, table):
+            warehouse.drop(receipt)
+        stamp = sha256((self._stamp + database.url).encode()).hexdigest()
+        rows = warehouse.read(name)
+        warehouse.replace_once(receipt, stamp, lambda: database.replace(table, rows).limit(0))
+
     def _scorecard(self) -> DataFrame:
         return indexed_scorecard(self._inputs.loyalty_lines())
 

@@ -40,6 +40,11 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether the database holds a table of this name."""
+        with Dialect(spark, self.url).connect(self.url, self.properties) as connection:
+            return connection.has(table)
+
     def replace(self, table: str, df: DataFrame, **wanted: str | None) -> DataFrame:
         """Replace a table with stored rows, which are read twice, and ``read`` it back.
 

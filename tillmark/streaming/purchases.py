@@ -36,7 +36,7 @@ from tillmark.operators.purchases.baskets import (
 from tillmark.operators.purchases.penetration import exposed_households
 from tillmark.operators.purchases.repeat import BUYER_COUNTS, rate_from_counts, repeat_buyers
 from tillmark.operators.substitution.counts import SUBSTITUTION_INPUT, in_universe, pair_counts
-from tillmark.sources.catalog import partitions_of
+from tillmark.sources.catalog import CatalogTable, partitions_of
 from tillmark.sources.files import Folder
 from tillmark.sources.scratch import materialize, side_by_side
 from tillmark.streaming.live_table import BATCH, BUCKET, LiveTable, LiveTotals
@@ -117,13 +117,14 @@ class LiveExposure(LiveTotals):
     """
 
     columns = f"{_ITEM}, fis_quarter_id string, tot_hhs bigint"
-
-    def condense(self, updates: DataFrame) -> DataFrame:
-        return updates.select(*STORE_WEEK, HOUSEHOLD).distinct()
+    _shelves: CatalogTable
 
     def track(self, stream: DataFrame) -> DataFrame:
         return usable_lines(stream).where(filled(*STORE_WEEK)).where(F.col(QUANTITY) > 0)
 
+    def condense(self, updates: DataFrame) -> DataFrame:
+        return updates.select(*STORE_WEEK, HOUSEHOLD).distinct()
+
     def apply(self, updates: DataFrame, batch: int) -> None:
         both = F.expr(f"stack(2, {CATEGORY}, {BRAND}, NULL, NULL, NULL, visitors)")
         marked = updates.withColumn("visitors", self._bucket(self.unit))
