@@ -132,7 +132,8 @@ def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits.
     """
     on_grid = fixed_point(F.col("embedding"), scale=64, offset=1_000_000).alias("embedding")
-    rows, _ = usable_vectors(_table(spark, input_dir, "embeddings").select("vec_id", on_grid))
+    embeddings = _table(spark, input_dir, "embeddings")
+    rows, _ = usable_vectors(materialize(embeddings.select("vec_id", on_grid)))
     with scratch_scope():
         distinct = materialize(rows.select("embedding").distinct())
         model = fit_whitening(distinct, components=16)

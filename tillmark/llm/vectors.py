@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has no null, NaN or infinite component."""
-    return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf).eqNullSafe(True)
+    # Unlike a lambda, this is compiled. With a null component and no match, its answer is null.
+    strays = F.lit([math.nan, math.inf, -math.inf])
+    return F.arrays_overlap(vector.cast("array<double>"), strays).eqNullSafe(False)
 
 
 def fixed_point(vector: Column, scale: int, offset: int = 0) -> Column:
