@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.llm.cover_tree import SLACK, chord, cover, unit_vectors
+from tillmark.llm.expressions import once_per_salt, salt_of
 from tillmark.llm.vectors import as_matrix, as_vectors
-from tillmark.operators.core.grouping import attach_spread
 from tillmark.sources.scratch import materialize
 
 SPACE = ("label", "dims")
@@ -50,23 +50,25 @@ def build_levels(points: DataFrame, block_vectors: int, distance: float) -> Cove
     unmeasured = {"center": F.lit(None).cast("array<double>"), "distance": F.lit(0.0)}
     rows = points.withColumns({"parent": F.lit(""), "ball": F.lit(""), **unmeasured})
     schema, levels, leaves = rows.schema.toNullable(), [], []
+    salt, is_leaf = salt_of(points, "point"), F.col("size") <= block_vectors
     while True:
         level = rows.groupBy(*BALL, "parent").agg(
             F.first("center", ignorenulls=True).alias("center"),
             F.max("distance").alias("radius"),
             F.count("*").alias("size"),
+            F.collect_set(salt).alias("salts"),
         )
         if levels:
-            settled = levels[-1].where(F.col("size") <= block_vectors)
-            level = level.union(settled.withColumn("parent", F.col("ball")))
+            level = level.union(levels[-1].where(is_leaf).withColumn("parent", F.col("ball")))
         levels.append(materialize(level))
-        crowded = levels[-1].where(F.col("size") > block_vectors).select(*BALL, "size")
         rows = rows.select(*points.columns, "ball")
-        if crowded.isEmpty():
+        any_leaves, any_crowded = levels[-1].agg(F.bool_or(is_leaf), F.bool_or(~is_leaf)).first()
+        if not any_crowded:
             return CoverLevels(reduce(DataFrame.union, leaves, rows), levels)
-        sized = attach_spread(rows, crowded, BALL, ["point"])
-        if levels[-1].count() > crowded.count():
-            leaves.append(sized.where(F.isnull("size")).drop("size"))
+        crowded = once_per_salt(levels[-1].where(~is_leaf).select(*BALL, "size", "salts"))
+        sized = rows.withColumn("salt", salt).join(crowded, [*BALL, "salt"], "left")
+        if any_leaves:
+            leaves.append(sized.where(F.isnull("size")).select(*rows.columns))
         split = _split(sized.where(F.isnotnull("size")), schema, block_vectors, distance)
         rows = materialize(split)
 

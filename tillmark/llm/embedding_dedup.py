@@ -113,7 +113,7 @@ def _in_tiles(
     """Add ``left_tile`` and ``right_tile``: runs of blocks that fill half of ``tile_bytes``."""
     block_bytes = 8.0 * block_vectors * F.col("dims")
     run = F.greatest(F.floor(tile_bytes / 2 / block_bytes), F.lit(1))
-    ordered = with_position(leaves.select(*BALL), ["ball"], SPACE)
+    ordered = with_position(leaves.select(*BALL), BALL)
     tiles = ordered.select(*BALL, F.floor((F.col("position") - 1) / run))
     for side in ("left", "right"):
         pairs = pairs.join(tiles.toDF(*SPACE, side, f"{side}_tile"), [*SPACE, side])
