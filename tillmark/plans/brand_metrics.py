@@ -1,13 +1,25 @@
-"""The one run that produces all purchase metrics and merges them per brand and quarter."""
+"""The runs that produce all purchase metrics and merge them per brand and quarter."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.columns import QUARTER
+from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, usable_lines
+from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
-from tillmark.plans.stages import Stages
-from tillmark.sources.scratch import clears_scratch
-from tillmark.sources.warehouse import Warehouse
+from tillmark.plans.stages import METRIC_TABLES, Stages
+from tillmark.sources.changes import UNCHANGED, compare_digests, content_digests, digests_under_way
+from tillmark.sources.files import Folder
+from tillmark.sources.scratch import clears_scratch, materialize
+from tillmark.sources.warehouse import Warehouse, read_published
+
+logger = logging.getLogger(__name__)
+
+_DIGESTS = "input_digests"
 
 
 @clears_scratch
@@ -28,3 +40,60 @@ def brand_metrics_run(
     """
     inputs = Inputs(spark, input_dir, quarters=quarters)
     return Stages(inputs, Warehouse(spark, output_dir, prefix), run_id).brand_metrics()
+
+
+@clears_scratch
+def brand_metrics_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+) -> DataFrame:
+    """Find the quarters whose inputs have changed, and rebuild all metric tables for just those.
+
+    One scan compares each quarter's usable lines, brands in scope and requested slices with the
+    ``input_digests`` of the last refresh. Late, corrected and deleted rows all show, and files that
+    were only compacted do not. A quarter that has vanished is emptied, and the partitions of
+    unchanged quarters keep their files. The first refresh builds all, as does one that finds a
+    table missing. The digests do not see what other jobs write, so keep these tables to this one.
+
+    Publishes the findings as ``input_changes``, and returns ``brand_metrics`` with the rows marked
+    that were ``refreshed``. A stopped refresh goes on from its unfinished table, with any source.
+    """
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    current = materialize(_quarter_digests(inputs))
+    is_built = all(map(warehouse.has, (_DIGESTS, *METRIC_TABLES)))
+    known = warehouse.read(_DIGESTS) if is_built else None
+    changes = warehouse.replace("input_changes", compare_digests(current, known, [QUARTER]))
+    stale = changes.where(F.col("change") != UNCHANGED).agg(F.collect_set(QUARTER)).first()[0]
+    logger.info("quarters to rebuild: %s", sorted(stale))
+    if stale or not is_built:
+        if is_built:
+            warehouse.replace(_DIGESTS, digests_under_way(current, changes, [QUARTER]))
+            inputs = replace(inputs, quarters=stale)
+        else:
+            warehouse.drop(_DIGESTS)
+        contents = current.agg(F.bit_xor(F.xxhash64(*current.columns))).first()[0]
+        Stages(inputs, warehouse, run_id=f"contents {contents}").brand_metrics()
+        warehouse.replace(_DIGESTS, current)
+    refreshed = F.col(QUARTER).isin(stale).cast("int")
+    return warehouse.stored(tables.BRAND_METRICS).read_files().withColumn("refreshed", refreshed)
+
+
+def changed_quarters(
+    spark: SparkSession, input_dir: str, *, digests_path: str | None = None
+) -> DataFrame:
+    """What a refresh would find: each quarter's inputs as added, changed, removed or unchanged.
+
+    ``digests_path`` is where ``brand_metrics_refresh`` stored ``input_digests``. Without it nothing
+    is known, and all count as added.
+    """
+    known = None if digests_path is None else read_published(Folder(spark, digests_path))
+    return compare_digests(_quarter_digests(Inputs(spark, input_dir)), known, [QUARTER])
+
+
+def _quarter_digests(inputs: Inputs) -> DataFrame:
+    """Digests of all that a quarter's metrics depend on, and of nothing else."""
+    read = {
+        "purchase_lines": usable_lines(inputs.lines(PURCHASE_COLUMNS)),
+        "brand_universe": inputs.table("brand_universe").dropna().distinct(),
+        "requested_slices": inputs.grid(),
+    }
+    return content_digests(read, [QUARTER])

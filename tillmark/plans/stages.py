@@ -31,6 +31,10 @@ BRAND_MEASURES = (
     *("brand_hhs", repeat.REPEAT_RATE, "sor_revenue", "fav_share_ratio", "exclusive_share"),
     *("tot_hhs", "penetration", "substitutes"),
 )
+METRIC_TABLES = (
+    *(tables.LOYALTY_SCORECARD, tables.REPEAT_RATE, tables.EXPOSED_HOUSEHOLDS),
+    *(tables.SUBSTITUTION_SCORES, tables.BRAND_METRICS),
+)
 
 
 class Stages:
@@ -55,7 +59,7 @@ class Stages:
         rates = self._derive(tables.REPEAT_RATE, repeat.repeat_rate, tables.IN_BRAND_ORDER)
         exposed = self._derive(tables.EXPOSED_HOUSEHOLDS, self._exposure)
         pairs = self._derive(tables.SUBSTITUTION_SCORES, self._scored_pairs)
-        return self._stage("brand_metrics", lambda: _merge(rates, scorecard, exposed, pairs))
+        return self._stage(tables.BRAND_METRICS, lambda: _merge(rates, scorecard, exposed, pairs))
 
     def brand_totals(self) -> DataFrame:
         """Publish and return spend, units and buyers per brand and quarter."""

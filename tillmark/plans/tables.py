@@ -16,6 +16,7 @@ REPEAT_RATE = "repeat_rate"
 EXPOSED_HOUSEHOLDS = "exposed_households"
 SUBSTITUTION_INPUT = "substitution_input"
 SUBSTITUTION_SCORES = "substitution_scores"
+BRAND_METRICS = "brand_metrics"
 BUYER_BITMAPS = "buyer_bitmaps"
 
 BY_QUARTER = Layout(divide_by=(QUARTER,))
