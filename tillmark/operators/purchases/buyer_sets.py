@@ -41,10 +41,17 @@ def weekly_purchases(baskets: DataFrame) -> DataFrame:
 
 def weekly_bitmaps(baskets: DataFrame, numbers: DataFrame) -> DataFrame:
     """Per item, quarter, week and ``block``: the ``buyers`` as a bitmap, their spend and units."""
-    numbered = attach_spread(baskets, numbers, [HOUSEHOLD], [CATEGORY])
+    return household_bitmaps(baskets, numbers, [*BRAND_QUARTER, WEEK], *_sums())
+
+
+def household_bitmaps(
+    rows: DataFrame, numbers: DataFrame, by: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Per group and ``block``: its households as the bitmap ``buyers``, and any aggregates."""
+    numbered = attach_spread(rows, numbers, [HOUSEHOLD], [CATEGORY])
     block = F.bitmap_bucket_number(_NUMBER).alias(_BLOCK)
     buyers = F.bitmap_construct_agg(F.bitmap_bit_position(_NUMBER)).alias(_BUYERS)
-    return numbered.groupBy(*BRAND_QUARTER, WEEK, block).agg(buyers, *_sums())
+    return numbered.groupBy(*by, block).agg(buyers, *aggregates)
 
 
 def merge_bitmaps(bitmaps: DataFrame, by: Sequence[str]) -> DataFrame:

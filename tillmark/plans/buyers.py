@@ -1,15 +1,16 @@
 """Exact buyer counts for any weeks and levels, from bitmaps that are stored once.
 
-Reports that take ``bitmaps_path`` read the table that ``buyer_bitmaps_job`` stored there, and no
-line. Without it they make the bitmaps themselves.
+Reports that take ``bitmaps_path`` read the table that ``buyer_bitmaps_job``, or for repeat buying
+``visit_bitmaps_job``, stored there, and no line. Without it they make the bitmaps themselves.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND_QUARTER
-from tillmark.operators.purchases import buyer_sets
+from tillmark.columns import BRAND_QUARTER, QUARTER, WEEK
+from tillmark.operators.purchases import buyer_sets, visit_sets
 from tillmark.operators.purchases.calendar import latest_weeks
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
@@ -36,9 +37,7 @@ def buyer_bitmaps_job(
     inputs = Inputs(spark, input_dir, quarters=quarters)
     warehouse = Warehouse(spark, output_dir, prefix)
     purchases = materialize(buyer_sets.weekly_purchases(inputs.baskets()))
-    known = warehouse.scan(_NUMBERS) if warehouse.has(_NUMBERS) else None
-    numbers = warehouse.replace(_NUMBERS, buyer_sets.number_households(purchases, known))
-    bitmaps = buyer_sets.weekly_bitmaps(purchases, numbers)
+    bitmaps = buyer_sets.weekly_bitmaps(purchases, _extend_numbers(warehouse, purchases))
     stored = warehouse.replace(tables.BUYER_BITMAPS, bitmaps, tables.BY_QUARTER, inputs.scope())
     return buyer_sets.count_buyers(stored, BRAND_QUARTER)
 
@@ -68,3 +67,57 @@ def span_buyers(
     inputs = Inputs(spark, input_dir)
     both = latest_weeks(inputs.calendar(), weeks_ago + 2 * weeks)[weeks_ago:]
     return buyer_sets.span_buyers(inputs.buyer_bitmaps(bitmaps_path), both[:weeks], both[weeks:])
+
+
+@clears_scratch
+def visit_bitmaps_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    quarters: Sequence[str] = (),
+) -> DataFrame:
+    """Publish each brand's weekly visits as exact bitmaps, and count its repeat buyers from them.
+
+    Replaces ``visit_bitmaps``, or only its ``quarters``, and extends the ``household_numbers`` that
+    it shares with ``buyer_bitmaps_job``. The quarterly counts equal those of ``repeat_rate_job``.
+    """
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    warehouse = Warehouse(spark, output_dir, prefix)
+    visits = materialize(visit_sets.weekly_visits(inputs.baskets()))
+    layers = visit_sets.visit_bitmaps(visits, _extend_numbers(warehouse, visits))
+    stored = warehouse.replace("visit_bitmaps", layers, tables.BY_QUARTER, inputs.scope())
+    return visit_sets.repeat_counts(stored, [QUARTER])
+
+
+@keeps_only_result
+def span_repeat_rate(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    bitmaps_path: str | None = None,
+    weeks: int = 26,
+    weeks_ago: int = 0,
+) -> DataFrame:
+    """Each brand's exact repeat buyers and repeat rate over a span of weeks, across quarters.
+
+    The span is ``weeks`` long and ends ``weeks_ago`` before the calendar does.
+    """
+    inputs = Inputs(spark, input_dir)
+    in_span = F.col(WEEK).isin(latest_weeks(inputs.calendar(), weeks_ago + weeks)[weeks_ago:])
+    return visit_sets.repeat_counts(inputs.visit_bitmaps(bitmaps_path).where(in_span))
+
+
+@keeps_only_result
+def repeat_buildup(
+    spark: SparkSession, input_dir: str, *, bitmaps_path: str | None = None
+) -> DataFrame:
+    """How each brand's buyers, repeat buyers and repeat rate build up week by week."""
+    inputs = Inputs(spark, input_dir)
+    return visit_sets.repeat_buildup(inputs.visit_bitmaps(bitmaps_path), inputs.calendar())
+
+
+def _extend_numbers(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
+    known = warehouse.scan(_NUMBERS) if warehouse.has(_NUMBERS) else None
+    return warehouse.replace(_NUMBERS, buyer_sets.number_households(purchases, known))

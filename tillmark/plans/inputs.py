@@ -20,7 +20,7 @@ from tillmark.operators.growth.ranking import (
     backtest_with_category_ranks,
     growth_ranking,
 )
-from tillmark.operators.purchases import buyer_sets
+from tillmark.operators.purchases import buyer_sets, visit_sets
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS, basket_rollup
 from tillmark.operators.purchases.calendar import slice_grid, within_grid
 from tillmark.operators.purchases.loyalty import loyalty_columns
@@ -94,6 +94,13 @@ class Inputs:
         purchases = materialize(buyer_sets.weekly_purchases(self.baskets()))
         return buyer_sets.weekly_bitmaps(purchases, buyer_sets.number_households(purchases))
 
+    def visit_bitmaps(self, bitmaps_path: str | None = None) -> DataFrame:
+        """Each item's weekly visits as layers of bitmaps, read from a path if given one."""
+        if bitmaps_path is not None:
+            return read_published(Folder(self.spark, bitmaps_path))
+        visits = materialize(visit_sets.weekly_visits(self.baskets()))
+        return visit_sets.visit_bitmaps(visits, buyer_sets.number_households(visits))
+
     def purchases_in_scope(self, grid: DataFrame | None = None) -> DataFrame:
         """The purchases of brands in scope for substitution. Other lines are never shuffled."""
         lines = self.lines(PURCHASE_COLUMNS, grid)
