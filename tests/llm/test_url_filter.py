@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, documents
 from tillmark.llm.boosting import BoostingSettings, fit_boosted_trees
 from tillmark.llm.queries import URL_RULES, url_verdicts
@@ -133,6 +133,20 @@ def test_unseen_urls_are_judged_by_their_spelling_without_python_or_a_shuffle(sp
     assert not any(step in plan for step in ("Python", "Arrow", "RDD", "hashpartitioning"))
 
 
+def test_affixes_too_many_to_broadcast_all_count_and_give_the_same_scores(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sites = [(f"http://{name}.org/", "block" if name in "bdf" else "allow") for name in "abcdef"]
+    examples = [(n, *site) for n, site in enumerate(sites * 12 + sites[:1] * 60)]
+    table = spark.createDataFrame([*examples, *[(None, None, None)] * 2], LABELED)
+    few, many = (fit_url_model(table, BoostingSettings(2, 1, 1.0), bound) for bound in (100, 2))
+    assert many.trees == few.trees
+    judged = judge_urls(table.withColumn("salt", F.lit("extra")), many)
+    assert "Broadcast" not in physical_plan(judged)
+    found = rows(judged)
+    assert found == rows(judge_urls(table, few))
+    assert [(n, url, verdict) for n, url, *_, verdict, _ in found[2:]] == examples
+
+
 @pytest.mark.parametrize(
     ("labels", "verdict"),
     [([], "allow"), ([None, "unsure", "block"], "block"), (["allow", "block"], "allow")],

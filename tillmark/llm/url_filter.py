@@ -1,7 +1,8 @@
 """Allowing or blocking URLs: by listed rules where one fits, and else by how the URL is spelled.
 
 Boosted trees learn from labeled URLs' length, depth, digits, entropy, parameters and suffixes.
-Parsing, fitting and judging are all DataFrame functions, and judging shuffles nothing.
+Parsing, fitting and judging are all DataFrame functions. Judging shuffles nothing while the known
+affixes are few enough to broadcast, and beyond that looks them up by salted joins.
 """
 
 from collections.abc import Iterable
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from tillmark.llm.expressions import let, whole_text
+from tillmark.operators.core.grouping import shuffle_partitions
 from tillmark.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,12 +45,19 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
+class KnownAffixes(NamedTuple):
+    """The ``records`` of the known affixes, and the blocked share that stands in for the rest."""
+
+    records: DataFrame
+    blocked_share: float
+    can_broadcast: bool
+
+
 class UrlModel(NamedTuple):
-    """The trees, the table of known affixes, and the blocked share that stands in for the rest."""
+    """The trees, and the affixes whose records are among their features."""
 
     trees: BoostedTrees
-    affixes: DataFrame
-    blocked_share: float
+    affixes: KnownAffixes
 
 
 def apply_url_rules(pages: DataFrame, rules: Iterable[UrlRule] = ()) -> DataFrame:
@@ -73,13 +82,14 @@ def apply_url_rules(pages: DataFrame, rules: Iterable[UrlRule] = ()) -> DataFram
 
 
 def fit_url_model(
-    labeled: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS, max_affixes: int = 100_000
+    labeled: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS, max_broadcast: int = 100_000
 ) -> UrlModel:
     """Learn from all ``(url, verdict)`` rows whose verdict is ``allow`` or ``block``.
 
     Repeated and contradicting rows all count, a null URL is the empty one, and other rows and
     columns are ignored. From one verdict the model learns to give it always, and from none to
-    allow. It remembers the ``max_affixes`` commonest affixes, by hash, which bounds its size.
+    allow. It remembers every affix of ten URLs or more, by hash. Up to ``max_broadcast`` records of
+    three integers each, are broadcast; that bound changes the plan and never a score.
     """
     verdict = F.col("verdict")
     known = labeled.where(verdict.isin(ALLOW, BLOCK))
@@ -87,12 +97,12 @@ def fit_url_model(
     tallies = (F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
     count, blocks = urls.agg(*tallies).first()
     share = (blocks + 1) / (count + 2)
-    sightings = urls.select(F.explode(F.array(*map(_affix, _AFFIXES))).alias("affix"), "blocked")
-    seen = sightings.groupBy("affix").agg(*tallies).where(F.col("urls") >= _PRIOR_URLS)
-    affixes = materialize(seen.orderBy(F.desc("urls"), "affix").limit(max_affixes))
-    described = _with_features(urls, affixes, share)
+    seen = urls.select(_each_affix(), "blocked").groupBy("affix").agg(*tallies)
+    records = materialize(seen.where(F.col("urls") >= _PRIOR_URLS))
+    affixes = KnownAffixes(records, share, records.count() <= max_broadcast)
+    described = _with_features(urls, affixes)
     features = [name for name in described.columns if name not in urls.columns]
-    return UrlModel(fit_boosted_trees(described, features, "blocked", settings), affixes, share)
+    return UrlModel(fit_boosted_trees(described, features, "blocked", settings), affixes)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[UrlRule] = ()) -> DataFrame:
@@ -103,7 +113,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[UrlRule] = ())
     the cost of sorting its characters.
     """
     ruled = apply_url_rules(pages, rules)
-    described = _with_features(ruled, model.affixes, model.blocked_share)
+    described = _with_features(ruled, model.affixes)
     scored = described.select(*ruled.columns, model.trees.probability().alias("block_score"))
     learned = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
@@ -133,17 +143,32 @@ def _with_host_and_path(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": lowered, "path": path})
 
 
-def _with_features(urls: DataFrame, affixes: DataFrame, blocked_share: float) -> DataFrame:
+def _with_features(urls: DataFrame, affixes: KnownAffixes) -> DataFrame:
     """Add the lexical features, and how often each affix was seen and how often blocked."""
+    if affixes.can_broadcast:
+        records, key = F.broadcast(affixes.records), ["affix"]
+    else:
+        (urls, records), key = _salted(urls, affixes.records), ["affix", "salt"]
 
     def with_record(rows: DataFrame, kind: str) -> DataFrame:
         seen, blocks = (F.coalesce(name, F.lit(0)) for name in ("urls", "blocks"))
-        risk = (blocks + _PRIOR_URLS * blocked_share) / (seen + _PRIOR_URLS)
+        risk = (blocks + _PRIOR_URLS * affixes.blocked_share) / (seen + _PRIOR_URLS)
         record = (_count_step(seen).alias(f"{kind}_urls"), _share_step(risk).alias(f"{kind}_risk"))
-        joined = rows.join(F.broadcast(affixes), _affix(kind) == F.col("affix"), "left")
+        joined = rows.withColumn("affix", _affix(kind)).join(records, key, "left")
         return joined.select(*rows.columns, *record)
 
-    return reduce(with_record, _AFFIXES, urls).withColumns(_lexical_features())
+    return reduce(with_record, _AFFIXES, urls).drop("salt").withColumns(_lexical_features())
+
+
+def _salted(urls: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The URLs with a ``salt``, and each record once for every salt that asks for it.
+
+    Salts are dealt in turn, so even copies of one URL spread, and stored, so a retry sees the same.
+    """
+    salt = F.monotonically_increasing_id() % shuffle_partitions(urls)
+    salted = materialize(urls.withColumn("salt", salt))
+    asked = salted.select(_each_affix(), "salt").distinct()
+    return salted, materialize(asked.join(records, "affix"))
 
 
 def _lexical_features() -> dict[str, Column]:
@@ -171,6 +196,10 @@ def _affix(kind: str) -> Column:
     return F.xxhash64(F.lit(kind), _AFFIXES[kind](F.col("host"), F.col("path")))
 
 
+def _each_affix() -> Column:
+    return F.explode(F.array(*map(_affix, _AFFIXES))).alias("affix")
+
+
 def _digit_ratio(text: Column) -> Column:
     return F.regexp_count(text, F.lit("[0-9]")) / F.greatest(F.length(text), F.lit(1))
 
