@@ -97,6 +97,39 @@ def quantize_vectors(
     return Quantized(state.advance(final.select("row.*", "code", "error")), step.codebooks, scale)
 
 
+def encode_vectors(
+    embeddings: DataFrame,
+    codebooks: np.ndarray,
+    scale: int = 4096,
+    keep: Sequence[str] = (),
+    width: int | None = None,
+) -> Quantized:
+    """Compress further rows with fitted ``codebooks``, in one pass and without a shuffle.
+
+    The fitted rows would come out as from ``quantize_vectors``, and odd rows are treated alike.
+    Only vectors of ``width`` count: by default that of the codebooks, padding included.
+    """
+    parts, entries, part_width = codebooks.shape
+    width = width or parts * part_width
+    if entries and -(-width // parts) != part_width:
+        raise ValueError(f"{parts} parts of {part_width} do not fit a width of {width}")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _cut(as_matrix(batch["vector"], width), parts).swapaxes(0, 1)
+            found = (adaptive_bounds.search_all(*part, rivals=0) for part in zip(points, codebooks))
+            chosen = [bounds.entries[:, 0] for bounds in found]
+            error = sum(map(adaptive_bounds.squared_errors, points, codebooks, chosen))
+            code = _packed(np.column_stack(chosen), np.uint8)
+            yield pa.record_batch({"row": batch["row"], "code": code, "error": error})
+
+    fitting = embeddings.where((F.size("embedding") == width) & F.lit(entries > 0))
+    vectors = _on_grid(fitting, scale, keep).select("row", "vector").dropna(subset="vector")
+    schema = StructType([vectors.schema["row"]]).add("code", "binary").add("error", "long")
+    rows = vectors.mapInArrow(encode, schema).select("row.*", "code", "error")
+    return Quantized(rows, codebooks, scale)
+
+
 @dataclass(frozen=True)
 class _Assignment:
     """One pass: the codebooks, and the ``previous`` ones for which the stored bounds hold.
