@@ -137,7 +137,8 @@ def _histograms(
     )
     bins = placed.dropna().groupBy("node", "feature", "value").sum("_gradient", "_curvature")
     histograms = defaultdict(lambda: defaultdict(list))
-    for node, feature, value, *sums in sorted(bins.collect()):
+    # The bins are few, so a task for every shuffle partition would leave nearly all of them idle.
+    for node, feature, value, *sums in sorted(bins.coalesce(len(features)).collect()):
         histograms[node][features[feature]].append((value, *(x / _RESOLUTION for x in sums)))
     return histograms
 
