@@ -1,5 +1,7 @@
 """Jobs that go from one warehouse table to the next: load, compute from the catalog, and export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import BRAND, BRAND_PAIR, SLICE
@@ -31,23 +33,31 @@ def warehouse_export_job(
     *,
     prefix: str = "",
     database: Database | None = None,
+    quarters: Sequence[str] = (),
 ) -> DataFrame:
     """Load the lines, compute all metrics from the loaded table, and export two of the results.
 
     ``penetration_export`` and ``substitution_export`` go to ``database`` if one is given and to the
     catalog otherwise. Returns the pairs beside each brand's exposure, as read back from there.
+    Given ``quarters``, it loads and computes only those, and sends only them to an earlier export.
     """
-    warehouse = Warehouse(spark, output_dir, prefix)
-    steps.load_lines(Inputs(spark, input_dir), warehouse)
-    accepted = warehouse.scan(tables.ACCEPTED_LINES)
-    loaded = Inputs(spark, Sources.of(input_dir).replacing(purchase_lines=accepted))
-    Stages(loaded, warehouse).brand_metrics()
+    inputs = Inputs(spark, input_dir, quarters=quarters)
+    warehouse, scope = Warehouse(spark, output_dir, prefix), inputs.scope()
+    steps.load_lines(inputs, warehouse)
+    accepted = warehouse.scan(tables.ACCEPTED_LINES, scope)
+    loaded = Sources.of(input_dir).replacing(purchase_lines=accepted)
+    Stages(Inputs(spark, loaded, quarters=quarters), warehouse).brand_metrics()
 
     def export(name: str, table: str) -> DataFrame:
         rows = warehouse.read(table)
         if database is None:
-            return warehouse.replace(name, rows)
-        return database.replace(prefix + name, rows)
+            if scope is None or not warehouse.has(name):
+                return warehouse.replace(name, rows, tables.BY_QUARTER)
+            return warehouse.replace(name, warehouse.scan(table, scope), tables.BY_QUARTER, scope)
+        if scope is None or not database.has(spark, prefix + name):
+            return database.replace(prefix + name, rows)
+        database.replace_slices(prefix + name, warehouse.scan(table, scope), scope)
+        return database.read(spark, prefix + name).to(rows.schema)
 
     exposed = export("penetration_export", tables.EXPOSED_HOUSEHOLDS)
     pairs = export("substitution_export", tables.SUBSTITUTION_SCORES)

@@ -3,7 +3,8 @@
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import chain
 from uuid import uuid4
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillmark.sources.jdbc import Dialect
+from tillmark.sources.jdbc import Connection, Dialect
 from tillmark.sources.schemas import require_columns
+from tillmark.sources.scratch import materialize, scratch_scope
 
 # The widest decimal that all common databases hold. Some cut the scale of a wider one silently.
 _PORTABLE_PRECISION = 31
@@ -52,21 +54,49 @@ class Database:
         A failed export thus leaves the old table whole. So does one in which a task was run again
         after it had committed, which raises ``ExportError``.
         """
-        dialect, suffix = Dialect(df.sparkSession, self.url), uuid4().hex[:8]
-        staged, (count, widths) = f"{table}_new_{suffix}", _count_and_widths(df)
-        try:
-            self._write(df, staged, widths)
-            with dialect.connect(self.url, self.properties) as connection:
-                if (received := connection.count(staged)) != count:
-                    raise ExportError(f"sent {count} rows for {table}, but {received} arrived")
-                connection.swap_in(staged, table, retired=f"{table}_old_{suffix}")
-        finally:
-            with dialect.connect(self.url, self.properties) as connection:
-                connection.drop(staged)
+        count, widths = _count_and_widths(df)
+        with self._staged(table, df, count, widths) as (connection, staged):
+            connection.swap_in(staged, table, retired=f"{table}_old_{uuid4().hex[:8]}")
         comparable = {name: value for name, value in wanted.items() if name in widths}
         stored = _matching(self.read(df.sparkSession, table, **comparable), wanted)
         return stored.select(*(F.col(name).cast(kind) for name, kind in df.dtypes))
 
+    @scratch_scope()
+    def replace_slices(self, table: str, df: DataFrame, slices: DataFrame) -> None:
+        """Replace some slices of a table by those of ``df``, by nothing where it has no rows.
+
+        ``slices`` is as in ``read_slices``. Their rows are staged, and one transaction deletes the
+        old and inserts the new, so a failed export changes nothing. Rows that the database cannot
+        tell from a slice's, such as by a trailing space, are fetched first and put back with them.
+        Only if new text does not fit its column is the table built anew, with its other rows. A
+        missing table is created. Nobody else may write to the table meanwhile.
+        """
+        spark, keys = df.sparkSession, slices.columns
+        new = df.join(slices, keys, "left_semi").select(*df.columns)
+        if not self.has(spark, table):
+            self.replace(table, materialize(new))
+            return
+        columns = self._column_names(table, df)
+        conditions = [f"({' OR '.join(tests)})" for tests in self._statements(table, slices)]
+
+        def with_others(stored: DataFrame) -> DataFrame:
+            typed = stored.select(*(F.col(name).cast(kind) for name, kind in df.dtypes))
+            return materialize(new.unionByName(typed.join(slices, keys, "left_anti")))
+
+        rows = with_others(self._read_any(spark, table, conditions, keys))
+        count, needed = _count_and_widths(rows)
+        with Dialect(spark, self.url).connect(self.url, self.properties) as connection:
+            declared = connection.text_widths(table)
+        widths = {name: declared[name.lower()] for name in df.columns if name.lower() in declared}
+        if any(needed.get(name, math.inf) > width for name, width in widths.items()):
+            self.replace(table, with_others(self.read(spark, table)))
+            return
+        with self._staged(table, rows, count, widths) as (connection, staged):
+            with connection.transaction():
+                for condition in conditions:
+                    connection.delete(table, condition)
+                connection.copy_rows(staged, table, columns)
+
     def read(self, spark: SparkSession, table: str, **wanted: str | None) -> DataFrame:
         """A table, or a parenthesized and aliased query, with lower-case column names.
 
@@ -99,6 +129,42 @@ class Database:
         kept = marked.join(F.broadcast(owners), same, "left_semi").select(*rows.columns)
         return kept.coalesce(self.connections)
 
+    def _read_any(
+        self, spark: SparkSession, table: str, conditions: list[str], keys: list[str]
+    ) -> DataFrame:
+        """The rows that meet any of some conditions on ``keys``, each once though it meets more."""
+        settings = {"predicates": conditions or ["1 = 0"], "properties": dict(self.properties)}
+        rows = _in_spark(spark.read.jdbc(self.url, table, **settings))
+        marked = rows.withColumn("_statement", F.spark_partition_id())
+        fetched = materialize(marked.coalesce(self.connections))
+        keyed = fetched.withColumn("_slice", F.struct(*keys))
+        firsts = keyed.groupBy("_slice").agg(F.min("_statement").alias("_statement"))
+        return keyed.join(firsts, firsts.columns, "left_semi").select(*rows.columns)
+
+    def _column_names(self, table: str, df: DataFrame) -> list[str]:
+        """The frame's columns as the table spells them, quoted. It must have no others."""
+        spark = df.sparkSession
+        stored = {name.lower(): name for name in self._reader(spark).load(dbtable=table).columns}
+        if sorted(stored) != sorted(map(str.lower, df.columns)):
+            raise ExportError(f"{table} has the columns {[*stored]}, not {df.columns}")
+        return [Dialect(spark, self.url).name(stored[name.lower()]) for name in df.columns]
+
+    @contextmanager
+    def _staged(
+        self, table: str, df: DataFrame, count: int, widths: Mapping[str, int]
+    ) -> Iterator[tuple[Connection, str]]:
+        """A connection, and the name of a table that holds the ``count`` rows within the block."""
+        dialect, staged = Dialect(df.sparkSession, self.url), f"{table}_new_{uuid4().hex[:8]}"
+        try:
+            self._write(df, staged, widths)
+            with dialect.connect(self.url, self.properties) as connection:
+                if (received := connection.count(staged)) != count:
+                    raise ExportError(f"sent {count} rows for {table}, but {received} arrived")
+                yield connection, staged
+        finally:
+            with dialect.connect(self.url, self.properties) as connection:
+                connection.drop(staged)
+
     def _statements(self, table: str, slices: DataFrame) -> list[dict[str, list]]:
         """For each statement to send, its conditions and the slices that each stands for."""
         spark, keys = slices.sparkSession, slices.columns

@@ -1,10 +1,10 @@
-"""What Spark's JDBC reader and writer leave to the caller: conditions, and swapping tables.
+"""What Spark's JDBC reader and writer leave to the caller: conditions, and atomic changes.
 
 The SQL comes from the dialect that Spark has for the URL.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -50,7 +50,7 @@ class Dialect:
 
 
 class Connection:
-    """Statements on whole tables, which are named as in SQL."""
+    """Statements on tables, which are named as in SQL."""
 
     def __init__(self, spark: SparkSession, dialect: JavaObject, connection: JavaObject):
         self._spark, self._dialect, self._connection = spark, dialect, connection
@@ -70,6 +70,25 @@ class Connection:
             result.next()
             return result.getLong(1)
 
+    def text_widths(self, table: str) -> dict[str, int]:
+        """The declared length of each ``VARCHAR`` column, by its lower-case name."""
+        varchar = self._spark._jvm.java.sql.Types.VARCHAR
+        with closing(self._connection.createStatement()) as statement:
+            columns = statement.executeQuery(self._dialect.getSchemaQuery(table)).getMetaData()
+            return {
+                columns.getColumnName(number).lower(): columns.getPrecision(number)
+                for number in range(1, columns.getColumnCount() + 1)
+                if columns.getColumnType(number) == varchar
+            }
+
+    def delete(self, table: str, condition: str) -> None:
+        """Delete the rows that meet a condition."""
+        self._execute(f"DELETE FROM {table} WHERE {condition}")
+
+    def copy_rows(self, source: str, table: str, columns: Sequence[str]) -> None:
+        """Add all rows of ``source`` to a table, as the quoted ``columns`` in this order."""
+        self._execute(f"INSERT INTO {table} ({', '.join(columns)}) SELECT * FROM {source}")
+
     def drop(self, table: str) -> None:
         """Drop a table, if there is one."""
         if self.has(table):
@@ -83,7 +102,7 @@ class Connection:
         """
         renames = [(table, retired)] * self.has(table) + [(staged, table)]
         try:
-            with self._transaction():
+            with self.transaction():
                 for old, new in renames:
                     self._rename(old, new)
         finally:
@@ -92,7 +111,8 @@ class Connection:
         self.drop(retired)
 
     @contextmanager
-    def _transaction(self) -> Iterator[None]:
+    def transaction(self) -> Iterator[None]:
+        """Commit a block's statements together, or none of them if it raises."""
         self._connection.setAutoCommit(False)
         try:
             yield
