@@ -3,6 +3,8 @@
 Both are dimensions whose size depends on the time covered, not on the purchases.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillmark.columns import CATEGORY, QUARTER, SLICE, WEEK, YEAR
 from tillmark.functions.aggregates import sorted_set
 from tillmark.operators.core.grouping import attach, with_aggregates
 
-QUARTER_NO = "quarter_no"
+QUARTER_NO, WEEK_NO = "quarter_no", "week_no"
 
 
 def numbered_quarters(calendar: DataFrame) -> DataFrame:
@@ -26,6 +28,28 @@ def with_quarter_no(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return df.join(numbered_quarters(calendar).select(QUARTER, QUARTER_NO), QUARTER)
 
 
+def with_week_no(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the week's place in time, from 1. Rows of weeks outside the calendar are left out.
+
+    The place is looked up in each row, so the rows stay distributed as they are.
+    """
+    weeks = F.lit(calendar.agg(sorted_set(WEEK)).first()[0]).cast("array<long>")
+    numbered = df.withColumn(WEEK_NO, F.array_position(weeks, F.col(WEEK)))
+    return numbered.where(F.col(WEEK_NO) > 0)
+
+
+def numbered_weeks(calendar: DataFrame) -> DataFrame:
+    """Each week with its quarter and its place in time."""
+    return with_week_no(calendar.select(WEEK, QUARTER), calendar)
+
+
+def weeks_behind(calendar: DataFrame, quarters: Sequence[str], length: int) -> list[int]:
+    """The weeks of all windows of ``length`` weeks that end in one of the quarters."""
+    ends = calendar.where(F.col(QUARTER).isin(list(quarters))).select(WEEK).toDF("window_end")
+    windows = trailing_windows(calendar, length).join(ends, "window_end")
+    return windows.agg(sorted_set(WEEK)).first()[0]
+
+
 def with_fiscal_year(df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the week's fiscal year. Rows of weeks outside the calendar are left out."""
     return df.join(calendar.select(WEEK, YEAR), WEEK)

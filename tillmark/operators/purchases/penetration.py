@@ -20,15 +20,11 @@ from tillmark.functions.numeric import money, or_zero, ratio
 from tillmark.functions.predicates import filled
 from tillmark.operators.purchases.baskets import basket_rollup
 from tillmark.operators.purchases.calendar import within_grid
+from tillmark.operators.purchases.shelves import count_bits, merge_shelves, shelves
 from tillmark.sources.scratch import materialize
 
 EXPOSURE_COLUMNS = (*BRAND_QUARTER, WEEK, STORE, HOUSEHOLD)
 
-# A shelf is a bitset with one bit per item, held in blocks of several 64-bit words.
-_WORD_BITS = 64
-_WORDS = tuple(f"word_{number}" for number in range(8))
-_BLOCK_BITS = _WORD_BITS * len(_WORDS)
-
 
 def brand_store_weeks(baskets: DataFrame) -> DataFrame:
     """The store-weeks in which each brand sold, with its units: the record of its availability."""
@@ -59,12 +55,9 @@ def exposed_households(
     """
     on_sale = within_grid(brand_weeks.where(filled(*STORE_WEEK)), grid)
     slots = materialize(_item_slots(on_sale))
-    seen = (
-        household_weeks.join(_shelves(on_sale, slots), list(STORE_WEEK))
-        .groupBy(QUARTER, *by, HOUSEHOLD, "block")
-        .agg(*(F.bit_or(word).alias(word) for word in _WORDS))
-    )
-    counts = _count_bits(seen, [QUARTER, *by]).where(F.col("tot_hhs") > 0)
+    stocked = shelves(on_sale.join(slots, list(BRAND_QUARTER)))
+    passed = household_weeks.join(stocked, list(STORE_WEEK))
+    counts = count_bits(merge_shelves(passed, [QUARTER, *by, HOUSEHOLD]), [QUARTER, *by])
     return counts.join(slots, [QUARTER, "slot"]).select(*BRAND_QUARTER, *by, "tot_hhs")
 
 
@@ -161,29 +154,3 @@ def _item_slots(on_sale: DataFrame) -> DataFrame:
     common_first = Window.partitionBy(QUARTER).orderBy(F.desc("count"), CATEGORY, BRAND)
     slot = F.row_number().over(common_first) - 1
     return on_sale.groupBy(*BRAND_QUARTER).count().select(*BRAND_QUARTER, slot.alias("slot"))
-
-
-def _shelves(on_sale: DataFrame, slots: DataFrame) -> DataFrame:
-    """The non-empty blocks of each store-week's bitset."""
-    bits = on_sale.join(slots, list(BRAND_QUARTER)).selectExpr(
-        *STORE_WEEK,
-        f"slot DIV {_BLOCK_BITS} AS block",
-        f"slot % {_BLOCK_BITS} DIV {_WORD_BITS} AS word",
-        f"shiftleft(1L, slot % {_WORD_BITS}) AS bit",
-    )
-    words = [f"bit_or(IF(word = {i}, bit, 0L)) AS {word}" for i, word in enumerate(_WORDS)]
-    return bits.groupBy(*STORE_WEEK, "block").agg(*map(F.expr, words))
-
-
-def _count_bits(seen: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and slot, the number of bitsets in which it is set."""
-    sums = ", ".join(f"sum(shiftright(bits, {bit}) & 1)" for bit in range(_WORD_BITS))
-    slot = F.col("block") * _BLOCK_BITS + F.col("word") * _WORD_BITS + F.col("bit")
-    return (
-        seen.select(*by, "block", F.posexplode(F.array(*_WORDS)).alias("word", "bits"))
-        .where(F.col("bits") != 0)
-        .groupBy(*by, "block", "word")
-        .agg(F.expr(f"array({sums})").alias("counts"))
-        .select("*", F.posexplode("counts").alias("bit", "tot_hhs"))
-        .select(*by, slot.alias("slot"), "tot_hhs")
-    )

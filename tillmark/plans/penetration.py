@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.columns import QUARTER
-from tillmark.operators.purchases import buyer_sets, penetration, repeat
-from tillmark.operators.purchases.calendar import empty_slices
-from tillmark.plans import tables
+from tillmark.operators.purchases import buyer_sets, exposure_spans, penetration, repeat
+from tillmark.operators.purchases.calendar import empty_slices, latest_weeks, weeks_behind
+from tillmark.plans import steps, tables
 from tillmark.plans.inputs import Inputs
 from tillmark.sources.catalog import cost_based_planning
 from tillmark.sources.scratch import clears_scratch, keeps_only_result, materialize
@@ -44,6 +44,57 @@ def exposed_households_job(
     return exposed
 
 
+@clears_scratch
+def span_penetration_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    staged: bool = False,
+    weeks: int = 52,
+    weeks_ago: int = 0,
+) -> DataFrame:
+    """Publish each brand's exact buyers over its exposed households for a span of weeks.
+
+    Replaces ``span_penetration``. The span is ``weeks`` long and ends ``weeks_ago`` before the
+    calendar does. With ``staged`` it reads the bucketed tables of ``repeat_rate_job``, and no line.
+    """
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    span = latest_weeks(inputs.calendar(), weeks_ago + weeks)[weeks_ago:]
+    shopping = steps.shopping(inputs, warehouse if staged else None, span)
+    with cost_based_planning(spark):
+        counts = exposure_spans.span_penetration(shopping, span)
+        return warehouse.replace("span_penetration", counts)
+
+
+@clears_scratch
+def rolling_penetration_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    staged: bool = False,
+    weeks: int = 13,
+    quarters: Sequence[str] = (),
+) -> DataFrame:
+    """Publish each brand's exact buyers over its exposed households in a trailing window, weekly.
+
+    Replaces ``rolling_penetration``, or only the windows that end in ``quarters``, for which it
+    reads just the weeks that they reach back to. After a correction, name the following quarters
+    too, as far as a window reaches. ``staged`` is as in ``span_penetration_job``.
+    """
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
+    calendar, scope = inputs.calendar(), Inputs(spark, input_dir, quarters=quarters).scope()
+    needed = weeks_behind(calendar, quarters, weeks) if quarters else None
+    shopping = steps.shopping(inputs, warehouse if staged else None, needed)
+    with cost_based_planning(spark):
+        counts = exposure_spans.rolling_penetration(shopping, calendar, weeks)
+        wanted = counts if scope is None else counts.where(counts[QUARTER].isin(list(quarters)))
+        return warehouse.replace("rolling_penetration", wanted, tables.BY_QUARTER, scope)
+
+
 def brand_store_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stores and weeks in which each brand sold."""
     return penetration.brand_store_weeks(Inputs(spark, input_dir).baskets())

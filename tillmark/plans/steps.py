@@ -1,16 +1,21 @@
 """Publishing steps that several jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND_QUARTER, QUARTER
+from tillmark.columns import BRAND_QUARTER, QUARTER, WEEK
 from tillmark.operators.growth.market import FEED_FIELDS, GOOD_LINE, parse_market_feed
 from tillmark.operators.purchases import repeat
 from tillmark.operators.purchases.baskets import ACCEPTED, line_totals, with_line_status
-from tillmark.operators.purchases.penetration import brand_store_weeks, household_store_weeks
+from tillmark.operators.purchases.exposure_spans import Shopping
+from tillmark.operators.purchases.penetration import (
+    EXPOSURE_COLUMNS,
+    brand_store_weeks,
+    household_store_weeks,
+)
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.tables import BY_QUARTER
@@ -81,6 +86,16 @@ def publish_repeat_tables(inputs: Inputs, warehouse: Warehouse) -> dict[str, Dat
     return published
 
 
+def shopping(inputs: Inputs, staged: Warehouse | None, weeks: Sequence[int] | None) -> Shopping:
+    """Some or all weeks of what ``publish_repeat_tables`` has staged, or else of the lines."""
+    if staged is not None:
+        names = (tables.BASKETS, tables.BRAND_STORE_WEEKS, tables.HOUSEHOLD_STORE_WEEKS)
+        return Shopping(*map(staged.scan, names)).located(weeks)
+    baskets = inputs.baskets().select(*EXPOSURE_COLUMNS)
+    stored = materialize(baskets if weeks is None else baskets.where(F.col(WEEK).isin(list(weeks))))
+    return Shopping(stored, stored, household_store_weeks(stored))
+
+
 def _reconcile(lines: DataFrame, stored_totals: DataFrame) -> None:
     delivered = line_totals(lines).fillna(0).first().asDict()
     sums = [F.sum(figure).alias(figure) for figure in delivered]
