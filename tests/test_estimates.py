@@ -1,10 +1,14 @@
 """Estimates against exact answers."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.comparison import frame, rows, sql_frame
+from tillmark.operators.core.cooccurrence import shared_groups
 from tillmark.operators.growth.ranking import estimate_quintiles
 from tillmark.operators.purchases import estimates as sketches
 from tillmark.plans import estimates
@@ -122,6 +126,14 @@ def test_buyer_overlap_of_crowds(spark):
     ]
 
 
+def test_a_bucket_of_many_tiles_proposes_each_pair_once(spark):
+    buckets = [range(100), range(90, 122), range(89, 122), range(5, 7), range(5, 7), range(1)]
+    members = [(bucket, item) for bucket, items in enumerate(buckets) for item in items]
+    found = shared_groups(spark.createDataFrame(members, "b int, i int"), "b", "i", ("x", "y"))
+    expected = Counter(pair for items in buckets for pair in combinations(items, 2))
+    assert {row[:2]: row[2] for row in rows(found.groupBy("x", "y").sum("sets"))} == expected
+
+
 def test_estimated_quintiles_of_few_brands_are_the_exact_ones(spark, messy_dir):
     both = frame(approx_growth_quintiles(spark, messy_dir)).merge(
         sql_frame(messy_dir, "growth_ranking"), on="row_id", how="outer"

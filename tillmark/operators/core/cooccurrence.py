@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.core.ordering import with_position
+from tillmark.sources.scratch import materialize
+
 TILE_SIZE = 32
 
 
@@ -20,7 +23,6 @@ def co_occurrences(
     are shuffled by content. That spreads a very wide set over many tasks, and merges the many
     identical small sets so that they are expanded once.
     """
-    first, second = names
     end, step = F.size(members), F.lit(TILE_SIZE)
     row_tile, column_tile = F.slice(members, "_row", step), F.slice(members, "_column", step)
     tiles = (
@@ -34,7 +36,31 @@ def co_occurrences(
         )
         .agg(F.count("*").alias("sets"))
     )
-    partners = F.coalesce("_later_tile", F.slice("_tile", F.col("_index") + 2, step))
+    return _pairs_in_tiles(tiles, by, names)
+
+
+def shared_groups(rows: DataFrame, group: str, member: str, names: Sequence[str]) -> DataFrame:
+    """``co_occurrences`` for sets too large for one row, given as distinct group-member rows.
+
+    A sort across the cluster cuts the groups into tiles, and each tile fetches the later ones.
+    """
+    placed = with_position(rows.select(group, member), [member], [group]).where("group_size > 1")
+    numbers = {
+        name: F.floor((F.col(place) - 1) / TILE_SIZE)
+        for name, place in (("_row", "position"), ("_last", "group_size"))
+    }
+    cut = placed.withColumns(numbers).groupBy(group, *numbers)
+    tiles = materialize(cut.agg(F.sort_array(F.collect_list(member)).alias("_tile")))
+    asking = tiles.withColumn("_column", F.explode(F.sequence("_row", "_last")))
+    offered = tiles.select(group, "_row", "_tile").toDF(group, "_column", "_later_tile")
+    across = asking.where("_column > _row").join(offered, [group, "_column"])
+    met = across.unionByName(tiles, allowMissingColumns=True).groupBy("_tile", "_later_tile")
+    return _pairs_in_tiles(met.agg(F.count("*").alias("sets")), (), names)
+
+
+def _pairs_in_tiles(tiles: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    first, second = names
+    partners = F.coalesce("_later_tile", F.slice("_tile", F.col("_index") + 2, TILE_SIZE))
     return tiles.select("*", F.posexplode("_tile").alias("_index", first)).select(
         *by, first, F.explode(partners).alias(second), "sets"
     )

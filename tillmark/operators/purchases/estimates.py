@@ -9,7 +9,7 @@ from tillmark.columns import BRAND_QUARTER, HOUSEHOLD, ITEM, QUARTER, STORE, STO
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import money, or_zero, ratio
 from tillmark.functions.predicates import filled
-from tillmark.operators.core.cooccurrence import co_occurrences
+from tillmark.operators.core.cooccurrence import shared_groups
 from tillmark.operators.core.ordering import with_sorted_id
 from tillmark.operators.purchases.calendar import trailing_windows
 from tillmark.operators.purchases.repertoires import ITEM_PAIR, describe_item_pairs
@@ -134,7 +134,7 @@ def buyer_overlap(
     items = with_sorted_id(sketched.where(F.col("buyers") >= min_buyers), ITEM, "item")
     buckets = _minhash_buckets(bought.join(items.select(*ITEM, "item"), list(ITEM)))
     proposed = (
-        co_occurrences(buckets, "items", (), ("item_a", "item_b"))
+        shared_groups(buckets, "bucket", "item", ("item_a", "item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("sets").alias("bands"))
         .where(F.col("bands") >= _MIN_AGREEING_BANDS)
@@ -152,7 +152,7 @@ def buyer_overlap(
 
 
 def _minhash_buckets(bought: DataFrame) -> DataFrame:
-    """The sets of ``items`` that agree in some band.
+    """Each ``item`` with its ``bucket`` in every band; items that agree there share it.
 
     Bands are computed a group at a time, which keeps the aggregate narrow enough to be compiled.
     """
@@ -165,7 +165,5 @@ def _minhash_buckets(bought: DataFrame) -> DataFrame:
         .withColumn("salted", F.xxhash64("band_group", HOUSEHOLD))
         .groupBy("item", "band_group")
         .agg(F.expr(f"array({bands})").alias("buckets"))
-        .select("item", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(sorted_set("item").alias("items"))
+        .select("item", F.explode(F.array_distinct("buckets")).alias("bucket"))
     )
