@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from tillmark.llm.boosting import BoostedTrees, Tree
+from tillmark.llm.spreads import Spread
 from tillmark.llm.url_filter import KnownAffixes, UrlModel
 from tillmark.llm.whitening import Whitening
 from tillmark.sources.files import Folder
@@ -31,6 +32,19 @@ def load_whitening(spark: SparkSession, folder: str) -> Whitening:
     return Whitening(count, **arrays | {"directions": arrays["directions"].reshape(shape)})
 
 
+def save_spread(spark: SparkSession, spread: Spread, folder: str) -> None:
+    """Keep what ``measure_spread`` returned, so that a later fit need not read its rows again."""
+    values = {name: np.asarray(value).tolist() for name, value in spread._asdict().items()}
+    _write(_unused(spark, folder), "spread", values)
+
+
+def load_spread(spark: SparkSession, folder: str) -> Spread:
+    """The spread for ``merge_spreads`` and ``whitening_of``."""
+    count, mean, error, triangle = Spread(**_read(spark, folder, "spread"))
+    shape = len(triangle), len(mean)
+    return Spread(count, np.array(mean), np.array(error), np.array(triangle).reshape(shape))
+
+
 def save_codebooks(spark: SparkSession, codebooks: np.ndarray, scale: int, folder: str) -> None:
     """Keep the codebooks of ``quantize_vectors``, with the scale that they are counted in."""
     values = {"shape": codebooks.shape, "entries": codebooks.ravel().tolist(), "scale": scale}

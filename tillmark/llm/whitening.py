@@ -1,28 +1,20 @@
 """Whitening of embeddings, from the singular values of their centered rows.
 
-Tasks reduce blocks of centered rows to one triangle by QR, and a tree of shuffles reduces the
-triangles in the same way. The last one has the singular values and right vectors of the whole
-table, and ``bidiagonal`` finds them. The covariance is never formed, since squaring the rows would
-cost weak directions half their digits.
+``spreads`` reduces the centered rows to one triangle by QR. That has the singular values and right
+vectors of the whole table, and ``bidiagonal`` finds them. The covariance is never formed, since
+squaring the rows would cost weak directions half their digits.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.bidiagonal import EPSILON, bidiagonalize, right_vectors, squared_singular_values
-from tillmark.llm.vectors import as_matrix, as_vectors, is_finite, usable_vectors
-from tillmark.sources.scratch import materialize, scratch_scope
-
-FAN_IN = 32
-
-_BLOCK_ROWS = 1024
-_TRIANGLE_ROWS = "node long, vector array<double>"
+from tillmark.llm.spreads import FAN_IN, Spread, measure_spread, reduce_vectors
+from tillmark.llm.vectors import as_matrix, as_vectors, is_finite
 
 
 class Whitening(NamedTuple):
@@ -51,9 +43,13 @@ def fit_whitening(
     A task holds one Arrow batch and one triangle, whose size is the square of the width, and merges
     at most ``fan_in`` of those.
     """
-    vector = F.col("embedding").cast("array<double>").alias("vector")
-    vectors, width = usable_vectors(embeddings.select(vector), "vector")
-    count, mean, triangle = _centered_triangle(vectors, width, fan_in)
+    return whitening_of(measure_spread(embeddings, fan_in), components)
+
+
+def whitening_of(spread: Spread, components: int | None = None) -> Whitening:
+    """``fit_whitening`` of the rows behind a spread, such as the merged ones of many deliveries."""
+    count, mean, width = spread.count, spread.mean + spread.mean_error, len(spread.mean)
+    triangle = np.pad(spread.triangle, ((0, width - len(spread.triangle)), (0, 0)))
     scale = np.abs(triangle).max(initial=0)
     if not scale:
         return Whitening(count, mean, np.zeros((width, 0)), np.zeros(0), np.zeros(0))
@@ -93,49 +89,5 @@ def identity_error(embeddings: DataFrame, model: Whitening) -> float | None:
     """
     width = len(model.deviations)
     whitened = whiten(embeddings.select("embedding"), model, "vector").select("vector")
-    with scratch_scope():
-        count, _, triangle = _centered_triangle(materialize(whitened).dropna(), width, FAN_IN)
+    count, *_, triangle = reduce_vectors(whitened, width)
     return float(np.abs(triangle.T @ triangle / count - np.eye(width)).max()) if count else None
-
-
-def _centered_triangle(
-    vectors: DataFrame, width: int, fan_in: int
-) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of rows, their mean, and ``R`` of the QR factorization of the centered rows."""
-    entries = vectors.select(F.posexplode("vector").alias("place", "value"))
-    moments = sorted(entries.groupBy("place").agg(F.count("*"), F.avg("value")).collect())
-    if not moments:
-        return 0, np.zeros(width), np.zeros((width, width))
-    count, mean = moments[0][1], np.array([average for _, _, average in moments])
-
-    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centered = (as_matrix(batch["vector"], width) - mean for batch in batches)
-        yield _as_rows(TaskContext.get().partitionId(), _triangle(centered, width))
-
-    def merge(
-        node: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        stacked = (as_matrix(batch["vector"], width) for batch in batches)
-        yield _as_rows(node[0].as_py(), _triangle(stacked, width))
-
-    with scratch_scope():
-        level = materialize(vectors.mapInArrow(reduce_rows, _TRIANGLE_ROWS))
-        last_node = level.agg(F.max("node")).first()[0]
-        while last_node:
-            parents = level.withColumn("node", F.floor(F.col("node") / fan_in)).groupBy("node")
-            level, last_node = parents.applyInArrow(merge, _TRIANGLE_ROWS), last_node // fan_in
-        root = as_matrix(level.toArrow()["vector"].combine_chunks(), width)
-    return count, mean, np.pad(root, ((0, width - len(root)), (0, 0)))
-
-
-def _triangle(matrices: Iterable[np.ndarray], width: int) -> np.ndarray:
-    """``R`` of all the rows, which has no more rows than they are or than they are wide."""
-    triangle, step = np.zeros((0, width)), max(_BLOCK_ROWS, 2 * width)
-    for matrix in matrices:
-        for start in range(0, len(matrix), step):
-            triangle = np.linalg.qr(np.vstack([triangle, matrix[start : start + step]]), "r")
-    return triangle
-
-
-def _as_rows(node: int, triangle: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"node": np.full(len(triangle), node), "vector": as_vectors(triangle)})
