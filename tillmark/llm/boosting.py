@@ -62,6 +62,14 @@ class Tree:
         left, right = self.descend(leaves, 2 * node), self.descend(leaves, 2 * node + 1)
         return f"IF(`{feature}` <= {threshold!r}D, {left}, {right})"
 
+    def credit(self, feature: str, node: int) -> float:
+        """The part of a node's value that was gained at the splits on a feature above it."""
+        if node == 1:
+            return 0.0
+        parent = node // 2
+        gained = self.values[node] - self.values.get(parent, 0.0)
+        return self.credit(feature, parent) + gained * (self.splits[parent][0] == feature)
+
 
 class BoostedTrees(NamedTuple):
     """The log odds of the positive class: ``bias`` plus one leaf of each tree."""
@@ -77,6 +85,15 @@ class BoostedTrees(NamedTuple):
         )
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.bias!r}D", *leaves]))))
 
+    def contributions(self) -> dict[str, Column]:
+        """What each feature adds to a row's log odds along its paths; with ``bias``, all of it."""
+        terms = defaultdict(list)
+        for tree in self.trees:
+            for feature in {feature for feature, _ in tree.splits.values()}:
+                credits = {node: f"{tree.credit(feature, node)!r}D" for node in tree.values}
+                terms[feature].append(tree.descend(credits))
+        return {feature: F.expr(" + ".join(terms[feature])) for feature in sorted(terms)}
+
 
 @scratch_scope()
 def fit_boosted_trees(

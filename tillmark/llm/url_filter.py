@@ -35,6 +35,7 @@ _AFFIXES = {
 _PRIOR_URLS = 10
 # Features are whole numbers: shares in this many steps, counts and bits in eighths of a doubling.
 _SHARE_STEPS, _STEPS_PER_BIT = 64, 8
+_REASON = "struct<log_odds:double,feature:string>"
 
 
 class UrlRule(NamedTuple):
@@ -119,6 +120,19 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[UrlRule] = ())
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
 
+def explain_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
+    """``(page_id, url, block_score, reasons)``, for reviewing why the trees block or allow a URL.
+
+    ``reasons`` lists every ``feature`` that the trees use with the ``log_odds`` that it adds, the
+    most damning first. It is empty for a model without trees. Odd rows are as in ``judge_urls``.
+    """
+    described = _with_features(_with_host_and_path(pages.select("page_id", "url")), model.affixes)
+    each = (F.struct(added, F.lit(name)) for name, added in model.trees.contributions().items())
+    listed = F.array(*(reason.cast(_REASON) for reason in each)).cast(f"array<{_REASON}>")
+    score, reasons = model.trees.probability(), F.sort_array(listed, asc=False)
+    return described.select("page_id", "url", score.alias("block_score"), reasons.alias("reasons"))
+
+
 def character_entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters, in bits per character; 0 if it is empty."""
 
