@@ -38,6 +38,27 @@ def test_span_buyers_worked_by_hand(spark, four_weeks):
     ]
 
 
+def test_sole_buyers_worked_by_hand(spark, four_weeks):
+    found = buyers.span_sole_buyers(spark, four_weeks)
+    assert rows(found) == [("soda", "A", 3, 1, 1 / 3), ("soda", "B", 2, 0, 0.0)]
+    found = buyers.span_sole_buyers(spark, four_weeks, weeks=2, weeks_ago=2)
+    assert rows(found) == [("soda", "A", 2, 2, 1.0), ("soda", "B", 1, 1, 1.0)]
+
+
+def test_sole_buyers_are_exact_across_blocks(spark):
+    baskets = spark.range(120_000).selectExpr(
+        "IF(id % 3 = 0, 0, pmod(hash(id), 60000)) AS hshd_id",
+        "string(id % 2) AS category",
+        "string(id % 5) AS brand",
+        *("'Q' AS fis_quarter_id", "1 AS fis_week_id", "1 AS store_id", "1 AS spend", "1 AS units"),
+    )
+    bitmaps = buyer_sets.weekly_bitmaps(baskets, buyer_sets.number_households(baskets))
+    bought = baskets.groupBy("category", "hshd_id").agg(F.collect_set("brand").alias("brands"))
+    each = bought.withColumn("brand", F.explode("brands")).groupBy("category", "brand")
+    expected = each.agg(F.count("*"), F.count_if(F.size("brands") == 1))
+    assert rows(buyer_sets.sole_buyers(bitmaps).drop("sole_share")) == sorted(expected.collect())
+
+
 def test_counts_are_exact_across_blocks_for_text_ids(spark):
     baskets = spark.range(150_000).selectExpr(
         "'card ' || id % 70001 AS hshd_id",

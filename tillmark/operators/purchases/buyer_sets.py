@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillmark.columns import BRAND_QUARTER, CATEGORY, HOUSEHOLD, ITEM, STORE, WEEK
+from tillmark.columns import BRAND, BRAND_QUARTER, CATEGORY, HOUSEHOLD, ITEM, STORE, WEEK
 from tillmark.functions.aggregates import sorted_set
 from tillmark.functions.numeric import money, ratio
 from tillmark.operators.core.grouping import attach, attach_spread
@@ -124,6 +124,27 @@ def span_buyers(bitmaps: DataFrame, weeks: Sequence[int], prior_weeks: Sequence[
     )
 
 
+def sole_buyers(bitmaps: DataFrame) -> DataFrame:
+    """Each item's buyers in the given bitmaps, and those who bought no rival in its category.
+
+    They are the category's buyers less those of all the rivals. No item meets each rival: one
+    running union passes down a block's brands and one up, and together they leave out just it.
+    """
+    category = Window.partitionBy(CATEGORY, _BLOCK)
+    passes = (category.orderBy(order(BRAND)) for order in (F.asc, F.desc))
+    rivals = (
+        F.bitmap_or_agg(_BUYERS).over(brands.rowsBetween(Window.unboundedPreceding, -1))
+        for brands in passes
+    )
+    counts = {"own": F.bitmap_count(_BUYERS), "anybody": _buyers_in(category)}
+    beside = merge_bitmaps(bitmaps, ITEM).withColumns(counts | {"rivals": F.array(*rivals)})
+    halves = beside.withColumn("rivals", F.explode("rivals")).groupBy(*ITEM, _BLOCK, *counts)
+    blocks = halves.agg(F.bitmap_count(F.bitmap_or_agg("rivals")).alias("rivals"))
+    sole = F.sum(F.col("anybody") - F.col("rivals")).alias("sole_buyers")
+    totals = blocks.groupBy(*ITEM).agg(F.sum("own").alias("buyers"), sole)
+    return totals.withColumn("sole_share", ratio("sole_buyers", "buyers"))
+
+
 def _buyers_in(window: WindowSpec) -> Column:
     return F.bitmap_count(F.bitmap_or_agg(_BUYERS).over(window))
 

@@ -69,6 +69,24 @@ def span_buyers(
     return buyer_sets.span_buyers(inputs.buyer_bitmaps(bitmaps_path), both[:weeks], both[weeks:])
 
 
+@keeps_only_result
+def span_sole_buyers(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    bitmaps_path: str | None = None,
+    weeks: int = 26,
+    weeks_ago: int = 0,
+) -> DataFrame:
+    """The buyers that a category owes to one brand alone over a span of weeks, across quarters.
+
+    The span is ``weeks`` long and ends ``weeks_ago`` before the calendar does.
+    """
+    inputs = Inputs(spark, input_dir)
+    in_span = F.col(WEEK).isin(latest_weeks(inputs.calendar(), weeks_ago + weeks)[weeks_ago:])
+    return buyer_sets.sole_buyers(inputs.buyer_bitmaps(bitmaps_path).where(in_span))
+
+
 @clears_scratch
 def visit_bitmaps_job(
     spark: SparkSession,
