@@ -1,12 +1,14 @@
 """Replacing some slices of an export, in a database that lives inside the test's process."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from tests.comparison import assert_same, data_files, rows, sql_result
 from tests.samples import shopping, write_tables
-from tillmark.plans.publishing import warehouse_export_job
+from tillmark.plans.publishing import export_sync_job, warehouse_export_job
+from tillmark.plans.republishing import slice_republish_job
 from tillmark.sources.database import Database, ExportError
 from tillmark.sources.jdbc import Connection
 
@@ -39,6 +41,13 @@ def replaced(spark, database: Database, new: list[tuple], slices: list[tuple]) -
     return rows(database.read(spark, "sales"))
 
 
+def delivery(folder: Path, *households: str) -> str:
+    """The same first quarter every time, and a second in which these households shop."""
+    lines = shopping("A B", "A B A", "C C") + shopping(*households, quarter="2023Q2")
+    tables = dict.fromkeys(["purchase_lines", "brand_universe", "category_universe"], lines)
+    return write_tables(folder, **tables)
+
+
 def test_only_the_named_slices_change_whatever_the_database_takes_as_equal(spark, database, sent):
     database.replace("sales", spark.createDataFrame(STORED, SALES))
     slices = [("a", "Q1"), ("a", "Q1"), ("a ", "Q1"), ("' OR '1' = '1", "Q2"), ("new", "Q3")]
@@ -80,9 +89,7 @@ def test_the_export_job_sends_only_its_quarters(
     spark, database, sent, tmp_path, output_dir, to_database
 ):
     def export(name, households, **options):
-        lines = shopping("A B", "A B A", "C C") + shopping(*households, quarter="2023Q2")
-        tables = dict.fromkeys(["purchase_lines", "brand_universe", "category_universe"], lines)
-        input_dir = write_tables(tmp_path / name, **tables)
+        input_dir = delivery(tmp_path / name, *households)
         options |= {"prefix": "part_", "database": database if to_database else None}
         found = warehouse_export_job(spark, input_dir, output_dir, **options)
         assert_same(found, sql_result(input_dir, "warehouse_export_job"))
@@ -94,3 +101,30 @@ def test_the_export_job_sends_only_its_quarters(
     quarters = {row["fis_quarter_id"] for write in sent for row in write}
     assert quarters == ({"2023Q2"} if to_database else set())
     assert kept == {file for file in data_files(output_dir) if "2023Q1" in str(file)}
+
+
+def test_a_sync_resends_just_the_quarters_that_differ(spark, database, sent, tmp_path, output_dir):
+    def differences():
+        sent.clear()
+        found = export_sync_job(spark, input_dir, output_dir, prefix="sync_", database=database)
+        return rows(found.where("change != 'unchanged'").drop("table_name"))
+
+    input_dir, name = delivery(tmp_path / "in", "A B", "C"), "sync_penetration_export"
+    assert [change for *_, change in differences()] == ["added"] * 4
+    edited = database.read(spark, name).replace("2023Q2", "1999Q1").toArrow()
+    database.replace(name, spark.createDataFrame(edited))
+    assert differences() == [("1999Q1", 3, 0, "removed"), ("2023Q2", 0, 3, "added")]
+    assert [[row["fis_quarter_id"] for row in write] for write in sent] == [["2023Q2"] * 3]
+    assert_same(database.read(spark, name), sql_result(input_dir, "exposed_households_job"))
+    assert differences() == [] and sent == []
+
+
+def test_republished_slices_reach_the_exports(spark, database, sent, tmp_path, output_dir):
+    options = {"prefix": "sliced_", "database": database}
+    export_sync_job(spark, delivery(tmp_path / "old", "C"), output_dir, **options)
+    new = delivery(tmp_path / "new", "A B", "A B", "D")
+    slice_republish_job(spark, new, output_dir, slices=[("soda", "2023Q2")], **options)
+    assert {row["fis_quarter_id"] for write in sent[-2:] for row in write} == {"2023Q2"}
+    jobs = {"penetration": "exposed_households_job", "substitution": "substitution_scores_job"}
+    for name, job in jobs.items():
+        assert_same(database.read(spark, f"sliced_{name}_export"), sql_result(new, job))

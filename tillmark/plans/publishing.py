@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.columns import BRAND, BRAND_PAIR, SLICE
+from tillmark.columns import BRAND, BRAND_PAIR, QUARTER, SLICE
 from tillmark.operators.growth import ranking, validation
 from tillmark.operators.growth.eligibility import DEFAULT_RULES, GrowthRules
 from tillmark.operators.purchases.penetration import exposed_households
 from tillmark.plans import steps, tables
+from tillmark.plans.exports import metric_exports
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.stages import Stages
 from tillmark.sources.catalog import cost_based_planning
+from tillmark.sources.changes import UNCHANGED
 from tillmark.sources.csv_files import write_csv_report
 from tillmark.sources.database import Database
 from tillmark.sources.readers import Sources
@@ -48,23 +50,42 @@ def warehouse_export_job(
     loaded = Sources.of(input_dir).replacing(purchase_lines=accepted)
     Stages(Inputs(spark, loaded, quarters=quarters), warehouse).brand_metrics()
 
-    def export(name: str, table: str) -> DataFrame:
-        rows = warehouse.read(table)
-        if database is None:
-            if scope is None or not warehouse.has(name):
-                return warehouse.replace(name, rows, tables.BY_QUARTER)
-            return warehouse.replace(name, warehouse.scan(table, scope), tables.BY_QUARTER, scope)
-        if scope is None or not database.has(spark, prefix + name):
-            return database.replace(prefix + name, rows)
-        database.replace_slices(prefix + name, warehouse.scan(table, scope), scope)
-        return database.read(spark, prefix + name).to(rows.schema)
-
-    exposed = export("penetration_export", tables.EXPOSED_HOUSEHOLDS)
-    pairs = export("substitution_export", tables.SUBSTITUTION_SCORES)
+    exports = metric_exports(warehouse, database, prefix)
+    for export in exports:
+        export.send(scope)
+    exposed, pairs = (export.read() for export in exports)
     both = pairs.join(exposed.withColumnRenamed(BRAND, "brand_x"), [*SLICE, "brand_x"], "full")
     return both.select(*SLICE, *BRAND_PAIR, "tot_hhs", *_EXPORTED_SCORES)
 
 
+@clears_scratch
+def export_sync_job(
+    spark: SparkSession,
+    input_dir: str | Sources,
+    output_dir: str | None = None,
+    *,
+    prefix: str = "",
+    database: Database | None = None,
+) -> DataFrame:
+    """Find the quarters in which the exports differ from the published tables, and resend those.
+
+    Both sides are read and compared by content, so it mends an export that was stopped, edited by
+    hand or restored from a backup as well as one that is behind. The exports are those of
+    ``warehouse_export_job``; a table that is not published yet is built first. The findings are
+    returned and kept as ``export_differences``. Exported rows without a quarter are not compared.
+    """
+    warehouse = Warehouse(spark, output_dir, prefix)
+    steps.publish_missing_scores(Inputs(spark, input_dir), warehouse, tables.BY_QUARTER)
+    exports = metric_exports(warehouse, database, prefix)
+    first, second = (export.differences() for export in exports)
+    found = warehouse.replace("export_differences", first.unionByName(second))
+    for export in exports:
+        stale = found.where((found["table_name"] == export.name) & (found["change"] != UNCHANGED))
+        if not (stale.isEmpty() and export.exists()):
+            export.send(stale.select(QUARTER))
+    return found
+
+
 @clears_scratch
 def table_statistics_job(
     spark: SparkSession,

@@ -13,7 +13,8 @@ from tillmark.operators.purchases import penetration
 from tillmark.operators.purchases.baskets import PURCHASE_COLUMNS
 from tillmark.operators.purchases.calendar import empty_slices, within_grid
 from tillmark.operators.substitution.scores import substitution_scores, with_empty_slices
-from tillmark.plans import tables
+from tillmark.plans import steps, tables
+from tillmark.plans.exports import metric_exports
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.stages import Stages
 from tillmark.sources.catalog import cost_based_planning
@@ -52,6 +53,7 @@ def slice_republish_job(
     ``database`` if one is given, unless all is up to date. Only what the request needs is fetched
     from there. The request is kept as ``republished_slices``, and its slices without rows as
     ``republished_empty_slices``. Returns both tables as stored, marking what was ``republished``.
+    Where ``warehouse_export_job`` has exported the tables, the same slices are replaced there too.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir, prefix)
     lines = inputs.lines([*PURCHASE_COLUMNS, LOAD_TIME])
@@ -59,7 +61,8 @@ def slice_republish_job(
     request = warehouse.replace("republished_slices", _request(inputs, slices, first_quarter))
     early_lines = lines.where(F.col(LOAD_TIME) < last_full_run)
     early = Inputs(spark, Sources.of(input_dir).replacing(purchase_lines=early_lines))
-    side_by_side(partial(_publish_missing, early, warehouse), stages.stage_slice_inputs)
+    publish_old = partial(steps.publish_missing_scores, early, warehouse, tables.BY_SLICE)
+    side_by_side(publish_old, stages.stage_slice_inputs)
 
     def fetch(name: str, needed: DataFrame) -> DataFrame:
         if database is None:
@@ -81,6 +84,9 @@ def slice_republish_job(
     grid = materialize(within_grid(request, inputs.grid()))
     with cost_based_planning(spark):
         exposed, pairs = side_by_side(republish_exposure, republish_pairs)
+    for export in metric_exports(warehouse, database, prefix):
+        if export.exists():
+            export.send(request)
     both = {"penetration": exposed.withColumnRenamed(BRAND, "brand_x"), "substitution": pairs}
     gaps = {name: empty_slices(request, df.dropna(subset="brand_x")) for name, df in both.items()}
     warehouse.report_gaps("republished_empty_slices", _stacked(gaps))
@@ -97,16 +103,6 @@ def _request(inputs: Inputs, slices: Sequence[tuple] | None, first_quarter: str)
     return listed.dropna().distinct()
 
 
-def _publish_missing(inputs: Inputs, warehouse: Warehouse) -> None:
-    grid = inputs.grid()
-    if not warehouse.has(tables.EXPOSED_HOUSEHOLDS):
-        exposed = penetration.exposed_households(*inputs.store_weeks(grid), grid)
-        warehouse.replace(tables.EXPOSED_HOUSEHOLDS, exposed, tables.BY_SLICE)
-    if not warehouse.has(tables.SUBSTITUTION_SCORES):
-        scored = with_empty_slices(inputs.scored_pairs(), grid)
-        warehouse.replace(tables.SUBSTITUTION_SCORES, scored, tables.BY_SLICE)
-
-
 def _stacked(by_table: dict[str, DataFrame]) -> DataFrame:
     first, second = (df.withColumn("table_name", F.lit(name)) for name, df in by_table.items())
     return first.unionByName(second, allowMissingColumns=True)

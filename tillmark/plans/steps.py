@@ -14,8 +14,10 @@ from tillmark.operators.purchases.exposure_spans import Shopping
 from tillmark.operators.purchases.penetration import (
     EXPOSURE_COLUMNS,
     brand_store_weeks,
+    exposed_households,
     household_store_weeks,
 )
+from tillmark.operators.substitution.scores import with_empty_slices
 from tillmark.plans import tables
 from tillmark.plans.inputs import Inputs
 from tillmark.plans.tables import BY_QUARTER
@@ -86,6 +88,17 @@ def publish_repeat_tables(inputs: Inputs, warehouse: Warehouse) -> dict[str, Dat
     return published
 
 
+def publish_missing_scores(inputs: Inputs, warehouse: Warehouse, layout: Layout) -> None:
+    """Publish the exposed households and the substitution scores, unless they already are."""
+    grid = inputs.grid()
+    if not warehouse.has(tables.EXPOSED_HOUSEHOLDS):
+        exposed = exposed_households(*inputs.store_weeks(grid), grid)
+        warehouse.replace(tables.EXPOSED_HOUSEHOLDS, exposed, layout)
+    if not warehouse.has(tables.SUBSTITUTION_SCORES):
+        scored = with_empty_slices(inputs.scored_pairs(), grid)
+        warehouse.replace(tables.SUBSTITUTION_SCORES, scored, layout)
+
+
 def shopping(inputs: Inputs, staged: Warehouse | None, weeks: Sequence[int] | None) -> Shopping:
     """Some or all weeks of what ``publish_repeat_tables`` has staged, or else of the lines."""
     if staged is not None:
