@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 from tests.llm.corpus import WORD, documents, in_order, least_reachable, odd_rows, prose
 from tillmark.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
 
@@ -60,3 +60,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_copies_broadcasts_nothing(spark, tmp_path, on_write):
+    documents(spark, [(n, prose(20, n % 3)) for n in range(6)]).write.parquet(f"{tmp_path}/docs")
+    plans = on_write(physical_plan)
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+    assert "Broadcast" not in "".join([*plans, physical_plan(kept)])

@@ -6,6 +6,10 @@ and an equality join of these variants finds the values one bit apart. Since dis
 indexed, not documents, a variant never has more than two rows. The fingerprints under equal or
 neighboring values are then verified in tiles of bounded size, so no link is missed and no group is
 too large.
+
+Every table here grows with the corpus, so the joins between them are sort-merge joins. Spark would
+otherwise judge them by their Parquet files, which are hundreds of times smaller than the variants
+made from them, and gather them on the driver to broadcast them.
 """
 
 from collections.abc import Iterator
@@ -53,7 +57,8 @@ def drop_near_duplicates(
     # With equal key types, the join's partitioning also serves to drop repeated rows.
     key = row_key("doc_id", "text").cast(keepers.schema["key"].dataType)
     rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = rows.join(keepers.hint("merge"), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -91,7 +96,7 @@ def link_fingerprints(
 
     links = candidates.mapInArrow(verify, "left long, right long")
     roots = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
-    rooted = fingerprints.select("fingerprint").join(roots, "fingerprint", "left")
+    rooted = fingerprints.select("fingerprint").join(roots.hint("merge"), "fingerprint", "left")
     return rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
@@ -113,10 +118,10 @@ def _grouped_rows(
     rows = materialize(texts.mapInArrow(take_fingerprints, schema))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     roots = link_fingerprints(distinct, max_distance, tile_size)
-    rooted = materialize(distinct.join(roots, "fingerprint"))
+    rooted = materialize(distinct.join(roots.hint("merge"), "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = attach_spread(rooted.drop("least"), names, ["root"], ["fingerprint"])
-    return attach_spread(rows, named, ["fingerprint"], ["doc_id"])
+    named = attach_spread(rooted.drop("least"), names, ["root"], ["fingerprint"], merge=True)
+    return attach_spread(rows, named, ["fingerprint"], ["doc_id"], merge=True)
 
 
 def _segment_masks(segments: int) -> list[int]:
@@ -139,7 +144,8 @@ def _near_values(buckets: DataFrame, masks: list[int]) -> DataFrame:
         (F.col("value").bitwiseAND(wildcard) != 0).alias("is_set"),
     )
     signature = ["segment", "wildcard", "rest"]
-    matched = variants.where("NOT is_set").join(variants.where("is_set"), signature[::-1])
+    with_bit = variants.where("is_set").hint("merge")
+    matched = variants.where("NOT is_set").join(with_bit, signature[::-1])
     neighbors = matched.select(
         "segment",
         F.col("rest").alias("left_value"),
@@ -151,7 +157,7 @@ def _near_values(buckets: DataFrame, masks: list[int]) -> DataFrame:
 def _tiles(members: DataFrame, buckets: DataFrame, tile_size: int) -> DataFrame:
     """Each segment value's fingerprints, in arrays of about ``tile_size`` at most."""
     crowded = buckets.where(F.col("size") > tile_size)
-    sized = attach_spread(members, crowded, ["segment", "value"], ["fingerprint"])
+    sized = attach_spread(members, crowded, ["segment", "value"], ["fingerprint"], merge=True)
     count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
     tile = F.pmod(F.xxhash64("fingerprint", "value"), count).alias("tile")
     fingerprints = F.collect_list("fingerprint").alias("members")
@@ -160,7 +166,8 @@ def _tiles(members: DataFrame, buckets: DataFrame, tile_size: int) -> DataFrame:
 
 def _tile_pairs(tiles: DataFrame, near: DataFrame) -> DataFrame:
     left, right = (
-        tiles.toDF("segment", f"{side}_value", f"{side}_tile", side) for side in ("left", "right")
+        tiles.toDF("segment", f"{side}_value", f"{side}_tile", side).hint("merge")
+        for side in ("left", "right")
     )
     pairs = near.join(left, ["segment", "left_value"]).join(right, ["segment", "right_value"])
     once = pairs.where("left_value != right_value OR left_tile <= right_tile")
