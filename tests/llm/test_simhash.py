@@ -68,3 +68,10 @@ def test_dropping_copies_broadcasts_nothing(spark, tmp_path, on_write):
     kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
     assert "Broadcast" not in "".join([*plans, physical_plan(kept)])
+
+
+def test_grouping_copies_broadcasts_nothing(spark, on_write):
+    plans = on_write(physical_plan)
+    groups = simhash_groups(documents(spark, [(n, prose(20, n % 2)) for n in range(4)]))
+    assert rows(groups, "doc_id", "component_id") == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert "Broadcast" not in "".join([*plans, physical_plan(groups)])
