@@ -67,6 +67,12 @@ def test_matrices_full_of_zeros_and_ties(matrix):
     assert_decomposes(matrix)
 
 
+def test_a_zero_pivot_does_not_pass_off_a_null_vector():
+    matrix = np.zeros((7, 7))
+    matrix[[0, 2, 3, 6], [4, 0, 5, 3]] = 2, 2, 1, 1
+    assert_decomposes(matrix)
+
+
 def test_tiny_singular_values_keep_all_their_digits():
     diagonal, upper = np.logspace(-60, 0, 7), np.logspace(-50, 0, 6)
     q, e = ([Fraction(x) ** 2 for x in part] for part in (diagonal, upper))

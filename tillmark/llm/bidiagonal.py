@@ -116,15 +116,21 @@ def _candidates(matrix: Bidiagonal, value: float) -> Iterator[np.ndarray]:
     """Unit vectors near the eigenvalue's own: that of the best twist first.
 
     Those of every twist follow, at shifts a growing number of roundings away, from where a cluster
-    of eigenvalues looks like one and the twists span all its vectors.
+    of eigenvalues looks like one and the twists span all its vectors. Beside a zero pivot, rounding
+    can make a poor twist look like the best, so each vector is tried against the matrix itself.
     """
     size, blur = len(matrix.diagonal), 0.0
+    dense = np.diag(matrix.diagonal) + np.diag(matrix.upper, 1)
+    rounding = 16 * EPSILON * np.sum(dense**2)
     while True:
         downward, upward, misfits = _twisted_factors(matrix, value * (1 + blur))
         for twist in np.argsort(np.abs(misfits), kind="stable")[: size if blur else 1]:
             above, below = np.cumprod(-downward[:twist][::-1])[::-1], np.cumprod(-upward[twist:])
             vector = np.concatenate([above, [1.0], below])
-            yield vector / np.linalg.norm(vector)
+            vector /= np.linalg.norm(vector)
+            residual = np.linalg.norm(dense.T @ (dense @ vector) - value * vector)
+            if residual <= size * (rounding + blur * value) or blur > 1:
+                yield vector
         blur = 4 * blur or 16 * EPSILON
 
 
