@@ -75,3 +75,12 @@ def test_grouping_copies_broadcasts_nothing(spark, on_write):
     groups = simhash_groups(documents(spark, [(n, prose(20, n % 2)) for n in range(4)]))
     assert rows(groups, "doc_id", "component_id") == [(0, 0), (1, 1), (2, 0), (3, 1)]
     assert "Broadcast" not in "".join([*plans, physical_plan(groups)])
+
+
+def test_following_a_chain_of_near_copies_broadcasts_nothing(spark, on_write):
+    prints = [(1 << bits) - 1 for bits in range(0, 63, 3)]
+    frame = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
+    plans = on_write(physical_plan)
+    assert rows(link_fingerprints(frame)) == [(value, 0) for value in prints]
+    assert any("min(root" in plan for plan in plans)
+    assert "Broadcast" not in "".join(plans)
